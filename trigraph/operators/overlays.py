@@ -1,0 +1,51 @@
+"""Graphs that are put together from other data: overlapping sources and shopping baskets."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from trigraph.graph import Graph
+from trigraph.operators.triangles import triangles
+from trigraph.plans.aggregates import add_up
+from trigraph.plans.scratch import materialize
+from trigraph.plans.skew import tiled_self_join
+
+
+def merged_triangle_count(sources: Graph) -> DataFrame:
+    """Count ``edges`` and ``triangles`` in the union of the graphs that ``sources.by`` tells apart.
+
+    ``shared_edges`` occur in several sources; ``merged_only`` triangles are whole in none of them.
+    """
+    if len(sources.by) != 1:
+        raise ValueError(f"expected one column that names the source, got {sources.by}")
+    # An edge lists each source once at most, however often it is repeated.
+    origins = F.sort_array(F.collect_set(sources.by[0])).alias("origins")
+    merged = Graph(materialize(sources.pairs.groupBy("u", "v").agg(origins)).rows)
+    whole_somewhere = "arrays_overlap(array_intersect(origins_1, origins_2), origins_3)"
+    return add_up(
+        merged.edges.selectExpr("1 AS edges", "int(size(origins) > 1) AS shared_edges"),
+        triangles(merged, carry="origins").selectExpr("1 AS triangles", f"int(NOT {whole_somewhere}) AS merged_only"),
+    )
+
+
+def basket_link_count(entries: DataFrame) -> DataFrame:
+    """Count, as ``num_edges``, the pairs of rows ``basket, line, item`` on different lines of a basket.
+
+    The count follows from the sizes of the baskets and their lines; no pair is formed.
+    """
+    lines = entries.dropna(subset=["basket", "line"]).groupBy("basket", "line").count()
+    baskets = lines.groupBy("basket").agg(F.expr("(sum(count) * sum(count) - sum(count * count)) DIV 2 AS num_edges"))
+    return add_up(baskets.select("num_edges"))
+
+
+def basket_graph(entries: DataFrame) -> Graph:
+    """Link the items that stand on different lines of one basket.
+
+    Repeated entries are folded first, so a basket yields each of its edges once.
+    """
+    items = entries.dropna(subset=["basket", "line", "item"]).groupBy("basket", "item")
+    items = materialize(items.agg(F.expr("if(min(line) = max(line), min(line), NULL) AS only_line"))).rows
+    linked = F.expr("item_1 < item_2 AND coalesce(only_line_1 != only_line_2, true)")
+    pairs = tiled_self_join(items, "basket", linked).selectExpr("bigint(item_1) AS u", "bigint(item_2) AS v")
+    return Graph(materialize(pairs).rows, repeats=True)
