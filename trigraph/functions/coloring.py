@@ -8,7 +8,8 @@ from __future__ import annotations
 
 import random
 from collections.abc import Sequence
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, fields
+from itertools import pairwise
 from typing import ClassVar
 
 from pyspark.sql import Column
@@ -33,8 +34,14 @@ class Coloring:
 
     def color(self, vertex: str) -> Column:
         """The color, from 0 to ``num_colors - 1``, of the id in the column ``vertex``."""
-        constants = {name: f"{value}L" for name, value in asdict(self).items()}
-        return F.expr(self.FORMULA.format(x=vertex, **constants))
+        return F.expr(self._formula(vertex))
+
+    def same_color(self, first: str, second: str) -> Column:
+        """Whether the ids in two columns share a color."""
+        return F.expr(f"{self._formula(first)} = {self._formula(second)}")
+
+    def _formula(self, vertex: str) -> str:
+        return self.FORMULA.format(x=vertex, **{name: f"{value}L" for name, value in asdict(self).items()})
 
 
 @dataclass(frozen=True)
@@ -74,6 +81,10 @@ class MixedColoring(Coloring):
             raise ValueError(f"need at least one color, got {self}")
 
 
+# Under this coloring every triangle has a single color, so its estimate is the exact count.
+ONE_COLOR = LinearColoring(num_colors=1, a=1, b=0)
+
+
 @dataclass(frozen=True)
 class Runs:
     """A series of colorings of one family, numbered from 1, that one plan evaluates together."""
@@ -99,13 +110,19 @@ class Runs:
 
     def color(self, vertex: str) -> Column:
         """The color of ``vertex`` under the run whose :attr:`parameters` stand in the same row."""
-        columns = {name: name for name in self._family.__dataclass_fields__}
-        return F.expr(self._family.FORMULA.format(x=vertex, **columns))
+        return F.expr(self._formula(vertex))
 
-    def same_color(self, first: str, *others: str) -> Column:
+    def same_color(self, *vertices: str) -> Column:
         """Whether all the given vertices share a color under the row's run."""
-        shared = self.color(first) == self.color(others[0])
-        return shared & self.same_color(*others) if len(others) > 1 else shared
+        return F.expr(" AND ".join(f"{self._formula(x)} = {self._formula(y)}" for x, y in pairwise(vertices)))
+
+    def same_color_in_any(self, listed: str, first: str, second: str) -> Column:
+        """Whether two vertices share a color under some run in the array column ``listed``."""
+        return F.expr(f"exists({listed}, run -> {self._formula(first, 'run.')} = {self._formula(second, 'run.')})")
+
+    def _formula(self, vertex: str, prefix: str = "") -> str:
+        columns = {field.name: prefix + field.name for field in fields(self._family)}
+        return self._family.FORMULA.format(x=vertex, **columns)
 
 
 def draw_linear_runs(

@@ -14,6 +14,11 @@ def struct_array(records: Sequence[Mapping[str, object]], fields: str) -> Column
     return F.from_json(F.lit(json.dumps(records)), f"array<struct<{fields}>>")
 
 
+def single_row(spark: SparkSession) -> DataFrame:
+    """One row without columns."""
+    return spark.range(1, numPartitions=1).drop("id")
+
+
 def parameter_rows(spark: SparkSession, parameters: Column) -> DataFrame:
     """One row per struct of a constant array."""
-    return spark.range(1, numPartitions=1).select(F.inline(parameters))
+    return single_row(spark).select(F.inline(parameters))

@@ -6,7 +6,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
@@ -19,6 +19,38 @@ _SKETCH_STRIDE = 16
 _SKETCH_MIN_HITS = 4
 
 
+def both_directions(pairs: DataFrame) -> DataFrame:
+    """Each row ``u, v`` from both ends, as ``vertex, neighbor``, with its other columns."""
+    both_ways = "inline(array(struct(u AS vertex, v AS neighbor), struct(v AS vertex, u AS neighbor)))"
+    return pairs.selectExpr("*", both_ways).drop("u", "v")
+
+
+@dataclass(frozen=True, eq=False)
+class DegreeSketch:
+    """What a sample of a graph's pairs tells about it.
+
+    That is all it takes to order vertices for the triangle search, to find the hubs and to size
+    the joins, and it shuffles a sixteenth of what exact degrees do.
+
+    Attributes:
+        heavy: A rough degree, ``weight``, for each ``vertex`` that has many edges.
+        pairs: The rough number of pairs.
+    """
+
+    heavy: LookupTable
+    pairs: int
+
+    @classmethod
+    def of(cls, pairs: DataFrame) -> DegreeSketch:
+        """Scan the rows ``u, v`` once and store the sketch."""
+        sample = pairs.where(f"pmod(xxhash64(u, v), {_SKETCH_STRIDE}) = 0")
+        hits = sample.selectExpr("explode(array(u, v)) AS vertex").groupBy("vertex").count()
+        seen = Observation()
+        frequent = hits.observe(seen, F.expr("sum(count) AS ends")).where(f"count >= {_SKETCH_MIN_HITS}")
+        heavy = LookupTable(frequent.selectExpr("vertex", f"count * {_SKETCH_STRIDE} AS weight"), ["vertex"], "weight")
+        return cls(heavy, (seen.get["ends"] or 0) * _SKETCH_STRIDE // 2)
+
+
 @dataclass(frozen=True, eq=False)
 class Graph:
     """An undirected graph without loops, held as rows ``u < v`` of 64-bit ids.
@@ -61,8 +93,7 @@ class Graph:
     @cached_property
     def arcs(self) -> DataFrame:
         """Each edge from both ends, as ``vertex, neighbor``, with its attributes."""
-        both_ways = "inline(array(struct(u AS vertex, v AS neighbor), struct(v AS vertex, u AS neighbor)))"
-        return self.edges.selectExpr("*", both_ways).drop("u", "v")
+        return both_directions(self.edges)
 
     @cached_property
     def endpoints(self) -> DataFrame:
@@ -76,27 +107,18 @@ class Graph:
         return LookupTable(self.arcs.groupBy(*key).agg(F.expr("count(1) AS degree")), key, load="degree")
 
     @cached_property
-    def degree_sketch(self) -> LookupTable:
-        """A rough degree, ``weight``, for the few vertices with many edges, stored on first use.
-
-        That is all it takes to order vertices for the triangle search and to find the hubs, and it
-        shuffles a sixteenth of what exact degrees do.
-        """
-        if self.parent is not None:
-            return self.parent.degree_sketch
-        sample = Graph(self.pairs.where(f"pmod(xxhash64(u, v), {_SKETCH_STRIDE}) = 0"))
-        hits = sample.endpoints.groupBy("vertex").count().where(f"count >= {_SKETCH_MIN_HITS}")
-        weights = hits.selectExpr("vertex", f"count * {_SKETCH_STRIDE} AS weight")
-        return LookupTable(weights, ["vertex"], load="weight")
+    def sketch(self) -> DegreeSketch:
+        """The sketch of this graph or of its parent, computed and stored on first use."""
+        return self.parent.sketch if self.parent else DegreeSketch.of(self.pairs)
 
     @property
     def hubs(self) -> HotKeys:
         """The vertices with too many edges for one task."""
-        return self.degree_sketch.hot
+        return self.sketch.heavy.hot
 
-    def subgraph(self, pairs: DataFrame, split_by: Sequence[str] = ()) -> Graph:
-        """The graph of some of the ``pairs``, or several such graphs told apart by ``split_by``."""
-        return Graph(pairs, (*self.by, *split_by), self.repeats, parent=self)
+    def subgraph(self, pairs: DataFrame) -> Graph:
+        """The graph of some of this one's ``pairs``."""
+        return Graph(pairs, self.by, self.repeats, parent=self)
 
     def stored(self) -> Graph:
         """The same graph with its simple edges written once, for jobs that read them many times."""

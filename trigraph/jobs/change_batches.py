@@ -1,15 +1,15 @@
-"""Keep stored tables current by applying a change log in batches of arrival time."""
+"""Keep stored tables current by applying a change log in batches of arrival time.
 
-from __future__ import annotations
+Finished batches are skipped, so a job can be started again after a stop or when the log has grown.
+"""
 
-from collections.abc import Iterator
+from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from trigraph.graph import Graph
-from trigraph.jobs.edge_ledger import EdgeLedger
-from trigraph.operators.changes import flipped_triangles, invalid_changes, valid_changes
+from trigraph.graph import Graph, both_directions
+from trigraph.jobs import edge_ledger
+from trigraph.operators.changes import arrival_batches, flipped_triangles, invalid_changes, valid_changes
 from trigraph.operators.clustering import vertex_triangles
 from trigraph.operators.triangles import triangle_corners
 from trigraph.plans.aggregates import add_up
@@ -17,63 +17,50 @@ from trigraph.plans.scratch import materialize
 from trigraph.sources.store import Batch, Table, TableStore
 from trigraph.sources.tables import SCHEMAS
 
-LEDGER = EdgeLedger()
 REJECTED_CHANGES = Table("rejected_changes", f"{SCHEMAS['edge_changes']}, reason string", key=("change_id",))
-VERTEX_COUNTS = Table("vertex_counts", "vertex bigint, degree bigint, triangles bigint", key=("vertex",), live="degree > 0")
-BASE_BATCH = "base"
-
-
-def arrival_batches(changes: DataFrame, days: int) -> Iterator[tuple[str, DataFrame]]:
-    """Cut a log into calendar windows of ``arrived_at``, oldest first, each with a stable name.
-
-    The name includes the number of rows, so a window that has grown since it was applied counts
-    as a new batch. Applying a change twice is harmless.
-    """
-    day = F.col("arrived_at").cast("date")
-    windows = changes.groupBy(F.date_sub(day, F.pmod(F.unix_date(day), F.lit(days)))).count()
-    for start, rows in sorted(windows.collect()):
-        since = F.lit(start).cast("timestamp_ntz")
-        inside = (F.col("arrived_at") >= since) & (F.col("arrived_at") < since + F.make_dt_interval(F.lit(days)))
-        yield f"{start}_{days}d_{rows}", changes.where(inside)
+VERTEX_COUNTS = Table(
+    "vertex_counts", "vertex bigint, degree bigint, triangles bigint", key=("vertex",), live="degree > 0"
+)
 
 
 def merge_edge_changes(store: TableStore, base: Graph, changes: DataFrame, batch_days: int = 1) -> DataFrame:
     """Bring a stored edge table up to date and return it as ``u, v, last_change_id``.
 
-    Invalid changes go to :data:`REJECTED_CHANGES`. Finished batches are skipped.
+    Invalid changes go to :data:`REJECTED_CHANGES`.
     """
-    if BASE_BATCH not in store.batches:
-        with store.batch(BASE_BATCH) as batch:
-            LEDGER.load(batch, base)
+    store.run_once("base", edge_ledger.load_base, base)
     for name, arrived in arrival_batches(changes, batch_days):
-        if name not in store.batches:
-            with store.batch(name) as batch:
-                batch.write(REJECTED_CHANGES, invalid_changes(arrived))
-                LEDGER.merge(batch, valid_changes(arrived))
-    return LEDGER.edges(store)
+        store.run_once(name, _merge_batch, arrived)
+    return edge_ledger.current_edges(store)
 
 
 def maintain_vertex_triangles(store: TableStore, base: Graph, changes: DataFrame, batch_days: int = 1) -> DataFrame:
     """Bring the stored ``degree`` and ``triangles`` of every ``vertex`` up to date and return them.
 
     Only the base graph is counted in full. A batch looks at the triangles on the edges that it
-    flips, and rewrites the vertices that those touch. Finished batches are skipped.
+    flips, and rewrites the vertices that those touch.
     """
-    if BASE_BATCH not in store.batches:
-        with store.batch(BASE_BATCH) as batch:
-            batch.replace(VERTEX_COUNTS, vertex_triangles(LEDGER.load(batch, base)))
+    store.run_once("base", _count_base, base)
     for name, arrived in arrival_batches(changes, batch_days):
-        if name not in store.batches:
-            with store.batch(name) as batch:
-                _update_vertex_counts(batch, arrived)
+        store.run_once(name, _update_vertex_counts, arrived)
     return store.read(VERTEX_COUNTS)
 
 
-def _update_vertex_counts(batch: Batch, changes: DataFrame) -> None:
-    flips = LEDGER.merge(batch, valid_changes(changes))
-    corners = triangle_corners(flipped_triangles(LEDGER.graph(batch.store), flips))
+def _merge_batch(batch: Batch, arrived: DataFrame) -> None:
+    changes = materialize(arrived).rows
+    batch.write(REJECTED_CHANGES, invalid_changes(changes))
+    edge_ledger.merge(batch, valid_changes(changes))
+
+
+def _count_base(batch: Batch, base: Graph) -> None:
+    batch.replace(VERTEX_COUNTS, vertex_triangles(edge_ledger.load_base(batch, base)))
+
+
+def _update_vertex_counts(batch: Batch, arrived: DataFrame) -> None:
+    flips = edge_ledger.merge(batch, materialize(valid_changes(arrived)).rows)
+    corners = triangle_corners(flipped_triangles(edge_ledger.current_graph(batch.store), flips))
     steps = add_up(
-        Graph(flips).arcs.selectExpr("vertex", "step AS degree"),
+        both_directions(flips).selectExpr("vertex", "step AS degree"),
         corners.selectExpr("vertex", "step AS triangles"),
         by=["vertex"],
     )

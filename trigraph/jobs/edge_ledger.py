@@ -1,8 +1,10 @@
-"""A stored graph that takes changes in any order, any number of times."""
+"""A stored graph that takes changes in any order, any number of times.
 
-from __future__ import annotations
+The ledger has one row per pair with the change that decides it. A removed pair keeps its row, so an
+older add that arrives late can't revive it. A batch writes only the pairs that it decides.
+"""
 
-from dataclasses import dataclass
+from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
@@ -10,51 +12,38 @@ from trigraph.graph import Graph
 from trigraph.operators.changes import deciding_changes
 from trigraph.sources.store import Batch, Table, TableStore
 
+# ``step`` is what the deciding change did to the number of edges when it was merged.
+PAIRS = Table(
+    "pairs",
+    "u bigint, v bigint, present boolean, changed_at timestamp_ntz, change_id bigint, step int",
+    key=("u", "v"),
+    scanned=True,
+)
+
+
+def load_base(batch: Batch, base: Graph) -> Graph:
+    """Store the graph that the changes start from, and return it as stored."""
+    base.require_single()
+    rows = base.edges.selectExpr("u", "v", "true AS present", "NULL AS changed_at", "NULL AS change_id", "1 AS step")
+    return Graph(batch.replace(PAIRS, rows).select("u", "v"))
+
+
+def merge(batch: Batch, valid: DataFrame) -> DataFrame:
+    """Store the changes that are newer than what is known, and return the flips among them."""
+    known = batch.store.read(PAIRS, matching=valid.select("u", "v"))
+    known = known.selectExpr("u", "v", "present AS was_present", "struct(changed_at, change_id) AS known_as_of")
+    compared = deciding_changes(valid).join(known, ["u", "v"], "left")
+    # The base graph's null times sort before every change.
+    newer = compared.where("known_as_of IS NULL OR struct(changed_at, change_id) > known_as_of")
+    stored = batch.write(PAIRS, newer.selectExpr("*", "int(present) - int(coalesce(was_present, false)) AS step"))
+    return stored.where("step != 0").select("u", "v", "step")
+
+
+def current_edges(store: TableStore) -> DataFrame:
+    """The edges ``u < v`` with ``last_change_id``, which is null for an untouched base edge."""
+    return store.read(PAIRS).where("present").selectExpr("u", "v", "change_id AS last_change_id")
+
 
-@dataclass(frozen=True)
-class EdgeLedger:
-    """One row per pair with the change that decides it.
-
-    A removed pair keeps its row, so an older add that arrives late can't revive it. A batch writes
-    only the pairs that it decides. ``by`` declares columns that tell several graphs apart, as in
-    ``("run int",)``.
-    """
-
-    by: tuple[str, ...] = ()
-
-    @property
-    def table(self) -> Table:
-        """The stored table. ``step`` is what the deciding change did to the number of edges."""
-        columns = "u bigint, v bigint, present boolean, changed_at timestamp_ntz, change_id bigint, step int"
-        return Table("pairs", ", ".join([*self.by, columns]), key=(*self._groups, "u", "v"))
-
-    def load(self, batch: Batch, base: Graph) -> Graph:
-        """Store the graph that the changes start from, and return it as stored."""
-        rows = base.edges.selectExpr("*", "true AS present", "NULL AS changed_at", "NULL AS change_id", "1 AS step")
-        return self._graph(batch.replace(self.table, rows))
-
-    def merge(self, batch: Batch, valid: DataFrame) -> DataFrame:
-        """Store the changes that are newer than what is known, and return the flips among them."""
-        key = list(self.table.key)
-        known = batch.store.read(self.table, matching=valid.select(*key))
-        known = known.selectExpr(*key, "present AS was_present", "struct(changed_at, change_id) AS known_as_of")
-        compared = deciding_changes(valid, self._groups).join(known, key, "left")
-        # The base graph's null times sort before every change.
-        newer = compared.where("known_as_of IS NULL OR struct(changed_at, change_id) > known_as_of")
-        stored = batch.write(self.table, newer.selectExpr("*", "int(present) - int(coalesce(was_present, false)) AS step"))
-        return stored.where("step != 0").select(*key, "step")
-
-    def edges(self, store: TableStore) -> DataFrame:
-        """The current edges with ``last_change_id``, which is null for an untouched base edge."""
-        return store.read(self.table).where("present").selectExpr(*self.table.key, "change_id AS last_change_id")
-
-    def graph(self, store: TableStore) -> Graph:
-        """The graph as of the last finished batch."""
-        return self._graph(self.edges(store))
-
-    @property
-    def _groups(self) -> tuple[str, ...]:
-        return tuple(column.split()[0] for column in self.by)
-
-    def _graph(self, rows: DataFrame) -> Graph:
-        return Graph(rows.select(*self.table.key), self._groups)
+def current_graph(store: TableStore) -> Graph:
+    """The graph as of the last finished batch."""
+    return Graph(current_edges(store).select("u", "v"))

@@ -10,7 +10,7 @@ from trigraph.plans.aggregates import add_up
 from trigraph.plans.scratch import materialize
 from trigraph.plans.skew import LookupTable
 from trigraph.sources.edge_files import bad_lines, parse_lines
-from trigraph.sources.store import Table, TableStore
+from trigraph.sources.store import Batch, Table, TableStore
 
 EDGES = Table("edges", "dataset string, u bigint, v bigint, load int")
 QUARANTINE = Table("quarantine", "dataset string, file_name string, line_text string, reason string, load int")
@@ -30,25 +30,7 @@ def ingest_lines(store: TableStore, lines: DataFrame) -> DataFrame:
     nothing is written for it. Datasets that aren't in ``lines`` stay as they are.
     """
     load = len(store.batches)
-    with store.batch(f"load_{load}") as batch:
-        # Only bad lines keep their text, so the files are read once and the copy stays small.
-        parsed = parse_lines(lines).selectExpr(
-            "dataset",
-            "file_name",
-            "src",
-            "dst",
-            "if(src IS NULL, line_text, NULL) AS line_text",
-        )
-        parsed = materialize(parsed).rows
-        changed = _tally(parsed).join(store.read(ACCOUNTS), ["dataset", "total_lines", "fingerprint"], "left_anti")
-        changed = LookupTable(changed, ["dataset"], load="total_lines")
-        if changed.stored.count:
-            fresh = changed.join(parsed, how="left_semi").withColumn("load", F.lit(load))
-            batch.write(QUARANTINE, bad_lines(fresh))
-            edges = batch.write(EDGES, Graph.from_edges(fresh, by=["dataset", "load"]).edges)
-            totals = changed.rows.join(edges.groupBy("dataset").agg(F.expr("count(1) AS edges")), "dataset", "left")
-            totals = totals.fillna(0, ["edges"])
-            batch.write(ACCOUNTS, totals.selectExpr("*", "total_lines - bad_lines - loops - edges AS repeats", f"{load} AS load"))
+    store.run_once(f"load_{load}", _load, lines, load)
     return line_accounts(store)
 
 
@@ -67,6 +49,20 @@ def quarantined_lines(store: TableStore) -> DataFrame:
     return _current(store, QUARANTINE)
 
 
+def _load(batch: Batch, lines: DataFrame, load: int) -> None:
+    # Only bad lines keep their text, so the files are read once and the copy stays small.
+    parsed = materialize(parse_lines(lines).withColumn("line_text", F.expr("if(src IS NULL, line_text, NULL)"))).rows
+    changed = _tally(parsed).join(batch.store.read(ACCOUNTS), ["dataset", "total_lines", "fingerprint"], "left_anti")
+    changed = LookupTable(changed, ["dataset"], load="total_lines")
+    if not changed.stored.count:
+        return
+    fresh = changed.join(parsed, how="left_semi").withColumn("load", F.lit(load))
+    batch.write(QUARANTINE, bad_lines(fresh))
+    edges = batch.write(EDGES, Graph.from_edges(fresh, by=["dataset", "load"]).edges)
+    totals = add_up(changed.rows, edges.selectExpr("dataset", "1 AS edges"), by=["dataset"])
+    batch.write(ACCOUNTS, totals.selectExpr("*", "total_lines - bad_lines - loops - edges AS repeats", f"{load} AS load"))
+
+
 def _tally(parsed: DataFrame) -> DataFrame:
     """Count each dataset's lines, and sum their hashes into a fingerprint that ignores order."""
     per_line = parsed.selectExpr(

@@ -13,13 +13,14 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trigraph.functions.coloring import LinearColoring, Runs, draw_linear_runs
+from trigraph.functions.coloring import ONE_COLOR, Coloring, LinearColoring, Runs, draw_linear_runs
+from trigraph.functions.literals import struct_array
 from trigraph.graph import Graph
-from trigraph.operators.estimates import median_estimate, run_estimates
-from trigraph.operators.triangles import triangle_count
-from trigraph.plans.aggregates import add_up, stack
+from trigraph.operators.estimates import run_estimates
+from trigraph.plans.aggregates import add_up
 from trigraph.plans.scratch import materialize
 from trigraph.sources.edge_files import DatasetFolders, clean_datasets, parse_lines, read_edge_list
+from trigraph.sources.tables import write_table
 
 APPROX, EXACT = "approx", "exact"
 # The mode that each value of the job's flag F selects.
@@ -59,6 +60,16 @@ class CountSettings:
             raise ValueError(f"R is {count}, but {len(coefficients)} colorings were given")
         return cls(mode, Runs([LinearColoring(num_colors, a, b) for a, b in coefficients]))
 
+    @property
+    def heading(self) -> dict[str, int | str]:
+        """The columns that describe these settings in a report."""
+        return {"num_colors": self.runs.colorings[0].num_colors, "repetitions": len(self.runs), "mode": self.mode}
+
+    @property
+    def evaluated(self) -> Sequence[Coloring]:
+        """The runs that are really made. The exact count is the same in all, so it is made once."""
+        return self.runs.colorings if self.mode == APPROX else [ONE_COLOR]
+
 
 def report_edge_files(spark: SparkSession, settings: CountSettings, path: str, output: str | None = None) -> DataFrame:
     """Report on the edge files at ``path``, with timing. A bad line fails the job."""
@@ -71,7 +82,7 @@ def report_datasets(folders: DatasetFolders, settings: CountSettings, output: st
     parsed = materialize(parse_lines(folders.lines()).select("dataset", "src", "dst")).rows
     accepted = clean_datasets(parsed)
     graph = Graph.from_edges(accepted.join(parsed, how="left_semi"), by=["dataset"])
-    return _finish(_timed(settings, lambda: build_report(graph, accepted.rows, settings)), output)
+    return _finish(_timed(settings, lambda: build_report(graph, accepted.rows, [settings])), output)
 
 
 def report_table(
@@ -90,43 +101,36 @@ def report_table(
 
 def report_graph(graph: Graph, size: DataFrame, dataset: str, settings: Sequence[CountSettings]) -> DataFrame:
     """Report on a single graph whose ``num_edges`` is in the one-row frame ``size``."""
-    rows = stack(*(build_report(graph, size, setting) for setting in settings))
-    return rows.select(F.lit(dataset).alias("dataset"), "*")
+    return build_report(graph, size, settings).select(F.lit(dataset).alias("dataset"), "*")
 
 
-def build_report(graph: Graph, sizes: DataFrame, settings: CountSettings) -> DataFrame:
-    """Report on each graph that has a row with its ``num_edges`` in ``sizes``.
+def build_report(graph: Graph, sizes: DataFrame, settings: Sequence[CountSettings]) -> DataFrame:
+    """Report, for each of ``settings``, on each graph that has its ``num_edges`` in ``sizes``.
 
-    The exact count is the same under every coloring, so it is computed once for all repetitions.
+    All settings share one triangle search. ``triangles`` is an integer if all of them are exact.
     """
-    if settings.mode == EXACT:
-        counts = triangle_count(graph)
-    else:
-        estimates = run_estimates(graph, settings.runs, groups=sizes if graph.by else None)
-        counts = median_estimate(estimates, graph.by).selectExpr(*graph.by, "estimate AS triangles")
-    return add_up(sizes, counts, by=graph.by).select(
-        *graph.by,
-        "num_edges",
-        F.lit(settings.runs.colorings[0].num_colors).alias("num_colors"),
-        F.lit(len(settings.runs)).alias("repetitions"),
-        F.lit(settings.mode).alias("mode"),
-        "triangles",
-    )
+    owned = [(index, coloring) for index, setting in enumerate(settings) for coloring in setting.evaluated]
+    owners = struct_array([{"setting": index} for index, _ in owned], "setting int")
+    estimates = run_estimates(graph, Runs([coloring for _, coloring in owned]), groups=sizes if graph.by else None)
+    combined = "max(estimate)" if all(setting.mode == EXACT for setting in settings) else "median(estimate)"
+    counts = estimates.groupBy(*graph.by, F.element_at(owners, F.col("run"))["setting"].alias("setting"))
+
+    headings = struct_array([setting.heading for setting in settings], "num_colors int, repetitions int, mode string")
+    sized = sizes.withColumn("setting", F.expr(f"explode(sequence(0, {len(settings) - 1}))"))
+    totals = add_up(sized, counts.agg(F.expr(f"{combined} AS triangles")), by=[*graph.by, "setting"])
+    return totals.withColumn("heading", headings[F.col("setting")]).select(*graph.by, "num_edges", "heading.*", "triangles")
 
 
 def _timed(settings: CountSettings, count: Callable[[], DataFrame]) -> DataFrame:
     """Evaluate a report and add ``mean_run_ms``: the time spent counting, per run that was made."""
     started = time.perf_counter()
     report = materialize(count()).rows
-    runs_made = len(settings.runs) if settings.mode == APPROX else 1
-    return report.withColumn("mean_run_ms", F.lit(int((time.perf_counter() - started) * 1000 / runs_made)))
+    elapsed_ms = (time.perf_counter() - started) * 1000
+    return report.withColumn("mean_run_ms", F.lit(int(elapsed_ms / len(settings.evaluated))).cast("bigint"))
 
 
 def _finish(report: DataFrame, output: str | None) -> DataFrame:
-    if output is None:
-        return report
-    report.write.parquet(output)
-    return report.sparkSession.read.schema(report.schema).parquet(output)
+    return report if output is None else write_table(report, output)
 
 
 def _natural(name: str, value: int | str) -> int:

@@ -17,7 +17,7 @@ from trigraph.operators.triangles import CORNERS, triangles
 from trigraph.plans.scratch import materialize, scratch_scope
 from trigraph.plans.skew import LookupTable
 from trigraph.sources.edge_files import line_counts, parse_lines
-from trigraph.sources.store import Table, TableStore
+from trigraph.sources.store import Batch, Table, TableStore
 from trigraph.sources.tables import stored_runs
 
 REPORTS = Table("reports", "request_id bigint, status string, num_edges bigint, triangles double")
@@ -38,8 +38,7 @@ def answer_requests(
             waiting = requests.join(store.read(REPORTS), "request_id", "left_anti")
             pending = materialize(_parse_arguments(waiting.orderBy("request_id").limit(per_batch), len(runs)))
             if pending.count:
-                with store.batch(f"requests_{len(store.batches)}") as batch:
-                    batch.write(REPORTS, _answer(pending.rows, lines, runs))
+                store.run_once(f"requests_{len(store.batches)}", _answer, pending.rows, lines, runs)
         if pending.count < per_batch:
             return store.read(REPORTS)
 
@@ -57,7 +56,7 @@ def _parse_arguments(requests: DataFrame, available_runs: int) -> DataFrame:
     )
 
 
-def _answer(requests: DataFrame, lines: DataFrame, runs: Runs) -> DataFrame:
+def _answer(batch: Batch, requests: DataFrame, lines: DataFrame, runs: Runs) -> None:
     # A batch has a fixed number of requests, so the datasets that they name can be broadcast.
     wanted = lines.join(F.broadcast(requests.where("valid").select("dataset")), "dataset", "left_semi")
     parsed = materialize(parse_lines(wanted).select("dataset", "src", "dst")).rows
@@ -70,19 +69,16 @@ def _answer(requests: DataFrame, lines: DataFrame, runs: Runs) -> DataFrame:
     run = asked.columns[1:]
     counts = _single_color_counts(Graph.from_edges(parsed, by=["dataset"]), asked.select(*run), runs)
     estimates = asked.join(counts, run, "left").withColumn("estimate", F.expr("coalesce(count, 0) * num_colors * num_colors"))
-    return checked.join(median_estimate(estimates, ["request_id"]), "request_id", "left").selectExpr(
+    reports = checked.join(median_estimate(estimates, ["request_id"]), "request_id", "left").selectExpr(
         "request_id", "status", "if(status = 'ok', num_edges, NULL) AS num_edges", "estimate AS triangles"
     )
+    batch.write(REPORTS, reports)
 
 
 def _single_color_counts(graph: Graph, asked: DataFrame, runs: Runs) -> DataFrame:
     """Count the single-color triangles of each dataset under each coloring that is asked of it."""
     per_dataset = asked.groupBy("dataset").agg(F.expr("sort_array(collect_set(struct(num_colors, a, b, p))) AS colorings"))
     per_dataset = LookupTable(per_dataset, ["dataset"])
-
-    def under_each_coloring(rows: DataFrame) -> DataFrame:
-        return per_dataset.join(rows).selectExpr(*rows.columns, "inline(colorings)")
-
-    useful = under_each_coloring(graph.pairs).where(runs.same_color("u", "v")).select(*graph.pairs.columns)
-    found = under_each_coloring(triangles(graph.subgraph(useful)))
+    useful = per_dataset.join(graph.pairs).where(runs.same_color_in_any("colorings", "u", "v")).drop("colorings")
+    found = per_dataset.join(triangles(graph.subgraph(useful))).selectExpr("*", "inline(colorings)")
     return found.where(runs.same_color(*CORNERS)).groupBy(*asked.columns).count()

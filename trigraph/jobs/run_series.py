@@ -5,11 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trigraph.functions.coloring import Runs
+from trigraph.functions.coloring import LinearColoring, Runs
 from trigraph.functions.literals import struct_array
 from trigraph.graph import Graph
 from trigraph.operators.estimates import run_estimates
-from trigraph.sources.store import Table, TableStore
+from trigraph.sources.store import Batch, Table, TableStore
 from trigraph.sources.tables import usable_colorings
 
 RUNS = Table("runs", "coloring_id bigint, num_colors int, triangles bigint")
@@ -21,13 +21,14 @@ def run_series(store: TableStore, graph: Graph, colorings: DataFrame, per_batch:
     Runs are finished ``per_batch`` at a time, so a stop loses one batch at most.
     """
     graph.require_single()
-    missing = usable_colorings(colorings.join(store.read(RUNS), "coloring_id", "left_anti"))
-    ids = list(missing)
-    for start in range(0, len(ids), per_batch):
-        chosen = ids[start : start + per_batch]
-        estimates = run_estimates(graph, Runs([missing[coloring_id] for coloring_id in chosen]))
-        names = struct_array([{"coloring_id": coloring_id} for coloring_id in chosen], "coloring_id bigint")
-        named = estimates.withColumn("coloring_id", F.element_at(names, F.col("run"))["coloring_id"])
-        with store.batch(f"runs_{len(store.batches)}") as batch:
-            batch.write(RUNS, named.withColumnRenamed("estimate", "triangles"))
+    missing = list(usable_colorings(colorings.join(store.read(RUNS), "coloring_id", "left_anti")).items())
+    for start in range(0, len(missing), per_batch):
+        store.run_once(f"runs_{len(store.batches)}", _estimate, graph, dict(missing[start : start + per_batch]))
     return store.read(RUNS)
+
+
+def _estimate(batch: Batch, graph: Graph, colorings: dict[int, LinearColoring]) -> None:
+    estimates = run_estimates(graph, Runs(list(colorings.values())))
+    ids = struct_array([{"coloring_id": coloring_id} for coloring_id in colorings], "coloring_id bigint")
+    named = estimates.withColumn("coloring_id", F.element_at(ids, F.col("run"))["coloring_id"])
+    batch.write(RUNS, named.withColumnRenamed("estimate", "triangles"))

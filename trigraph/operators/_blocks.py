@@ -6,14 +6,26 @@ They are shipped with the task, so executors need NumPy and Arrow but not this p
 from __future__ import annotations
 
 import sys
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
+from pyspark.sql import DataFrame
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
+def map_blocks(rows: DataFrame, settle: Callable[[pa.Table], pa.Table], schema: str) -> DataFrame:
+    """Apply ``settle`` to each non-empty partition of ``rows``, whose sizes the caller has bounded."""
+
+    def settle_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if block := list(batches):
+            yield from settle(pa.Table.from_batches(block)).to_batches()
+
+    return rows.mapInArrow(settle_partition, schema)
+
+
 def label_components(links: pa.Table) -> pa.Table:
     """Give each ``vertex`` of the links ``u, v`` the smallest id of its component as ``label``."""
     ids, ends = np.unique(np.stack([links["u"].to_numpy(), links["v"].to_numpy()]), return_inverse=True)

@@ -7,7 +7,7 @@ arrives. A *flip* is a pair whose presence really changes, with ``step`` +1 or -
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -16,7 +16,7 @@ from trigraph.functions.measures import sorted_triple
 from trigraph.graph import Graph
 from trigraph.operators.links import common_neighbors
 from trigraph.operators.triangles import CORNERS, triangles
-from trigraph.plans.aggregates import add_up
+from trigraph.plans.aggregates import add_up, stack
 from trigraph.plans.scratch import materialize
 from trigraph.plans.skew import LookupTable
 
@@ -52,6 +52,20 @@ def invalid_changes(changes: DataFrame) -> DataFrame:
     return changes.withColumn("reason", F.expr(_DEFECT)).where("reason IS NOT NULL").distinct()
 
 
+def arrival_batches(changes: DataFrame, days: int) -> Iterator[tuple[str, DataFrame]]:
+    """Cut a log into calendar windows of ``arrived_at``, oldest first, each with a stable name.
+
+    The name includes the number of rows, so a window that has grown since it was applied counts
+    as a new batch. Applying a change twice is harmless.
+    """
+    day = F.col("arrived_at").cast("date")
+    windows = changes.groupBy(F.date_sub(day, F.pmod(F.unix_date(day), F.lit(days)))).count()
+    for start, rows in sorted(windows.collect()):
+        since = F.lit(start).cast("timestamp_ntz")
+        inside = (F.col("arrived_at") >= since) & (F.col("arrived_at") < since + F.make_dt_interval(F.lit(days)))
+        yield f"{start}_{days}d_{rows}", changes.where(inside)
+
+
 def deciding_changes(valid: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Each pair's newest change: ``changed_at``, ``change_id`` and ``present``."""
     newest = valid.groupBy(*by, "u", "v").agg(F.expr("max(struct(changed_at, change_id, present)) AS newest"))
@@ -67,7 +81,7 @@ def triangles_through(graph: Graph, seeds: DataFrame, carry: str | None = None)
     key = [*graph.by, "vertex"]
     # When the seeds are few enough to broadcast, Spark applies this join before it counts.
     counted = graph.arcs.groupBy(*key).agg(F.expr("count(1) AS degree"))
-    degrees = LookupTable(counted.join(Graph(seeds, graph.by).endpoints, key, "left_semi"), key, load="degree")
+    degrees = LookupTable(counted.join(Graph(seeds, graph.by).endpoints.distinct(), key, "left_semi"), key, load="degree")
     closed = common_neighbors(graph, degrees.join_each(seeds, ("u", "v")), carry)
     others = [name for name in closed.columns if name not in (*CORNERS, "degree_u", "degree_v")]
     return closed.select(*sorted_triple(CORNERS, CORNERS), *others)
@@ -106,7 +120,7 @@ def triangle_count_by_day(base: Graph, changes: DataFrame) -> DataFrame:
     """
     base.require_single()
     valid = valid_changes(changes).withColumn("day", F.expr("unix_date(date(changed_at))"))
-    history = Graph(materialize(_edge_lifespans(base, valid)).rows)
+    history = _edge_lifespans(base.stored(), valid)
     always = f"array(named_struct('since', {_FIRST_DAY}, 'until', {_LAST_DAY}))"
 
     found = triangles(history, carry="spans").selectExpr("*", f"inline(coalesce(spans_1, {always}))")
@@ -129,10 +143,11 @@ def triangle_count_by_day(base: Graph, changes: DataFrame) -> DataFrame:
     return totals.where("changes > 0").selectExpr("date_from_unix_date(day) AS as_of", "edges", "triangles")
 
 
-def _edge_lifespans(base: Graph, valid: DataFrame) -> DataFrame:
+def _edge_lifespans(base: Graph, valid: DataFrame) -> Graph:
     """Each pair that is ever an edge, with its ``spans`` of days ``[since, until)``; null for always."""
-    states = deciding_changes(valid, by=["day"]).select("u", "v", "day", "present")
-    states = states.union(base.pairs.selectExpr("u", "v", f"{_FIRST_DAY} AS day", "true AS present"))
+    daily = materialize(deciding_changes(valid, by=["day"]).select("u", "v", "day", "present")).rows
+    touched, untouched = (base.edges.join(daily, ["u", "v"], how) for how in ("left_semi", "left_anti"))
+    states = daily.union(touched.selectExpr("u", "v", f"{_FIRST_DAY} AS day", "true AS present"))
     # A pair has one state per date at most, however often it changes.
     timelines = states.groupBy("u", "v").agg(F.expr("sort_array(collect_set(struct(day, present))) AS states"))
     flips = "filter(states, (state, i) -> state.present != coalesce(get(states, i - 1).present, false)).day"
@@ -140,4 +155,4 @@ def _edge_lifespans(base: Graph, valid: DataFrame) -> DataFrame:
         sequence(0, size(flips) - 1, 2),
         i -> named_struct('since', flips[i], 'until', coalesce(get(flips, i + 1), {_LAST_DAY})))"""
     living = timelines.selectExpr("u", "v", f"{flips} AS flips").where("size(flips) > 0")
-    return living.selectExpr("u", "v", f"if(flips = array({_FIRST_DAY}), NULL, {spans}) AS spans")
+    return Graph(stack(living.selectExpr("u", "v", f"{spans} AS spans"), untouched)).stored()

@@ -7,16 +7,18 @@ from pyspark.sql import functions as F
 
 from trigraph.functions.measures import clustering_coefficient, degree_range, ratio, sorted_triple, wedges
 from trigraph.graph import Graph
-from trigraph.operators.triangles import CORNERS, triangle_corners, triangle_sides, triangles
+from trigraph.operators.triangles import CORNERS, triangle_fans, triangles
 from trigraph.plans.aggregates import add_up
 from trigraph.plans.skew import LookupTable
 
 
 def vertex_triangles(graph: Graph) -> DataFrame:
     """Give every ``vertex`` its ``degree`` and the number of ``triangles`` that contain it."""
-    key = [*graph.by, "vertex"]
-    corners = triangle_corners(triangles(graph))
-    return add_up(graph.arcs.selectExpr(*key, "1 AS degree"), corners.selectExpr(*key, "1 AS triangles"), by=key)
+    members = triangle_fans(graph).selectExpr(
+        *graph.by, "size(thirds) AS closed", "posexplode(concat(array(a, b), thirds)) AS (place, vertex)"
+    )
+    shares = members.selectExpr(*graph.by, "vertex", "int(place < 2) AS degree", "if(place < 2, closed, 1) AS triangles")
+    return add_up(shares, by=[*graph.by, "vertex"])
 
 
 def local_clustering(graph: Graph) -> DataFrame:
@@ -59,17 +61,19 @@ def edge_support(graph: Graph) -> DataFrame:
     ``overlap`` is the share of the ends' other neighbors that both have: 0 for a bridge between
     circles, 1 for a tie inside a closed one.
     """
-    key = [*graph.by, "u", "v"]
-    sides = triangle_sides(triangles(graph)).withColumn("support", F.lit(1))
-    edges = graph.degrees.join_each(add_up(graph.pairs.select(*key), sides, by=key), ("u", "v"))
+    edges = graph.degrees.join_each(_supports(triangle_fans(graph), graph.by), ("u", "v"))
     overlap = ratio("support", F.expr("degree_u + degree_v - 2 - support"))
-    return edges.select(*key, "support", overlap.alias("overlap"), "degree_u", "degree_v")
+    return edges.select(*graph.by, "u", "v", "support", overlap.alias("overlap"), "degree_u", "degree_v")
+
 
+def supported_edges(graph: Graph, found: DataFrame | None = None) -> Graph:
+    """The subgraph of edges that lie in a triangle, with their ``support`` as an attribute.
 
-def supported_edges(graph: Graph) -> Graph:
-    """The subgraph of edges that lie in a triangle, with their ``support`` as an attribute."""
-    sides = triangle_sides(triangles(graph)).groupBy(*graph.by, "u", "v")
-    return Graph(sides.agg(F.expr("count(1) AS support")), graph.by, parent=graph)
+    ``found`` spares the search if the graph's triangles are at hand.
+    """
+    three_sides = "inline(array(struct(u, v), struct(u, w AS v), struct(v AS u, w AS v)))"
+    sides = (triangles(graph) if found is None else found).selectExpr(*graph.by, three_sides)
+    return Graph(sides.groupBy(*graph.by, "u", "v").agg(F.expr("count(1) AS support")), graph.by, parent=graph)
 
 
 def strongest_ties(graph: Graph, per_vertex: int = 3) -> DataFrame:
@@ -92,3 +96,10 @@ def triangles_by_label(graph: Graph, labels: DataFrame, default: str) -> DataFra
     corners = [F.coalesce(f"label_{corner}", F.lit(default)) for corner in CORNERS]
     triple = sorted_triple(corners, ("label1", "label2", "label3"))
     return labeled.groupBy(*graph.by, *triple).agg(F.expr("count(1) AS triangles"))
+
+
+def _supports(fans: DataFrame, by: tuple[str, ...]) -> DataFrame:
+    """Credit each fan's edge with all its triangles, and the two edges to each third vertex with one."""
+    spokes = fans.selectExpr(*by, "a", "b", "size(thirds) AS closed", "posexplode(concat(array(b), thirds, thirds)) AS (place, y)")
+    sides = spokes.selectExpr(*by, "if(place <= closed, a, b) AS x", "y", "if(place = 0, closed, 1) AS support")
+    return add_up(sides.selectExpr(*by, "least(x, y) AS u", "greatest(x, y) AS v", "support"), by=[*by, "u", "v"])

@@ -121,4 +121,4 @@ def color_group_sizes(graph: Graph, runs: Runs) -> DataFrame:
 
 
 def _monochrome(graph: Graph, coloring: Coloring) -> Graph:
-    return graph.subgraph(graph.pairs.where(coloring.color("u") == coloring.color("v")))
+    return graph.subgraph(graph.pairs.where(coloring.same_color("u", "v")))

@@ -5,12 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trigraph.functions.measures import ratio, uniform_hash
-from trigraph.graph import Graph
+from trigraph.functions.measures import uniform_hash
+from trigraph.graph import Graph, both_directions
 from trigraph.operators.clustering import edge_support, supported_edges
 from trigraph.operators.components import component_labels
 from trigraph.operators.triangles import CORNERS, numbered_triangles, triangle_corners, triangles
-from trigraph.plans.aggregates import add_up, stack, with_offsets
+from trigraph.plans.aggregates import add_up, stack
 from trigraph.plans.scratch import materialize
 from trigraph.plans.skew import LookupTable
 
@@ -18,10 +18,12 @@ from trigraph.plans.skew import LookupTable
 _FULL_VOTE = 1_000_000
 # A neighbor with more than this many times one's own degree gets proportionally less of a vote.
 _PEER_RATIO = 4
-# A community joins a larger one that takes at least this share of its ties.
-_MERGE_SHARE = 0.15
-# Communities are lined up for sharding in this many independently ordered stretches.
-_PACKING_BUCKETS = 4096
+# Every member makes a community this much less attractive, so that none swallows the graph:
+# joining one of 300 takes more than three full votes.
+_MEMBER_COST = _FULL_VOTE // 100
+# A community joins a larger one that takes this share of its ties beyond what chance would give
+# a community of several times that size.
+_MERGE_SHARE, _MERGE_RESOLUTION = 0.15, 3
 
 
 def triangle_communities(graph: Graph) -> DataFrame:
@@ -33,9 +35,8 @@ def triangle_communities(graph: Graph) -> DataFrame:
     edges, found = numbered_triangles(graph)
     chained = found.selectExpr("edge_1 AS src", "explode(array(edge_2, edge_3)) AS dst")
     labels = component_labels(Graph.from_edges(chained)).withColumnRenamed("vertex", "edge")
-    members = materialize(edges.join(labels, "edge").drop("edge")).rows
-    roots = LookupTable(members.groupBy("label").agg(F.expr("min(struct(u, v)) AS root")), ["label"])
-    return roots.join(members).selectExpr("u", "v", "root.u AS root_u", "root.v AS root_v")
+    members = _named_by_smallest(edges.join(labels, "edge").drop("edge"), "struct(u, v)", "root")
+    return members.selectExpr("u", "v", "root.u AS root_u", "root.v AS root_v")
 
 
 def structural_clusters(graph: Graph, min_similarity: float = 0.5, min_strong_edges: int = 3) -> DataFrame:
@@ -52,9 +53,8 @@ def structural_clusters(graph: Graph, min_similarity: float = 0.5, min_strong_ed
     cores = strong.degrees.view(lambda rows: rows.where(F.col("degree") >= min_strong_edges).select("vertex"))
 
     linked = component_labels(Graph(cores.join_each(strong.edges, ("u", "v"), "left_semi")).stored())
-    labeled = materialize(cores.rows.join(linked, "vertex", "left").selectExpr("vertex", "coalesce(label, vertex) AS label")).rows
-    names = LookupTable(labeled.groupBy("label").agg(F.expr("min(vertex) AS cluster_id")), ["label"])
-    clusters = LookupTable(names.join(labeled).drop("label"), ["vertex"])
+    labeled = cores.rows.join(linked, "vertex", "left").selectExpr("vertex", "coalesce(label, vertex) AS label")
+    clusters = LookupTable(_named_by_smallest(labeled, "vertex", "cluster_id"), ["vertex"])
 
     offers = clusters.join(strong.arcs, hot=strong.degrees.hot).selectExpr("neighbor AS vertex", "cluster_id")
     claims = stack(graph.degrees.rows.select("vertex"), offers, clusters.rows.withColumn("is_core", F.lit(True)))
@@ -62,83 +62,74 @@ def structural_clusters(graph: Graph, min_similarity: float = 0.5, min_strong_ed
     return claims.groupBy("vertex").agg(F.expr(f"{role} AS role"), F.expr("min(cluster_id) AS cluster_id"))
 
 
-def cohesive_communities(graph: Graph, passes: int = 4) -> DataFrame:
+def cohesive_communities(graph: Graph) -> DataFrame:
     """Split the vertices into disjoint communities that are held together by triangles.
 
+    Returns each ``vertex`` with its ``community``, named by its smallest member, its ``triangles``
+    and the ``triangles_inside`` the community. A vertex without triangles is on its own.
+    """
+    graph.require_single()
+    found = materialize(triangles(graph)).rows
+    members = _named_by_smallest(community_labels(graph, found), "vertex", "community")
+    everyone = graph.degrees.rows.join(members, "vertex", "left")
+    return with_triangles_kept(graph, everyone.withColumn("community", F.coalesce("community", "vertex")), "community", found)
+
+
+def community_labels(graph: Graph, found: DataFrame, passes: int = 4) -> DataFrame:
+    """Give each ``vertex`` of the graph's triangles, ``found``, the ``label`` of its community.
+
     Only edges in a triangle count, and a tie to a much larger vertex counts for little, so neither
     chance links nor hubs glue circles together. Labels spread by majority for ``passes`` passes;
-    then fragments join the community that they lean on. Returns each ``vertex`` with its
-    ``community``, named by its smallest member. A vertex without triangles is on its own.
+    then fragments join the community that they lean on.
     """
-    graph.require_single()
-    arcs = Graph(graph.degrees.join_each(supported_edges(graph).edges, ("u", "v"))).arcs
+    arcs = both_directions(graph.degrees.join_each(supported_edges(graph, found).edges, ("u", "v")))
     own, other = "if(vertex < neighbor, degree_u, degree_v)", "if(vertex < neighbor, degree_v, degree_u)"
     vote = f"ceil({_FULL_VOTE} * least(1, {_PEER_RATIO} * {own} / {other})) AS vote"
     ties = materialize(arcs.selectExpr("vertex", "neighbor", vote)).rows
-
-    labeled = materialize(_merge_fragments(graph, ties, _spread_labels(graph, ties, passes))).rows
-    names = LookupTable(labeled.groupBy("label").agg(F.expr("min(vertex) AS community")), ["label"])
-    everyone = graph.degrees.rows.join(names.join(labeled), "vertex", "left")
-    return everyone.selectExpr("vertex", "coalesce(community, vertex) AS community")
+    return _merge_fragments(ties, _spread_labels(ties, passes))
 
 
-def triangle_preserving_shards(graph: Graph, num_shards: int) -> DataFrame:
-    """Give every ``vertex`` one of ``num_shards`` evenly sized ``shard`` numbers, keeping circles whole.
-
-    The communities are lined up in a pseudo-random order and the line is cut into equal lengths.
-    Only a community that lies on a cut is divided, in proportion, by a hash of its vertices.
-    """
-    if num_shards < 1:
-        raise ValueError(f"need at least one shard, got {num_shards}")
-    members = materialize(cohesive_communities(graph))
-    sizes = members.rows.groupBy("community").agg(F.expr("count(1) AS size"))
-    sizes = sizes.withColumn("bucket", F.pmod(F.xxhash64("community"), F.lit(_PACKING_BUCKETS)))
-    line = LookupTable(with_offsets(sizes, "bucket", ["community"], "size"), ["community"], load="size")
-    position = F.col("offset") + F.ceil(uniform_hash(0, "vertex") * F.col("size")) - 1
-    placed = line.join(members.rows).withColumn("position", position)
-    return placed.selectExpr("vertex", f"int(position * {num_shards} DIV {max(members.count, 1)}) AS shard")
-
-
-def with_triangles_kept(graph: Graph, assignment: DataFrame, part: str) -> DataFrame:
+def with_triangles_kept(graph: Graph, assignment: DataFrame, part: str, found: DataFrame | None = None) -> DataFrame:
     """Add to each row ``vertex, <part>`` its ``triangles`` and the ``triangles_inside`` its part."""
     parts = LookupTable(assignment.select("vertex", part), ["vertex"])
-    placed = parts.join_each(triangles(graph), CORNERS, hot=graph.hubs)
+    placed = parts.join_each(triangles(graph) if found is None else found, CORNERS, hot=graph.hubs)
     whole = f"int({part}_u = {part}_v AND {part}_v = {part}_w) AS triangles_inside"
     corners = triangle_corners(placed.selectExpr(*CORNERS, "1 AS triangles", whole))
     return parts.rows.join(add_up(corners, by=["vertex"]), "vertex", "left").fillna(0, ["triangles", "triangles_inside"])
 
 
-def partition_quality(graph: Graph, assignment: DataFrame, part: str) -> DataFrame:
-    """Rate a split of the vertices in one row: its balance and the share of triangles left whole."""
-    per_part = add_up(with_triangles_kept(graph, assignment, part).withColumn("vertex", F.lit(1)), by=[part])
-    return per_part.agg(
-        F.expr("count(1) AS parts"),
-        ratio(F.max("vertex"), F.avg("vertex")).alias("imbalance"),
-        F.expr("coalesce(sum(triangles), 0) DIV 3 AS triangles"),
-        ratio(F.sum("triangles_inside"), F.sum("triangles")).alias("kept_share"),
-    )
+def _named_by_smallest(labeled: DataFrame, member: str, name: str) -> DataFrame:
+    """Replace each row's arbitrary ``label`` with ``name``: the smallest ``member`` that shares it."""
+    stored = materialize(labeled).rows
+    names = stored.groupBy("label").agg(F.expr(f"min({member}) AS {name}"), F.expr("count(1) AS size"))
+    return LookupTable(names, ["label"], load="size").join(stored).drop("label", "size")
 
 
-def _spread_labels(graph: Graph, ties: DataFrame, passes: int) -> LookupTable:
+def _spread_labels(ties: DataFrame, passes: int) -> LookupTable:
     """Let every vertex adopt the ``label`` with the most votes, its own counting as one neighbor."""
-    labels = LookupTable(ties.selectExpr("vertex", "vertex AS label").distinct(), ["vertex"])
+    labels = LookupTable(ties.groupBy("vertex").agg(F.expr("vertex AS label"), F.expr("count(1) AS ties")), ["vertex"], "ties")
+    appeal = F.col("vote") - _MEMBER_COST * F.col("size") + uniform_hash(0, "label")
     for _ in range(passes):
-        heard = labels.join(ties, "neighbor", hot=graph.hubs).selectExpr("vertex", "label_neighbor AS label", "vote")
-        tally = add_up(heard, labels.rows.withColumn("vote", F.lit(_FULL_VOTE)), by=["vertex", "label"])
-        winners = tally.groupBy("vertex").agg(F.max_by("label", F.col("vote") + uniform_hash(0, "label")).alias("label"))
-        previous, labels = labels, LookupTable(winners, ["vertex"])
+        sizes = LookupTable(add_up(labels.rows.selectExpr("label", "1 AS size", "ties AS reach"), by=["label"]), ["label"], "reach")
+        heard = labels.join(ties, "neighbor").selectExpr("vertex", "label_neighbor AS label", "vote", "1 AS ties")
+        own = labels.rows.selectExpr("vertex", "label", f"{_FULL_VOTE} AS vote")
+        choices = sizes.join(add_up(heard, own, by=["vertex", "label"])).groupBy("vertex")
+        winners = choices.agg(F.max_by("label", appeal).alias("label"), F.expr("sum(ties) AS ties"))
+        previous, labels = labels, LookupTable(winners, ["vertex"], "ties")
         previous.stored.discard()
+        sizes.stored.discard()
     return labels
 
 
-def _merge_fragments(graph: Graph, ties: DataFrame, labels: LookupTable) -> DataFrame:
+def _merge_fragments(ties: DataFrame, labels: LookupTable) -> DataFrame:
     """Move each group into the larger group that takes most of its votes, if that is a fair share."""
-    between = labels.join_each(ties, ("vertex", "neighbor"), hot=graph.hubs)
+    between = labels.join_each(ties, ("vertex", "neighbor"))
     between = between.selectExpr("label_vertex AS label", "label_neighbor AS target", "vote")
     between = materialize(add_up(between, by=["label", "target"])).rows
-    volumes = LookupTable(add_up(between.selectExpr("label", "vote AS volume", "1 AS links"), by=["label"]), ["label"], load="links")
-    leaning = volumes.join(volumes.join(between), "target").where(
-        f"vote >= {_MERGE_SHARE}D * volume AND (volume_target > volume OR volume_target = volume AND target < label)"
-    )
+    volumes = add_up(between.selectExpr("label", "vote AS volume", "1 AS links"), by=["label"])
+    volumes = LookupTable(volumes, ["label"], load="links", total=F.expr("coalesce(sum(double(volume)), 1)"))
+    needed = _MERGE_SHARE + _MERGE_RESOLUTION * F.col("volume_target") / volumes.stored.metrics["total"]
+    to_larger = volumes.join(volumes.join(between), "target").where("array(volume_target, target) > array(volume, label)")
+    leaning = to_larger.where(F.col("vote") >= needed * F.col("volume"))
     moves = LookupTable(leaning.groupBy("label").agg(F.expr("max(struct(vote, target)).target AS target")), ["label"])
     return moves.join(labels.rows, how="left").selectExpr("vertex", "coalesce(target, label) AS label")

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trigraph.graph import Graph
-from trigraph.operators._blocks import label_components
+from trigraph.operators._blocks import label_components, map_blocks
 from trigraph.operators.clustering import vertex_triangles
 from trigraph.plans.limits import FINISH_LINKS
 from trigraph.plans.scratch import materialize
@@ -35,7 +35,7 @@ def component_labels(graph: Graph) -> DataFrame:
         if stored.count <= FINISH_LINKS.of(links):
             break
 
-    labels = links.withColumn("block", F.lit(0)).groupBy("block").applyInArrow(label_components, "vertex bigint, label bigint")
+    labels = map_blocks(links.coalesce(1), label_components, "vertex bigint, label bigint")
     for merge in reversed(merges):
         coarser = LookupTable(labels, ["vertex"])
         members = merge.rows.selectExpr("vertex", "label AS leader")

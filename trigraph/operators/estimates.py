@@ -1,51 +1,52 @@
 """Triangle estimates from single-color edges (Pagh and Tsourakakis, 2012).
 
 With ``C`` colors, one edge in ``C`` and one triangle in ``C**2`` has a single color, so ``C**2``
-times the single-color triangles estimates the total. A series of runs is evaluated in one plan.
+times the single-color triangles estimates the total.
+
+A series of runs shares one search, among the edges that have a single color in any of them. However
+long the series is, it reads the input once and never shuffles more than one exact count does.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from trigraph.functions.coloring import DEFAULT_MODULUS, Coloring, LinearColoring, Runs
+from trigraph.functions.coloring import DEFAULT_MODULUS, ONE_COLOR, Coloring, Runs
+from trigraph.functions.literals import single_row
 from trigraph.graph import Graph
 from trigraph.operators.color_groups import triangles_by_color
 from trigraph.operators.triangles import CORNERS, triangle_corners, triangles
 from trigraph.plans.aggregates import add_up, stack
 from trigraph.plans.scratch import materialize
 
-# Once the runs' samples add up to more copies of the graph than this, one full search is cheaper.
-_MAX_SAMPLED_COPIES = 1.5
+# Up to this many runs are tested by generated code with constant divisors. More would outgrow the
+# size of method that the JVM compiles, and are looped over instead.
+_MAX_UNROLLED_RUNS = 16
 _SCALE = "bigint(num_colors) * num_colors AS estimate"
 
 
-def single_color_triangles(graph: Graph, runs: Runs) -> DataFrame:
-    """List, for each ``run``, the triangles that have a single color under it.
-
-    A few runs are searched in their own thinned graphs, side by side. A long series shares one
-    search of the whole graph, so no series shuffles much more than a single exact count does.
-    """
-    if sum(1 / coloring.num_colors for coloring in runs.colorings) <= _MAX_SAMPLED_COPIES:
-        found = triangles(single_color_subgraphs(graph, runs))
-        found = found.withColumn("num_colors", F.element_at(runs.parameters, F.col("run"))["num_colors"])
-    else:
-        found = triangles(graph).select("*", F.inline(runs.parameters)).where(runs.same_color(*CORNERS))
-    return found.select(*graph.by, "run", "num_colors", *CORNERS)
+def single_color_rows(pairs: DataFrame, runs: Runs) -> DataFrame:
+    """Keep the rows whose ``u`` and ``v`` share a color under at least one run."""
+    if any(coloring.num_colors == 1 for coloring in runs.colorings):
+        return pairs
+    if len(runs) <= _MAX_UNROLLED_RUNS:
+        return pairs.where(reduce(or_, (coloring.same_color("u", "v") for coloring in runs.colorings), F.lit(False)))
+    return pairs.withColumn("runs", runs.parameters).where(runs.same_color_in_any("runs", "u", "v")).drop("runs")
 
 
-def single_color_rows(pairs: DataFrame, runs: Runs) -> DataFrame:
-    """Copy each row ``u, v`` to every ``run`` under which both vertices share a color."""
-    copies = pairs.select("*", F.inline(runs.parameters))
-    return copies.where(runs.same_color("u", "v")).select("run", *pairs.columns)
+def per_single_color_run(found: DataFrame, runs: Runs) -> DataFrame:
+    """Copy each triangle to every ``run`` under which it has a single color."""
+    return found.select("*", F.inline(runs.parameters)).where(runs.same_color(*CORNERS))
 
 
-def single_color_subgraphs(graph: Graph, runs: Runs) -> Graph:
-    """The graph of each ``run``'s single-color edges."""
-    return graph.subgraph(single_color_rows(graph.pairs, runs), split_by=["run"])
+def single_color_triangles(graph: Graph, runs: Runs) -> DataFrame:
+    """List, for each ``run``, the triangles that have a single color under it."""
+    return per_single_color_run(triangles(graph.subgraph(single_color_rows(graph.pairs, runs))), runs)
 
 
 def approx_triangle_count(graph: Graph, coloring: Coloring) -> DataFrame:
@@ -61,7 +62,7 @@ def run_estimates(graph: Graph, runs: Runs, groups: DataFrame | None = None) ->
     graph that has lost all its edges in cleaning still gets its rows.
     """
     if groups is None:
-        groups = graph.pairs.select(*graph.by).distinct() if graph.by else graph.spark.range(1, numPartitions=1)
+        groups = graph.pairs.select(*graph.by).distinct() if graph.by else single_row(graph.spark)
     key = [*graph.by, "run"]
     every_run = groups.select(*graph.by, F.inline(runs.parameters)).select(*key)
     totals = add_up(every_run, single_color_triangles(graph, runs).selectExpr(*key, _SCALE), by=key)
@@ -80,8 +81,7 @@ def estimate_accuracy(graph: Graph, runs: Runs) -> DataFrame:
     Errors are relative to ``triangles`` and null for a graph without any.
     """
     graph.require_single()
-    # A run with one color counts exactly, and shares its search with the others.
-    estimates = run_estimates(graph, Runs([LinearColoring(1, a=1, b=0), *runs.colorings]))
+    estimates = run_estimates(graph, Runs([ONE_COLOR, *runs.colorings]))
     compared = estimates.withColumn("triangles", F.expr("max(if(run = 1, estimate, NULL)) OVER ()")).where("run > 1")
     return compared.groupBy("num_colors", "p").agg(
         F.expr("count(1) AS runs"),

@@ -121,7 +121,7 @@ def triadic_closure_candidates(graph: Graph, min_common: int = 5, min_jaccard: f
     best_case = f"least(room_1, room_2, (degree_1 + degree_2 - ({differing})) DIV 2)"
     promising = f"vertex_1 < vertex_2 AND {suffices(best_case, f'degree_1 + degree_2 - {best_case}')}"
 
-    proposers = materialize(_neighbors_with_room(graph, min_common).where(suffices("room", "degree"))).rows
+    proposers = materialize(_neighbors_with_room(graph, min_common).where(suffices("room", "degree")))
     proposed = tiled_self_join(proposers, "neighbor", F.expr(promising)).selectExpr(
         "vertex_1 AS u", "vertex_2 AS v", "degree_1 AS degree_u", "degree_2 AS degree_v"
     )

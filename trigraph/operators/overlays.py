@@ -45,7 +45,7 @@ def basket_graph(entries: DataFrame) -> Graph:
     Repeated entries are folded first, so a basket yields each of its edges once.
     """
     items = entries.dropna(subset=["basket", "line", "item"]).groupBy("basket", "item")
-    items = materialize(items.agg(F.expr("if(min(line) = max(line), min(line), NULL) AS only_line"))).rows
+    items = materialize(items.agg(F.expr("if(min(line) = max(line), min(line), NULL) AS only_line")))
     linked = F.expr("item_1 < item_2 AND coalesce(only_line_1 != only_line_2, true)")
     pairs = tiled_self_join(items, "basket", linked).selectExpr("bigint(item_1) AS u", "bigint(item_2) AS v")
     return Graph(materialize(pairs).rows, repeats=True)

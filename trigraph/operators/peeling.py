@@ -19,11 +19,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trigraph.graph import Graph
-from trigraph.operators._blocks import settle_levels
+from trigraph.operators._blocks import map_blocks, settle_levels
 from trigraph.operators.triangles import CORNERS, numbered_triangles, triangle_corners, triangles
-from trigraph.plans.limits import BLOCK_ROWS, HOT_KEY_ROWS
+from trigraph.plans.limits import HOT_KEY_ROWS, TASK_ROWS
 from trigraph.plans.scratch import materialize
-from trigraph.plans.skew import LookupTable
+from trigraph.plans.skew import LookupTable, shuffled
 
 # Bands of levels are an octave wide. Shifting them by an irrational fraction in every pass keeps
 # any two neighboring levels from being separated for long.
@@ -100,10 +100,11 @@ def _levels(groups: DataFrame, floor: int = 0) -> LookupTable:
     # Every item starts as if it had just fallen, so that the first pass looks at all of them.
     state = store(memberships.groupBy("item").agg(F.expr("count(1) AS size")), "size", "size + 1")
     for step in itertools.count():
-        work = _assign_blocks(state, memberships, partners, step * _BAND_SHIFT % 1)
-        blocks = _block_rows(state, work, memberships, partners).groupBy("block")
-        settled = blocks.applyInArrow(settle_levels, "item bigint, settled bigint")
-        previous, state = state, store(state.rows.join(settled.hint("shuffle_hash"), "item", "left"), "coalesce(settled, level)", "level")
+        work, num_blocks = _assign_blocks(state, memberships, partners, step * _BAND_SHIFT % 1)
+        blocks = _block_rows(state, work, memberships, partners).repartitionById(max(num_blocks, 1), "block")
+        settled = map_blocks(blocks.drop("block"), settle_levels, "item bigint, settled bigint")
+        updated = state.rows.join(shuffled(settled, state.stored.count), "item", "left")
+        previous, state = state, store(updated, "coalesce(settled, level)", "level")
         previous.stored.discard()
         work.stored.discard()
         if not state.stored.metrics["knocked_out" if floor else "highest_fall"]:
@@ -118,35 +119,35 @@ def _memberships(groups: DataFrame, partners: list[str]) -> DataFrame:
     return groups.select(F.inline(F.array(*rows)))
 
 
-def _assign_blocks(state: LookupTable, memberships: DataFrame, partners: list[str], shift: float) -> LookupTable:
-    """Choose the items of the next pass and give each a ``block``.
+def _assign_blocks(state: LookupTable, memberships: DataFrame, partners: list[str], shift: float) -> tuple[LookupTable, int]:
+    """Choose the items of the next pass and give each a ``block``; also count the blocks.
 
     A band of levels that fits one block goes there whole. A larger band is split by hash, and
     only those of its items take part whose partner has just fallen.
     """
-    block_rows, hot_rows = BLOCK_ROWS.of(memberships), HOT_KEY_ROWS.of(memberships)
+    block_rows, hot_rows = TASK_ROWS.of(memberships), HOT_KEY_ROWS.of(memberships)
     # Items above the highest level that anything fell from have lost no backing.
     exposed = F.col("level").between(1, state.stored.metrics["highest_fall"] or 0)
     band = F.floor(F.log2("level") + shift)
     loads = state.rows.where(exposed).groupBy(band).agg(F.sum(F.least("size", F.lit(hot_rows)))).collect()
 
     block: Column = F.lit(None).cast("int")
-    first_block, split_bands = 0, []
+    num_blocks, split_bands = 0, []
     for number, load in sorted(loads):
         blocks = math.ceil(load / block_rows)
         spread = F.pmod(F.hash("item", F.lit(shift)), F.lit(blocks))
-        block = F.when(band == number, first_block + spread).otherwise(block)
-        first_block += blocks
+        block = F.when(band == number, num_blocks + spread).otherwise(block)
+        num_blocks += blocks
         if blocks > 1:
             split_bands.append(number)
 
     columns = ["item", "size", "level", block.alias("block")]
     if not split_bands:
-        return state.view(lambda rows: rows.where(exposed).select(*columns))
+        return state.view(lambda rows: rows.where(exposed).select(*columns)), num_blocks
     shaken = state.view(lambda rows: rows.where("fell_from > 0")).join(memberships, how="left_semi")
     frontier = shaken.select(F.explode(F.array(*partners)).alias("item"), F.lit(True).alias("shaken")).distinct()
     chosen = state.rows.where(exposed).join(frontier, "item", "left").where(F.col("shaken") | ~band.isin(split_bands))
-    return LookupTable(chosen.select(*columns), ["item"], load="size")
+    return LookupTable(chosen.select(*columns), ["item"], load="size"), num_blocks
 
 
 def _block_rows(state: LookupTable, work: LookupTable, memberships: DataFrame, partners: list[str]) -> DataFrame:

@@ -53,7 +53,7 @@ def triangle_pagerank(graph: Graph, iterations: int = 20, damping: float = 0.85)
     even_share = 1 / max(vertices.stored.count, 1)
     scores, written = vertices.rows.select("vertex", F.lit(even_share).alias("score")), None
     for iteration in range(1, iterations + 1):
-        sent = vertices.hot.join(lists, scores, ["vertex"]).selectExpr("score", "inline(ties)")
+        sent = vertices.hot.join(lists, scores, ["vertex"], size=vertices.stored.count).selectExpr("score", "inline(ties)")
         received = (1 - damping) * even_share + damping * F.expr("sum(score * share)")
         scores = sent.groupBy(F.col("neighbor").alias("vertex")).agg(received.alias("score"))
         if iteration % _ITERATIONS_PER_WRITE == 0 and iteration < iterations:

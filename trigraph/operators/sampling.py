@@ -15,13 +15,15 @@ from trigraph.functions.measures import degree_range, ratio, uniform_hash
 from trigraph.graph import Graph
 from trigraph.operators.triangles import triangle_count, triangles
 from trigraph.plans.aggregates import add_up
+from trigraph.sources.tables import write_table
 
 
-def sample_edges(graph: Graph, one_in: int, seed: int = 0) -> DataFrame:
-    """Keep each edge independently with probability ``1 / one_in``."""
+def store_edge_sample(graph: Graph, path: str, one_in: int, seed: int = 0) -> Graph:
+    """Keep each edge independently with probability ``1 / one_in``, as a new table at ``path``."""
     if one_in < 1:
         raise ValueError(f"one_in must be at least 1, got {one_in}")
-    return graph.subgraph(graph.pairs.where(uniform_hash(seed, "u", "v") <= 1 / one_in)).edges
+    sample = graph.subgraph(graph.pairs.where(uniform_hash(seed, "u", "v") <= 1 / one_in))
+    return Graph(write_table(sample.edges, path), graph.by)
 
 
 def estimate_from_edge_sample(sample: Graph, one_in: int) -> DataFrame:

@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from trigraph.graph import Graph
+from trigraph.graph import Graph, both_directions
 from trigraph.plans.aggregates import add_up
 
 # A sketch of 2**14 hashes is exact up to that many values and has a standard error of 0.8% beyond.
@@ -42,15 +42,15 @@ def approx_graph_size(edges: DataFrame) -> DataFrame:
 
     One scan fills two mergeable sketches per task, and only those are shuffled.
     """
-    ends = edges.selectExpr("src", "dst", "posexplode(array(src, dst)) AS (end, vertex)")
+    first = "struct(1 AS row, if(src != dst, src, NULL) AS vertex, if(src != dst, edge, NULL) AS edge)"
+    second = "struct(0 AS row, if(src != dst, dst, NULL) AS vertex, bigint(NULL) AS edge)"
+    hashed = edges.selectExpr("src", "dst", "xxhash64(least(src, dst), greatest(src, dst)) AS edge")
 
-    def distinct(value: str):
-        return F.theta_sketch_estimate(F.theta_sketch_agg(F.expr(value), _SKETCH_LOG_SIZE))
+    def distinct(column: str) -> Column:
+        return F.theta_sketch_estimate(F.theta_sketch_agg(column, _SKETCH_LOG_SIZE))
 
-    return ends.agg(
-        F.expr("count_if(end = 0) AS num_edges"),
-        distinct("if(src != dst, vertex, NULL)").alias("vertices"),
-        distinct("if(src != dst AND end = 0, xxhash64(least(src, dst), greatest(src, dst)), NULL)").alias("edges"),
+    return hashed.selectExpr(f"inline(array({first}, {second}))").agg(
+        F.expr("coalesce(sum(row), 0) AS num_edges"), distinct("vertex").alias("vertices"), distinct("edge").alias("edges")
     )
 
 
@@ -60,11 +60,8 @@ def adjacency_slices(graph: Graph) -> DataFrame:
     The rows of a vertex have different ``slice`` numbers and no neighbor in common. This is the
     form for graphs whose largest neighbor list doesn't fit into one row.
     """
-    arcs = graph.hubs.scatter(graph.arcs.select(*graph.by, "vertex", "neighbor"), ["vertex"], "slice")
-    gathered = F.expr("sort_array(collect_list(neighbor)) AS neighbors")
-    # The arcs are distinct, so gathering them before the shuffle as well would save nothing.
-    key = [*graph.by, "vertex", "slice"]
-    return arcs.repartition(*key).groupBy(*key).agg(gathered)
+    arcs = graph.hubs.scatter(both_directions(graph.pairs.select(*graph.by, "u", "v")), ["vertex"], "slice")
+    return arcs.groupBy(*graph.by, "vertex", "slice").agg(F.expr("sort_array(collect_set(neighbor)) AS neighbors"))
 
 
 def adjacency(graph: Graph) -> DataFrame:
@@ -76,5 +73,5 @@ def adjacency(graph: Graph) -> DataFrame:
     lists = adjacency_slices(graph)
     if graph.hubs:
         merged = F.expr("sort_array(flatten(collect_list(neighbors))) AS neighbors")
-        lists = lists.repartition(*graph.by, "vertex").groupBy(*graph.by, "vertex").agg(merged)
+        lists = lists.groupBy(*graph.by, "vertex").agg(merged)
     return lists.selectExpr(*graph.by, "vertex", "bigint(size(neighbors)) AS degree", "neighbors")

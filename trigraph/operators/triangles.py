@@ -6,7 +6,7 @@ point at. Hubs rank last, so no vertex points at more than about ``sqrt(2 * edge
 many neighbors it has (Suri and Vassilvitskii, 2011).
 
 The search takes two shuffles: one gathers each vertex's forward list and drops repeats, the other
-brings each list's remainder to the vertices that it points at. The second is salted for hubs.
+brings each list to the vertices that it points at. The second is salted for hubs.
 """
 
 from __future__ import annotations
@@ -18,6 +18,7 @@ from trigraph.functions.measures import sorted_triple
 from trigraph.graph import Graph
 from trigraph.plans.aggregates import add_up
 from trigraph.plans.scratch import materialize
+from trigraph.plans.skew import shuffled
 
 CORNERS = ("u", "v", "w")
 
@@ -44,17 +45,21 @@ def triangle_count(graph: Graph) -> DataFrame:
     return triangles(graph).groupBy(*graph.by).agg(F.expr("count(1) AS triangles"))
 
 
+def triangle_fans(graph: Graph) -> DataFrame:
+    """Each edge once, from ``a`` to the higher-ranked ``b``, with the ``thirds`` that rank above both.
+
+    Every triangle is in exactly one fan. Counts per vertex or per edge start from here, because it
+    has the simple edges and the triangles without a further shuffle.
+    """
+    fans = _paired_lists(graph, every_edge=True)
+    return fans.selectExpr(*graph.by, "a", "b", "coalesce(array_intersect(ids_a, ids_b), array()) AS thirds")
+
+
 def triangle_corners(found: DataFrame) -> DataFrame:
     """Turn each triangle into three rows, one per ``vertex``, keeping its other columns."""
     return found.withColumn("vertex", F.explode(F.array(*CORNERS))).drop(*CORNERS)
 
 
-def triangle_sides(found: DataFrame) -> DataFrame:
-    """Turn each triangle into three rows, one per edge ``u < v``, keeping its other columns."""
-    others = [name for name in found.columns if name not in CORNERS]
-    return found.selectExpr(*others, "inline(array(struct(u, v), struct(u, w AS v), struct(v AS u, w AS v)))")
-
-
 def numbered_triangles(graph: Graph) -> tuple[DataFrame, DataFrame]:
     """Store the edges with a unique number each, ``edge``, and the triangles as three such numbers.
 
@@ -72,49 +77,40 @@ def four_clique_count(graph: Graph) -> DataFrame:
     ``a, c``. That join is keyed by edges at the lowest-ranked vertex, so hubs don't skew it.
     """
     graph.require_single()
-    closing = _paired_lists(graph).selectExpr("a", "b", "array_intersect(ids_a, ids_b) AS thirds")
-    fans = materialize(closing.where("size(thirds) > 0")).rows
-    extensible = fans.where("size(thirds) > 1").withColumn("c", F.explode("thirds"))
-    cliques = extensible.join(fans.toDF("a", "c", "fourths").hint("shuffle_hash"), ["a", "c"]).select(
-        "a", "b", "c", F.explode(F.array_intersect("thirds", "fourths")).alias("d")
-    )
+    fans = materialize(triangle_fans(graph).where("size(thirds) > 0"), triangles=F.expr("sum(size(thirds))"))
+    extensible = fans.rows.where("size(thirds) > 1").withColumn("c", F.explode("thirds"))
+    paired = extensible.join(shuffled(fans.rows.toDF("a", "c", "fourths"), fans.metrics["triangles"]), ["a", "c"])
+    cliques = paired.selectExpr("a", "b", "c", "explode(array_intersect(thirds, fourths)) AS d")
     faces = cliques.selectExpr("stack(4, a, b, c, a, b, d, a, c, d, b, c, d) AS (x, y, z)")
     per_face = faces.groupBy("x", "y", "z").count()
     return add_up(
-        fans.selectExpr("size(thirds) AS triangles"),
+        fans.rows.selectExpr("size(thirds) AS triangles"),
         per_face.selectExpr("sum(count) DIV 4 AS cliques", "count(1) AS triangles_in_cliques"),
     )
 
 
 def _forward_lists(graph: Graph, carry: str | None) -> DataFrame:
-    """For each vertex ``a``, its higher-ranked neighbors ``ids`` in rank order, and their ``values``."""
-    sketch = graph.degree_sketch
+    """For each vertex ``a``, its higher-ranked neighbors ``ids`` and the ``values`` on those edges."""
+    heavy = graph.sketch.heavy
     # Copies of one row get the same salt, so they have to go before a join that shuffles.
-    pairs = graph.pairs if sketch.fits_broadcast else graph.edges
-    weighed = sketch.join_each(pairs, ("u", "v"), "left").fillna(0, ["weight_u", "weight_v"])
-    value = f", {carry} AS value" if carry else ""
-    oriented = weighed.selectExpr(
-        *graph.by,
-        # Declaring the key non-null keeps the optimizer from adding a null filter to just one
-        # of the two readers of the lists, which would compute them twice.
-        "coalesce(if(weight_u <= weight_v, u, v), 0) AS a",
-        f"struct(greatest(weight_u, weight_v) AS weight, if(weight_u <= weight_v, v, u) AS id{value}) AS head",
-    )
-    lists = oriented.groupBy(*graph.by, "a").agg(F.expr("sort_array(collect_set(head)) AS heads"))
-    return lists.selectExpr(*graph.by, "a", "heads.id AS ids", *(["heads.value AS values"] if carry else []))
-
-
-def _paired_lists(graph: Graph, carry: str | None = None) -> DataFrame:
-    """For each edge from ``a`` to ``b``: what follows ``b`` in the list of ``a``, and the list of ``b``."""
+    weighed = heavy.join_each(graph.pairs if heavy.fits_broadcast else graph.edges, ("u", "v"), "left")
+    ascending = "coalesce(weight_u, 0) <= coalesce(weight_v, 0)"
+    # Declaring the key non-null keeps the optimizer from adding a null filter to just one of the
+    # two readers of the lists, which would shuffle the edges twice.
+    tails = weighed.groupBy(*graph.by, F.expr(f"coalesce(if({ascending}, u, v), 0) AS a"))
+    head = f"if({ascending}, v, u)"
+    if carry is None:
+        return tails.agg(F.expr(f"sort_array(collect_set({head})) AS ids"))
+    lists = tails.agg(F.expr(f"sort_array(collect_set(struct({head} AS id, {carry} AS value))) AS heads"))
+    return lists.selectExpr(*graph.by, "a", "heads.id AS ids", "heads.value AS values")
+
+
+def _paired_lists(graph: Graph, carry: str | None = None, every_edge: bool = False) -> DataFrame:
+    """Edges from ``a`` to ``b`` with the lists of both; by default only if a triangle could follow."""
     lists = _forward_lists(graph, carry)
     arrays = ["ids", "values"] if carry else ["ids"]
-    probes = lists.selectExpr("*", "posexplode(ids) AS (position, b)").where("position < size(ids) - 1")
-    probes = probes.selectExpr(
-        *graph.by,
-        "a",
-        "b",
-        *(f"slice({name}, position + 2, size(ids)) AS {name}_a" for name in arrays),
-        *(["values[position] AS value_ab"] if carry else []),
-    )
+    edges = "inline(arrays_zip(ids, values)) AS (b, value_ab)" if carry else "explode(ids) AS b"
+    senders = lists if every_edge else lists.where("size(ids) > 1")
+    probes = senders.selectExpr(*graph.by, "a", *(f"{name} AS {name}_a" for name in arrays), edges)
     targets = lists.selectExpr(*graph.by, "a AS b", *(f"{name} AS {name}_b" for name in arrays))
-    return graph.hubs.join(probes, targets, ["b"], also=graph.by)
+    return graph.hubs.join(probes, targets, ["b"], "left" if every_edge else "inner", graph.by, graph.sketch.pairs)

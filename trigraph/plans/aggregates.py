@@ -27,20 +27,27 @@ def add_up(*frames: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
 
 def with_offsets(
-    rows: DataFrame, bucket: str, order: Sequence[str], size: str, below: int | None = None
+    rows: DataFrame,
+    bucket: str,
+    order: Sequence[str],
+    size: str,
+    below: int | None = None,
+    within: Sequence[str] = (),
 ) -> DataFrame:
     """Add ``offset``: the total ``size`` of all rows that come earlier by ``bucket``, then ``order``.
 
     Only the buckets' totals meet in one task, so ``bucket`` needs a modest number of values, none
     with a large share of the rows. ``below`` keeps only the rows with a smaller offset; buckets
-    that start beyond it are dropped unsorted. ``rows`` is read twice.
+    that start beyond it are dropped unsorted. The count starts anew for each value of ``within``.
+    ``rows`` is read twice.
     """
 
     def total_before(window: WindowSpec) -> Column:
         return F.coalesce(F.sum(size).over(window.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
 
     wanted = F.lit(True) if below is None else F.col("offset") < below
-    totals = rows.groupBy(bucket).agg(F.sum(size).alias(size))
-    starts = totals.select(bucket, total_before(Window.orderBy(bucket)).alias("offset")).where(wanted)
-    inside = total_before(Window.partitionBy(bucket).orderBy(*order))
-    return rows.join(starts, bucket).withColumn("offset", F.col("offset") + inside).where(wanted)
+    totals = rows.groupBy(*within, bucket).agg(F.sum(size).alias(size))
+    start = total_before(Window.partitionBy(*within).orderBy(bucket))
+    starts = totals.select(*within, bucket, start.alias("offset")).where(wanted)
+    inside = total_before(Window.partitionBy(*within, bucket).orderBy(*order))
+    return rows.join(starts, [*within, bucket]).withColumn("offset", F.col("offset") + inside).where(wanted)

@@ -20,13 +20,13 @@ class Limit:
 
 
 # The most rows of a lookup table that are broadcast. Larger tables are joined by shuffle.
-BROADCAST_ROWS = Limit("spark.trigraph.broadcastRows", 2_000_000)
+BROADCAST_ROWS = Limit("spark.trigraph.broadcastRows", 500_000)
 
 # A key with more rows than this is hot, and its rows are split into pieces of about this size.
 HOT_KEY_ROWS = Limit("spark.trigraph.hotKeyRows", 50_000)
 
-# About the most rows that one task holds in memory while peeling cores and trusses.
-BLOCK_ROWS = Limit("spark.trigraph.blockRows", 4_000_000)
+# About the most rows that one task holds in memory: a hash join's table, or a block being peeled.
+TASK_ROWS = Limit("spark.trigraph.taskRows", 4_000_000)
 
 # Components are contracted until at most this many links are left, which one task then joins up.
 FINISH_LINKS = Limit("spark.trigraph.finishLinks", 200_000)

@@ -15,8 +15,8 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from trigraph.plans.limits import BROADCAST_ROWS, HOT_KEY_ROWS
-from trigraph.plans.scratch import materialize
+from trigraph.plans.limits import BROADCAST_ROWS, HOT_KEY_ROWS, TASK_ROWS
+from trigraph.plans.scratch import ScratchTable, materialize
 
 # A key outside the hottest 2,000 holds under 0.05% of the rows. It is joined without a salt.
 MAX_HOT_KEYS = 2_000
@@ -27,6 +27,17 @@ _SAMPLED_ROWS_PER_HOT_KEY = 200
 _COMPARISONS_PER_ROW = 100
 
 
+def shuffled(table: DataFrame, size: int | None) -> DataFrame:
+    """Mark the smaller side of a shuffle join, which has at most about ``size`` rows.
+
+    If a task's share of it fits in memory, it is hashed and the other side streams past unsorted.
+    Otherwise both sides are sorted and merged, which can spill.
+    """
+    partitions = int(table.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    fits = size is not None and size <= partitions * TASK_ROWS.of(table)
+    return table.hint("shuffle_hash" if fits else "merge")
+
+
 @dataclass(frozen=True)
 class HotKeys:
     """The number of pieces to split each hot key into, by the key's 64-bit hash."""
@@ -66,17 +77,17 @@ class HotKeys:
         key: Sequence[str],
         how: str = "inner",
         also: Sequence[str] = (),
+        size: int | None = None,
     ) -> DataFrame:
-        """Shuffle-join skewed ``rows`` with a ``table`` that has few rows per key.
+        """Shuffle-join skewed ``rows`` with a ``table`` of about ``size`` rows, few of them per key.
 
-        The join is on ``key`` and the columns in ``also``. Each task hashes its share of ``table``
-        and streams its share of ``rows`` past it, so the large side is never sorted.
+        The join is on ``key`` and the columns in ``also``.
         """
         on = [*also, *key]
         if self:
             rows, table = self.scatter(rows, key, "_salt"), self.replicate(table, key, "_salt")
             on.append("_salt")
-        return rows.join(table.hint("shuffle_hash"), on, how).drop("_salt")
+        return rows.join(shuffled(table, size), on, how).drop("_salt")
 
     def _pieces_of(self, key: Sequence[str]) -> Column:
         if not self:
@@ -137,7 +148,7 @@ class LookupTable:
             return rows.join(F.broadcast(table), key, how)
         if hot is None:
             hot = self.hot if self._load else HotKeys.from_sample(rows, key)
-        return hot.join(rows, table, key, how)
+        return hot.join(rows, table, key, how, size=self.stored.count)
 
     def join_each(
         self,
@@ -152,15 +163,16 @@ class LookupTable:
         return rows
 
 
-def tiled_self_join(rows: DataFrame, key: str, condition: Column) -> DataFrame:
+def tiled_self_join(table: ScratchTable, key: str, condition: Column) -> DataFrame:
     """Match rows that share ``key`` and meet ``condition``, cutting large groups into tiles.
 
-    The two sides' columns have the suffixes ``_1`` and ``_2``. ``rows`` is read three times.
+    The two sides' columns have the suffixes ``_1`` and ``_2``.
     """
+    rows = table.rows
     sizes = rows.groupBy(key).count()
     large = HotKeys.from_counts(sizes, [key], F.pow("count", 2) / _COMPARISONS_PER_ROW)
     first, second = (
         rows.withColumnsRenamed({name: f"{name}_{side}" for name in rows.columns if name != key})
         for side in (1, 2)
     )
-    return large.join(first, second, [key]).where(condition)
+    return large.join(first, second, [key], size=table.count).where(condition)

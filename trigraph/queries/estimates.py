@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from trigraph.functions.coloring import Runs, draw_linear_runs, draw_mixed_runs
-from trigraph.graph import Graph
 from trigraph.jobs.run_series import run_series
 from trigraph.operators import estimates, sampling, structure
 from trigraph.plans.aggregates import add_up
+from trigraph.plans.scratch import scratch_path
 from trigraph.queries.inputs import (
     DATASET_GRAPH_CTES,
     SEED,
@@ -140,7 +140,7 @@ def robust_color_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def edge_sample_triangle_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store a quarter of the edges and scale up their triangles, to cross-check the color estimate."""
-    sample = Graph(sampling.sample_edges(social_graph(spark, data_dir), one_in=4, seed=SEED)).stored()
+    sample = sampling.store_edge_sample(social_graph(spark, data_dir), scratch_path(spark, "sample"), 4, SEED)
     return sampling.estimate_from_edge_sample(sample, one_in=4)
 
 

@@ -9,22 +9,25 @@ store at a time.
 from __future__ import annotations
 
 import json
-from collections.abc import Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 from dataclasses import dataclass
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from trigraph import filesystem
 from trigraph.plans.aggregates import stack
+from trigraph.plans.limits import BROADCAST_ROWS
 from trigraph.plans.scratch import scratch_scope
 
 # A table is rewritten as one folder when it has more than this many, which keeps reads simple.
 MAX_FOLDERS = 16
 
+# A table's folders, oldest first, each with its number of rows.
+Folders = dict[str, int]
+
 
 @dataclass(frozen=True)
 class Table:
@@ -35,12 +38,15 @@ class Table:
         schema: Its columns, as in ``u bigint, v bigint``.
         key: If given, a newer row replaces the older row with the same key. Otherwise rows add up.
         live: If given, a row that fails this SQL condition deletes its key.
+        scanned: Whether every batch reads it in full. If so, it is rewritten as soon as its
+            updates are too many to broadcast, so that reading it never shuffles the rest.
     """
 
     name: str
     schema: str
     key: tuple[str, ...] = ()
     live: str | None = None
+    scanned: bool = False
 
 
 class TableStore:
@@ -51,7 +57,7 @@ class TableStore:
         self.root = root
         commits = filesystem.list_names(spark, f"{root}/commits", "*.json")
         self._batches = [name.removesuffix(".json").partition("-")[2] for name in commits]
-        self._folders: dict[str, list[str]] = (
+        self._tables: dict[str, Folders] = (
             json.loads(filesystem.read_text(spark, f"{root}/commits/{commits[-1]}")) if commits else {}
         )
         self._written_here: set[str] = set()
@@ -65,47 +71,58 @@ class TableStore:
         """The table as of the last finished batch; empty if nothing was written yet.
 
         ``matching`` keeps only the rows that equal one of its rows in all its columns, which must
-        be key columns if the table has a key. While it is small, the table is not shuffled.
+        be key columns if the table has a key. While it is small, the table is not shuffled. The
+        result can be evaluated until two more batches have finished.
         """
-        return self._combine(table, self._folders.get(table.name, []), matching)
+        return self._combine(table, self._tables.get(table.name, {}), matching)
 
-    @contextmanager
-    def batch(self, name: str) -> Iterator[Batch]:
-        """Collect writes and publish them together when the block ends without an error."""
+    def run_once(self, name: str, write: Callable[..., object], *arguments: object) -> None:
+        """Call ``write(batch, *arguments)`` and publish what it wrote, unless ``name`` is finished."""
         if name in self._batches:
-            raise ValueError(f"batch {name} is already in {self.root}")
-        batch = Batch(self, {table: list(folders) for table, folders in self._folders.items()})
+            return
+        batch = Batch(self, {table: dict(folders) for table, folders in self._tables.items()})
         with scratch_scope():
-            yield batch
+            write(batch, *arguments)
         commit = f"{len(self._batches):010d}-{name}.json"
-        filesystem.publish_text(self.spark, f"{self.root}/commits", commit, json.dumps(batch.folders))
-        self._free_unlisted(self._folders, batch.folders)
+        filesystem.publish_text(self.spark, f"{self.root}/commits", commit, json.dumps(batch.tables))
+        previous, self._tables = self._tables, batch.tables
         self._batches.append(name)
-        self._folders = batch.folders
+        self._free_unlisted(previous, self._tables)
 
-    def _combine(self, table: Table, folders: list[str], matching: DataFrame | None = None) -> DataFrame:
+    def _combine(self, table: Table, folders: Folders, matching: DataFrame | None = None) -> DataFrame:
         def scan(*chosen: str) -> DataFrame:
-            rows = self.spark.read.schema(table.schema).parquet(*(f"{self.root}/{folder}" for folder in chosen))
-            return rows if matching is None else rows.join(matching, matching.columns, "left_semi").select(*rows.columns)
+            return self.spark.read.schema(table.schema).parquet(*(f"{self.root}/{folder}" for folder in chosen))
+
+        def narrow(rows: DataFrame) -> DataFrame:
+            return rows if matching is None else rows.join(matching.distinct(), matching.columns, "left_semi")
+
+        def newest(*chosen: str) -> DataFrame:
+            versions = stack(*(scan(folder).withColumn("_version", F.lit(n)) for n, folder in enumerate(chosen)))
+            age = F.row_number().over(Window.partitionBy(*table.key).orderBy(F.desc("_version")))
+            return narrow(versions).withColumn("_age", age).where("_age = 1").drop("_version", "_age")
 
         if not folders:
             return self.spark.createDataFrame([], table.schema).limit(0)
-        if not table.key or len(folders) == 1:
-            rows = scan(*folders)
+        bulk, *updates = folders
+        if not table.key or not updates:
+            rows = narrow(scan(*folders))
+        elif matching is None and _update_rows(folders) <= BROADCAST_ROWS.of(updated := scan(*updates)):
+            untouched = scan(bulk).join(F.broadcast(updated), list(table.key), "left_anti")
+            rows = (newest(*updates) if len(updates) > 1 else updated).unionByName(untouched)
         else:
-            # The oldest folder is the bulk of the table; only the updates are shuffled by key.
-            bulk, updates = scan(folders[0]), _newest([scan(folder) for folder in folders[1:]], table.key)
-            rows = updates.unionByName(bulk.join(scan(*folders[1:]), list(table.key), "left_anti"))
+            rows = newest(*folders)
         return rows.where(table.live) if table.live else rows
 
-    def _write(self, table: Table, rows: DataFrame) -> str:
+    def _write(self, table: Table, rows: DataFrame) -> Folders:
         folder = f"{table.name}/{uuid4().hex}"
-        typed = [F.col(field.name).cast(field.dataType) for field in StructType.fromDDL(table.schema)]
-        rows.select(*typed).write.parquet(f"{self.root}/{folder}")
+        fields = StructType.fromDDL(table.schema)
+        typed = rows.selectExpr(*(f"CAST({f.name} AS {f.dataType.simpleString()}) AS {f.name}" for f in fields))
+        written = Observation()
+        typed.observe(written, F.expr("count(1) AS rows")).write.parquet(f"{self.root}/{folder}")
         self._written_here.add(folder)
-        return folder
+        return {folder: written.get["rows"]}
 
-    def _free_unlisted(self, *versions: dict[str, list[str]]) -> None:
+    def _free_unlisted(self, *versions: dict[str, Folders]) -> None:
         """Remove the folders that this object wrote itself and that none of ``versions`` lists."""
         listed = {folder for version in versions for folders in version.values() for folder in folders}
         for folder in self._written_here - listed:
@@ -119,29 +136,28 @@ class Batch:
     """The writes of one batch. The store keeps showing the previous state until it is published."""
 
     store: TableStore
-    folders: dict[str, list[str]]
+    tables: dict[str, Folders]
 
     def write(self, table: Table, rows: DataFrame) -> DataFrame:
         """Append ``rows``, or upsert them if the table has a key, and return them as stored."""
-        folder = self.store._write(table, rows)
-        self.folders.setdefault(table.name, []).append(folder)
-        if len(self.folders[table.name]) > MAX_FOLDERS:
+        written = self.store._write(table, rows)
+        folders = self.tables.setdefault(table.name, {})
+        if any(written.values()):
+            folders.update(written)
+        if len(folders) > MAX_FOLDERS or (table.scanned and _update_rows(folders) > BROADCAST_ROWS.of(rows)):
             self.replace(table, self.read(table))
-        return self.store._combine(table, [folder])
+        return self.store._combine(table, written)
 
     def replace(self, table: Table, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the whole table and return them as stored."""
-        self.folders[table.name] = [self.store._write(table, rows)]
+        self.tables[table.name] = self.store._write(table, rows)
         return self.read(table)
 
     def read(self, table: Table) -> DataFrame:
         """The table including this batch's writes so far."""
-        return self.store._combine(table, self.folders.get(table.name, []))
+        return self.store._combine(table, self.tables.get(table.name, {}))
 
 
-def _newest(versions: list[DataFrame], key: tuple[str, ...]) -> DataFrame:
-    if len(versions) == 1:
-        return versions[0]
-    numbered = stack(*(rows.withColumn("_version", F.lit(number)) for number, rows in enumerate(versions)))
-    age = F.row_number().over(Window.partitionBy(*key).orderBy(F.desc("_version")))
-    return numbered.withColumn("_age", age).where("_age = 1").drop("_version", "_age")
+def _update_rows(folders: Folders) -> int:
+    """The rows beyond those of the oldest folder, which holds the bulk of the table."""
+    return sum(list(folders.values())[1:])

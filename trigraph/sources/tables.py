@@ -29,6 +29,12 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
+def write_table(rows: DataFrame, path: str) -> DataFrame:
+    """Write a new Parquet table and return it as stored. An existing ``path`` is an error."""
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def usable_colorings(colorings: DataFrame) -> dict[int, LinearColoring]:
     """The rows with ``1 <= num_colors <= p`` by ascending ``coloring_id``. Others are skipped."""
     rows = colorings.where("num_colors BETWEEN 1 AND p").limit(MAX_COLORINGS + 1).collect()

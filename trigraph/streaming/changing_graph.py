@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 from trigraph.functions.coloring import Runs
 from trigraph.functions.literals import parameter_rows
 from trigraph.graph import Graph
-from trigraph.jobs.edge_ledger import EdgeLedger
+from trigraph.jobs import edge_ledger
 from trigraph.operators.changes import flipped_triangles, valid_changes
-from trigraph.operators.estimates import single_color_rows, single_color_subgraphs
-from trigraph.operators.triangles import triangle_count
+from trigraph.operators.estimates import per_single_color_run, single_color_rows
+from trigraph.operators.triangles import triangle_count, triangles
 from trigraph.plans.aggregates import add_up
 from trigraph.sources.store import Batch, Table, TableStore
 from trigraph.streaming.runner import StreamJob
@@ -20,7 +20,6 @@ from trigraph.streaming.runner import StreamJob
 class TriangleCountStream(StreamJob):
     """The exact numbers of edges and triangles, moved by the triangles on each batch's flips."""
 
-    LEDGER = EdgeLedger()
     COUNTS = Table("counts", "base_triangles bigint, edges bigint, triangles bigint")
 
     def __init__(self, store: TableStore, base: Graph):
@@ -28,13 +27,13 @@ class TriangleCountStream(StreamJob):
         self.base = base
 
     def initialize(self, batch: Batch) -> None:
-        base = self.LEDGER.load(batch, self.base)
+        base = edge_ledger.load_base(batch, self.base)
         counted = triangle_count(base).selectExpr("triangles", "triangles AS base_triangles")
         batch.replace(self.COUNTS, add_up(base.edges.selectExpr("1 AS edges"), counted))
 
     def update(self, batch: Batch, rows: DataFrame) -> None:
-        flips = self.LEDGER.merge(batch, valid_changes(rows))
-        flipped = flipped_triangles(self.LEDGER.graph(self.store), flips)
+        flips = edge_ledger.merge(batch, valid_changes(rows))
+        flipped = flipped_triangles(edge_ledger.current_graph(self.store), flips)
         steps = [flips.selectExpr("step AS edges"), flipped.selectExpr("step AS triangles")]
         batch.replace(self.COUNTS, add_up(self.result(), *steps))
 
@@ -43,10 +42,12 @@ class TriangleCountStream(StreamJob):
 
 
 class ColorEstimateStream(StreamJob):
-    """Each run's color estimate and their median. Only single-color pairs are ever stored."""
+    """Each run's color estimate and their median.
 
-    LEDGER = EdgeLedger(by=("run int",))
-    ESTIMATES = Table("estimates", "run int, triangles bigint, estimate bigint, median_estimate double")
+    A pair is stored only if it has a single color under some run, and then once for all runs.
+    """
+
+    ESTIMATES = Table("estimates", "run int, estimate bigint, median_estimate double")
 
     def __init__(self, store: TableStore, base: Graph, runs: Runs):
         super().__init__(store)
@@ -54,19 +55,20 @@ class ColorEstimateStream(StreamJob):
         self.runs = runs
 
     def initialize(self, batch: Batch) -> None:
-        samples = self.LEDGER.load(batch, single_color_subgraphs(self.base, self.runs))
+        sample = edge_ledger.load_base(batch, self.base.subgraph(single_color_rows(self.base.pairs, self.runs)))
         every_run = parameter_rows(self.store.spark, self.runs.parameters).select("run")
-        self._write_estimates(batch, every_run, triangle_count(samples))
+        self._write_estimates(batch, every_run, triangles(sample).withColumn("step", F.lit(1)))
 
     def update(self, batch: Batch, rows: DataFrame) -> None:
-        flips = self.LEDGER.merge(batch, single_color_rows(valid_changes(rows), self.runs))
-        steps = flipped_triangles(self.LEDGER.graph(self.store), flips).selectExpr("run", "step AS triangles")
-        self._write_estimates(batch, self.store.read(self.ESTIMATES).select("run", "triangles"), steps)
+        flips = edge_ledger.merge(batch, single_color_rows(valid_changes(rows), self.runs))
+        flipped = flipped_triangles(edge_ledger.current_graph(self.store), flips)
+        self._write_estimates(batch, self.result().select("run", "estimate"), flipped)
 
     def result(self) -> DataFrame:
-        return self.store.read(self.ESTIMATES).drop("triangles")
+        return self.store.read(self.ESTIMATES)
 
-    def _write_estimates(self, batch: Batch, *counts: DataFrame) -> None:
-        num_colors = F.element_at(self.runs.parameters, F.col("run"))["num_colors"]
-        estimates = add_up(*counts, by=["run"]).withColumn("estimate", F.col("triangles") * num_colors * num_colors)
+    def _write_estimates(self, batch: Batch, before: DataFrame, flipped: DataFrame) -> None:
+        counted = per_single_color_run(flipped, self.runs)
+        steps = counted.selectExpr("run", "bigint(step) * num_colors * num_colors AS estimate")
+        estimates = add_up(before, steps, by=["run"])
         batch.replace(self.ESTIMATES, estimates.withColumn("median_estimate", F.expr("median(estimate) OVER ()")))

@@ -42,7 +42,7 @@ class NewTriangleStream(StreamJob):
     to be the earliest of one of its edges.
     """
 
-    EDGES = Table("edges", "u bigint, v bigint, added_at timestamp_ntz", key=("u", "v"))
+    EDGES = Table("edges", "u bigint, v bigint, added_at timestamp_ntz", key=("u", "v"), scanned=True)
     TRIANGLES = Table(
         "triangles", "u bigint, v bigint, w bigint, opened_at timestamp_ntz, closed_at timestamp_ntz", key=CORNERS
     )
@@ -92,7 +92,7 @@ class DailyTriangleStream(StreamJob):
         first_day = on_time.agg(F.min("window_date")).first()[0]
         open_days = self.store.read(self.EDGES).where(F.col("window_date") >= F.lit(first_day))
         growth = _grow(batch, self.EDGES, open_days, Graph(on_time, ("window_date",), repeats=True))
-        before = self.store.read(self.COUNTS, matching=additions.select("window_date").distinct())
+        before = self.store.read(self.COUNTS, matching=additions.select("window_date"))
         batch.write(self.COUNTS, add_up(before, growth, late.selectExpr("window_date", "1 AS late_changes"), by=["window_date"]))
 
     def result(self) -> DataFrame:
@@ -110,7 +110,7 @@ class EdgeFileStream(StreamJob):
         parsed = parse_lines(rows)
         batch.write(self.QUARANTINE, bad_lines(parsed))
         growth = _grow(batch, self.EDGES, self.store.read(self.EDGES), Graph.from_edges(parsed, by=["dataset"]))
-        before = self.store.read(self.COUNTS, matching=rows.select("dataset").distinct())
+        before = self.store.read(self.COUNTS, matching=rows.select("dataset"))
         batch.write(self.COUNTS, add_up(before, line_counts(parsed), growth, by=["dataset"]))
 
     def result(self) -> DataFrame:

@@ -11,7 +11,7 @@ from abc import ABC, abstractmethod
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from trigraph.jobs.change_batches import BASE_BATCH, arrival_batches
+from trigraph.operators.changes import arrival_batches
 from trigraph.plans.scratch import materialize
 from trigraph.sources.store import Batch, TableStore
 from trigraph.sources.tables import SCHEMAS
@@ -46,7 +46,7 @@ class StreamJob(ABC):
 
     def start(self, stream: DataFrame, **trigger) -> StreamingQuery:
         """Start or resume. ``trigger`` is as for ``DataStreamWriter.trigger``."""
-        self._prepare()
+        self.store.run_once("base", self.initialize)
         writer = stream.writeStream.foreachBatch(self.apply).option("checkpointLocation", f"{self.store.root}/checkpoint")
         return (writer.trigger(**trigger) if trigger else writer).start()
 
@@ -57,7 +57,7 @@ class StreamJob(ABC):
 
     def replay(self, changes: DataFrame, inbox: str, batch_days: int = 1) -> DataFrame:
         """Backfill from an archived change log by delivering it to ``inbox`` in order of arrival."""
-        self._prepare()
+        self.store.run_once("base", self.initialize)
         for _, arrived in arrival_batches(changes, batch_days):
             arrived.write.mode("append").parquet(inbox)
             self.catch_up(read_change_stream(self.store.spark, inbox))
@@ -65,13 +65,9 @@ class StreamJob(ABC):
 
     def apply(self, rows: DataFrame, batch_id: int) -> None:
         """Apply one micro-batch, unless it is finished already."""
-        name = f"stream_{batch_id}"
-        if name not in self.store.batches:
-            with self.store.batch(name) as batch:
-                # The source is read once, and the joins against state see the batch's real size.
-                self.update(batch, materialize(rows).read_with(self.store.spark))
-
-    def _prepare(self) -> None:
-        if BASE_BATCH not in self.store.batches:
-            with self.store.batch(BASE_BATCH) as batch:
-                self.initialize(batch)
+
+        def write(batch: Batch) -> None:
+            # The source is read once, and the joins against state see the batch's real size.
+            self.update(batch, materialize(rows).read_with(self.store.spark))
+
+        self.store.run_once(f"stream_{batch_id}", write)
