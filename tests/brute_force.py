@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections import Counter, defaultdict
 from functools import cached_property
-from itertools import combinations, count
+from itertools import combinations
 
 
 class SmallGraph:
@@ -44,27 +44,17 @@ class SmallGraph:
         single = sum(len({color_of(vertex, coloring) for vertex in triangle}) == 1 for triangle in self.triangles)
         return single * coloring.num_colors**2
 
-    def k_core(self, k):
-        smaller = SmallGraph(edge for edge in self.edges if min(self.degree[end] for end in edge) >= k)
-        return self if smaller.edges == self.edges else smaller.k_core(k)
-
     def k_truss(self, k):
-        smaller = SmallGraph(edge for edge in self.edges if self.support[edge] >= k - 2)
-        return self if smaller.edges == self.edges else smaller.k_truss(k)
+        return SmallGraph(edge for edge, truss in self.truss_numbers.items() if truss >= k)
 
+    @cached_property
     def core_numbers(self):
-        numbers, graph = {}, self
-        for k in count(1):
-            if not (graph := graph.k_core(k)).edges:
-                return numbers
-            numbers.update(dict.fromkeys(graph.degree, k))
+        return peel(self.edges)
 
+    @cached_property
     def truss_numbers(self):
-        numbers, graph = {}, self
-        for k in count(2):
-            if not (graph := graph.k_truss(k)).edges:
-                return numbers
-            numbers.update(dict.fromkeys(graph.edges, k))
+        levels = peel(tuple(combinations(triangle, 2)) for triangle in self.triangles)
+        return {edge: levels.get(edge, 0) + 2 for edge in self.edges}
 
     def components(self):
         """The smallest vertex that each vertex can reach."""
@@ -82,6 +72,25 @@ class SmallGraph:
         return SmallGraph(touching).components()
 
 
+def peel(groups):
+    """For k = 1, 2, ...: remove items in at most k groups one by one, with their groups; they get k."""
+    groups_of, levels, k = defaultdict(set), {}, 0
+    for group in groups:
+        for item in group:
+            groups_of[item].add(group)
+    while len(levels) < len(groups_of):
+        k += 1
+        waiting = list(groups_of)
+        while waiting:
+            if (item := waiting.pop()) not in levels and len(groups_of[item]) <= k:
+                levels[item] = k
+                for group in list(groups_of[item]):
+                    waiting += group
+                    for member in group:
+                        groups_of[member].remove(group)
+    return levels
+
+
 def color_of(vertex, coloring):
     return (coloring.a * vertex + coloring.b) % coloring.p % coloring.num_colors
 

@@ -27,7 +27,8 @@ def structural_roles(truth):
         if 4 * (support + 2) ** 2 >= (truth.degree[u] + 1) * (truth.degree[v] + 1)
     )
     cores = {vertex for vertex, degree in strong.degree.items() if degree >= 3}
-    cluster = {core: core for core in cores} | SmallGraph(edge for edge in strong.edges if set(edge) <= cores).components()
+    between_cores = SmallGraph(edge for edge in strong.edges if set(edge) <= cores)
+    cluster = {core: core for core in cores} | between_cores.components()
     roles = dict.fromkeys(truth.degree, ("unassigned", None))
     for vertex, neighbors in strong.around.items():
         if vertex in cores:
@@ -56,8 +57,9 @@ def test_triangle_communities(spark, larger_dir, larger_truth):
 
 
 def test_a_shared_vertex_does_not_join_triangles(spark):
-    found = communities.triangle_communities(graph_of(spark, clique([1, 2, 3]) + clique([3, 4, 5]) + [(5, 6)]))
-    assert rows_of(found) == [(*edge, 1, 2) for edge in clique([1, 2, 3])] + [(*edge, 3, 4) for edge in clique([3, 4, 5])]
+    left, right = clique([1, 2, 3]), clique([3, 4, 5])
+    found = communities.triangle_communities(graph_of(spark, [*left, *right, (5, 6)]))
+    assert rows_of(found) == [(*edge, 1, 2) for edge in left] + [(*edge, 3, 4) for edge in right]
 
 
 def test_structural_clusters(spark, larger_dir, larger_truth):

@@ -55,7 +55,12 @@ def test_reloading_replaces_changed_datasets_and_nothing_else(spark, tmp_path):
         lines = DatasetFolders(spark, write_files(tmp_path / delivery, contents)).lines()
         return store, rows_of(ingest.ingest_lines(store, lines))
 
-    delivery = {"a/1.txt": "1,2\n+02,1\n3,3\nsrc,dst\n", "a/2.txt": "1,2\n2,3\n", "b/1.txt": "7,8\n#\n", "c/1.txt": "\n"}
+    delivery = {
+        "a/1.txt": "1,2\n+02,1\n3,3\nsrc,dst\n",
+        "a/2.txt": "1,2\n2,3\n",
+        "b/1.txt": "7,8\n#\n",
+        "c/1.txt": "\n",
+    }
     accounts = [("a", 6, 1, 1, 2, 2), ("b", 2, 1, 0, 0, 1), ("c", 1, 1, 0, 0, 0)]
     assert load("first", delivery)[1] == accounts
     files = set((tmp_path / "store").rglob("*.parquet"))

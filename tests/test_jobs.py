@@ -41,10 +41,11 @@ def stop_and_resume(spark, tmp_path, monkeypatch):
     return run
 
 
-@pytest.mark.parametrize(
-    "arguments",
-    [(0, 1, 0), (8192, 1, 0), (4, 0, 0), (4, 1, 2), (-4, 1, 0), ("4.0", 1, 0), (" 4", 1, 0), (4, None, 0), (4, 1, "fast")],
-)
+OUT_OF_RANGE = [(0, 1, 0), (8192, 1, 0), (4, 0, 0), (4, 1, 2), (-4, 1, 0)]
+NOT_NUMBERS = [("4.0", 1, 0), (" 4", 1, 0), (4, None, 0), (4, 1, "fast")]
+
+
+@pytest.mark.parametrize("arguments", OUT_OF_RANGE + NOT_NUMBERS)
 def test_bad_arguments_are_refused(arguments):
     with pytest.raises(ValueError):
         CountSettings.of(*arguments)
@@ -106,20 +107,25 @@ def test_several_settings_share_one_report(spark, tangled_truth):
 
 
 def test_a_stopped_series_computes_only_the_missing_runs(spark, tangled, tangled_truth, stop_and_resume):
-    rows = [(5, 2, 3, 1, 8191), (-1, 1, 1, 0, 2), (7, 2, 3, 1, 8191), (8, 8191, 5, 5, 8191), (9, 0, 1, 0, 5), (3, 6, 1, 0, 5)]
-    colorings = table(spark, "colorings", rows)
-    store, found = stop_and_resume(lambda store: run_series(store, tangled, colorings, per_batch=3), 1)
-    assert found == sorted((row[0], row[1], tangled_truth.estimate(LinearColoring(*row[1:]))) for row in rows[:4])
+    rows = [(5, 2, 3, 1, 8191), (-1, 1, 1, 0, 2), (7, 2, 3, 1, 8191), (8, 8191, 5, 5, 8191)]
+    colorings = table(spark, "colorings", [*rows, (9, 0, 1, 0, 5), (3, 6, 1, 0, 5)])
+    store, found = stop_and_resume(lambda store: run_series(store, tangled, colorings, per_batch=2), 1)
+    assert found == sorted((row[0], row[1], tangled_truth.estimate(LinearColoring(*row[1:]))) for row in rows)
     assert rows_of(run_series(store, tangled, colorings)) == found and len(store.batches) == 2
 
 
 def test_a_stopped_queue_answers_each_request_once(spark, stop_and_resume):
-    lines = table(spark, "edge_lines", [("six", "f", number, line) for number, line in enumerate(SIX_CLIQUE.split(), 1)])
+    lines = table(spark, "edge_lines", [("six", "f", *numbered) for numbered in enumerate(SIX_CLIQUE.split(), 1)])
     colorings = table(spark, "colorings", [(1, 0, 1, 0, 8191), (2, 9, 2, 0, 8191), (0, 2, 1, 0, 7)])
     typed = [("2", "2", "0", "six"), ("2", "3", "0", "six"), ("2", "1", "1", "Six"), ("17", "1", "1", "six")]
     requests = table(spark, "job_requests", [(number, *request) for number, request in enumerate(typed)])
     _, reports = stop_and_resume(lambda store: answer_requests(store, requests, lines, colorings, per_batch=3), 1)
-    assert reports == [(0, "ok", 17, 44), (1, "bad_arguments", None, None), (2, "no_input", None, None), (3, "ok", 17, 20)]
+    assert reports == [
+        (0, "ok", 17, 44),
+        (1, "bad_arguments", None, None),
+        (2, "no_input", None, None),
+        (3, "ok", 17, 20),
+    ]
 
 
 def test_merging_resumes_and_takes_in_a_grown_log(spark, tangled, tangled_truth, stop_and_resume):
@@ -142,12 +148,11 @@ def test_merging_resumes_and_takes_in_a_grown_log(spark, tangled, tangled_truth,
 def test_vertex_counts_resume_and_equal_a_fresh_count(spark, tangled, tangled_truth, stop_and_resume):
     log = random_changes(150, days=2)
 
-    def maintain(store):
-        return change_batches.maintain_vertex_triangles(store, tangled, table(spark, "edge_changes", log))
+    def maintain(store, batch_days=1):
+        return change_batches.maintain_vertex_triangles(store, tangled, table(spark, "edge_changes", log), batch_days)
 
     store, counts = stop_and_resume(maintain, 2)
     final = after_changes(tangled_truth, log)
     assert tangled_truth.degree.keys() - final.degree.keys()
     assert counts == sorted((vertex, degree, final.triangles_at[vertex]) for vertex, degree in final.degree.items())
-    replayed = change_batches.maintain_vertex_triangles(store, tangled, table(spark, "edge_changes", log), batch_days=365)
-    assert rows_of(replayed) == counts
+    assert rows_of(maintain(store, batch_days=365)) == counts

@@ -1,4 +1,4 @@
-"""Common neighbors, link suggestions and graphs built from baskets, on their large-scale paths."""
+"""Common neighbors, link suggestions and the effects of changes, on their large-scale paths."""
 
 from __future__ import annotations
 
@@ -8,8 +8,8 @@ from itertools import combinations
 import pytest
 
 from tests.brute_force import SmallGraph, after_changes, valid
-from tests.helpers import HUB, SECOND_HUB, frame, random_changes, rows_of, table
-from trigraph.operators import changes, links, overlays
+from tests.helpers import HUB, SECOND_HUB, random_changes, rows_of, table
+from trigraph.operators import changes, links
 
 
 def test_pair_scores_with_hot_vertices_on_both_sides(spark, tight_limits, tangled, tangled_truth):
@@ -61,11 +61,3 @@ def test_daily_history_by_shuffle(spark, tight_limits, tangled, tangled_truth):
         graph = after_changes(tangled_truth, [row for row in log if row[4] and row[4].date() <= day])
         expected.append((day, len(graph.edges), len(graph.triangles)))
     assert rows_of(changes.triangle_count_by_day(tangled, table(spark, "edge_changes", log))) == expected
-
-
-def test_a_large_basket_is_tiled_without_losing_links(spark, tight_limits):
-    rows = [(1, item % 7, item) for item in range(90)] + [(1, 3, 0), (2, 1, 0), (2, 1, 7), (2, 2, None), (2, None, 8)]
-    entries = frame(spark, rows, "basket bigint, line int, item bigint")
-    raw = [(x[2], y[2]) for x, y in combinations(rows, 2) if x[0] == y[0] and None not in (x[1], y[1]) and x[1] != y[1]]
-    assert rows_of(overlays.basket_link_count(entries)) == [(len(raw),)]
-    assert rows_of(overlays.basket_graph(entries).edges) == sorted(SmallGraph(raw).edges)

@@ -17,8 +17,8 @@ from trigraph.sources.tables import read_table
 def test_spam_scores_beat_every_single_feature(spark, larger_dir, larger_truth):
     verdict = dict(models.spam_verdicts(read_table(spark, larger_dir, "vertex_labels")).collect())
     rows = rows_of(jobs.spam_vertex_scores(spark, larger_dir))
-    splits = [(x, "unlabeled" if x not in verdict else "train" if x % 5 else "test") for x in sorted(larger_truth.degree)]
-    assert [row[:2] for row in rows] == splits
+    split_of = {vertex: "train" if vertex % 5 else "test" for vertex in verdict}
+    assert [row[:2] for row in rows] == [(x, split_of.get(x, "unlabeled")) for x in sorted(larger_truth.degree)]
     assert all(0 <= score <= 1 for *_, score in rows)
     held_out = {vertex: score for vertex, split, score in rows if split == "test"}
     model = roc_auc((score, verdict[x]) for x, score in held_out.items())

@@ -3,22 +3,24 @@
 from __future__ import annotations
 
 from itertools import combinations, pairwise
+from unittest.mock import Mock
 
 import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tests.brute_force import SmallGraph
-from tests.helpers import clique, graph_of, rows_of
-from trigraph.operators import peeling
+from tests.helpers import clique, graph_of, rows_of, session_settings
+from trigraph.operators import _levels, peeling
 from trigraph.operators._blocks import label_components, settle_levels
+from trigraph.plans import limits
 from trigraph.queries import cohesion
 
 small_graphs = st.sets(st.sampled_from(clique(range(-3, 9))), min_size=1).map(SmallGraph)
 
 
 def cores_of(truth):
-    return sorted((vertex, truth.degree[vertex], core) for vertex, core in truth.core_numbers().items())
+    return sorted((vertex, truth.degree[vertex], core) for vertex, core in truth.core_numbers.items())
 
 
 def flattened(by_edge):
@@ -31,7 +33,7 @@ def test_one_block_settles_to_the_core_numbers(truth):
     arcs = [(vertex, neighbor) for vertex, neighbors in truth.around.items() for neighbor in neighbors]
     rows = [{"item": x, "partner1": y, "cap": min(truth.degree[x], truth.degree[y]), "weight": 1} for x, y in arcs]
     settled = settle_levels(pa.Table.from_pylist(rows)).to_pydict()
-    assert dict(zip(settled["item"], settled["settled"])) == truth.core_numbers()
+    assert dict(zip(settled["item"], settled["settled"])) == truth.core_numbers
 
 
 @settings(deadline=None)
@@ -46,7 +48,7 @@ def test_core_numbers(spark, larger_dir, larger_truth):
 
 
 def test_truss_numbers(spark, larger_dir, larger_truth):
-    assert rows_of(cohesion.truss_numbers(spark, larger_dir)) == flattened(larger_truth.truss_numbers())
+    assert rows_of(cohesion.truss_numbers(spark, larger_dir)) == flattened(larger_truth.truss_numbers)
 
 
 def test_five_truss(spark, larger_dir, larger_truth):
@@ -61,6 +63,18 @@ def test_truss_with_a_hot_edge_and_split_bands(tight_limits, tangled, tangled_tr
     assert rows_of(peeling.k_truss(tangled, k=5)) == flattened(tangled_truth.k_truss(5).support)
 
 
+def test_late_passes_look_only_around_what_fell(spark, tight_limits, monkeypatch):
+    """A strip of triangles that unravels from its ends, among rings that fill several blocks."""
+    rings = [edge for start in range(100, 700, 4) for edge in clique(range(start, start + 4))]
+    edges = rings + [(vertex, vertex + step) for vertex in range(12) for step in (1, 2)]
+    edges += [(-1, vertex) for vertex in [5, *range(100, 160)]]
+    narrowing = Mock(wraps=_levels._surroundings)
+    monkeypatch.setattr(_levels, "_surroundings", narrowing)
+    with session_settings(spark, {limits.BROADCAST_ROWS.key: "8"}):
+        assert rows_of(peeling.core_numbers(graph_of(spark, edges))) == cores_of(SmallGraph(edges))
+    assert narrowing.called
+
+
 def test_a_very_long_chain_unravels_within_a_block(spark):
     graph = graph_of(spark, [*pairwise(range(5000)), *clique([0, -1, -2])])
     assert rows_of(peeling.core_numbers(graph).groupBy("core").count()) == [(1, 4999), (2, 3)]
@@ -83,5 +97,5 @@ def test_the_densest_subgraph_counts_inside_itself(spark, larger_dir, larger_tru
     members = dict(cohesion.triangle_densest_subgraph(spark, larger_dir).collect())
     inside = SmallGraph(edge for edge in larger_truth.edges if set(edge) <= members.keys())
     assert members == inside.triangles_at
-    rival = larger_truth.k_truss(max(larger_truth.truss_numbers().values()))
+    rival = larger_truth.k_truss(max(larger_truth.truss_numbers.values()))
     assert len(inside.triangles) / len(members) >= len(rival.triangles) / len(rival.degree) / 3.3

@@ -41,7 +41,8 @@ def test_a_salted_lookup_equals_a_plain_join(spark, tight_limits, how):
     [(1000, 1, "BroadcastHashJoin"), (999, 1000, "ShuffledHashJoin"), (999, 10, "SortMergeJoin")],
 )
 def test_a_table_s_counted_size_picks_the_join(spark, skewed, broadcast_rows, task_rows, method):
-    with session_settings(spark, {limits.BROADCAST_ROWS.key: str(broadcast_rows), limits.TASK_ROWS.key: str(task_rows)}):
+    chosen = {limits.BROADCAST_ROWS.key: str(broadcast_rows), limits.TASK_ROWS.key: str(task_rows)}
+    with session_settings(spark, chosen):
         lookup = LookupTable(spark.range(1000).selectExpr("id AS key"), ["key"])
         assert method in final_plan(lookup.join(skewed).groupBy().count())
 

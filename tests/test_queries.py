@@ -25,7 +25,7 @@ ODD_DATASETS = {
     "": ["1,2", "2,3", "3,1"],
     "007": ["+01 ,\t2\r", "2,8193", "8193,1"],
     "7": ["4,4"],
-    "_Friends/2 %2B+café=x": [f"{LARGEST_ID},{SMALLEST_ID}", f"0,{LARGEST_ID}", f"-0,{SMALLEST_ID}"],
+    "_Friends/2 %2B+caf\xe9=x": [f"{LARGEST_ID},{SMALLEST_ID}", f"0,{LARGEST_ID}", f"-0,{SMALLEST_ID}"],
     "marked": ["\N{ZERO WIDTH NO-BREAK SPACE}1,2", "2,3"],
     "only_bad": ["", " \r", "#1,2", "1,2,3", "1_0,2", "1,2\N{NEXT LINE}", f"{LARGEST_ID + 1},1"],
 }

@@ -21,8 +21,11 @@ def exists(spark: SparkSession, path: str) -> bool:
 
 def list_names(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     """List the names in ``folder`` that match a glob, in ascending order; none if it is missing."""
-    system, location = hadoop_path(spark, f"{folder}/{pattern}")
-    return sorted(status.getPath().getName() for status in system.globStatus(location) or [])
+    system, location = hadoop_path(spark, folder)
+    if not system.exists(location):
+        return []
+    matches = getattr(spark._jvm, "org.apache.hadoop.fs.GlobFilter")(pattern)
+    return sorted(status.getPath().getName() for status in system.listStatus(location, matches))
 
 
 def read_text(spark: SparkSession, path: str) -> str:

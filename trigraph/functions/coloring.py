@@ -53,7 +53,12 @@ class LinearColoring(Coloring):
     has no such bias.
     """
 
-    FORMULA = "int(({a} * pmod({x}, {p}) + {b}) % {p} % {num_colors})"
+    # Both branches compute the same. The usual modulus is spelled out because dividing by a
+    # constant is several times faster than dividing by a column.
+    FORMULA = (
+        "int(if({p} = 8191, ({a} * pmod({x}, 8191) + {b}) % 8191, ({a} * pmod({x}, {p}) + {b}) % {p}))"
+        " % int({num_colors})"
+    )
     FIELDS = "num_colors int, a bigint, b bigint, p bigint"
 
     a: int

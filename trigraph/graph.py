@@ -3,13 +3,15 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from contextvars import Context, copy_context
+from dataclasses import dataclass, field
 from functools import cached_property
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
+from trigraph.plans.aggregates import count_by
 from trigraph.plans.scratch import materialize
 from trigraph.plans.skew import HotKeys, LookupTable
 
@@ -59,7 +61,7 @@ class Graph:
 
     Attributes:
         pairs: The rows. Columns beyond ``by``, ``u`` and ``v`` are attributes of the edge.
-        by: Columns that tell several graphs in one table apart, such as a dataset or a day.
+        by: Non-null columns that tell several graphs in one table apart, such as a dataset or a day.
         repeats: Whether ``pairs`` may list an edge more than once. Operators that drop repeats
             as they go read ``pairs`` and save a shuffle; the others read :attr:`edges`.
         parent: A graph that contains this one and lends it its degree sketch.
@@ -69,6 +71,8 @@ class Graph:
     by: tuple[str, ...] = ()
     repeats: bool = False
     parent: Graph | None = None
+    # Tables cached on the graph belong to the scratch scope of its maker, not of their first user.
+    _origin: Context = field(default_factory=copy_context, init=False, repr=False)
 
     @classmethod
     def from_edges(cls, edges: DataFrame, src: str = "src", dst: str = "dst", by: Sequence[str] = ()) -> Graph:
@@ -104,12 +108,12 @@ class Graph:
     def degrees(self) -> LookupTable:
         """The exact ``degree`` of every ``vertex``, computed and stored on first use."""
         key = [*self.by, "vertex"]
-        return LookupTable(self.arcs.groupBy(*key).agg(F.expr("count(1) AS degree")), key, load="degree")
+        return self._origin.copy().run(LookupTable, count_by(self.arcs, key, "degree"), key, load="degree")
 
     @cached_property
     def sketch(self) -> DegreeSketch:
         """The sketch of this graph or of its parent, computed and stored on first use."""
-        return self.parent.sketch if self.parent else DegreeSketch.of(self.pairs)
+        return self.parent.sketch if self.parent else self._origin.copy().run(DegreeSketch.of, self.pairs)
 
     @property
     def hubs(self) -> HotKeys:

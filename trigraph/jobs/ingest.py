@@ -54,13 +54,14 @@ def _load(batch: Batch, lines: DataFrame, load: int) -> None:
     parsed = materialize(parse_lines(lines).withColumn("line_text", F.expr("if(src IS NULL, line_text, NULL)"))).rows
     changed = _tally(parsed).join(batch.store.read(ACCOUNTS), ["dataset", "total_lines", "fingerprint"], "left_anti")
     changed = LookupTable(changed, ["dataset"], load="total_lines")
-    if not changed.stored.count:
+    if not changed.size:
         return
     fresh = changed.join(parsed, how="left_semi").withColumn("load", F.lit(load))
     batch.write(QUARANTINE, bad_lines(fresh))
     edges = batch.write(EDGES, Graph.from_edges(fresh, by=["dataset", "load"]).edges)
     totals = add_up(changed.rows, edges.selectExpr("dataset", "1 AS edges"), by=["dataset"])
-    batch.write(ACCOUNTS, totals.selectExpr("*", "total_lines - bad_lines - loops - edges AS repeats", f"{load} AS load"))
+    repeats = F.expr("total_lines - bad_lines - loops - edges")
+    batch.write(ACCOUNTS, totals.withColumns({"repeats": repeats, "load": F.lit(load)}))
 
 
 def _tally(parsed: DataFrame) -> DataFrame:

@@ -6,9 +6,11 @@ included), ``num_colors``, ``repetitions``, ``mode`` and ``triangles``.
 
 from __future__ import annotations
 
+import re
 import time
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,6 +18,7 @@ from pyspark.sql import functions as F
 from trigraph.functions.coloring import ONE_COLOR, Coloring, LinearColoring, Runs, draw_linear_runs
 from trigraph.functions.literals import struct_array
 from trigraph.graph import Graph
+from trigraph.operators.baskets import basket_estimates, basket_link_count
 from trigraph.operators.estimates import run_estimates
 from trigraph.plans.aggregates import add_up
 from trigraph.plans.scratch import materialize
@@ -25,6 +28,7 @@ from trigraph.sources.tables import write_table
 APPROX, EXACT = "approx", "exact"
 # The mode that each value of the job's flag F selects.
 MODES = {0: APPROX, 1: EXACT}
+_COMMA_OUTSIDE_BRACES = re.compile(r",(?![^{]*})")
 
 
 @dataclass(frozen=True)
@@ -72,8 +76,11 @@ class CountSettings:
 
 
 def report_edge_files(spark: SparkSession, settings: CountSettings, path: str, output: str | None = None) -> DataFrame:
-    """Report on the edge files at ``path``, with timing. A bad line fails the job."""
-    edges = materialize(read_edge_list(spark, path)).rows
+    """Report on edge files, with timing. A bad line fails the job.
+
+    ``path`` is a file, a folder or a glob pattern, or several of them separated by commas.
+    """
+    edges = materialize(read_edge_list(spark, *_COMMA_OUTSIDE_BRACES.split(path))).rows
     return _finish(_timed(settings, lambda: report_table(edges, path, [settings])), output)
 
 
@@ -81,8 +88,9 @@ def report_datasets(folders: DatasetFolders, settings: CountSettings, output: st
     """Report on all datasets at once, with timing. One with a bad line fails alone and has no row."""
     parsed = materialize(parse_lines(folders.lines()).select("dataset", "src", "dst")).rows
     accepted = clean_datasets(parsed)
-    graph = Graph.from_edges(accepted.join(parsed, how="left_semi"), by=["dataset"])
-    return _finish(_timed(settings, lambda: build_report(graph, accepted.rows, [settings])), output)
+    graphs = Graph.from_edges(accepted.join(parsed, how="left_semi"), by=["dataset"])
+    estimate = partial(run_estimates, graphs, groups=accepted.rows)
+    return _finish(_timed(settings, lambda: _build_report(estimate, accepted.rows, [settings])), output)
 
 
 def report_table(
@@ -94,31 +102,36 @@ def report_table(
     output: str | None = None,
 ) -> DataFrame:
     """Report on any table with two integer columns, one row for each of ``settings``."""
-    graph = Graph.from_edges(table, src, dst)
-    size = table.agg(F.expr("count(1) AS num_edges"))
-    return _finish(report_graph(graph, size, dataset, settings), output)
+    estimate = partial(run_estimates, Graph.from_edges(table, src, dst))
+    report = _build_report(estimate, table.agg(F.expr("count(1) AS num_edges")), settings)
+    return _finish(report.select(F.lit(dataset).alias("dataset"), "*"), output)
 
 
-def report_graph(graph: Graph, size: DataFrame, dataset: str, settings: Sequence[CountSettings]) -> DataFrame:
-    """Report on a single graph whose ``num_edges`` is in the one-row frame ``size``."""
-    return build_report(graph, size, settings).select(F.lit(dataset).alias("dataset"), "*")
+def report_baskets(entries: DataFrame, dataset: str, settings: Sequence[CountSettings]) -> DataFrame:
+    """Report on the graph of items bought together, from rows ``basket, line, item``."""
+    report = _build_report(partial(basket_estimates, entries), basket_link_count(entries), settings)
+    return report.select(F.lit(dataset).alias("dataset"), "*")
 
 
-def build_report(graph: Graph, sizes: DataFrame, settings: Sequence[CountSettings]) -> DataFrame:
+def _build_report(
+    estimate: Callable[[Runs], DataFrame], sizes: DataFrame, settings: Sequence[CountSettings]
+) -> DataFrame:
     """Report, for each of ``settings``, on each graph that has its ``num_edges`` in ``sizes``.
 
-    All settings share one triangle search. ``triangles`` is an integer if all of them are exact.
+    The runs of all settings go to ``estimate`` as one series, so they share one triangle search.
     """
+    by = sizes.drop("num_edges").columns
     owned = [(index, coloring) for index, setting in enumerate(settings) for coloring in setting.evaluated]
-    owners = struct_array([{"setting": index} for index, _ in owned], "setting int")
-    estimates = run_estimates(graph, Runs([coloring for _, coloring in owned]), groups=sizes if graph.by else None)
-    combined = "max(estimate)" if all(setting.mode == EXACT for setting in settings) else "median(estimate)"
-    counts = estimates.groupBy(*graph.by, F.element_at(owners, F.col("run"))["setting"].alias("setting"))
+    owner = F.element_at(struct_array([{"setting": index} for index, _ in owned], "setting int"), F.col("run"))
+    # An exact count is its setting's only run. Without a median beside it, it stays an integer.
+    combined = F.max("estimate") if all(setting.mode == EXACT for setting in settings) else F.median("estimate")
+    estimates = estimate(Runs([coloring for _, coloring in owned]))
+    counts = estimates.groupBy(*by, owner["setting"].alias("setting")).agg(combined.alias("triangles"))
 
     headings = struct_array([setting.heading for setting in settings], "num_colors int, repetitions int, mode string")
     sized = sizes.withColumn("setting", F.expr(f"explode(sequence(0, {len(settings) - 1}))"))
-    totals = add_up(sized, counts.agg(F.expr(f"{combined} AS triangles")), by=[*graph.by, "setting"])
-    return totals.withColumn("heading", headings[F.col("setting")]).select(*graph.by, "num_edges", "heading.*", "triangles")
+    totals = add_up(sized, counts, by=[*by, "setting"]).withColumn("heading", headings[F.col("setting")])
+    return totals.select(*by, "num_edges", "heading.*", "triangles")
 
 
 def _timed(settings: CountSettings, count: Callable[[], DataFrame]) -> DataFrame:

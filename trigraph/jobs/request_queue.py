@@ -68,7 +68,8 @@ def _answer(batch: Batch, requests: DataFrame, lines: DataFrame, runs: Runs) ->
     asked = asked.selectExpr("request_id", "dataset", "colors AS num_colors", "a", "b", "p")
     run = asked.columns[1:]
     counts = _single_color_counts(Graph.from_edges(parsed, by=["dataset"]), asked.select(*run), runs)
-    estimates = asked.join(counts, run, "left").withColumn("estimate", F.expr("coalesce(count, 0) * num_colors * num_colors"))
+    estimate = F.expr("coalesce(count, 0) * num_colors * num_colors")
+    estimates = asked.join(counts, run, "left").withColumn("estimate", estimate)
     reports = checked.join(median_estimate(estimates, ["request_id"]), "request_id", "left").selectExpr(
         "request_id", "status", "if(status = 'ok', num_edges, NULL) AS num_edges", "estimate AS triangles"
     )
@@ -77,8 +78,8 @@ def _answer(batch: Batch, requests: DataFrame, lines: DataFrame, runs: Runs) ->
 
 def _single_color_counts(graph: Graph, asked: DataFrame, runs: Runs) -> DataFrame:
     """Count the single-color triangles of each dataset under each coloring that is asked of it."""
-    per_dataset = asked.groupBy("dataset").agg(F.expr("sort_array(collect_set(struct(num_colors, a, b, p))) AS colorings"))
-    per_dataset = LookupTable(per_dataset, ["dataset"])
+    colorings = F.expr("sort_array(collect_set(struct(num_colors, a, b, p))) AS colorings")
+    per_dataset = LookupTable(asked.groupBy("dataset").agg(colorings), ["dataset"])
     useful = per_dataset.join(graph.pairs).where(runs.same_color_in_any("colorings", "u", "v")).drop("colorings")
     found = per_dataset.join(triangles(graph.subgraph(useful))).selectExpr("*", "inline(colorings)")
     return found.where(runs.same_color(*CORNERS)).groupBy(*asked.columns).count()

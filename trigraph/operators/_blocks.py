@@ -10,6 +10,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 
@@ -49,10 +50,9 @@ def settle_levels(rows: pa.Table) -> pa.Table:
     rows = rows.sort_by("item")
     items, first_row, row_counts = np.unique(rows["item"].to_numpy(), return_index=True, return_counts=True)
     cap, weight = rows["cap"].to_numpy(), rows["weight"].to_numpy()
-    partner_ids = np.stack([rows[name].to_numpy() for name in rows.column_names if name.startswith("partner")])
     outside = len(items)
-    partners = np.searchsorted(items, partner_ids)
-    partners[items[np.minimum(partners, outside - 1)] != partner_ids] = outside
+    named = [rows[name] for name in rows.column_names if name.startswith("partner")]
+    partners = np.stack([pc.index_in(ids, pa.array(items)).fill_null(outside).to_numpy() for ids in named])
 
     level = np.append(np.maximum.reduceat(cap, first_row), np.iinfo(np.int64).max)
     stale = np.arange(outside)

@@ -16,7 +16,7 @@ from trigraph.functions.measures import sorted_triple
 from trigraph.graph import Graph
 from trigraph.operators.links import common_neighbors
 from trigraph.operators.triangles import CORNERS, triangles
-from trigraph.plans.aggregates import add_up, stack
+from trigraph.plans.aggregates import add_up, count_by, stack
 from trigraph.plans.scratch import materialize
 from trigraph.plans.skew import LookupTable
 
@@ -80,8 +80,8 @@ def triangles_through(graph: Graph, seeds: DataFrame, carry: str | None = None)
     """
     key = [*graph.by, "vertex"]
     # When the seeds are few enough to broadcast, Spark applies this join before it counts.
-    counted = graph.arcs.groupBy(*key).agg(F.expr("count(1) AS degree"))
-    degrees = LookupTable(counted.join(Graph(seeds, graph.by).endpoints.distinct(), key, "left_semi"), key, load="degree")
+    counted = count_by(graph.arcs, key, "degree").join(Graph(seeds, graph.by).endpoints.distinct(), key, "left_semi")
+    degrees = LookupTable(counted, key, load="degree")
     closed = common_neighbors(graph, degrees.join_each(seeds, ("u", "v")), carry)
     others = [name for name in closed.columns if name not in (*CORNERS, "degree_u", "degree_v")]
     return closed.select(*sorted_triple(CORNERS, CORNERS), *others)

@@ -8,17 +8,18 @@ from pyspark.sql import functions as F
 from trigraph.functions.measures import clustering_coefficient, degree_range, ratio, sorted_triple, wedges
 from trigraph.graph import Graph
 from trigraph.operators.triangles import CORNERS, triangle_fans, triangles
-from trigraph.plans.aggregates import add_up
+from trigraph.plans.aggregates import add_up, count_by
 from trigraph.plans.skew import LookupTable
 
 
 def vertex_triangles(graph: Graph) -> DataFrame:
     """Give every ``vertex`` its ``degree`` and the number of ``triangles`` that contain it."""
+    # A fan gives both ends of its edge a neighbor and all its triangles, and each third vertex one.
     members = triangle_fans(graph).selectExpr(
         *graph.by, "size(thirds) AS closed", "posexplode(concat(array(a, b), thirds)) AS (place, vertex)"
     )
-    shares = members.selectExpr(*graph.by, "vertex", "int(place < 2) AS degree", "if(place < 2, closed, 1) AS triangles")
-    return add_up(shares, by=[*graph.by, "vertex"])
+    key = [*graph.by, "vertex"]
+    return add_up(members.selectExpr(*key, "int(place < 2) AS degree", "if(place < 2, closed, 1) AS triangles"), by=key)
 
 
 def local_clustering(graph: Graph) -> DataFrame:
@@ -73,7 +74,7 @@ def supported_edges(graph: Graph, found: DataFrame | None = None) -> Graph:
     """
     three_sides = "inline(array(struct(u, v), struct(u, w AS v), struct(v AS u, w AS v)))"
     sides = (triangles(graph) if found is None else found).selectExpr(*graph.by, three_sides)
-    return Graph(sides.groupBy(*graph.by, "u", "v").agg(F.expr("count(1) AS support")), graph.by, parent=graph)
+    return Graph(count_by(sides, [*graph.by, "u", "v"], "support"), graph.by, parent=graph)
 
 
 def strongest_ties(graph: Graph, per_vertex: int = 3) -> DataFrame:
@@ -95,11 +96,13 @@ def triangles_by_label(graph: Graph, labels: DataFrame, default: str) -> DataFra
     labeled = table.join_each(triangles(graph), CORNERS, "left", hot=graph.hubs)
     corners = [F.coalesce(f"label_{corner}", F.lit(default)) for corner in CORNERS]
     triple = sorted_triple(corners, ("label1", "label2", "label3"))
-    return labeled.groupBy(*graph.by, *triple).agg(F.expr("count(1) AS triangles"))
+    return count_by(labeled, [*graph.by, *triple], "triangles")
 
 
 def _supports(fans: DataFrame, by: tuple[str, ...]) -> DataFrame:
     """Credit each fan's edge with all its triangles, and the two edges to each third vertex with one."""
-    spokes = fans.selectExpr(*by, "a", "b", "size(thirds) AS closed", "posexplode(concat(array(b), thirds, thirds)) AS (place, y)")
+    spokes = fans.selectExpr(
+        *by, "a", "b", "size(thirds) AS closed", "posexplode(concat(array(b), thirds, thirds)) AS (place, y)"
+    )
     sides = spokes.selectExpr(*by, "if(place <= closed, a, b) AS x", "y", "if(place = 0, closed, 1) AS support")
     return add_up(sides.selectExpr(*by, "least(x, y) AS u", "greatest(x, y) AS v", "support"), by=[*by, "u", "v"])

@@ -18,7 +18,7 @@ from trigraph.functions.literals import parameter_rows, struct_array
 from trigraph.functions.measures import sorted_triple
 from trigraph.graph import Graph
 from trigraph.operators.triangles import CORNERS, triangles
-from trigraph.plans.aggregates import add_up
+from trigraph.plans.aggregates import add_up, count_by
 
 TRIPLE = ("c1", "c2", "c3")
 
@@ -52,13 +52,13 @@ def replicate_edges(graph: Graph, coloring: Coloring) -> DataFrame:
 def triangles_by_color(graph: Graph, coloring: Coloring) -> DataFrame:
     """Count the single-color ``triangles`` of each ``color`` that has any."""
     found = triangles(_monochrome(graph, coloring))
-    return found.groupBy(*graph.by, coloring.color("u").alias("color")).agg(F.expr("count(1) AS triangles"))
+    return count_by(found, [*graph.by, coloring.color("u").alias("color")], "triangles")
 
 
 def triangles_by_color_triple(graph: Graph, coloring: Coloring) -> DataFrame:
     """Count the ``triangles`` of each triple ``c1 <= c2 <= c3`` that has any."""
     triple = sorted_triple([coloring.color(corner) for corner in CORNERS], TRIPLE)
-    return triangles(graph).groupBy(*graph.by, *triple).agg(F.expr("count(1) AS triangles"))
+    return count_by(triangles(graph), [*graph.by, *triple], "triangles")
 
 
 def triangle_count_for_triples(graph: Graph, coloring: Coloring, triples: Iterable[Sequence[int]]) -> DataFrame:

@@ -6,11 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trigraph.functions.measures import uniform_hash
-from trigraph.graph import Graph, both_directions
+from trigraph.graph import Graph
 from trigraph.operators.clustering import edge_support, supported_edges
 from trigraph.operators.components import component_labels
 from trigraph.operators.triangles import CORNERS, numbered_triangles, triangle_corners, triangles
-from trigraph.plans.aggregates import add_up, stack
+from trigraph.plans.aggregates import add_up, count_by, stack
 from trigraph.plans.scratch import materialize
 from trigraph.plans.skew import LookupTable
 
@@ -21,9 +21,10 @@ _PEER_RATIO = 4
 # Every member makes a community this much less attractive, so that none swallows the graph:
 # joining one of 300 takes more than three full votes.
 _MEMBER_COST = _FULL_VOTE // 100
-# A community joins a larger one that takes this share of its ties beyond what chance would give
-# a community of several times that size.
-_MERGE_SHARE, _MERGE_RESOLUTION = 0.15, 3
+# A community joins a larger one that takes this share of its votes, on top of the share that chance
+# would give a community several times as large.
+_MERGE_SHARE = 0.15
+_MERGE_RESOLUTION = 3
 
 
 def triangle_communities(graph: Graph) -> DataFrame:
@@ -52,14 +53,15 @@ def structural_clusters(graph: Graph, min_similarity: float = 0.5, min_strong_ed
     strong = Graph(edge_support(graph).where(is_strong).select("u", "v")).stored()
     cores = strong.degrees.view(lambda rows: rows.where(F.col("degree") >= min_strong_edges).select("vertex"))
 
-    linked = component_labels(Graph(cores.join_each(strong.edges, ("u", "v"), "left_semi")).stored())
-    labeled = cores.rows.join(linked, "vertex", "left").selectExpr("vertex", "coalesce(label, vertex) AS label")
+    between_cores = Graph(cores.join_each(strong.edges, ("u", "v"), "left_semi")).stored()
+    labeled = cores.rows.join(component_labels(between_cores), "vertex", "left")
+    labeled = labeled.withColumn("label", F.coalesce("label", "vertex"))
     clusters = LookupTable(_named_by_smallest(labeled, "vertex", "cluster_id"), ["vertex"])
 
     offers = clusters.join(strong.arcs, hot=strong.degrees.hot).selectExpr("neighbor AS vertex", "cluster_id")
     claims = stack(graph.degrees.rows.select("vertex"), offers, clusters.rows.withColumn("is_core", F.lit(True)))
-    role = "CASE WHEN max(is_core) THEN 'core' WHEN min(cluster_id) IS NOT NULL THEN 'border' ELSE 'unassigned' END"
-    return claims.groupBy("vertex").agg(F.expr(f"{role} AS role"), F.expr("min(cluster_id) AS cluster_id"))
+    role = F.when(F.max("is_core"), "core").when(F.count("cluster_id") > 0, "border").otherwise("unassigned")
+    return claims.groupBy("vertex").agg(role.alias("role"), F.min("cluster_id").alias("cluster_id"))
 
 
 def cohesive_communities(graph: Graph) -> DataFrame:
@@ -72,7 +74,8 @@ def cohesive_communities(graph: Graph) -> DataFrame:
     found = materialize(triangles(graph)).rows
     members = _named_by_smallest(community_labels(graph, found), "vertex", "community")
     everyone = graph.degrees.rows.join(members, "vertex", "left")
-    return with_triangles_kept(graph, everyone.withColumn("community", F.coalesce("community", "vertex")), "community", found)
+    everyone = everyone.withColumn("community", F.coalesce("community", "vertex"))
+    return with_triangles_kept(graph, found, everyone, "community")
 
 
 def community_labels(graph: Graph, found: DataFrame, passes: int = 4) -> DataFrame:
@@ -82,20 +85,23 @@ def community_labels(graph: Graph, found: DataFrame, passes: int = 4) -> DataFra
     chance links nor hubs glue circles together. Labels spread by majority for ``passes`` passes;
     then fragments join the community that they lean on.
     """
-    arcs = both_directions(graph.degrees.join_each(supported_edges(graph, found).edges, ("u", "v")))
-    own, other = "if(vertex < neighbor, degree_u, degree_v)", "if(vertex < neighbor, degree_v, degree_u)"
-    vote = f"ceil({_FULL_VOTE} * least(1, {_PEER_RATIO} * {own} / {other})) AS vote"
-    ties = materialize(arcs.selectExpr("vertex", "neighbor", vote)).rows
+
+    def tie(own: str, other: str) -> str:
+        vote = f"ceil({_FULL_VOTE} * least(1, {_PEER_RATIO} * degree_{own} / degree_{other}))"
+        return f"struct({own} AS vertex, {other} AS neighbor, {vote} AS vote)"
+
+    edges = graph.degrees.join_each(supported_edges(graph, found).edges, ("u", "v"))
+    ties = materialize(edges.selectExpr(f"inline(array({tie('u', 'v')}, {tie('v', 'u')}))")).rows
     return _merge_fragments(ties, _spread_labels(ties, passes))
 
 
-def with_triangles_kept(graph: Graph, assignment: DataFrame, part: str, found: DataFrame | None = None) -> DataFrame:
-    """Add to each row ``vertex, <part>`` its ``triangles`` and the ``triangles_inside`` its part."""
+def with_triangles_kept(graph: Graph, found: DataFrame, assignment: DataFrame, part: str) -> DataFrame:
+    """Add to each row ``vertex, <part>`` its ``triangles`` in ``found`` and the ``triangles_inside`` its part."""
     parts = LookupTable(assignment.select("vertex", part), ["vertex"])
-    placed = parts.join_each(triangles(graph) if found is None else found, CORNERS, hot=graph.hubs)
+    placed = parts.join_each(found, CORNERS, hot=graph.hubs)
     whole = f"int({part}_u = {part}_v AND {part}_v = {part}_w) AS triangles_inside"
-    corners = triangle_corners(placed.selectExpr(*CORNERS, "1 AS triangles", whole))
-    return parts.rows.join(add_up(corners, by=["vertex"]), "vertex", "left").fillna(0, ["triangles", "triangles_inside"])
+    counts = add_up(triangle_corners(placed.selectExpr(*CORNERS, "1 AS triangles", whole)), by=["vertex"])
+    return parts.rows.join(counts, "vertex", "left").fillna(0, ["triangles", "triangles_inside"])
 
 
 def _named_by_smallest(labeled: DataFrame, member: str, name: str) -> DataFrame:
@@ -107,15 +113,20 @@ def _named_by_smallest(labeled: DataFrame, member: str, name: str) -> DataFrame:
 
 def _spread_labels(ties: DataFrame, passes: int) -> LookupTable:
     """Let every vertex adopt the ``label`` with the most votes, its own counting as one neighbor."""
-    labels = LookupTable(ties.groupBy("vertex").agg(F.expr("vertex AS label"), F.expr("count(1) AS ties")), ["vertex"], "ties")
+    alone = count_by(ties, ["vertex"], "ties").withColumn("label", F.col("vertex"))
+    labels = LookupTable(alone, ["vertex"], load="ties")
     appeal = F.col("vote") - _MEMBER_COST * F.col("size") + uniform_hash(0, "label")
     for _ in range(passes):
-        sizes = LookupTable(add_up(labels.rows.selectExpr("label", "1 AS size", "ties AS reach"), by=["label"]), ["label"], "reach")
+        sizes = add_up(labels.rows.selectExpr("label", "1 AS size", "ties AS reach"), by=["label"])
+        sizes = LookupTable(sizes, ["label"], load="reach")
         heard = labels.join(ties, "neighbor").selectExpr("vertex", "label_neighbor AS label", "vote", "1 AS ties")
         own = labels.rows.selectExpr("vertex", "label", f"{_FULL_VOTE} AS vote")
-        choices = sizes.join(add_up(heard, own, by=["vertex", "label"])).groupBy("vertex")
-        winners = choices.agg(F.max_by("label", appeal).alias("label"), F.expr("sum(ties) AS ties"))
-        previous, labels = labels, LookupTable(winners, ["vertex"], "ties")
+        winners = (
+            sizes.join(add_up(heard, own, by=["vertex", "label"]))
+            .groupBy("vertex")
+            .agg(F.max_by("label", appeal).alias("label"), F.sum("ties").alias("ties"))
+        )
+        previous, labels = labels, LookupTable(winners, ["vertex"], load="ties")
         previous.stored.discard()
         sizes.stored.discard()
     return labels
@@ -123,13 +134,22 @@ def _spread_labels(ties: DataFrame, passes: int) -> LookupTable:
 
 def _merge_fragments(ties: DataFrame, labels: LookupTable) -> DataFrame:
     """Move each group into the larger group that takes most of its votes, if that is a fair share."""
-    between = labels.join_each(ties, ("vertex", "neighbor"))
-    between = between.selectExpr("label_vertex AS label", "label_neighbor AS target", "vote")
-    between = materialize(add_up(between, by=["label", "target"])).rows
-    volumes = add_up(between.selectExpr("label", "vote AS volume", "1 AS links"), by=["label"])
-    volumes = LookupTable(volumes, ["label"], load="links", total=F.expr("coalesce(sum(double(volume)), 1)"))
-    needed = _MERGE_SHARE + _MERGE_RESOLUTION * F.col("volume_target") / volumes.stored.metrics["total"]
-    to_larger = volumes.join(volumes.join(between), "target").where("array(volume_target, target) > array(volume, label)")
-    leaning = to_larger.where(F.col("vote") >= needed * F.col("volume"))
-    moves = LookupTable(leaning.groupBy("label").agg(F.expr("max(struct(vote, target)).target AS target")), ["label"])
-    return moves.join(labels.rows, how="left").selectExpr("vertex", "coalesce(target, label) AS label")
+    labeled = labels.join_each(ties, ("vertex", "neighbor"))
+    votes = labeled.selectExpr("label_vertex AS label", "label_neighbor AS target", "vote")
+    between = materialize(add_up(votes, by=["label", "target"])).rows
+    volumes = LookupTable(
+        add_up(between.selectExpr("label", "vote AS volume", "1 AS links"), by=["label"]),
+        ["label"],
+        load="links",
+        total=F.expr("coalesce(sum(double(volume)), 1)"),
+    )
+    fair_share = _MERGE_SHARE + _MERGE_RESOLUTION * F.col("volume_target") / volumes.stored.metrics["total"]
+    moves = (
+        volumes.join(volumes.join(between), "target")
+        .where("array(volume_target, target) > array(volume, label)")
+        .where(F.col("vote") >= fair_share * F.col("volume"))
+        .groupBy("label")
+        .agg(F.expr("max(struct(vote, target)).target AS target"))
+    )
+    moved = LookupTable(moves, ["label"]).join(labels.rows, how="left")
+    return moved.selectExpr("vertex", "coalesce(target, label) AS label")

@@ -12,7 +12,7 @@ import itertools
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trigraph.graph import Graph
+from trigraph.graph import Graph, both_directions
 from trigraph.operators._blocks import label_components, map_blocks
 from trigraph.operators.clustering import vertex_triangles
 from trigraph.plans.limits import FINISH_LINKS
@@ -59,7 +59,10 @@ def component_triangle_counts(graph: Graph) -> DataFrame:
 
 def _choose_merges(links: DataFrame, step: int) -> LookupTable:
     """For each ``vertex``, the ``label`` that it merges into: itself or a neighbor."""
-    neighborhoods = Graph(links).arcs.groupBy("vertex")
-    best = neighborhoods.agg(F.expr(f"min_by(neighbor, xxhash64({step}, neighbor)) AS best"), F.expr("count(1) AS degree"))
+    best = (
+        both_directions(links)
+        .groupBy("vertex")
+        .agg(F.expr(f"min_by(neighbor, xxhash64({step}, neighbor)) AS best"), F.expr("count(1) AS degree"))
+    )
     label = f"if(xxhash64({step}, best) < xxhash64({step}, vertex), best, vertex) AS label"
     return LookupTable(best.selectExpr("vertex", label, "degree"), ["vertex"], load="degree")

@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from trigraph.functions.measures import ratio
 from trigraph.graph import Graph
-from trigraph.plans.aggregates import add_up
+from trigraph.plans.aggregates import add_up, count_by
 from trigraph.plans.limits import BROADCAST_ROWS, HOT_KEY_ROWS
-from trigraph.plans.scratch import materialize
+from trigraph.plans.scratch import ScratchTable, materialize
 from trigraph.plans.skew import HotKeys, LookupTable, tiled_self_join
 
 # A neighbor set's signature has this many 64-bit words; each neighbor flips one of the bits.
@@ -28,27 +28,27 @@ def common_neighbors(graph: Graph, pairs: DataFrame, carry: str | None = None) -
     particular order, with the suffixes ``_2`` and ``_3``.
     """
     ends = ["if(degree_u <= degree_v, u, v) AS vertex", "if(degree_u <= degree_v, v, u) AS far"]
-    seeds = materialize(pairs.selectExpr("*", *ends), steps=F.expr("sum(least(degree_u, degree_v))"))
+    seeds = materialize(pairs.selectExpr("*", *ends), steps=F.expr("coalesce(sum(least(degree_u, degree_v)), 0)"))
     broadcast_rows = BROADCAST_ROWS.of(pairs)
 
     def carried(side: int) -> list[str]:
         return [f"{carry} AS {carry}_{side}"] if carry else []
 
-    arcs = graph.arcs.selectExpr(*graph.by, "vertex", "neighbor AS w", *carried(2))
-    if seeds.count <= broadcast_rows:
-        steps = arcs.join(F.broadcast(seeds.rows), [*graph.by, "vertex"])
-    else:
-        steps = _walk_by_shuffle(arcs, seeds.rows, [*graph.by, "vertex"])
-    steps = steps.where("w != far").selectExpr("*", "least(w, far) AS low", "greatest(w, far) AS high")
+    def walk(start: ScratchTable) -> DataFrame:
+        arcs, key = graph.arcs.selectExpr(*graph.by, "vertex", "neighbor AS w", *carried(2)), [*graph.by, "vertex"]
+        few = start.count <= broadcast_rows
+        steps = arcs.join(F.broadcast(start.rows), key) if few else _walk_by_shuffle(arcs, start.rows, key)
+        return steps.where("w != far").selectExpr("*", "least(w, far) AS low", "greatest(w, far) AS high")
 
     closing = graph.edges.selectExpr(*graph.by, "u AS low", "v AS high", *carried(3))
     edge = [*graph.by, "low", "high"]
-    if (seeds.metrics["steps"] or 0) <= broadcast_rows:
-        closed = closing.join(F.broadcast(steps), edge)
+    if seeds.metrics["steps"] <= broadcast_rows:
+        closed = closing.join(F.broadcast(walk(seeds)), edge)
     else:
-        # Many pairs of a leaf and a hub can ask for the same edge between two hubs.
-        steps = materialize(steps).rows
-        closed = HotKeys.from_sample(steps, edge).join(steps, closing, edge)
+        # Many pairs of a leaf and a hub can ask for the same edge between two hubs, but each only once.
+        crowded = seeds.count > HOT_KEY_ROWS.of(pairs)
+        hot = HotKeys.from_sample(seeds.rows, edge, lambda sample: walk(materialize(sample))) if crowded else HotKeys()
+        closed = hot.join(walk(seeds), closing, edge)
     return closed.drop("vertex", "far", "low", "high")
 
 
@@ -127,7 +127,7 @@ def triadic_closure_candidates(graph: Graph, min_common: int = 5, min_jaccard: f
     )
     candidates = proposed.distinct().join(graph.edges, ["u", "v"], "left_anti")
 
-    shared = common_neighbors(graph, candidates).groupBy(*candidates.columns).agg(F.expr("count(1) AS common_neighbors"))
+    shared = count_by(common_neighbors(graph, candidates), candidates.columns, "common_neighbors")
     union = "degree_u + degree_v - common_neighbors"
     verified = shared.where(suffices("common_neighbors", union))
     return verified.selectExpr("u", "v", "common_neighbors", f"common_neighbors / ({union}) AS jaccard")
@@ -146,8 +146,8 @@ def _neighbors_with_room(graph: Graph, min_degree: int) -> DataFrame:
     ]
     profiles = graph.arcs.groupBy("vertex").agg(F.expr("count(1) AS degree"), *words)
     profiles = LookupTable(profiles, ["vertex"], load="degree")
-    arcs = profiles.view(lambda rows: rows.where(F.col("degree") >= min_degree)).join(graph.arcs)
-    arcs = profiles.view(lambda rows: rows.select("vertex", "degree")).join(arcs, "neighbor")
+    arcs = profiles.view(lambda rows: rows.select("vertex", "degree")).join(graph.arcs, "neighbor")
+    arcs = profiles.view(lambda rows: rows.where(F.col("degree") >= min_degree)).join(arcs)
 
     part = F.expr(f"pmod(hash(neighbor), ceil(degree / {HOT_KEY_ROWS.of(arcs)}))")
     rarest_first = Window.partitionBy("vertex", part).orderBy("degree_neighbor", "neighbor")

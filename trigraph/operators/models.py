@@ -14,7 +14,7 @@ from trigraph.functions.measures import clustering_coefficient
 from trigraph.graph import Graph
 from trigraph.operators.clustering import local_clustering, vertex_triangles
 from trigraph.operators.links import with_pair_scores
-from trigraph.plans.aggregates import with_offsets
+from trigraph.plans.aggregates import count_by, with_offsets
 from trigraph.plans.scratch import materialize
 from trigraph.plans.skew import LookupTable
 
@@ -39,8 +39,11 @@ def spam_scores(graph: Graph, reviews: DataFrame) -> DataFrame:
     graph.require_single()
     graph = graph.stored()
     profiles = LookupTable(local_clustering(graph), ["vertex"], load="degree")
-    surroundings = profiles.join(graph.arcs, "neighbor").groupBy("vertex")
-    surroundings = surroundings.agg(F.expr("avg(ln(degree_neighbor)) AS near_degree"), F.expr("avg(clustering_neighbor) AS near_clustering"))
+    surroundings = (
+        profiles.join(graph.arcs, "neighbor")
+        .groupBy("vertex")
+        .agg(F.expr("avg(ln(degree_neighbor)) AS near_degree"), F.expr("avg(clustering_neighbor) AS near_clustering"))
+    )
     examples = profiles.rows.join(surroundings, "vertex").join(spam_verdicts(reviews), "vertex", "left")
 
     own = [F.log("degree"), F.log1p("triangles"), F.col("clustering")]
@@ -93,8 +96,7 @@ def vertex_roles(graph: Graph, num_roles: int = 5, tolerance: float = 0.005) ->
     graph.require_single()
     vertices = materialize(vertex_triangles(graph))
     axes = dict(zip(_ROLE_AXES, (F.log("degree"), F.log1p("triangles"), clustering_coefficient("triangles", "degree"))))
-    points = vertices.rows.groupBy("degree", "triangles").agg(F.expr("count(1) AS weight")).withColumns(axes)
-    points = materialize(points).rows
+    points = materialize(count_by(vertices.rows, ["degree", "triangles"], "weight").withColumns(axes)).rows
 
     centers, _ = _role_means(_equal_slices(points, vertices.count, num_roles).withColumn("moved", F.lit(False)))
     role = F.lit(-1)

@@ -1,46 +1,29 @@
-"""Dense parts of a graph, found by peeling away the weakly backed: cores, trusses and rings.
-
-Cores and trusses are one problem. *Items* (vertices, or edges) are backed by the *groups* that
-they belong to (edges, or triangles). An item's *level* is the largest ``k`` for which it survives
-when items with fewer than ``k`` intact groups are removed again and again.
-
-Levels start at the number of groups and only fall: an item keeps level ``k`` while ``k`` of its
-groups have all members at ``k`` or above (Sariyuce, Seshadhri and Pinar, 2018). A fall mostly
-drags down items of about the same level, so those are sent to the same bounded block, where the
-whole chain reaction plays out within one pass instead of taking one pass per link.
-"""
+"""Dense parts of a graph, found by peeling away the weakly backed: cores, trusses and rings."""
 
 from __future__ import annotations
 
-import itertools
-import math
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trigraph.graph import Graph
-from trigraph.operators._blocks import map_blocks, settle_levels
+from trigraph.operators._levels import peeling_levels
 from trigraph.operators.triangles import CORNERS, numbered_triangles, triangle_corners, triangles
-from trigraph.plans.limits import HOT_KEY_ROWS, TASK_ROWS
+from trigraph.plans.aggregates import count_by
 from trigraph.plans.scratch import materialize
-from trigraph.plans.skew import LookupTable, shuffled
-
-# Bands of levels are an octave wide. Shifting them by an irrational fraction in every pass keeps
-# any two neighboring levels from being separated for long.
-_BAND_SHIFT = (math.sqrt(5) - 1) / 2
+from trigraph.plans.skew import LookupTable
 
 
 def core_numbers(graph: Graph) -> DataFrame:
     """Give every ``vertex`` its ``degree`` and ``core``: the largest ``k`` whose k-core contains it."""
     graph.require_single()
-    levels = _levels(graph.stored().edges.select("u", "v"))
+    levels = peeling_levels(graph.stored().edges.select("u", "v"))
     return levels.rows.selectExpr("item AS vertex", "size AS degree", "int(level) AS core")
 
 
 def truss_numbers(graph: Graph) -> DataFrame:
     """Give every edge its ``truss``: the largest ``k`` whose k-truss contains it, at least 2."""
     edges, found = numbered_triangles(graph)
-    levels = _levels(found).rows.selectExpr("item AS edge", "level")
+    levels = peeling_levels(found).rows.selectExpr("item AS edge", "level")
     return edges.join(levels, "edge", "left").selectExpr("u", "v", "int(coalesce(level, 0) + 2) AS truss")
 
 
@@ -49,7 +32,7 @@ def k_truss(graph: Graph, k: int) -> DataFrame:
     if k < 3:
         raise ValueError(f"k must be at least 3, got {k}")
     edges, found = numbered_triangles(graph)
-    members = _levels(found, floor=k - 2).view(lambda rows: rows.where("level > 0").select("item"))
+    members = peeling_levels(found, floor=k - 2).view(lambda rows: rows.where("level > 0").select("item"))
     inside = members.join_each(found, found.columns, "left_semi")
     support = inside.select(F.explode(F.array(*found.columns)).alias("edge")).groupBy("edge").count()
     return edges.join(support, "edge").selectExpr("u", "v", "count AS support")
@@ -68,7 +51,7 @@ def densest_subgraph(graph: Graph, slack: float = 0.1) -> DataFrame:
     remaining = materialize(triangles(graph))
     best, best_mean = None, 0.0
     while best is None or remaining.count:
-        counts = triangle_corners(remaining.rows).groupBy("vertex").agg(F.expr("count(1) AS triangles"))
+        counts = count_by(triangle_corners(remaining.rows), ["vertex"], "triangles")
         members = LookupTable(counts, ["vertex"], load="triangles", mean=F.expr("coalesce(avg(triangles), 0)"))
         if members.stored.metrics["mean"] >= best_mean:
             best, best_mean = members, members.stored.metrics["mean"]
@@ -76,89 +59,3 @@ def densest_subgraph(graph: Graph, slack: float = 0.1) -> DataFrame:
         previous, remaining = remaining, materialize(keepers.join_each(remaining.rows, CORNERS, "left_semi"))
         previous.discard()
     return best.rows
-
-
-def _levels(groups: DataFrame, floor: int = 0) -> LookupTable:
-    """The ``size`` and ``level`` of every ``item`` in ``groups``, a stored table of member columns.
-
-    With a ``floor`` the only question is who reaches it: the others get level 0, and the passes
-    end as soon as that is decided.
-    """
-    partners = [f"partner{index}" for index in range(1, len(groups.columns))]
-    memberships = _memberships(groups, partners)
-
-    def store(rows: DataFrame, level: str, before: str) -> LookupTable:
-        floored = f"if({level} < {floor}, 0, {level})"
-        return LookupTable(
-            rows.selectExpr("item", "size", f"{floored} AS level", f"if({floored} < {before}, {before}, 0) AS fell_from"),
-            ["item"],
-            load="size",
-            highest_fall=F.max("fell_from"),
-            knocked_out=F.expr("count_if(fell_from > 0 AND level = 0)"),
-        )
-
-    # Every item starts as if it had just fallen, so that the first pass looks at all of them.
-    state = store(memberships.groupBy("item").agg(F.expr("count(1) AS size")), "size", "size + 1")
-    for step in itertools.count():
-        work, num_blocks = _assign_blocks(state, memberships, partners, step * _BAND_SHIFT % 1)
-        blocks = _block_rows(state, work, memberships, partners).repartitionById(max(num_blocks, 1), "block")
-        settled = map_blocks(blocks.drop("block"), settle_levels, "item bigint, settled bigint")
-        updated = state.rows.join(shuffled(settled, state.stored.count), "item", "left")
-        previous, state = state, store(updated, "coalesce(settled, level)", "level")
-        previous.stored.discard()
-        work.stored.discard()
-        if not state.stored.metrics["knocked_out" if floor else "highest_fall"]:
-            return state
-
-
-def _memberships(groups: DataFrame, partners: list[str]) -> DataFrame:
-    """Each group once per member: that ``item`` and its partners."""
-    members = groups.columns
-    rotations = [members[index:] + members[:index] for index in range(len(members))]
-    rows = [F.struct(*(F.col(old).alias(new) for old, new in zip(turn, ["item", *partners]))) for turn in rotations]
-    return groups.select(F.inline(F.array(*rows)))
-
-
-def _assign_blocks(state: LookupTable, memberships: DataFrame, partners: list[str], shift: float) -> tuple[LookupTable, int]:
-    """Choose the items of the next pass and give each a ``block``; also count the blocks.
-
-    A band of levels that fits one block goes there whole. A larger band is split by hash, and
-    only those of its items take part whose partner has just fallen.
-    """
-    block_rows, hot_rows = TASK_ROWS.of(memberships), HOT_KEY_ROWS.of(memberships)
-    # Items above the highest level that anything fell from have lost no backing.
-    exposed = F.col("level").between(1, state.stored.metrics["highest_fall"] or 0)
-    band = F.floor(F.log2("level") + shift)
-    loads = state.rows.where(exposed).groupBy(band).agg(F.sum(F.least("size", F.lit(hot_rows)))).collect()
-
-    block: Column = F.lit(None).cast("int")
-    num_blocks, split_bands = 0, []
-    for number, load in sorted(loads):
-        blocks = math.ceil(load / block_rows)
-        spread = F.pmod(F.hash("item", F.lit(shift)), F.lit(blocks))
-        block = F.when(band == number, num_blocks + spread).otherwise(block)
-        num_blocks += blocks
-        if blocks > 1:
-            split_bands.append(number)
-
-    columns = ["item", "size", "level", block.alias("block")]
-    if not split_bands:
-        return state.view(lambda rows: rows.where(exposed).select(*columns)), num_blocks
-    shaken = state.view(lambda rows: rows.where("fell_from > 0")).join(memberships, how="left_semi")
-    frontier = shaken.select(F.explode(F.array(*partners)).alias("item"), F.lit(True).alias("shaken")).distinct()
-    chosen = state.rows.where(exposed).join(frontier, "item", "left").where(F.col("shaken") | ~band.isin(split_bands))
-    return LookupTable(chosen.select(*columns), ["item"], load="size"), num_blocks
-
-
-def _block_rows(state: LookupTable, work: LookupTable, memberships: DataFrame, partners: list[str]) -> DataFrame:
-    """The groups of the chosen items, each with the lowest level among its members as ``cap``."""
-    levels = state.view(lambda rows: rows.select("item", "level"))
-    rows = levels.join_each(work.join(memberships), partners)
-    rows = rows.withColumn("cap", F.least("level", *(f"level_{partner}" for partner in partners)))
-    columns = ["block", "item", "cap", *partners]
-    if not state.hot:
-        return rows.selectExpr(*columns, "1L AS weight")
-    # A hub's groups don't fit a block. It gets a histogram of them, and hears of falls a pass later.
-    is_hub = F.col("size") > HOT_KEY_ROWS.of(rows)
-    histograms = rows.where(is_hub).withColumns({partner: F.col("item") for partner in partners}).groupBy(*columns).count()
-    return rows.where(~is_hub).selectExpr(*columns, "1L AS weight").union(histograms)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from trigraph.graph import Graph
 from trigraph.operators.clustering import supported_edges
 from trigraph.operators.triangles import CORNERS, triangle_corners, triangles
-from trigraph.plans.aggregates import add_up
+from trigraph.plans.aggregates import add_up, count_by
 from trigraph.plans.scratch import materialize
 from trigraph.plans.skew import LookupTable
 
@@ -25,13 +25,18 @@ def top_triangle_vertices(graph: Graph, size: int) -> DataFrame:
     graph.require_single()
     found = materialize(triangles(graph))
     most_first = [F.desc("triangles"), F.asc("vertex")]
-    counts = triangle_corners(found.rows).groupBy("vertex").agg(F.expr("count(1) AS triangles"))
-    leaders = counts.orderBy(*most_first).limit(size).withColumn("place", F.row_number().over(Window.orderBy(*most_first)))
+    leaders = (
+        count_by(triangle_corners(found.rows), ["vertex"], "triangles")
+        .orderBy(*most_first)
+        .limit(size)
+        .withColumn("place", F.row_number().over(Window.orderBy(*most_first)))
+    )
     leaders = LookupTable(leaders, ["vertex"], load="triangles")
 
     # A triangle goes with the best-placed of its vertices.
-    removed = leaders.join_each(found.rows, CORNERS, "left").selectExpr("least(place_u, place_v, place_w) AS place", "1 AS removed")
-    report = add_up(leaders.rows, removed.dropna(), by=["place"])
+    placed = leaders.join_each(found.rows, CORNERS, "left")
+    removed = placed.selectExpr("least(place_u, place_v, place_w) AS place", "1 AS removed").dropna()
+    report = add_up(leaders.rows, removed, by=["place"])
     left = F.lit(found.count) - F.sum("removed").over(Window.orderBy("place"))
     return report.select("place", "vertex", "triangles", left.alias("triangles_left"))
 
@@ -46,14 +51,17 @@ def triangle_pagerank(graph: Graph, iterations: int = 20, damping: float = 0.85)
     arcs = supported_edges(graph).stored().arcs
     totals = add_up(arcs.selectExpr("vertex", "1 AS degree", "support AS strength"), by=["vertex"])
     vertices = LookupTable(totals, ["vertex"], load="degree")
-    shares = vertices.hot.scatter(vertices.join(arcs), ["vertex"], "slice")
-    lists = shares.groupBy("vertex", "slice").agg(F.expr("collect_list(struct(neighbor, support / strength AS share)) AS ties"))
+    lists = (
+        vertices.hot.scatter(vertices.join(arcs), ["vertex"], "slice")
+        .groupBy("vertex", "slice")
+        .agg(F.expr("collect_list(struct(neighbor, support / strength AS share)) AS ties"))
+    )
     lists = materialize(lists).rows.drop("slice")
 
-    even_share = 1 / max(vertices.stored.count, 1)
+    even_share = 1 / max(vertices.size, 1)
     scores, written = vertices.rows.select("vertex", F.lit(even_share).alias("score")), None
     for iteration in range(1, iterations + 1):
-        sent = vertices.hot.join(lists, scores, ["vertex"], size=vertices.stored.count).selectExpr("score", "inline(ties)")
+        sent = vertices.hot.join(lists, scores, ["vertex"], size=vertices.size).selectExpr("score", "inline(ties)")
         received = (1 - damping) * even_share + damping * F.expr("sum(score * share)")
         scores = sent.groupBy(F.col("neighbor").alias("vertex")).agg(received.alias("score"))
         if iteration % _ITERATIONS_PER_WRITE == 0 and iteration < iterations:

@@ -14,7 +14,9 @@ from pyspark.sql import functions as F
 from trigraph.functions.measures import degree_range, ratio, uniform_hash
 from trigraph.graph import Graph
 from trigraph.operators.triangles import triangle_count, triangles
-from trigraph.plans.aggregates import add_up
+from trigraph.plans.aggregates import add_up, count_by
+from trigraph.plans.scratch import materialize
+from trigraph.plans.skew import LookupTable, sized
 from trigraph.sources.tables import write_table
 
 
@@ -56,26 +58,27 @@ def approx_clustering_by_degree(
     graph.require_single()
     draws = math.ceil(math.log(2 / failure_odds) / (2 * error**2))
     graph = graph.stored()
-
-    def with_range(degrees: DataFrame) -> DataFrame:
-        return degrees.where("degree >= 2").withColumn("degree_from", degree_range("degree"))
-
-    # At most 63 rows: one per power of two.
-    ranges = with_range(graph.degrees.rows).groupBy("degree_from").agg(F.expr("count(1) AS vertices"))
-
-    def pick_centers(degrees: DataFrame) -> DataFrame:
-        sized = with_range(degrees).join(F.broadcast(ranges), "degree_from")
-        return sized.where(uniform_hash(seed, "vertex") * F.col("vertices") <= draws)
+    candidates = graph.degrees.rows.where("degree >= 2").withColumn("degree_from", degree_range("degree"))
+    ranges = LookupTable(count_by(candidates, ["degree_from"], "vertices"), ["degree_from"], load="vertices")
+    centers = ranges.join(candidates).where(uniform_hash(seed, "vertex") * F.col("vertices") <= draws)
 
     # Pairs drawn from a random subset of the neighbors are still uniform pairs, so a hub
     # contributes a bounded pool instead of its whole list.
-    arcs = graph.degrees.view(pick_centers).join(graph.arcs)
-    pooled = arcs.where(uniform_hash(seed, "vertex", "neighbor") * F.col("degree") <= 4 * draws)
-    pools = pooled.groupBy("degree_from", "vertices", "vertex").agg(F.expr("sort_array(collect_list(neighbor)) AS pool"))
-
-    tested = _draw_wedges(pools, draws, seed).groupBy("degree_from", "u", "v").agg(F.expr("count(1) AS tested"))
-    closed = tested.join(graph.edges, ["u", "v"]).selectExpr("degree_from", "tested AS closed")
-    totals = add_up(ranges, tested.select("degree_from", "tested"), closed, by=["degree_from"])
+    pools = (
+        LookupTable(centers, ["vertex"], load="degree")
+        .join(graph.arcs)
+        .where(uniform_hash(seed, "vertex", "neighbor") * F.col("degree") <= 4 * draws)
+        .groupBy("degree_from", "vertices", "vertex")
+        .agg(F.expr("sort_array(collect_list(neighbor)) AS pool"))
+    )
+    tested = materialize(count_by(_draw_wedges(pools, draws, seed), ["degree_from", "u", "v"], "tested"))
+    closed = graph.edges.join(sized(tested.rows, tested.count), ["u", "v"])
+    totals = add_up(
+        ranges.rows,
+        tested.rows.select("degree_from", "tested"),
+        closed.selectExpr("degree_from", "tested AS closed"),
+        by=["degree_from"],
+    )
     return totals.select("degree_from", "vertices", ratio("closed", "tested").alias("mean_clustering"))
 
 

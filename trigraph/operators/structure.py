@@ -50,7 +50,9 @@ def approx_graph_size(edges: DataFrame) -> DataFrame:
         return F.theta_sketch_estimate(F.theta_sketch_agg(column, _SKETCH_LOG_SIZE))
 
     return hashed.selectExpr(f"inline(array({first}, {second}))").agg(
-        F.expr("coalesce(sum(row), 0) AS num_edges"), distinct("vertex").alias("vertices"), distinct("edge").alias("edges")
+        F.expr("coalesce(sum(row), 0) AS num_edges"),
+        distinct("vertex").alias("vertices"),
+        distinct("edge").alias("edges"),
     )
 
 

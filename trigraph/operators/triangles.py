@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from trigraph.functions.measures import sorted_triple
 from trigraph.graph import Graph
-from trigraph.plans.aggregates import add_up
+from trigraph.plans.aggregates import add_up, count_by
 from trigraph.plans.scratch import materialize
 from trigraph.plans.skew import shuffled
 
@@ -42,7 +42,7 @@ def triangles(graph: Graph, carry: str | None = None) -> DataFrame:
 
 def triangle_count(graph: Graph) -> DataFrame:
     """Count the ``triangles`` exactly: one row, or one per graph of ``graph.by`` that has any."""
-    return triangles(graph).groupBy(*graph.by).agg(F.expr("count(1) AS triangles"))
+    return count_by(triangles(graph), graph.by, "triangles")
 
 
 def triangle_fans(graph: Graph) -> DataFrame:

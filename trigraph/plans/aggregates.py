@@ -14,6 +14,11 @@ def stack(*frames: DataFrame) -> DataFrame:
     return reduce(lambda top, bottom: top.unionByName(bottom, allowMissingColumns=True), frames)
 
 
+def count_by(rows: DataFrame, by: Sequence[Column | str], name: str) -> DataFrame:
+    """Count the rows per value of ``by``, as the column ``name``."""
+    return rows.groupBy(*by).agg(F.expr(f"count(1) AS {name}"))
+
+
 def add_up(*frames: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Sum every column of ``frames`` per value of ``by``; a column without values gives 0.
 

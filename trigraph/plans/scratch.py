@@ -10,7 +10,7 @@ import tempfile
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from contextvars import ContextVar
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from typing import Any
 from uuid import uuid4
 
@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from trigraph.filesystem import hadoop_path
 
 _application_folders: dict[tuple[str, str], str] = {}
-_scope: ContextVar[list[ScratchTable] | None] = ContextVar("scratch_scope", default=None)
+_scope: ContextVar[ScratchScope | None] = ContextVar("scratch_scope", default=None)
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -76,19 +76,33 @@ def materialize(frame: DataFrame, **metrics: Column) -> ScratchTable:
     frame.observe(observation, F.expr("count(1) AS _count"), *aggregates).write.parquet(path)
     observed = observation.get
     table = ScratchTable(spark.read.schema(frame.schema).parquet(path), observed["_count"], observed, path)
-    if (owned := _scope.get()) is not None:
-        owned.append(table)
+    if scope := _scope.get():
+        scope.tables.append(table)
     return table
 
 
+@dataclass
+class ScratchScope:
+    """The tables that a :func:`scratch_scope` will discard."""
+
+    outer: ScratchScope | None
+    tables: list[ScratchTable] = field(default_factory=list)
+
+    def keep(self, table: ScratchTable) -> None:
+        """Let a table outlive this scope, as if it had been made outside."""
+        self.tables.remove(table)
+        if self.outer:
+            self.outer.tables.append(table)
+
+
 @contextmanager
-def scratch_scope() -> Iterator[None]:
-    """Discard the tables materialized inside the block, so that endless jobs don't pile them up."""
-    owned: list[ScratchTable] = []
-    token = _scope.set(owned)
+def scratch_scope() -> Iterator[ScratchScope]:
+    """Discard the tables materialized inside the block, so that long jobs don't pile them up."""
+    scope = ScratchScope(_scope.get())
+    token = _scope.set(scope)
     try:
-        yield
+        yield scope
     finally:
         _scope.reset(token)
-        for table in owned:
+        for table in scope.tables:
             table.discard()

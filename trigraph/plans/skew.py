@@ -21,8 +21,8 @@ from trigraph.plans.scratch import ScratchTable, materialize
 # A key outside the hottest 2,000 holds under 0.05% of the rows. It is joined without a salt.
 MAX_HOT_KEYS = 2_000
 MAX_PIECES = 100_000
-# Sampled rows expected of a key that is just hot: enough to size it to within about a tenth.
-_SAMPLED_ROWS_PER_HOT_KEY = 200
+# A key that is expected this often in a sample is sized to within about a fifth, and never missed.
+_SAMPLED_ROWS_PER_KEY = 30
 # Comparing two rows inside a join costs about a hundredth of shuffling one.
 _COMPARISONS_PER_ROW = 100
 
@@ -38,6 +38,23 @@ def shuffled(table: DataFrame, size: int | None) -> DataFrame:
     return table.hint("shuffle_hash" if fits else "merge")
 
 
+def sized(table: DataFrame, size: int) -> DataFrame:
+    """Mark the smaller side of a join without hot keys: broadcast if ``size`` allows, else shuffled."""
+    return F.broadcast(table) if size <= BROADCAST_ROWS.of(table) else shuffled(table, size)
+
+
+def rough_sizes(
+    rows: DataFrame, key: Sequence[str], above: float, expand: Callable[[DataFrame], DataFrame] | None = None
+) -> DataFrame:
+    """Estimate each key's ``size`` from a sample that is just large enough for sizes ``above`` a bound.
+
+    With ``expand``, the sizes are those in the table that it turns ``rows`` into.
+    """
+    fraction = min(1.0, _SAMPLED_ROWS_PER_KEY / above)
+    sample = rows.sample(fraction, seed=0)
+    return (expand(sample) if expand else sample).groupBy(*key).agg((F.count("*") / fraction).alias("size"))
+
+
 @dataclass(frozen=True)
 class HotKeys:
     """The number of pieces to split each hot key into, by the key's 64-bit hash."""
@@ -53,11 +70,11 @@ class HotKeys:
         return cls({code: min(math.ceil(rows / piece_rows), MAX_PIECES) for code, rows in hottest})
 
     @classmethod
-    def from_sample(cls, rows: DataFrame, key: Sequence[str]) -> HotKeys:
-        """Find the hot keys of ``rows`` by counting a small sample."""
-        fraction = min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / HOT_KEY_ROWS.of(rows))
-        counts = rows.select(*key).sample(fraction, seed=0).groupBy(*key).count()
-        return cls.from_counts(counts, key, F.col("count") / fraction)
+    def from_sample(
+        cls, rows: DataFrame, key: Sequence[str], expand: Callable[[DataFrame], DataFrame] | None = None
+    ) -> HotKeys:
+        """Find the hot keys of ``rows``, or of what ``expand`` turns them into, from a small sample."""
+        return cls.from_counts(rough_sizes(rows, key, HOT_KEY_ROWS.of(rows), expand), key, F.col("size"))
 
     def __bool__(self) -> bool:
         return bool(self.pieces)
@@ -112,9 +129,14 @@ class LookupTable:
         self.key = tuple(key)
         self.stored = materialize(frame, **metrics)
         self.rows = self.stored.rows
-        self.fits_broadcast = self.stored.count <= BROADCAST_ROWS.of(frame)
+        self.size = self.stored.count
         self._load = load
 
+    @property
+    def fits_broadcast(self) -> bool:
+        """Whether joins send the table to every executor instead of shuffling the other side."""
+        return self.size <= BROADCAST_ROWS.of(self.rows)
+
     @cached_property
     def hot(self) -> HotKeys:
         """The keys whose ``load`` is too much for one task."""
@@ -122,10 +144,14 @@ class LookupTable:
             return HotKeys()
         return HotKeys.from_counts(self.stored.rows, self.key, F.col(self._load))
 
-    def view(self, narrow: Callable[[DataFrame], DataFrame]) -> LookupTable:
-        """Filter or project the table without storing it again. ``narrow`` must not add rows."""
+    def view(self, narrow: Callable[[DataFrame], DataFrame], size: int | None = None) -> LookupTable:
+        """Filter or project the table without storing it again. ``narrow`` must not add rows.
+
+        ``size`` is the number of rows that are left, if it has been counted.
+        """
         narrowed = copy.copy(self)
         narrowed.rows = narrow(self.rows)
+        narrowed.size = self.size if size is None else size
         return narrowed
 
     def join(
@@ -148,7 +174,7 @@ class LookupTable:
             return rows.join(F.broadcast(table), key, how)
         if hot is None:
             hot = self.hot if self._load else HotKeys.from_sample(rows, key)
-        return hot.join(rows, table, key, how, size=self.stored.count)
+        return hot.join(rows, table, key, how, size=self.size)
 
     def join_each(
         self,
@@ -169,8 +195,8 @@ def tiled_self_join(table: ScratchTable, key: str, condition: Column) -> DataFra
     The two sides' columns have the suffixes ``_1`` and ``_2``.
     """
     rows = table.rows
-    sizes = rows.groupBy(key).count()
-    large = HotKeys.from_counts(sizes, [key], F.pow("count", 2) / _COMPARISONS_PER_ROW)
+    sizes = rough_sizes(rows, [key], above=math.sqrt(HOT_KEY_ROWS.of(rows) * _COMPARISONS_PER_ROW))
+    large = HotKeys.from_counts(sizes, [key], F.pow("size", 2) / _COMPARISONS_PER_ROW)
     first, second = (
         rows.withColumnsRenamed({name: f"{name}_{side}" for name in rows.columns if name != key})
         for side in (1, 2)

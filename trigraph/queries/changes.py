@@ -29,7 +29,8 @@ WITH {CHANGE_LOG_CTES},
 either AS (SELECT *, 'created' AS status FROM final_tri UNION ALL SELECT *, 'destroyed' FROM base_tri),
 other AS (SELECT u AS x, v AS y, 'created' AS status FROM base UNION ALL SELECT u, v, 'destroyed' FROM final),
 sides AS (SELECT *, unnest([u, u, v]) AS x, unnest([v, w, w]) AS y FROM either)
-SELECT u, v, w, status, count(*)::INTEGER AS changed_edges FROM sides ANTI JOIN other USING (x, y, status) GROUP BY ALL"""
+SELECT u, v, w, status, count(*)::INTEGER AS changed_edges
+FROM sides ANTI JOIN other USING (x, y, status) GROUP BY ALL"""
 
 
 def triangle_count_by_day(spark: SparkSession, data_dir: str) -> DataFrame:

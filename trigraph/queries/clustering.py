@@ -131,7 +131,8 @@ sized AS (
     SELECT pair_id, src, dst, coalesce(x.degree, 0) AS m, coalesce(y.degree, 0) AS n
     FROM candidate_pairs LEFT JOIN deg x ON x.vertex = src LEFT JOIN deg y ON y.vertex = dst WHERE src <> dst),
 walked AS MATERIALIZED (
-    SELECT pair_id, if(m <= n, dst, src) AS vertex, neighbor FROM sized JOIN arcs ON arcs.vertex = if(m <= n, src, dst)),
+    SELECT pair_id, if(m <= n, dst, src) AS vertex, neighbor
+    FROM sized JOIN arcs ON arcs.vertex = if(m <= n, src, dst)),
 shared AS (
     SELECT pair_id, degree FROM walked SEMI JOIN arcs USING (vertex, neighbor) JOIN deg ON deg.vertex = neighbor),
 scored AS (

@@ -137,7 +137,8 @@ SELECT k[1] AS c1, k[2] AS c2, k[3] AS c3, count(*) AS triangles FROM triples GR
 
 def exact_triangle_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sum the triangles over color triples for 1, 4, 17 and 32 colors: smaller shares, same total."""
-    return color_groups.exact_triangle_count(social_graph(spark, data_dir), _with_color_counts(1, 4, 17, 32)).drop("run")
+    runs = _with_color_counts(1, 4, 17, 32)
+    return color_groups.exact_triangle_count(social_graph(spark, data_dir), runs).drop("run")
 
 
 EXACT_TRIANGLE_COUNT_SQL = f"""

@@ -1,4 +1,4 @@
-"""Estimates and samples, and the means to judge them."""
+"""Estimates and samples, and how far to trust them."""
 
 from __future__ import annotations
 
@@ -93,7 +93,8 @@ ADAPTIVE_TRIANGLE_ESTIMATE_SQL = f"""
 WITH {SOCIAL_GRAPH_CTES},
 runs AS (SELECT row_number() OVER (ORDER BY coloring_id)::INTEGER AS run, a, b FROM colorings WHERE p = 8191),
 results AS (
-    SELECT run, 64 * count(*) FILTER ({single_color_sql("8")}) AS estimate FROM runs LEFT JOIN tri ON true GROUP BY run),
+    SELECT run, 64 * count(*) FILTER ({single_color_sql("8")}) AS estimate
+    FROM runs LEFT JOIN tri ON true GROUP BY run),
 running AS (
     SELECT *, avg(estimate) OVER so_far AS mean_estimate, stddev_samp(estimate) OVER so_far / sqrt(run) AS std_error
     FROM results WINDOW so_far AS (ORDER BY run)),

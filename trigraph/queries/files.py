@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from trigraph.graph import Graph
 from trigraph.jobs.ingest import ingest_lines
-from trigraph.operators.overlays import merged_triangle_count
+from trigraph.operators.merging import merged_triangle_count
 from trigraph.plans.scratch import scratch_path
 from trigraph.queries.inputs import (
     DATASET_GRAPH_CTES,

@@ -76,7 +76,8 @@ def stream_color_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
 STREAM_COLOR_ESTIMATE_SQL = f"""
 WITH {CHANGE_LOG_CTES}, {STANDARD_RUNS_CTE},
 results AS (
-    SELECT run, 16 * count(*) FILTER ({single_color_sql()}) AS estimate FROM runs LEFT JOIN final_tri ON true GROUP BY run)
+    SELECT run, 16 * count(*) FILTER ({single_color_sql()}) AS estimate
+    FROM runs LEFT JOIN final_tri ON true GROUP BY run)
 SELECT *, (median(estimate) OVER ())::DOUBLE AS median_estimate FROM results"""
 
 

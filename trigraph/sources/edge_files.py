@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 import re
 from dataclasses import dataclass
 
@@ -14,8 +15,10 @@ from trigraph.graph import Graph
 from trigraph.plans.aggregates import add_up
 from trigraph.plans.skew import LookupTable
 
+_log = logging.getLogger(__name__)
+
 _EXPORT_FOLDER = re.compile(r"export-([0-9]{6})")
-_BYTE_ORDER_MARK = "﻿"
+_BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 _QUOTED_CHARACTERS = 200
 
 
@@ -46,7 +49,10 @@ def line_counts(parsed: DataFrame) -> DataFrame:
 
 def clean_datasets(parsed: DataFrame) -> LookupTable:
     """The datasets without a bad line, with their ``num_edges``."""
-    counts = LookupTable(line_counts(parsed), ["dataset"], load="num_edges")
+    refusals = {"refused": F.expr("count_if(bad_lines > 0)"), "first": F.expr("min(if(bad_lines > 0, dataset, NULL))")}
+    counts = LookupTable(line_counts(parsed), ["dataset"], load="num_edges", **refusals)
+    if counts.stored.metrics["refused"]:
+        _log.warning("refused %(refused)d dataset(s) that hold bad lines, first %(first)r", counts.stored.metrics)
     return counts.view(lambda rows: rows.where("bad_lines = 0").drop("bad_lines"))
 
 

@@ -56,7 +56,7 @@ class FixedMemoryStream(StreamJob):
         first_out = {str(budget): F.expr(f"min(if(offset = {budget}, priority, NULL))") for budget in self.budgets}
         ranked = materialize(ranked.select("u", "v", "priority", "offset"), **first_out)
 
-        batch.replace(self.SAMPLE, ranked.rows.where(F.col("offset") < largest).selectExpr("u", "v", "offset + 1 AS rank"))
+        batch.replace(self.SAMPLE, ranked.rows.selectExpr("u", "v", "offset + 1 AS rank").where(f"rank <= {largest}"))
         lowered = {budget: min(before, ranked.metrics[str(budget)] or 1.0) for budget, before in thresholds.items()}
         self._write_estimates(batch, lowered, stored_edges=ranked.count)
 
@@ -71,7 +71,9 @@ class FixedMemoryStream(StreamJob):
         counts = [parameter_rows(self.store.spark, budgets).withColumn("triangles", F.lit(0))]
         if stored_edges:
             found = triangles(Graph(batch.read(self.SAMPLE)), carry="rank").select("*", F.inline(budgets))
-            counts.append(found.where("greatest(rank_1, rank_2, rank_3) <= budget").selectExpr("budget", "threshold", "1 AS triangles"))
-        totals = add_up(*counts, by=["budget", "threshold"])
-        scaled = totals.selectExpr("*", f"least(budget, {stored_edges}) AS stored_edges", "triangles / pow(threshold, 3) AS estimate")
-        batch.replace(self.ESTIMATES, scaled)
+            affordable = found.where("greatest(rank_1, rank_2, rank_3) <= budget")
+            counts.append(affordable.selectExpr("budget", "threshold", "1 AS triangles"))
+        estimates = add_up(*counts, by=["budget", "threshold"]).selectExpr(
+            "*", f"least(budget, {stored_edges}) AS stored_edges", "triangles / pow(threshold, 3) AS estimate"
+        )
+        batch.replace(self.ESTIMATES, estimates)

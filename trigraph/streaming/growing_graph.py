@@ -50,9 +50,9 @@ class NewTriangleStream(StreamJob):
     def update(self, batch: Batch, rows: DataFrame) -> None:
         additions = valid_additions(rows)
         earliest = additions.groupBy("u", "v").agg(F.expr("min(changed_at) AS added_at"))
-        known = self.store.read(self.EDGES, matching=additions.select("u", "v")).withColumnRenamed("added_at", "known_at")
-        news = earliest.join(known, ["u", "v"], "left").where("known_at IS NULL OR added_at < known_at")
-        news = batch.write(self.EDGES, news)
+        known = self.store.read(self.EDGES, matching=additions.select("u", "v"))
+        compared = earliest.join(known.withColumnRenamed("added_at", "known_at"), ["u", "v"], "left")
+        news = batch.write(self.EDGES, compared.where("known_at IS NULL OR added_at < known_at"))
 
         found = triangles_through(Graph(batch.read(self.EDGES)), news, carry="added_at")
         times = "added_at, added_at_2, added_at_3"
@@ -75,7 +75,9 @@ class DailyTriangleStream(StreamJob):
         "late_changes",
         "change_id bigint, window_date date, u bigint, v bigint, changed_at timestamp_ntz, arrived_at timestamp_ntz",
     )
-    COUNTS = Table("counts", "window_date date, edges bigint, triangles bigint, late_changes bigint", key=("window_date",))
+    COUNTS = Table(
+        "counts", "window_date date, edges bigint, triangles bigint, late_changes bigint", key=("window_date",)
+    )
 
     def __init__(self, store: TableStore, allowed_delay: timedelta = timedelta(hours=24)):
         super().__init__(store)
@@ -93,7 +95,8 @@ class DailyTriangleStream(StreamJob):
         open_days = self.store.read(self.EDGES).where(F.col("window_date") >= F.lit(first_day))
         growth = _grow(batch, self.EDGES, open_days, Graph(on_time, ("window_date",), repeats=True))
         before = self.store.read(self.COUNTS, matching=additions.select("window_date"))
-        batch.write(self.COUNTS, add_up(before, growth, late.selectExpr("window_date", "1 AS late_changes"), by=["window_date"]))
+        set_aside = late.selectExpr("window_date", "1 AS late_changes")
+        batch.write(self.COUNTS, add_up(before, growth, set_aside, by=["window_date"]))
 
     def result(self) -> DataFrame:
         return self.store.read(self.COUNTS)

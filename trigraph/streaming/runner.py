@@ -47,7 +47,8 @@ class StreamJob(ABC):
     def start(self, stream: DataFrame, **trigger) -> StreamingQuery:
         """Start or resume. ``trigger`` is as for ``DataStreamWriter.trigger``."""
         self.store.run_once("base", self.initialize)
-        writer = stream.writeStream.foreachBatch(self.apply).option("checkpointLocation", f"{self.store.root}/checkpoint")
+        checkpoint = f"{self.store.root}/checkpoint"
+        writer = stream.writeStream.foreachBatch(self.apply).option("checkpointLocation", checkpoint)
         return (writer.trigger(**trigger) if trigger else writer).start()
 
     def catch_up(self, stream: DataFrame) -> DataFrame:
