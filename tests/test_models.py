@@ -70,6 +70,12 @@ def test_roles_are_tighter_than_slices_by_degree(spark, larger_dir, larger_truth
     assert len({(degree, count, role[x]) for degree, count, x in profiles}) == len({row[:2] for row in profiles})
 
 
+def test_a_mass_of_leaves_does_not_use_up_the_roles(spark):
+    cliques = [edge for size in (3, 6, 20) for edge in clique(range(100 * size, 101 * size))]
+    roles = models.vertex_roles(graph_of(spark, [*cliques, *((0, -leaf) for leaf in range(1, 500))]))
+    assert sorted(size for _, size in rows_of(roles.groupBy("role").count())) == [1, 3, 6, 20, 499]
+
+
 def test_a_regular_graph_has_one_role_and_a_flat_fit(spark):
     graph = graph_of(spark, clique(range(4)) + clique(range(4, 8)))
     assert {role for _, role in rows_of(models.vertex_roles(graph))} == {0}

@@ -92,6 +92,14 @@ def test_salted_search_carries_each_side_s_attribute(tight_limits, tangled, tang
     assert found == [(t, sorted(f"{u}-{v}" for u, v in combinations(t, 2))) for t in sorted(tangled_truth.triangles)]
 
 
+def test_a_dense_graph_sends_only_the_ends_of_its_lists(spark):
+    edges = [(u, v) for u, v in clique(range(150)) if (u * v + u) % 11 > u % 3] + [(-1, 3), (-1, 4), (-2, 4)]
+    graph, truth = graph_of(spark, edges), SmallGraph(edges)
+    assert graph.sketch.dense
+    assert rows_of(triangle_count(graph)) == [(len(truth.triangles),)]
+    assert rows_of(vertex_triangles(graph)) == sorted((x, n, truth.triangles_at[x]) for x, n in truth.degree.items())
+
+
 def test_salted_counts_per_vertex_and_edge(tight_limits, tangled, tangled_truth):
     per_vertex = [(x, degree, tangled_truth.triangles_at[x]) for x, degree in tangled_truth.degree.items()]
     assert rows_of(vertex_triangles(tangled)) == sorted(per_vertex)

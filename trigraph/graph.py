@@ -15,10 +15,10 @@ from trigraph.plans.aggregates import count_by
 from trigraph.plans.scratch import materialize
 from trigraph.plans.skew import HotKeys, LookupTable
 
-# The degree sketch counts one edge in 16 and lists the vertices that it meets at least 4 times.
+# The degree sketch counts one edge in 16 and lists the vertices that seem to have 64 or more.
 # A vertex with 512 neighbors escapes it less than once in ten billion times.
 _SKETCH_STRIDE = 16
-_SKETCH_MIN_HITS = 4
+_HEAVY_DEGREE = 64
 
 
 def both_directions(pairs: DataFrame) -> DataFrame:
@@ -37,20 +37,24 @@ class DegreeSketch:
     Attributes:
         heavy: A rough degree, ``weight``, for each ``vertex`` that has many edges.
         pairs: The rough number of pairs.
+        dense: Whether most edges join two heavy vertices.
     """
 
     heavy: LookupTable
     pairs: int
+    dense: bool
 
     @classmethod
     def of(cls, pairs: DataFrame) -> DegreeSketch:
         """Scan the rows ``u, v`` once and store the sketch."""
         sample = pairs.where(f"pmod(xxhash64(u, v), {_SKETCH_STRIDE}) = 0")
         hits = sample.selectExpr("explode(array(u, v)) AS vertex").groupBy("vertex").count()
-        seen = Observation()
-        frequent = hits.observe(seen, F.expr("sum(count) AS ends")).where(f"count >= {_SKETCH_MIN_HITS}")
-        heavy = LookupTable(frequent.selectExpr("vertex", f"count * {_SKETCH_STRIDE} AS weight"), ["vertex"], "weight")
-        return cls(heavy, (seen.get["ends"] or 0) * _SKETCH_STRIDE // 2)
+        weights = hits.selectExpr("vertex", f"count * {_SKETCH_STRIDE} AS weight")
+        seen, ends = Observation(), F.expr("coalesce(sum(weight), 0)")
+        frequent = weights.observe(seen, ends.alias("ends")).where(f"weight >= {_HEAVY_DEGREE}")
+        heavy = LookupTable(frequent, ["vertex"], load="weight", ends=ends)
+        all_ends = seen.get["ends"]
+        return cls(heavy, pairs=all_ends // 2, dense=heavy.stored.metrics["ends"] > 0.75 * all_ends)
 
 
 @dataclass(frozen=True, eq=False)

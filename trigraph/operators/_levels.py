@@ -6,9 +6,9 @@ groups are removed again and again.
 
 Levels start at the number of groups and only fall: an item keeps level ``k`` while ``k`` of its
 groups have all members at ``k`` or above (Sariyuce, Seshadhri and Pinar, 2018). A fall mostly drags
-down items of about the same level, so a band of levels is sent to one bounded block, where the whole
-chain reaction plays out within a pass. Bands that outgrow a block are split by hash. That takes more
-passes, so the later ones look only at the surroundings of the items that have just fallen.
+down items of about the same level, so neighboring levels share one bounded block, where the whole
+chain reaction plays out within a pass. A level that outgrows a block is split by hash. That takes
+more passes, so the later ones look only at the surroundings of the items that have just fallen.
 """
 
 from __future__ import annotations
@@ -16,18 +16,20 @@ from __future__ import annotations
 import itertools
 import math
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from trigraph.functions.literals import struct_array
 from trigraph.operators._blocks import map_blocks, settle_levels
 from trigraph.plans.aggregates import count_by
 from trigraph.plans.limits import HOT_KEY_ROWS, TASK_ROWS
 from trigraph.plans.scratch import materialize, scratch_scope
 from trigraph.plans.skew import LookupTable, sized
 
-# Bands are an octave wide. Shifting them by an irrational fraction in every pass keeps any two
-# neighboring levels from being separated for long.
-_BAND_SHIFT = (math.sqrt(5) - 1) / 2
+# Levels are sized in narrow bands, of which there are at most about 500. Bands of one octave share
+# a block if they fit; the octaves start elsewhere in each pass, so no two levels stay apart for long.
+_BANDS_PER_OCTAVE = 8
+_OCTAVE_SHIFT = 5
 
 
 def peeling_levels(groups: DataFrame, floor: int = 0) -> LookupTable:
@@ -69,30 +71,43 @@ def _settle(state: LookupTable, groups: DataFrame, step: int) -> DataFrame:
     """One pass: the rows of ``state``, with a ``settled`` level for those that might have to fall."""
     # Items above the highest level that anything fell from have lost no backing.
     exposed = F.col("level") <= state.stored.metrics["highest_fall"]
-    band = F.when(exposed, F.floor(F.log2("level") + step * _BAND_SHIFT % 1))
+    band = F.when(exposed, F.floor(_BANDS_PER_OCTAVE * F.log2("level")))
     items = state.view(lambda rows: rows.where("level > 0").select("item", "size", "level", band.alias("band")))
-    blocks = _blocks_per_band(items)
+    blocks = _blocks_per_band(items, step)
 
     fallen = state.view(lambda rows: rows.where("fell_from > 0"), size=state.stored.metrics["fallen"])
-    if step and fallen.fits_broadcast and max(blocks.values(), default=0) > 1:
+    if step and fallen.fits_broadcast and any(len(spread) > 1 for spread in blocks.values()):
         items, groups = _surroundings(fallen, items, groups)
-        blocks = _blocks_per_band(items)
+        blocks = _blocks_per_band(items, step)
 
-    rows = _block_rows(items, groups).repartitionById(max(sum(blocks.values()), 1), _block_of(blocks, step))
-    settled = map_blocks(rows.drop("band"), settle_levels, "item bigint, settled bigint")
+    rows = _into_blocks(_block_rows(items, groups), blocks, step)
+    settled = map_blocks(rows, settle_levels, "item bigint, settled bigint")
     return state.rows.join(sized(settled, items.size), "item", "left")
 
 
-def _blocks_per_band(items: LookupTable) -> dict[int, int]:
+def _blocks_per_band(items: LookupTable, step: int) -> dict[int, range]:
+    """The numbers of the blocks that each band goes to."""
+    task_rows = TASK_ROWS.of(items.rows)
     rows_sent = F.least("size", F.lit(HOT_KEY_ROWS.of(items.rows)))
     loads = items.rows.dropna(subset="band").groupBy("band").agg(F.sum(rows_sent)).collect()
-    return {band: math.ceil(load / TASK_ROWS.of(items.rows)) for band, load in loads}
-
-
-def _block_of(blocks: dict[int, int], step: int) -> Column:
-    counts = [blocks.get(band, 0) for band in range(max(blocks, default=0) + 1)]
-    firsts = list(itertools.accumulate(counts, initial=0))
-    return F.lit(firsts)[F.col("band")] + F.pmod(F.hash("item", F.lit(step)), F.lit(counts)[F.col("band")])
+    blocks, current, filled, current_octave = {}, range(0), 0, None
+    for band, load in sorted(loads, reverse=step % 2 == 1):
+        octave = (band + step * _OCTAVE_SHIFT) // _BANDS_PER_OCTAVE
+        if octave != current_octave or filled + load > task_rows:
+            current = range(current.stop, current.stop + math.ceil(load / task_rows))
+            filled, current_octave = 0, octave
+        blocks[band] = current
+        filled += load
+    return blocks
+
+
+def _into_blocks(rows: DataFrame, blocks: dict[int, range], step: int) -> DataFrame:
+    """Shuffle the rows so that each partition is one block."""
+    spreads = [blocks.get(band, range(1)) for band in range(max(blocks, default=0) + 1)]
+    listed = struct_array([{"first": spread.start, "count": len(spread)} for spread in spreads], "first int, count int")
+    own = listed[F.col("band")]
+    block = own["first"] + F.pmod(F.hash("item", F.lit(step)), own["count"])
+    return rows.repartitionById(max(spread.stop for spread in spreads), block).drop("band")
 
 
 def _surroundings(fallen: LookupTable, items: LookupTable, groups: DataFrame) -> tuple[LookupTable, DataFrame]:

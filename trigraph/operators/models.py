@@ -7,9 +7,10 @@ from itertools import combinations_with_replacement
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
+from trigraph.functions.literals import struct_array
 from trigraph.functions.measures import clustering_coefficient
 from trigraph.graph import Graph
 from trigraph.operators.clustering import local_clustering, vertex_triangles
@@ -98,14 +99,18 @@ def vertex_roles(graph: Graph, num_roles: int = 5, tolerance: float = 0.005) ->
     axes = dict(zip(_ROLE_AXES, (F.log("degree"), F.log1p("triangles"), clustering_coefficient("triangles", "degree"))))
     points = materialize(count_by(vertices.rows, ["degree", "triangles"], "weight").withColumns(axes)).rows
 
-    centers, _ = _role_means(_equal_slices(points, vertices.count, num_roles).withColumn("moved", F.lit(False)))
-    role = F.lit(-1)
+    slices = _equal_slices(points, vertices.count, num_roles).selectExpr("*", "false AS moved", "0 AS cost")
+    centers, role = [row.mean for row in _summarize_roles(slices)], F.lit(-1)
     while centers:
-        nearest = _nearest_center(centers)
-        centers, moved = _role_means(points.withColumns({"role": nearest, "moved": nearest != role}))
-        if moved <= tolerance * vertices.count:
+        costs = _squared_distances(centers)
+        nearest = (F.array_position(costs, F.array_min(costs)) - 1).cast("int")
+        assigned = points.withColumns({"role": nearest, "moved": nearest != role, "cost": F.array_min(costs)})
+        roles = _summarize_roles(assigned)
+        # A role that has run empty starts again at the worst-fitting point of a mixed one.
+        restarts = [row.misfit for row in roles if row.points > 1][: num_roles - len(roles)]
+        if not restarts and sum(row.moved for row in roles) <= tolerance * vertices.count:
             break
-        role = nearest
+        centers, role = [row.mean for row in roles] + restarts, nearest
     return vertices.rows.withColumns(axes).select("vertex", role.alias("role"))
 
 
@@ -139,16 +144,19 @@ def _equal_slices(points: DataFrame, total: int, slices: int) -> DataFrame:
     return shared.withColumn("weight", F.expr(overlap)).where("weight > 0")
 
 
-def _role_means(points: DataFrame) -> tuple[list[list[float]], int]:
-    """Each occupied ``role``'s weighted mean, and the weight of the points marked as ``moved``."""
+def _summarize_roles(points: DataFrame) -> list[Row]:
+    """One row per occupied ``role``, in order."""
     mean = ", ".join(f"sum({axis} * weight) / sum(weight)" for axis in _ROLE_AXES)
-    roles = points.groupBy("role").agg(F.expr(f"array({mean}) AS mean"), F.expr("sum(if(moved, weight, 0)) AS moved"))
-    rows = sorted(roles.collect())
-    return [row.mean for row in rows], sum(row.moved for row in rows)
+    roles = points.groupBy("role").agg(
+        F.expr(f"array({mean}) AS mean"),
+        F.expr(f"array({', '.join(f'max_by({axis}, cost * weight)' for axis in _ROLE_AXES)}) AS misfit"),
+        F.expr("count(1) AS points"),
+        F.expr("sum(if(moved, weight, 0)) AS moved"),
+    )
+    return sorted(roles.collect())
 
 
-def _nearest_center(centers: Sequence[Sequence[float]]) -> Column:
-    distances = ", ".join(
-        " + ".join(f"pow({axis} - {value!r}D, 2)" for axis, value in zip(_ROLE_AXES, center)) for center in centers
-    )
-    return F.expr(f"int(array_position(array({distances}), array_min(array({distances}))) - 1)")
+def _squared_distances(centers: Sequence[Sequence[float]]) -> Column:
+    """An array with the distance to each center. As one constant, new centers need no new code."""
+    listed = struct_array([dict(zip(_ROLE_AXES, center)) for center in centers], "x double, y double, z double")
+    return F.transform(listed, lambda center: sum((F.col(axis) - center[axis]) ** 2 for axis in _ROLE_AXES))

@@ -11,7 +11,7 @@ brings each list to the vertices that it points at. The second is salted for hub
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from trigraph.functions.measures import sorted_triple
@@ -22,6 +22,9 @@ from trigraph.plans.skew import shuffled
 
 CORNERS = ("u", "v", "w")
 
+# Spark builds a hash set from the second array, so the shorter one goes there.
+_SHARED_IDS = "if(size(ids_a) < size(ids_b), array_intersect(ids_b, ids_a), array_intersect(ids_a, ids_b))"
+
 
 def triangles(graph: Graph, carry: str | None = None) -> DataFrame:
     """List every triangle once, as ``u < v < w``.
@@ -29,7 +32,7 @@ def triangles(graph: Graph, carry: str | None = None) -> DataFrame:
     ``carry`` names an edge attribute to bring along. The values on the three sides come back, in
     no particular order, with the suffixes ``_1``, ``_2`` and ``_3``.
     """
-    found = _paired_lists(graph, carry).withColumn("c", F.explode(F.array_intersect("ids_a", "ids_b")))
+    found = _paired_lists(graph, carry).withColumn("c", F.expr(f"explode({_SHARED_IDS})"))
     sides = []
     if carry:
         sides = [
@@ -52,7 +55,7 @@ def triangle_fans(graph: Graph) -> DataFrame:
     has the simple edges and the triangles without a further shuffle.
     """
     fans = _paired_lists(graph, every_edge=True)
-    return fans.selectExpr(*graph.by, "a", "b", "coalesce(array_intersect(ids_a, ids_b), array()) AS thirds")
+    return fans.selectExpr(*graph.by, "a", "b", f"coalesce({_SHARED_IDS}, array()) AS thirds")
 
 
 def triangle_corners(found: DataFrame) -> DataFrame:
@@ -89,28 +92,47 @@ def four_clique_count(graph: Graph) -> DataFrame:
     )
 
 
-def _forward_lists(graph: Graph, carry: str | None) -> DataFrame:
-    """For each vertex ``a``, its higher-ranked neighbors ``ids`` and the ``values`` on those edges."""
-    heavy = graph.sketch.heavy
-    # Copies of one row get the same salt, so they have to go before a join that shuffles.
-    weighed = heavy.join_each(graph.pairs if heavy.fits_broadcast else graph.edges, ("u", "v"), "left")
-    ascending = "coalesce(weight_u, 0) <= coalesce(weight_v, 0)"
-    # Declaring the key non-null keeps the optimizer from adding a null filter to just one of the
-    # two readers of the lists, which would shuffle the edges twice.
-    tails = weighed.groupBy(*graph.by, F.expr(f"coalesce(if({ascending}, u, v), 0) AS a"))
-    head = f"if({ascending}, v, u)"
-    if carry is None:
-        return tails.agg(F.expr(f"sort_array(collect_set({head})) AS ids"))
-    lists = tails.agg(F.expr(f"sort_array(collect_set(struct({head} AS id, {carry} AS value))) AS heads"))
-    return lists.selectExpr(*graph.by, "a", "heads.id AS ids", "heads.value AS values")
-
-
 def _paired_lists(graph: Graph, carry: str | None = None, every_edge: bool = False) -> DataFrame:
-    """Edges from ``a`` to ``b`` with the lists of both; by default only if a triangle could follow."""
-    lists = _forward_lists(graph, carry)
+    """Edges from ``a`` to ``b`` with the lists of both; by default only if a triangle could follow.
+
+    Short lists of plain ids are cheapest to send whole. Long or loaded ones are worth putting in
+    rank order, because ``b`` then needs only the part that comes after it.
+    """
     arrays = ["ids", "values"] if carry else ["ids"]
-    edges = "inline(arrays_zip(ids, values)) AS (b, value_ab)" if carry else "explode(ids) AS b"
-    senders = lists if every_edge else lists.where("size(ids) > 1")
-    probes = senders.selectExpr(*graph.by, "a", *(f"{name} AS {name}_a" for name in arrays), edges)
+    if carry or graph.sketch.dense:
+        head = "struct(weight, id, value)" if carry else "struct(weight, id)"
+        lists = _by_lower_end(graph, carry).agg(F.expr(f"sort_array(collect_set({head})) AS heads"))
+        lists = lists.selectExpr(*graph.by, "a", "heads.id AS ids", *(["heads.value AS values"] if carry else []))
+        sent, can_close = "slice({}, position + 2, size(ids))", "position < size(ids) - 1"
+    else:
+        lists = _by_lower_end(graph, carry).agg(F.expr("sort_array(collect_set(id)) AS ids"))
+        sent, can_close = "{}", "size(ids) > 1"
+
+    edges = lists.selectExpr("*", "posexplode(ids) AS (position, b)")
+    probes = (edges if every_edge else edges.where(can_close)).selectExpr(
+        *graph.by,
+        "a",
+        "b",
+        *(f"{sent.format(name)} AS {name}_a" for name in arrays),
+        *(["values[position] AS value_ab"] if carry else []),
+    )
     targets = lists.selectExpr(*graph.by, "a AS b", *(f"{name} AS {name}_b" for name in arrays))
     return graph.hubs.join(probes, targets, ["b"], "left" if every_edge else "inner", graph.by, graph.sketch.pairs)
+
+
+def _by_lower_end(graph: Graph, carry: str | None) -> GroupedData:
+    """Group the pairs by their lower-ranked end ``a``; ``id`` and ``weight`` describe the other end."""
+    heavy = graph.sketch.heavy
+    # Copies of one row get the same salt, so they have to go before a join that shuffles.
+    weighed = heavy.join_each(graph.pairs if heavy.fits_broadcast else graph.edges, ("u", "v"), "left")
+    ascending = "coalesce(weight_u, 0) <= coalesce(weight_v, 0)"
+    oriented = weighed.selectExpr(
+        *graph.by,
+        *([f"{carry} AS value"] if carry else []),
+        # Declaring the key non-null keeps the optimizer from adding a null filter to just one of
+        # the two readers of the lists, which would shuffle the edges twice.
+        f"coalesce(if({ascending}, u, v), 0) AS a",
+        f"if({ascending}, v, u) AS id",
+        "greatest(weight_u, weight_v, 0) AS weight",
+    )
+    return oriented.groupBy(*graph.by, "a")

@@ -11,8 +11,10 @@ SESSION_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     # A megabyte of neighbor lists expands into far more work than a megabyte of plain rows.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
-    # Iterations and micro-batches repeat the same plans; keep their compiled code.
+    # Iterations and micro-batches repeat the same plans; let them share and keep compiled code.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.codegen.useIdInClassName": "false",
+    "spark.sql.artifact.isolation.enabled": "false",
     # Recording the Python call site of every column expression dominates plan construction.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
