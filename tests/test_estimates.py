@@ -10,7 +10,7 @@ import pytest
 
 from tests.brute_force import SmallGraph
 from tests.helpers import clique, graph_of, rows_of
-from trigraph.functions.coloring import LinearColoring, Runs, draw_linear_runs, draw_mixed_runs
+from trigraph.functions.coloring import ONE_COLOR, LinearColoring, Runs, draw_linear_runs, draw_mixed_runs
 from trigraph.operators import estimates, sampling, structure
 from trigraph.queries import estimates as jobs
 from trigraph.queries.inputs import dataset_graphs
@@ -56,6 +56,14 @@ def test_adaptive_runs_stop_at_the_first_precise_mean(tangled, tangled_truth, to
     assert rows_of(series.select("run", "estimate", "converged")) == expected
 
 
+def test_the_predicted_error_is_the_spread_of_many_runs(tangled, tangled_truth):
+    predicted = estimates.predicted_errors(tangled, ONE_COLOR, [3], target=0.1).first()
+    runs = estimates.run_estimates(tangled, draw_mixed_runs(num_colors=3, repetitions=2000, seed=1))
+    shares = [row.estimate / len(tangled_truth.triangles) for row in runs.collect()]
+    assert statistics.mean(shares) == pytest.approx(1, abs=4 * predicted.run_error / math.sqrt(2000))
+    assert statistics.stdev(shares) == pytest.approx(predicted.run_error, rel=0.1)
+
+
 def test_only_the_mixing_hash_copes_with_congruent_ids(spark):
     graph, triangles = graph_of(spark, clique(range(0, 40 * 8191, 8191))), math.comb(40, 3)
     assert median_of(graph, draw_linear_runs(4, 9, seed=1)) == 16 * triangles

@@ -18,7 +18,7 @@ from trigraph.operators import color_groups, structure
 from trigraph.operators.clustering import edge_support, global_clustering, triangles_by_label, vertex_triangles
 from trigraph.operators.estimates import run_estimates
 from trigraph.operators.triangles import four_clique_count, triangle_count, triangles
-from trigraph.queries.inputs import social_graph
+from trigraph.queries import counting
 
 PARITY = LinearColoring(2, a=1, b=0)
 # Each graph with its number of triangles and its estimate under PARITY.
@@ -80,7 +80,7 @@ def test_any_two_integer_columns_make_a_graph(spark):
 
 
 def test_the_search_gathers_lists_once_and_stays_in_the_jvm(spark, sample_dir):
-    plan = final_plan(triangle_count(social_graph(spark, sample_dir)))
+    plan = final_plan(counting.triangle_count(spark, sample_dir))
     assert plan.count("FileScan parquet [src") == 1
     assert not any(slow in plan for slow in ("Python", "Arrow", "Cartesian", "NestedLoop", "SortMergeJoin"))
 
@@ -122,6 +122,11 @@ def test_a_hub_s_neighbors_are_sliced_and_joined_up_again(tight_limits, tangled,
     assert rows_of(structure.adjacency(tangled)) == sorted(expected)
 
 
+def test_slices_list_every_neighbor_once(spark, larger_dir, larger_truth):
+    listed = [(row.vertex, x) for row in counting.adjacency_slices(spark, larger_dir).collect() for x in row.neighbors]
+    assert sorted(listed) == sorted((x, y) for x, neighbors in larger_truth.around.items() for y in neighbors)
+
+
 def test_four_cliques_inside_a_larger_clique(spark):
     assert rows_of(four_clique_count(graph_of(spark, clique(range(6)) + clique([5, 6, 7])))) == [(21, 15, 20)]
 
@@ -143,6 +148,6 @@ def test_each_triple_s_subgraph_holds_all_its_triangles(tangled, tangled_truth):
     coloring = LinearColoring(19, a=1237, b=4567)
     copies = color_groups.replicate_edges(tangled, coloring)
     assert copies.count() == 19 * len(tangled_truth.edges)
-    found = rows_of(triangles(Graph(copies, by=color_groups.TRIPLE)))
-    at_home = [row[3:] for row in found if list(row[:3]) == sorted(color_of(x, coloring) for x in row[3:])]
-    assert sorted(at_home) == sorted(tangled_truth.triangles)
+    triples = Counter(tuple(sorted(color_of(x, coloring) for x in triangle)) for triangle in tangled_truth.triangles)
+    some = color_groups.count_in_triple_subgraphs(copies.where("c1 > 2"), coloring).where("triangles > 0")
+    assert rows_of(some.drop("edges")) == sorted((*triple, n) for triple, n in triples.items() if triple[0] > 2)

@@ -49,6 +49,19 @@ def replicate_edges(graph: Graph, coloring: Coloring) -> DataFrame:
     return copies.select(*graph.by, *sorted_triple(("color_u", "color_v", "third"), TRIPLE), "u", "v")
 
 
+def count_in_triple_subgraphs(copies: DataFrame, coloring: Coloring) -> DataFrame:
+    """Count the ``edges`` and the own ``triangles`` of some or all subgraphs from :func:`replicate_edges`.
+
+    A subgraph's own triangles are those with exactly its colors; the others belong to another
+    subgraph. No subgraph needs any other, so a graph that is too large for one job can be counted a
+    few triples at a time, and the results added up.
+    """
+    found = triangles(Graph(copies, by=TRIPLE))
+    colors = F.array(*sorted_triple([coloring.color(corner) for corner in CORNERS], TRIPLE))
+    own = found.where(colors == F.array(*TRIPLE))
+    return add_up(copies.selectExpr(*TRIPLE, "1 AS edges"), own.selectExpr(*TRIPLE, "1 AS triangles"), by=TRIPLE)
+
+
 def triangles_by_color(graph: Graph, coloring: Coloring) -> DataFrame:
     """Count the single-color ``triangles`` of each ``color`` that has any."""
     found = triangles(_monochrome(graph, coloring))

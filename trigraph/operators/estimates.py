@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from trigraph.functions.coloring import DEFAULT_MODULUS, ONE_COLOR, Coloring, Runs
 from trigraph.functions.literals import single_row
 from trigraph.graph import Graph
+from trigraph.operators.clustering import supported_edges
 from trigraph.operators.color_groups import triangles_by_color
 from trigraph.operators.triangles import CORNERS, triangle_corners, triangles
 from trigraph.plans.aggregates import add_up, stack
@@ -93,6 +94,28 @@ def estimate_accuracy(graph: Graph, runs: Runs) -> DataFrame:
     )
 
 
+def predicted_errors(graph: Graph, pilot: Coloring, color_counts: Sequence[int], target: float) -> DataFrame:
+    """Predict, from one pilot run, how precise an estimate would be with each of ``color_counts``.
+
+    With independent colors, one run's variance is ``T * (C**2 - 1) + S * (C - 1)``, where ``T``
+    counts triangles and ``S`` the ordered pairs of triangles that share an edge. The pilot's sample
+    estimates both. ``run_error`` is one run's standard deviation relative to ``T``, and
+    ``runs_needed`` is how many runs bring the error of their mean down to ``target``. Both are null
+    if the pilot finds no triangle. A pilot that misses the few edges between hubs errs on the low side.
+    """
+    graph.require_single()
+    sample = supported_edges(graph.subgraph(graph.pairs.where(pilot.same_color("u", "v"))))
+    totals = sample.edges.agg(
+        (F.sum("support") / 3 * pilot.num_colors**2).alias("triangles"),
+        (F.expr("sum(double(support) * (support - 1))") * float(pilot.num_colors**3)).alias("overlaps"),
+    )
+    variance = F.expr("triangles * (pow(num_colors, 2) - 1) + overlaps * (num_colors - 1)")
+    error = F.sqrt(variance) / F.col("triangles")
+    return totals.withColumn("num_colors", F.explode(F.lit(list(color_counts)))).select(
+        "num_colors", error.alias("run_error"), (F.floor((error / target) ** 2) + 1).alias("runs_needed")
+    )
+
+
 def adaptive_estimate(
     graph: Graph, runs: Runs, tolerance: float = 0.02, min_runs: int = 3, first_wave: int = 8
 ) -> DataFrame:

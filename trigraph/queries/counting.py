@@ -9,8 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from trigraph.functions.coloring import Runs
 from trigraph.operators import color_groups, structure
 from trigraph.operators import triangles as search
+from trigraph.plans.scratch import scratch_path
 from trigraph.queries.inputs import SOCIAL_GRAPH_CTES, STANDARD_COLORING, color_sql, social_graph
-from trigraph.sources.tables import read_table
+from trigraph.sources.tables import read_table, write_table
 
 _TRIPLES_CTE = f"""
 triples AS (SELECT list_sort([{color_sql("u")}, {color_sql("v")}, {color_sql("w")}]) AS k FROM tri)"""
@@ -51,6 +52,11 @@ WITH {SOCIAL_GRAPH_CTES}
 SELECT vertex, count(*) AS degree, list(neighbor ORDER BY neighbor) AS neighbors FROM arcs GROUP BY vertex"""
 
 
+def adjacency_slices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same neighbor lists in rows of bounded length, for graphs whose hubs outgrow a row."""
+    return structure.adjacency_slices(social_graph(spark, data_dir))
+
+
 def vertex_colors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every vertex one of four colors by hashing its id."""
     return color_groups.vertex_colors(social_graph(spark, data_dir), STANDARD_COLORING)
@@ -87,6 +93,18 @@ SELECT k[1] AS c1, k[2] AS c2, k[3] AS c3, u, v
 FROM (SELECT *, list_sort([color_u, color_v, z::INTEGER]) AS k FROM ({COLOR_EDGES_SQL}), range(4) third(z))"""
 
 
+def triple_subgraph_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the color-triple subgraphs and count each one on its own; their sum is the exact count."""
+    copies = write_table(replicate_edges(spark, data_dir), scratch_path(spark, "subgraphs"))
+    return color_groups.count_in_triple_subgraphs(copies, STANDARD_COLORING)
+
+
+TRIPLE_SUBGRAPH_COUNTS_SQL = f"""
+WITH {SOCIAL_GRAPH_CTES}, {_TRIPLES_CTE}
+SELECT c1, c2, c3, count(*) AS edges, (SELECT count(*) FROM triples WHERE k = [c1, c2, c3]) AS triangles
+FROM ({REPLICATE_EDGES_SQL}) GROUP BY c1, c2, c3"""
+
+
 def triangles(spark: SparkSession, data_dir: str) -> DataFrame:
     """List every triangle once, as ``u < v < w``."""
     return search.triangles(social_graph(spark, data_dir))

@@ -83,6 +83,23 @@ SELECT num_colors, p, count(*) AS runs, triangles, avg(n) AS mean_estimate, stdd
 FROM results, truth GROUP BY num_colors, p, triangles"""
 
 
+def predicted_estimate_errors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Choose C and R without an exact count: the runs that 2 to 64 colors need for a 1% error."""
+    color_counts = (2, 4, 8, 16, 32, 64)
+    return estimates.predicted_errors(social_graph(spark, data_dir), STANDARD_COLORING, color_counts, target=0.01)
+
+
+PREDICTED_ESTIMATE_ERRORS_SQL = f"""
+WITH {SOCIAL_GRAPH_CTES},
+kept AS (
+    SELECT count(*) AS n FROM (SELECT u, v, third AS w FROM sides)
+    WHERE {single_color_sql(a="1237", b="4567")} GROUP BY u, v),
+pilot AS (SELECT 16 * sum(n) / 3 AS t, 64 * sum(n * (n - 1)) AS s FROM kept)
+SELECT c AS num_colors, sqrt(t * (c * c - 1) + s * (c - 1)) / t AS run_error,
+    floor((run_error / 0.01) ** 2)::BIGINT + 1 AS runs_needed
+FROM pilot, (VALUES (2), (4), (8), (16), (32), (64)) settings(c)"""
+
+
 def adaptive_triangle_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Repeat the eight-color estimate only until its mean has a standard error of 2% or less."""
     runs = stored_runs(read_table(spark, data_dir, "colorings"), num_colors=8)
