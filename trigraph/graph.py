@@ -68,13 +68,11 @@ class Graph:
         by: Non-null columns that tell several graphs in one table apart, such as a dataset or a day.
         repeats: Whether ``pairs`` may list an edge more than once. Operators that drop repeats
             as they go read ``pairs`` and save a shuffle; the others read :attr:`edges`.
-        parent: A graph that contains this one and lends it its degree sketch.
     """
 
     pairs: DataFrame
     by: tuple[str, ...] = ()
     repeats: bool = False
-    parent: Graph | None = None
     # Tables cached on the graph belong to the scratch scope of its maker, not of their first user.
     _origin: Context = field(default_factory=copy_context, init=False, repr=False)
 
@@ -116,8 +114,8 @@ class Graph:
 
     @cached_property
     def sketch(self) -> DegreeSketch:
-        """The sketch of this graph or of its parent, computed and stored on first use."""
-        return self.parent.sketch if self.parent else self._origin.copy().run(DegreeSketch.of, self.pairs)
+        """Rough degrees from a sample, computed and stored on first use."""
+        return self._origin.copy().run(DegreeSketch.of, self.pairs)
 
     @property
     def hubs(self) -> HotKeys:
@@ -126,11 +124,11 @@ class Graph:
 
     def subgraph(self, pairs: DataFrame) -> Graph:
         """The graph of some of this one's ``pairs``."""
-        return Graph(pairs, self.by, self.repeats, parent=self)
+        return Graph(pairs, self.by, self.repeats)
 
     def stored(self) -> Graph:
         """The same graph with its simple edges written once, for jobs that read them many times."""
-        return Graph(materialize(self.edges).rows, self.by, parent=self.parent)
+        return Graph(materialize(self.edges).rows, self.by)
 
     def require_single(self) -> None:
         """Refuse a table of several graphs, for operators whose result describes just one."""

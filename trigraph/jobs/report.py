@@ -12,14 +12,14 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from trigraph.functions.coloring import ONE_COLOR, Coloring, LinearColoring, Runs, draw_linear_runs
-from trigraph.functions.literals import struct_array
+from trigraph.functions.literals import single_row, struct_array
 from trigraph.graph import Graph
 from trigraph.operators.baskets import basket_estimates, basket_link_count
-from trigraph.operators.estimates import run_estimates
+from trigraph.operators.estimates import run_estimates, thinned
 from trigraph.plans.aggregates import add_up
 from trigraph.plans.scratch import materialize
 from trigraph.sources.edge_files import DatasetFolders, clean_datasets, parse_lines, read_edge_list
@@ -80,17 +80,23 @@ def report_edge_files(spark: SparkSession, settings: CountSettings, path: str, o
 
     ``path`` is a file, a folder or a glob pattern, or several of them separated by commas.
     """
-    edges = materialize(read_edge_list(spark, *_COMMA_OUTSIDE_BRACES.split(path))).rows
-    return _finish(_timed(settings, lambda: report_table(edges, path, [settings])), output)
+    started, lines = time.perf_counter(), Observation()
+    edges = read_edge_list(spark, *_COMMA_OUTSIDE_BRACES.split(path)).observe(lines, F.expr("count(1) AS count"))
+    # The text is parsed, checked and counted in one scan, and only edges that a run needs are kept.
+    needed = materialize(thinned(Graph.from_edges(edges), Runs(settings.evaluated)).pairs).rows
+    size = single_row(spark).selectExpr(f"{lines.get['count']}L AS num_edges")
+    report = _build_report(partial(run_estimates, Graph(needed, repeats=True)), size, [settings])
+    return _finish(_timed(_named(report, path), settings, started), output)
 
 
 def report_datasets(folders: DatasetFolders, settings: CountSettings, output: str | None = None) -> DataFrame:
     """Report on all datasets at once, with timing. One with a bad line fails alone and has no row."""
+    started = time.perf_counter()
     parsed = materialize(parse_lines(folders.lines()).select("dataset", "src", "dst")).rows
     accepted = clean_datasets(parsed)
     graphs = Graph.from_edges(accepted.join(parsed, how="left_semi"), by=["dataset"])
-    estimate = partial(run_estimates, graphs, groups=accepted.rows)
-    return _finish(_timed(settings, lambda: _build_report(estimate, accepted.rows, [settings])), output)
+    report = _build_report(partial(run_estimates, graphs, groups=accepted.rows), accepted.rows, [settings])
+    return _finish(_timed(report, settings, started), output)
 
 
 def report_table(
@@ -104,13 +110,13 @@ def report_table(
     """Report on any table with two integer columns, one row for each of ``settings``."""
     estimate = partial(run_estimates, Graph.from_edges(table, src, dst))
     report = _build_report(estimate, table.agg(F.expr("count(1) AS num_edges")), settings)
-    return _finish(report.select(F.lit(dataset).alias("dataset"), "*"), output)
+    return _finish(_named(report, dataset), output)
 
 
 def report_baskets(entries: DataFrame, dataset: str, settings: Sequence[CountSettings]) -> DataFrame:
     """Report on the graph of items bought together, from rows ``basket, line, item``."""
     report = _build_report(partial(basket_estimates, entries), basket_link_count(entries), settings)
-    return report.select(F.lit(dataset).alias("dataset"), "*")
+    return _named(report, dataset)
 
 
 def _build_report(
@@ -134,12 +140,15 @@ def _build_report(
     return totals.select(*by, "num_edges", "heading.*", "triangles")
 
 
-def _timed(settings: CountSettings, count: Callable[[], DataFrame]) -> DataFrame:
-    """Evaluate a report and add ``mean_run_ms``: the time spent counting, per run that was made."""
-    started = time.perf_counter()
-    report = materialize(count()).rows
+def _named(report: DataFrame, dataset: str) -> DataFrame:
+    return report.select(F.lit(dataset).alias("dataset"), "*")
+
+
+def _timed(report: DataFrame, settings: CountSettings, started: float) -> DataFrame:
+    """Evaluate a report and add ``mean_run_ms``: the time since ``started``, per run that was made."""
+    evaluated = materialize(report).rows
     elapsed_ms = (time.perf_counter() - started) * 1000
-    return report.withColumn("mean_run_ms", F.lit(int(elapsed_ms / len(settings.evaluated))).cast("bigint"))
+    return evaluated.selectExpr("*", f"{int(elapsed_ms / len(settings.evaluated))}L AS mean_run_ms")
 
 
 def _finish(report: DataFrame, output: str | None) -> DataFrame:

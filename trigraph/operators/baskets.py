@@ -60,7 +60,7 @@ def _estimates_with_giant(listed: Graph, giant: DataFrame, runs: Runs) -> DataFr
     part = "struct(only_line, if(only_line IS NULL, item, 0) AS item) AS part"
     members = LookupTable(giant.selectExpr("item AS vertex", part), ["vertex"])
     placed = members.join_each(listed.edges, ("u", "v"), "left", hot=listed.hubs)
-    rest = Graph(placed.where("(part_u != part_v) IS NOT TRUE"), parent=listed).stored()
+    rest = Graph(placed.where("(part_u != part_v) IS NOT TRUE")).stored()
 
     def per_run(rows: DataFrame) -> DataFrame:
         return rows.select("*", F.inline(runs.parameters)).withColumn("color", runs.color("vertex"))

@@ -74,7 +74,7 @@ def supported_edges(graph: Graph, found: DataFrame | None = None) -> Graph:
     """
     three_sides = "inline(array(struct(u, v), struct(u, w AS v), struct(v AS u, w AS v)))"
     sides = (triangles(graph) if found is None else found).selectExpr(*graph.by, three_sides)
-    return Graph(count_by(sides, [*graph.by, "u", "v"], "support"), graph.by, parent=graph)
+    return Graph(count_by(sides, [*graph.by, "u", "v"], "support"), graph.by)
 
 
 def strongest_ties(graph: Graph, per_vertex: int = 3) -> DataFrame:

@@ -35,6 +35,7 @@ def component_labels(graph: Graph) -> DataFrame:
         if stored.count <= FINISH_LINKS.of(links):
             break
 
+    # What is left has been counted and fits one task. Its labels then flow back through the merges.
     labels = map_blocks(links.coalesce(1), label_components, "vertex bigint, label bigint")
     for merge in reversed(merges):
         coarser = LookupTable(labels, ["vertex"])

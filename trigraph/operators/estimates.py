@@ -9,6 +9,7 @@ long the series is, it reads the input once and never shuffles more than one exa
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from functools import reduce
 from operator import or_
@@ -28,18 +29,24 @@ from trigraph.plans.scratch import materialize
 # Up to this many runs are tested by generated code with constant divisors. More would outgrow the
 # size of method that the JVM compiles, and are looped over instead.
 _MAX_UNROLLED_RUNS = 16
+# Testing every edge against a long series costs more than it saves if so few edges fail.
+_MIN_DROPPED_SHARE = 0.05
 _SCALE = "bigint(num_colors) * num_colors AS estimate"
 
 
 def single_color_rows(pairs: DataFrame, runs: Runs) -> DataFrame:
     """Keep the rows whose ``u`` and ``v`` share a color under at least one run."""
-    if any(coloring.num_colors == 1 for coloring in runs.colorings):
-        return pairs
     if len(runs) <= _MAX_UNROLLED_RUNS:
         return pairs.where(reduce(or_, (coloring.same_color("u", "v") for coloring in runs.colorings), F.lit(False)))
     return pairs.withColumn("runs", runs.parameters).where(runs.same_color_in_any("runs", "u", "v")).drop("runs")
 
 
+def thinned(graph: Graph, runs: Runs) -> Graph:
+    """A subgraph with all single-color triangles of all runs."""
+    dropped_share = math.prod(1 - 1 / coloring.num_colors for coloring in runs.colorings)
+    return graph.subgraph(single_color_rows(graph.pairs, runs)) if dropped_share >= _MIN_DROPPED_SHARE else graph
+
+
 def per_single_color_run(found: DataFrame, runs: Runs) -> DataFrame:
     """Copy each triangle to every ``run`` under which it has a single color."""
     return found.select("*", F.inline(runs.parameters)).where(runs.same_color(*CORNERS))
@@ -47,7 +54,7 @@ def per_single_color_run(found: DataFrame, runs: Runs) -> DataFrame:
 
 def single_color_triangles(graph: Graph, runs: Runs) -> DataFrame:
     """List, for each ``run``, the triangles that have a single color under it."""
-    return per_single_color_run(triangles(graph.subgraph(single_color_rows(graph.pairs, runs))), runs)
+    return per_single_color_run(triangles(thinned(graph, runs)), runs)
 
 
 def approx_triangle_count(graph: Graph, coloring: Coloring) -> DataFrame:
@@ -104,7 +111,7 @@ def predicted_errors(graph: Graph, pilot: Coloring, color_counts: Sequence[int],
     if the pilot finds no triangle. A pilot that misses the few edges between hubs errs on the low side.
     """
     graph.require_single()
-    sample = supported_edges(graph.subgraph(graph.pairs.where(pilot.same_color("u", "v"))))
+    sample = supported_edges(thinned(graph, Runs([pilot])))
     totals = sample.edges.agg(
         (F.sum("support") / 3 * pilot.num_colors**2).alias("triangles"),
         (F.expr("sum(double(support) * (support - 1))") * float(pilot.num_colors**3)).alias("overlaps"),
@@ -126,6 +133,7 @@ def adaptive_estimate(
     the one that converges never start.
     """
     graph.require_single()
+    # One row per run, so the running statistics are tiny.
     so_far = Window.orderBy("run").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     mean, error = F.col("mean_estimate"), F.col("std_error")
     statistics = {

@@ -72,13 +72,14 @@ def pair_scores(graph: Graph, pairs: Graph) -> DataFrame:
     graph.require_single()
     graph = graph.stored()
     degrees = graph.degrees
-    popular = None if degrees.fits_broadcast else pairs.hubs
-    sized = materialize(degrees.join_each(pairs.edges, ("u", "v"), "left", hot=popular).fillna(0)).rows
-    shared = common_neighbors(graph, sized).select("u", "v", "w")
+    # Keys are hot by how often they are asked for here, which need not follow their degree.
+    popular_ends = HotKeys() if degrees.fits_broadcast else pairs.hubs
+    sized = materialize(degrees.join_each(pairs.edges, ("u", "v"), "left", hot=popular_ends).fillna(0)).rows
+    shared, popular_thirds = common_neighbors(graph, sized).select("u", "v", "w"), HotKeys()
     if not degrees.fits_broadcast:
         shared = materialize(shared).rows
-        popular = HotKeys.from_sample(shared, ["w"])
-    weighed = degrees.join(shared, "w", hot=popular)
+        popular_thirds = HotKeys.from_sample(shared, ["w"])
+    weighed = degrees.join(shared, "w", hot=popular_thirds)
     totals = add_up(
         sized,
         graph.edges.join(sized, ["u", "v"], "left_semi").selectExpr("u", "v", "1 AS linked"),

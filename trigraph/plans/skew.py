@@ -21,7 +21,7 @@ from trigraph.plans.scratch import ScratchTable, materialize
 # A key outside the hottest 2,000 holds under 0.05% of the rows. It is joined without a salt.
 MAX_HOT_KEYS = 2_000
 MAX_PIECES = 100_000
-# A key that is expected this often in a sample is sized to within about a fifth, and never missed.
+# A key that is expected this often in a sample is sized to within about a fifth, and all but never missed.
 _SAMPLED_ROWS_PER_KEY = 30
 # Comparing two rows inside a join costs about a hundredth of shuffling one.
 _COMPARISONS_PER_ROW = 100
