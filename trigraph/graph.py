@@ -32,7 +32,8 @@ class DegreeSketch:
     """What a sample of a graph's pairs tells about it.
 
     That is all it takes to order vertices for the triangle search, to find the hubs and to size
-    the joins, and it shuffles a sixteenth of what exact degrees do.
+    the joins, and it shuffles a sixteenth of what exact degrees do. It only shapes the plan: any
+    order of the vertices finds the same triangles, and all rows take part in the search.
 
     Attributes:
         heavy: A rough degree, ``weight``, for each ``vertex`` that has many edges.
@@ -47,7 +48,7 @@ class DegreeSketch:
     @classmethod
     def of(cls, pairs: DataFrame) -> DegreeSketch:
         """Scan the rows ``u, v`` once and store the sketch."""
-        sample = pairs.where(f"pmod(xxhash64(u, v), {_SKETCH_STRIDE}) = 0")
+        sample = pairs.sample(1 / _SKETCH_STRIDE, seed=0)
         hits = sample.selectExpr("explode(array(u, v)) AS vertex").groupBy("vertex").count()
         weights = hits.selectExpr("vertex", f"count * {_SKETCH_STRIDE} AS weight")
         seen, ends = Observation(), F.expr("coalesce(sum(weight), 0)")

@@ -59,8 +59,8 @@ def approx_graph_size(edges: DataFrame) -> DataFrame:
 def adjacency_slices(graph: Graph) -> DataFrame:
     """List each ``vertex``'s ``neighbors`` in ascending order, a hub's spread over several rows.
 
-    The rows of a vertex have different ``slice`` numbers and no neighbor in common. This is the
-    form for graphs whose largest neighbor list doesn't fit into one row.
+    The rows of a vertex have different ``slice`` numbers and no neighbor in common; how many
+    there are is a matter of tuning. This is the form for graphs whose largest list doesn't fit a row.
     """
     arcs = graph.hubs.scatter(both_directions(graph.pairs.select(*graph.by, "u", "v")), ["vertex"], "slice")
     return arcs.groupBy(*graph.by, "vertex", "slice").agg(F.expr("sort_array(collect_set(neighbor)) AS neighbors"))
