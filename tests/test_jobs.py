@@ -72,9 +72,12 @@ def test_the_count_command_prints_and_stores_its_report(spark, tmp_path, capsys)
     assert "triangles = 20\n" in capsys.readouterr().out
 
 
-def test_exported_files_can_be_ingested_from_the_command_line(spark, tmp_path, capsys):
-    frame(spark, clique(range(4)), "caller int, callee int").write.parquet(str(tmp_path / "calls"))
-    cli.main(["export", str(tmp_path / "calls"), str(tmp_path / "out"), "--src", "caller", "--dst", "callee"])
+def test_a_table_is_counted_exported_and_ingested_from_the_command_line(spark, tmp_path, capsys):
+    calls, ends = str(tmp_path / "calls"), ["--src", "caller", "--dst", "callee"]
+    frame(spark, clique(range(4)), "caller int, callee int").write.parquet(calls)
+    cli.main(["count-table", "1", "3", "0", calls, *ends])
+    assert "triangles = 4.0\n" in capsys.readouterr().out
+    cli.main(["export", calls, str(tmp_path / "out"), *ends])
     cli.main(["ingest", str(tmp_path / "out"), str(tmp_path / "store")])
     assert "|export-000001|6 " in capsys.readouterr().out
 
@@ -86,6 +89,18 @@ def test_ready_made_jobs_are_listed_and_run_by_name(spark, sample_dir, capsys):
     assert "simple_edges" in capsys.readouterr().out
 
 
+def test_several_paths_are_one_input_and_thinning_loses_no_line(spark, tmp_path):
+    root = write_files(tmp_path, {"a.txt": SIX_CLIQUE[:20], "b.txt": SIX_CLIQUE[20:40], "c.txt": SIX_CLIQUE[40:]})
+    settings = CountSettings.of(2, 1, 0, coefficients=[(1, 0)])
+    report = report_edge_files(spark, settings, f"{root}/{{a,b}}.txt,{root}/c.txt").first()
+    assert (report.num_edges, report.triangles) == (17, 8)
+
+
+def test_an_empty_file_has_no_triangles(spark, tmp_path):
+    report = report_edge_files(spark, CountSettings.of(4, 5, 0), write_files(tmp_path, {"edges.txt": ""})).first()
+    assert (report.num_edges, report.triangles) == (0, 0)
+
+
 def test_a_bad_line_fails_the_report_and_stores_nothing(spark, tmp_path):
     # The header line is a defect made up for the test.
     path = write_files(tmp_path / "edges", {"part.txt": "src,dst\n" + SIX_CLIQUE})

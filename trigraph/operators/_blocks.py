@@ -33,6 +33,7 @@ def label_components(links: pa.Table) -> pa.Table:
     ends = ends.reshape(2, -1)
     root = np.arange(len(ids))
     while ends.size:
+        # Hang each root under its smallest neighbor, flatten the trees, and drop the closed links.
         np.minimum.at(root, ends.max(axis=0), ends.min(axis=0))
         while not np.array_equal(root[root], root):
             root = root[root]
@@ -47,7 +48,7 @@ def settle_levels(rows: pa.Table) -> pa.Table:
     A row stands for ``weight`` groups of its item. It is worth its ``cap``, or less once one of
     its ``partner`` columns names an item of this block that has been lowered further.
     """
-    rows = rows.sort_by("item")
+    rows = rows.combine_chunks().take(np.argsort(rows["item"].to_numpy()))
     items, first_row, row_counts = np.unique(rows["item"].to_numpy(), return_index=True, return_counts=True)
     cap, weight = rows["cap"].to_numpy(), rows["weight"].to_numpy()
     outside = len(items)
@@ -57,6 +58,7 @@ def settle_levels(rows: pa.Table) -> pa.Table:
     level = np.append(np.maximum.reduceat(cap, first_row), np.iinfo(np.int64).max)
     stale = np.arange(outside)
     while stale.size:
+        # Re-rate only the rows of stale items. The partners of those that fall are stale next.
         counts = row_counts[stale]
         starts = np.cumsum(counts) - counts
         owner = np.repeat(np.arange(stale.size), counts)

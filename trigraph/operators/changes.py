@@ -60,6 +60,7 @@ def arrival_batches(changes: DataFrame, days: int) -> Iterator[tuple[str, DataFr
     """
     day = F.col("arrived_at").cast("date")
     windows = changes.groupBy(F.date_sub(day, F.pmod(F.unix_date(day), F.lit(days)))).count()
+    # One row per calendar window, however many changes there are.
     for start, rows in sorted(windows.collect()):
         since = F.lit(start).cast("timestamp_ntz")
         inside = (F.col("arrived_at") >= since) & (F.col("arrived_at") < since + F.make_dt_interval(F.lit(days)))
@@ -75,8 +76,8 @@ def deciding_changes(valid: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 def triangles_through(graph: Graph, seeds: DataFrame, carry: str | None = None) -> DataFrame:
     """List the triangles ``u < v < w`` on some of the graph's edges, once per seed edge they contain.
 
-    The seeds' other columns stay; for ``carry`` see :func:`common_neighbors`. The work follows the
-    seeds' neighborhoods: other edges are scanned, but neither shuffled nor searched.
+    The seeds' other columns stay; for ``carry`` see :func:`common_neighbors`. Only the seeds'
+    neighborhoods are searched, and while those are small the rest of the graph isn't shuffled either.
     """
     key = [*graph.by, "vertex"]
     # When the seeds are few enough to broadcast, Spark applies this join before it counts.

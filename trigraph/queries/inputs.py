@@ -48,9 +48,8 @@ def triangles_sql(edges: str, by: str = "0") -> str:
     return f"""
     WITH arc AS (SELECT {by} AS g, u AS x, v AS y FROM {edges} UNION ALL SELECT {by}, v, u FROM {edges}),
     place AS (SELECT g, x, row_number() OVER (ORDER BY count(*), x) AS n FROM arc GROUP BY g, x),
-    up AS (
-        SELECT arc.*, p.n AS nx, q.n AS ny
-        FROM arc JOIN place p USING (g, x) JOIN place q ON q.g = arc.g AND q.x = arc.y WHERE p.n < q.n),
+    tail AS MATERIALIZED (SELECT arc.*, n AS nx FROM arc JOIN place USING (g, x)),
+    up AS (SELECT tail.*, n AS ny FROM tail JOIN place ON place.g = tail.g AND place.x = tail.y WHERE nx < n),
     found AS (
         SELECT a.g, list_sort([a.x, a.y, b.y]) AS t
         FROM up a JOIN up b ON a.nx = b.nx AND a.ny < b.ny SEMI JOIN up c ON c.nx = a.ny AND c.ny = b.ny)
