@@ -77,6 +77,10 @@ def test_any_two_integer_columns_make_a_graph(spark):
     assert rows_of(Graph.from_edges(edges, "u", "v").edges) == [(1, 2)]
     with pytest.raises(ValueError, match="note is string"):
         Graph.from_edges(calls, "callee", "note")
+    with pytest.raises(ValueError, match="rename it"):
+        Graph.from_edges(calls.withColumnRenamed("note", "id"), "from id", "callee", by=["id"])
+    with pytest.raises(ValueError, match="expected a single graph"):
+        four_clique_count(Graph.from_edges(calls, "from id", "callee", by=["note"]))
 
 
 def test_the_search_gathers_lists_once_and_stays_in_the_jvm(spark, sample_dir):

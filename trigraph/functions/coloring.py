@@ -130,17 +130,10 @@ class Runs:
         return self._family.FORMULA.format(x=vertex, **columns)
 
 
-def draw_linear_runs(
-    num_colors: int, repetitions: int, seed: int | None = None, p: int = DEFAULT_MODULUS
-) -> Runs:
+def draw_linear_runs(num_colors: int, repetitions: int, seed: int | None = None, p: int = DEFAULT_MODULUS) -> Runs:
     """Draw independent linear colorings uniformly. The same seed gives the same series."""
-    source = random.Random(seed)
-    return Runs(
-        [
-            LinearColoring(num_colors, source.randrange(1, p), source.randrange(p), p)
-            for _ in range(repetitions)
-        ]
-    )
+    draw = random.Random(seed).randrange
+    return Runs([LinearColoring(num_colors, draw(1, p), draw(p), p) for _ in range(repetitions)])
 
 
 def draw_mixed_runs(num_colors: int, repetitions: int, seed: int | None = None) -> Runs:

@@ -19,6 +19,11 @@ from trigraph.plans.skew import HotKeys, LookupTable
 # A vertex with 512 neighbors escapes it less than once in ten billion times.
 _SKETCH_STRIDE = 16
 _HEAVY_DEGREE = 64
+# Operators add columns of these names beside the ones that tell graphs apart.
+_RESERVED_NAMES = frozenset(
+    "a b c p u v w x y id ids value values weight position place vertex neighbor degree slice third "
+    "run runs seed color coloring num_colors estimate support triangles".split()
+)
 
 
 def both_directions(pairs: DataFrame) -> DataFrame:
@@ -83,6 +88,9 @@ class Graph:
         for column in edges.select(src, dst).schema:
             if not isinstance(column.dataType, IntegralType):
                 raise ValueError(f"endpoint {column.name} is {column.dataType.simpleString()}, not an integer")
+        for name in by:
+            if name.lower() in _RESERVED_NAMES or not name.isidentifier():
+                raise ValueError(f"can't tell graphs apart by a column named {name!r}; rename it")
         first, second = F.col(src).cast("bigint"), F.col(dst).cast("bigint")
         ordered = [F.least(first, second).alias("u"), F.greatest(first, second).alias("v")]
         return cls(edges.where(first != second).select(*by, *ordered), tuple(by), repeats=True)

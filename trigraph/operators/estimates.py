@@ -4,7 +4,7 @@ With ``C`` colors, one edge in ``C`` and one triangle in ``C**2`` has a single c
 times the single-color triangles estimates the total.
 
 A series of runs shares one search, among the edges that have a single color in any of them. However
-long the series is, it reads the input once and never shuffles more than one exact count does.
+long the series is, it never scans or shuffles more than one exact count does.
 """
 
 from __future__ import annotations
@@ -90,6 +90,7 @@ def estimate_accuracy(graph: Graph, runs: Runs) -> DataFrame:
     """
     graph.require_single()
     estimates = run_estimates(graph, Runs([ONE_COLOR, *runs.colorings]))
+    # One row per run, so this window is tiny.
     compared = estimates.withColumn("triangles", F.expr("max(if(run = 1, estimate, NULL)) OVER ()")).where("run > 1")
     return compared.groupBy("num_colors", "p").agg(
         F.expr("count(1) AS runs"),

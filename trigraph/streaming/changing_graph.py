@@ -71,4 +71,5 @@ class ColorEstimateStream(StreamJob):
         counted = per_single_color_run(flipped, self.runs)
         steps = counted.selectExpr("run", "bigint(step) * num_colors * num_colors AS estimate")
         estimates = add_up(before, steps, by=["run"])
+        # One row per run, so this window is tiny.
         batch.replace(self.ESTIMATES, estimates.withColumn("median_estimate", F.expr("median(estimate) OVER ()")))
