@@ -60,6 +60,7 @@ def approx_clustering_by_degree(
     graph = graph.stored()
     candidates = graph.degrees.rows.where("degree >= 2").withColumn("degree_from", degree_range("degree"))
     ranges = LookupTable(count_by(candidates, ["degree_from"], "vertices"), ["degree_from"], load="vertices")
+    # A small range keeps all its vertices as centers, a large one about as many as there are draws.
     centers = ranges.join(candidates).where(uniform_hash(seed, "vertex") * F.col("vertices") <= draws)
 
     # Pairs drawn from a random subset of the neighbors are still uniform pairs, so a hub

@@ -19,13 +19,13 @@ from trigraph.streaming.runner import StreamJob
 class SimpleEdgeStream(StreamJob):
     """Each edge ever added, once, with its earliest time and its number of distinct additions."""
 
-    SEEN = Table("additions", "change_id bigint, u bigint, v bigint, changed_at timestamp_ntz")
+    ADDITIONS = Table("additions", "change_id bigint, u bigint, v bigint, changed_at timestamp_ntz")
     EDGES = Table("edges", "u bigint, v bigint, first_added_at timestamp_ntz, adds bigint", key=("u", "v"))
 
     def update(self, batch: Batch, rows: DataFrame) -> None:
         additions = valid_additions(rows)
-        seen = self.store.read(self.SEEN, matching=additions.select("change_id"))
-        fresh = batch.write(self.SEEN, additions.distinct().join(seen, "change_id", "left_anti"))
+        seen = self.store.read(self.ADDITIONS, matching=additions.select("change_id"))
+        fresh = batch.write(self.ADDITIONS, additions.distinct().join(seen, "change_id", "left_anti"))
         known = self.store.read(self.EDGES, matching=additions.select("u", "v"))
         edges = stack(known, fresh.selectExpr("u", "v", "changed_at AS first_added_at", "1 AS adds")).groupBy("u", "v")
         batch.write(self.EDGES, edges.agg(F.expr("min(first_added_at) AS first_added_at"), F.expr("sum(adds) AS adds")))
