@@ -68,6 +68,7 @@ class Trainer:
         self.model = LogBilinear(model.prior, model.context, model.dimensions, model.weights.copy())
         self.squares = squares.copy()
         self._random = random
+        self._cells = np.arange(len(model.weights)).reshape(-1, model.dimensions)
         self._cumulative_prior = np.cumsum(model.prior)[:-1]
 
     def learn(self, histories: np.ndarray, symbols: np.ndarray) -> None:
@@ -94,8 +95,9 @@ class Trainer:
 
         width, count = self.model.dimensions, len(inputs)
         rows = np.concatenate([histories.ravel(), count + symbols, count + noise])
-        updates = np.concatenate([(d_predicted @ positions.T).reshape(-1, width), pull * predicted, -push.T @ predicted])
-        gradient = np.zeros_like(self.model.weights)
-        np.add.at(gradient, (rows[:, None] * width + np.arange(width)).ravel(), updates.ravel())
+        updates = [d_predicted @ positions.T, pull * predicted, -push.T @ predicted]
+        # Both types are spelled out: with the copy of a type that unpickling makes, add.at is 50 times slower.
+        gradient = np.zeros(len(self.model.weights), np.float32)
+        np.add.at(gradient, self._cells.take(rows, axis=0).ravel(), np.concatenate(updates, None).view(np.float32))
         gradient[2 * count * width :] = (seen.T @ d_predicted).ravel()
         return gradient
