@@ -34,7 +34,7 @@ _FURNITURE_WORDS = frozenset(
 _ATTRIBUTES = r"""(?:=\s*"[^"]*"|=\s*'[^']*'|[^>=]+|=)*"""
 _MARKUP = re.compile(
     rf"""<(?:!--.*?(?:-->|\Z)
-    |(script|style|title|textarea|template|noscript|iframe|svg)(?=[\s>])(?![^>]*/>).*?(?:</\1\s*>|\Z)
+    |(script|style|title|textarea|template|noscript|iframe|svg)(?=[\s>])(?![^<>]*/>).*?(?:</\1\s*>|\Z)
     |(/?)([a-z][^\s/>]*)({_ATTRIBUTES})>?
     |[!?][^>]*>?)""",
     re.DOTALL | re.IGNORECASE | re.VERBOSE | re.ASCII,

@@ -200,13 +200,13 @@ def _prose_inside(tokens: Sequence[int], sizes: Sequence[int], fixed: set[int])
 
 
 def _furniture(page: Page) -> set[Element]:
-    """The elements that are furniture or lie in some. An article's own headline is not."""
+    """The elements that are furniture or lie in some. Of an article's own header, the headline is not."""
     found = set()
     for element in page.elements[1:]:
         parent = element.parent
-        if element.tag == "h1" and parent.parent and parent.parent.tag == "article" and parent.parent not in found:
-            continue
-        if parent in found or is_furniture(element, page):
+        heads_article = element.tag == "header" and element.landmark and parent.tag == "article"
+        beside_headline = parent.tag == "header" and not element.landmark
+        if parent in found or beside_headline or not heads_article and is_furniture(element, page):
             found.add(element)
     return found
 
