@@ -17,6 +17,7 @@ TIGHT_LIMITS = {
     limits.BROADCAST_ROWS.key: "0",
     limits.HOT_KEY_ROWS.key: "40",
     limits.TASK_ROWS.key: "600",
+    limits.BUCKET_ROWS.key: "150",
     limits.FINISH_LINKS.key: "25",
     "spark.sql.autoBroadcastJoinThreshold": "-1",
 }
@@ -44,13 +45,25 @@ def tight_limits(spark):
 
 
 @pytest.fixture(scope="session")
-def sample_dir():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+def samples_root():
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
+    return os.environ["TEST_DATA_DIR"]
 
 
 @pytest.fixture(scope="session")
-def larger_dir():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+def sample_dir(samples_root):
+    return os.path.join(samples_root, "sf0.001")
+
+
+@pytest.fixture(scope="session")
+def larger_dir(samples_root):
+    return os.path.join(samples_root, "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def largest_dir(samples_root):
+    return os.path.join(samples_root, "sf0.1")
 
 
 @pytest.fixture(scope="session")

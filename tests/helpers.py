@@ -51,6 +51,21 @@ def final_plan(result):
     return result._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan ==")[0]
 
 
+def shuffled_bytes(result):
+    """Evaluate a frame and return the uncompressed size of all that it shuffled."""
+
+    def below(node):
+        if node.nodeName() == "AdaptiveSparkPlan":
+            return below(node.executedPlan())
+        if node.nodeName().endswith("QueryStage"):
+            return below(node.plan())
+        own = node.metrics().apply("dataSize").value() if node.nodeName() == "Exchange" else 0
+        return own + sum(below(node.children().apply(index)) for index in range(node.children().size()))
+
+    result.collect()
+    return below(result._jdf.queryExecution().executedPlan())
+
+
 @contextmanager
 def session_settings(spark, settings):
     before = {key: spark.conf.get(key, None) for key in settings}

@@ -29,6 +29,13 @@ def test_a_hot_key_is_found_and_split_evenly(spark, skewed):
     assert hot.scatter(skewed, ["key"], "salt").groupBy("key", "salt").count().agg(F.max("count")).first()[0] < 6000
 
 
+def test_every_hot_key_is_split_however_many_there_are(spark, tight_limits):
+    rows = spark.range(250_000).selectExpr("id", "id % 2500 AS key")
+    hot = HotKeys.from_counts(rows.groupBy("key").count(), ["key"], F.col("count"))
+    assert hot.scatter(rows, ["key"], "salt").select("key", "salt").distinct().count() == 3 * 2500
+    assert hot.join(rows, spark.range(2500).toDF("key"), ["key"]).count() == 250_000
+
+
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_a_salted_lookup_equals_a_plain_join(spark, tight_limits, how):
     rows = spark.range(600).selectExpr("id", "CASE id % 4 WHEN 0 THEN 0 WHEN 1 THEN 1 WHEN 2 THEN id END AS key")

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trigraph.graph import Graph, both_directions
-from trigraph.plans.aggregates import add_up
+from trigraph.plans.aggregates import add_up, with_offsets
 
 # A sketch of 2**14 hashes is exact up to that many values and has a standard error of 0.8% beyond.
 _SKETCH_LOG_SIZE = 14
@@ -56,14 +56,22 @@ def approx_graph_size(edges: DataFrame) -> DataFrame:
     )
 
 
-def adjacency_slices(graph: Graph) -> DataFrame:
-    """List each ``vertex``'s ``neighbors`` in ascending order, a hub's spread over several rows.
+def adjacency_slices(graph: Graph, max_length: int = 10_000) -> DataFrame:
+    """List each ``vertex``'s ``neighbors`` in as few rows of at most ``max_length`` ids as it takes.
 
-    The rows of a vertex have different ``slice`` numbers and no neighbor in common; how many
-    there are is a matter of tuning. This is the form for graphs whose largest list doesn't fit a row.
+    The rows of a vertex have the ``slice`` numbers from 0 and no neighbor in common, and each is in
+    ascending order. This is the form for graphs whose largest list doesn't fit a row.
     """
-    arcs = graph.hubs.scatter(both_directions(graph.pairs.select(*graph.by, "u", "v")), ["vertex"], "slice")
-    return arcs.groupBy(*graph.by, "vertex", "slice").agg(F.expr("sort_array(collect_set(neighbor)) AS neighbors"))
+    if max_length < 1:
+        raise ValueError(f"max_length must be at least 1, got {max_length}")
+    graph, key = graph.stored(), [*graph.by, "vertex"]
+    arcs, is_long = graph.degrees.join(graph.arcs), F.col("degree") > max_length
+    # A long list is numbered in hashed stretches of about one slice, so it never meets in one task.
+    stretch = F.pmod(F.xxhash64("neighbor"), F.ceil(F.col("degree") / max_length))
+    long_lists = arcs.where(is_long).withColumns({"slice": stretch, "weight": F.lit(1)})
+    numbered = with_offsets(long_lists, "slice", ["neighbor"], "weight", within=key)
+    sliced = numbered.selectExpr(*key, "neighbor", f"int(offset DIV {max_length}) AS slice")
+    return _sorted_lists(sliced.union(arcs.where(~is_long).selectExpr(*key, "neighbor", "0")), key)
 
 
 def adjacency(graph: Graph) -> DataFrame:
@@ -72,8 +80,12 @@ def adjacency(graph: Graph) -> DataFrame:
     A hub's list is built in parallel slices, and only the packed slices meet in one task. The list
     must fit into one row, which holds about 250 million ids; see :func:`adjacency_slices`.
     """
-    lists = adjacency_slices(graph)
+    key, arcs = [*graph.by, "vertex"], both_directions(graph.pairs.select(*graph.by, "u", "v"))
+    lists = _sorted_lists(graph.hubs.scatter(arcs, ["vertex"], "slice"), key)
     if graph.hubs:
-        merged = F.expr("sort_array(flatten(collect_list(neighbors))) AS neighbors")
-        lists = lists.groupBy(*graph.by, "vertex").agg(merged)
-    return lists.selectExpr(*graph.by, "vertex", "bigint(size(neighbors)) AS degree", "neighbors")
+        lists = lists.groupBy(*key).agg(F.expr("sort_array(flatten(collect_list(neighbors))) AS neighbors"))
+    return lists.selectExpr(*key, "bigint(size(neighbors)) AS degree", "neighbors")
+
+
+def _sorted_lists(arcs: DataFrame, key: list[str]) -> DataFrame:
+    return arcs.groupBy(*key, "slice").agg(F.expr("sort_array(collect_set(neighbor)) AS neighbors"))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 
 @dataclass(frozen=True)
@@ -16,7 +16,11 @@ class Limit:
 
     def of(self, frame: DataFrame) -> int:
         """Read the limit from the session that ``frame`` belongs to."""
-        return int(frame.sparkSession.conf.get(self.key, str(self.default)))
+        return self.within(frame.sparkSession)
+
+    def within(self, spark: SparkSession) -> int:
+        """Read the limit from a session."""
+        return int(spark.conf.get(self.key, str(self.default)))
 
 
 # The most rows of a lookup table that are broadcast. Larger tables are joined by shuffle.
@@ -28,5 +32,8 @@ HOT_KEY_ROWS = Limit("spark.trigraph.hotKeyRows", 50_000)
 # About the most rows that one task holds in memory: a hash join's table, or a block being peeled.
 TASK_ROWS = Limit("spark.trigraph.taskRows", 4_000_000)
 
+# About the most rows in one bucket of a stored table, which is the least that a lookup has to read.
+BUCKET_ROWS = Limit("spark.trigraph.bucketRows", 2_000_000)
+
 # Components are contracted until at most this many links are left, which one task then joins up.
 FINISH_LINKS = Limit("spark.trigraph.finishLinks", 200_000)

@@ -18,9 +18,10 @@ from pyspark.sql import functions as F
 from trigraph.plans.limits import BROADCAST_ROWS, HOT_KEY_ROWS, TASK_ROWS
 from trigraph.plans.scratch import ScratchTable, materialize
 
-# A key outside the hottest 2,000 holds under 0.05% of the rows. It is joined without a salt.
-MAX_HOT_KEYS = 2_000
-MAX_PIECES = 100_000
+# This many of the hottest keys are named in the plan. Any others are listed by slot, a remainder of
+# their hash. That bounds the plan's size, at the price of also splitting the keys that share the slot.
+NAMED_HOT_KEYS = 2_000
+_SLOTS = 1 << 16
 # A key that is expected this often in a sample is sized to within about a fifth, and all but never missed.
 _SAMPLED_ROWS_PER_KEY = 30
 # Comparing two rows inside a join costs about a hundredth of shuffling one.
@@ -57,17 +58,22 @@ def rough_sizes(
 
 @dataclass(frozen=True)
 class HotKeys:
-    """The number of pieces to split each hot key into, by the key's 64-bit hash."""
+    """The number of pieces to split each hot key into, by the key's 64-bit hash or by that hash's slot."""
 
     pieces: Mapping[int, int] = field(default_factory=dict)
+    pieces_by_slot: Mapping[int, int] = field(default_factory=dict)
 
     @classmethod
     def from_counts(cls, counts: DataFrame, key: Sequence[str], load: Column) -> HotKeys:
         """Pick the hot keys from a table with one row per key, where ``load`` is its row count."""
         piece_rows = HOT_KEY_ROWS.of(counts)
-        loads = counts.select(F.xxhash64(*key), load.alias("load")).where(F.col("load") > piece_rows)
-        hottest = loads.orderBy(F.desc("load")).limit(MAX_HOT_KEYS).collect()
-        return cls({code: min(math.ceil(rows / piece_rows), MAX_PIECES) for code, rows in hottest})
+        pieces = F.ceil(load / piece_rows).alias("pieces")
+        hot = counts.select(F.xxhash64(*key).alias("code"), pieces).where("pieces > 1")
+        hottest = dict(hot.orderBy(F.desc("pieces")).limit(NAMED_HOT_KEYS).collect())
+        if len(hottest) < NAMED_HOT_KEYS:
+            return cls(hottest)
+        others = hot.where(F.col("pieces") <= min(hottest.values()))
+        return cls(hottest, dict(others.groupBy(F.expr(f"pmod(code, {_SLOTS})")).max("pieces").collect()))
 
     @classmethod
     def from_sample(
@@ -79,9 +85,9 @@ class HotKeys:
     def __bool__(self) -> bool:
         return bool(self.pieces)
 
-    def scatter(self, rows: DataFrame, key: Sequence[str], salt: str) -> DataFrame:
-        """Add the column ``salt``, which deals the rows of each hot key out over its pieces."""
-        return rows.withColumn(salt, F.pmod(F.hash(*rows.columns), self._pieces_of(key)))
+    def scatter(self, rows: DataFrame, key: Sequence[str], salt: str, by: Sequence[str] = ()) -> DataFrame:
+        """Add the column ``salt``, which deals each hot key's rows over its pieces ``by`` some or all columns."""
+        return rows.withColumn(salt, F.pmod(F.hash(*(by or ["*"])), self._pieces_of(key)))
 
     def replicate(self, table: DataFrame, key: Sequence[str], salt: str) -> DataFrame:
         """Add the column ``salt``, copying the rows of each hot key to all its pieces."""
@@ -112,7 +118,11 @@ class HotKeys:
         code = f"xxhash64({', '.join(key)})"
         codes = ", ".join(f"{hot}L" for hot in self.pieces)
         entries = ", ".join(f"{hot}L, {pieces}" for hot, pieces in self.pieces.items())
-        return F.expr(f"if({code} IN ({codes}), map({entries})[{code}], 1)")
+        named = F.when(F.expr(f"{code} IN ({codes})"), F.expr(f"map({entries})[{code}]"))
+        if not self.pieces_by_slot:
+            return named.otherwise(1)
+        by_slot = F.from_json(F.lit(str([self.pieces_by_slot.get(slot, 1) for slot in range(_SLOTS)])), "array<int>")
+        return named.otherwise(by_slot[F.expr(f"int(pmod({code}, {_SLOTS}))")])
 
 
 class LookupTable:
