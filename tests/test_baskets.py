@@ -4,28 +4,78 @@ from __future__ import annotations
 
 import math
 import random
+import statistics
 from itertools import combinations
 
-from tests.brute_force import SmallGraph
+import numpy as np
+import pyarrow.parquet as pq
+import pytest
+
+from tests.brute_force import SmallGraph, color_of
 from tests.helpers import frame, rows_of
 from trigraph.functions.coloring import ONE_COLOR, Runs, draw_linear_runs
-from trigraph.operators.baskets import basket_estimates, basket_link_count
+from trigraph.jobs.report import CountSettings, report_baskets
+from trigraph.operators.baskets import BasketGraph, basket_link_count
+from trigraph.queries import reports
+from trigraph.queries.inputs import STANDARD_RUNS
+
+ENTRIES = "basket bigint, line int, item int"
+EXACT = [CountSettings.of(1, 1, 1)]
 
 
-def test_a_giant_a_tiled_and_many_small_baskets_overlap(spark, tight_limits):
+@pytest.mark.parametrize(("large_above", "limits"), [(None, "tight_limits"), (6, None), (20, None), (1000, None)])
+def test_counts_are_the_same_whichever_baskets_count_as_large(spark, request, large_above, limits):
+    if limits:
+        request.getfixturevalue(limits)
     draw = random.Random(2)
-    rows = [(1, draw.choice([1, 1, 2, 3, 10 + n]), draw.randrange(150)) for n in range(200)]
-    rows += [(2, item % 9, item) for item in range(120, 190)]
+    rows = [(1, draw.choice([1, 1, 2, 3, 10 + n // 9]), draw.randrange(150)) for n in range(200)]
+    rows += [(2, item % 9, item) for item in range(120, 190)] + [(-1, item // 3, item) for item in range(100, 160)]
     rows += [(draw.randrange(3, 90), draw.randrange(4), draw.randrange(200)) for _ in range(400)]
     rows += [(3, 1, None), (3, None, 8), (1, None, 999), (1, 1, None), rows[0]]
     raw = [(x[2], y[2]) for x, y in combinations(rows, 2) if x[0] == y[0] and len({x[1], y[1]} - {None}) == 2]
 
-    entries = frame(spark, rows, "basket bigint, line int, item int")
-    runs, truth = Runs([ONE_COLOR, *draw_linear_runs(3, 2, seed=1).colorings]), SmallGraph(raw)
+    entries, truth = frame(spark, rows, ENTRIES), SmallGraph(raw)
+    graph, runs = BasketGraph.of(entries, large_above), Runs([ONE_COLOR, *draw_linear_runs(3, 2, seed=1).colorings])
     assert rows_of(basket_link_count(entries)) == [(len(raw),)]
-    assert rows_of(basket_estimates(entries, runs)) == list(enumerate(map(truth.estimate, runs.colorings), 1))
+    assert rows_of(graph.edge_count()) == [(len(truth.edges),)]
+    assert rows_of(graph.estimates(runs)) == list(enumerate(map(truth.estimate, runs.colorings), 1))
+
+
+def test_three_overlapping_baskets_with_billions_of_links_are_never_expanded(spark):
+    # Each basket lacks a third of the items, but together they link every pair.
+    entries = spark.range(150_000).selectExpr("explode(array(0, 1, 2)) AS basket", "id AS line", "id AS item")
+    graph = BasketGraph.of(entries.where("item % 3 != basket"))
+    assert graph.corrections.pairs.count() == 0
+    assert rows_of(graph.estimates(Runs([ONE_COLOR]))) == [(1, math.comb(150_000, 3))]
+
+
+def test_reports_are_exact_beyond_64_bits_and_have_one_schema(spark):
+    def report(size):
+        return report_baskets(spark.range(size).selectExpr("1 AS basket", "id AS line", "id AS item"), "shop", EXACT)
+
+    for size in (0, 100, 4_000_003):
+        result = report(size)
+        assert rows_of(result) == [("shop", math.comb(size, 2), math.comb(size, 2), 1, 1, "exact", math.comb(size, 3))]
+        assert [kind for _, kind in result.dtypes[1:]] == ["bigint", "bigint", "int", "int", "string", "decimal(38,1)"]
+
+
+def test_the_shop_report_equals_a_count_on_the_adjacency_matrix(spark, larger_dir):
+    orders = {}
+    for sale in pq.read_table(f"{larger_dir}/basket_items.parquet").drop_null().to_pylist():
+        orders.setdefault(sale["order_id"], set()).add(sale["item_id"])
+    items = sorted(set().union(*orders.values()))
+    linked = np.zeros((len(items), len(items)))
+    for order in orders.values():
+        linked[np.ix_(*[np.searchsorted(items, list(order))] * 2)] = 1
+    np.fill_diagonal(linked, 0)
 
+    def estimate(coloring):
+        colors = np.array([color_of(item, coloring) for item in items])
+        parts = (linked[colors == color][:, colors == color] for color in range(coloring.num_colors))
+        return sum(int((part @ part * part).sum()) // 6 for part in parts) * coloring.num_colors**2
 
-def test_a_basket_with_billions_of_links_is_never_expanded(spark):
-    entries = spark.range(100_000).selectExpr("1 AS basket", "id AS line", "id AS item")
-    assert rows_of(basket_estimates(entries, Runs([ONE_COLOR]))) == [(1, math.comb(100_000, 3))]
+    shared = (sum(math.comb(len(order), 2) for order in orders.values()), int(linked.sum()) // 2, 4, 5)
+    result = reports.basket_triangle_report(spark, larger_dir)
+    median = statistics.median(map(estimate, STANDARD_RUNS.colorings))
+    assert rows_of(result) == [("approx", *shared, median), ("exact", *shared, estimate(ONE_COLOR))]
+    assert dict(result.dtypes)["triangles"] == "decimal(38,0)"

@@ -1,95 +1,183 @@
 """The graph of items that were bought together, from rows ``basket, line, item``.
 
 Two items are linked if they stand on different lines of one basket. Ordinary baskets are expanded
-into their links. A basket that dwarfs the others, such as a placeholder order, would expand into a
-near-clique that no cluster can search, so its triangles are counted from group sizes instead.
+into their links. Large ones, such as placeholder orders, would expand into near-cliques that no
+cluster can search. So the items that are in the same large baskets form a *class*, and those
+baskets link classes instead of items.
+
+The graph is the class graph plus a sparse list of *corrections*: +1 for a link between items whose
+classes aren't linked, and -1 where they are but the two items only ever share a line. Multiplying
+this sum out over a triangle's three sides gives four terms, by the number of corrections among
+them. All are exact integers, and their total doesn't depend on which baskets count as large.
 """
 
 from __future__ import annotations
 
 import math
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trigraph.functions.coloring import Runs
+from trigraph.functions.literals import parameter_rows
 from trigraph.graph import Graph
-from trigraph.operators.estimates import run_estimates
-from trigraph.plans.aggregates import add_up
+from trigraph.operators.estimates import per_single_color_run, single_color_triangles, thinned
+from trigraph.operators.triangles import triangles
+from trigraph.plans.aggregates import add_up, count_by
 from trigraph.plans.limits import HOT_KEY_ROWS
-from trigraph.plans.scratch import ScratchTable, materialize
-from trigraph.plans.skew import LookupTable, rough_sizes, tiled_self_join
+from trigraph.plans.scratch import materialize
+from trigraph.plans.skew import LookupTable, tiled_self_join
 
-# The number of pairs that take their members from two different groups, given each group's count.
-_PAIRS_ACROSS_GROUPS = "(sum(count) * sum(count) - sum(count * count)) DIV 2"
-_COLOR = ("run", "num_colors", "color")
+_EXACT = "decimal(38, 0)"
+_LAYER = ["run", "num_colors", "color"]
+_ON_DIFFERENT_LINES = "coalesce(line_1 != line_2, true)"
 
 
 def basket_link_count(entries: DataFrame) -> DataFrame:
     """Count, as ``num_edges``, the pairs of rows on different lines of a basket, without forming any."""
-    lines = entries.dropna(subset=["basket", "line"]).groupBy("basket", "line").count()
-    baskets = lines.groupBy("basket").agg(F.expr(f"{_PAIRS_ACROSS_GROUPS} AS num_edges"))
-    return add_up(baskets.drop("basket"))
+    lines = count_by(entries.dropna(subset=["basket", "line"]), ["basket", "line"], "n")
+    pairs = "(sum(n) * sum(n) - sum(n * n)) DIV 2 AS num_edges"
+    return add_up(lines.withColumn("n", F.col("n").cast(_EXACT)).groupBy("basket").agg(F.expr(pairs)).drop("basket"))
 
 
-def basket_estimates(entries: DataFrame, runs: Runs) -> DataFrame:
-    """Each ``run``'s ``estimate`` of the graph's triangles, exactly as if all links were listed."""
-    # Repeated entries are folded first. An item on several lines is linked to every other item.
-    grouped = entries.dropna(subset=["basket", "line", "item"]).groupBy("basket", F.expr("bigint(item) AS item"))
-    items = materialize(grouped.agg(F.expr("if(min(line) = max(line), min(line), NULL) AS only_line")))
-    giant_size = math.sqrt(HOT_KEY_ROWS.of(entries))
-    largest = rough_sizes(items.rows, ["basket"], above=giant_size).orderBy(F.desc("size")).first()
-    if largest is None or largest.size <= giant_size:
-        return run_estimates(_expand(items), runs).select("run", "estimate")
-    in_giant = F.col("basket") == largest.basket
-    return _estimates_with_giant(_expand(materialize(items.rows.where(~in_giant))), items.rows.where(in_giant), runs)
+@dataclass(frozen=True, eq=False)
+class ItemClasses:
+    """What the large baskets link.
 
-
-def _expand(items: ScratchTable) -> Graph:
-    linked = F.expr("item_1 < item_2 AND coalesce(only_line_1 != only_line_2, true)")
-    pairs = tiled_self_join(items, "basket", linked).selectExpr("item_1 AS u", "item_2 AS v")
-    return Graph(materialize(pairs).rows, repeats=True)
-
-
-def _estimates_with_giant(listed: Graph, giant: DataFrame, runs: Runs) -> DataFrame:
-    """Add up the triangles that have none, one, two or three of their links from the giant basket.
-
-    The giant's items fall into *parts*, and it links exactly the items of different parts. What is
-    left of the ``listed`` links after taking those away carries the part of each end, if it has one.
+    Attributes:
+        members: The ``class`` of each ``vertex`` that is in a large basket.
+        links: The linked classes ``class_u, class_v``, in both orders. A class may be linked to itself.
     """
-    part = "struct(only_line, if(only_line IS NULL, item, 0) AS item) AS part"
-    members = LookupTable(giant.selectExpr("item AS vertex", part), ["vertex"])
-    placed = members.join_each(listed.edges, ("u", "v"), "left", hot=listed.hubs)
-    rest = Graph(placed.where("(part_u != part_v) IS NOT TRUE")).stored()
-
-    def per_run(rows: DataFrame) -> DataFrame:
-        return rows.select("*", F.inline(runs.parameters)).withColumn("color", runs.color("vertex"))
-
-    into_giant = (
-        per_run(rest.arcs.withColumn("part", F.expr("if(vertex < neighbor, part_v, part_u)")))
-        .where("part IS NOT NULL")
-        .where(runs.same_color("vertex", "neighbor"))
-    )
-    estimate = "double(triangles) * num_colors * num_colors AS estimate"
-    return add_up(
-        run_estimates(rest, runs).select("run", "estimate"),
-        _with_one_giant_link(into_giant).selectExpr("run", estimate),
-        _with_more_giant_links(into_giant, per_run(members.rows)).selectExpr("run", estimate),
-        by=["run"],
-    )
-
-
-def _with_one_giant_link(into_giant: DataFrame) -> DataFrame:
-    """Per vertex: the pairs of its listed neighbors that lie in different parts."""
-    neighbors_per_part = into_giant.groupBy(*_COLOR, "vertex", "part").count()
-    return neighbors_per_part.groupBy(*_COLOR, "vertex").agg(F.expr(f"{_PAIRS_ACROSS_GROUPS} AS triangles"))
-
-
-def _with_more_giant_links(into_giant: DataFrame, members: DataFrame) -> DataFrame:
-    """Per color: a listed link inside a part with an item outside it, or items of three different parts."""
-    inner_links = into_giant.where("vertex < neighbor AND part_u = part_v").selectExpr(*_COLOR, "part", "1 AS links")
-    sizes = members.selectExpr(*_COLOR, "part", "CAST(1 AS decimal(2, 0)) AS n")
-    two_links = "sum(links) * sum(n) - sum(links * n)"
-    three_links = "(sum(n) * sum(n) * sum(n) - 3 * sum(n) * sum(n * n) + 2 * sum(n * n * n)) / 6"
-    parts = add_up(sizes, inner_links, by=[*_COLOR, "part"])
-    return parts.groupBy(*_COLOR).agg(F.expr(f"{two_links} + {three_links} AS triangles"))
+
+    members: LookupTable
+    links: LookupTable
+
+
+@dataclass(frozen=True, eq=False)
+class BasketGraph:
+    """The graph, as ``corrections`` with a ``sign`` to the ``classes``; without classes, as its plain links."""
+
+    corrections: Graph
+    classes: ItemClasses | None
+
+    @classmethod
+    def of(cls, entries: DataFrame, large_above: int | None = None) -> BasketGraph:
+        """Baskets and lines with over ``large_above`` items count as large; by default, what is cheapest."""
+        # Repeated entries are folded first. An item on several lines has no line: it is linked to all.
+        grouped = entries.dropna(subset=["basket", "line", "item"]).groupBy("basket", F.expr("bigint(item) AS item"))
+        items = materialize(grouped.agg(F.expr("if(min(line) = max(line), min(line), NULL) AS line")))
+        floor = math.isqrt(HOT_KEY_ROWS.of(entries)) if large_above is None else large_above
+        sizes = count_by(items.rows, ["basket"], "size").where(F.col("size") > floor)
+        sizes = LookupTable(sizes, ["basket"], load="size", largest=F.max("size"))
+        linked = F.expr(f"item_1 < item_2 AND {_ON_DIFFERENT_LINES}")
+        if not sizes.size:
+            pairs = tiled_self_join(items, "basket", linked).selectExpr("item_1 AS u", "item_2 AS v")
+            return cls(Graph(materialize(pairs).rows, repeats=True), None)
+
+        limit = _cheapest_limit(items.rows, sizes, floor) if large_above is None else large_above
+        large = sizes.view(lambda rows: rows.where(F.col("size") > limit))
+        inside = large.join(items.rows, how="left_semi")
+        long_lines = count_by(inside.dropna(), ["basket", "line"], "size").where(F.col("size") > limit)
+        inside = materialize(LookupTable(long_lines, ["basket", "line"], load="size").join(inside, how="left")).rows
+        # A long line is part of its items' class. The pairs on a short one are corrected one by one.
+        classes = _item_classes(inside.withColumn("line", F.expr("if(size IS NULL, NULL, line)")))
+        short = inside.where("line IS NOT NULL AND size IS NULL").selectExpr("struct(basket, line) AS place", "item")
+        apart = tiled_self_join(materialize(short), "place", F.expr("item_1 < item_2"))
+        listed = tiled_self_join(materialize(large.join(items.rows, how="left_anti")), "basket", linked)
+        return cls(_corrections(listed, apart, classes), classes)
+
+    def edge_count(self) -> DataFrame:
+        """Count the distinct linked pairs, as ``simple_edges``."""
+        if not self.classes:
+            return count_by(self.corrections.edges, [], "simple_edges")
+        sizes = count_by(self.classes.members.rows, ["class"], "n").withColumn("n", F.col("n").cast(_EXACT))
+        between = LookupTable(sizes, ["class"]).join_each(self.classes.links.rows, ("class_u", "class_v"))
+        pairs = between.selectExpr("sum(n_class_u * (n_class_v - int(class_u = class_v))) DIV 2 AS simple_edges")
+        return add_up(pairs, self.corrections.edges.selectExpr("sign AS simple_edges"))
+
+    def estimates(self, runs: Runs) -> DataFrame:
+        """Each ``run``'s ``estimate`` of the triangles as a 38-digit integer, as if all links were listed."""
+        if self.classes:
+            found = per_single_color_run(triangles(thinned(self.corrections, runs), carry="sign"), runs)
+            terms = [found.selectExpr("*", "6 * sign_1 * sign_2 * sign_3 AS orders"), *self._terms_with_classes(runs)]
+        else:
+            terms = [single_color_triangles(self.corrections, runs).selectExpr("*", "6 AS orders")]
+        # Every term counts a triangle once for each of the six orders of its items.
+        totals = [add_up(term.select("run", "num_colors", "orders"), by=["run", "num_colors"]) for term in terms]
+        every_run = parameter_rows(self.corrections.spark, runs.parameters).select("run", "num_colors")
+        estimate = f"CAST(CAST(orders AS {_EXACT}) / 6 AS {_EXACT}) * num_colors * num_colors AS estimate"
+        return add_up(every_run, *totals, by=["run", "num_colors"]).selectExpr("run", estimate)
+
+    def _terms_with_classes(self, runs: Runs) -> list[DataFrame]:
+        """The ``orders`` of single-color triangles with two, one and no corrections."""
+
+        def layered(rows: DataFrame, vertex: str) -> DataFrame:
+            return rows.select("*", F.inline(runs.parameters)).withColumn("color", runs.color(vertex))
+
+        links, pair = self.classes.links, [*_LAYER, "class_u", "class_v"]
+        sizes = count_by(layered(self.classes.members.rows, "vertex"), [*_LAYER, "class"], "n")
+        sizes = LookupTable(sizes.withColumn("n", F.col("n").cast(_EXACT)), ["class"])
+        common = _common_items(links, sizes)
+        same_color = Graph(layered(self.corrections.edges, "u").where(runs.same_color("u", "v")))
+
+        arcs = same_color.arcs.selectExpr("*", "if(vertex < neighbor, class_v, class_u) AS class")
+        arcs = arcs.dropna(subset="class")
+        reach = arcs.groupBy(F.struct(*_LAYER, "vertex").alias("corner"), "class").agg(F.sum("sign"), F.count("*"))
+        forks = tiled_self_join(materialize(reach.toDF("corner", "class", "net", "arcs")), "corner", F.lit(True))
+        forks = forks.selectExpr(
+            "corner.*",
+            "class_1 AS class_u",
+            "class_2 AS class_v",
+            f"3 * (CAST(net_1 AS {_EXACT}) * net_2 - if(class_1 = class_2, arcs_1, 0)) AS orders",
+        )
+        corrected = common.join(add_up(same_color.edges.select(*pair, "sign").dropna(), by=pair))
+        by_layer = LookupTable(sizes.rows, [*_LAYER, "class"])
+        between = by_layer.join_each(links.join(common.rows, how="left_semi"), ("class_u", "class_v"))
+        return [
+            links.join(add_up(forks.drop("vertex"), by=pair), how="left_semi"),
+            corrected.selectExpr("*", "6 * sign * common AS orders"),
+            between.selectExpr("*", "n_class_u * (n_class_v - int(class_u = class_v)) * common AS orders"),
+        ]
+
+
+def _cheapest_limit(items: DataFrame, sizes: LookupTable, floor: int) -> int:
+    """Weigh the work on classes, cubic in their number, against that on each basket, cubic in its size."""
+    limits = [floor << step for step in range((sizes.stored.metrics["largest"] // floor).bit_length() + 1)]
+    marks = [F.expr(f"bit_xor(if(size > {limit}, xxhash64(basket), NULL)) AS above_{limit}") for limit in limits]
+    marked = sizes.join(items).groupBy("item").agg(*marks)
+    classes = marked.agg(*(F.approx_count_distinct(f"above_{limit}", 0.2) for limit in limits)).first()
+    listing = sizes.rows.agg(*(F.expr(f"sum(if(size <= {limit}, pow(size, 3), 0))") for limit in limits)).first()
+    # A step through three classes is a row of a join for each color; one through three items is a hash probe.
+    return min(zip(limits, classes, listing), key=lambda option: 1000 * option[1] ** 3 + option[2])[0]
+
+
+def _item_classes(inside: DataFrame) -> ItemClasses:
+    """Group the items by their ``basket`` and ``line`` values. A class is named by its smallest item."""
+    listed = F.expr("sort_array(collect_list(struct(basket, line))) AS places")
+    places = materialize(inside.groupBy("item").agg(listed)).rows
+    names = places.groupBy("places").agg(F.expr("min(item) AS class"), F.expr("count(1) AS size"))
+    names = LookupTable(names, ["places"], load="size")
+    members = LookupTable(names.join(places).selectExpr("item AS vertex", "class"), ["vertex"])
+    seats = materialize(names.rows.selectExpr("class", "inline(places)"))
+    meeting = tiled_self_join(seats, "basket", F.expr(_ON_DIFFERENT_LINES))
+    links = count_by(meeting.selectExpr("class_1 AS class_u", "class_2 AS class_v"), ["class_u", "class_v"], "baskets")
+    return ItemClasses(members, LookupTable(links, ["class_u", "class_v"]))
+
+
+def _corrections(listed: DataFrame, apart: DataFrame, classes: ItemClasses) -> Graph:
+    """The pairs, ``listed`` by a small basket or kept ``apart`` by a line, that their classes get wrong."""
+    ends = ["item_1 AS u", "item_2 AS v"]
+    pairs = add_up(listed.selectExpr(*ends, "1 AS listed"), apart.selectExpr(*ends, "1 AS apart"), by=["u", "v"])
+    placed = classes.links.join(classes.members.join_each(materialize(pairs).rows, ("u", "v"), "left"), how="left")
+    sign = "int(listed > 0 OR coalesce(baskets, 0) > apart) - int(baskets IS NOT NULL) AS sign"
+    return Graph(placed.selectExpr("u", "v", "class_u", "class_v", sign).where("sign != 0")).stored()
+
+
+def _common_items(links: LookupTable, sizes: LookupTable) -> LookupTable:
+    """For two different items of ``class_u`` and ``class_v``: the other items that classes link to both."""
+    steps = materialize(links.rows.selectExpr("class_u AS class", "class_v AS end"))
+    paths = tiled_self_join(steps, "class", F.lit(True)).selectExpr("class", "end_1 AS class_u", "end_2 AS class_v")
+    others = "n - int(class = class_u) - int(class = class_v) AS common"
+    pair = [*_LAYER, "class_u", "class_v"]
+    return LookupTable(add_up(sizes.join(paths).selectExpr(*pair, others), by=pair), pair)
