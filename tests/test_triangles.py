@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections import Counter
 from itertools import combinations, product
 
@@ -11,13 +12,26 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tests.brute_force import SmallGraph, color_of
-from tests.helpers import HUB, LARGEST_ID, SMALLEST_ID, clique, final_plan, frame, graph_of, rows_of, table
+from tests.helpers import (
+    HUB,
+    LARGEST_ID,
+    SMALLEST_ID,
+    clique,
+    final_plan,
+    frame,
+    graph_of,
+    rows_of,
+    session_settings,
+    table,
+)
 from trigraph.functions.coloring import LinearColoring, Runs
 from trigraph.graph import Graph
 from trigraph.operators import color_groups, structure
+from trigraph.operators.cliques import four_clique_count
 from trigraph.operators.clustering import edge_support, global_clustering, triangles_by_label, vertex_triangles
 from trigraph.operators.estimates import run_estimates
-from trigraph.operators.triangles import four_clique_count, triangle_count, triangles
+from trigraph.operators.triangles import triangle_count, triangle_count_in_colors, triangles
+from trigraph.plans import limits
 from trigraph.queries import counting
 
 PARITY = LinearColoring(2, a=1, b=0)
@@ -131,6 +145,35 @@ def test_slices_list_every_neighbor_once(spark, larger_dir, larger_truth):
     assert sorted(listed) == sorted((x, y) for x, neighbors in larger_truth.around.items() for y in neighbors)
 
 
+@pytest.mark.parametrize("hot_key_rows", ["100", "50000"])
+def test_slices_keep_their_bound_beside_thousands_of_hubs(spark, hot_key_rows):
+    graph = Graph.from_edges(spark.range(2500 * 120).selectExpr("id % 2500 AS src", "-1 - id AS dst"))
+    with session_settings(spark, {limits.HOT_KEY_ROWS.key: hot_key_rows}):
+        lengths = structure.adjacency_slices(graph, max_length=50).selectExpr("slice", "size(neighbors) AS length")
+        assert rows_of(lengths.groupBy("slice", "length").count()) == [
+            (0, 1, 300_000),
+            (0, 50, 2500),
+            (1, 50, 2500),
+            (2, 20, 2500),
+        ]
+
+
+def test_billions_of_four_cliques_are_counted_without_listing_them(spark):
+    counts = rows_of(four_clique_count(graph_of(spark, clique(range(500)))))
+    assert counts == [(math.comb(500, 3), math.comb(500, 4), math.comb(500, 3))]
+
+
+def test_four_cliques_on_three_hubs(spark, tight_limits):
+    edges = clique([-1, -2, -3]) + [(hub, leaf) for hub in (-1, -2, -3) for leaf in range(300) if leaf != -hub]
+    assert rows_of(four_clique_count(graph_of(spark, edges))) == [(1 + 3 * 297 + 3, 297, 1 + 3 * 297)]
+
+
+@pytest.mark.parametrize("colors", [1, 4, 17, 32])
+def test_lists_cut_by_color_give_the_same_count(tight_limits, tangled, tangled_truth, colors):
+    counted = triangle_count_in_colors(tangled, LinearColoring(colors, a=1237, b=4567))
+    assert rows_of(counted) == [(len(tangled_truth.triangles),)]
+
+
 def test_four_cliques_inside_a_larger_clique(spark):
     assert rows_of(four_clique_count(graph_of(spark, clique(range(6)) + clique([5, 6, 7])))) == [(21, 15, 20)]
 

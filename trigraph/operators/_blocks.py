@@ -42,6 +42,33 @@ def label_components(links: pa.Table) -> pa.Table:
     return pa.table({"vertex": ids, "label": ids[root]})
 
 
+def count_cliques(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Per vertex ``a`` and its ``fans``: the ``triangles``, the ``cliques``, and the ``lone`` triangles in none."""
+    for batch in batches:
+        seconds, thirds = batch["fans"].flatten().flatten()
+        ends = np.stack([seconds.take(pc.list_parent_indices(thirds)).to_numpy(), thirds.flatten().to_numpy()])
+        owner = pc.list_parent_indices(batch["fans"]).take(pc.list_parent_indices(thirds)).to_numpy()
+        bounds = np.searchsorted(owner, np.arange(len(batch) + 1))
+        fourths = np.zeros(len(owner), np.int64)
+        for row in np.flatnonzero(np.diff(bounds) >= 3):
+            fourths[bounds[row] : bounds[row + 1]] = _common_neighbor_counts(ends[:, bounds[row] : bounds[row + 1]])
+        lone = np.flatnonzero(fourths == 0)
+        pairs = pa.StructArray.from_arrays([ends[0, lone], ends[1, lone]], names=["b", "c"])
+        counts = {"triangles": np.diff(bounds), "cliques": np.add.reduceat(fourths, bounds[:-1]) // 3}
+        listed = pa.ListArray.from_arrays(pa.array(np.searchsorted(lone, bounds), pa.int32()), pairs)
+        yield pa.record_batch({"a": batch["a"], **counts, "lone": listed})
+
+
+def _common_neighbor_counts(links: np.ndarray) -> np.ndarray:
+    """For each link, a column of two ids, the number of ids that are linked to both."""
+    ids, ends = np.unique(links, return_inverse=True)
+    first, second = ends.reshape(2, -1)
+    bits = np.zeros((len(ids) // 64 + 1, len(ids)), np.uint64)
+    for one, other in ((first, second), (second, first)):
+        np.add.at(bits.reshape(-1), other // 64 * len(ids) + one, np.uint64(1) << (other % 64).astype(np.uint64))
+    return sum(np.bitwise_count(word[first] & word[second]).astype(np.int64) for word in bits)
+
+
 def settle_levels(rows: pa.Table) -> pa.Table:
     """Lower each ``item``'s ``level`` until as many of its groups are worth at least that much.
 

@@ -11,17 +11,18 @@ brings each list to the vertices that it points at. The second is salted for hub
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from trigraph.functions.coloring import Coloring
 from trigraph.functions.measures import sorted_triple
 from trigraph.graph import Graph
 from trigraph.plans.aggregates import add_up, count_by
 from trigraph.plans.scratch import materialize
-from trigraph.plans.skew import shuffled
 
 CORNERS = ("u", "v", "w")
 
+_SORTED_IDS = "sort_array(collect_set(id)) AS ids"
 # Spark builds a hash set from the second array, so the shorter one goes there.
 _SHARED_IDS = "if(size(ids_a) < size(ids_b), array_intersect(ids_b, ids_a), array_intersect(ids_a, ids_b))"
 
@@ -48,6 +49,24 @@ def triangle_count(graph: Graph) -> DataFrame:
     return count_by(triangles(graph), graph.by, "triangles")
 
 
+def triangle_count_in_colors(graph: Graph, coloring: Coloring) -> DataFrame:
+    """Count the ``triangles`` exactly, with the work on each edge divided by the third vertex's color.
+
+    Every forward list is cut into one piece per color, and only pieces of the same color are
+    intersected. With ``C`` colors the longest array that is built, shuffled or hashed is about ``C``
+    times shorter, at the price of up to ``C`` rows per edge. The count is the same for every coloring.
+    """
+    # One shuffle by vertex serves both the cutting and the pairing of a vertex's pieces.
+    arcs = _forward_arcs(graph).repartition(*graph.by, "a")
+    pieces = arcs.groupBy(*graph.by, "a", coloring.color("id").alias("color")).agg(F.expr(_SORTED_IDS))
+    edges = pieces.selectExpr(*graph.by, "a", "explode_outer(ids) AS b")
+    probes = edges.join(pieces.withColumnRenamed("ids", "ids_a").hint("merge"), [*graph.by, "a"])
+    probes = probes.where("size(ids_a) > 1 OR ids_a[0] != b")
+    targets = pieces.selectExpr(*graph.by, "a AS b", "color", "ids AS ids_b")
+    paired = graph.hubs.join(probes, targets, ["b"], also=[*graph.by, "color"], size=graph.sketch.pairs)
+    return add_up(paired.selectExpr(*graph.by, f"size({_SHARED_IDS}) AS triangles"), by=graph.by)
+
+
 def triangle_fans(graph: Graph) -> DataFrame:
     """Each edge once, from ``a`` to the higher-ranked ``b``, with the ``thirds`` that rank above both.
 
@@ -73,25 +92,6 @@ def numbered_triangles(graph: Graph) -> tuple[DataFrame, DataFrame]:
     return edges, materialize(triangles(Graph(edges), carry="edge").drop(*CORNERS)).rows
 
 
-def four_clique_count(graph: Graph) -> DataFrame:
-    """Count ``triangles``, four-vertex ``cliques`` and the ``triangles_in_cliques``, in one row.
-
-    A clique ``a, b, c, d`` in rank order is a ``d`` that closes a triangle on both ``a, b`` and
-    ``a, c``. That join is keyed by edges at the lowest-ranked vertex, so hubs don't skew it.
-    """
-    graph.require_single()
-    fans = materialize(triangle_fans(graph).where("size(thirds) > 0"), triangles=F.expr("sum(size(thirds))"))
-    extensible = fans.rows.where("size(thirds) > 1").withColumn("c", F.explode("thirds"))
-    paired = extensible.join(shuffled(fans.rows.toDF("a", "c", "fourths"), fans.metrics["triangles"]), ["a", "c"])
-    cliques = paired.selectExpr("a", "b", "c", "explode(array_intersect(thirds, fourths)) AS d")
-    faces = cliques.selectExpr("stack(4, a, b, c, a, b, d, a, c, d, b, c, d) AS (x, y, z)")
-    per_face = faces.groupBy("x", "y", "z").count()
-    return add_up(
-        fans.rows.selectExpr("size(thirds) AS triangles"),
-        per_face.selectExpr("sum(count) DIV 4 AS cliques", "count(1) AS triangles_in_cliques"),
-    )
-
-
 def _paired_lists(graph: Graph, carry: str | None = None, every_edge: bool = False) -> DataFrame:
     """Edges from ``a`` to ``b`` with the lists of both; by default only if a triangle could follow.
 
@@ -99,13 +99,14 @@ def _paired_lists(graph: Graph, carry: str | None = None, every_edge: bool = Fal
     rank order, because ``b`` then needs only the part that comes after it.
     """
     arrays = ["ids", "values"] if carry else ["ids"]
+    by_lower_end = _forward_arcs(graph, carry).groupBy(*graph.by, "a")
     if carry or graph.sketch.dense:
         head = "struct(weight, id, value)" if carry else "struct(weight, id)"
-        lists = _by_lower_end(graph, carry).agg(F.expr(f"sort_array(collect_set({head})) AS heads"))
+        lists = by_lower_end.agg(F.expr(f"sort_array(collect_set({head})) AS heads"))
         lists = lists.selectExpr(*graph.by, "a", "heads.id AS ids", *(["heads.value AS values"] if carry else []))
         sent, can_close = "slice({}, position + 2, size(ids))", "position < size(ids) - 1"
     else:
-        lists = _by_lower_end(graph, carry).agg(F.expr("sort_array(collect_set(id)) AS ids"))
+        lists = by_lower_end.agg(F.expr(_SORTED_IDS))
         sent, can_close = "{}", "size(ids) > 1"
 
     edges = lists.selectExpr("*", "posexplode(ids) AS (position, b)")
@@ -120,13 +121,13 @@ def _paired_lists(graph: Graph, carry: str | None = None, every_edge: bool = Fal
     return graph.hubs.join(probes, targets, ["b"], "left" if every_edge else "inner", graph.by, graph.sketch.pairs)
 
 
-def _by_lower_end(graph: Graph, carry: str | None) -> GroupedData:
-    """Group the pairs by their lower-ranked end ``a``; ``id`` and ``weight`` describe the other end."""
+def _forward_arcs(graph: Graph, carry: str | None = None) -> DataFrame:
+    """The pairs from their lower-ranked end ``a``; ``id`` and ``weight`` describe the other end."""
     heavy = graph.sketch.heavy
     # Copies of one row get the same salt, so they have to go before a join that shuffles.
     weighed = heavy.join_each(graph.pairs if heavy.fits_broadcast else graph.edges, ("u", "v"), "left")
     ascending = "coalesce(weight_u, 0) <= coalesce(weight_v, 0)"
-    oriented = weighed.selectExpr(
+    return weighed.selectExpr(
         *graph.by,
         *([f"{carry} AS value"] if carry else []),
         # Declaring the key non-null keeps the optimizer from adding a null filter to just one of
@@ -135,4 +136,3 @@ def _by_lower_end(graph: Graph, carry: str | None) -> GroupedData:
         f"if({ascending}, v, u) AS id",
         "greatest(weight_u, weight_v, 0) AS weight",
     )
-    return oriented.groupBy(*graph.by, "a")
