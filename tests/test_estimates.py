@@ -6,14 +6,17 @@ import math
 import statistics
 from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
 
-from tests.brute_force import SmallGraph
-from tests.helpers import clique, graph_of, rows_of
+from tests.brute_force import SmallGraph, color_of
+from tests.helpers import clique, graph_of, rows_of, shuffled_bytes
 from trigraph.functions.coloring import ONE_COLOR, LinearColoring, Runs, draw_linear_runs, draw_mixed_runs
+from trigraph.graph import Graph
 from trigraph.operators import estimates, sampling, structure
+from trigraph.operators.triangles import triangles as list_triangles
 from trigraph.queries import estimates as jobs
-from trigraph.queries.inputs import dataset_graphs
+from trigraph.queries.inputs import STANDARD_COLORING, dataset_graphs, social_graph
 from trigraph.sources.tables import read_table
 
 
@@ -64,6 +67,36 @@ def test_the_predicted_error_is_the_spread_of_many_runs(tangled, tangled_truth):
     assert statistics.stdev(shares) == pytest.approx(predicted.run_error, rel=0.1)
 
 
+def assert_close_to_simulated_runs(predicted, graph, runs):
+    listed = list_triangles(graph).toPandas().to_numpy()
+    u, v, w = np.unique(listed, return_inverse=True)[1].reshape(-1, 3).T.copy()
+    draw = np.random.default_rng(0)
+    for colors, error, _ in predicted.where("num_colors IN (4, 8, 16)").collect():
+        colorings = (draw.integers(colors, size=w.max() + 1, dtype=np.int8) for _ in range(runs))
+        shares = [((color[u] == color[v]) & (color[v] == color[w])).mean() * colors**2 for color in colorings]
+        assert error == pytest.approx(np.std(shares), rel=0.2)
+
+
+def test_the_forecast_holds_on_the_social_graph(spark, largest_dir):
+    forecast = jobs.predicted_estimate_errors(spark, largest_dir)
+    assert_close_to_simulated_runs(forecast, social_graph(spark, largest_dir), 500)
+
+
+def test_the_forecast_holds_when_the_pilot_separates_two_linked_hubs(spark):
+    assert color_of(-1, STANDARD_COLORING) != color_of(-2, STANDARD_COLORING)
+    graph = graph_of(spark, [(-1, -2), *((hub, leaf) for hub in (-1, -2) for leaf in range(2000)), *clique(range(12))])
+    assert_close_to_simulated_runs(estimates.predicted_errors(graph, STANDARD_COLORING, [4, 8, 16], 0.01), graph, 5000)
+
+
+def test_a_short_series_with_many_colors_is_searched_run_by_run(spark, monkeypatch):
+    graph = Graph.from_edges(spark.range(200_000).selectExpr("hash(id) % 1000 AS src", "hash(id, 1) % 1000 AS dst"))
+    runs = draw_linear_runs(num_colors=16, repetitions=5, seed=1)
+    apart = estimates.run_estimates(graph, runs)
+    monkeypatch.setattr(estimates, "_cheaper_apart", lambda _: False)
+    together = estimates.run_estimates(graph, runs)
+    assert rows_of(apart) == rows_of(together) and shuffled_bytes(apart) < 0.9 * shuffled_bytes(together)
+
+
 def test_only_the_mixing_hash_copes_with_congruent_ids(spark):
     graph, triangles = graph_of(spark, clique(range(0, 40 * 8191, 8191))), math.comb(40, 3)
     assert median_of(graph, draw_linear_runs(4, 9, seed=1)) == 16 * triangles

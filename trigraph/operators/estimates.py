@@ -3,8 +3,9 @@
 With ``C`` colors, one edge in ``C`` and one triangle in ``C**2`` has a single color, so ``C**2``
 times the single-color triangles estimates the total.
 
-A series of runs shares one search, among the edges that have a single color in any of them. However
-long the series is, it never scans or shuffles more than one exact count does.
+A series of runs takes one search. A short series searches each run's edges as a graph of their own.
+A long one searches the edges that have a single color in any run, so however long it is, it never
+scans or shuffles more than one exact count does.
 """
 
 from __future__ import annotations
@@ -19,18 +20,23 @@ from pyspark.sql import functions as F
 
 from trigraph.functions.coloring import DEFAULT_MODULUS, ONE_COLOR, Coloring, Runs
 from trigraph.functions.literals import single_row
+from trigraph.functions.measures import sorted_triple
 from trigraph.graph import Graph
 from trigraph.operators.clustering import supported_edges
 from trigraph.operators.color_groups import triangles_by_color
+from trigraph.operators.links import common_neighbors
 from trigraph.operators.triangles import CORNERS, triangle_corners, triangles
-from trigraph.plans.aggregates import add_up, stack
+from trigraph.plans.aggregates import add_up, count_by, stack
 from trigraph.plans.scratch import materialize
+from trigraph.plans.skew import LookupTable, sized
 
 # Up to this many runs are tested by generated code with constant divisors. More would outgrow the
 # size of method that the JVM compiles, and are looped over instead.
 _MAX_UNROLLED_RUNS = 16
 # Testing every edge against a long series costs more than it saves if so few edges fail.
 _MIN_DROPPED_SHARE = 0.05
+# About how many ids the search sends along with each edge of an unthinned graph.
+_WEDGES_PER_EDGE = 4
 _SCALE = "bigint(num_colors) * num_colors AS estimate"
 
 
@@ -43,8 +49,8 @@ def single_color_rows(pairs: DataFrame, runs: Runs) -> DataFrame:
 
 def thinned(graph: Graph, runs: Runs) -> Graph:
     """A subgraph with all single-color triangles of all runs."""
-    dropped_share = math.prod(1 - 1 / coloring.num_colors for coloring in runs.colorings)
-    return graph.subgraph(single_color_rows(graph.pairs, runs)) if dropped_share >= _MIN_DROPPED_SHARE else graph
+    worthwhile = _dropped_share(runs) >= _MIN_DROPPED_SHARE
+    return graph.subgraph(single_color_rows(graph.pairs, runs)) if worthwhile else graph
 
 
 def per_single_color_run(found: DataFrame, runs: Runs) -> DataFrame:
@@ -54,7 +60,12 @@ def per_single_color_run(found: DataFrame, runs: Runs) -> DataFrame:
 
 def single_color_triangles(graph: Graph, runs: Runs) -> DataFrame:
     """List, for each ``run``, the triangles that have a single color under it."""
-    return per_single_color_run(triangles(thinned(graph, runs)), runs)
+    if not _cheaper_apart(runs):
+        return per_single_color_run(triangles(thinned(graph, runs)), runs)
+    copies = thinned(graph, runs).pairs.select("*", F.inline(runs.parameters)).where(runs.same_color("u", "v"))
+    found = triangles(Graph(copies.select(*graph.by, "run", "u", "v"), (*graph.by, "run"), graph.repeats))
+    described = found.withColumn("coloring", F.element_at(runs.parameters, F.col("run")))
+    return described.select(*graph.by, *CORNERS, "coloring.*")
 
 
 def approx_triangle_count(graph: Graph, coloring: Coloring) -> DataFrame:
@@ -107,18 +118,29 @@ def predicted_errors(graph: Graph, pilot: Coloring, color_counts: Sequence[int],
 
     With independent colors, one run's variance is ``T * (C**2 - 1) + S * (C - 1)``, where ``T``
     counts triangles and ``S`` the ordered pairs of triangles that share an edge. The pilot's sample
-    estimates both. ``run_error`` is one run's standard deviation relative to ``T``, and
-    ``runs_needed`` is how many runs bring the error of their mean down to ``target``. Both are null
-    if the pilot finds no triangle. A pilot that misses the few edges between hubs errs on the low side.
+    estimates both. But a few edges between hubs can make up most of ``S``, and a sample would miss
+    them, so edges whose ends both have over ``sqrt(vertices)`` neighbors are counted exactly.
+
+    ``run_error`` is one run's standard deviation relative to ``T``, and ``runs_needed`` is how many
+    runs bring the error of their mean down to ``target``. Both are null if no triangle is found.
     """
     graph.require_single()
-    sample = supported_edges(thinned(graph, Runs([pilot])))
-    totals = sample.edges.agg(
-        (F.sum("support") / 3 * pilot.num_colors**2).alias("triangles"),
-        (F.expr("sum(double(support) * (support - 1))") * float(pilot.num_colors**3)).alias("overlaps"),
+    graph = graph.stored()
+    hubs = LookupTable(graph.degrees.rows.where(F.col("degree") > math.sqrt(graph.degrees.size)), ["vertex"], "degree")
+    heavy = materialize(hubs.join_each(graph.edges, ("u", "v")))
+    on_heavy = materialize(common_neighbors(graph, heavy.rows).select(*CORNERS)).rows
+    counted = on_heavy.select(*sorted_triple(CORNERS, CORNERS)).distinct()
+    sampled = materialize(triangles(thinned(graph, Runs([pilot])))).rows
+    light = supported_edges(graph, sampled).edges.join(sized(heavy.rows, heavy.count), ["u", "v"], "left_anti")
+    overlaps = "double(support) * (support - 1)"
+    totals = add_up(
+        counted.selectExpr("1 AS triangles"),
+        sampled.join(counted, list(CORNERS), "left_anti").selectExpr(f"{pilot.num_colors**2}L AS triangles"),
+        count_by(on_heavy, ["u", "v"], "support").selectExpr(f"{overlaps} AS overlaps"),
+        light.selectExpr(f"{overlaps} * {pilot.num_colors**3} AS overlaps"),
     )
     variance = F.expr("triangles * (pow(num_colors, 2) - 1) + overlaps * (num_colors - 1)")
-    error = F.sqrt(variance) / F.col("triangles")
+    error = F.try_divide(F.sqrt(variance), "triangles")
     return totals.withColumn("num_colors", F.explode(F.lit(list(color_counts)))).select(
         "num_colors", error.alias("run_error"), (F.floor((error / target) ** 2) + 1).alias("runs_needed")
     )
@@ -178,3 +200,17 @@ def hash_collision_audit(graph: Graph, p: int = DEFAULT_MODULUS) -> DataFrame:
         f"int({equal_pairs} = 0 AND ({has_midpoint})) AS evenly_spaced",
     )
     return add_up(classes, by=graph.by)
+
+
+def _dropped_share(runs: Runs) -> float:
+    return math.prod(1 - 1 / coloring.num_colors for coloring in runs.colorings)
+
+
+def _cheaper_apart(runs: Runs) -> bool:
+    """Whether separate graphs cost less to search than their union, in which all runs' edges pair up."""
+
+    def cost(share: float) -> float:
+        return share + _WEDGES_PER_EDGE * share**2
+
+    apart = sum(cost(1 / coloring.num_colors) for coloring in runs.colorings)
+    return len(runs) > 1 and apart < cost(1 - _dropped_share(runs))

@@ -91,10 +91,15 @@ def predicted_estimate_errors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 PREDICTED_ESTIMATE_ERRORS_SQL = f"""
 WITH {SOCIAL_GRAPH_CTES},
-kept AS (
-    SELECT count(*) AS n FROM (SELECT u, v, third AS w FROM sides)
-    WHERE {single_color_sql(a="1237", b="4567")} GROUP BY u, v),
-pilot AS (SELECT 16 * sum(n) / 3 AS t, 64 * sum(n * (n - 1)) AS s FROM kept)
+hubs AS (SELECT vertex FROM deg WHERE degree > (SELECT sqrt(count(*)) FROM deg)),
+marked AS (
+    SELECT u, v, third AS w, u IN (FROM hubs) AND v IN (FROM hubs) AS heavy,
+        {single_color_sql(a="1237", b="4567")} AS sampled
+    FROM sides),
+per_triangle AS (
+    SELECT if(bool_or(heavy), 1, if(bool_or(sampled), 16, 0)) AS n FROM marked GROUP BY list_sort([u, v, w])),
+per_edge AS (SELECT if(heavy, 1, 64) AS scale, count(*) AS n FROM marked WHERE heavy OR sampled GROUP BY u, v, heavy),
+pilot AS (SELECT (SELECT nullif(sum(n), 0) FROM per_triangle) AS t, sum(scale * n * (n - 1)) AS s FROM per_edge)
 SELECT c AS num_colors, sqrt(t * (c * c - 1) + s * (c - 1)) / t AS run_error,
     floor((run_error / 0.01) ** 2)::BIGINT + 1 AS runs_needed
 FROM pilot, (VALUES (2), (4), (8), (16), (32), (64)) settings(c)"""
