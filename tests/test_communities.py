@@ -87,9 +87,16 @@ def test_small_communities_hold_most_triangles(spark, larger_dir, larger_truth):
     inside = Counter(vertex for triangle in kept for vertex in triangle)
     assert rows == sorted((x, community[x], larger_truth.triangles_at[x], inside[x]) for x in larger_truth.degree)
     assert len(kept) > len(larger_truth.triangles) / 2
+    assert sum(2 * inside[x] > n for x, n in larger_truth.triangles_at.items()) > len(larger_truth.triangles_at) / 2
     assert max(Counter(community.values()).values()) < len(community) / 20
 
 
+def test_most_members_keep_most_of_their_triangles_in_a_larger_graph(spark, largest_dir):
+    members = cohesion.triangle_cohesion_communities(spark, largest_dir).toPandas()
+    assert (2 * members.triangles_inside > members.triangles).sum() > (members.triangles > 0).sum() / 2
+    assert members.community.value_counts().max() < len(members) / 20
+
+
 def test_shards_are_balanced_and_hold_most_triangles(spark, larger_dir, larger_truth):
     shard = dict(cohesion.triangle_preserving_shards(spark, larger_dir).collect())
     assert shard.keys() == larger_truth.degree.keys()

@@ -5,27 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trigraph.functions.measures import uniform_hash
 from trigraph.graph import Graph
-from trigraph.operators.clustering import edge_support, supported_edges
+from trigraph.operators.clustering import edge_support
+from trigraph.operators.cohesion import community_labels
 from trigraph.operators.components import component_labels
 from trigraph.operators.triangles import CORNERS, numbered_triangles, triangle_corners, triangles
-from trigraph.plans.aggregates import add_up, count_by, stack
+from trigraph.plans.aggregates import add_up, stack
 from trigraph.plans.scratch import materialize
 from trigraph.plans.skew import LookupTable
 
-# Votes are whole numbers, so that their sums and ties don't depend on the order of adding.
-_FULL_VOTE = 1_000_000
-# A neighbor with more than this many times one's own degree gets proportionally less of a vote.
-_PEER_RATIO = 4
-# Every member makes a community this much less attractive, so that none swallows the graph:
-# joining one of 300 takes more than three full votes.
-_MEMBER_COST = _FULL_VOTE // 100
-# A community joins a larger one that takes this share of its votes, on top of the share that chance
-# would give a community several times as large.
-_MERGE_SHARE = 0.15
-_MERGE_RESOLUTION = 3
-
 
 def triangle_communities(graph: Graph) -> DataFrame:
     """Group the edges that are joined by chains of triangles, each sharing an edge with the next.
@@ -65,7 +53,7 @@ def structural_clusters(graph: Graph, min_similarity: float = 0.5, min_strong_ed
 
 
 def cohesive_communities(graph: Graph) -> DataFrame:
-    """Split the vertices into disjoint communities that are held together by triangles.
+    """Split the vertices into disjoint communities that keep as much as they can of each member's triangles.
 
     Returns each ``vertex`` with its ``community``, named by its smallest member, its ``triangles``
     and the ``triangles_inside`` the community. A vertex without triangles is on its own.
@@ -78,23 +66,6 @@ def cohesive_communities(graph: Graph) -> DataFrame:
     return with_triangles_kept(graph, found, everyone, "community")
 
 
-def community_labels(graph: Graph, found: DataFrame, passes: int = 4) -> DataFrame:
-    """Give each ``vertex`` of the graph's triangles, ``found``, the ``label`` of its community.
-
-    Only edges in a triangle count, and a tie to a much larger vertex counts for little, so neither
-    chance links nor hubs glue circles together. Labels spread by majority for ``passes`` passes;
-    then fragments join the community that they lean on.
-    """
-
-    def tie(own: str, other: str) -> str:
-        vote = f"ceil({_FULL_VOTE} * least(1, {_PEER_RATIO} * degree_{own} / degree_{other}))"
-        return f"struct({own} AS vertex, {other} AS neighbor, {vote} AS vote)"
-
-    edges = graph.degrees.join_each(supported_edges(graph, found).edges, ("u", "v"))
-    ties = materialize(edges.selectExpr(f"inline(array({tie('u', 'v')}, {tie('v', 'u')}))")).rows
-    return _merge_fragments(ties, _spread_labels(ties, passes))
-
-
 def with_triangles_kept(graph: Graph, found: DataFrame, assignment: DataFrame, part: str) -> DataFrame:
     """Add to each row ``vertex, <part>`` its ``triangles`` in ``found`` and the ``triangles_inside`` its part."""
     parts = LookupTable(assignment.select("vertex", part), ["vertex"])
@@ -109,47 +80,3 @@ def _named_by_smallest(labeled: DataFrame, member: str, name: str) -> DataFrame:
     stored = materialize(labeled).rows
     names = stored.groupBy("label").agg(F.expr(f"min({member}) AS {name}"), F.expr("count(1) AS size"))
     return LookupTable(names, ["label"], load="size").join(stored).drop("label", "size")
-
-
-def _spread_labels(ties: DataFrame, passes: int) -> LookupTable:
-    """Let every vertex adopt the ``label`` with the most votes, its own counting as one neighbor."""
-    alone = count_by(ties, ["vertex"], "ties").withColumn("label", F.col("vertex"))
-    labels = LookupTable(alone, ["vertex"], load="ties")
-    appeal = F.col("vote") - _MEMBER_COST * F.col("size") + uniform_hash(0, "label")
-    for _ in range(passes):
-        sizes = add_up(labels.rows.selectExpr("label", "1 AS size", "ties AS reach"), by=["label"])
-        sizes = LookupTable(sizes, ["label"], load="reach")
-        heard = labels.join(ties, "neighbor").selectExpr("vertex", "label_neighbor AS label", "vote", "1 AS ties")
-        own = labels.rows.selectExpr("vertex", "label", f"{_FULL_VOTE} AS vote")
-        winners = (
-            sizes.join(add_up(heard, own, by=["vertex", "label"]))
-            .groupBy("vertex")
-            .agg(F.max_by("label", appeal).alias("label"), F.sum("ties").alias("ties"))
-        )
-        previous, labels = labels, LookupTable(winners, ["vertex"], load="ties")
-        previous.stored.discard()
-        sizes.stored.discard()
-    return labels
-
-
-def _merge_fragments(ties: DataFrame, labels: LookupTable) -> DataFrame:
-    """Move each group into the larger group that takes most of its votes, if that is a fair share."""
-    labeled = labels.join_each(ties, ("vertex", "neighbor"))
-    votes = labeled.selectExpr("label_vertex AS label", "label_neighbor AS target", "vote")
-    between = materialize(add_up(votes, by=["label", "target"])).rows
-    volumes = LookupTable(
-        add_up(between.selectExpr("label", "vote AS volume", "1 AS links"), by=["label"]),
-        ["label"],
-        load="links",
-        total=F.expr("coalesce(sum(double(volume)), 1)"),
-    )
-    fair_share = _MERGE_SHARE + _MERGE_RESOLUTION * F.col("volume_target") / volumes.stored.metrics["total"]
-    moves = (
-        volumes.join(volumes.join(between), "target")
-        .where("array(volume_target, target) > array(volume, label)")
-        .where(F.col("vote") >= fair_share * F.col("volume"))
-        .groupBy("label")
-        .agg(F.expr("max(struct(vote, target)).target AS target"))
-    )
-    moved = LookupTable(moves, ["label"]).join(labels.rows, how="left")
-    return moved.selectExpr("vertex", "coalesce(target, label) AS label")
