@@ -63,16 +63,15 @@ def test_truss_with_a_hot_edge_and_split_bands(tight_limits, tangled, tangled_tr
     assert rows_of(peeling.k_truss(tangled, k=5)) == flattened(tangled_truth.k_truss(5).support)
 
 
-def test_late_passes_look_only_around_what_fell(spark, tight_limits, monkeypatch):
-    """A strip of triangles that unravels from its ends, among rings that fill several blocks."""
-    rings = [edge for start in range(100, 700, 4) for edge in clique(range(start, start + 4))]
-    edges = rings + [(vertex, vertex + step) for vertex in range(12) for step in (1, 2)]
-    edges += [(-1, vertex) for vertex in [5, *range(100, 160)]]
-    narrowing = Mock(wraps=_levels._surroundings)
-    monkeypatch.setattr(_levels, "_surroundings", narrowing)
-    with session_settings(spark, {limits.BROADCAST_ROWS.key: "8"}):
+def test_a_chain_of_several_blocks_unravels_in_few_and_shrinking_passes(spark, monkeypatch):
+    edges = [*pairwise(range(600)), *clique(range(-8, 0))]
+    settle = Mock(wraps=_levels._settle)
+    monkeypatch.setattr(_levels, "_settle", settle)
+    with session_settings(spark, {limits.TASK_ROWS.key: "400"}):
         assert rows_of(peeling.core_numbers(graph_of(spark, edges))) == cores_of(SmallGraph(edges))
-    assert narrowing.called
+    items_per_pass = [call.args[0].size for call in settle.call_args_list]
+    assert len(items_per_pass) < 25
+    assert all(before > after for before, after in pairwise(items_per_pass))
 
 
 def test_a_very_long_chain_unravels_within_a_block(spark):

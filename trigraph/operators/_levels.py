@@ -7,8 +7,15 @@ groups are removed again and again.
 Levels start at the number of groups and only fall: an item keeps level ``k`` while ``k`` of its
 groups have all members at ``k`` or above (Sariyuce, Seshadhri and Pinar, 2018). A fall mostly drags
 down items of about the same level, so neighboring levels share one bounded block, where the whole
-chain reaction plays out within a pass. A level that outgrows a block is split by hash. That takes
-more passes, so the later ones look only at the surroundings of the items that have just fallen.
+chain reaction plays out within a pass.
+
+Passes shrink. A fall can't reach items above the level that it starts from, nor push any below the
+level where it lands. Items outside that window are final: they are set aside, and stay in their
+groups only as a ``cap`` on the group's worth.
+
+A level that outgrows a block is divided by *clusters* of neighboring items, which grow by random
+contraction from pass to pass until they fill a good part of a block. A chain reaction then crosses
+a whole cluster in each pass, and clusters that no fall has touched are skipped.
 """
 
 from __future__ import annotations
@@ -23,66 +30,87 @@ from trigraph.functions.literals import struct_array
 from trigraph.operators._blocks import map_blocks, settle_levels
 from trigraph.plans.aggregates import count_by
 from trigraph.plans.limits import HOT_KEY_ROWS, TASK_ROWS
-from trigraph.plans.scratch import materialize, scratch_scope
+from trigraph.plans.scratch import materialize, scratch_path, scratch_scope
 from trigraph.plans.skew import LookupTable, sized
 
 # Levels are sized in narrow bands, of which there are at most about 500. Bands of one octave share
 # a block if they fit; the octaves start elsewhere in each pass, so no two levels stay apart for long.
 _BANDS_PER_OCTAVE = 8
 _OCTAVE_SHIFT = 5
+_CLUSTERS_PER_BLOCK = 4
 
 
-def peeling_levels(groups: DataFrame, floor: int = 0) -> LookupTable:
+def peeling_levels(groups: DataFrame, floor: int = 0) -> DataFrame:
     """The ``size`` and ``level`` of every ``item`` in ``groups``, a stored table of member columns.
 
     With a ``floor`` the only question is which groups survive at that level, and the passes end
     as soon as that is decided: they are the groups that have no member at level 0.
     """
-    sizes = count_by(_members(groups), ["item"], "size")
+    members, finished = groups.columns, scratch_path(groups.sparkSession, "levels")
+    sizes = count_by(groups.select(F.explode(F.array(*members)).alias("item")), ["item"], "size")
     # Every item starts as if it had just fallen, so that the first pass looks at all of them.
-    state = _store(sizes.selectExpr("*", "size + 1 AS level", "size AS settled"), floor)
+    state = _store(sizes.selectExpr("*", "size + 1 AS level", "size AS settled", "item AS cluster"), floor)
+    groups, stored_groups = groups.withColumn("cap", F.lit(None).cast("bigint")), None
     for step in itertools.count():
-        with scratch_scope() as scope:
-            previous, state = state, _store(_settle(state, groups, step), floor)
-            scope.keep(state.stored)
-        previous.stored.discard()
-        if not state.stored.metrics["knocked_out" if floor else "fallen"]:
-            return state
+        falls = state.stored.metrics
+        if not falls["knocked_out" if floor else "fallen"]:
+            levels = state.rows.select("item", "size", "level")
+            earlier = groups.sparkSession.read.schema(levels.schema).parquet(finished) if step else levels.limit(0)
+            return levels.union(earlier)
+        is_open = F.col("level").between(falls["lowest_landing"] + 1, falls["highest_fall"])
+        state.rows.where(~is_open).select("item", "size", "level").write.mode("append").parquet(finished)
 
-
-def _members(groups: DataFrame) -> DataFrame:
-    return groups.select(F.explode(F.array(*groups.columns)).alias("item"))
+        with scratch_scope() as scope:
+            band = F.when(is_open, F.floor(_BANDS_PER_OCTAVE * F.log2("level")))
+            items = state.view(lambda rows: rows.withColumn("band", band))
+            labeled = materialize(_open_groups(items, groups, members))
+            following = _store(_settle(items, labeled.rows, members, step), floor)
+            scope.keep(labeled)
+            scope.keep(following.stored)
+        for table in filter(None, (state.stored, stored_groups)):
+            table.discard()
+        state, stored_groups = following, labeled
+        groups = labeled.rows.where("cap > 0").select(*members, "cap")
 
 
 def _store(items: DataFrame, floor: int) -> LookupTable:
     """Move each item to its ``settled`` level, if it has one, and note the level that it ``fell_from``."""
     lowered = f"if(settled < {floor}, 0, coalesce(settled, level))"
+    fell_from = f"if({lowered} < level, level, 0) AS fell_from"
     return LookupTable(
-        items.selectExpr("item", "size", f"{lowered} AS level", f"if({lowered} < level, level, 0) AS fell_from"),
+        items.selectExpr("item", "size", "cluster", f"{lowered} AS level", fell_from),
         ["item"],
         load="size",
-        highest_fall=F.expr("coalesce(max(fell_from), 0)"),
+        highest_fall=F.max("fell_from"),
+        lowest_landing=F.expr("min(if(fell_from > 0, level, NULL))"),
         fallen=F.expr("count_if(fell_from > 0)"),
         knocked_out=F.expr("count_if(fell_from > 0 AND level = 0)"),
     )
 
 
-def _settle(state: LookupTable, groups: DataFrame, step: int) -> DataFrame:
-    """One pass: the rows of ``state``, with a ``settled`` level for those that might have to fall."""
-    # Items above the highest level that anything fell from have lost no backing.
-    exposed = F.col("level") <= state.stored.metrics["highest_fall"]
-    band = F.when(exposed, F.floor(_BANDS_PER_OCTAVE * F.log2("level")))
-    items = state.view(lambda rows: rows.where("level > 0").select("item", "size", "level", band.alias("band")))
-    blocks = _blocks_per_band(items, step)
+def _open_groups(items: LookupTable, groups: DataFrame, members: list[str]) -> DataFrame:
+    """The groups with an open member, one that has a ``band``. That member also fills the final ones' places."""
+    first_open = f"coalesce({', '.join(f'if(band_{member} IS NULL, NULL, {member})' for member in members)})"
+    labeled = items.join_each(groups, members).where(f"{first_open} IS NOT NULL")
+    return labeled.select(
+        *(F.expr(f"if(band_{member} IS NULL, {first_open}, {member}) AS {member}") for member in members),
+        *(f"{fact}_{member}" for member in members for fact in ("band", "size", "cluster")),
+        F.least("cap", *(f"level_{member}" for member in members)).alias("cap"),
+        (F.greatest(*(f"fell_from_{member}" for member in members)) > 0).alias("shaken"),
+    )
 
-    fallen = state.view(lambda rows: rows.where("fell_from > 0"), size=state.stored.metrics["fallen"])
-    if step and fallen.fits_broadcast and any(len(spread) > 1 for spread in blocks.values()):
-        items, groups = _surroundings(fallen, items, groups)
-        blocks = _blocks_per_band(items, step)
 
-    rows = _into_blocks(_block_rows(items, groups), blocks, step)
+def _settle(items: LookupTable, groups: DataFrame, members: list[str], step: int) -> DataFrame:
+    """One pass: the open items, with a ``settled`` level for those that might have to fall."""
+    still_open, rows = items.rows.dropna(subset="band"), _member_rows(groups, members, step)
+    blocks = _blocks_per_band(items, step)
+    if any(len(spread) > 1 for spread in blocks.values()):
+        clusters = _grown_clusters(rows)
+        rows = clusters.join(rows).where("awake").withColumn("cluster", F.col("grown"))
+        still_open = clusters.join(still_open, how="left").withColumn("cluster", F.coalesce("grown", "cluster"))
+    rows = _into_blocks(_weighed(rows, len(members), items), blocks, step)
     settled = map_blocks(rows, settle_levels, "item bigint, settled bigint")
-    return state.rows.join(sized(settled, items.size), "item", "left")
+    return still_open.join(sized(settled, items.size), "item", "left")
 
 
 def _blocks_per_band(items: LookupTable, step: int) -> dict[int, range]:
@@ -106,43 +134,44 @@ def _into_blocks(rows: DataFrame, blocks: dict[int, range], step: int) -> DataFr
     spreads = [blocks.get(band, range(1)) for band in range(max(blocks, default=0) + 1)]
     listed = struct_array([{"first": spread.start, "count": len(spread)} for spread in spreads], "first int, count int")
     own = listed[F.col("band")]
-    block = own["first"] + F.pmod(F.hash("item", F.lit(step)), own["count"])
-    return rows.repartitionById(max(spread.stop for spread in spreads), block).drop("band")
+    block = own["first"] + F.pmod(F.hash("cluster", F.lit(step)), own["count"])
+    return rows.repartitionById(max(spread.stop for spread in spreads), block).drop("band", "cluster")
+
 
+def _member_rows(groups: DataFrame, members: list[str], step: int) -> DataFrame:
+    """Each group once per open ``item``, with the others as partners and their best cluster as ``rival``."""
 
-def _surroundings(fallen: LookupTable, items: LookupTable, groups: DataFrame) -> tuple[LookupTable, DataFrame]:
-    """Narrow a pass to the items that share a group with a fallen one, and to all their groups."""
+    def seen_from(member: str) -> str:
+        others = [other for other in members if other != member]
+        peers = [f"if(band_{other} = band_{member}, cluster_{other}, cluster_{member})" for other in members]
+        fields = [f"{fact}_{member} AS {fact}" for fact in ("band", "size", "cluster")]
+        fields += [f"{other} AS partner{index}" for index, other in enumerate(others, 1)]
+        rival = f"least({', '.join(f'xxhash64({step}, {peer})' for peer in peers)})"
+        return f"struct({member} AS item, {', '.join(fields)}, {rival} AS rival)"
 
-    def touching(chosen: LookupTable) -> DataFrame:
-        marks = chosen.view(lambda rows: rows.selectExpr("item", "true AS mark"))
-        marked = marks.join_each(groups, groups.columns, "left", hot=items.hot)
-        return marked.where(F.coalesce(*(f"mark_{member}" for member in groups.columns))).select(*groups.columns)
+    rows = groups.select("cap", "shaken", F.expr(f"inline(array({', '.join(map(seen_from, members))}))"))
+    return rows.where("band IS NOT NULL")
 
-    shaken = LookupTable(_members(touching(fallen)).distinct().withColumn("shaken", F.lit(True)), ["item"])
-    nearby = materialize(touching(shaken))
-    everyone = _members(nearby.rows).distinct()
-    involved = items.rows.join(sized(everyone, nearby.count * len(groups.columns)), "item")
-    involved = involved.join(sized(shaken.rows, shaken.size), "item", "left")
-    involved = involved.withColumn("band", F.expr("if(shaken, band, NULL)")).drop("shaken")
-    return LookupTable(involved, ["item"], load="size"), nearby.rows
 
+def _grown_clusters(rows: DataFrame) -> LookupTable:
+    """Whether each ``cluster`` is ``awake``, and the one that it has ``grown`` into.
 
-def _block_rows(items: LookupTable, groups: DataFrame) -> DataFrame:
-    """Each group once per member that has a ``band``, with the lowest level in the group as ``cap``."""
-    members = groups.columns
-    partners = [f"partner{index}" for index in range(1, len(members))]
+    Clusters that see the same smallest hash among themselves and their neighbors merge, if they fit.
+    """
+    seen = rows.groupBy("cluster").agg(F.min("rival"), F.count("*"), F.max("shaken"))
+    seen = materialize(seen.toDF("cluster", "rival", "load", "awake")).rows
+    merged = LookupTable(seen.groupBy("rival").agg(F.sum("load").alias("total")), ["rival"], load="total")
+    grown = f"if(total <= {TASK_ROWS.of(rows) // _CLUSTERS_PER_BLOCK}, rival, cluster) AS grown"
+    return LookupTable(merged.join(seen).selectExpr("cluster", "load", "awake", grown), ["cluster"], load="load")
 
-    def seen_from(member: str) -> str:
-        others = [f"{other} AS {name}" for other, name in zip((m for m in members if m != member), partners)]
-        return f"struct(band_{member} AS band, size_{member} AS size, {member} AS item, {', '.join(others)})"
 
-    cap = F.least(*(f"level_{member}" for member in members)).alias("cap")
-    rows = items.join_each(groups, members).select(cap, F.expr(f"inline(array({', '.join(map(seen_from, members))}))"))
-    rows = rows.where("band IS NOT NULL").withColumn("weight", F.lit(1).cast("bigint"))
+def _weighed(rows: DataFrame, group_size: int, items: LookupTable) -> DataFrame:
+    """The columns that a block needs. A row's ``weight`` is the number of groups that it stands for."""
+    key, partners = ["band", "cluster", "item", "cap"], [f"partner{index}" for index in range(1, group_size)]
+    columns = [*key, *partners, F.lit(1).cast("bigint").alias("weight")]
     if not items.hot:
-        return rows.drop("size")
+        return rows.select(*columns)
     # A hub's groups don't fit a block. It gets a histogram of them, and hears of falls a pass later.
     is_hub = F.col("size") > HOT_KEY_ROWS.of(rows)
-    histograms = count_by(rows.where(is_hub), ["band", "item", "cap"], "weight")
-    histograms = histograms.withColumns({partner: F.col("item") for partner in partners})
-    return rows.where(~is_hub).drop("size").unionByName(histograms)
+    histograms = count_by(rows.where(is_hub), key, "weight").withColumns(dict.fromkeys(partners, F.col("item")))
+    return rows.where(~is_hub).select(*columns).unionByName(histograms)

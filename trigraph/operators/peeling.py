@@ -17,13 +17,13 @@ def core_numbers(graph: Graph) -> DataFrame:
     """Give every ``vertex`` its ``degree`` and ``core``: the largest ``k`` whose k-core contains it."""
     graph.require_single()
     levels = peeling_levels(graph.stored().edges.select("u", "v"))
-    return levels.rows.selectExpr("item AS vertex", "size AS degree", "int(level) AS core")
+    return levels.selectExpr("item AS vertex", "size AS degree", "int(level) AS core")
 
 
 def truss_numbers(graph: Graph) -> DataFrame:
     """Give every edge its ``truss``: the largest ``k`` whose k-truss contains it, at least 2."""
     edges, found = numbered_triangles(graph)
-    levels = peeling_levels(found).rows.selectExpr("item AS edge", "level")
+    levels = peeling_levels(found).selectExpr("item AS edge", "level")
     return edges.join(levels, "edge", "left").selectExpr("u", "v", "int(coalesce(level, 0) + 2) AS truss")
 
 
@@ -32,7 +32,8 @@ def k_truss(graph: Graph, k: int) -> DataFrame:
     if k < 3:
         raise ValueError(f"k must be at least 3, got {k}")
     edges, found = numbered_triangles(graph)
-    members = peeling_levels(found, floor=k - 2).view(lambda rows: rows.where("level > 0").select("item"))
+    members = LookupTable(peeling_levels(found, floor=k - 2), ["item"], load="size")
+    members = members.view(lambda rows: rows.where("level > 0").select("item"))
     inside = members.join_each(found, found.columns, "left_semi")
     support = inside.select(F.explode(F.array(*found.columns)).alias("edge")).groupBy("edge").count()
     return edges.join(support, "edge").selectExpr("u", "v", "count AS support")
