@@ -7,10 +7,10 @@ import gzip
 import pytest
 from pyspark.errors import PySparkException
 
-from tests.helpers import graph_of, rows_of, write_files
+from tests.helpers import graph_of, rows_of, session_settings, write_files
 from trigraph.graph import Graph
 from trigraph.jobs import ingest
-from trigraph.sources.edge_files import DatasetFolders, current_export, export_edge_list, read_edge_list
+from trigraph.sources.edge_files import DatasetFolders, bad_lines, export_edge_list, parse_lines, read_edge_list
 from trigraph.sources.store import TableStore
 
 
@@ -37,16 +37,49 @@ def test_dataset_folders_keep_their_names_and_fail_alone(spark, tmp_path):
     assert rows_of(folders.clean_edges()) == [("007", 1, 2), ("007", 1, 2), ("x+y z", 3, 4)]
 
 
-def test_an_export_replaces_the_last_one_only_when_it_is_complete(spark, tangled, tangled_truth, tmp_path):
-    target = str(tmp_path / "published")
-    first = export_edge_list(tangled, target)
-    broken = read_edge_list(spark, write_files(tmp_path / "input", {"edges.txt": "1,2\noops"}))
+def test_nested_files_belong_to_the_first_folder_below_the_root(spark, tmp_path):
+    contents = {"a/2025/p.txt": "1,2\n2,3", "a/q.txt": "8,9", "b/2025/p.txt": "3,1", "c": "5,6"}
+    root = write_files(tmp_path / "a b", contents)
+    assert rows_of(read_edge_list(spark, f"{root}/a")) == [(1, 2), (2, 3), (8, 9)]
+    names = rows_of(DatasetFolders(spark, f"{root}/").lines().select("dataset", "file_name").distinct())
+    assert names == [("a", "2025/p.txt"), ("a", "q.txt"), ("b", "2025/p.txt"), ("c", "c")]
+
+
+@pytest.mark.parametrize("name", ["_c/p.txt", "a/_q.txt", "a/2025/.r.txt"])
+def test_data_under_a_hidden_name_is_refused(spark, tmp_path, name):
+    root = write_files(tmp_path, {"a/p.txt": "1,2", "a/_SUCCESS": ""})
+    assert DatasetFolders(spark, root).lines().count() == 1
+    write_files(tmp_path, {name: "3,4"})
+    for read in (DatasetFolders(spark, root).lines, lambda: read_edge_list(spark, root)):
+        with pytest.raises(ValueError, match="hidden"):
+            read()
+
+
+def test_a_byte_order_mark_makes_the_first_line_bad(spark, tmp_path):
+    root = write_files(tmp_path, {"a/x y.txt": "\ufeff" + "1,2\n" * 5000, "b/1.txt": "3,4\n"})
+    (tmp_path / "a/2.txt.gz").write_bytes(gzip.compress("\ufeff6,7\n7,8\n".encode()))
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "4096"}):
+        bad = rows_of(bad_lines(parse_lines(DatasetFolders(spark, root).lines())))
+    assert bad == [("a", "2.txt.gz", "\ufeff6,7", "not_integer"), ("a", "x y.txt", "\ufeff1,2", "not_integer")]
+    assert rows_of(DatasetFolders(spark, root).clean_edges()) == [("b", 3, 4)]
+    with pytest.raises(PySparkException, match="bad edge line"):
+        read_edge_list(spark, f"{root}/a/x y.txt").count()
+
+
+def test_every_reader_sees_only_the_last_complete_export(spark, tangled, tangled_truth, tmp_path):
+    target, source = str(tmp_path / "out/friends"), write_files(tmp_path / "input", {"edges.txt": "1,2\noops"})
+    export_edge_list(tangled, target)
     with pytest.raises(Exception, match="bad edge line"):
-        export_edge_list(Graph(broken.toDF("u", "v")), target)
-    assert current_export(spark, target) == first
+        export_edge_list(Graph(read_edge_list(spark, source).toDF("u", "v")), target)
     assert rows_of(read_edge_list(spark, target)) == sorted(tangled_truth.edges)
+
     export_edge_list(graph_of(spark, [(2, -1), (-1, 2)]), target)
-    assert rows_of(spark.read.text(current_export(spark, target))) == [("-1,2",)]
+    assert rows_of(spark.read.text(target)) == [("-1,2",)]
+    assert rows_of(read_edge_list(spark, target)) == rows_of(read_edge_list(spark, f"{target}/*")) == [(-1, 2)]
+    assert rows_of(DatasetFolders(spark, str(tmp_path / "out")).clean_edges()) == [("friends", -1, 2)]
+    assert rows_of(read_edge_list(spark, f"{tmp_path}/out/*")) == [(-1, 2)]
+    with pytest.raises(FileExistsError):
+        export_edge_list(tangled, source)
 
 
 def test_reloading_replaces_changed_datasets_and_nothing_else(spark, tmp_path):
@@ -71,3 +104,6 @@ def test_reloading_replaces_changed_datasets_and_nothing_else(spark, tmp_path):
     assert repaired == [("a", 1, 0, 0, 0, 1), *accounts[1:]]
     assert rows_of(ingest.ingested_edges(store)) == [("a", 4, 5), ("b", 7, 8)]
     assert rows_of(ingest.quarantined_lines(store)) == [("b", "1.txt", "#", "comment"), ("c", "1.txt", "", "blank")]
+
+    store, _ = load("second repair", {"a/1.txt": "4,6\n"})
+    assert rows_of(store.read(ingest.EDGES).drop("load")) == [("a", 4, 6), ("b", 7, 8)]

@@ -28,6 +28,13 @@ def list_names(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     return sorted(status.getPath().getName() for status in system.listStatus(location, matches))
 
 
+def rename(spark: SparkSession, source: str, target: str) -> None:
+    """Give a file or folder a new path on the same file system."""
+    system, location = hadoop_path(spark, source)
+    if exists(spark, target) or not system.rename(location, hadoop_path(spark, target)[1]):
+        raise OSError(f"could not rename {source} to {target}")
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     """Read one small UTF-8 file."""
     system, location = hadoop_path(spark, path)

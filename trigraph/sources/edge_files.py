@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import logging
-import re
+import time
 from dataclasses import dataclass
+from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,12 +14,18 @@ from trigraph import filesystem
 from trigraph.functions.edge_text import defect_of, format_edge, parse_edge
 from trigraph.graph import Graph
 from trigraph.plans.aggregates import add_up
+from trigraph.plans.scratch import materialize
 from trigraph.plans.skew import LookupTable
+from trigraph.sources.text_files import (
+    EXPORT_ARCHIVE,
+    EXPORT_MARKER,
+    line_origin,
+    refuse_hidden_files,
+    with_byte_order_marks,
+)
 
 _log = logging.getLogger(__name__)
 
-_EXPORT_FOLDER = re.compile(r"export-([0-9]{6})")
-_BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 _QUOTED_CHARACTERS = 200
 
 
@@ -59,10 +66,13 @@ def clean_datasets(parsed: DataFrame) -> LookupTable:
 def read_lines(spark: SparkSession, *paths: str) -> DataFrame:
     """Read files, folders or glob patterns as one table of ``file_name, line_text``.
 
-    A folder that :func:`export_edge_list` publishes to stands for its newest export.
+    Subfolders are read too. Data under a hidden name, one that starts with ``_`` or ``.``, is refused.
     """
-    resolved = [current_export(spark, path) or path for path in paths]
-    return spark.read.text(resolved, lineSep="\n").selectExpr("_metadata.file_path AS file_name", "value AS line_text")
+    for path in paths:
+        refuse_hidden_files(spark, path)
+    files = spark.read.text(list(paths), lineSep="\n", recursiveFileLookup=True)
+    lines = files.select("_metadata.file_path", "value", line_origin()).toDF("file_name", "line_text", "origin")
+    return with_byte_order_marks(lines, files.inputFiles())
 
 
 def read_edge_list(spark: SparkSession, *paths: str) -> DataFrame:
@@ -70,30 +80,33 @@ def read_edge_list(spark: SparkSession, *paths: str) -> DataFrame:
     return parse_lines_strictly(read_lines(spark, *paths)).select("src", "dst")
 
 
-def export_edge_list(graph: Graph, path: str) -> str:
-    """Publish the simple edges as text under ``path`` and return the folder that holds the files.
+def export_edge_list(graph: Graph, path: str) -> None:
+    """Make ``path`` a folder of text files with the simple edges, in place of any earlier export.
 
-    Each export gets a numbered subfolder and replaces the previous one the moment it is complete.
-    Readers never see a mix or a gap, and a failed export leaves the last good one in place.
+    The files are written aside and the folder is then renamed, so readers never see a mix of two
+    exports, and a failed one leaves the last in place. Superseded exports are kept in the hidden
+    folder ``.trigraph-exports`` beside ``path``. A path that holds anything else is refused.
     """
     graph.require_single()
-    folder = f"{path}/export-{max(_export_numbers(graph.spark, path), default=0) + 1:06d}"
-    graph.edges.select(format_edge("u", "v")).write.text(folder)
-    filesystem.publish_text(graph.spark, folder, "_PUBLISHED", "")
-    return folder
-
-
-def current_export(spark: SparkSession, path: str) -> str | None:
-    """The folder of the newest complete export under ``path``, if there is one."""
-    folders = (f"{path}/export-{number:06d}" for number in reversed(_export_numbers(spark, path)))
-    return next((folder for folder in folders if filesystem.exists(spark, f"{folder}/_PUBLISHED")), None)
+    spark = graph.spark
+    if filesystem.list_names(spark, path, "*") and not filesystem.exists(spark, f"{path}/{EXPORT_MARKER}"):
+        raise FileExistsError(f"{path} holds something other than an export")
+    system, location = filesystem.hadoop_path(spark, path)
+    parent = system.makeQualified(location).getParent().toString()
+    aside = f"{parent}/{EXPORT_ARCHIVE}/_{location.getName()}-{time.strftime('%Y%m%dT%H%M%S')}-{uuid4().hex[:8]}"
+    graph.edges.select(format_edge("u", "v")).write.text(f"{aside}-draft")
+    filesystem.publish_text(spark, f"{aside}-draft", EXPORT_MARKER, "")
+    if filesystem.exists(spark, path):
+        filesystem.rename(spark, path, f"{aside}-superseded")
+    filesystem.rename(spark, f"{aside}-draft", path)
 
 
 @dataclass(frozen=True)
 class DatasetFolders:
     """A root with one folder of edge files per dataset, read as ``dataset, file_name, line_text``.
 
-    The layout is ``<root>/<dataset>/<file>``. With ``partitioned`` it is Spark's own,
+    The layout is ``<root>/<dataset>/<file>``, where the file may lie in subfolders, and a file directly
+    in the root is a dataset of its own. With ``partitioned`` the layout is Spark's own,
     ``<root>/dataset=<name>/file_name=<name>/<parts>``, with URL-encoded names.
     """
 
@@ -104,25 +117,26 @@ class DatasetFolders:
     @classmethod
     def restore(cls, archive: DataFrame, root: str) -> DatasetFolders:
         """Unpack a table of archived lines into text files under the new folder ``root``."""
-        # Text readers drop a byte order mark that starts a file; a second one keeps it in the line.
-        line = F.regexp_replace("line_text", rf"\A{_BYTE_ORDER_MARK}", _BYTE_ORDER_MARK * 2)
         names = [F.url_encode(name).alias(name) for name in ("dataset", "file_name")]
-        archive.select(*names, line.alias("value")).write.partitionBy("dataset", "file_name").text(root)
+        archive.select(*names, "line_text").write.partitionBy("dataset", "file_name").text(root)
         spark = archive.sparkSession
         return cls(spark, root, partitioned=bool(filesystem.list_names(spark, root, "dataset=*")))
 
     def lines(self) -> DataFrame:
-        """All lines of all datasets."""
-        return self._load(self.spark.read)
+        """All lines of all datasets. Data under a hidden name is refused."""
+        if not self.partitioned:
+            refuse_hidden_files(self.spark, self.root)
+        lines = self._load(self.spark.read)
+        return with_byte_order_marks(lines, lines.inputFiles())
 
     def line_stream(self, files_per_batch: int) -> DataFrame:
-        """The lines of present and future files, as a stream."""
+        """The lines of present and future files with their ``origin``. Hidden files count as unfinished."""
         return self._load(self.spark.readStream.option("maxFilesPerTrigger", files_per_batch))
 
     def clean_edges(self) -> DataFrame:
         """Each line as ``dataset, src, dst``. A dataset with a bad line is refused whole."""
-        accepted = clean_datasets(parse_lines(self.lines())).join(self.lines(), how="left_semi")
-        return parse_lines_strictly(accepted).select("dataset", "src", "dst")
+        parsed = materialize(parse_lines(self.lines()).select("dataset", "src", "dst")).rows
+        return clean_datasets(parsed).join(parsed, how="left_semi")
 
     def _load(self, reader) -> DataFrame:
         if self.partitioned:
@@ -131,9 +145,12 @@ class DatasetFolders:
             encoded = [F.coalesce(name, F.lit("")) for name in ("dataset", "file_name")]
         else:
             files = reader.text(self.root, lineSep="\n", recursiveFileLookup=True)
-            path = F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B"))
-            encoded = [F.substring_index(F.substring_index(path, "/", -depth), "/", 1) for depth in (2, 1)]
-        return files.select(*map(F.url_decode, encoded), "value").toDF("dataset", "file_name", "line_text")
+            system, root = filesystem.hadoop_path(self.spark, self.root)
+            above = f"^[^/]*(//[^/]*)?(/[^/]+){{{system.makeQualified(root).depth()}}}/"
+            below = F.replace(F.regexp_replace("_metadata.file_path", above, ""), F.lit("+"), F.lit("%2B"))
+            encoded = [F.substring_index(below, "/", 1), F.regexp_replace(below, "^[^/]*/", "")]
+        lines = files.select(*map(F.url_decode, encoded), "value", line_origin())
+        return lines.toDF("dataset", "file_name", "line_text", "origin")
 
 
 def _with_fields(rows: DataFrame, fields: Column) -> DataFrame:
@@ -143,8 +160,3 @@ def _with_fields(rows: DataFrame, fields: Column) -> DataFrame:
     parsed once, and is checked even when the rows are only counted.
     """
     return rows.select("*", F.inline(F.array(fields)))
-
-
-def _export_numbers(spark: SparkSession, path: str) -> list[int]:
-    names = filesystem.list_names(spark, path, "export-*")
-    return [int(match[1]) for name in names if (match := _EXPORT_FOLDER.fullmatch(name))]
