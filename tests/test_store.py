@@ -2,13 +2,10 @@
 
 from __future__ import annotations
 
-from dataclasses import replace
-
 import pytest
 
 from tests.helpers import Stop, final_plan, frame, rows_of, session_settings
 from trigraph.plans import limits
-from trigraph.sources import store as store_module
 from trigraph.sources.store import Table, TableStore
 
 LOG = Table("log", "key int, value int")
@@ -51,22 +48,27 @@ def test_a_stopped_batch_leaves_no_trace_and_can_run_again(spark, tmp_path):
     assert rows_of(store.read(LOG)) == [(1, 10)]
 
 
-def test_compaction_keeps_the_rows_and_frees_only_its_own_folders(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(store_module, "MAX_FOLDERS", 2)
+def test_compaction_keeps_the_rows_and_frees_only_its_own_folders(spark, tmp_path):
     TableStore(spark, str(tmp_path)).run_once("earlier", write, [(0, 1)])
     inherited = set((tmp_path / "stock").iterdir())
     store = TableStore(spark, str(tmp_path))
-    for number in range(1, 4):
+    for number in range(1, 5):
         store.run_once(str(number), write, [(0, 0), (number, number)])
-    assert rows_of(store.read(STOCK)) == [(1, 1), (2, 2), (3, 3)]
-    assert store.read(LOG).count() == 7
+    assert rows_of(store.read(STOCK)) == [(1, 1), (2, 2), (3, 3), (4, 4)]
+    assert store.read(LOG).count() == 9
     remaining = set((tmp_path / "stock").iterdir())
     assert inherited < remaining and len(remaining) == 3
 
 
-def test_a_scanned_table_is_never_shuffled_to_be_read(spark, tight_limits, tmp_path):
-    scanned, store = replace(STOCK, scanned=True), TableStore(spark, str(tmp_path))
-    store.run_once("first", write, [(1, 10), (2, 20)], [scanned])
-    store.run_once("second", write, [(2, 21)], [scanned])
-    assert rows_of(store.read(scanned)) == [(1, 10), (2, 21)]
-    assert "Exchange" not in final_plan(store.read(scanned))
+def test_small_batches_read_only_their_buckets_and_never_rewrite_the_bulk(spark, tight_limits, tmp_path):
+    store = TableStore(spark, str(tmp_path))
+    store.run_once("bulk", write, [(key, 1) for key in range(2000)], [STOCK])
+    bulk = set(store.read(STOCK).inputFiles())
+    for key in range(9):
+        store.run_once(str(key), write, [(key, key % 2 * 7)], [STOCK])
+
+    found = store.read(STOCK, matching=frame(spark, [(2,), (3,), (1500,)], "key bigint"))
+    assert rows_of(found) == [(3, 7), (1500, 1)]
+    assert len(bulk) == 16 and len(bulk & set(found.inputFiles())) <= 3
+    assert bulk < set(store.read(STOCK).inputFiles()) and store.read(STOCK).count() == 1995
+    assert len(list((tmp_path / "stock").iterdir())) < 9

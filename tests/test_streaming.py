@@ -9,11 +9,13 @@ from itertools import combinations
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import DataFrameReader
 
 from tests.brute_force import SmallGraph, after_changes, color_of, valid
-from tests.helpers import Stop, random_changes, rows_of, table, write_files
+from tests.helpers import START, Stop, graph_of, random_changes, rows_of, session_settings, table, write_files
 from trigraph.functions.coloring import draw_linear_runs
 from trigraph.jobs import edge_ledger
+from trigraph.plans import limits
 from trigraph.queries import streams
 from trigraph.sources.edge_files import DatasetFolders
 from trigraph.sources.store import TableStore
@@ -58,6 +60,22 @@ def test_exact_count(crash_and_finish, tangled, tangled_truth):
     assert counts == [(len(tangled_truth.triangles), len(final.edges), len(final.triangles))]
 
 
+def test_a_small_batch_opens_only_the_buckets_of_its_own_vertices(spark, tmp_path, monkeypatch):
+    strip = graph_of(spark, [(vertex, vertex + step) for vertex in range(1000) for step in (1, 2)])
+    job, opened, read = TriangleCountStream(TableStore(spark, str(tmp_path)), strip), set(), DataFrameReader.parquet
+    with session_settings(spark, {limits.BUCKET_ROWS.key: "150"}):
+        job.store.run_once("base", job.initialize)
+        buckets = {str(path) for path in tmp_path.glob("*/*/_bucket=*")}
+        base = tuple({bucket.rpartition("/")[0] for bucket in buckets})
+        monkeypatch.setattr(DataFrameReader, "parquet", lambda self, *paths: opened.update(paths) or read(self, *paths))
+        job.apply(table(spark, "edge_changes", [(1, 500, 503, "add", START, START)]), 0)
+    from_base = {path for path in opened if path.startswith(base)}
+    # The pair in the ledger, and two vertices in each of the neighbor lists and the degrees.
+    assert len(buckets) == 16 + 32 + 8 and from_base < buckets and 3 <= len(from_base) <= 5
+    assert rows_of(job.result()) == [(999, 2001, 1001)]
+    assert rows_of(job.store.read(edge_ledger.NEIGHBORS.degrees).where("degree > 4")) == [(500, 5), (503, 5)]
+
+
 def test_color_estimates_store_only_single_color_pairs(crash_and_finish, tight_limits, tangled, tangled_truth):
     runs = draw_linear_runs(num_colors=3, repetitions=2, seed=8)
     job, estimates = crash_and_finish(ColorEstimateStream, tangled, runs)
@@ -122,8 +140,11 @@ def test_triangles_span_files_that_arrive_apart(spark, tmp_path):
         job = EdgeFileStream(TableStore(spark, str(tmp_path / "store")))
         return job, rows_of(job.catch_up(folders.line_stream(files_per_batch=10)))
 
-    # The header line is a defect made up for the test.
+    # The header line and the byte order mark are defects made up for the test.
     assert deliver({"a/1.txt": "1,2\n2,3\nsrc,dst\n", "b/1.txt": "1,3\n"})[1] == [("a", 2, 1, 0), ("b", 1, 0, 0)]
-    job, counts = deliver({"a/2.txt": "3,1\n2,1\n4,4\n"})
-    assert counts == [("a", 5, 1, 1), ("b", 1, 0, 0)]
-    assert rows_of(job.store.read(job.QUARANTINE)) == [("a", "1.txt", "src,dst", "not_integer")]
+    job, counts = deliver({"a/2.txt": "3,1\n2,1\n4,4\n", "b/2.txt": "\ufeff1,2\n2,3\n"})
+    assert counts == [("a", 5, 1, 1), ("b", 2, 1, 0)]
+    assert rows_of(job.store.read(job.QUARANTINE)) == [
+        ("a", "1.txt", "src,dst", "not_integer"),
+        ("b", "2.txt", "\ufeff1,2", "not_integer"),
+    ]

@@ -63,6 +63,14 @@ class DegreeSketch:
         return cls(heavy, pairs=all_ends // 2, dense=heavy.stored.metrics["ends"] > 0.75 * all_ends)
 
 
+@dataclass(frozen=True, eq=False)
+class Neighborhoods:
+    """Part of a graph: all ``arcs``, as ``vertex, neighbor``, of some of its vertices."""
+
+    arcs: DataFrame
+    by: tuple[str, ...] = ()
+
+
 @dataclass(frozen=True, eq=False)
 class Graph:
     """An undirected graph without loops, held as rows ``u < v`` of 64-bit ids.

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 
 from trigraph.graph import Graph, both_directions
 from trigraph.jobs import edge_ledger
-from trigraph.operators.changes import arrival_batches, flipped_triangles, invalid_changes, valid_changes
+from trigraph.operators.changes import arrival_batches, invalid_changes, valid_changes
 from trigraph.operators.clustering import vertex_triangles
 from trigraph.operators.triangles import triangle_corners
 from trigraph.plans.aggregates import add_up
@@ -53,12 +53,12 @@ def _merge_batch(batch: Batch, arrived: DataFrame) -> None:
 
 
 def _count_base(batch: Batch, base: Graph) -> None:
-    batch.replace(VERTEX_COUNTS, vertex_triangles(edge_ledger.load_base(batch, base)))
+    batch.replace(VERTEX_COUNTS, vertex_triangles(edge_ledger.load_base_with_neighbors(batch, base)))
 
 
 def _update_vertex_counts(batch: Batch, arrived: DataFrame) -> None:
     flips = edge_ledger.merge(batch, materialize(valid_changes(arrived)).rows)
-    corners = triangle_corners(flipped_triangles(edge_ledger.current_graph(batch.store), flips))
+    corners = triangle_corners(edge_ledger.follow_flips(batch, flips))
     steps = add_up(
         both_directions(flips).selectExpr("vertex", "step AS degree"),
         corners.selectExpr("vertex", "step AS triangles"),

@@ -9,7 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from trigraph.graph import Graph
-from trigraph.operators.changes import deciding_changes
+from trigraph.jobs.stored_graph import StoredGraph
+from trigraph.operators.changes import deciding_changes, net_flips
 from trigraph.sources.store import Batch, Table, TableStore
 
 # ``step`` is what the deciding change did to the number of edges when it was merged.
@@ -17,8 +18,9 @@ PAIRS = Table(
     "pairs",
     "u bigint, v bigint, present boolean, changed_at timestamp_ntz, change_id bigint, step int",
     key=("u", "v"),
-    scanned=True,
 )
+# Jobs that follow the triangles keep the neighbor lists as well.
+NEIGHBORS = StoredGraph()
 
 
 def load_base(batch: Batch, base: Graph) -> Graph:
@@ -28,6 +30,18 @@ def load_base(batch: Batch, base: Graph) -> Graph:
     return Graph(batch.replace(PAIRS, rows).select("u", "v"))
 
 
+def load_base_with_neighbors(batch: Batch, base: Graph) -> Graph:
+    """Like :func:`load_base`, for a ledger whose flips go on to :func:`follow_flips`."""
+    stored = load_base(batch, base)
+    NEIGHBORS.load(batch, stored, edges=batch.stored_rows(PAIRS))
+    return stored
+
+
+def follow_flips(batch: Batch, flips: DataFrame) -> DataFrame:
+    """Apply the flips from :func:`merge` to the neighbor lists; return the triangles that come and go."""
+    return net_flips(NEIGHBORS.update(batch, flips))
+
+
 def merge(batch: Batch, valid: DataFrame) -> DataFrame:
     """Store the changes that are newer than what is known, and return the flips among them."""
     known = batch.store.read(PAIRS, matching=valid.select("u", "v"))
@@ -42,8 +56,3 @@ def merge(batch: Batch, valid: DataFrame) -> DataFrame:
 def current_edges(store: TableStore) -> DataFrame:
     """The edges ``u < v`` with ``last_change_id``, which is null for an untouched base edge."""
     return store.read(PAIRS).where("present").selectExpr("u", "v", "change_id AS last_change_id")
-
-
-def current_graph(store: TableStore) -> Graph:
-    """The graph as of the last finished batch."""
-    return Graph(current_edges(store).select("u", "v"))

@@ -41,12 +41,12 @@ def line_accounts(store: TableStore) -> DataFrame:
 
 def ingested_edges(store: TableStore) -> DataFrame:
     """Each ``dataset``'s distinct edges ``u < v``."""
-    return _current(store, EDGES)
+    return _current(store, EDGES).drop("load")
 
 
 def quarantined_lines(store: TableStore) -> DataFrame:
     """Each bad ``line_text`` with its ``dataset``, ``file_name`` and ``reason``."""
-    return _current(store, QUARANTINE)
+    return _current(store, QUARANTINE).drop("load")
 
 
 def _load(batch: Batch, lines: DataFrame, load: int) -> None:
@@ -62,6 +62,15 @@ def _load(batch: Batch, lines: DataFrame, load: int) -> None:
     totals = add_up(changed.rows, edges.selectExpr("dataset", "1 AS edges"), by=["dataset"])
     repeats = F.expr("total_lines - bad_lines - loops - edges")
     batch.write(ACCOUNTS, totals.withColumns({"repeats": repeats, "load": F.lit(load)}))
+    _purge_replaced_loads(batch)
+
+
+def _purge_replaced_loads(batch: Batch) -> None:
+    """Rewrite a table without the rows of replaced loads, once those are most of it."""
+    current = add_up(batch.read(ACCOUNTS).select("edges", "bad_lines")).first()
+    for table, rows in zip((EDGES, QUARANTINE), current):
+        if batch.stored_rows(table) > 2 * rows:
+            batch.replace(table, _current(batch, table))
 
 
 def _tally(parsed: DataFrame) -> DataFrame:
@@ -76,6 +85,6 @@ def _tally(parsed: DataFrame) -> DataFrame:
     return add_up(per_line, by=["dataset"])
 
 
-def _current(store: TableStore, table: Table) -> DataFrame:
+def _current(store: TableStore | Batch, table: Table) -> DataFrame:
     loads = LookupTable(store.read(ACCOUNTS), ["dataset", "load"])
-    return loads.join(store.read(table), how="left_semi").drop("load")
+    return loads.join(store.read(table), how="left_semi")

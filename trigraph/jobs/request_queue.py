@@ -15,7 +15,7 @@ from trigraph.graph import Graph
 from trigraph.operators.estimates import median_estimate
 from trigraph.operators.triangles import CORNERS, triangles
 from trigraph.plans.scratch import materialize, scratch_scope
-from trigraph.plans.skew import sized
+from trigraph.plans.skew import LookupTable
 from trigraph.sources.edge_files import line_counts, parse_lines
 from trigraph.sources.store import Batch, Table, TableStore
 from trigraph.sources.tables import stored_runs
@@ -78,8 +78,9 @@ def _answer(batch: Batch, requests: DataFrame, lines: DataFrame, runs: Runs) ->
 
 def _single_color_counts(graph: Graph, asked: DataFrame, runs: Runs) -> DataFrame:
     """Count the single-color triangles of each dataset under each coloring that is asked of it."""
-    distinct = materialize(asked.distinct())
-    colorings = sized(distinct.rows, distinct.count)
-    needed = (graph.pairs["dataset"] == colorings["dataset"]) & runs.same_color("u", "v")
-    found = triangles(graph.subgraph(graph.pairs.join(colorings, needed, "left_semi")))
-    return found.join(colorings, "dataset").where(runs.same_color(*CORNERS)).groupBy(*asked.columns).count()
+    colorings = LookupTable(asked.distinct(), ["dataset"])
+    # With more colorings than can be broadcast, thinning the edges first would cost more than it saves.
+    if colorings.fits_broadcast:
+        needed = (graph.pairs["dataset"] == colorings.rows["dataset"]) & runs.same_color("u", "v")
+        graph = graph.subgraph(graph.pairs.join(F.broadcast(colorings.rows), needed, "left_semi"))
+    return colorings.join(triangles(graph)).where(runs.same_color(*CORNERS)).groupBy(*asked.columns).count()

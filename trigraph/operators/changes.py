@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from trigraph.functions.measures import sorted_triple
-from trigraph.graph import Graph
+from trigraph.graph import Graph, Neighborhoods
 from trigraph.operators.links import common_neighbors
 from trigraph.operators.triangles import CORNERS, triangles
 from trigraph.plans.aggregates import add_up, count_by, stack
@@ -73,33 +73,39 @@ def deciding_changes(valid: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     return newest.select(*by, "u", "v", "newest.*")
 
 
-def triangles_through(graph: Graph, seeds: DataFrame, carry: str | None = None) -> DataFrame:
+def triangles_through(
+    graph: Graph | Neighborhoods, seeds: DataFrame, degrees: LookupTable, carry: str | None = None
+) -> DataFrame:
     """List the triangles ``u < v < w`` on some of the graph's edges, once per seed edge they contain.
 
-    The seeds' other columns stay; for ``carry`` see :func:`common_neighbors`. Only the seeds'
-    neighborhoods are searched, and while those are small the rest of the graph isn't shuffled either.
+    ``degrees`` has the ``degree`` of each of the seeds' ends. The seeds' other columns stay; for
+    ``carry`` see :func:`common_neighbors`.
     """
-    key = [*graph.by, "vertex"]
-    # When the seeds are few enough to broadcast, Spark applies this join before it counts.
-    counted = count_by(graph.arcs, key, "degree").join(Graph(seeds, graph.by).endpoints.distinct(), key, "left_semi")
-    degrees = LookupTable(counted, key, load="degree")
     closed = common_neighbors(graph, degrees.join_each(seeds, ("u", "v")), carry)
     others = [name for name in closed.columns if name not in (*CORNERS, "degree_u", "degree_v")]
     return closed.select(*sorted_triple(CORNERS, CORNERS), *others)
 
 
-def flipped_triangles(before: Graph, flips: DataFrame) -> DataFrame:
-    """The triangles that ``flips`` create (``step`` +1) or destroy (-1), and their ``changed_edges``.
+def net_flips(found: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """From triangles listed once per flipped side: those created (``step`` +1) or destroyed (-1).
 
-    A triangle with both an added and a removed edge exists neither before nor after.
+    They get their number of ``changed_edges``. A triangle with both an added and a removed edge
+    exists neither before nor after.
     """
-    edge = [*before.by, "u", "v"]
-    either = Graph(before.edges.select(*edge).union(flips.where("step = 1").select(*edge)), before.by)
-    found = triangles_through(either, flips.select(*edge, "step")).groupBy(*before.by, *CORNERS)
-    net = found.agg(F.expr("sum(step) AS net"), F.expr("int(count(1)) AS changed_edges"))
+    net = found.groupBy(*by, *CORNERS).agg(F.expr("sum(step) AS net"), F.expr("int(count(1)) AS changed_edges"))
     return net.where("abs(net) = changed_edges").withColumn("step", F.expr("int(sign(net))")).drop("net")
 
 
+def flipped_triangles(before: Graph, flips: DataFrame) -> DataFrame:
+    """The :func:`net_flips` of a graph. While the flips are few, it is scanned but not shuffled."""
+    edge, key = [*before.by, "u", "v"], [*before.by, "vertex"]
+    either = Graph(before.edges.select(*edge).union(flips.where("step = 1").select(*edge)), before.by)
+    # When the flips are few enough to broadcast, Spark applies this join before it counts.
+    counted = count_by(either.arcs, key, "degree").join(Graph(flips, before.by).endpoints.distinct(), key, "left_semi")
+    degrees = LookupTable(counted, key, load="degree")
+    return net_flips(triangles_through(either, flips.select(*edge, "step"), degrees), before.by)
+
+
 def triangle_changes(base: Graph, changes: DataFrame) -> DataFrame:
     """List the triangles whose ``status`` after the whole log is ``created`` or ``destroyed``."""
     base.require_single()

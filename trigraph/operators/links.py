@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from trigraph.functions.measures import ratio
-from trigraph.graph import Graph
+from trigraph.graph import Graph, Neighborhoods
 from trigraph.plans.aggregates import add_up, count_by
 from trigraph.plans.limits import BROADCAST_ROWS, HOT_KEY_ROWS
 from trigraph.plans.scratch import ScratchTable, materialize
@@ -16,13 +16,13 @@ from trigraph.plans.skew import HotKeys, LookupTable, tiled_self_join
 _SIGNATURE_WORDS = 4
 
 
-def common_neighbors(graph: Graph, pairs: DataFrame, carry: str | None = None) -> DataFrame:
+def common_neighbors(graph: Graph | Neighborhoods, pairs: DataFrame, carry: str | None = None) -> DataFrame:
     """Repeat each row of ``pairs`` once per vertex ``w`` that neighbors both its ``u`` and its ``v``.
 
     ``pairs`` needs the columns ``degree_u`` and ``degree_v``. Each pair walks the neighbors of its
     lower-degree end and asks whether they are linked to the other, so a pair of a hub and a leaf
     costs one step. While the pairs and the steps are few enough to broadcast, the graph is only
-    scanned and never shuffled.
+    scanned and never shuffled. The neighborhoods of the pairs' ends are all of it that is needed.
 
     ``carry`` names an edge attribute; its values on the two edges to ``w`` come back, in no
     particular order, with the suffixes ``_2`` and ``_3``.
@@ -34,13 +34,19 @@ def common_neighbors(graph: Graph, pairs: DataFrame, carry: str | None = None) -
     def carried(side: int) -> list[str]:
         return [f"{carry} AS {carry}_{side}"] if carry else []
 
+    if isinstance(graph, Graph):
+        closing = graph.edges.selectExpr(*graph.by, "u AS low", "v AS high", *carried(3))
+        asked = ["least(w, far) AS low", "greatest(w, far) AS high"]
+    else:
+        closing = graph.arcs.selectExpr(*graph.by, "vertex AS low", "neighbor AS high", *carried(3))
+        asked = ["far AS low", "w AS high"]
+
     def walk(start: ScratchTable) -> DataFrame:
         arcs, key = graph.arcs.selectExpr(*graph.by, "vertex", "neighbor AS w", *carried(2)), [*graph.by, "vertex"]
         few = start.count <= broadcast_rows
         steps = arcs.join(F.broadcast(start.rows), key) if few else _walk_by_shuffle(arcs, start.rows, key)
-        return steps.where("w != far").selectExpr("*", "least(w, far) AS low", "greatest(w, far) AS high")
+        return steps.where("w != far").selectExpr("*", *asked)
 
-    closing = graph.edges.selectExpr(*graph.by, "u AS low", "v AS high", *carried(3))
     edge = [*graph.by, "low", "high"]
     if seeds.metrics["steps"] <= broadcast_rows:
         closed = closing.join(F.broadcast(walk(seeds)), edge)

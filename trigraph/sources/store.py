@@ -4,28 +4,33 @@ A batch writes its rows to new folders and then publishes one small file that li
 folders of every table. Until then readers see none of its writes, and afterwards all of them. A
 stopped batch leaves only unlisted folders behind, so it can simply run again. One job writes to a
 store at a time.
+
+A batch costs what it touches. Large folders are divided into hash buckets, and a lookup opens only
+the buckets of its keys. Folders are merged only with others of comparable size, so a row is
+rewritten a logarithmic number of times, and small updates never rewrite the bulk of a table.
 """
 
 from __future__ import annotations
 
 import json
-from collections.abc import Callable
-from dataclasses import dataclass
+from collections.abc import Callable, Iterable
+from dataclasses import dataclass, replace
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, Observation, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from trigraph import filesystem
 from trigraph.plans.aggregates import stack
-from trigraph.plans.limits import BROADCAST_ROWS
+from trigraph.plans.limits import BROADCAST_ROWS, BUCKET_ROWS
 from trigraph.plans.scratch import scratch_scope
 
-# A table is rewritten as one folder when it has more than this many, which keeps reads simple.
-MAX_FOLDERS = 16
+# The newest folders are merged once there are this many, none with over twice the rows of those after it.
+MERGE_FOLDERS = 4
+_MERGE_RATIO = 2
 
-# A table's folders, oldest first, each with its number of rows.
+# A table's folders, oldest first, each with its number of rows. A folder with 2**n buckets ends in ``-n``.
 Folders = dict[str, int]
 
 
@@ -38,15 +43,20 @@ class Table:
         schema: Its columns, as in ``u bigint, v bigint``.
         key: If given, a newer row replaces the older row with the same key. Otherwise rows add up.
         live: If given, a row that fails this SQL condition deletes its key.
-        scanned: Whether every batch reads it in full. If so, it is rewritten as soon as its
-            updates are too many to broadcast, so that reading it never shuffles the rest.
+        bucket_by: The SQL expressions whose hash picks a row's bucket; by default the key.
+        partition_by: Columns with few values that get a subfolder each, in a table that is written once.
     """
 
     name: str
     schema: str
     key: tuple[str, ...] = ()
     live: str | None = None
-    scanned: bool = False
+    bucket_by: tuple[str, ...] = ()
+    partition_by: tuple[str, ...] = ()
+
+    def bucket(self, bits: int) -> Column:
+        """Which of ``2**bits`` buckets a row belongs to. Dropping leading bits gives the coarser ones."""
+        return F.expr(f"pmod(xxhash64({', '.join(self.bucket_by or self.key)}), {1 << bits})")
 
 
 class TableStore:
@@ -70,11 +80,12 @@ class TableStore:
     def read(self, table: Table, matching: DataFrame | None = None) -> DataFrame:
         """The table as of the last finished batch; empty if nothing was written yet.
 
-        ``matching`` keeps only the rows that equal one of its rows in all its columns, which must
-        be key columns if the table has a key. While it is small, the table is not shuffled. The
-        result can be evaluated until two more batches have finished.
+        ``matching`` keeps only the rows that equal one of its rows in all its columns. These must
+        decide the bucket, and be key columns if the table has a key. Only their buckets are read,
+        and while they are few, those aren't shuffled. The result can be evaluated until two more
+        batches have finished.
         """
-        return self._combine(table, self._tables.get(table.name, {}), matching)
+        return self._combine(table, self._tables.get(table.name, {}), matching, near=matching)
 
     def run_once(self, name: str, write: Callable[..., object], *arguments: object) -> None:
         """Call ``write(batch, *arguments)`` and publish what it wrote, unless ``name`` is finished."""
@@ -89,9 +100,16 @@ class TableStore:
         self._batches.append(name)
         self._free_unlisted(previous, self._tables)
 
-    def _combine(self, table: Table, folders: Folders, matching: DataFrame | None = None) -> DataFrame:
+    def _combine(
+        self, table: Table, folders: Folders, matching: DataFrame | None = None, near: DataFrame | None = None
+    ) -> DataFrame:
+        paths = self._paths(table, folders, near)
+
         def scan(*chosen: str) -> DataFrame:
-            return self.spark.read.schema(table.schema).parquet(*(f"{self.root}/{folder}" for folder in chosen))
+            if not (listed := [path for folder in chosen for path in paths[folder]]):
+                return self.spark.createDataFrame([], table.schema).limit(0)
+            reader = self.spark.read.schema(table.schema).option("recursiveFileLookup", not table.partition_by)
+            return reader.parquet(*listed)
 
         def narrow(rows: DataFrame) -> DataFrame:
             return rows if matching is None else rows.join(matching.distinct(), matching.columns, "left_semi")
@@ -102,7 +120,7 @@ class TableStore:
             return narrow(versions).withColumn("_age", age).where("_age = 1").drop("_version", "_age")
 
         if not folders:
-            return self.spark.createDataFrame([], table.schema).limit(0)
+            return scan()
         bulk, *updates = folders
         if not table.key or not updates:
             rows = narrow(scan(*folders))
@@ -113,12 +131,29 @@ class TableStore:
             rows = newest(*folders)
         return rows.where(table.live) if table.live else rows
 
-    def _write(self, table: Table, rows: DataFrame) -> Folders:
-        folder = f"{table.name}/{uuid4().hex}"
-        fields = StructType.fromDDL(table.schema)
-        typed = rows.selectExpr(*(f"CAST({f.name} AS {f.dataType.simpleString()}) AS {f.name}" for f in fields))
-        written = Observation()
-        typed.observe(written, F.expr("count(1) AS rows")).write.parquet(f"{self.root}/{folder}")
+    def _paths(self, table: Table, folders: Iterable[str], near: DataFrame | None) -> dict[str, list[str]]:
+        """What to read of each folder: the buckets of the rows ``near``, or all if those are most."""
+        paths = {folder: [f"{self.root}/{folder}"] for folder in folders}
+        finest = max(map(_bucket_bits, paths), default=0)
+        if near is None or not finest:
+            return paths
+        touched = [bucket for (bucket,) in _typed(table, near).select(table.bucket(finest)).distinct().collect()]
+        for folder, (whole,) in paths.items():
+            buckets = 1 << _bucket_bits(folder)
+            wanted = [f"{whole}/_bucket={bucket}" for bucket in {bucket % buckets for bucket in touched}]
+            if 2 * len(wanted) <= buckets:
+                paths[folder] = [path for path in wanted if filesystem.exists(self.spark, path)]
+        return paths
+
+    def _write(self, table: Table, rows: DataFrame, size: int = 0) -> Folders:
+        """Write a new folder, with as many buckets as ``size`` rows need."""
+        bits = _bits_needed(table, size, self.spark)
+        folder, written = f"{table.name}/{uuid4().hex}-{bits}", Observation()
+        rows, subfolders = _typed(table, rows, every_column=True), table.partition_by
+        if bits:
+            # Rebalancing splits the bucket of a hot key over several tasks.
+            rows, subfolders = rows.withColumn("_bucket", table.bucket(bits)).hint("rebalance", "_bucket"), ["_bucket"]
+        rows.observe(written, F.expr("count(1) AS rows")).write.parquet(f"{self.root}/{folder}", partitionBy=subfolders)
         self._written_here.add(folder)
         return {folder: written.get["rows"]}
 
@@ -144,18 +179,53 @@ class Batch:
         folders = self.tables.setdefault(table.name, {})
         if any(written.values()):
             folders.update(written)
-        if len(folders) > MAX_FOLDERS or (table.scanned and _update_rows(folders) > BROADCAST_ROWS.of(rows)):
-            self.replace(table, self.read(table))
+            self._compact(table)
         return self.store._combine(table, written)
 
-    def replace(self, table: Table, rows: DataFrame) -> DataFrame:
-        """Make ``rows`` the whole table and return them as stored."""
-        self.tables[table.name] = self.store._write(table, rows)
+    def replace(self, table: Table, rows: DataFrame, size: int = 0) -> DataFrame:
+        """Make ``rows`` the whole table and return them as stored. A rough ``size`` can spare a rewrite."""
+        self.tables[table.name] = self.store._write(table, rows, size)
+        self._compact(table)
         return self.read(table)
 
-    def read(self, table: Table) -> DataFrame:
-        """The table including this batch's writes so far."""
-        return self.store._combine(table, self.tables.get(table.name, {}))
+    def read(self, table: Table, near: DataFrame | None = None) -> DataFrame:
+        """The table including this batch's writes so far; with ``near``, at least those rows' buckets."""
+        return self.store._combine(table, self.tables.get(table.name, {}), near=near)
+
+    def stored_rows(self, table: Table) -> int:
+        """The number of rows in the table's folders, superseded ones included."""
+        return sum(self.tables.get(table.name, {}).values())
+
+    def _compact(self, table: Table) -> None:
+        """Merge the newest folders if enough are of comparable size, or divide the newest if it is large."""
+        folders, tier = self.tables[table.name], {}
+        for folder, size in reversed(folders.items()):
+            if tier and size > _MERGE_RATIO * sum(tier.values()):
+                break
+            tier = {folder: size} | tier
+        if len(tier) < MERGE_FOLDERS:
+            newest, size = tier.popitem()
+            if _bucket_bits(newest) or not _bits_needed(table, size, self.store.spark):
+                return
+            tier = {newest: size}
+        # Deletions have to stay for as long as an older folder may hold their keys.
+        merged = self.store._combine(table if len(tier) == len(folders) else replace(table, live=None), tier)
+        older = {folder: size for folder, size in folders.items() if folder not in tier}
+        self.tables[table.name] = older | self.store._write(table, merged, sum(tier.values()))
+
+
+def _typed(table: Table, rows: DataFrame, every_column: bool = False) -> DataFrame:
+    """The table's columns, or those that ``rows`` has, in their declared types."""
+    fields = [field for field in StructType.fromDDL(table.schema) if every_column or field.name in rows.columns]
+    return rows.selectExpr(*(f"CAST({f.name} AS {f.dataType.simpleString()}) AS {f.name}" for f in fields))
+
+
+def _bits_needed(table: Table, size: int, spark: SparkSession) -> int:
+    return (max(size - 1, 0) // BUCKET_ROWS.within(spark)).bit_length() if table.bucket_by or table.key else 0
+
+
+def _bucket_bits(folder: str) -> int:
+    return int(folder.rpartition("/")[2].partition("-")[2] or 0)
 
 
 def _update_rows(folders: Folders) -> int:

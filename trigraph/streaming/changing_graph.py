@@ -9,7 +9,7 @@ from trigraph.functions.coloring import Runs
 from trigraph.functions.literals import parameter_rows
 from trigraph.graph import Graph
 from trigraph.jobs import edge_ledger
-from trigraph.operators.changes import flipped_triangles, valid_changes
+from trigraph.operators.changes import valid_changes
 from trigraph.operators.estimates import per_single_color_run, single_color_rows
 from trigraph.operators.triangles import triangle_count, triangles
 from trigraph.plans.aggregates import add_up
@@ -27,13 +27,13 @@ class TriangleCountStream(StreamJob):
         self.base = base
 
     def initialize(self, batch: Batch) -> None:
-        base = edge_ledger.load_base(batch, self.base)
+        base = edge_ledger.load_base_with_neighbors(batch, self.base)
         counted = triangle_count(base).selectExpr("triangles", "triangles AS base_triangles")
         batch.replace(self.COUNTS, add_up(base.edges.selectExpr("1 AS edges"), counted))
 
     def update(self, batch: Batch, rows: DataFrame) -> None:
         flips = edge_ledger.merge(batch, valid_changes(rows))
-        flipped = flipped_triangles(edge_ledger.current_graph(self.store), flips)
+        flipped = edge_ledger.follow_flips(batch, flips)
         steps = [flips.selectExpr("step AS edges"), flipped.selectExpr("step AS triangles")]
         batch.replace(self.COUNTS, add_up(self.result(), *steps))
 
@@ -55,13 +55,14 @@ class ColorEstimateStream(StreamJob):
         self.runs = runs
 
     def initialize(self, batch: Batch) -> None:
-        sample = edge_ledger.load_base(batch, self.base.subgraph(single_color_rows(self.base.pairs, self.runs)))
+        sample = self.base.subgraph(single_color_rows(self.base.pairs, self.runs))
+        sample = edge_ledger.load_base_with_neighbors(batch, sample)
         every_run = parameter_rows(self.store.spark, self.runs.parameters).select("run")
         self._write_estimates(batch, every_run, triangles(sample).withColumn("step", F.lit(1)))
 
     def update(self, batch: Batch, rows: DataFrame) -> None:
         flips = edge_ledger.merge(batch, single_color_rows(valid_changes(rows), self.runs))
-        flipped = flipped_triangles(edge_ledger.current_graph(self.store), flips)
+        flipped = edge_ledger.follow_flips(batch, flips)
         self._write_estimates(batch, self.result().select("run", "estimate"), flipped)
 
     def result(self) -> DataFrame:

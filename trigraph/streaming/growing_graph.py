@@ -8,18 +8,26 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trigraph.graph import Graph
-from trigraph.operators.changes import flipped_triangles, triangles_through, valid_additions
+from trigraph.jobs.stored_graph import StoredGraph
+from trigraph.operators.changes import net_flips, valid_additions
 from trigraph.operators.triangles import CORNERS
 from trigraph.plans.aggregates import add_up, stack
+from trigraph.plans.scratch import materialize
 from trigraph.sources.edge_files import bad_lines, line_counts, parse_lines
 from trigraph.sources.store import Batch, Table, TableStore
+from trigraph.sources.text_files import numbered_lines, with_byte_order_marks
 from trigraph.streaming.runner import StreamJob
 
+# A batch's change numbers lie close together, so runs of them share a bucket.
+_CHANGE_RUN = ("change_id DIV 65536",)
+
 
 class SimpleEdgeStream(StreamJob):
     """Each edge ever added, once, with its earliest time and its number of distinct additions."""
 
-    ADDITIONS = Table("additions", "change_id bigint, u bigint, v bigint, changed_at timestamp_ntz")
+    ADDITIONS = Table(
+        "additions", "change_id bigint, u bigint, v bigint, changed_at timestamp_ntz", bucket_by=_CHANGE_RUN
+    )
     EDGES = Table("edges", "u bigint, v bigint, first_added_at timestamp_ntz, adds bigint", key=("u", "v"))
 
     def update(self, batch: Batch, rows: DataFrame) -> None:
@@ -41,7 +49,7 @@ class NewTriangleStream(StreamJob):
     to be the earliest of one of its edges.
     """
 
-    EDGES = Table("edges", "u bigint, v bigint, added_at timestamp_ntz", key=("u", "v"), scanned=True)
+    GRAPH = StoredGraph(attribute="added_at timestamp_ntz")
     TRIANGLES = Table(
         "triangles", "u bigint, v bigint, w bigint, opened_at timestamp_ntz, closed_at timestamp_ntz", key=CORNERS
     )
@@ -49,11 +57,11 @@ class NewTriangleStream(StreamJob):
     def update(self, batch: Batch, rows: DataFrame) -> None:
         additions = valid_additions(rows)
         earliest = additions.groupBy("u", "v").agg(F.expr("min(changed_at) AS added_at"))
-        known = self.store.read(self.EDGES, matching=additions.select("u", "v"))
-        compared = earliest.join(known.withColumnRenamed("added_at", "known_at"), ["u", "v"], "left")
-        news = batch.write(self.EDGES, compared.where("known_at IS NULL OR added_at < known_at"))
+        known = self.GRAPH.edges_among(self.store, additions).withColumnRenamed("added_at", "known_at")
+        news = earliest.join(known, ["u", "v"], "left").where("known_at IS NULL OR added_at < known_at")
+        news = materialize(news.selectExpr("u", "v", "added_at", "int(known_at IS NULL) AS step")).rows
 
-        found = triangles_through(Graph(batch.read(self.EDGES)), news, carry="added_at")
+        found = self.GRAPH.update(batch, news)
         times = "added_at, added_at_2, added_at_3"
         timed = found.selectExpr(*CORNERS, f"least({times}) AS opened_at", f"greatest({times}) AS closed_at")
         batch.write(self.TRIANGLES, timed.distinct())
@@ -69,10 +77,11 @@ class DailyTriangleStream(StreamJob):
     batching, and would drop them silently.
     """
 
-    EDGES = Table("edges", "window_date date, u bigint, v bigint")
+    GRAPH = StoredGraph(by="window_date date")
     LATE = Table(
         "late_changes",
         "change_id bigint, window_date date, u bigint, v bigint, changed_at timestamp_ntz, arrived_at timestamp_ntz",
+        bucket_by=_CHANGE_RUN,
     )
     COUNTS = Table(
         "counts", "window_date date, edges bigint, triangles bigint, late_changes bigint", key=("window_date",)
@@ -89,10 +98,7 @@ class DailyTriangleStream(StreamJob):
         seen = self.store.read(self.LATE, matching=late.select("change_id"))
         late = batch.write(self.LATE, late.distinct().join(seen, "change_id", "left_anti"))
 
-        # Days that can't get rows any more are skipped by their files' statistics.
-        first_day = on_time.agg(F.min("window_date")).first()[0]
-        open_days = self.store.read(self.EDGES).where(F.col("window_date") >= F.lit(first_day))
-        growth = _grow(batch, self.EDGES, open_days, Graph(on_time, ("window_date",), repeats=True))
+        growth = _grow(batch, self.GRAPH, Graph(on_time, ("window_date",), repeats=True))
         before = self.store.read(self.COUNTS, matching=additions.select("window_date"))
         set_aside = late.selectExpr("window_date", "1 AS late_changes")
         batch.write(self.COUNTS, add_up(before, growth, set_aside, by=["window_date"]))
@@ -104,14 +110,18 @@ class DailyTriangleStream(StreamJob):
 class EdgeFileStream(StreamJob):
     """Each dataset's line counts and exact triangles, from a stream of its files' lines."""
 
-    EDGES = Table("edges", "dataset string, u bigint, v bigint")
+    GRAPH = StoredGraph(by="dataset string")
     QUARANTINE = Table("quarantine", "dataset string, file_name string, line_text string, reason string")
     COUNTS = Table("counts", "dataset string, num_edges bigint, bad_lines bigint, triangles bigint", key=("dataset",))
 
+    def apply(self, rows: DataFrame, batch_id: int) -> None:
+        super().apply(numbered_lines(rows), batch_id)
+
     def update(self, batch: Batch, rows: DataFrame) -> None:
-        parsed = parse_lines(rows)
+        files = [name for (name,) in rows.select("origin.file").distinct().collect()]
+        parsed = parse_lines(with_byte_order_marks(rows, files))
         batch.write(self.QUARANTINE, bad_lines(parsed))
-        growth = _grow(batch, self.EDGES, self.store.read(self.EDGES), Graph.from_edges(parsed, by=["dataset"]))
+        growth = _grow(batch, self.GRAPH, Graph.from_edges(parsed, by=["dataset"]))
         before = self.store.read(self.COUNTS, matching=rows.select("dataset"))
         batch.write(self.COUNTS, add_up(before, line_counts(parsed), growth, by=["dataset"]))
 
@@ -119,10 +129,10 @@ class EdgeFileStream(StreamJob):
         return self.store.read(self.COUNTS)
 
 
-def _grow(batch: Batch, table: Table, stored: DataFrame, arrived: Graph) -> DataFrame:
-    """Append the ``arrived`` edges that aren't ``stored``; return the gains in ``edges`` and ``triangles``."""
-    key = [*arrived.by, "u", "v"]
-    known = stored.join(arrived.edges, key, "left_semi")
-    added = batch.write(table, arrived.edges.join(known, key, "left_anti")).withColumn("step", F.lit(1))
-    closed = flipped_triangles(Graph(stored, arrived.by), added)
+def _grow(batch: Batch, stored: StoredGraph, arrived: Graph) -> DataFrame:
+    """Add the ``arrived`` edges that aren't ``stored``; return the gains in ``edges`` and ``triangles``."""
+    known = stored.edges_among(batch.store, arrived.pairs)
+    added = arrived.edges.join(known, [*arrived.by, "u", "v"], "left_anti")
+    added = materialize(added.withColumn("step", F.lit(1))).rows
+    closed = net_flips(stored.update(batch, added), arrived.by)
     return stack(added.selectExpr(*arrived.by, "step AS edges"), closed.selectExpr(*arrived.by, "step AS triangles"))
