@@ -46,13 +46,15 @@ def test_no_match_within_the_budget_is_lost_and_none_is_added(monkeypatch, rule,
     def letters(count):
         return "".join(draw.choices("ab\xe9\N{SNOWMAN}", k=count))
 
-    passages = [letters(draw.randint(rule.min_chars, rule.passage_chars)) for _ in range(7)] + ["a" * rule.passage_chars]
+    passages = [letters(draw.randint(rule.min_chars, rule.passage_chars)) for _ in range(7)]
+    passages.append("a" * rule.passage_chars)
     texts = [
         letters(draw.choice([0, 0, 30])) + edited(draw.choice(passages), draw.randrange(7), draw) + letters(n % 2 * 20)
         for n in range(120)
     ]
     index = decontamination._PassageIndex.of(pa.array(passages), rule)
-    found = pa.Table.from_batches(index.scan([pa.record_batch({"doc_id": range(len(texts)), "text": texts})])).to_pylist()
+    batch = pa.record_batch({"doc_id": range(len(texts)), "text": texts})
+    found = pa.Table.from_batches(index.scan([batch])).to_pylist()
     assert {(row["doc_id"], row["passage"]): row["edits"] for row in found} == {
         (doc_id, passage): edits
         for doc_id, text in enumerate(texts)
@@ -66,7 +68,8 @@ def test_no_match_within_the_budget_is_lost_and_none_is_added(monkeypatch, rule,
 def test_spans_refer_to_the_original_text(spark):
     quote = ITEM[:60].strip().upper().replace(" ", " \n\t")
     text = f"  \N{GRINNING FACE}\n\n{quote}  end"
-    assert rows_of(find_leaks(documents(spark, [text]), benchmark(spark, [(7, ITEM[:60])]))) == [(0, 7, 0, 5, 5 + len(quote))]
+    leaks = find_leaks(documents(spark, [text]), benchmark(spark, [(7, ITEM[:60])]))
+    assert rows_of(leaks) == [(0, 7, 0, 5, 5 + len(quote))]
 
 
 def test_whole_partial_and_edited_quotes_are_caught_and_the_rest_is_left(spark):
@@ -94,6 +97,8 @@ def test_empty_tables(spark):
 
 def test_the_job_flags_the_documents_that_hold_an_item(spark, larger_dir):
     items = [row["text"].lower() for row in sample_rows(larger_dir, "benchmark")]
-    quoting = {row["doc_id"]: any(x in row["text"].lower() for x in items) for row in sample_rows(larger_dir, "documents")}
+    texts = {row["doc_id"]: row["text"].lower() for row in sample_rows(larger_dir, "documents")}
+    quoting = {doc_id: any(item in text for item in items) for doc_id, text in texts.items()}
     assert any(quoting.values())
-    assert {row.doc_id: row.contaminated for row in queries.benchmark_contamination(spark, larger_dir).collect()} == quoting
+    flags = queries.benchmark_contamination(spark, larger_dir).select("doc_id", "contaminated")
+    assert dict(flags.collect()) == quoting

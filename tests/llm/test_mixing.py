@@ -49,7 +49,8 @@ def test_what_full_sources_cannot_supply_is_reshared_until_none_is_over(spark):
     weights = schedules(spark, [("a", [4]), ("b", [2]), ("c", [2]), ("d", [2])])
 
     def targets(budget):
-        plan = plan_mix(docs, Curriculum(weights, budget, max_epochs=2)).selectExpr("*", "size * size(positions) AS taken")
+        plan = plan_mix(docs, Curriculum(weights, budget, max_epochs=2))
+        plan = plan.selectExpr("*", "size * size(positions) AS taken")
         return [row[1:] for row in rows_of(plan.groupBy("source", "target").sum("taken"))]
 
     assert targets(1.5) == [(20, 20), (140, 140), (220, 220), (220, 220)]
@@ -59,7 +60,8 @@ def test_what_full_sources_cannot_supply_is_reshared_until_none_is_over(spark):
 def test_odd_rows_and_schedules(spark):
     rows = [(1, None, "a"), (2, " \x0b", "blank"), (3, "w " * 300_000, "a"), (4, "x\xa0y z", None), (None, "x", None)]
     rows += [(5, "x", "unlisted"), (6, "x", "broken"), (7, "x", "a"), (7, "x", "a")]
-    curves = [("a", [1]), ("a", [0]), ("blank", [1]), (None, [1]), *(("broken", x) for x in ([-1], [None], [], [math.nan]))]
+    curves = [("a", [1]), ("a", [0]), ("blank", [1]), (None, [1])]
+    curves += [("broken", weights) for weights in ([-1], [None], [], [math.nan])]
     curriculum = Curriculum(schedules(spark, curves), budget=5, max_epochs=2)
     plan = plan_mix(corpus(spark, rows), curriculum).selectExpr("doc_id", "size", "size(positions)")
     unused = [(1, 0, 0), (2, 0, 0), (5, 1, 0), (6, 1, 0)]

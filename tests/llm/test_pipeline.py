@@ -52,7 +52,8 @@ def test_the_filters_keep_all_clean_rows_and_their_columns(spark, folder):
         docs = materialize(stage(spark, docs, folder)).rows
         assert docs.columns == given.columns
         if name == "decontamination":
-            assert rows_of(docs.where("text != ''")) == rows_of(given.where("coalesce(doc_id, 0) NOT BETWEEN 100 AND 204"))
+            clean = given.where("coalesce(doc_id, 0) NOT BETWEEN 100 AND 204")
+            assert rows_of(docs.where("text != ''")) == rows_of(clean)
     assert corpus_pipeline.shard(spark, docs, folder).count() == docs.count()
 
 
@@ -72,5 +73,5 @@ def test_tasks_run_where_the_library_is_not_installed(spark, folder, monkeypatch
 
     monkeypatch.setattr(cloudpickle, "dumps", recording_dumps)
     corpus_pipeline.run(spark, folder)
-    load_all = "import pickle, sys; sys.modules['trigraph'] = None; list(map(pickle.loads, pickle.load(sys.stdin.buffer)))"
+    load_all = "import pickle, sys; sys.modules['trigraph'] = None; [*map(pickle.loads, pickle.load(sys.stdin.buffer))]"
     assert shipped and subprocess.run([sys.executable, "-c", load_all], input=dumps(shipped)).returncode == 0

@@ -76,7 +76,8 @@ def test_written_shards_keep_a_stored_order(spark, tmp_path):
 def test_the_job_reports_every_document(spark, larger_dir):
     result = queries.document_shards(spark, larger_dir)
     content = {row["doc_id"]: row["text"].encode() for row in sample_rows(larger_dir, "documents")}
-    assert [row[:4] for row in rows_of(result)] == [(n, len(x) + 1, zlib.crc32(x), "key") for n, x in sorted(content.items())]
+    expected = [(doc_id, len(data) + 1, zlib.crc32(data), "key") for doc_id, data in sorted(content.items())]
+    assert [row[:4] for row in rows_of(result)] == expected
     assert {row.shard for row in result.collect()} == set(range(16))
     assert all(row.grown_shard in (row.shard, 16) for row in result.collect())
     assert_gapless(result)

@@ -73,7 +73,8 @@ def test_many_overlapping_rules_with_ties_and_conflicts(spark):
     unusable = [(None, "/", "allow"), ("c", "/", None), ("c", "/", "maybe"), ("", "", "allow"), ("a", "b/", "allow")]
     pages = url_table(spark, [f"https://{name}{place}" for name, place in addresses])
     judged = judge_urls(pages, rule_table(spark, rules + unusable), default="block")
-    assert rows_of(judged.select("page_id", "rule", "verdict")) == [(n, *judge(*url)) for n, url in enumerate(addresses)]
+    expected = [(number, *judge(*address)) for number, address in enumerate(addresses)]
+    assert rows_of(judged.select("page_id", "rule", "verdict")) == expected
 
 
 def test_empty_tables_and_clashing_columns(spark):

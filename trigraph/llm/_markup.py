@@ -28,7 +28,8 @@ _FURNITURE_TAGS = frozenset("aside button dialog footer header menu nav select".
 _FURNITURE_WORDS = frozenset(
     "ad ads advert adverts advertisement banner breadcrumb breadcrumbs comment comments complementary consent "
     "contentinfo cookie cookies footer header masthead menu modal nav navbar navigation newsletter notice pager "
-    "pagination popup promo related replies reply share sidebar signup social sponsor sponsored subscribe widget".split()
+    "pagination popup promo related replies reply share sidebar signup social sponsor sponsored subscribe "
+    "widget".split()
 )
 
 _ATTRIBUTES = r"""(?:=\s*"[^"]*"|=\s*'[^']*'|[^>=]+|=)*"""

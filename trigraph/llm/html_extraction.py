@@ -116,7 +116,8 @@ def _frequent_classes(sequences: DataFrame, min_pages: int, min_share: float) ->
         (F.min("size") < 0).alias("is_tag"),
     )
     vectors = materialize(vectors.where(F.col("support") >= min_pages)).rows
-    hosts = LookupTable(vectors.where(F.col("token") == ROOT_TOKEN).selectExpr("host", "support AS pages"), ["host"], "pages")
+    roots = vectors.where(F.col("token") == ROOT_TOKEN).selectExpr("host", "support AS pages")
+    hosts = LookupTable(roots, ["host"], load="pages")
     frequent = hosts.join(vectors).where(F.col("support") >= min_share * F.col("pages"))
     # Texts that only go with other texts are copies of one article, and no template.
     with_markup = frequent.where("is_tag").select("host", "class")
@@ -142,7 +143,8 @@ def _vote_on_layouts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
     """Count how many pages show each order and place of a class, and the prose inside its tags."""
     for batch in batches:
         pages, slot_chars = Counter(), defaultdict(Counter)
-        for host, tokens, sizes, classes in zip(batch["host"].to_pylist(), batch["tokens"], batch["sizes"], batch["classes"]):
+        rows = zip(batch["host"].to_pylist(), batch["tokens"], batch["sizes"], batch["classes"])
+        for host, tokens, sizes, classes in rows:
             members, labels, supports = _fields_of(classes, 3)
             class_of = dict(zip(members, zip(labels, supports)))
             tokens, sizes = tokens.values.to_numpy().tolist(), sizes.values.to_numpy().tolist()

@@ -186,7 +186,8 @@ class LanguageModel:
                 yield pa.record_batch(columns)
 
         added = "n_tokens bigint, n_known bigint, weight double, gain double, rare array<string>"
-        return documents.select("doc_id", "text").mapInArrow(score, f"{documents.select('doc_id').schema.toDDL()}, {added}")
+        schema = f"{documents.select('doc_id').schema.toDDL()}, {added}"
+        return documents.select("doc_id", "text").mapInArrow(score, schema)
 
 
 def _token_counts(texts: DataFrame) -> DataFrame:

@@ -34,6 +34,7 @@ from trigraph.operators.components import component_labels, label_components
 from trigraph.plans.scratch import materialize, scratch_scope
 from trigraph.plans.skew import HotKeys, LookupTable, sized
 
+_DIGEST = ("digest_1", "digest_2")
 _COLUMNS_AT_ONCE = 4096
 
 
@@ -112,8 +113,8 @@ def near_duplicate_groups(documents: DataFrame, similarity: Similarity = Similar
     with scratch_scope() as scope:
         sketches = materialize(_sketches(texts, similarity)).rows
         filled = sketches.where("n_shingles > 0")
-        alike = filled.groupBy("digest_1", "digest_2").agg(F.min("doc_id").alias("vertex"), F.count("*").alias("copies"))
-        copies = LookupTable(alike.where("copies > 1"), ["digest_1", "digest_2"], load="copies")
+        alike = filled.groupBy(*_DIGEST).agg(F.min("doc_id").alias("vertex"), F.count("*").alias("copies"))
+        copies = LookupTable(alike.where("copies > 1"), _DIGEST, load="copies")
         named = copies.join(filled, how="left").withColumn("vertex", F.coalesce("vertex", "doc_id"))
 
         links = _confirmed_links(named.where("doc_id = vertex"), texts, similarity)
@@ -138,7 +139,7 @@ def _sketches(texts: DataFrame, similarity: Similarity) -> DataFrame:
             shingles, sizes = similarity.shingle_sets(chunk["text"])
             starts = bounds_of(sizes[sizes > 0])[:-1]
             columns = {"doc_id": chunk["doc_id"], "n_shingles": sizes}
-            for name, values in (("digest_1", shingles), ("digest_2", scramble(shingles))):
+            for name, values in zip(_DIGEST, (shingles, scramble(shingles))):
                 columns[name] = np.zeros(len(sizes), np.int64)
                 columns[name][sizes > 0] = np.add.reduceat(values, starts).view(np.int64)
             keys = similarity.buckets(similarity.signatures(shingles, starts)).ravel().view(np.int64)
@@ -165,7 +166,8 @@ def _confirmed_links(representatives: DataFrame, texts: DataFrame, similarity: S
         return list_array(shingles.view(np.int64), sizes)
 
     wanted = texts.toDF("vertex", "text").join(sized(candidates.rows.select("vertex"), candidates.count), "vertex")
-    sets = materialize(wanted.select("vertex", text_function(as_lists, "array<bigint>")("text").alias("set")).distinct())
+    shingled = wanted.select("vertex", text_function(as_lists, "array<bigint>")("text").alias("set"))
+    sets = materialize(shingled.distinct())
 
     blocked = materialize(_into_blocks(candidates.rows, ["neighborhood"], similarity), last=F.max("block"))
     links = _compare_blocks(blocked.rows.withColumn("probes", F.col("block") == 0), sets.rows, similarity)
@@ -178,7 +180,7 @@ def _confirmed_links(representatives: DataFrame, texts: DataFrame, similarity: S
     sizes = rest.groupBy("neighborhood", "label").count()
     largest = sizes.groupBy("neighborhood").agg(F.max(F.struct("count", "label"))["label"], F.sum("count"))
     largest = LookupTable(largest.toDF("neighborhood", "largest", "members"), ["neighborhood"], load="members")
-    rest = largest.join(rest).selectExpr("vertex", "n_shingles", "buckets", "neighborhood", "label != largest AS probes")
+    rest = largest.join(rest).selectExpr(*candidates.rows.columns, "label != largest AS probes")
     rest = materialize(_into_blocks(rest, ["neighborhood", "probes"], similarity)).rows
     return links.union(_compare_blocks(rest, sets.rows, similarity))
 
@@ -202,13 +204,13 @@ def _compare_blocks(members: DataFrame, sets: DataFrame, similarity: Similarity)
     probing = cells.rows.where("probes").selectExpr("bucket", "block AS probing_block", "ids AS probing_ids")
     meetings = HotKeys.from_sample(cells.rows, ["bucket"]).join(cells.rows, probing, ["bucket"])
     meetings = meetings.where("NOT probes OR probing_block <= block")
-    guests = meetings.selectExpr("probing_block", "block", "explode(array_union(probing_ids, ids)) AS vertex").distinct()
+    guests = meetings.selectExpr("probing_block", "block", "explode(array_union(probing_ids, ids)) AS vertex")
     threshold = Fraction(str(similarity.threshold))
 
     def link(tile: pa.Table) -> pa.Table:
         return _spanning_links(tile["vertex"].to_numpy(), tile["set"].combine_chunks(), threshold)
 
-    tiles = guests.join(sets.hint("merge"), "vertex").groupBy("probing_block", "block")
+    tiles = guests.distinct().join(sets.hint("merge"), "vertex").groupBy("probing_block", "block")
     return materialize(tiles.applyInArrow(link, "src bigint, dst bigint")).rows
 
 

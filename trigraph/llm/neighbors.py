@@ -201,7 +201,8 @@ def _ranked(matches: DataFrame, k: int) -> DataFrame:
     """Each query's best ``k`` distinct ids. Tasks prune their own matches before the shuffle."""
     nearest_first = Window.partitionBy("query_id").orderBy("score", "vec_id")
     best = matches.withColumn("rank", F.dense_rank().over(nearest_first)).where(F.col("rank") <= k)
-    once = best.groupBy("query_id", "vec_id").agg(*(F.min_by(name, "score").alias(name) for name in matches.columns[2:]))
+    of_nearest = [F.min_by(name, "score").alias(name) for name in matches.columns[2:]]
+    once = best.groupBy("query_id", "vec_id").agg(*of_nearest)
     return once.withColumn("rank", F.row_number().over(nearest_first))
 
 

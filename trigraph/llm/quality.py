@@ -221,7 +221,8 @@ def _training_sample(
 
     fields = {"draw": "bigint", "target": "int", "passages": "bigint", "features": "array<float>"}
     verdicts = labels.where("quality IN (0, 1)").groupBy("doc_id").agg(F.min("quality"), F.max("quality"))
-    verdicts = verdicts.toDF("doc_id", "low", "high").where("low = high").join(documents.select("doc_id"), "doc_id", "semi")
+    verdicts = verdicts.toDF("doc_id", "low", "high").where("low = high")
+    verdicts = verdicts.join(documents.select("doc_id"), "doc_id", "semi")
     drawn = verdicts.select("doc_id", F.xxhash64("doc_id", F.lit(seed)).alias("draw"), F.expr("int(low) AS target"))
     with scratch_scope():
         chosen = materialize(drawn.orderBy("draw").limit(max_documents))
