@@ -3,17 +3,21 @@
 from __future__ import annotations
 
 import statistics
+from unittest.mock import Mock
 
 import pytest
 
 from tests.brute_force import after_changes, valid
-from tests.helpers import Stop, clique, frame, random_changes, rows_of, table, write_files
+from tests.helpers import Stop, clique, final_plan, frame, random_changes, rows_of, table, write_files
 from trigraph import cli, filesystem
 from trigraph.functions.coloring import LinearColoring
-from trigraph.jobs import change_batches
-from trigraph.jobs.report import CountSettings, report_edge_files, report_table
+from trigraph.jobs import change_batches, color_units, report
+from trigraph.jobs.report import CountSettings, compare_settings, report_edge_files, report_table
 from trigraph.jobs.request_queue import answer_requests
 from trigraph.jobs.run_series import run_series
+from trigraph.queries import reports
+from trigraph.queries.inputs import STANDARD_RUNS
+from trigraph.sources import tables
 from trigraph.sources.store import TableStore
 
 SIX_CLIQUE = "".join(f"{u},{v}\n" for u, v in clique(range(6))) + "1,0\n5,5\n"
@@ -76,10 +80,10 @@ def test_a_table_is_counted_exported_and_ingested_from_the_command_line(spark, t
     calls, ends = str(tmp_path / "calls"), ["--src", "caller", "--dst", "callee"]
     frame(spark, clique(range(4)), "caller int, callee int").write.parquet(calls)
     cli.main(["count-table", "1", "3", "0", calls, *ends])
-    assert "triangles = 4.0\n" in capsys.readouterr().out
-    cli.main(["export", calls, str(tmp_path / "out"), *ends])
+    assert "triangles = 4.0\nmean_run_ms = " in capsys.readouterr().out
+    cli.main(["export", calls, str(tmp_path / "out/network"), *ends])
     cli.main(["ingest", str(tmp_path / "out"), str(tmp_path / "store")])
-    assert "|export-000001|6 " in capsys.readouterr().out
+    assert "|network|6 " in capsys.readouterr().out
 
 
 def test_ready_made_jobs_are_listed_and_run_by_name(spark, sample_dir, capsys):
@@ -92,13 +96,13 @@ def test_ready_made_jobs_are_listed_and_run_by_name(spark, sample_dir, capsys):
 def test_several_paths_are_one_input_and_thinning_loses_no_line(spark, tmp_path):
     root = write_files(tmp_path, {"a.txt": SIX_CLIQUE[:20], "b.txt": SIX_CLIQUE[20:40], "c.txt": SIX_CLIQUE[40:]})
     settings = CountSettings.of(2, 1, 0, coefficients=[(1, 0)])
-    report = report_edge_files(spark, settings, f"{root}/{{a,b}}.txt,{root}/c.txt").first()
-    assert (report.num_edges, report.triangles) == (17, 8)
+    row = report_edge_files(spark, settings, f"{root}/{{a,b}}.txt,{root}/c.txt").first()
+    assert (row.num_edges, row.triangles) == (17, 8)
 
 
 def test_an_empty_file_has_no_triangles(spark, tmp_path):
-    report = report_edge_files(spark, CountSettings.of(4, 5, 0), write_files(tmp_path, {"edges.txt": ""})).first()
-    assert (report.num_edges, report.triangles) == (0, 0)
+    row = report_edge_files(spark, CountSettings.of(4, 5, 0), write_files(tmp_path, {"edges.txt": ""})).first()
+    assert (row.num_edges, row.triangles) == (0, 0)
 
 
 def test_a_bad_line_fails_the_report_and_stores_nothing(spark, tmp_path):
@@ -114,14 +118,56 @@ def test_several_settings_share_one_report(spark, tangled_truth):
     edges = frame(spark, [*tangled_truth.edges, (None, 1)], "a bigint, b bigint")
     medians = [statistics.median(map(tangled_truth.estimate, setting.runs.colorings)) for setting in settings]
     size = ("links", len(tangled_truth.edges) + 1)
-    assert rows_of(report_table(edges, "links", settings, src="a", dst="b")) == [
+    assert rows_of(compare_settings(edges, "links", settings, src="a", dst="b")) == [
         (*size, 2, 4, "approx", medians[0]),
         (*size, 3, 1, "approx", medians[2]),
         (*size, 9, 3, "exact", len(tangled_truth.triangles)),
     ]
 
 
-def test_a_stopped_series_computes_only_the_missing_runs(spark, tangled, tangled_truth, stop_and_resume):
+def test_an_exact_report_makes_every_run_with_its_own_coloring(spark, monkeypatch):
+    count, settings = Mock(wraps=report.triangle_count_in_colors), CountSettings.of(17, 3, 1)
+    monkeypatch.setattr(report, "triangle_count_in_colors", count)
+    result = report_table(table(spark, "raw_edges", clique(range(20))), "twenty", settings)
+    assert result.first()[:6] == ("twenty", 190, 17, 3, "exact", 1140) and dict(result.dtypes)["triangles"] == "bigint"
+    assert [call.args[1] for call in count.call_args_list] == settings.runs.colorings
+
+
+def test_every_run_of_both_modes_has_its_own_time(spark, larger_dir, larger_truth):
+    rows = rows_of(reports.timed_modes_job(spark, larger_dir))
+    expected = [("approx", run, larger_truth.estimate(STANDARD_RUNS.colorings[run - 1])) for run in (1, 2, 3)]
+    assert [row[:3] for row in rows] == expected + [("exact", run, len(larger_truth.triangles)) for run in (1, 2, 3)]
+    assert len({row[3] for row in rows if row[3] > 0}) == 6
+    for mode in (rows[:3], rows[3:]):
+        assert {row[4] for row in mode} == {int(statistics.mean(row[3] for row in mode))}
+
+
+def test_a_budget_picks_the_fewest_colors_that_keep_units_small(spark, tmp_path, capsys):
+    path = write_files(tmp_path, {"edges.txt": SIX_CLIQUE})
+    # With four colors the largest unit has the colors of 0 and 4, of 1 and 5, and of 2.
+    counted = color_units.count_files_in_units(spark, path, LinearColoring(1, a=1, b=0), budget=8).first()
+    assert (counted.edges, counted.num_colors, counted.largest_unit, counted.triangles) == (15, 4, 8, 20)
+    cli.main(["count-units", path, "--colors", "40"])
+    printed = capsys.readouterr().out
+    assert "num_colors = 40\n" in printed and "triangles = 20\n" in printed
+    cli.main(["time", "1", "1", path])
+    assert capsys.readouterr().out.count("|  1|       20|") == 2
+
+
+def test_a_wave_reads_only_its_units_and_a_stopped_job_goes_on(tangled, tangled_truth, stop_and_resume, monkeypatch):
+    count = Mock(wraps=color_units.count_in_triple_subgraphs)
+    monkeypatch.setattr(color_units, "count_in_triple_subgraphs", count)
+    _, units = stop_and_resume(lambda store: color_units.count_in_waves(store, tangled, LinearColoring(3, 5, 1), 4), 2)
+    assert len(units) == 10 and sum(unit[-1] for unit in units) == len(tangled_truth.triangles)
+    waves = [call.args[0] for call in count.call_args_list]
+    assert [wave.select("c1", "c2", "c3").distinct().count() for wave in waves] == [4, 4, 4, 2]
+    assert "DataFilters: []" in final_plan(waves[0]) and "PartitionFilters: []" not in final_plan(waves[0])
+
+
+def test_a_stopped_series_of_any_length_computes_only_the_missing_runs(
+    spark, tangled, tangled_truth, stop_and_resume, monkeypatch
+):
+    monkeypatch.setattr(tables, "MAX_COLORINGS", 2)
     rows = [(5, 2, 3, 1, 8191), (-1, 1, 1, 0, 2), (7, 2, 3, 1, 8191), (8, 8191, 5, 5, 8191)]
     colorings = table(spark, "colorings", [*rows, (9, 0, 1, 0, 5), (3, 6, 1, 0, 5)])
     store, found = stop_and_resume(lambda store: run_series(store, tangled, colorings, per_batch=2), 1)

@@ -59,6 +59,18 @@ ODD_ROWS = {
         (-6, "4", "1", "1", "only_bad"),
     ],
     "lineitem": [(-1, 1, 1), (-1, 1, 1), (-1, -2, 1), (-1, -3, 2), (-1, -3, 1), (-1, None, 3), (-1, -4, None)],
+    "basket_items": [],
+}
+SPARK_TYPES = {
+    "BIGINT": "bigint",
+    "HUGEINT": "bigint",
+    "INTEGER": "int",
+    "DOUBLE": "double",
+    "VARCHAR": "string",
+    "BOOLEAN": "boolean",
+    "DATE": "date",
+    "TIMESTAMP": "timestamp_ntz",
+    "BIGINT[]": "array<bigint>",
 }
 
 
@@ -95,5 +107,5 @@ def test_job_matches_its_sql(spark, data_dir, database, name):
         for row in in_order(definition.fetchall())
     ]
     assert expected
-    assert result.columns == definition.columns
+    assert result.dtypes == list(zip(definition.columns, (SPARK_TYPES[str(kind)] for kind in definition.types)))
     assert in_order(result.collect()) == expected

@@ -8,9 +8,11 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from trigraph.functions.coloring import draw_linear_runs
 from trigraph.graph import Graph
+from trigraph.jobs.color_units import count_files_in_units
 from trigraph.jobs.ingest import ingest_lines
-from trigraph.jobs.report import CountSettings, report_edge_files, report_table
+from trigraph.jobs.report import MODES, CountSettings, read_edge_paths, report_edge_files, report_table, time_runs
 from trigraph.queries import changes, clustering, cohesion, counting, estimates, files, models, reports, streams
 from trigraph.session import build_session
 from trigraph.sources.edge_files import DatasetFolders, export_edge_list
@@ -32,24 +34,38 @@ def main(argv: Sequence[str] | None = None) -> None:
     """Run one command. Bad arguments are rejected before Spark starts."""
     parser = _parser()
     arguments = parser.parse_args(argv)
-    if "C" in arguments:
-        try:
-            arguments.settings = CountSettings.of(arguments.C, arguments.R, arguments.F, seed=arguments.seed)
-        except ValueError as error:
-            parser.error(str(error))
+    try:
+        if "C" in arguments:
+            flags = [arguments.F] if "F" in arguments else MODES
+            arguments.settings = [CountSettings.of(arguments.C, arguments.R, f, seed=arguments.seed) for f in flags]
+        if "colors" in arguments:
+            (arguments.coloring,) = draw_linear_runs(arguments.colors, 1, arguments.seed).colorings
+    except ValueError as error:
+        parser.error(str(error))
     arguments.command(arguments)
 
 
 def _count(arguments: argparse.Namespace) -> None:
     """Count the triangles in edge text files."""
-    _print_report(report_edge_files(build_session(), arguments.settings, arguments.path, arguments.output))
+    _print_report(report_edge_files(build_session(), *arguments.settings, arguments.path, arguments.output))
 
 
 def _count_table(arguments: argparse.Namespace) -> None:
     """Count the triangles in a Parquet table with two integer columns."""
     table = build_session().read.parquet(arguments.path)
     ends = arguments.src, arguments.dst
-    _print_report(report_table(table, arguments.path, [arguments.settings], *ends, output=arguments.output))
+    _print_report(report_table(table, arguments.path, *arguments.settings, *ends, output=arguments.output))
+
+
+def _count_units(arguments: argparse.Namespace) -> None:
+    """Count edge text files exactly, in color-triple units of bounded size."""
+    _print_report(count_files_in_units(build_session(), arguments.path, arguments.coloring, arguments.budget))
+
+
+def _time(arguments: argparse.Namespace) -> None:
+    """Run both modes on edge text files and time every run."""
+    runs = time_runs(read_edge_paths(build_session(), arguments.path), arguments.settings)
+    runs.show(sum(len(setting.runs) for setting in arguments.settings))
 
 
 def _ingest(arguments: argparse.Namespace) -> None:
@@ -61,7 +77,7 @@ def _ingest(arguments: argparse.Namespace) -> None:
 def _export(arguments: argparse.Namespace) -> None:
     """Publish a Parquet table as clean edge text files."""
     graph = Graph.from_edges(build_session().read.parquet(arguments.path), arguments.src, arguments.dst)
-    print(export_edge_list(graph, arguments.target))
+    export_edge_list(graph, arguments.target)
 
 
 def _run(arguments: argparse.Namespace) -> None:
@@ -92,15 +108,21 @@ def _parser() -> argparse.ArgumentParser:
 
     count, count_table = command("count", _count), command("count-table", _count_table)
     ingest, export, run = command("ingest", _ingest), command("export", _export), command("run", _run)
+    units, timer = command("count-units", _count_units), command("time", _time)
     command("list", _list)
 
-    for counter in (count, count_table):
+    for counter in (count, count_table, timer):
         counter.add_argument("C", help="number of colors, 1 to 8191")
         counter.add_argument("R", help="number of repetitions")
+    for counter in (count, count_table):
         counter.add_argument("F", help="0 for the median estimate, 1 for the exact count")
+    for counter in (count, count_table, timer, units):
         counter.add_argument("--seed", type=int, help="makes the drawn colorings repeatable")
+    size = units.add_mutually_exclusive_group()
+    size.add_argument("--budget", type=int, help="the most edges in a unit; picks the number of colors")
+    size.add_argument("--colors", type=int, default=1, help="the number of colors")
     run.add_argument("job", choices=ready_made_jobs(), metavar="job", help="a name from the list command")
-    for reader in (count, count_table, ingest, export, run):
+    for reader in (count, count_table, units, timer, ingest, export, run):
         reader.add_argument("path", help="the input, on any file system that Spark can read")
     for table_reader in (count_table, export):
         table_reader.add_argument("--src", default="src", help="first endpoint column")
@@ -108,5 +130,5 @@ def _parser() -> argparse.ArgumentParser:
     for writer in (count, count_table, run):
         writer.add_argument("--output", help="a new folder to store the result in, as Parquet")
     ingest.add_argument("store", help="folder of the edge, quarantine and account tables")
-    export.add_argument("target", help="folder to publish under")
+    export.add_argument("target", help="folder to publish as")
     return parser

@@ -32,16 +32,17 @@ class Coloring:
 
     num_colors: int
 
-    def color(self, vertex: str) -> Column:
-        """The color, from 0 to ``num_colors - 1``, of the id in the column ``vertex``."""
-        return F.expr(self._formula(vertex))
+    def color(self, vertex: str, num_colors: str | None = None) -> Column:
+        """The color, from 0, of the id in the column ``vertex``. A column may override ``num_colors``."""
+        return F.expr(self._formula(vertex, num_colors))
 
     def same_color(self, first: str, second: str) -> Column:
         """Whether the ids in two columns share a color."""
         return F.expr(f"{self._formula(first)} = {self._formula(second)}")
 
-    def _formula(self, vertex: str) -> str:
-        return self.FORMULA.format(x=vertex, **{name: f"{value}L" for name, value in asdict(self).items()})
+    def _formula(self, vertex: str, num_colors: str | None = None) -> str:
+        terms = {name: f"{value}L" for name, value in asdict(self).items()}
+        return self.FORMULA.format(x=vertex, **terms | ({"num_colors": num_colors} if num_colors else {}))
 
 
 @dataclass(frozen=True)

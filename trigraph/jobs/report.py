@@ -1,25 +1,27 @@
 """The counting job: from edges to a report with the exact count or the median estimate.
 
 A report has one row per dataset: ``dataset``, ``num_edges`` (all input rows, repeats and loops
-included), ``num_colors``, ``repetitions``, ``mode`` and ``triangles``.
+included), ``num_colors``, ``repetitions``, ``mode`` and ``triangles``. A timed report adds
+``mean_run_ms``: the measured time of its runs over their number, without the loading of the input.
 """
 
 from __future__ import annotations
 
 import re
 import time
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from trigraph.functions.coloring import ONE_COLOR, Coloring, LinearColoring, Runs, draw_linear_runs
-from trigraph.functions.literals import single_row, struct_array
+from trigraph.functions.coloring import ONE_COLOR, LinearColoring, Runs, draw_linear_runs
+from trigraph.functions.literals import parameter_rows, single_row, struct_array
 from trigraph.graph import Graph
-from trigraph.operators.baskets import basket_estimates, basket_link_count
-from trigraph.operators.estimates import run_estimates, thinned
+from trigraph.operators.baskets import BasketGraph, basket_link_count
+from trigraph.operators.estimates import approx_triangle_count, median_estimate, run_estimates, thinned
+from trigraph.operators.triangles import triangle_count_in_colors
 from trigraph.plans.aggregates import add_up
 from trigraph.plans.scratch import materialize
 from trigraph.sources.edge_files import DatasetFolders, clean_datasets, parse_lines, read_edge_list
@@ -29,6 +31,8 @@ APPROX, EXACT = "approx", "exact"
 # The mode that each value of the job's flag F selects.
 MODES = {0: APPROX, 1: EXACT}
 _COMMA_OUTSIDE_BRACES = re.compile(r",(?![^{]*})")
+# The exact median of whole numbers of any size. There is one value per run.
+_MEDIAN = "CAST((values[(size(values) - 1) DIV 2] + values[size(values) DIV 2]) / 2 AS decimal(38, 1))"
 
 
 @dataclass(frozen=True)
@@ -69,37 +73,41 @@ class CountSettings:
         """The columns that describe these settings in a report."""
         return {"num_colors": self.runs.colorings[0].num_colors, "repetitions": len(self.runs), "mode": self.mode}
 
-    @property
-    def evaluated(self) -> Sequence[Coloring]:
-        """The runs that are really made. The exact count is the same in all, so it is made once."""
-        return self.runs.colorings if self.mode == APPROX else [ONE_COLOR]
-
 
 def report_edge_files(spark: SparkSession, settings: CountSettings, path: str, output: str | None = None) -> DataFrame:
-    """Report on edge files, with timing. A bad line fails the job.
+    """A timed report on edge files. A bad line fails the job.
 
     ``path`` is a file, a folder or a glob pattern, or several of them separated by commas.
     """
-    started, lines = time.perf_counter(), Observation()
-    edges = read_edge_list(spark, *_COMMA_OUTSIDE_BRACES.split(path)).observe(lines, F.expr("count(1) AS count"))
-    # The text is parsed, checked and counted in one scan, and only edges that a run needs are kept.
-    needed = materialize(thinned(Graph.from_edges(edges), Runs(settings.evaluated)).pairs).rows
-    size = single_row(spark).selectExpr(f"{lines.get['count']}L AS num_edges")
-    report = _build_report(partial(run_estimates, Graph(needed, repeats=True)), size, [settings])
-    return _finish(_timed(_named(report, path), settings, started), output)
+    return report_table(read_edge_paths(spark, path), path, settings, output=output)
+
+
+def report_table(
+    table: DataFrame,
+    dataset: str,
+    settings: CountSettings,
+    src: str = "src",
+    dst: str = "dst",
+    output: str | None = None,
+) -> DataFrame:
+    """A timed report on any table with two integer columns."""
+    rows = Observation()
+    graph = Graph.from_edges(table.select(src, dst).observe(rows, F.expr("count(1) AS count")), src, dst)
+    # The input is read and counted in one scan, and only edges that a run needs are kept.
+    needed = materialize((thinned(graph, settings.runs) if settings.mode == APPROX else graph).pairs).rows
+    size = single_row(table.sparkSession).selectExpr(f"{rows.get['count']}L AS num_edges")
+    return _finish(_named(_timed_report(Graph(needed, repeats=True), size, settings), dataset), output)
 
 
 def report_datasets(folders: DatasetFolders, settings: CountSettings, output: str | None = None) -> DataFrame:
-    """Report on all datasets at once, with timing. One with a bad line fails alone and has no row."""
-    started = time.perf_counter()
+    """A timed report on all datasets at once. One with a bad line fails alone and has no row."""
     parsed = materialize(parse_lines(folders.lines()).select("dataset", "src", "dst")).rows
     accepted = clean_datasets(parsed)
     graphs = Graph.from_edges(accepted.join(parsed, how="left_semi"), by=["dataset"])
-    report = _build_report(partial(run_estimates, graphs, groups=accepted.rows), accepted.rows, [settings])
-    return _finish(_timed(report, settings, started), output)
+    return _finish(_timed_report(graphs, accepted.rows, settings), output)
 
 
-def report_table(
+def compare_settings(
     table: DataFrame,
     dataset: str,
     settings: Sequence[CountSettings],
@@ -107,50 +115,99 @@ def report_table(
     dst: str = "dst",
     output: str | None = None,
 ) -> DataFrame:
-    """Report on any table with two integer columns, one row for each of ``settings``."""
+    """What each of ``settings`` gives on a table with two integer columns, untimed and from one search."""
     estimate = partial(run_estimates, Graph.from_edges(table, src, dst))
-    report = _build_report(estimate, table.agg(F.expr("count(1) AS num_edges")), settings)
-    return _finish(_named(report, dataset), output)
+    report = _shared_report(estimate, table.agg(F.expr("count(1) AS num_edges")), settings)
+    return _finish(_named(report, dataset).withColumn("triangles", F.col("triangles").cast("double")), output)
 
 
 def report_baskets(entries: DataFrame, dataset: str, settings: Sequence[CountSettings]) -> DataFrame:
-    """Report on the graph of items bought together, from rows ``basket, line, item``."""
-    report = _build_report(partial(basket_estimates, entries), basket_link_count(entries), settings)
-    return _named(report, dataset)
+    """What each of ``settings`` gives on the graph of items bought together, from ``basket, line, item``.
+
+    The report also counts the ``simple_edges``, and its ``triangles`` is an exact decimal at any size.
+    """
+    graph = BasketGraph.of(entries)
+    sizes = add_up(basket_link_count(entries), graph.edge_count())
+    return _named(_shared_report(graph.estimates, sizes, settings), dataset)
+
+
+def time_runs(edges: DataFrame, settings: Sequence[CountSettings], src: str = "src", dst: str = "dst") -> DataFrame:
+    """Load a graph once, then make every run of each of ``settings`` in full, one after another.
+
+    Returns each ``mode`` and ``run`` with its ``triangles``, its own ``elapsed_ms`` by the wall
+    clock, and the ``mean_ms`` of its setting in whole milliseconds.
+    """
+    graph, records = Graph.from_edges(edges, src, dst).stored(), []
+    for setting in settings:
+        results = [(counted.first().triangles, elapsed) for counted, elapsed in _separate_runs(graph, setting)]
+        mean = int(sum(elapsed for _, elapsed in results) / len(results))
+        records += [
+            {"mode": setting.mode, "run": run, "triangles": count, "elapsed_ms": elapsed, "mean_ms": mean}
+            for run, (count, elapsed) in enumerate(results, 1)
+        ]
+    fields = "mode string, run int, triangles bigint, elapsed_ms double, mean_ms bigint"
+    return parameter_rows(graph.spark, struct_array(records, fields))
+
+
+def read_edge_paths(spark: SparkSession, path: str) -> DataFrame:
+    """Read files, folders or glob patterns that are separated by commas, strictly, as ``src, dst``."""
+    return read_edge_list(spark, *_COMMA_OUTSIDE_BRACES.split(path))
 
 
-def _build_report(
+def _timed_report(graph: Graph, sizes: DataFrame, settings: CountSettings) -> DataFrame:
+    """Make all runs on each graph that has its ``num_edges`` in ``sizes``.
+
+    Estimates run side by side and report their median. Exact runs follow each other and report the last.
+    """
+    if settings.mode == APPROX:
+        estimates, elapsed = _measured(partial(run_estimates, graph, settings.runs, groups=sizes))
+        counts = median_estimate(estimates, graph.by).selectExpr(*graph.by, "estimate AS triangles")
+    else:
+        results = list(_separate_runs(graph, settings))
+        counts, elapsed = results[-1][0], sum(milliseconds for _, milliseconds in results)
+    heading = [F.lit(value).alias(name) for name, value in settings.heading.items()]
+    mean = F.expr(f"{int(elapsed / len(settings.runs))}L AS mean_run_ms")
+    return add_up(sizes, counts, by=graph.by).select(*graph.by, "num_edges", *heading, "triangles", mean)
+
+
+def _separate_runs(graph: Graph, settings: CountSettings) -> Iterator[tuple[DataFrame, float]]:
+    """Each run's stored ``triangles`` and its time in milliseconds."""
+    count = approx_triangle_count if settings.mode == APPROX else triangle_count_in_colors
+    for coloring in settings.runs.colorings:
+        counted, elapsed = _measured(partial(count, graph, coloring))
+        yield counted.withColumnRenamed("estimate", "triangles"), elapsed
+
+
+def _measured(compute: Callable[[], DataFrame]) -> tuple[DataFrame, float]:
+    started = time.perf_counter()
+    stored = materialize(compute()).rows
+    return stored, (time.perf_counter() - started) * 1000
+
+
+def _shared_report(
     estimate: Callable[[Runs], DataFrame], sizes: DataFrame, settings: Sequence[CountSettings]
 ) -> DataFrame:
-    """Report, for each of ``settings``, on each graph that has its ``num_edges`` in ``sizes``.
+    """One row for each of ``settings``, with the one row of ``sizes``.
 
-    The runs of all settings go to ``estimate`` as one series, so they share one triangle search.
+    All runs go to ``estimate`` as one series. Exact runs all agree, so one single-color run stands for them.
     """
-    by = sizes.drop("num_edges").columns
-    owned = [(index, coloring) for index, setting in enumerate(settings) for coloring in setting.evaluated]
-    owner = F.element_at(struct_array([{"setting": index} for index, _ in owned], "setting int"), F.col("run"))
-    # An exact count is its setting's only run. Without a median beside it, it stays an integer.
-    combined = F.max("estimate") if all(setting.mode == EXACT for setting in settings) else F.median("estimate")
-    estimates = estimate(Runs([coloring for _, coloring in owned]))
-    counts = estimates.groupBy(*by, owner["setting"].alias("setting")).agg(combined.alias("triangles"))
+    series = [setting.runs.colorings if setting.mode == APPROX else [ONE_COLOR] for setting in settings]
+    owners = [{"setting": index} for index, colorings in enumerate(series) for _ in colorings]
+    owner = F.element_at(struct_array(owners, "setting int"), F.col("run"))["setting"].alias("setting")
+    estimates = estimate(Runs([coloring for colorings in series for coloring in colorings]))
+    ordered = F.sort_array(F.collect_list(F.col("estimate").cast("decimal(38, 0)")))
+    values = estimates.groupBy(owner).agg(ordered.alias("values"))
 
     headings = struct_array([setting.heading for setting in settings], "num_colors int, repetitions int, mode string")
     sized = sizes.withColumn("setting", F.expr(f"explode(sequence(0, {len(settings) - 1}))"))
-    totals = add_up(sized, counts, by=[*by, "setting"]).withColumn("heading", headings[F.col("setting")])
-    return totals.select(*by, "num_edges", "heading.*", "triangles")
+    totals = add_up(sized, values.selectExpr("setting", f"{_MEDIAN} AS triangles"), by=["setting"])
+    return totals.withColumn("heading", headings[F.col("setting")]).select(*sizes.columns, "heading.*", "triangles")
 
 
 def _named(report: DataFrame, dataset: str) -> DataFrame:
     return report.select(F.lit(dataset).alias("dataset"), "*")
 
 
-def _timed(report: DataFrame, settings: CountSettings, started: float) -> DataFrame:
-    """Evaluate a report and add ``mean_run_ms``: the time since ``started``, per run that was made."""
-    evaluated = materialize(report).rows
-    elapsed_ms = (time.perf_counter() - started) * 1000
-    return evaluated.selectExpr("*", f"{int(elapsed_ms / len(settings.evaluated))}L AS mean_run_ms")
-
-
 def _finish(report: DataFrame, output: str | None) -> DataFrame:
     return report if output is None else write_table(report, output)
 

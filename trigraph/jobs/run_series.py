@@ -18,13 +18,16 @@ RUNS = Table("runs", "coloring_id bigint, num_colors int, triangles bigint")
 def run_series(store: TableStore, graph: Graph, colorings: DataFrame, per_batch: int = 64) -> DataFrame:
     """Store the estimate of every usable coloring that has none yet, and return all of them.
 
-    Runs are finished ``per_batch`` at a time, so a stop loses one batch at most.
+    The table is paged through ``per_batch`` runs at a time, so it may have any length and a stop
+    loses one batch at most.
     """
     graph.require_single()
-    missing = list(usable_colorings(colorings.join(store.read(RUNS), "coloring_id", "left_anti")).items())
-    for start in range(0, len(missing), per_batch):
-        store.run_once(f"runs_{len(store.batches)}", _estimate, graph, dict(missing[start : start + per_batch]))
-    return store.read(RUNS)
+    while True:
+        missing = usable_colorings(colorings.join(store.read(RUNS), "coloring_id", "left_anti"), first=per_batch)
+        if missing:
+            store.run_once(f"runs_{len(store.batches)}", _estimate, graph, missing)
+        if len(missing) < per_batch:
+            return store.read(RUNS)
 
 
 def _estimate(batch: Batch, graph: Graph, colorings: dict[int, LinearColoring]) -> None:

@@ -42,24 +42,26 @@ def replicate_edges(graph: Graph, coloring: Coloring) -> DataFrame:
     """Copy each edge to the ``num_colors`` triples ``c1 <= c2 <= c3`` that contain its two colors.
 
     The rows of one triple form a subgraph that holds all triangles of that triple, so the
-    subgraphs can be stored or processed independently of each other.
+    subgraphs can be stored or processed independently of each other. If ``graph.by`` includes a
+    column ``num_colors``, each graph gets that many colors instead of the coloring's.
     """
-    third = F.explode(F.sequence(F.lit(0), F.lit(coloring.num_colors - 1)))
-    copies = color_edges(graph, coloring).withColumn("third", third)
+    count = "num_colors" if "num_colors" in graph.by else str(coloring.num_colors)
+    ends = {f"color_{end}": coloring.color(end, count) for end in "uv"}
+    copies = graph.edges.withColumns(ends).withColumn("third", F.expr(f"explode(sequence(0, {count} - 1))"))
     return copies.select(*graph.by, *sorted_triple(("color_u", "color_v", "third"), TRIPLE), "u", "v")
 
 
-def count_in_triple_subgraphs(copies: DataFrame, coloring: Coloring) -> DataFrame:
+def count_in_triple_subgraphs(copies: DataFrame, coloring: Coloring, by: Sequence[str] = ()) -> DataFrame:
     """Count the ``edges`` and the own ``triangles`` of some or all subgraphs from :func:`replicate_edges`.
 
     A subgraph's own triangles are those with exactly its colors; the others belong to another
     subgraph. No subgraph needs any other, so a graph that is too large for one job can be counted a
     few triples at a time, and the results added up.
     """
-    found = triangles(Graph(copies, by=TRIPLE))
-    colors = F.array(*sorted_triple([coloring.color(corner) for corner in CORNERS], TRIPLE))
-    own = found.where(colors == F.array(*TRIPLE))
-    return add_up(copies.selectExpr(*TRIPLE, "1 AS edges"), own.selectExpr(*TRIPLE, "1 AS triangles"), by=TRIPLE)
+    unit, count = (*by, *TRIPLE), "num_colors" if "num_colors" in by else None
+    colors = F.array(*sorted_triple([coloring.color(corner, count) for corner in CORNERS], TRIPLE))
+    own = triangles(Graph(copies, unit)).where(colors == F.array(*TRIPLE))
+    return add_up(copies.selectExpr(*unit, "1 AS edges"), own.selectExpr(*unit, "1 AS triangles"), by=unit)
 
 
 def triangles_by_color(graph: Graph, coloring: Coloring) -> DataFrame:
@@ -113,11 +115,11 @@ def exact_triangle_count(graph: Graph, runs: Runs) -> DataFrame:
 def color_group_sizes(graph: Graph, runs: Runs) -> DataFrame:
     """Size the single-color and color-triple subgraphs of each ``run`` without building them.
 
-    Edges are counted per pair of colors, and only those counts are copied to the triples.
+    Edges are counted per pair of colors, and only those counts are copied to the triples. Of
+    several graphs in one table, only those with edges get rows.
     """
-    graph.require_single()
-    run = ["run", "num_colors"]
-    colored = graph.edges.select("u", "v", F.inline(runs.parameters))
+    run = [*graph.by, "run", "num_colors"]
+    colored = graph.edges.select(*graph.by, "u", "v", F.inline(runs.parameters))
     per_pair = colored.groupBy(*run, runs.color("u").alias("color_u"), runs.color("v").alias("color_v")).count()
     copies = per_pair.withColumn("third", F.expr("explode(sequence(0, num_colors - 1))"))
     groups = copies.groupBy(*run, *sorted_triple(("color_u", "color_v", "third"), TRIPLE)).agg(
@@ -130,7 +132,7 @@ def color_group_sizes(graph: Graph, runs: Runs) -> DataFrame:
         F.expr("count(1) AS triple_groups"),
         F.expr("max(edges) AS largest_triple_group"),
     )
-    return add_up(parameter_rows(graph.spark, runs.parameters).select(*run), sizes, by=run)
+    return sizes if graph.by else add_up(parameter_rows(graph.spark, runs.parameters).select(*run), sizes, by=run)
 
 
 def _monochrome(graph: Graph, coloring: Coloring) -> Graph:

@@ -7,11 +7,11 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 
 from trigraph.functions.coloring import Runs
-from trigraph.operators import color_groups, structure
+from trigraph.jobs.color_units import count_in_waves
+from trigraph.operators import cliques, color_groups, structure
 from trigraph.operators import triangles as search
-from trigraph.plans.scratch import scratch_path
-from trigraph.queries.inputs import SOCIAL_GRAPH_CTES, STANDARD_COLORING, color_sql, social_graph
-from trigraph.sources.tables import read_table, write_table
+from trigraph.queries.inputs import SOCIAL_GRAPH_CTES, STANDARD_COLORING, color_sql, fresh_store, social_graph
+from trigraph.sources.tables import read_table
 
 _TRIPLES_CTE = f"""
 triples AS (SELECT list_sort([{color_sql("u")}, {color_sql("v")}, {color_sql("w")}]) AS k FROM tri)"""
@@ -53,8 +53,8 @@ SELECT vertex, count(*) AS degree, list(neighbor ORDER BY neighbor) AS neighbors
 
 
 def adjacency_slices(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The same neighbor lists in rows of bounded length, for graphs whose hubs outgrow a row."""
-    return structure.adjacency_slices(social_graph(spark, data_dir))
+    """The same neighbor lists in rows of at most 10,000 ids, for graphs whose hubs outgrow a row."""
+    return structure.adjacency_slices(social_graph(spark, data_dir), max_length=10_000)
 
 
 def vertex_colors(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -94,9 +94,8 @@ FROM (SELECT *, list_sort([color_u, color_v, z::INTEGER]) AS k FROM ({COLOR_EDGE
 
 
 def triple_subgraph_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the color-triple subgraphs and count each one on its own; their sum is the exact count."""
-    copies = write_table(replicate_edges(spark, data_dir), scratch_path(spark, "subgraphs"))
-    return color_groups.count_in_triple_subgraphs(copies, STANDARD_COLORING)
+    """Store the color-triple subgraphs and count them in resumable waves; their sum is the exact count."""
+    return count_in_waves(fresh_store(spark), social_graph(spark, data_dir), STANDARD_COLORING)
 
 
 TRIPLE_SUBGRAPH_COUNTS_SQL = f"""
@@ -192,7 +191,7 @@ FROM settings s"""
 
 def four_clique_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the groups of four mutually linked vertices, and the triangles that lie in one."""
-    return search.four_clique_count(social_graph(spark, data_dir))
+    return cliques.four_clique_count(social_graph(spark, data_dir))
 
 
 FOUR_CLIQUE_COUNT_SQL = f"""

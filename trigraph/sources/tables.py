@@ -18,6 +18,7 @@ SCHEMAS = {
     "colorings": "coloring_id bigint, num_colors int, a bigint, b bigint, p bigint",
     "job_requests": "request_id bigint, colors_arg string, runs_arg string, flag_arg string, dataset string",
     "lineitem": "l_orderkey bigint, l_partkey bigint, l_linenumber int",
+    "basket_items": "line_id bigint, order_id bigint, item_id bigint",
 }
 
 # Colorings are job parameters and become constants of a plan, so their number is checked.
@@ -35,12 +36,12 @@ def write_table(rows: DataFrame, path: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def usable_colorings(colorings: DataFrame) -> dict[int, LinearColoring]:
-    """The rows with ``1 <= num_colors <= p`` by ascending ``coloring_id``. Others are skipped."""
-    rows = colorings.where("num_colors BETWEEN 1 AND p").limit(MAX_COLORINGS + 1).collect()
+def usable_colorings(colorings: DataFrame, first: int | None = None) -> dict[int, LinearColoring]:
+    """All, or the ``first`` few, rows with ``1 <= num_colors <= p``, by ascending ``coloring_id``."""
+    usable = colorings.where("num_colors BETWEEN 1 AND p").orderBy("coloring_id")
+    rows = usable.limit(first or MAX_COLORINGS + 1).collect()
     if len(rows) > MAX_COLORINGS:
-        raise ValueError(f"more than {MAX_COLORINGS} colorings; run them as several series")
-    rows.sort(key=lambda row: row.coloring_id)
+        raise ValueError(f"one plan can't hold over {MAX_COLORINGS} colorings; use run_series, which takes any number")
     return {row.coloring_id: LinearColoring(row.num_colors, row.a, row.b, row.p) for row in rows}
 
 
