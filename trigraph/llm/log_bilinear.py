@@ -10,14 +10,15 @@ scoring computes that sum exactly.
 from __future__ import annotations
 
 import math
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 
-from trigraph.llm._arrays import sigmoid
+from trigraph.llm._arrays import run_starts, sigmoid
 
 _NOISE_SYMBOLS = 32
 _BATCH = 512
+_HISTORIES_AT_ONCE = 128
 _LEARNING_RATE = 0.1
 # Lifts are cut off here, so that their exponentials fit single precision.
 _MAX_LIFT = 60.0
@@ -35,6 +36,8 @@ class LogBilinear:
     @classmethod
     def untrained(cls, prior: np.ndarray, context: int, dimensions: int, seed: int) -> LogBilinear:
         """A model that predicts ``prior`` whatever precedes."""
+        if dimensions % 2 or len(prior) ** context >= 2**63:
+            raise ValueError("expected an even number of dimensions, and histories that can be numbered in 63 bits")
         size = (2 * len(prior) + context * dimensions) * dimensions
         model = cls(prior, context, dimensions, np.zeros(size, np.float32))
         inputs, _, positions = model.parts()
@@ -45,19 +48,29 @@ class LogBilinear:
 
     def parts(self) -> list[np.ndarray]:
         """Views of the input embeddings, the output embeddings and the stacked position matrices."""
-        return np.split(self.weights.reshape(-1, self.dimensions), [len(self.prior), 2 * len(self.prior)])
+        rows, count = self.weights.reshape(-1, self.dimensions), len(self.prior)
+        return [rows[:count], rows[count : 2 * count], rows[2 * count :]]
 
     def log_gains(self, histories: np.ndarray, symbols: np.ndarray) -> np.ndarray:
         """The natural log of each symbol's normalized probability after its history, over its prior."""
         inputs, outputs, positions = self.parts()
         columns, prior, gains = outputs.T.copy(), self.prior.astype(np.float32), np.empty(len(symbols))
-        for first in range(0, len(symbols), _BATCH // 2):
-            rows = slice(first, first + _BATCH // 2)
-            lifts = inputs.take(histories[rows], axis=0).reshape(-1, len(positions)) @ positions @ columns
+        # The examples are grouped by history, so that each distinct one is normalized once.
+        codes = np.zeros(len(symbols), np.int64)
+        for column in histories.T:
+            codes = codes * len(prior) + column
+        order = np.argsort(codes)
+        is_new = run_starts(codes[order])
+        bounds, distinct = np.append(np.flatnonzero(is_new), len(order)), histories.take(order[is_new], axis=0)
+        rows, wanted = (np.cumsum(is_new) - 1) % _HISTORIES_AT_ONCE, symbols[order]
+        for first in range(0, len(distinct), _HISTORIES_AT_ONCE):
+            seen = inputs.take(distinct[first : first + _HISTORIES_AT_ONCE], axis=0)
+            lifts = seen.reshape(len(seen), -1) @ positions @ columns
             if lifts.max() > _MAX_LIFT:
                 np.minimum(lifts, _MAX_LIFT, out=lifts)
-            gains[rows] = lifts[np.arange(len(lifts)), symbols[rows]]
-            gains[rows] -= np.log(np.exp(lifts, out=lifts) @ prior)
+            part = slice(bounds[first], bounds[first + len(seen)])
+            own = lifts[rows[part], wanted[part]]
+            gains[order[part]] = own - np.log(np.exp(lifts, out=lifts) @ prior)[rows[part]]
         return gains
 
 
@@ -65,22 +78,24 @@ class Trainer:
     """Adagrad steps on a private copy of a model."""
 
     def __init__(self, model: LogBilinear, squares: np.ndarray, random: np.random.Generator):
-        self.model = LogBilinear(model.prior, model.context, model.dimensions, model.weights.copy())
+        self.model = replace(model, weights=model.weights.copy())
         self.squares = squares.copy()
         self._random = random
-        self._cells = np.arange(len(model.weights)).reshape(-1, model.dimensions)
+        self._cells = np.arange(len(model.weights) // 2).reshape(-1, model.dimensions // 2)
         self._cumulative_prior = np.cumsum(model.prior)[:-1]
 
     def learn(self, histories: np.ndarray, symbols: np.ndarray) -> None:
         """Take one pass over the examples, in random order."""
-        order = self._random.permutation(len(symbols))
-        for first in range(0, len(order), _BATCH):
-            rows = order[first : first + _BATCH]
-            # Evenly spaced draws follow the prior like independent ones, with less variance.
-            draws = (np.arange(_NOISE_SYMBOLS) + self._random.random(_NOISE_SYMBOLS)) / _NOISE_SYMBOLS
-            step = self.gradient(histories[rows], symbols[rows], np.searchsorted(self._cumulative_prior, draws))
-            self.squares += np.square(step)
-            self.model.weights[:] += _LEARNING_RATE * step / np.sqrt(self.squares)
+        order, starts = self._random.permutation(len(symbols)), range(0, len(symbols), _BATCH)
+        histories, symbols = histories.take(order, axis=0).astype(np.intp), symbols.take(order).astype(np.intp)
+        # Evenly spaced draws follow the prior like independent ones, with less variance.
+        draws = (np.arange(_NOISE_SYMBOLS) + self._random.random((len(starts), _NOISE_SYMBOLS))) / _NOISE_SYMBOLS
+        weights, scratch = self.model.weights, np.empty_like(self.squares)
+        for first, noise in zip(starts, np.searchsorted(self._cumulative_prior, draws)):
+            step = self.gradient(histories[first : first + _BATCH], symbols[first : first + _BATCH], noise)
+            self.squares += np.square(step, out=scratch)
+            step *= _LEARNING_RATE
+            weights += np.divide(step, np.sqrt(self.squares, out=scratch), out=step)
 
     def gradient(self, histories: np.ndarray, symbols: np.ndarray, noise: np.ndarray) -> np.ndarray:
         """The gradient of the log-likelihood of telling ``symbols`` from ``noise``, which the batch shares."""
@@ -93,11 +108,15 @@ class Trainer:
         push = sigmoid(predicted @ fake.T - odds)
         d_predicted = pull * real - push @ fake
 
-        width, count = self.model.dimensions, len(inputs)
-        rows = np.concatenate([histories.ravel(), count + symbols, count + noise])
-        updates = [d_predicted @ positions.T, pull * predicted, -push.T @ predicted]
-        # Both types are spelled out: with the copy of a type that unpickling makes, add.at is 50 times slower.
-        gradient = np.zeros(len(self.model.weights), np.float32)
-        np.add.at(gradient, self._cells.take(rows, axis=0).ravel(), np.concatenate(updates, None).view(np.float32))
-        gradient[2 * count * width :] = (seen.T @ d_predicted).ravel()
+        gradient = np.zeros_like(self.model.weights)
+        d_inputs, d_outputs, d_positions = replace(self.model, weights=gradient).parts()
+        self._add_rows(d_inputs, histories, d_predicted @ positions.T)
+        self._add_rows(d_outputs, symbols, pull * predicted)
+        self._add_rows(d_outputs, noise, -(push.T @ predicted))
+        np.matmul(seen.T, d_predicted, out=d_positions)
         return gradient
+
+    def _add_rows(self, table: np.ndarray, rows: np.ndarray, values: np.ndarray) -> None:
+        """``table[rows] += values`` with repeated rows. Flat, and two numbers at a time, it is far quicker."""
+        cells = self._cells.take(rows, axis=0).ravel()
+        np.add.at(table.ravel().view(np.complex64), cells, values.ravel().view(np.complex64))
