@@ -23,6 +23,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from trigraph.functions.measures import degree_range
 from trigraph.llm._arrays import bounds_of, hash_strings, list_array, owners_of, ranges
 from trigraph.llm._texts import Words, text_chunks
 from trigraph.llm.log_bilinear import LogBilinear, Trainer
@@ -200,9 +201,9 @@ def _token_counts(texts: DataFrame) -> DataFrame:
 
 
 def _most_frequent(counts: LookupTable, size: int) -> pa.Table:
-    """The ``size`` most frequent tokens in order. The count that it takes is read off a histogram."""
+    """The ``size`` most frequent tokens in order. The count that it takes is read off a histogram of octaves."""
     least, found = 0, 0
-    for least, tokens in sorted(counts.rows.groupBy("count").count().collect(), reverse=True):
+    for least, tokens in sorted(counts.rows.groupBy(degree_range("count")).count().collect(), reverse=True):
         if (found := found + tokens) >= size:
             break
     return counts.rows.where(F.col("count") >= least).orderBy(F.desc("count"), "token").limit(size).toArrow()
