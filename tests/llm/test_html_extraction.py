@@ -52,6 +52,26 @@ def test_the_template_alone_tells_the_article_from_the_rest(spark, request, limi
     ]
 
 
+@pytest.mark.parametrize(
+    "layout",
+    [
+        "<div>{other}</div><div>{headline}{lead}{body}</div><div>{other}</div>",
+        "<table><tr><td>{other}<td>{headline}{lead}{body}<tr><td>{other}</table>",
+        "<div class=a>{headline}<div class=b>{lead}</div><div class=c>{body}</div></div><div class=d>{other}</div>",
+        "<div class=a>{headline}{lead}{body}</div><div class=b>" + "<div><p>{other}</p></div>" * 9 + "</div>",
+        "<div class='page has-sidebar'><article><div class=post-header>{headline}<p>By me</div>{lead}{body}</article>",
+    ],
+)
+def test_articles_are_found_in_other_layouts(spark, layout):
+    articles = [[prose(f"{number}/{words}", words) for words in (5, 20, 80)] for number in range(6)]
+    sources = [
+        layout.format(headline=f"<h1>{title}</h1>", lead=f"<p>{lead}</p>", body=f"<p>{body}</p>", other=prose(lead, 25))
+        for title, lead, body in articles
+    ]
+    pages = page_table(spark, [("http://a.test/", source) for source in sources])
+    assert texts_of(pages) == list(map("\n".join, articles))
+
+
 def test_a_class_that_changes_its_order_is_no_template(spark):
     parts = ["<h2>One</h2>", "<h3>Two</h3>"]
     sources = [f"<p>{prose(n, 9)}</p>" + "".join(parts[:: 1 if n % 2 else -1]) * (n < 10) for n in range(16)]
@@ -77,7 +97,7 @@ def test_single_and_odd_pages(spark):
         "<header><h1>Site</h1></header><main><article><header><h1>Title</h1></header><p>Body <a href=/>link</a>"
         "<span class='ad'>buy <span>now</span></span><p hidden>no<ul><li>one<li>two</ul><form>Mail</form></article>"
         f"<section id=userComments><article><p>{prose(1, 99)}</article></section></main>": "Title\nBody link\none\ntwo",
-        f"<div class=with-sidebar><div><a>Home</a> <a>Shop</a></div><h1>T</h1><div>{prose(2, 30)}</div></div>"
+        f"<div class=sidebar-layout><div><a>Home</a> <a>Shop</a></div><h1>T</h1><div>{prose(2, 30)}</div></div>"
         "<div id=cookie-notice>We use cookies</div>": f"T\n{prose(2, 30)}",
         "<div>" * 5000 + long_text: long_text,
     }

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 from dataclasses import dataclass
 
 import xxhash
@@ -23,6 +24,8 @@ _CLOSED_BY = {
     "th": ("td", "th"),
     "tr": ("td", "th", "tr"),
 }
+# The elements that can be, or lead to, the container of an article.
+LAYOUT_TAGS = frozenset("article center div form main section table tbody td tr".split())
 # Elements, and words in class, id and role names, by which authors mark what isn't the article.
 _FURNITURE_TAGS = frozenset("aside button dialog footer header menu nav select".split())
 _FURNITURE_WORDS = frozenset(
@@ -42,6 +45,8 @@ _MARKUP = re.compile(
 )
 _NAMES = re.compile(r"""(?:^|\s)(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|\S+)""", re.IGNORECASE)
 _NAME_WORDS = re.compile("[A-Z]?[a-z]+|[A-Z]+")
+# A name such as has-sidebar or tag-cookies doesn't say what the element is.
+_MODIFIER = re.compile(r"\b(?:has|with|without|no|is|tag|category)[-_][\w-]*")
 _HIDDEN = re.compile(r"""display\s*:\s*none|aria-hidden\s*=\s*["']?true|\shidden\s*(?:=|$)""", re.IGNORECASE)
 
 # In a page's sequence of sizes, these stand for tags. A text has its length without links.
@@ -51,15 +56,18 @@ ROOT_TOKEN = 0
 
 @dataclass(eq=False)
 class Element:
-    """An element. Its ``token`` is a hash of the tags and names on the path to it.
+    """An element.
 
     Attributes:
+        kind: Its tag and the words of its names.
+        token: A hash of the kinds on the path to it. Layout elements of one kind are told apart by position.
         furniture: Whether its markup says that it is no part of the article.
         chars: The length of all text inside, of which ``link_chars`` stand in ``links``.
         landmark: Whether it is or holds a top headline or the page's ``main``.
     """
 
     tag: str
+    kind: str
     token: int
     parent: Element | None
     furniture: bool = False
@@ -83,9 +91,9 @@ class Page:
     """The ``elements`` and ``blocks`` of a page in order, and the page as ``tokens`` with their ``sizes``."""
 
     def __init__(self, source: str | None):
-        self.elements, self.blocks = [Element("", ROOT_TOKEN, None)], []
+        self.elements, self.blocks = [Element("", "", ROOT_TOKEN, None)], []
         self.tokens, self.sizes = [ROOT_TOKEN], [OPENS]
-        self._open, self._open_tags = self.elements[0], {}
+        self._open, self._open_tags, self._positions = self.elements[0], Counter(), Counter()
         self._pieces, self._linked, self._in_link = [], 0, False
         self._muted, self._muted_depth = None, 0
 
@@ -116,9 +124,12 @@ class Page:
         self._end_block()
         while self._open.tag == "p" or self._open.tag in _CLOSED_BY.get(tag, ()):
             self._close()
-        token = _token(f"<{tag} {names}", self._open.token)
-        self._open = Element(tag, token, self._open, furniture, landmark=tag in ("h1", "main"))
-        self._open_tags[tag] = self._open_tags.get(tag, 0) + 1
+        kind, position = f"<{tag} {names}", 0
+        if tag in LAYOUT_TAGS:
+            position = self._positions[self._open, kind] = self._positions[self._open, kind] + 1
+        token = _token(f"{kind} {position}", self._open.token)
+        self._open = Element(tag, kind, token, self._open, furniture, landmark=tag in ("h1", "main"))
+        self._open_tags[tag] += 1
         self.elements.append(self._open)
         self.tokens.append(token)
         self.sizes.append(OPENS)
@@ -126,7 +137,7 @@ class Page:
     def _end_tag(self, tag: str) -> None:
         if tag in _CONTAINERS:
             self._end_block()
-            if self._open_tags.get(tag):
+            if self._open_tags[tag]:
                 while self._close().tag != tag:
                     pass
             self._muted, self._muted_depth, self._in_link = None, 0, False
@@ -172,7 +183,8 @@ def _describe(tag: str, attributes: str) -> tuple[str, bool]:
     marked = tag in _FURNITURE_TAGS or tag == "form"
     if not attributes:
         return "", marked
-    words = [word.lower() for word in _NAME_WORDS.findall(" ".join(_NAMES.findall(attributes)))]
+    names = _MODIFIER.sub("", " ".join(_NAMES.findall(attributes)))
+    words = [word.lower() for word in _NAME_WORDS.findall(names)]
     return " ".join(words), marked or not _FURNITURE_WORDS.isdisjoint(words) or bool(_HIDDEN.search(attributes))
 
 
@@ -183,7 +195,7 @@ def _token(content: str, parent: int) -> int:
 def is_furniture(element: Element, page: Page) -> bool:
     """Whether an element is a menu, by its share of links, or marked as furniture.
 
-    A name such as ``with-sidebar``, or a form, doesn't count if it wraps the headline and most text.
+    A name such as ``sidebar-layout``, or a form, doesn't count if it wraps the headline and most text.
     """
     if element.links > 1 and element.link_chars > 0.8 * element.chars and element.tag != "p":
         return True

@@ -17,7 +17,7 @@ its shuffle. A host's pages never meet in one task, and a template is at most ab
 from __future__ import annotations
 
 from collections import Counter, defaultdict
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from itertools import pairwise
 
 import pyarrow as pa
@@ -25,7 +25,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trigraph.llm._documents import unused_name
-from trigraph.llm._markup import CLOSES, OPENS, ROOT_TOKEN, Block, Element, Page, is_furniture
+from trigraph.llm._markup import CLOSES, LAYOUT_TAGS, OPENS, ROOT_TOKEN, Block, Element, Page, is_furniture
 from trigraph.llm._texts import text_chunks
 from trigraph.llm.urls import url_host
 from trigraph.plans.scratch import materialize, scratch_scope
@@ -33,8 +33,8 @@ from trigraph.plans.skew import LookupTable
 
 # A class is valid if this share of the pages that have it show the same order and the same place.
 _AGREEMENT = 0.9
-# The elements that can be, or lead to, the container of an article.
-_LAYOUT_TAGS = frozenset("article center div form main section table tbody td tr".split())
+# The container of the headline is the article if it has this share of the prose around it.
+_HEADLINE_SHARE = 0.25
 
 
 def deduce_templates(pages: DataFrame, min_pages: int = 5, min_share: float = 0.1) -> DataFrame:
@@ -206,8 +206,8 @@ def _furniture(page: Page) -> set[Element]:
     found = set()
     for element in page.elements[1:]:
         parent = element.parent
-        heads_article = element.tag == "header" and element.landmark and parent.tag == "article"
-        beside_headline = parent.tag == "header" and not element.landmark
+        heads_article = "header" in element.kind and element.landmark and parent.tag in ("article", "main")
+        beside_headline = "header" in parent.kind and parent.landmark and not element.landmark
         if parent in found or beside_headline or not heads_article and is_furniture(element, page):
             found.add(element)
     return found
@@ -220,7 +220,8 @@ def _main_text(page: Page, template: Mapping[int, float]) -> str:
     blocks = [block for block in blocks if block.element in article]
     slots = [block for block in blocks if block.token not in template]
     # If most of the article seems fixed, the host's pages are copies of it rather than of a template.
-    if 2 * sum(block.prose for block in slots) >= sum(block.prose for block in blocks):
+    varying = max(sum(block.prose for block in slots), *(template.get(element.token, 0) for element in article))
+    if varying >= sum(block.prose for block in blocks if block.token in template):
         blocks = slots
     return "\n".join(block.text for block in blocks)
 
@@ -239,20 +240,30 @@ def _article(elements: list[Element], blocks: list[Block], template: Mapping[int
         return prose[element] if usual is None else usual
 
     region, headlines = elements[0], []
-    while region.tag != "article":
-        containers = [child for child in children[region] if child.tag in _LAYOUT_TAGS]
-        articles = [child for child in containers if child.tag in ("article", "main")]
-        best = max(articles or containers, key=weight, default=None)
-        if best is None:
-            break
-        siblings = [child for child in children[region] if child is not best]
-        # Paragraphs beside the container, or more containers like it, are parts of the same article.
-        parts = [child for child in siblings if child.tag == "p" or child.token == best.token and child.tag != "td"]
-        if not articles and (2 * weight(best) <= weight(region) or not best.landmark and any(map(weight, parts))):
-            break
-        headlines = [] if best.landmark else headlines + [child for child in siblings if child.tag == "h1"]
-        region = best
+    while region.tag != "article" and (inner := _main_child(region, children[region], weight, template)):
+        headlines = [] if inner.landmark else headlines + [child for child in children[region] if child.tag == "h1"]
+        region = inner
 
     within = {region, *headlines}
     within.update(element for element in elements if element.parent in within)
     return within
+
+
+def _main_child(
+    region: Element, children: list[Element], weight: Callable[[Element], float], template: Mapping[int, float]
+) -> Element | None:
+    """The container that holds the whole article; none if the article is the region itself."""
+    containers = [child for child in children if child.tag in LAYOUT_TAGS]
+    declared = [child for child in containers if child.tag in ("article", "main")]
+    headed = [child for child in containers if child.landmark and weight(child) > _HEADLINE_SHARE * weight(region)]
+    best = max(declared or headed or containers, key=weight, default=None)
+    if declared or headed or best is None:
+        return best
+
+    def belongs_with_best(child: Element) -> bool:
+        # Without a template, nothing tells containers of one kind apart.
+        alike = child.kind == best.kind and child.tag != "td" and child.token not in template
+        return child is not best and weight(child) > 0 and (alike or child.tag == "p" or child.landmark and is_inner)
+
+    is_inner = region.parent is not None
+    return best if 2 * weight(best) > weight(region) and not any(map(belongs_with_best, children)) else None
