@@ -52,6 +52,14 @@ def test_attention_finds_the_one_bad_passage_at_the_end_of_a_text(spark, model):
     assert [row.doc_id for row in drop_low_quality(docs, model).collect()] == [1]
 
 
+def test_a_label_that_hangs_on_one_word_is_learned():
+    # The two marker words have the same letters, so only their embeddings tell them apart.
+    bags = Bags.of(pa.array([prose(n, 40) + [" silent", " listen"][n % 2] * 4 for n in range(400)]))
+    targets = np.arange(400) % 2
+    fitted = QualityModel.train(bags.take(np.arange(300)), targets[:300], steps=500)
+    assert np.mean(fitted.evaluate(bags).scores[300:].round() == targets[300:]) > 0.9
+
+
 def test_odd_rows_are_scored(spark, model):
     docs = with_clashing_columns(documents(spark, [None, "", " \n", "x" * 500_000, prose(0, 200_000), (None, "a")]))
     scored = score_quality(docs, model)

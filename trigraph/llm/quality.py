@@ -1,9 +1,9 @@
 """A document quality classifier by attention-based multiple-instance learning (Ilse et al., 2018).
 
 Labels are given to whole documents, but what spoils a document may be a small part of it. So a
-document is a bag of passages. Each passage is encoded from its surface statistics, a gated
-attention weighs the encodings, and their weighted mean is scored. The attention is learned from
-the document labels alone.
+document is a bag of passages. Each passage is encoded from its surface statistics and the learned
+embeddings of its words, a gated attention weighs the encodings, and their weighted mean is scored.
+The attention is learned from the document labels alone.
 
 The model is fitted on a bounded sample. Scoring is a scan that covers every passage of every text.
 """
@@ -20,7 +20,16 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from trigraph.llm._arrays import bounds_of, list_array, owners_of, ranges, run_starts, sigmoid, string_bytes
+from trigraph.llm._arrays import (
+    bounds_of,
+    hash_strings,
+    list_array,
+    owners_of,
+    ranges,
+    run_starts,
+    sigmoid,
+    string_bytes,
+)
 from trigraph.llm._texts import Words, text_chunks, text_function
 from trigraph.plans.scratch import materialize, scratch_scope
 from trigraph.plans.skew import sized
@@ -30,15 +39,18 @@ PASSAGE_WORDS = 64
 _BYTE_CLASS = np.concatenate([np.arange(128), 128 + np.arange(128) // 16])
 _BYTE_CLASSES = int(_BYTE_CLASS.max()) + 1
 _FEATURES = _BYTE_CLASSES + 6
-_HIDDEN, _ATTENTION = 32, 16
+# Words are hashed to this many embeddings. The first stands for the empty places of a short passage.
+_WORD_SLOTS = 1 << 14
+_EMBEDDING, _HIDDEN, _ATTENTION = 2, 32, 16
 _BAGS_PER_STEP, _LEARNING_RATE, _WEIGHT_DECAY = 64, 0.01, 0.05
 
 
 @dataclass(frozen=True)
 class Bags:
-    """Documents as runs of passages: one row of ``features`` per passage, ``sizes`` rows per document."""
+    """Documents as runs of passages: a row of ``features`` and of hashed ``words`` each, ``sizes`` per document."""
 
     features: np.ndarray
+    words: np.ndarray
     sizes: np.ndarray
 
     @classmethod
@@ -71,12 +83,16 @@ class Bags:
             mean(_seen_before(passage * distinct + ids)),
             mean(_seen_before((text * distinct + previous) * distinct + ids)),
         ]
-        return cls(np.column_stack([shares, np.array(statistics, np.float32).T]), sizes)
+        slots = 1 + (hash_strings(words.vocabulary) % np.uint64(_WORD_SLOTS - 1)).astype(np.int16)
+        hashed = np.zeros((count, PASSAGE_WORDS), np.int16)
+        hashed[np.arange(PASSAGE_WORDS) < n_words[:, None]] = slots[ids]
+        return cls(np.column_stack([shares, np.array(statistics, np.float32).T]), hashed, sizes)
 
     def take(self, documents: np.ndarray) -> Bags:
         """The bags of some of the documents."""
         sizes = self.sizes[documents]
-        return Bags(self.features[ranges(bounds_of(self.sizes)[documents], sizes)], sizes)
+        passages = ranges(bounds_of(self.sizes)[documents], sizes)
+        return Bags(self.features[passages], self.words[passages], sizes)
 
 
 @dataclass(frozen=True)
@@ -98,7 +114,7 @@ class QualityModel:
         model = cls(bags.features.mean(axis=0), np.maximum(bags.features.std(axis=0), 0.1), weights)
         moments = {name: np.zeros((2, *value.shape), np.float32) for name, value in weights.items()}
         for step in range(1, steps + 1):
-            chosen = random.integers(len(targets), size=_BAGS_PER_STEP)
+            chosen = random.choice(len(targets), min(_BAGS_PER_STEP, len(targets)), replace=False)
             rate = _LEARNING_RATE * (1 - (step - 1) / steps)
             for name, gradient in model.gradients(bags.take(chosen), targets[chosen]).items():
                 first, second = moments[name]
@@ -111,7 +127,8 @@ class QualityModel:
     def evaluate(self, bags: Bags) -> Activations:
         """Run the network."""
         w, starts, owner = self.weights, bounds_of(bags.sizes)[:-1], owners_of(bags.sizes)
-        inputs = (bags.features - self.center) / self.scale
+        lexical = [values.take(bags.words).mean(axis=1) for values in w["embedding"]]
+        inputs = np.column_stack([*lexical, (bags.features - self.center) / self.scale])
         encoded = np.tanh(inputs @ w["encoder"] + w["encoder_bias"])
         content, gate = np.tanh(encoded @ w["content"]), sigmoid(encoded @ w["gate"])
         relevance = (content * gate) @ w["relevance"]
@@ -132,7 +149,9 @@ class QualityModel:
         d_gate = d_gated * seen.content * seen.gate * (1 - seen.gate)
         d_encoded = d_weighted[:, None] * w["output"] + d_content @ w["content"].T + d_gate @ w["gate"].T
         d_encoded *= 1 - np.square(seen.encoded)
+        d_words = np.repeat(w["encoder"][:_EMBEDDING] @ d_encoded.T / PASSAGE_WORDS, PASSAGE_WORDS, axis=1)
         return {
+            "embedding": np.array([np.bincount(bags.words.ravel(), values, _WORD_SLOTS) for values in d_words]),
             "encoder": seen.inputs.T @ d_encoded,
             "encoder_bias": d_encoded.sum(axis=0),
             "content": seen.encoded.T @ d_content,
@@ -199,7 +218,8 @@ def _seen_before(keys: np.ndarray) -> np.ndarray:
 
 def _initial_weights(random: np.random.Generator, prior: float) -> dict[str, np.ndarray]:
     weights = {
-        "encoder": random.normal(0, 0.02, (_FEATURES, _HIDDEN)),
+        "embedding": np.zeros((_EMBEDDING, _WORD_SLOTS)),
+        "encoder": random.normal(0, 0.02, (_EMBEDDING + _FEATURES, _HIDDEN)),
         "encoder_bias": np.zeros(_HIDDEN),
         "content": random.normal(0, _HIDDEN**-0.5, (_HIDDEN, _ATTENTION)),
         "gate": random.normal(0, _HIDDEN**-0.5, (_HIDDEN, _ATTENTION)),
@@ -217,9 +237,11 @@ def _training_sample(
         for chunk in text_chunks(batches):
             bags = Bags.of(chunk["text"])
             features = list_array(bags.features.ravel(), bags.sizes * _FEATURES)
-            yield pa.record_batch([chunk["draw"], chunk["target"], bags.sizes, features], names=list(fields))
+            words = list_array(bags.words.ravel(), bags.sizes * PASSAGE_WORDS)
+            given = {"draw": chunk["draw"], "target": chunk["target"]}
+            yield pa.record_batch(given | {"passages": bags.sizes, "features": features, "words": words})
 
-    fields = {"draw": "bigint", "target": "int", "passages": "bigint", "features": "array<float>"}
+    schema = "draw bigint, target int, passages bigint, features array<float>, words array<smallint>"
     verdicts = labels.where("quality IN (0, 1)").groupBy("doc_id").agg(F.min("quality"), F.max("quality"))
     verdicts = verdicts.toDF("doc_id", "low", "high").where("low = high")
     verdicts = verdicts.join(documents.select("doc_id"), "doc_id", "semi")
@@ -227,11 +249,12 @@ def _training_sample(
     with scratch_scope():
         chosen = materialize(drawn.orderBy("draw").limit(max_documents))
         examples = documents.select("doc_id", "text").join(sized(chosen.rows, chosen.count), "doc_id").distinct()
-        encoded = materialize(examples.mapInArrow(encode, ", ".join(map(" ".join, fields.items())))).rows
+        encoded = materialize(examples.mapInArrow(encode, schema)).rows
         fitting = encoded.groupBy("draw").agg(F.sum("passages").alias("size")).where(F.col("size") <= max_passages)
         running = fitting.select("draw", F.sum("size").over(Window.orderBy("draw")).alias("total"))
         within = sized(running.where(F.col("total") <= max_passages), chosen.count)
         sample = encoded.join(within, "draw", "semi").withColumn("tie", F.xxhash64("features")).toArrow()
     sample = sample.sort_by([("draw", "ascending"), ("tie", "ascending")])
     features = pc.list_flatten(sample["features"]).to_numpy().reshape(-1, _FEATURES)
-    return Bags(features, sample["passages"].to_numpy()), sample["target"].to_numpy()
+    words = pc.list_flatten(sample["words"]).to_numpy().reshape(-1, PASSAGE_WORDS)
+    return Bags(features, words, sample["passages"].to_numpy()), sample["target"].to_numpy()
