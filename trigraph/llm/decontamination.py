@@ -40,8 +40,8 @@ class MatchRule:
     """What counts as a leak. Case is ignored, and runs of white space or control codes are one space.
 
     Attributes:
-        passage_chars: Items are cut into half-overlapping passages of this length, so that partial
-            quotes are found. A shorter item is one passage.
+        passage_chars: Items are cut into passages of this length that start a quarter of it apart, so
+            that partial quotes are found. A shorter item is one passage.
         min_chars: Items below this length would turn up in any text and are not searched for.
         edit_rate: The insertions, deletions and substitutions allowed per character of a passage.
         q: The length of a q-gram.
@@ -63,7 +63,7 @@ class MatchRule:
     def passages_of(self, item: str) -> list[str]:
         """The passages of an item that has been normalized."""
         last = max(len(item) - self.passage_chars, 0)
-        starts = [*range(0, last, max(self.passage_chars // 2, 1)), last] if len(item) >= self.min_chars else []
+        starts = [*range(0, last, max(self.passage_chars // 4, 1)), last] if len(item) >= self.min_chars else []
         return [item[start : start + self.passage_chars] for start in starts]
 
 
