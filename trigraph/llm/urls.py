@@ -43,21 +43,16 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = "allow", max_b
     rules = _usable_rules(rules)
     shapes = rules.selectExpr("size(split(host, '[.]')) AS labels", "length(path) AS chars").groupBy("labels", "chars")
     shapes = [shape.asDict() for shape in shapes.count().collect()]
-    host, path = url_host("url"), url_path("url")
-    keys = F.transform(
-        struct_array(shapes, "labels int, chars int"),
-        lambda shape: F.concat(
-            F.call_function("substring_index", host, F.lit("."), -shape["labels"]), F.left(path, shape["chars"])
-        ),
-    )
-    universe = pages.select(F.explode(keys).alias("key"))
+    parsed = pages.withColumns({"host": url_host("url"), "path": url_path("url")})
+    keys = F.transform(struct_array(shapes, "labels int, chars int"), _key_of_shape)
+    universe = parsed.select(F.explode(keys).alias("key"))
     listed = build_cascade(rules, universe, pages.count() * len(shapes), max_bytes)
     # Only listed keys are ever asked whether they block, so they are the second cascade's universe.
     rule_count = sum(shape["count"] for shape in shapes)
     blocking = build_cascade(rules.where("verdict = 'block'"), rules, rule_count, max_bytes)
 
     ranked = F.transform(listed.select(keys), lambda key: F.struct(*_precedence(key), key.alias("key")))
-    judged = pages.withColumns({"host": host, "path": path, "rule": F.array_max(ranked)["key"]})
+    judged = parsed.withColumn("rule", F.array_max(ranked)["key"])
     blocks = F.size(blocking.select(F.array_compact(F.array("rule")))) > 0
     return judged.withColumn("verdict", F.when(F.isnull("rule"), default).when(blocks, "block").otherwise("allow"))
 
@@ -68,6 +63,12 @@ def _usable_rules(rules: DataFrame) -> DataFrame:
     return rules.where(usable).withColumn("key", F.concat("host", "path"))
 
 
+def _key_of_shape(shape: Column) -> Column:
+    """The key that a rule of this shape would need: the host's last ``labels`` and the path's first ``chars``."""
+    domain = F.call_function("substring_index", F.col("host"), F.lit("."), -shape["labels"])
+    return F.concat(domain, F.left("path", shape["chars"]))
+
+
 def _precedence(key: Column) -> list[Column]:
     return [F.length(key).alias("chars"), F.length(F.substring_index(key, "/", 1)).alias("host_chars")]
 
