@@ -158,6 +158,13 @@ def test_slices_keep_their_bound_beside_thousands_of_hubs(spark, hot_key_rows):
         ]
 
 
+def test_too_many_heavy_vertices_raise_the_bar_instead_of_adding_shuffles(spark):
+    graph = graph_of(spark, [*clique(range(90)), *((-1, leaf) for leaf in range(3000))])
+    with session_settings(spark, {limits.BROADCAST_ROWS.key: "1"}):
+        assert graph.sketch.heavy.stored.count > 20 and rows_of(graph.sketch.heavy.rows.select("vertex")) == [(-1,)]
+        assert rows_of(triangle_count(graph)) == [(math.comb(91, 3),)]
+
+
 def test_billions_of_four_cliques_are_counted_without_listing_them(spark):
     counts = rows_of(four_clique_count(graph_of(spark, clique(range(500)))))
     assert counts == [(math.comb(500, 3), math.comb(500, 4), math.comb(500, 3))]

@@ -6,6 +6,7 @@ from collections.abc import Sequence
 from contextvars import Context, copy_context
 from dataclasses import dataclass, field
 from functools import cached_property
+from operator import methodcaller
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -19,6 +20,8 @@ from trigraph.plans.skew import HotKeys, LookupTable
 # A vertex with 512 neighbors escapes it less than once in ten billion times.
 _SKETCH_STRIDE = 16
 _HEAVY_DEGREE = 64
+# If that makes too many to broadcast, the first of these bounds that leaves few enough is used instead.
+_STRICTER_DEGREES = (128, 256, 512)
 # Operators add columns of these names beside the ones that tell graphs apart.
 _RESERVED_NAMES = frozenset(
     "a b c p u v w x y id ids value values weight position place vertex neighbor degree slice third "
@@ -58,7 +61,13 @@ class DegreeSketch:
         weights = hits.selectExpr("vertex", f"count * {_SKETCH_STRIDE} AS weight")
         seen, ends = Observation(), F.expr("coalesce(sum(weight), 0)")
         frequent = weights.observe(seen, ends.alias("ends")).where(f"weight >= {_HEAVY_DEGREE}")
-        heavy = LookupTable(frequent, ["vertex"], load="weight", ends=ends)
+        above = {f"from_{degree}": F.expr(f"count_if(weight >= {degree})") for degree in _STRICTER_DEGREES}
+        heavy = LookupTable(frequent, ["vertex"], load="weight", ends=ends, **above)
+        for degree in () if heavy.fits_broadcast else _STRICTER_DEGREES:
+            fewer = heavy.view(methodcaller("where", f"weight >= {degree}"), heavy.stored.metrics[f"from_{degree}"])
+            if fewer.size and fewer.fits_broadcast:
+                heavy = fewer
+                break
         all_ends = seen.get["ends"]
         return cls(heavy, pairs=all_ends // 2, dense=heavy.stored.metrics["ends"] > 0.75 * all_ends)
 
