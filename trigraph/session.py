@@ -1,4 +1,7 @@
-"""A Spark session with the settings that suit these jobs. Any other session works too."""
+"""A Spark session with the settings that suit these jobs.
+
+Other sessions work too. On a cluster, any session needs ``spark.checkpoint.dir`` to name a shared folder.
+"""
 
 from __future__ import annotations
 
