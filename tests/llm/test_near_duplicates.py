@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 from itertools import combinations
+from unittest.mock import Mock
 
 import numpy as np
 import pyarrow as pa
@@ -12,8 +13,9 @@ import pytest
 from tests.brute_force import SmallGraph
 from tests.helpers import rows_of
 from tests.llm.helpers import documents, prose, sample_rows, with_clashing_columns, words_of
-from trigraph.llm import queries
+from trigraph.llm import near_duplicates, queries
 from trigraph.llm.near_duplicates import Similarity, drop_near_duplicates, near_duplicate_groups
+from trigraph.plans.scratch import ScratchTable
 
 
 def groups_by_all_pairs(texts, width=5):
@@ -62,6 +64,18 @@ def test_a_crowd_of_copies_with_stragglers_loses_no_link(spark, tight_limits):
     assert len({component for _, _, component, kept in found if not kept}) > 5
 
 
+def test_crowds_are_compared_in_linear_time_whether_they_are_linked_or_not(spark, monkeypatch):
+    """Two groups of near copies and a crowd of unlinked documents, all with one long passage in common."""
+    endings = [numbered(25 * n, 25 * n + 25) if n % 3 == 2 else f"{prose(1 + n % 3, 25)} {n}" for n in range(6000)]
+    texts = [f"{prose(0, 100)} {ending}" for ending in endings]
+    compare = Mock(wraps=near_duplicates._compare_in_tiles)
+    monkeypatch.setattr(near_duplicates, "_compare_in_tiles", compare)
+    monkeypatch.setattr(ScratchTable, "discard", lambda _: None)
+    found = rows_of(near_duplicate_groups(documents(spark, texts), Similarity(block_documents=100)))
+    assert [row[2] for row in found] == [number if number % 3 == 2 else number % 3 for number in range(6000)]
+    assert sum(call.args[0].distinct().count() for call in compare.call_args_list) < 2 * len(texts)
+
+
 def test_odd_rows(spark):
     long_text = prose(1, 150_000)
     texts = [None, None, "", " \n", "a b", "A\tB ", "b a", "a", "\xc9", "\xe9", "a a a a a a", "a a a a a"]

@@ -5,12 +5,13 @@ agrees between two documents with their Jaccard similarity as probability, so a
 half the permutations of plain MinHash, and its variance is slightly lower.
 
 1. Documents with equal shingle sets collapse into one representative.
-2. Bands of the signature put representatives into buckets. Buckets that share members form a
-   *neighborhood*, which is cut into blocks of bounded size.
-3. Two blocks with a common bucket meet in a *tile*, which compares their full sets by a matrix
-   product and returns a spanning forest of the links. Pairs are never listed.
-4. At first a block meets only its neighborhood's first block. That gathers a group of near copies
-   in linear time. Only the documents left outside that group then meet the remaining blocks.
+2. Bands of the signature put representatives into buckets.
+3. Candidates are compared in *tiles* of bounded size. A tile intersects full sets by a matrix
+   product and returns a spanning forest of its links, so pairs are never listed.
+4. At first each candidate goes to one tile, with others from its largest bucket and a few pivots
+   that tie the tiles together. That gathers a group of near copies of any size in linear time.
+5. Buckets that still span several groups are then finished exactly. Members that share too little
+   with other groups drop out. Those left outside the bucket's largest group meet all others.
 """
 
 from __future__ import annotations
@@ -36,6 +37,8 @@ from trigraph.plans.skew import HotKeys, LookupTable, sized
 
 _DIGEST = ("digest_1", "digest_2")
 _COLUMNS_AT_ONCE = 4096
+# A candidate brings the pivots of this many of its largest buckets along to its first tile.
+_PIVOTS = 8
 
 
 @dataclass(frozen=True)
@@ -64,6 +67,11 @@ class Similarity:
         if not 0 < self.threshold <= 1 or self.bands % 2 or min(self.shingle_words, self.bands, self.band_rows) < 1:
             raise ValueError("expected 0 < threshold <= 1, positive sizes and an even number of bands")
 
+    @property
+    def ratio(self) -> tuple[int, int]:
+        """The threshold as a numerator and a denominator, to compare without rounding."""
+        return Fraction(self.threshold).limit_denominator().as_integer_ratio()
+
     def shingle_sets(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ascending shingle hashes of each text, one set after another, and the sets' sizes."""
         words, width = Words.of(texts), self.shingle_words
@@ -152,69 +160,110 @@ def _sketches(texts: DataFrame, similarity: Similarity) -> DataFrame:
 def _confirmed_links(representatives: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
     """Links ``src, dst`` that connect the same documents as all similar pairs in a bucket would."""
     entries = representatives.selectExpr("vertex", "n_shingles", "explode(buckets) AS bucket")
-    extents = entries.groupBy("bucket").agg(F.min("vertex"), F.max("vertex"), F.count("*"))
-    shared = extents.toDF("bucket", "first", "last", "entries").where("first < last").drop("last")
-    entries = materialize(LookupTable(shared, ["bucket"], load="entries").join(entries).distinct())
+    pivot = F.expr("min_by(vertex, xxhash64(bucket, vertex)) AS pivot")
+    entries = materialize(_in_buckets(entries, F.min("vertex") < F.max("vertex"), pivot).distinct())
     if not entries.count:
-        return entries.rows.selectExpr("first AS src", "vertex AS dst")
-    neighborhoods = component_labels(Graph.from_edges(entries.rows, "first", "vertex")).toDF("vertex", "neighborhood")
-    listed = entries.rows.groupBy("vertex").agg(F.max("n_shingles"), F.collect_list("bucket"))
-    candidates = materialize(listed.toDF("vertex", "n_shingles", "buckets").join(neighborhoods, "vertex"))
+        return entries.rows.selectExpr("pivot AS src", "vertex AS dst")
+
+    largest_first = F.expr("sort_array(collect_list(struct(size, bucket, pivot)), false) AS buckets")
+    candidates = entries.rows.groupBy("vertex").agg(F.max("n_shingles").alias("n_shingles"), largest_first)
+    candidates = materialize(candidates.selectExpr("*", "buckets[0].bucket AS home"))
+    sets = _stored_sets(texts, sized(candidates.rows.select("vertex"), candidates.count), similarity)
+
+    blocked = _into_blocks(candidates.rows, ["home"], similarity)
+    guests = blocked.selectExpr("block AS tile", f"explode(array(vertex) || slice(buckets.pivot, 1, {_PIVOTS}))")
+    links = _compare_in_tiles(guests.toDF("tile", "vertex"), sets, similarity)
+
+    grouped = blocked.join(component_labels(Graph.from_edges(links)), "vertex", "left").selectExpr(
+        "vertex", "n_shingles", "block", "coalesce(label, vertex) AS label", "explode(buckets.bucket) AS bucket"
+    )
+    spans_groups_and_tiles = F.expr("min(label) < max(label) AND min(block) < max(block)")
+    unfinished = materialize(_in_buckets(grouped, spans_groups_and_tiles).drop("block", "size"))
+    if not unfinished.count:
+        return links
+    hopeful = _with_enough_shared(unfinished.rows, sets, similarity)
+    return links.union(_compare_in_tiles(_remaining_tiles(hopeful, similarity), sets, similarity))
+
+
+def _in_buckets(entries: DataFrame, wanted: Column, *facts: Column) -> DataFrame:
+    """The entries of the buckets that meet the aggregate ``wanted``, with their ``size`` and other ``facts``."""
+    buckets = entries.groupBy("bucket").agg(wanted.alias("wanted"), F.count("*").alias("size"), *facts)
+    return LookupTable(buckets.where("wanted").drop("wanted"), ["bucket"], load="size").join(entries)
+
+
+def _stored_sets(texts: DataFrame, vertices: DataFrame, similarity: Similarity) -> DataFrame:
+    """The full shingle ``set`` of each wanted ``vertex``."""
 
     def as_lists(some: pa.Array) -> pa.Array:
         shingles, sizes = similarity.shingle_sets(some)
         return list_array(shingles.view(np.int64), sizes)
 
-    wanted = texts.toDF("vertex", "text").join(sized(candidates.rows.select("vertex"), candidates.count), "vertex")
+    wanted = texts.toDF("vertex", "text").join(vertices, "vertex")
     shingled = wanted.select("vertex", text_function(as_lists, "array<bigint>")("text").alias("set"))
-    sets = materialize(shingled.distinct())
-
-    blocked = materialize(_into_blocks(candidates.rows, ["neighborhood"], similarity), last=F.max("block"))
-    links = _compare_blocks(blocked.rows.withColumn("probes", F.col("block") == 0), sets.rows, similarity)
-    if not blocked.metrics["last"]:
-        return links
-
-    # The first blocks have met everything. Of the rest, two members of one group need not meet.
-    rest = blocked.rows.where("block > 0").join(component_labels(Graph.from_edges(links)), "vertex", "left")
-    rest = materialize(rest.withColumn("label", F.coalesce("label", "vertex"))).rows
-    sizes = rest.groupBy("neighborhood", "label").count()
-    largest = sizes.groupBy("neighborhood").agg(F.max(F.struct("count", "label"))["label"], F.sum("count"))
-    largest = LookupTable(largest.toDF("neighborhood", "largest", "members"), ["neighborhood"], load="members")
-    rest = largest.join(rest).selectExpr(*candidates.rows.columns, "label != largest AS probes")
-    rest = materialize(_into_blocks(rest, ["neighborhood", "probes"], similarity)).rows
-    return links.union(_compare_blocks(rest, sets.rows, similarity))
+    return materialize(shingled.distinct()).rows
 
 
 def _into_blocks(members: DataFrame, within: list[str], similarity: Similarity) -> DataFrame:
-    """Deal the members that agree in ``within`` over as many ``block`` numbers as their size takes."""
+    """Deal the members that agree in ``within`` over as many values of ``block`` as their size takes."""
     share = F.greatest(F.col("n_shingles") / similarity.block_shingles, F.lit(1 / similarity.block_documents))
     needed = members.groupBy(*within).agg(F.ceil(F.sum(share)).alias("blocks"), F.count("*").alias("members"))
     counted = LookupTable(needed, within, load="members").join(members)
-    return counted.withColumn("block", F.pmod(F.xxhash64(*within, "vertex"), "blocks")).drop("blocks", "members")
+    block = F.xxhash64(*within, F.pmod(F.xxhash64("vertex"), "blocks"))
+    return counted.withColumn("block", block).drop("blocks", "members")
 
 
-def _compare_blocks(members: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
-    """Let each block that ``probes`` meet the blocks that it shares a bucket with, itself included.
+def _with_enough_shared(entries: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
+    """The entries that could have a link in their bucket.
 
-    Only the members of those buckets are sent to the tile, each once.
+    Only links between groups are still of interest. A shingle that a single group has counts for the
+    union of such a pair but not for its intersection. This rules out at once crowds of documents
+    that have nothing in common but a long passage.
     """
-    block = F.xxhash64("neighborhood", "probes", "block").alias("block")
-    cells = members.select("vertex", "probes", block, F.explode("buckets").alias("bucket"))
-    cells = materialize(cells.groupBy("bucket", "block", "probes").agg(F.collect_list("vertex").alias("ids")))
-    probing = cells.rows.where("probes").selectExpr("bucket", "block AS probing_block", "ids AS probing_ids")
-    meetings = HotKeys.from_sample(cells.rows, ["bucket"]).join(cells.rows, probing, ["bucket"])
-    meetings = meetings.where("NOT probes OR probing_block <= block")
-    guests = meetings.selectExpr("probing_block", "block", "explode(array_union(probing_ids, ids)) AS vertex")
-    threshold = Fraction(str(similarity.threshold))
+    members = sets.join(entries.select("vertex", "label").distinct(), "vertex")
+    shingles = members.selectExpr("vertex", "label", "size(set) AS length", "explode(set) AS shingle")
+    holders = shingles.groupBy("shingle").agg(F.expr("min(label) < max(label) AS crosses"), F.expr("count(1) AS load"))
+    crossing = LookupTable(holders.where("crosses").drop("crosses"), ["shingle"], load="load")
+    shares = crossing.join(shingles, how="left_semi").groupBy("vertex").agg(F.count("*"), F.min("length"))
+    entries = materialize(entries.join(shares.toDF("vertex", "shared", "length"), "vertex")).rows
+    rated = _in_buckets(entries, F.lit(True), F.expr("min(greatest(length - shared, 0)) AS least_own"))
+    top, bottom = similarity.ratio
+    hopeful = rated.where(f"shared * {bottom} >= (length + least_own) * {top}")
+    return materialize(hopeful.select("vertex", "n_shingles", "label", "bucket")).rows
+
+
+def _remaining_tiles(entries: DataFrame, similarity: Similarity) -> DataFrame:
+    """Tiles in which every two entries of a bucket meet, unless both are in its largest group."""
+    groups = entries.groupBy("bucket", "label").count().groupBy("bucket")
+    buckets = groups.agg(F.expr("max(struct(count, label)).label"), F.sum("count"), F.count("*"))
+    buckets = buckets.toDF("bucket", "largest", "size", "groups").where("groups > 1")
+    entries = LookupTable(buckets, ["bucket"], load="size").join(entries)
+
+    # The members of a large group share blocks, and so do the stragglers around it.
+    home = F.expr("max(struct(size, largest, label = largest AS inside)) AS home")
+    members = entries.groupBy("vertex").agg(F.max("n_shingles").alias("n_shingles"), home)
+    blocked = _into_blocks(members.select("vertex", "n_shingles", "home.*"), ["largest", "inside"], similarity)
+    cells = entries.join(blocked.select("vertex", "block"), "vertex")
+    cells = cells.groupBy("bucket", "block", F.expr("label != largest AS outside")).agg(F.collect_list("vertex"))
+    cells = materialize(cells.toDF("bucket", "block", "outside", "ids")).rows
+
+    visitors = cells.where("outside").selectExpr("bucket", "block AS other_block", "ids AS other_ids")
+    meetings = HotKeys.from_sample(cells, ["bucket"]).join(cells, visitors, ["bucket"])
+    tile = "xxhash64(least(block, other_block), greatest(block, other_block)) AS tile"
+    once = meetings.where("NOT outside OR block <= other_block")
+    return once.selectExpr(tile, "explode(array_union(ids, other_ids)) AS vertex")
+
+
+def _compare_in_tiles(guests: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
+    """Send each ``vertex``'s set once to each ``tile`` that it is wanted in, and store the links found."""
 
     def link(tile: pa.Table) -> pa.Table:
-        return _spanning_links(tile["vertex"].to_numpy(), tile["set"].combine_chunks(), threshold)
+        return _spanning_links(tile["vertex"].to_numpy(), tile["set"].combine_chunks(), similarity)
 
-    tiles = guests.distinct().join(sets.hint("merge"), "vertex").groupBy("probing_block", "block")
+    tiles = guests.distinct().join(sets.hint("merge"), "vertex").groupBy("tile")
     return materialize(tiles.applyInArrow(link, "src bigint, dst bigint")).rows
 
 
-def _spanning_links(ids: np.ndarray, sets: pa.ListArray, threshold: Fraction) -> pa.Table:
+def _spanning_links(ids: np.ndarray, sets: pa.ListArray, similarity: Similarity) -> pa.Table:
     """Compare the sets of one tile, and link each id to the smallest one that it is connected to."""
     sizes = pc.list_value_length(sets).to_numpy().astype(np.int64)
     shingles = sets.flatten().to_numpy()
@@ -230,7 +279,8 @@ def _spanning_links(ids: np.ndarray, sets: pa.ListArray, threshold: Fraction) ->
         incidence[rows[start:stop], columns[start:stop] - columns[start]] = 1
         common += (incidence @ incidence.T).astype(np.int64)
 
-    similar = common * threshold.denominator >= (sizes[:, None] + sizes - common) * threshold.numerator
+    top, bottom = similarity.ratio
+    similar = common * bottom >= (sizes[:, None] + sizes - common) * top
     one, other = np.nonzero(np.triu(similar, 1))
     return label_components(pa.table({"u": ids[one], "v": ids[other]})).rename_columns(["src", "dst"])
 
