@@ -74,6 +74,13 @@ def test_a_chain_of_several_blocks_unravels_in_few_and_shrinking_passes(spark, m
     assert all(before > after for before, after in pairwise(items_per_pass))
 
 
+def test_a_group_with_a_finished_member_still_counts_once(spark):
+    """A chain unravels over several passes, long after the clique that each of its vertices leans on is final."""
+    edges = [*pairwise(range(14)), *clique(range(-8, 0)), *((vertex, -1 - vertex % 8) for vertex in range(14))]
+    with session_settings(spark, {limits.TASK_ROWS.key: "8"}):
+        assert rows_of(peeling.core_numbers(graph_of(spark, edges))) == cores_of(SmallGraph(edges))
+
+
 def test_a_very_long_chain_unravels_within_a_block(spark):
     graph = graph_of(spark, [*pairwise(range(5000)), *clique([0, -1, -2])])
     assert rows_of(peeling.core_numbers(graph).groupBy("core").count()) == [(1, 4999), (2, 3)]

@@ -89,9 +89,16 @@ def _store(items: DataFrame, floor: int) -> LookupTable:
 
 
 def _open_groups(items: LookupTable, groups: DataFrame, members: list[str]) -> DataFrame:
-    """The groups with an open member, one that has a ``band``. That member also fills the final ones' places."""
+    """The groups with an open member, one that has a ``band``.
+
+    That member also fills the places of the final ones, but has a band only in the first that it holds.
+    """
     first_open = f"coalesce({', '.join(f'if(band_{member} IS NULL, NULL, {member})' for member in members)})"
-    labeled = items.join_each(groups, members).where(f"{first_open} IS NOT NULL")
+    once = {
+        f"band_{member}": F.when(~F.col(member).isin(*map(F.col, members[:place])), F.col(f"band_{member}"))
+        for place, member in enumerate(members[1:], 1)
+    }
+    labeled = items.join_each(groups, members).withColumns(once).where(f"{first_open} IS NOT NULL")
     return labeled.select(
         *(F.expr(f"if(band_{member} IS NULL, {first_open}, {member}) AS {member}") for member in members),
         *(f"{fact}_{member}" for member in members for fact in ("band", "size", "cluster")),
