@@ -17,11 +17,11 @@ def merged_triangle_count(sources: Graph) -> DataFrame:
     """
     if len(sources.by) != 1:
         raise ValueError(f"expected one column that names the source, got {sources.by}")
-    # An edge lists each source once at most, however often it is repeated.
-    origins = F.sort_array(F.collect_set(sources.by[0])).alias("origins")
-    merged = Graph(sources.pairs.groupBy("u", "v").agg(origins)).stored()
-    whole_somewhere = "arrays_overlap(array_intersect(origins_1, origins_2), origins_3)"
+    (source,) = sources.by
+    sources = sources.stored()
+    merged = Graph(sources.edges.groupBy("u", "v").agg((F.min(source) < F.max(source)).alias("shared"))).stored()
     return add_up(
-        merged.edges.selectExpr("1 AS edges", "int(size(origins) > 1) AS shared_edges"),
-        triangles(merged, carry="origins").selectExpr("1 AS triangles", f"int(NOT {whole_somewhere}) AS merged_only"),
+        merged.edges.selectExpr("1 AS edges", "int(shared) AS shared_edges"),
+        triangles(merged).selectExpr("1 AS triangles", "1 AS merged_only"),
+        triangles(sources).drop(source).distinct().selectExpr("-1 AS merged_only"),
     )
