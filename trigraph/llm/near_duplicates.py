@@ -249,8 +249,10 @@ def _remaining_tiles(entries: DataFrame, similarity: Similarity) -> DataFrame:
     visitors = cells.where("outside").selectExpr("bucket", "block AS other_block", "ids AS other_ids")
     meetings = HotKeys.from_sample(cells, ["bucket"]).join(cells, visitors, ["bucket"])
     tile = "xxhash64(least(block, other_block), greatest(block, other_block)) AS tile"
-    once = meetings.where("NOT outside OR block <= other_block")
-    return once.selectExpr(tile, "explode(array_union(ids, other_ids)) AS vertex")
+    # Two blocks usually meet in many buckets, and their members are listed once for all of them.
+    everyone = F.expr("array_distinct(flatten(collect_list(ids || other_ids))) AS ids")
+    tiles = meetings.where("NOT outside OR block <= other_block").groupBy(F.expr(tile)).agg(everyone)
+    return tiles.selectExpr("tile", "explode(ids) AS vertex")
 
 
 def _compare_in_tiles(guests: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
