@@ -90,6 +90,7 @@ def test_single_and_odd_pages(spark):
     expected = {
         None: "",
         "": "",
+        f"a&#{'9' * 5000};b": "a\N{REPLACEMENT CHARACTER}b",
         "bare  text, 1 < 2": "bare text, 1 < 2",
         "<p>a&nbsp;&amp;amp;\n <b>b</b>c&#33;<br>d<p> <p>e": "a &amp; bc!\nd\ne",
         "<title>t</title><script>s='</p>'</script><style>p{}</style><!-- <p>c --><P title='a>b'>x</P><script>": "x",

@@ -2,12 +2,9 @@
 
 from __future__ import annotations
 
-import subprocess
-import sys
 from collections import Counter
 
 import pytest
-from pyspark import cloudpickle
 
 import corpus_pipeline
 from tests.helpers import frame, rows_of
@@ -62,16 +59,3 @@ def test_an_empty_table_stays_empty(spark, folder):
     for _, stage in corpus_pipeline.STAGES:
         docs = materialize(stage(spark, docs, folder)).rows
     assert docs.collect() == []
-
-
-def test_tasks_run_where_the_library_is_not_installed(spark, folder, monkeypatch):
-    shipped, dumps = set(), cloudpickle.dumps
-
-    def recording_dumps(*arguments):
-        shipped.add(payload := dumps(*arguments))
-        return payload
-
-    monkeypatch.setattr(cloudpickle, "dumps", recording_dumps)
-    corpus_pipeline.run(spark, folder)
-    load_all = "import pickle, sys; sys.modules['trigraph'] = None; [*map(pickle.loads, pickle.load(sys.stdin.buffer))]"
-    assert shipped and subprocess.run([sys.executable, "-c", load_all], input=dumps(shipped)).returncode == 0

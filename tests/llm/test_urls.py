@@ -1,4 +1,7 @@
-"""URL verdicts equal a rule-by-rule comparison, and the cascade errs on no key of its universe."""
+"""URL verdicts equal a rule-by-rule comparison, and the cascade errs on no key of its universe.
+
+All addresses are made up.
+"""
 
 from __future__ import annotations
 

@@ -43,6 +43,8 @@ _MARKUP = re.compile(
     |[!?][^>]*>?)""",
     re.DOTALL | re.IGNORECASE | re.VERBOSE | re.ASCII,
 )
+# Python refuses to read numbers of thousands of digits, and no character has such a code.
+_HUGE_NUMBER = re.compile("&#[0-9]{1000,};?")
 _NAMES = re.compile(r"""(?:^|\s)(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|\S+)""", re.IGNORECASE)
 _NAME_WORDS = re.compile("[A-Z]?[a-z]+|[A-Z]+")
 # A name such as has-sidebar or tag-cookies doesn't say what the element is.
@@ -97,7 +99,7 @@ class Page:
         self._pieces, self._linked, self._in_link = [], 0, False
         self._muted, self._muted_depth = None, 0
 
-        parts = _MARKUP.split(source or "")
+        parts = _MARKUP.split(_HUGE_NUMBER.sub("\N{REPLACEMENT CHARACTER}", source or ""))
         self._add_text(parts[0].lstrip("\ufeff"))
         for closing, tag, attributes, text in zip(parts[2::5], parts[3::5], parts[4::5], parts[5::5]):
             if tag:

@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 
 from trigraph.llm._arrays import bounds_of, run_starts
 
+# The column ``text`` for code that decodes it: bytes that aren't UTF-8 become replacement characters.
+VALID_TEXT = "make_valid_utf8(text) AS text"
 # Working arrays take some tens of bytes per byte of text. A longer text is a chunk of its own.
 CHUNK_BYTES = 1 << 20
 # Rows count as this much longer than they are, which bounds the number of empty texts in a chunk.

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from trigraph.llm._arrays import bounds_of, owners_of, ranges, run_starts
 from trigraph.llm._documents import without_ids
-from trigraph.llm._texts import text_chunks
+from trigraph.llm._texts import VALID_TEXT, text_chunks
 from trigraph.plans.aggregates import stack
 from trigraph.plans.scratch import materialize
 from trigraph.plans.skew import LookupTable
@@ -83,11 +83,11 @@ def find_leaks(
             passages = [rule.passages_of(item) for item in _Tape.of(chunk["text"], gap=1).texts()]
             yield pa.record_batch({"item_id": chunk["item_id"], "passages": pa.array(passages, pa.list_(pa.string()))})
 
-    items = benchmark.selectExpr("bigint(item_id) AS item_id", "text")
+    items = benchmark.selectExpr("bigint(item_id) AS item_id", VALID_TEXT)
     passages = items.mapInArrow(cut, "item_id bigint, passages array<string>")
     passages = LookupTable(passages.selectExpr("explode(passages) AS passage", "item_id").distinct(), ["passage"])
     scans = max(1, math.ceil(passages.size * rule.passage_chars / index_chars))
-    texts = documents.selectExpr("bigint(doc_id) AS doc_id", "text")
+    texts = documents.selectExpr("bigint(doc_id) AS doc_id", VALID_TEXT)
     found = []
     for scan in range(scans):
         share = passages.rows.select("passage").where(F.pmod(F.xxhash64("passage"), F.lit(scans)) == scan).distinct()
@@ -191,6 +191,7 @@ class _PassageIndex:
             tape = _Tape.of(chunk["text"], gap=self.rule.passage_chars + 4 * self.band)
             grams = _gram_hashes(tape.codes, self.rule.q)
             positions = np.flatnonzero(occupied.take(grams >> shift))
+            positions = positions[tape.codes[positions] != 0]
             grams = grams[positions]
             slot = (grams >> shift).astype(np.intp)
             bands = self._promising_bands(positions, grams, slots[slot], slots[slot + 1] - slots[slot])

@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from trigraph.llm._documents import unused_name
 from trigraph.llm._markup import CLOSES, LAYOUT_TAGS, OPENS, ROOT_TOKEN, Block, Element, Page, is_furniture
-from trigraph.llm._texts import text_chunks
+from trigraph.llm._texts import VALID_TEXT, text_chunks
 from trigraph.llm.urls import url_host
 from trigraph.plans.scratch import materialize, scratch_scope
 from trigraph.plans.skew import LookupTable
@@ -75,7 +75,7 @@ def extract_main_text(pages: DataFrame, templates: DataFrame | None = None) -> D
     templates = deduce_templates(pages) if templates is None else templates
     name = unused_name(pages, "template")
     known = _per_host(pages, url_host("url"), name, templates, F.struct("token", "slot_chars"))
-    return known.withColumn("text", F.arrow_udf(main_texts, "string")("html", name)).drop(name)
+    return known.withColumn("text", F.arrow_udf(main_texts, "string")(F.make_valid_utf8("html"), name)).drop(name)
 
 
 def _token_sequences(pages: DataFrame) -> DataFrame:
@@ -86,6 +86,7 @@ def _token_sequences(pages: DataFrame) -> DataFrame:
             yield pa.record_batch({"host": chunk["host"], "page": chunk["page"]} | lists)
 
     sources = pages.select(url_host("url").alias("host"), F.xxhash64("html").alias("page"), F.col("html").alias("text"))
+    sources = sources.selectExpr("make_valid_utf8(host) AS host", "page", VALID_TEXT)
     return sources.mapInArrow(tokenize, "host string, page bigint, tokens array<bigint>, sizes array<int>")
 
 

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from trigraph.functions.measures import degree_range
 from trigraph.llm._arrays import bounds_of, hash_strings, list_array, owners_of, ranges
-from trigraph.llm._texts import Words, text_chunks
+from trigraph.llm._texts import VALID_TEXT, Words, text_chunks
 from trigraph.llm.log_bilinear import LogBilinear, Trainer
 from trigraph.plans.scratch import materialize
 from trigraph.plans.skew import LookupTable
@@ -123,7 +123,7 @@ class LanguageModel:
         A retried task repeats its steps exactly, but the weights depend a little on how the table is
         split into partitions. Without any rows all symbols are equally likely.
         """
-        texts = documents.select("text")
+        texts = documents.selectExpr(VALID_TEXT)
         counts = LookupTable(_token_counts(texts), ["token"], tokens=F.expr("coalesce(sum(count), 0)"))
         carried = _most_frequent(counts, max(architecture.carried_counts, architecture.own_symbols))
         frequent = carried["token"].take(np.arange(min(architecture.own_symbols, len(carried))))
@@ -188,7 +188,7 @@ class LanguageModel:
 
         added = "n_tokens bigint, n_known bigint, weight double, gain double, rare array<string>"
         schema = f"{documents.select('doc_id').schema.toDDL()}, {added}"
-        return documents.select("doc_id", "text").mapInArrow(score, schema)
+        return documents.selectExpr("doc_id", VALID_TEXT).mapInArrow(score, schema)
 
 
 def _token_counts(texts: DataFrame) -> DataFrame:

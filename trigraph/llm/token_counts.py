@@ -71,7 +71,7 @@ class UnigramModel:
     def count(self, texts: pa.Array) -> pa.Array:
         """The number of tokens in each text."""
         texts = texts.fill_null("")
-        prefixed = pc.if_else(pc.equal(texts, ""), texts, pc.utf8_replace_slice(texts, 0, 0, self.prefix))
+        prefixed = pc.if_else(pc.equal(texts, ""), texts, pc.binary_replace_slice(texts, 0, 0, self.prefix))
         data, bounds = string_bytes(prefixed)
         # No token spans a pair of bytes that no piece holds, so cutting there changes no count.
         cuts = np.ones(len(data) + 1, bool)
