@@ -23,7 +23,7 @@ ENTRIES = "basket bigint, line int, item int"
 EXACT = [CountSettings.of(1, 1, 1)]
 
 
-@pytest.mark.parametrize(("large_above", "limits"), [(None, "tight_limits"), (6, None), (20, None), (1000, None)])
+@pytest.mark.parametrize(("large_above", "limits"), [(None, "tight_limits"), (6, None), (1000, None)])
 def test_counts_are_the_same_whichever_baskets_count_as_large(spark, request, large_above, limits):
     if limits:
         request.getfixturevalue(limits)

@@ -11,7 +11,7 @@ from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from contextvars import ContextVar
 from dataclasses import dataclass, field
-from pathlib import Path
+from functools import cache
 from typing import Any
 from uuid import uuid4
 
@@ -32,7 +32,13 @@ def shared_root(spark: SparkSession) -> str:
         return configured.rstrip("/")
     if not context.master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
-    return Path(tempfile.gettempdir()).as_uri()
+    return f"file:{_local_folder().name}"
+
+
+@cache
+def _local_folder() -> tempfile.TemporaryDirectory:
+    """A private folder that is removed when this process ends."""
+    return tempfile.TemporaryDirectory(prefix="trigraph-", ignore_cleanup_errors=True)
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:
@@ -73,7 +79,8 @@ def materialize(frame: DataFrame, **metrics: Column) -> ScratchTable:
     path = scratch_path(spark, "table")
     observation = Observation()
     aggregates = [value.alias(name) for name, value in metrics.items()]
-    frame.observe(observation, F.expr("count(1) AS _count"), *aggregates).write.parquet(path)
+    writer = frame.observe(observation, F.expr("count(1) AS _count"), *aggregates).write
+    writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False).parquet(path)
     observed = observation.get
     table = ScratchTable(spark.read.schema(frame.schema).parquet(path), observed["_count"], observed, path)
     if scope := _scope.get():
