@@ -133,7 +133,7 @@ def test_salted_counts_per_label(spark, tight_limits, tangled, tangled_truth):
 
 
 def test_a_hub_s_neighbors_are_sliced_and_joined_up_again(tight_limits, tangled, tangled_truth):
-    slices = structure.adjacency_slices(tangled).where(F.col("vertex") == HUB).collect()
+    slices = structure.adjacency_slices(tangled, max_length=40).where(F.col("vertex") == HUB).collect()
     assert len(slices) > 1
     assert sorted(x for row in slices for x in row.neighbors) == sorted(tangled_truth.around[HUB])
     expected = [(x, len(neighbors), sorted(neighbors)) for x, neighbors in tangled_truth.around.items()]
