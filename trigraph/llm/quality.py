@@ -16,7 +16,6 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -111,7 +110,8 @@ class QualityModel:
         if good in (0, len(targets)):
             return cls(np.zeros(_FEATURES, np.float32), np.ones(_FEATURES, np.float32), weights)
         # The floor keeps a character that is rare in the sample from swamping the others.
-        model = cls(bags.features.mean(axis=0), np.maximum(bags.features.std(axis=0), 0.1), weights)
+        scale = np.array([max(column.astype(np.float32).std(), 0.1) for column in bags.features.T], np.float32)
+        model = cls(bags.features.mean(axis=0, dtype=np.float64).astype(np.float32), scale, weights)
         moments = {name: np.zeros((2, *value.shape), np.float32) for name, value in weights.items()}
         for step in range(1, steps + 1):
             chosen = random.choice(len(targets), min(_BAGS_PER_STEP, len(targets)), replace=False)
@@ -236,12 +236,13 @@ def _training_sample(
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in text_chunks(batches):
             bags = Bags.of(chunk["text"])
-            features = list_array(bags.features.ravel(), bags.sizes * _FEATURES)
+            # Half precision halves the sample. Spark has no such type, so the bits travel as integers.
+            features = list_array(bags.features.astype(np.float16).ravel().view(np.int16), bags.sizes * _FEATURES)
             words = list_array(bags.words.ravel(), bags.sizes * PASSAGE_WORDS)
             given = {"draw": chunk["draw"], "target": chunk["target"]}
             yield pa.record_batch(given | {"passages": bags.sizes, "features": features, "words": words})
 
-    schema = "draw bigint, target int, passages bigint, features array<float>, words array<smallint>"
+    schema = "draw bigint, target int, passages bigint, features array<smallint>, words array<smallint>"
     verdicts = labels.where("quality IN (0, 1)").groupBy("doc_id").agg(F.min("quality"), F.max("quality"))
     verdicts = verdicts.toDF("doc_id", "low", "high").where("low = high")
     verdicts = verdicts.join(documents.select("doc_id"), "doc_id", "semi")
@@ -254,7 +255,12 @@ def _training_sample(
         running = fitting.select("draw", F.sum("size").over(Window.orderBy("draw")).alias("total"))
         within = sized(running.where(F.col("total") <= max_passages), chosen.count)
         sample = encoded.join(within, "draw", "semi").withColumn("tie", F.xxhash64("features")).toArrow()
-    sample = sample.sort_by([("draw", "ascending"), ("tie", "ascending")])
-    features = pc.list_flatten(sample["features"]).to_numpy().reshape(-1, _FEATURES)
-    words = pc.list_flatten(sample["words"]).to_numpy().reshape(-1, PASSAGE_WORDS)
-    return Bags(features, words, sample["passages"].to_numpy()), sample["target"].to_numpy()
+    # The rows are put in order while they are copied out, so that the sample exists twice at most.
+    order = np.lexsort((sample["tie"].to_numpy(), sample["draw"].to_numpy()))
+
+    def in_order(name: str, width: int) -> np.ndarray:
+        rows = [row.values.to_numpy() for row in sample[name]]
+        return np.concatenate([np.empty(0, np.int16), *(rows[at] for at in order)]).reshape(-1, width)
+
+    features, words = in_order("features", _FEATURES).view(np.float16), in_order("words", PASSAGE_WORDS)
+    return Bags(features, words, sample["passages"].to_numpy()[order]), sample["target"].to_numpy()[order]
