@@ -4,13 +4,16 @@ from __future__ import annotations
 
 import zlib
 from collections import Counter
+from unittest.mock import Mock
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from tests.helpers import rows_of
 from tests.llm.helpers import documents, sample_rows, with_clashing_columns
-from trigraph.llm import queries
+from trigraph.llm import queries, sharding
 from trigraph.llm.sharding import SlotOrder, assign_shards, rendezvous_shard, write_shards
 
 
@@ -73,6 +76,26 @@ def test_written_shards_keep_a_stored_order(spark, tmp_path):
     assert SlotOrder.as_stored(spark.range(1)) is None
 
 
+def test_a_stored_order_holds_once_file_numbers_outgrow_their_padding(spark, tmp_path):
+    names = ["part-00002-job-c999", "part-00002-job-c1000", "part-99999-job-c000", "part-100000-job-c000"]
+    for number, name in enumerate(names):
+        pq.write_table(pa.table({"doc_id": [2 * number, 2 * number + 1]}), tmp_path / f"{name}.parquet")
+    stored = spark.read.parquet(str(tmp_path))
+    assert rows_of(assign_shards(stored, 1, order=SlotOrder.as_stored(stored))) == [(n, 0, n) for n in range(8)]
+
+
+@pytest.mark.parametrize("crowded_key", ["7", "NULL"])
+def test_a_key_with_most_rows_is_numbered_in_bounded_blocks(spark, monkeypatch, crowded_key):
+    number = Mock(wraps=sharding.with_offsets)
+    monkeypatch.setattr(sharding, "with_offsets", number)
+    records = spark.range(200_000, numPartitions=2).selectExpr(f"if(id % 4 = 0, id, {crowded_key}) AS doc_id")
+    assigned = assign_shards(records.selectExpr("*", "map(1, 2) AS tags"), 3)
+    assert assigned.count() == 200_000 and assigned.select("doc_id").exceptAll(records).isEmpty()
+    assert_gapless(assigned)
+    placed, block = number.call_args.args[:2]
+    assert placed.groupBy("shard", block).count().agg(F.max("count")).first()[0] <= 1 << 16
+
+
 def test_the_job_reports_every_document(spark, larger_dir):
     result = queries.document_shards(spark, larger_dir)
     content = {row["doc_id"]: row["text"].encode() for row in sample_rows(larger_dir, "documents")}

@@ -17,9 +17,10 @@ from pyspark.sql import functions as F
 
 from trigraph.functions.literals import struct_array
 from trigraph.plans.aggregates import with_offsets
+from trigraph.plans.scratch import materialize
 
 _HASH_BLOCK_BITS = 12
-_STORED_BLOCK_ROWS = 1 << 16
+_STRETCH_ROWS = 1 << 16
 
 
 @dataclass(frozen=True, eq=False)
@@ -37,13 +38,24 @@ class SlotOrder:
 
     @classmethod
     def as_stored(cls, rows: DataFrame) -> SlotOrder | None:
-        """The order of a Parquet table's files and rows; none if ``rows`` isn't read from one."""
+        """The order of a Parquet table's files and rows; none if ``rows`` isn't read from one.
+
+        Within a folder, files go by their part number and then by name, shorter names first. Spark
+        pads part numbers to five digits only, so names alone would misplace every later file.
+        """
         try:
             source = rows.metadataColumn("_metadata")
         except AnalysisException:
             return None
-        stretch = F.floor(source["row_index"] / _STORED_BLOCK_ROWS)
-        return cls(F.struct(source["file_path"].alias("file"), stretch.alias("stretch")), source["row_index"])
+        path, name, row = source["file_path"], source["file_name"], source["row_index"]
+        block = F.struct(
+            F.left(path, F.length(path) - F.length(name)).alias("folder"),
+            F.coalesce(F.regexp_extract(name, "^part-([0-9]+)", 1).try_cast("bigint"), F.lit(-1)).alias("part"),
+            F.length(name).alias("length"),
+            name.alias("name"),
+            F.floor(row / _STRETCH_ROWS).alias("stretch"),
+        )
+        return cls(block, row)
 
 
 def rendezvous_shard(key: Column, shards: int | Mapping[int, float]) -> Column:
@@ -69,19 +81,22 @@ def assign_shards(
     """Add each record's ``shard``, and its ``slot`` there, gapless from 0.
 
     Slots follow ``order``, by default a shuffle of the keys. They are numbered block by block, so no
-    task sees a whole shard. Rows with equal keys share a shard and each get a slot; if one key holds
-    a large share of the rows, pass an order that tells them apart. All rows and columns stay, but
+    task sees a whole shard. Rows with equal keys, null included, share a shard and each get a slot.
+    In the default order, a block in which one key has over 65,536 rows is numbered in stretches of
+    the input, so slots within that block depend on its partitioning. All rows and columns stay, but
     an existing ``shard`` or ``slot`` is replaced.
     """
-    order = order or SlotOrder.shuffled(key)
+    slots = order or SlotOrder.shuffled(key)
     payload = records.drop("shard", "slot").columns
     placed = records.select(
         F.struct(*(f"`{name.replace('`', '``')}`" for name in payload)).alias("record"),
         rendezvous_shard(F.col(key), shards).alias("shard"),
-        order.block.alias("block"),
-        order.rank.alias("rank"),
+        slots.block.alias("block"),
+        slots.rank.alias("rank"),
         F.lit(1).alias("one"),
     )
+    if order is None:
+        placed = _split_crowded_blocks(placed)
     numbered = with_offsets(placed, "block", ["rank"], "one", within=["shard"])
     return numbered.select("record.*", "shard", F.col("offset").alias("slot"))
 
@@ -90,3 +105,19 @@ def write_shards(assigned: DataFrame, path: str) -> None:
     """Write a new Parquet table with one folder per ``shard``, whose files run in ``slot`` order."""
     ordered = assigned.repartitionByRange("shard", "slot").sortWithinPartitions("shard", "slot")
     ordered.write.partitionBy("shard").parquet(path)
+
+
+def _split_crowded_blocks(placed: DataFrame) -> DataFrame:
+    """Cut the blocks of a shuffle in which very many rows tie. A shuffle has 4,096 blocks at any size."""
+    ties = placed.groupBy("block", "rank.draw").count().where(F.col("count") > _STRETCH_ROWS)
+    crowded = [row.block for row in ties.select("block").distinct().collect()]
+    if not crowded:
+        return placed
+
+    def in_stretches(rows: DataFrame, stretch: str) -> DataFrame:
+        return rows.withColumn("block", F.expr(f"struct(block, {stretch} AS stretch)"))
+
+    # A retried task may number its rows differently, so the numbers are stored before they are used.
+    is_crowded = F.col("block").isin(crowded)
+    cut = materialize(in_stretches(placed.where(is_crowded), f"monotonically_increasing_id() DIV {_STRETCH_ROWS}"))
+    return in_stretches(placed.where(~is_crowded), "0L").union(cut.rows)
