@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from unittest.mock import patch
 
 import pyarrow as pa
 import pytest
@@ -38,6 +39,25 @@ def test_counts_equal_a_split_of_each_whole_text(pieces, texts):
     assert counts.to_pylist() == [best_split(text, pieces) for text in texts]
 
 
+@settings(deadline=None, max_examples=25)
+@given(
+    st.dictionaries(st.text("ab", min_size=1, max_size=5), st.integers(-6, -1).map(float), max_size=15),
+    st.text("ab", min_size=250, max_size=260),
+    st.lists(st.text("ab", max_size=40), min_size=1, max_size=20),
+)
+def test_long_pre_tokens_with_a_common_start_are_counted_exactly(pieces, start, endings):
+    pieces = dict.fromkeys(["aa", "ab", "ba", "bb"], -4.0) | pieces
+    texts = [start + ending for ending in endings]
+    assert UnigramModel.of(pieces).count(pa.array(texts)).to_pylist() == [best_split(text, pieces) for text in texts]
+
+
+def test_an_unbroken_run_takes_no_trie_level_per_byte():
+    model = UnigramModel.of({"a": -1.0, "aaaa": -1.5})
+    with patch.object(UnigramModel, "_descend", autospec=True, side_effect=UnigramModel._descend) as descend:
+        assert model.count(pa.array(["a" * 200_001, "a" * 200_000, "a"])).to_pylist() == [50_001, 50_000, 1]
+    assert descend.call_count < 1000
+
+
 def test_odd_rows(spark):
     model = UnigramModel.of({" ": -1.0, "a": -1.0, "aa": -1.5, " a": -1.25}, prefix=" ")
     texts = [None, "", " ", "\N{SNOWMAN}", "a" * 20_001, " ".join(["aaa"] * 300_000), (9, "a"), (9, "a"), (None, "a")]

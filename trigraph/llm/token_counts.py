@@ -27,6 +27,8 @@ _FALLBACK_PENALTY = 10.0
 # Scores are rounded to multiples of this, so that sums are exact and ties don't hang on their order.
 _SCORE_STEP = 2.0**-20
 _CHUNK_BYTES = 8 << 20
+# A level costs as much as some tens of single steps, so this few paths this deep are followed one by one.
+_LONE_PATHS, _LONE_DEPTH = 16, 256
 
 
 @dataclass(frozen=True)
@@ -94,6 +96,23 @@ class UnigramModel:
             ends = lengths[inserting] == depth + 1
             counts[inserting[ends]] = level.counts[0, nodes[ends]]
             inserting, nodes = inserting[~ends], nodes[~ends]
+            if depth >= _LONE_DEPTH and len(inserting) <= _LONE_PATHS:
+                tails = [data[bounds[at] + depth + 1 : bounds[at + 1]].tobytes() for at in inserting]
+                counts[inserting] = self._follow_paths(level, nodes, tails)
+                break
+        return counts
+
+    def _follow_paths(self, level: _TrieLevel, nodes: np.ndarray, tails: list[bytes]) -> list[int]:
+        """The count at the end of each node's tail, by the step of :meth:`_descend` on one path at a time."""
+        moves, piece_scores, counts = dict(zip(self.moves.tolist(), self.targets.tolist())), self.scores.tolist(), []
+        for node, tail in zip(nodes, tails):
+            # Counts are negated, so that one maximum finds the best score and then the fewest tokens.
+            pieces = list(zip(*(values[:, node].tolist() for values in (level.states, level.scores, -level.counts))))
+            for byte in tail:
+                pieces = [(to, score, count) for state, score, count in pieces if (to := moves.get(state * 256 + byte))]
+                best, fewest = max([(score + piece_scores[state], count) for state, score, count in pieces])
+                pieces.insert(0, (_ROOT, best, fewest - 1))
+            counts.append(-pieces[0][2])
         return counts
 
     def _descend(self, level: _TrieLevel, parents: np.ndarray, letters: np.ndarray) -> _TrieLevel:
