@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+from collections import Counter
 from itertools import combinations
 from unittest.mock import Mock
 
@@ -11,11 +12,11 @@ import pyarrow as pa
 import pytest
 
 from tests.brute_force import SmallGraph
-from tests.helpers import rows_of
+from tests.helpers import rows_of, session_settings
 from tests.llm.helpers import documents, prose, sample_rows, with_clashing_columns, words_of
 from trigraph.llm import near_duplicates, queries
 from trigraph.llm.near_duplicates import Similarity, drop_near_duplicates, near_duplicate_groups
-from trigraph.plans.scratch import ScratchTable
+from trigraph.plans.scratch import ScratchTable, materialize
 
 
 def groups_by_all_pairs(texts, width=5):
@@ -76,6 +77,15 @@ def test_crowds_are_compared_in_linear_time_whether_they_are_linked_or_not(spark
     assert sum(call.args[0].distinct().count() for call in compare.call_args_list) < 2 * len(texts)
 
 
+def test_the_set_of_a_pivot_of_many_tiles_is_sent_out_by_many_tasks(spark, tight_limits):
+    sets = materialize(spark.range(2000).selectExpr("id AS vertex", "array(id) AS set"))
+    guests = spark.range(1, 2000).selectExpr("id AS tile", "explode(array(0, id)) AS vertex")
+    with session_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        sent = near_duplicates._with_sets(guests, sets).selectExpr("tile", "set[0]", "spark_partition_id()").collect()
+    assert sorted(row[:2] for row in sent) == rows_of(guests)
+    assert max(Counter(row[2] for row in sent).values()) < len(sent) / 4
+
+
 def test_odd_rows(spark):
     long_text = prose(1, 150_000)
     texts = [None, None, "", " \n", "a b", "A\tB ", "b a", "a", "\xc9", "\xe9", "a a a a a a", "a a a a a"]

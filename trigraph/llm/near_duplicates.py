@@ -24,7 +24,7 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trigraph.graph import Graph
@@ -32,7 +32,8 @@ from trigraph.llm._arrays import bounds_of, hash_strings, list_array, owners_of,
 from trigraph.llm._documents import without_ids
 from trigraph.llm._texts import Words, text_chunks, text_function
 from trigraph.operators.components import component_labels, label_components
-from trigraph.plans.scratch import materialize, scratch_scope
+from trigraph.plans.limits import HOT_KEY_ROWS
+from trigraph.plans.scratch import ScratchTable, materialize, scratch_scope
 from trigraph.plans.skew import HotKeys, LookupTable, sized
 
 _DIGEST = ("digest_1", "digest_2")
@@ -181,7 +182,7 @@ def _confirmed_links(representatives: DataFrame, texts: DataFrame, similarity: S
     unfinished = materialize(_in_buckets(grouped, spans_groups_and_tiles).drop("block", "size"))
     if not unfinished.count:
         return links
-    hopeful = _with_enough_shared(unfinished.rows, sets, similarity)
+    hopeful = _with_enough_shared(unfinished.rows, sets.rows, similarity)
     return links.union(_compare_in_tiles(_remaining_tiles(hopeful, similarity), sets, similarity))
 
 
@@ -191,7 +192,7 @@ def _in_buckets(entries: DataFrame, wanted: Column, *facts: Column) -> DataFrame
     return LookupTable(buckets.where("wanted").drop("wanted"), ["bucket"], load="size").join(entries)
 
 
-def _stored_sets(texts: DataFrame, vertices: DataFrame, similarity: Similarity) -> DataFrame:
+def _stored_sets(texts: DataFrame, vertices: DataFrame, similarity: Similarity) -> ScratchTable:
     """The full shingle ``set`` of each wanted ``vertex``."""
 
     def as_lists(some: pa.Array) -> pa.Array:
@@ -200,7 +201,7 @@ def _stored_sets(texts: DataFrame, vertices: DataFrame, similarity: Similarity)
 
     wanted = texts.toDF("vertex", "text").join(vertices, "vertex")
     shingled = wanted.select("vertex", text_function(as_lists, "array<bigint>")("text").alias("set"))
-    return materialize(shingled.distinct()).rows
+    return materialize(shingled.distinct())
 
 
 def _into_blocks(members: DataFrame, within: list[str], similarity: Similarity) -> DataFrame:
@@ -255,16 +256,25 @@ def _remaining_tiles(entries: DataFrame, similarity: Similarity) -> DataFrame:
     return tiles.selectExpr("tile", "explode(ids) AS vertex")
 
 
-def _compare_in_tiles(guests: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
+def _compare_in_tiles(guests: DataFrame, sets: ScratchTable, similarity: Similarity) -> DataFrame:
     """Send each ``vertex``'s set once to each ``tile`` that it is wanted in, and store the links found."""
 
     def link(tile: pa.Table) -> pa.Table:
         return _spanning_links(tile["vertex"].to_numpy(), tile["set"].combine_chunks(), similarity)
 
-    tiles = guests.distinct().join(sets.hint("merge"), "vertex").groupBy("tile")
+    tiles = _with_sets(guests.distinct(), sets).groupBy("tile")
     return materialize(tiles.applyInArrow(link, "src bigint, dst bigint")).rows
 
 
+def _with_sets(guests: DataFrame, sets: ScratchTable) -> DataFrame:
+    """Add each guest's ``set``. A pivot or a straggler visits every tile of a huge group, and is then salted."""
+    popular = HotKeys()
+    if sets.count > HOT_KEY_ROWS.of(guests):
+        guests = materialize(guests).rows
+        popular = HotKeys.from_sample(guests, ["vertex"])
+    return popular.join(guests, sets.rows, ["vertex"])
+
+
 def _spanning_links(ids: np.ndarray, sets: pa.ListArray, similarity: Similarity) -> pa.Table:
     """Compare the sets of one tile, and link each id to the smallest one that it is connected to."""
     sizes = pc.list_value_length(sets).to_numpy().astype(np.int64)
