@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+from itertools import product
 
 import pyarrow as pa
 import pytest
@@ -65,6 +66,37 @@ def test_no_match_within_the_budget_is_lost_and_none_is_added(monkeypatch, rule,
         assert fewest_edits(row["passage"], texts[row["doc_id"]][row["start"] : row["stop"]]) == row["edits"]
 
 
+@pytest.mark.parametrize("hits_at_once", [1 << 21, 50])
+def test_passages_of_every_offset_and_length_match_as_in_a_full_alignment(monkeypatch, hits_at_once):
+    monkeypatch.setattr(decontamination, "_HITS_AT_ONCE", hits_at_once)
+    rule, draw = MatchRule(16, 8, 0.2, 3, quote_chars=11), random.Random(5)
+    items = ["".join(draw.choices("abc\xe9", k=length)) for length in (9, 15, 30)] + ["ab" * 10]
+    texts = [edited(("".join(items) * 2)[start : start + 20], start % 6, draw) for start in range(74)]
+    expected = {}
+    for (doc_id, text), item in product(enumerate(texts), items):
+        for start, length in product(range(len(item)), range(min(len(item), 11), 17)):
+            if start + length <= len(item) and (edits := fewest_edits(item[start:][:length], text)) <= length // 5:
+                key = doc_id, item, start // 4
+                expected[key] = min(edits, expected.get(key, edits))
+    batch = pa.record_batch({"doc_id": range(len(texts)), "text": texts})
+    found = pa.Table.from_batches(decontamination._PassageIndex.of(pa.array(items), rule).scan([batch])).to_pylist()
+    assert sorted((row["doc_id"], row["passage"], row["edits"]) for row in found) == sorted(
+        (doc_id, item, edits) for (doc_id, item, _), edits in expected.items()
+    )
+
+
+@pytest.mark.parametrize(("length", "edits"), [(50, 0), (50, 4), (58, 5), (69, 6), (80, 3), (80, 7)])
+def test_quotes_are_dropped_at_every_offset_wherever_their_edits_stand(spark, length, edits):
+    item, draw = ITEM.replace(" ", "-"), random.Random(length)
+    quotes = [
+        "".join("#" if place in changed else letter for place, letter in enumerate(item[start : start + length]))
+        for start in range(len(item) - length + 1)
+        for changed in (draw.sample(range(length), edits), range(length // 2, length // 2 + edits))
+    ]
+    docs = documents(spark, [f"{prose(1, 20)} {quote} {prose(2, 20)}" for quote in ["", *quotes]])
+    assert rows_of(drop_contaminated(docs, benchmark(spark, [(1, item)])).select("doc_id")) == [(0,)]
+
+
 def test_spans_refer_to_the_original_text(spark):
     quote = ITEM[:60].strip().upper().replace(" ", " \n\t")
     text = f"  \N{GRINNING FACE}\n\n{quote}  end"

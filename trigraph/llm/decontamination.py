@@ -2,10 +2,11 @@
 
 By the q-gram lemma, a passage of ``m`` characters that occurs with at most ``e`` edits shares at
 least ``m - q + 1 - q * e`` of its q-grams with the text, all on ``e + 1`` adjacent diagonals. Shared
-q-grams are counted in overlapping bands of diagonals, and only bands that reach this bound are
-aligned. The filter loses no match, and the alignment admits no false one.
+q-grams are counted in a window that slides along overlapping bands of diagonals, so a passage may
+start at any offset of its item, and only passages that reach this bound are aligned. The filter
+loses no match, and the alignment admits no false one.
 
-The passages travel to the documents as an index of bounded size, so no text is shuffled.
+The items travel to the documents as an index that holds each q-gram once, so no text is shuffled.
 """
 
 from __future__ import annotations
@@ -30,9 +31,9 @@ from trigraph.plans.skew import LookupTable
 _SPACE = ord(" ")
 _GRAM_MULTIPLIER = np.uint32(0x9E3779B1)
 _CHUNK_BYTES = 1 << 18
-# Repetitive text can share very many q-grams with the passages; they are counted this many at a time.
-_HITS_AT_ONCE = 1 << 21
-_BANDS_AT_ONCE = 1 << 13
+# Repetitive text can share very many q-grams with the items; they are counted this many at a time.
+_HITS_AT_ONCE = 1 << 20
+_ALIGNMENTS_AT_ONCE = 1 << 12
 
 
 @dataclass(frozen=True)
@@ -40,53 +41,58 @@ class MatchRule:
     """What counts as a leak. Case is ignored, and runs of white space or control codes are one space.
 
     Attributes:
-        passage_chars: Items are cut into passages of this length that start a quarter of it apart, so
-            that partial quotes are found. A shorter item is one passage.
+        passage_chars: A passage is any part of an item, at any offset, of ``quote_chars`` up to this
+            many characters. Longer passages allow more edits, which may all stand close together.
         min_chars: Items below this length would turn up in any text and are not searched for.
         edit_rate: The insertions, deletions and substitutions allowed per character of a passage.
         q: The length of a q-gram.
+        quote_chars: The least length of a passage, unless ``passage_chars`` or the whole item is shorter.
     """
 
     passage_chars: int = 80
     min_chars: int = 30
     edit_rate: float = 0.0875
     q: int = 9
+    quote_chars: int = 50
 
     def __post_init__(self) -> None:
         if not (1 <= self.q <= self.min_chars <= self.passage_chars and 0 <= self.edit_rate * self.q < 1):
             raise ValueError("expected 1 <= q <= min_chars <= passage_chars and 0 <= edit_rate < 1 / q")
+        if self.quote_chars < self.min_chars:
+            raise ValueError("expected min_chars <= quote_chars")
 
     def edit_budget(self, chars: np.ndarray) -> np.ndarray:
         """The edits allowed in passages of these lengths; never so many that no q-gram survives."""
         return np.minimum(np.floor(self.edit_rate * chars + 1e-9).astype(np.int64), chars // self.q - 1)
 
-    def passages_of(self, item: str) -> list[str]:
-        """The passages of an item that has been normalized."""
-        last = max(len(item) - self.passage_chars, 0)
-        starts = [*range(0, last, max(self.passage_chars // 4, 1)), last] if len(item) >= self.min_chars else []
-        return [item[start : start + self.passage_chars] for start in starts]
+    def least_shared(self, shortest: np.ndarray) -> np.ndarray:
+        """The q-grams that are sure to survive in any passage of at least these lengths."""
+        chars = np.arange(self.passage_chars, -1, -1)
+        return np.minimum.accumulate(chars + 1 - self.q * (self.edit_budget(chars) + 1))[::-1][shortest]
 
 
 def find_leaks(
     documents: DataFrame, benchmark: DataFrame, rule: MatchRule = MatchRule(), index_chars: int = 4_000_000
 ) -> DataFrame:
-    """One row for each ``doc_id`` and passage of an ``item_id`` that occurs in its ``text``.
-
-    A row gives the best occurrence: its ``edits``, and its ``start`` and ``stop`` in code points of
-    the original text, from 0. A benchmark with more than about ``index_chars`` characters of
-    passages is searched in several scans. Null and empty texts match nothing, repeated rows count
-    once, null ids are ids like any other, and further columns are ignored.
+    """The passages of each ``item_id`` that occur in the ``text`` of each ``doc_id``.
+
+    Passages overlap, so those that start in the same stretch of an item, a quarter of
+    ``passage_chars`` long, share a row. It gives the longest of their occurrences with the fewest
+    ``edits``, and its ``start`` and ``stop`` in code points of the original text, from 0. A benchmark
+    with more than about ``index_chars`` characters is searched in several scans, each for some whole
+    items. Null and empty texts match nothing, repeated rows count once, null ids are ids like any
+    other, and further columns are ignored.
     """
 
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def normalize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in text_chunks(batches):
-            passages = [rule.passages_of(item) for item in _Tape.of(chunk["text"], gap=1).texts()]
-            yield pa.record_batch({"item_id": chunk["item_id"], "passages": pa.array(passages, pa.list_(pa.string()))})
+            normalized = pa.array(_Tape.of(chunk["text"], gap=1).texts(), pa.string())
+            yield pa.record_batch({"passage": normalized, "item_id": chunk["item_id"]})
 
     items = benchmark.selectExpr("bigint(item_id) AS item_id", VALID_TEXT)
-    passages = items.mapInArrow(cut, "item_id bigint, passages array<string>")
-    passages = LookupTable(passages.selectExpr("explode(passages) AS passage", "item_id").distinct(), ["passage"])
-    scans = max(1, math.ceil(passages.size * rule.passage_chars / index_chars))
+    items = items.mapInArrow(normalize, "passage string, item_id bigint").where(F.length("passage") >= rule.min_chars)
+    passages = LookupTable(items.distinct(), ["passage"], chars=F.expr("coalesce(sum(length(passage)), 0)"))
+    scans = max(1, math.ceil(passages.stored.metrics["chars"] / index_chars))
     texts = documents.selectExpr("bigint(doc_id) AS doc_id", VALID_TEXT)
     found = []
     for scan in range(scans):
@@ -100,7 +106,7 @@ def find_leaks(
 def flag_contamination(documents: DataFrame, benchmark: DataFrame, rule: MatchRule = MatchRule()) -> DataFrame:
     """One row per document: ``doc_id``, whether it is ``contaminated``, and the evidence.
 
-    That is the number of items it quotes, ``n_items``, and of matching passages, ``n_passages``.
+    That is the number of items it quotes, ``n_items``, and of its leaks, ``n_passages``.
     Rows that share an id are judged together. See :func:`find_leaks` for odd input.
     """
     quoted = find_leaks(documents, benchmark, rule).groupBy("doc_id", "item_id").count()
@@ -150,39 +156,44 @@ class _Tape:
 
 @dataclass(frozen=True)
 class _PassageIndex:
-    """The q-grams of some passages, sorted by hash.
+    """The q-grams of some items, sorted by hash.
 
     Attributes:
-        codes: One row of code points per passage.
-        grams: The hash of each q-gram; ``owners`` and ``offsets`` say where it stands.
+        items: The normalized items. ``codes`` has their code points, one after another within ``bounds``.
+        shortest: Per item, the least length of a passage.
+        budgets: Per item, the most edits that any passage may have.
+        least_shared: Per item, the lemma's lowest bound for any passage.
+        grams: The hash of each q-gram; ``places`` says where it stands in ``codes``.
         band: Diagonals are binned by this power of two, and each two adjacent bins form a band.
     """
 
     rule: MatchRule
-    passages: pa.Array
+    items: pa.Array
     codes: np.ndarray
-    lengths: np.ndarray
+    bounds: np.ndarray
+    shortest: np.ndarray
     budgets: np.ndarray
+    least_shared: np.ndarray
     grams: np.ndarray
-    owners: np.ndarray
-    offsets: np.ndarray
+    places: np.ndarray
     band: int
 
     @classmethod
-    def of(cls, passages: pa.Array, rule: MatchRule) -> _PassageIndex:
-        width = rule.passage_chars
-        codes = np.array(passages.to_pylist(), f"U{width}").view(np.uint32)
-        lengths = pc.utf8_length(passages).to_numpy().astype(np.int64)
-        budgets = rule.edit_budget(lengths)
-        owners, offsets = owners_of(lengths - rule.q + 1), ranges(0, lengths - rule.q + 1)
-        grams = _gram_hashes(codes, rule.q)[owners * width + offsets]
+    def of(cls, items: pa.Array, rule: MatchRule) -> _PassageIndex:
+        codes = np.frombuffer("".join(items.to_pylist()).encode("utf-32-le"), np.uint32)
+        lengths = pc.utf8_length(items).to_numpy().astype(np.int64)
+        longest = np.minimum(lengths, rule.passage_chars)
+        shortest, budgets = np.minimum(longest, rule.quote_chars), rule.edit_budget(longest)
+        bounds = bounds_of(lengths)
+        places = ranges(bounds[:-1], lengths - rule.q + 1).astype(np.int32)
+        grams = _gram_hashes(codes, rule.q)[places]
         order = np.argsort(grams)
-        places = owners[order].astype(np.int32), offsets[order].astype(np.int32)
         band = 1 << int(budgets.max(initial=0)).bit_length()
-        return cls(rule, passages, codes.reshape(-1, width), lengths, budgets, grams[order], *places, band)
+        limits = shortest, budgets, rule.least_shared(shortest)
+        return cls(rule, items, codes, bounds, *limits, grams[order], places[order], band)
 
     def scan(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """The best occurrence of each passage in each text."""
+        """The best occurrence in each text for each stretch of an item; ``passage`` is the whole item."""
         # Slots address the sorted hashes by their leading bits, and most of them are empty.
         shift = 32 - min(len(self.grams).bit_length() + 3, 24)
         slots = bounds_of(np.bincount(self.grams >> shift, minlength=1 << (32 - shift))).astype(np.int32)
@@ -194,15 +205,15 @@ class _PassageIndex:
             positions = positions[tape.codes[positions] != 0]
             grams = grams[positions]
             slot = (grams >> shift).astype(np.intp)
-            bands = self._promising_bands(positions, grams, slots[slot], slots[slot + 1] - slots[slot])
-            found = [self._best_per_text(tape, self._align(tape.codes, *some)) for some in bands]
+            starts = self._promising_starts(positions, grams, slots[slot], slots[slot + 1] - slots[slot])
+            found = [self._best_per_text(tape, self._align(tape.codes, *some)) for some in starts]
             if any(matches.size for matches in found):
                 yield self._report(chunk["doc_id"], tape, self._best_per_text(tape, np.hstack(found)))
 
-    def _promising_bands(
+    def _promising_starts(
         self, positions: np.ndarray, grams: np.ndarray, first_entries: np.ndarray, entry_counts: np.ndarray
     ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """The passage and the lowest diagonal of each band that meets the lemma's bound."""
+        """Where the passages that meet the lemma's bound start, each with the lowest diagonal of its band."""
         reach, before, first = self.rule.passage_chars + self.band, bounds_of(entry_counts), 0
         while first < len(positions):
             following = max(np.searchsorted(before, before[first] + _HITS_AT_ONCE), first + reach)
@@ -210,55 +221,85 @@ class _PassageIndex:
             entries = ranges(first_entries[part], entry_counts[part])
             hits = first + owners_of(entry_counts[part])
             shared = np.flatnonzero(self.grams[entries] == grams[hits])
-            entries, hits = entries[shared], hits[shared]
-            passages, diagonals = self._count_bands(self.owners[entries], positions[hits] - self.offsets[entries])
-            for at in range(0, len(passages), _BANDS_AT_ONCE):
-                yield passages[at : at + _BANDS_AT_ONCE], diagonals[at : at + _BANDS_AT_ONCE]
+            places = self.places[entries[shared]]
+            keys = self._slide(places, (positions[hits[shared]] - places) // self.band)
+            for at in range(0, len(keys), _ALIGNMENTS_AT_ONCE):
+                some = keys[at : at + _ALIGNMENTS_AT_ONCE]
+                yield some & 0xFFFFFFFF, (some >> 32) * self.band
             first = following
 
-    def _count_bands(self, passages: np.ndarray, diagonals: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        keys = np.sort((passages.astype(np.int64) << 32) | (diagonals // self.band))
-        first = np.flatnonzero(run_starts(keys))
-        bins, counts = keys[first], np.diff(first, append=len(keys))
-        counts[:-1] += counts[1:] * (bins[1:] == bins[:-1] + 1)
-        bounds = self.lengths + 1 - self.rule.q * (self.budgets + 1)
-        bins = bins[counts >= bounds[bins >> 32]]
-        return bins >> 32, (bins & 0xFFFFFFFF) * self.band
-
-    def _align(self, codes: np.ndarray, passages: np.ndarray, diagonals: np.ndarray) -> np.ndarray:
-        """Align each passage around its band; rows passage, edits, start and stop of those within budget.
+    def _slide(self, places: np.ndarray, bins: np.ndarray) -> np.ndarray:
+        """``lower bin << 32 | start`` of each window with enough hits in a band, one of them in its lower bin."""
+        keys = (bins << 32) | places
+        # A hit is in two bands. The last bit tells whether it is in the band's lower bin.
+        keys = np.sort(np.concatenate([2 * keys + 1, 2 * (keys - (1 << 32))]))
+        keys, lower_before = keys >> 1, bounds_of(keys & 1)
+        span, fewest = self.rule.passage_chars - self.rule.q, self.least_shared.min(initial=self.rule.passage_chars)
+        # Most hits stand alone, and go before their items are looked up.
+        later = keys[fewest - 1 :]
+        first = np.flatnonzero(later - keys[: len(later)] <= span)
+        owners = self._owners_of(keys[first] & 0xFFFFFFFF)
+        stop = first + self.least_shared[owners]
+        enough = (stop <= len(keys)) & (lower_before.take(stop, mode="clip") > lower_before[first])
+        first, last, owners = keys[first[enough]], keys[stop[enough] - 1], owners[enough]
+        origins = first >> 32 << 32
+        low = np.maximum(last - span, origins + self.bounds[owners])
+        high = np.minimum(first, origins + self.bounds[owners + 1] - self.shortest[owners])
+        low, high = low[low <= high], high[low <= high]
+        low[1:] = np.maximum(low[1:], high[:-1] + 1)
+        return ranges(low, high + 1 - low)
+
+    def _align(self, codes: np.ndarray, places: np.ndarray, diagonals: np.ndarray) -> np.ndarray:
+        """Align the passages from each place around its band; rows place, edits, start, stop and length of the best.
 
         A match is charged to the bin of its lowest shared q-gram, so it strays less than a bin from
         it. Cells hold ``edits * width + first diagonal``, so one minimum keeps track of both.
         """
-        width, lowest, lengths = 3 * self.band, diagonals - self.band, self.lengths[passages]
-        lane = np.arange(width, dtype=np.int32)[:, None]
+        width, lowest, owners = 3 * self.band, places + diagonals - self.band, self._owners_of(places)
+        shortest, room, edits = self.shortest[owners], self.bounds[owners + 1] - places, self.budgets[owners]
+        starts, stops, lengths = np.zeros((3, len(places)), np.int64)
         window = codes[lowest + np.arange(self.rule.passage_chars + width)[:, None]]
-        cells, edit = np.repeat(lane, len(passages), axis=1), np.int32(width)
-        for row, letters in enumerate(self.codes[passages].T):
-            step = cells + edit * (window[row : row + width] != letters)
+        cells, edit = np.repeat(np.arange(width, dtype=np.int32)[:, None], len(places), axis=1), np.int32(width)
+        live = np.arange(len(places))
+        for length, budget in enumerate(self.rule.edit_budget(np.arange(self.rule.passage_chars) + 1), start=1):
+            step = cells + edit * (window[:width] != self.codes.take(places[live] + length - 1, mode="clip"))
             np.minimum(step[:-1], cells[1:] + edit, out=step[:-1])
-            step = np.minimum.accumulate(step - edit * lane, axis=0) + edit * lane
-            cells = np.where(row < lengths, step, cells)
-        edits, first_lane = np.divmod(cells.min(axis=0), width)
-        matches = np.stack([passages, edits, lowest + first_lane, lowest + cells.argmin(axis=0) + lengths])
-        return matches[:, edits <= self.budgets[passages]]
+            # A run of insertions within the budget is shorter than a bin, and so a sum of these.
+            for run in (1 << bit for bit in range(self.band.bit_length() - 1)):
+                np.minimum(step[run:], step[:-run] + edit * run, out=step[run:])
+            cells, window = step, window[1:]
+            spent, first_lane = np.divmod(cells.min(axis=0), width)
+            hopeful = (spent <= edits[live]) & (length <= room[live])
+            if (better := np.flatnonzero(hopeful & (spent <= budget) & (length >= shortest[live]))).size:
+                at = live[better]
+                edits[at], lengths[at], starts[at] = spent[better], length, lowest[at] + first_lane[better]
+                stops[at] = lowest[at] + cells[:, better].argmin(axis=0) + length
+            if not hopeful.any():
+                break
+            if 4 * hopeful.sum() <= 3 * len(live):
+                live, cells, window = live[hopeful], cells.compress(hopeful, axis=1), window.compress(hopeful, axis=1)
+        return np.stack([places, edits, starts, stops, lengths])[:, lengths > 0]
+
+    def _owners_of(self, places: np.ndarray) -> np.ndarray:
+        return np.searchsorted(self.bounds, places, side="right") - 1
 
     def _rows_of(self, tape: _Tape, matches: np.ndarray) -> np.ndarray:
         return np.searchsorted(tape.starts, (matches[2] + matches[3]) // 2, side="right") - 1
 
     def _best_per_text(self, tape: _Tape, matches: np.ndarray) -> np.ndarray:
-        pairs = self._rows_of(tape, matches) * len(self.passages) + matches[0]
-        order = np.lexsort((matches[3], matches[2], matches[1], pairs))
+        places, edits, starts, stops, lengths = matches
+        stretches = places - (places - self.bounds[self._owners_of(places)]) % max(self.rule.passage_chars // 4, 1)
+        pairs = self._rows_of(tape, matches) * len(self.codes) + stretches
+        order = np.lexsort((stops, starts, -lengths, edits, pairs))
         return matches[:, order[run_starts(pairs[order])]]
 
     def _report(self, ids: pa.Array, tape: _Tape, matches: np.ndarray) -> pa.RecordBatch:
-        rows, (passages, edits, starts, stops) = self._rows_of(tape, matches), matches
+        rows, (places, edits, starts, stops, _) = self._rows_of(tape, matches), matches
         # An alignment may spend edits on the gap beside its text; the span ends with the text.
         letters, origins = np.flatnonzero(tape.codes), np.flatnonzero(tape.kept)
         first, last = letters[np.searchsorted(letters, starts)], letters[np.searchsorted(letters, stops) - 1]
         start, stop = origins[first] - tape.original_starts[rows], origins[last] + 1 - tape.original_starts[rows]
-        found = {"doc_id": ids.take(rows), "passage": self.passages.take(passages)}
+        found = {"doc_id": ids.take(rows), "passage": self.items.take(self._owners_of(places))}
         return pa.record_batch(found | {"edits": edits, "start": start, "stop": stop})
 
 
