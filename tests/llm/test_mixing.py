@@ -11,6 +11,7 @@ from tests.helpers import frame, rows_of
 from tests.llm.helpers import sample_rows, with_clashing_columns, words_of
 from trigraph.llm import queries
 from trigraph.llm.mixing import Curriculum, cycled_schedules, mix, plan_mix
+from trigraph.llm.tables import SCHEMAS
 
 
 def corpus(spark, rows):
@@ -89,3 +90,13 @@ def test_the_job_meets_its_targets_and_repeats_itself(spark, larger_dir):
         rates += [target / (3, 1, 2)[number % 3]] * (target < 2 * supply)
         total += target - 1.5 * supply
     assert rates == pytest.approx([rates[0]] * len(rates)) and total == pytest.approx(0, abs=1e-6)
+
+
+def test_the_job_reports_the_words_that_are_in_the_mix(spark, tmp_path):
+    # Two rows share each id, so the mix uses some of them more often than they were planned.
+    rows = [(doc_id, "two words", None, "a", None) for doc_id in [None, 1, 2, 3, 4] * 2] + [(5, "", None, "a", None)]
+    docs = frame(spark, rows, SCHEMAS["documents"])
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    uses = Counter(row.doc_id for row in mix(docs, queries.standard_curriculum(docs)).collect())
+    taken = queries.source_mix(spark, str(tmp_path)).groupBy("doc_id").sum("taken")
+    assert dict(taken.collect()) == {doc_id: 2 * uses[doc_id] for doc_id, *_ in rows}

@@ -79,8 +79,13 @@ def mix(documents: DataFrame, curriculum: Curriculum) -> DataFrame:
     Rows that share a ``doc_id`` stay together: each appears as often as the most used of them. See
     :func:`plan_mix` for other odd input.
     """
+    return follow_plan(documents, plan_mix(documents, curriculum))
+
+
+def follow_plan(documents: DataFrame, plan: DataFrame) -> DataFrame:
+    """Like :func:`mix`, for a plan that :func:`plan_mix` has already made of these documents."""
     key, position = unused_name(documents, "planned_id"), unused_name(documents, "position")
-    plan = plan_mix(documents, curriculum).where(F.size("positions") > 0).groupBy(F.col("doc_id").alias(key))
+    plan = plan.where(F.size("positions") > 0).groupBy(F.col("doc_id").alias(key))
     uses = materialize(plan.agg(F.max(F.struct(F.size("positions"), "positions"))["positions"].alias(position)))
     placed = documents.join(sized(uses.rows, uses.count), F.col("doc_id").eqNullSafe(F.col(key)))
     return placed.withColumn(position, F.explode(position)).orderBy(position, key).drop(position, key)

@@ -12,10 +12,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trigraph.functions.literals import parameter_rows, struct_array
+from trigraph.llm._texts import word_count
 from trigraph.llm.decontamination import flag_contamination
 from trigraph.llm.html_extraction import extract_main_text
 from trigraph.llm.language_model import LanguageModel
-from trigraph.llm.mixing import Curriculum, cycled_schedules, plan_mix
+from trigraph.llm.mixing import Curriculum, cycled_schedules, follow_plan, plan_mix
 from trigraph.llm.near_duplicates import Similarity, near_duplicate_groups
 from trigraph.llm.neighbors import nearest_neighbors
 from trigraph.llm.quality import fit_quality_model, score_quality
@@ -23,6 +24,7 @@ from trigraph.llm.sharding import assign_shards, rendezvous_shard
 from trigraph.llm.tables import read_table
 from trigraph.llm.token_counts import UnigramModel, count_tokens
 from trigraph.llm.urls import judge_urls
+from trigraph.plans.scratch import materialize
 
 URL_RULES = [
     {"host": "net", "path": "/", "verdict": "block"},
@@ -107,10 +109,16 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Plan the standard curriculum: the words taken from every document, and when."""
+    """Mix by the standard curriculum: every document's plan, and the words of it that the mix has ``taken``."""
     documents = read_table(spark, data_dir, "documents")
-    plan = plan_mix(documents, standard_curriculum(documents))
-    return plan.selectExpr("doc_id", "size", "source_size", "target", "size * size(positions) AS taken", "positions")
+    plan = materialize(plan_mix(documents, standard_curriculum(documents))).rows
+    # Words are counted in the sorted texts. Unless the counts are stored, the optimizer drops the sort.
+    mixed = materialize(follow_plan(documents, plan).select("doc_id", word_count("text").alias("size"))).rows
+    rows = mixed.withColumn("used", F.lit(True)).union(plan.select("doc_id", "size", F.lit(False)))
+    # Rows that share an id are all used equally often.
+    uses = rows.groupBy("doc_id", "size").agg(F.expr("count_if(used) DIV count_if(NOT used)"))
+    counted = plan.join(uses.toDF("mixed_id", "words", "uses"), F.expr("doc_id <=> mixed_id AND size = words"), "left")
+    return counted.selectExpr("doc_id", "size", "source_size", "target", "words * uses AS taken", "positions")
 
 
 def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
