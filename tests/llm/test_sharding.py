@@ -11,10 +11,11 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from tests.helpers import rows_of
+from tests.helpers import frame, rows_of
 from tests.llm.helpers import documents, sample_rows, with_clashing_columns
 from trigraph.llm import queries, sharding
 from trigraph.llm.sharding import SlotOrder, assign_shards, rendezvous_shard, write_shards
+from trigraph.llm.tables import SCHEMAS
 
 
 def shards_of(spark, shards):
@@ -104,3 +105,18 @@ def test_the_job_reports_every_document(spark, larger_dir):
     assert {row.shard for row in result.collect()} == set(range(16))
     assert all(row.grown_shard in (row.shard, 16) for row in result.collect())
     assert_gapless(result)
+
+
+@pytest.mark.parametrize("texts", [[], ["one", None, "", "\xe9t\xe9"]])
+def test_the_job_digests_the_texts_that_it_has_written(spark, monkeypatch, tmp_path, texts):
+    rows = [(doc_id, text, None, None, None) for doc_id, text in enumerate(texts)]
+    frame(spark, rows, SCHEMAS["documents"]).write.parquet(f"{tmp_path}/documents.parquet")
+
+    def write_altered(assigned, path):
+        # Made-up damage on the way to storage, which the digests have to show.
+        write_shards(assigned.withColumn("text", F.upper("text")), path)
+
+    monkeypatch.setattr(queries, "write_shards", write_altered)
+    stored = [(text or "").upper().encode() for text in texts]
+    expected = [(doc_id, len(data) + 1, zlib.crc32(data)) for doc_id, data in enumerate(stored)]
+    assert [row[:3] for row in rows_of(queries.document_shards(spark, str(tmp_path)))] == expected

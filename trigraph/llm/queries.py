@@ -20,11 +20,11 @@ from trigraph.llm.mixing import Curriculum, cycled_schedules, follow_plan, plan_
 from trigraph.llm.near_duplicates import Similarity, near_duplicate_groups
 from trigraph.llm.neighbors import nearest_neighbors
 from trigraph.llm.quality import fit_quality_model, score_quality
-from trigraph.llm.sharding import assign_shards, rendezvous_shard
+from trigraph.llm.sharding import assign_shards, rendezvous_shard, write_shards
 from trigraph.llm.tables import read_table
 from trigraph.llm.token_counts import UnigramModel, count_tokens
 from trigraph.llm.urls import judge_urls
-from trigraph.plans.scratch import materialize
+from trigraph.plans.scratch import materialize, scratch_path
 
 URL_RULES = [
     {"host": "net", "path": "/", "verdict": "block"},
@@ -122,15 +122,19 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Put every document into one of 16 shards, and show where it would be with one more."""
+    """Write the documents to 16 shards, digest each as stored, and show where it would be with one more."""
+    assigned, path = assign_shards(read_table(spark, data_dir, "documents"), SHARDS), scratch_path(spark, "shards")
+    write_shards(assigned, path)
     content = F.coalesce(F.col("text"), F.lit("")).cast("binary")
-    digests = read_table(spark, data_dir, "documents").select(
+    return spark.read.schema(assigned.schema).parquet(path).select(
         "doc_id",
         (F.length(content).cast("bigint") + 1).alias("size"),
         F.crc32(content).alias("text_crc32"),
         F.lit("key").alias("law"),
+        "shard",
+        "slot",
+        rendezvous_shard(F.col("doc_id"), SHARDS + 1).alias("grown_shard"),
     )
-    return assign_shards(digests, SHARDS).withColumn("grown_shard", rendezvous_shard(F.col("doc_id"), SHARDS + 1))
 
 
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
