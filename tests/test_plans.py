@@ -13,7 +13,7 @@ from trigraph import filesystem
 from trigraph.plans import limits
 from trigraph.plans.aggregates import add_up, with_offsets
 from trigraph.plans.scratch import materialize, scratch_scope, shared_root
-from trigraph.plans.skew import HotKeys, LookupTable
+from trigraph.plans.skew import HotKeys, LookupTable, sized
 
 
 @pytest.fixture
@@ -54,6 +54,16 @@ def test_a_table_s_counted_size_picks_the_join(spark, skewed, broadcast_rows, ta
         assert method in final_plan(lookup.join(skewed).groupBy().count())
 
 
+@pytest.mark.parametrize("payload", ["text", "array(struct(binary(text)))", "map(1, text)", "sequence(1, length DIV 8)"])
+@pytest.mark.parametrize(("length", "method"), [(80, "BroadcastHashJoin"), (8000, "ShuffledHashJoin")])
+def test_few_rows_are_not_broadcast_if_they_are_long(spark, payload, length, method):
+    values = spark.range(20).selectExpr("id AS key", f"{length} AS length", f"repeat('x', {length}) AS text")
+    values, rows = values.selectExpr("key", f"if(key = 0, NULL, {payload}) AS `a.b`"), spark.range(30).toDF("key")
+    with session_settings(spark, {limits.BROADCAST_BYTES.key: "100000"}):
+        assert method in final_plan(LookupTable(values, ["key"]).join(rows))
+        assert method in final_plan(rows.join(sized(values, 20), "key"))
+
+
 def test_add_up_fills_gaps_with_zero(spark):
     keys = frame(spark, [("a",), ("b",), ("c",)], "key string")
     left = frame(spark, [("a", 1), ("a", 2)], "key string, x int")

@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from trigraph.functions.measures import ratio
 from trigraph.graph import Graph, Neighborhoods
 from trigraph.plans.aggregates import add_up, count_by
-from trigraph.plans.limits import BROADCAST_ROWS, HOT_KEY_ROWS
+from trigraph.plans.limits import HOT_KEY_ROWS
 from trigraph.plans.scratch import ScratchTable, materialize
+from trigraph.plans.sizes import may_broadcast, row_bytes
 from trigraph.plans.skew import HotKeys, LookupTable, tiled_self_join
 
 # A neighbor set's signature has this many 64-bit words; each neighbor flips one of the bits.
@@ -28,8 +29,12 @@ def common_neighbors(graph: Graph | Neighborhoods, pairs: DataFrame, carry: str
     particular order, with the suffixes ``_2`` and ``_3``.
     """
     ends = ["if(degree_u <= degree_v, u, v) AS vertex", "if(degree_u <= degree_v, v, u) AS far"]
-    seeds = materialize(pairs.selectExpr("*", *ends), steps=F.expr("coalesce(sum(least(degree_u, degree_v)), 0)"))
-    broadcast_rows = BROADCAST_ROWS.of(pairs)
+    seeds = pairs.selectExpr("*", *ends)
+    widest = F.coalesce(F.max(F.lit(row_bytes(seeds))), F.lit(0))
+    seeds = materialize(seeds, steps=F.expr("coalesce(sum(least(degree_u, degree_v)), 0)"), widest=widest)
+
+    def are_few(count: int) -> bool:
+        return may_broadcast(seeds.rows, count, count * seeds.metrics["widest"])
 
     def carried(side: int) -> list[str]:
         return [f"{carry} AS {carry}_{side}"] if carry else []
@@ -43,12 +48,12 @@ def common_neighbors(graph: Graph | Neighborhoods, pairs: DataFrame, carry: str
 
     def walk(start: ScratchTable) -> DataFrame:
         arcs, key = graph.arcs.selectExpr(*graph.by, "vertex", "neighbor AS w", *carried(2)), [*graph.by, "vertex"]
-        few = start.count <= broadcast_rows
+        few = are_few(start.count)
         steps = arcs.join(F.broadcast(start.rows), key) if few else _walk_by_shuffle(arcs, start.rows, key)
         return steps.where("w != far").selectExpr("*", *asked)
 
     edge = [*graph.by, "low", "high"]
-    if seeds.metrics["steps"] <= broadcast_rows:
+    if are_few(seeds.metrics["steps"]):
         closed = closing.join(F.broadcast(walk(seeds)), edge)
     else:
         # Many pairs of a leaf and a hub can ask for the same edge between two hubs, but each only once.

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 @dataclass(frozen=True)
 class Limit:
-    """A row count that can be tuned with ``spark.conf.set(limit.key, ...)``."""
+    """A number of rows or bytes that can be tuned with ``spark.conf.set(limit.key, ...)``."""
 
     key: str
     default: int
@@ -23,8 +23,9 @@ class Limit:
         return int(spark.conf.get(self.key, str(self.default)))
 
 
-# The most rows of a lookup table that are broadcast. Larger tables are joined by shuffle.
+# The most rows, and the most bytes, of a lookup table that are broadcast. Larger tables are joined by shuffle.
 BROADCAST_ROWS = Limit("spark.trigraph.broadcastRows", 500_000)
+BROADCAST_BYTES = Limit("spark.trigraph.broadcastBytes", 32 << 20)
 
 # A key with more rows than this is hot, and its rows are split into pieces of about this size.
 HOT_KEY_ROWS = Limit("spark.trigraph.hotKeyRows", 50_000)

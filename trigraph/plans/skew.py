@@ -15,8 +15,9 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from trigraph.plans.limits import BROADCAST_ROWS, HOT_KEY_ROWS, TASK_ROWS
+from trigraph.plans.limits import HOT_KEY_ROWS, TASK_ROWS
 from trigraph.plans.scratch import ScratchTable, materialize
+from trigraph.plans.sizes import may_broadcast, row_bytes, total_bytes
 
 # This many of the hottest keys are named in the plan. Any others are listed by slot, a remainder of
 # their hash. That bounds the plan's size, at the price of also splitting the keys that share the slot.
@@ -40,8 +41,8 @@ def shuffled(table: DataFrame, size: int | None) -> DataFrame:
 
 
 def sized(table: DataFrame, size: int) -> DataFrame:
-    """Mark the smaller side of a join without hot keys: broadcast if ``size`` allows, else shuffled."""
-    return F.broadcast(table) if size <= BROADCAST_ROWS.of(table) else shuffled(table, size)
+    """Mark the smaller side, of at most ``size`` rows, of a join without hot keys: broadcast if it may be."""
+    return F.broadcast(table) if may_broadcast(table, size) else shuffled(table, size)
 
 
 def rough_sizes(
@@ -128,7 +129,7 @@ class HotKeys:
 class LookupTable:
     """A stored table with one row per key, for large and possibly skewed tables to join against.
 
-    It is broadcast if its counted size is within the limit, and joined by salted shuffle otherwise.
+    It is broadcast if its counted rows and bytes are within the limits, and joined by salted shuffle otherwise.
     ``load`` names a column that tells how many rows will ask for each key, such as a degree; it
     spares the sampling pass that otherwise finds the hot keys.
     """
@@ -136,6 +137,8 @@ class LookupTable:
     def __init__(self, frame: DataFrame, key: Sequence[str], load: str | None = None, **metrics: Column):
         if load:
             metrics["_max_load"] = F.max(load)
+        if not isinstance(row_bytes(frame), int):
+            metrics["_bytes"] = total_bytes(frame)
         self.key = tuple(key)
         self.stored = materialize(frame, **metrics)
         self.rows = self.stored.rows
@@ -145,7 +148,7 @@ class LookupTable:
     @property
     def fits_broadcast(self) -> bool:
         """Whether joins send the table to every executor instead of shuffling the other side."""
-        return self.size <= BROADCAST_ROWS.of(self.rows)
+        return may_broadcast(self.stored.rows, self.size, self.stored.metrics.get("_bytes"))
 
     @cached_property
     def hot(self) -> HotKeys:
