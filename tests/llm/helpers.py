@@ -5,12 +5,18 @@ from __future__ import annotations
 import random
 import re
 
+import duckdb
+import pyarrow as pa
 import pyarrow.parquet as pq
 
-from tests.helpers import frame
+from tests.helpers import arrow_table, frame
+from trigraph.llm.tables import SCHEMAS
 
 # Names that the operators use for their own columns.
-CLASHING = "shard slot position score rank key block origin offset size one record template rejected_id".split()
+CLASHING = (
+    "shard slot position score rank key block origin offset size one record template rejected_id "
+    "term count part value words votes kept n_words mask good"
+).split()
 
 
 def prose(seed, words):
@@ -39,3 +45,14 @@ def with_clashing_columns(rows):
 
 def sample_rows(folder, name):
     return pq.read_table(f"{folder}/{name}.parquet").to_pylist()
+
+
+def with_extra_rows(sample_folder, folder, extra):
+    """Copy sample tables into ``folder`` with the ``extra`` rows of each, and return a DuckDB connection to them."""
+    database = duckdb.connect()
+    for name, rows in extra.items():
+        added = arrow_table(rows, SCHEMAS[name])
+        sample = pq.read_table(f"{sample_folder}/{name}.parquet", columns=added.column_names).cast(added.schema)
+        pq.write_table(pa.concat_tables([sample, added]), f"{folder}/{name}.parquet")
+        database.read_parquet(f"{folder}/{name}.parquet").create_view(name)
+    return database

@@ -10,14 +10,17 @@ from pyspark import cloudpickle
 
 from tests.helpers import frame
 from trigraph.llm.decontamination import flag_contamination
+from trigraph.llm.filter_audit import apply_filters, audit_filters
 from trigraph.llm.html_extraction import extract_main_text
 from trigraph.llm.language_model import Architecture, LanguageModel
 from trigraph.llm.mixing import mix
 from trigraph.llm.near_duplicates import near_duplicate_groups
 from trigraph.llm.neighbors import nearest_neighbors
 from trigraph.llm.quality import fit_quality_model, score_quality
+from trigraph.llm.quality_rules import judge_documents
 from trigraph.llm.queries import standard_curriculum
 from trigraph.llm.sharding import assign_shards
+from trigraph.llm.source_divergence import audit_sources
 from trigraph.llm.token_counts import UnigramModel, count_tokens
 from trigraph.llm.urls import judge_urls
 
@@ -38,6 +41,9 @@ OPERATORS = {
     "mixing": lambda rows: mix(rows, standard_curriculum(rows)),
     "sharding": lambda rows: assign_shards(rows, 2),
     "language_model": lambda rows: LanguageModel.fit(rows, Architecture(rounds=1)).score(rows),
+    "source_divergence": lambda rows: audit_sources(rows.selectExpr("*", "string(X'FF') AS lang"), min_documents=1),
+    "quality_rules": lambda rows: judge_documents(rows)[0],
+    "filter_audit": lambda rows: audit_filters(apply_filters(rows, {}, "E", ["source"]), "E", "source"),
 }
 
 

@@ -14,13 +14,16 @@ from pyspark.sql import functions as F
 from trigraph.functions.literals import parameter_rows, struct_array
 from trigraph.llm._texts import word_count
 from trigraph.llm.decontamination import flag_contamination
+from trigraph.llm.filter_audit import apply_filters, audit_filters, with_marks
 from trigraph.llm.html_extraction import extract_main_text
 from trigraph.llm.language_model import LanguageModel
 from trigraph.llm.mixing import Curriculum, cycled_schedules, follow_plan, plan_mix
 from trigraph.llm.near_duplicates import Similarity, near_duplicate_groups
 from trigraph.llm.neighbors import nearest_neighbors
 from trigraph.llm.quality import fit_quality_model, score_quality
+from trigraph.llm.quality_rules import judge_documents
 from trigraph.llm.sharding import assign_shards, rendezvous_shard, write_shards
+from trigraph.llm.source_divergence import audit_sources
 from trigraph.llm.tables import read_table
 from trigraph.llm.token_counts import UnigramModel, count_tokens
 from trigraph.llm.urls import judge_urls
@@ -36,6 +39,14 @@ TOKENIZER_FILE = "piece_bpe_32k.model"
 # Weights at the start, the middle and the end of training. Their means over time are 3, 1 and 2.
 SCHEDULE_CYCLE = [[4.0, 3.0, 2.0], [0.5, 1.0, 1.5], [1.0, 2.0, 3.0]]
 SHARDS = 16
+# What makes a document fail each filter: too short, too repetitive, too many capitals, any markup symbol.
+TEXT_FILTERS = {
+    "A": "size(words) < 200",
+    "B": "100L * size(array_distinct(words)) < 50L * size(words)",
+    "C": "100L * regexp_count(text, '[A-Z]') > 3L * length(text)",
+    "D": "text RLIKE '[#$%&*|]'",
+}
+COPY_FILTER = "E"
 
 
 def standard_curriculum(documents: DataFrame) -> Curriculum:
@@ -142,3 +153,83 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     documents = read_table(spark, data_dir, "documents")
     scores = LanguageModel.fit(documents.where(~held_out(5))).score(documents)
     return scores.select("doc_id", held_out(5).alias("held_out"), *scores.columns[1:])
+
+
+def source_divergence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compare the sources of each language over the terms in ten or more of its documents."""
+    return audit_sources(read_table(spark, data_dir, "documents"), min_documents=10, top_terms=10)
+
+
+SOURCE_DIVERGENCE_SQL = r"""
+WITH docs AS MATERIALIZED (
+    SELECT row_number() OVER () AS doc, coalesce(lang, '') AS lang, coalesce(source, '') AS source,
+        translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS text
+    FROM documents),
+uses AS (SELECT doc, lang, source, unnest(regexp_extract_all(text, '[^\x00-\x40\x5B-\x60\x7B-\x7F]+')) AS term FROM docs),
+kept AS (SELECT lang, term, count(*) AS overall FROM uses GROUP BY ALL HAVING count(DISTINCT doc) >= 10),
+sources AS (SELECT DISTINCT lang, source FROM docs),
+counts AS (
+    SELECT lang, source, term, overall, coalesce(n, 0) AS n FROM sources JOIN kept USING (lang)
+    LEFT JOIN (SELECT lang, source, term, count(*) AS n FROM uses GROUP BY ALL) USING (lang, source, term)),
+shares AS (
+    SELECT lang, source, term, n, 1 + 1000000000::HUGEINT * (n + 2) // sum(n + 2) OVER own AS p,
+        1 + 1000000000::HUGEINT * (overall + 2) // sum(overall + 2) OVER own AS q
+    FROM counts WINDOW own AS (PARTITION BY lang, source)),
+distances AS (
+    SELECT lang, a.source, b.source AS item, sum((a.p - b.p) * (a.p - b.p) // (a.p + b.p)) AS value
+    FROM shares a JOIN shares b USING (lang, term) GROUP BY ALL),
+report AS (
+    SELECT lang, source, 'pair' AS part, item, coalesce(value, 0) AS value
+    FROM (SELECT lang, a.source, b.source AS item FROM sources a JOIN sources b USING (lang) WHERE a.source <> b.source)
+    LEFT JOIN distances USING (lang, source, item)
+    UNION ALL
+    SELECT lang, source, 'term', term, (p - q) * (p - q) // (p + q) FROM shares WHERE n > 0 AND p > q)
+SELECT lang, source, part, item, value::BIGINT AS value,
+    row_number() OVER (PARTITION BY lang, source, part ORDER BY value DESC, item)::INTEGER AS rank
+FROM report QUALIFY part = 'pair' OR rank <= 10"""
+
+
+def rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Let the standard rules vote on every document, and keep the likely good ones within the hard limits."""
+    judged, _ = judge_documents(read_table(spark, data_dir, "documents"))
+    counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
+    return judged.select("doc_id", *counts, "base_failed", "kept", "quality")
+
+
+def filter_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show per language what five filters remove in each of their orders, good and toxic documents apart."""
+    conditions = {letter: F.expr(condition) for letter, condition in TEXT_FILTERS.items()}
+    verdicts = apply_filters(read_table(spark, data_dir, "documents"), conditions, COPY_FILTER, carry=["lang"])
+    marks = {"good": F.expr("quality = 1"), "toxic": F.expr("toxic = 1")}
+    verdicts = with_marks(verdicts, read_table(spark, data_dir, "labels"), marks)
+    return audit_filters(verdicts, "".join(TEXT_FILTERS) + COPY_FILTER, part="lang", marks=list(marks))
+
+
+FILTER_INTERACTIONS_SQL = r"""
+WITH docs AS (
+    SELECT doc_id, coalesce(lang, '') AS part, coalesce(text, '') AS body,
+        regexp_extract_all(body, '[^\x20\x09-\x0D]+') AS words
+    FROM documents),
+failures AS (
+    SELECT part, quality = 1 AS good, toxic = 1 AS toxic, [
+        if(len(words) < 200, 'A', NULL),
+        if(100 * len(list_distinct(words)) < 50 * len(words), 'B', NULL),
+        if(100 * len(regexp_extract_all(body, '[A-Z]')) > 3 * length(body), 'C', NULL),
+        if(regexp_matches(body, '[#$%&*|]'), 'D', NULL),
+        if(doc_id > min(doc_id) OVER (PARTITION BY body), 'E', NULL)] AS failed
+    FROM docs LEFT JOIN labels USING (doc_id)),
+kinds AS (SELECT *, count(*) AS n FROM failures GROUP BY ALL),
+letters(x) AS (VALUES ('A'), ('B'), ('C'), ('D'), ('E')),
+steps AS (
+    SELECT [a.x, b.x, c.x, d.x, e.x] AS chain, step::INTEGER AS step, chain[step] AS letter
+    FROM letters a, letters b, letters c, letters d, letters e, range(1, 6) numbers(step) WHERE list_unique(chain) = 5),
+fates AS (
+    SELECT *, list_contains(failed, letter) AS fails, list_has_any(failed, chain[:step - 1]) AS gone FROM kinds, steps),
+figures AS (
+    SELECT part, array_to_string(chain, '') AS filter_order, step, letter,
+        sum(if(NOT fails AND NOT gone, n, 0)) AS kept, sum(if(fails AND NOT gone, n, 0)) AS removed,
+        sum(if(fails AND gone, n, 0)) AS redundant, sum(if(fails AND list_count(failed) = 1, n, 0)) AS unique_fails,
+        sum(if(fails AND NOT gone AND good, n, 0)) AS good_lost,
+        sum(if(fails AND NOT gone AND toxic, n, 0)) AS toxic_lost
+    FROM fates GROUP BY ALL)
+SELECT * EXCLUDE (letter), sum(removed) OVER (PARTITION BY part, letter) AS shapley FROM figures"""
