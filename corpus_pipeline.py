@@ -14,7 +14,7 @@ from trigraph.llm.mixing import mix
 from trigraph.llm.near_duplicates import drop_near_duplicates
 from trigraph.llm.quality import drop_low_quality, fit_quality_model
 from trigraph.llm.queries import SHARDS, standard_curriculum
-from trigraph.llm.sharding import SlotOrder, assign_shards
+from trigraph.llm.sharding import assign_shards_in_order
 from trigraph.llm.tables import read_table
 from trigraph.plans.scratch import materialize, scratch_scope
 
@@ -40,8 +40,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def shard(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Add ``shard`` and ``slot``. Slots keep the stored order, so every shard follows the curriculum."""
-    return assign_shards(docs, SHARDS, order=SlotOrder.as_stored(docs))
+    """Add ``shard`` and ``slot``. Slots keep the order of the rows, so every shard follows the curriculum."""
+    return assign_shards_in_order(docs, SHARDS)
 
 
 STAGES = [

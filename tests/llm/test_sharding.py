@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import zlib
 from collections import Counter
 from unittest.mock import Mock
@@ -9,12 +10,13 @@ from unittest.mock import Mock
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+import xxhash
 from pyspark.sql import functions as F
 
-from tests.helpers import frame, rows_of
+from tests.helpers import final_plan, frame, rows_of
 from tests.llm.helpers import documents, sample_rows, with_clashing_columns
 from trigraph.llm import queries, sharding
-from trigraph.llm.sharding import SlotOrder, assign_shards, rendezvous_shard, write_shards
+from trigraph.llm.sharding import SlotOrder, assign_shards, assign_shards_in_order, rendezvous_shard, write_shards
 from trigraph.llm.tables import SCHEMAS
 
 
@@ -28,6 +30,34 @@ def assert_gapless(assigned):
     assert places == [(shard, slot) for shard in sorted(sizes) for slot in range(sizes[shard])]
 
 
+def test_places_equal_those_of_a_plain_rendezvous(spark):
+    weights, keys = {0: 1.0, 3: 2.5, 4: 0.5}, range(-200, 200)
+
+    def draw(key, shard):
+        bits = xxhash.xxh64_intdigest(shard.to_bytes(4, "little"), xxhash.xxh64_intdigest(str(key).encode(), 42))
+        return math.log(((bits >> 12) + 0.5) / 2**52) / weights[shard]
+
+    def shuffle_rank(key):
+        return int.from_bytes(xxhash.xxh64_digest(key.to_bytes(8, "little", signed=True), 42), "big", signed=True)
+
+    expected, sizes = [], Counter()
+    for key in sorted(keys, key=shuffle_rank):
+        _, shard = max((draw(key, shard), shard) for shard in weights)
+        expected.append((key, shard, sizes[shard]))
+        sizes[shard] += 1
+    assert rows_of(assign_shards(spark.range(-200, 200), weights, key="id")) == sorted(expected)
+
+
+def test_records_cross_one_exchange_and_files_run_in_slot_order(spark, tmp_path):
+    assigned = assign_shards(spark.range(3000).selectExpr("id AS doc_id", "string(id) AS text"), 3)
+    assert final_plan(assigned).count("- Exchange") == 1
+    write_shards(assigned, str(tmp_path / "shards"))
+    for shard in range(3):
+        files = sorted((tmp_path / "shards" / f"shard={shard}").glob("*.parquet"))
+        slots = [slot for file in files for slot in pq.read_table(file)["slot"].to_pylist()]
+        assert len(slots) > 900 and slots == list(range(len(slots)))
+
+
 def test_sizes_follow_the_weights(spark):
     assert Counter(shards_of(spark, {0: 1, 5: 2, 9: 5})) == pytest.approx({0: 2500, 5: 5000, 9: 12_500}, rel=0.06)
 
@@ -74,7 +104,11 @@ def test_written_shards_keep_a_stored_order(spark, tmp_path):
     assert [(shard, key) for shard, _, key in rows_of(written.select("shard", "slot", "id"))] == rows_of(
         stored.select(rendezvous_shard(F.col("id"), 4), "id")
     )
-    assert SlotOrder.as_stored(spark.range(1)) is None
+
+
+def test_rows_that_are_not_stored_yet_keep_their_order_too(spark):
+    falling = spark.range(300).orderBy(F.desc("id"))
+    assert rows_of(assign_shards_in_order(falling, 1, "id")) == [(n, 0, 299 - n) for n in range(300)]
 
 
 def test_a_stored_order_holds_once_file_numbers_outgrow_their_padding(spark, tmp_path):
@@ -87,14 +121,16 @@ def test_a_stored_order_holds_once_file_numbers_outgrow_their_padding(spark, tmp
 
 @pytest.mark.parametrize("crowded_key", ["7", "NULL"])
 def test_a_key_with_most_rows_is_numbered_in_bounded_blocks(spark, monkeypatch, crowded_key):
-    number = Mock(wraps=sharding.with_offsets)
-    monkeypatch.setattr(sharding, "with_offsets", number)
+    count = Mock(wraps=sharding.count_by)
+    monkeypatch.setattr(sharding, "count_by", count)
     records = spark.range(200_000, numPartitions=2).selectExpr(f"if(id % 4 = 0, id, {crowded_key}) AS doc_id")
     assigned = assign_shards(records.selectExpr("*", "map(1, 2) AS tags"), 3)
     assert assigned.count() == 200_000 and assigned.select("doc_id").exceptAll(records).isEmpty()
     assert_gapless(assigned)
-    placed, block = number.call_args.args[:2]
-    assert placed.groupBy("shard", block).count().agg(F.max("count")).first()[0] <= 1 << 16
+    placed, block = count.call_args.args[:2]
+    assert placed.groupBy(*block).count().agg(F.max("count")).first()[0] <= 1 << 16
+    rises = "xxhash64(doc_id) >= lag(xxhash64(doc_id)) OVER (PARTITION BY shard ORDER BY slot) AS rises"
+    assert assigned.selectExpr(rises).where("NOT rises").isEmpty()
 
 
 def test_the_job_reports_every_document(spark, larger_dir):

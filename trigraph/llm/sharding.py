@@ -12,12 +12,13 @@ from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from trigraph.functions.literals import struct_array
-from trigraph.plans.aggregates import with_offsets
+from trigraph.plans.aggregates import count_by
 from trigraph.plans.scratch import materialize
+from trigraph.plans.skew import LookupTable
 
 _HASH_BLOCK_BITS = 12
 _STRETCH_ROWS = 1 << 16
@@ -37,16 +38,13 @@ class SlotOrder:
         return cls(F.shiftright(draw, 64 - _HASH_BLOCK_BITS), F.struct(draw.alias("draw"), F.struct(*columns)))
 
     @classmethod
-    def as_stored(cls, rows: DataFrame) -> SlotOrder | None:
-        """The order of a Parquet table's files and rows; none if ``rows`` isn't read from one.
+    def as_stored(cls, rows: DataFrame) -> SlotOrder:
+        """The order of the files and rows of the Parquet table that ``rows`` must be read from.
 
         Within a folder, files go by their part number and then by name, shorter names first. Spark
         pads part numbers to five digits only, so names alone would misplace every later file.
         """
-        try:
-            source = rows.metadataColumn("_metadata")
-        except AnalysisException:
-            return None
+        source = rows.metadataColumn("_metadata")
         path, name, row = source["file_path"], source["file_name"], source["row_index"]
         block = F.struct(
             F.left(path, F.length(path) - F.length(name)).alias("folder"),
@@ -78,13 +76,14 @@ def rendezvous_shard(key: Column, shards: int | Mapping[int, float]) -> Column:
 def assign_shards(
     records: DataFrame, shards: int | Mapping[int, float], key: str = "doc_id", order: SlotOrder | None = None
 ) -> DataFrame:
-    """Add each record's ``shard``, and its ``slot`` there, gapless from 0.
+    """Add each record's ``shard`` and its ``slot`` there, gapless from 0. The result is sorted by both.
 
-    Slots follow ``order``, by default a shuffle of the keys. They are numbered block by block, so no
-    task sees a whole shard. Rows with equal keys, null included, share a shard and each get a slot.
-    In the default order, a block in which one key has over 65,536 rows is numbered in stretches of
-    the input, so slots within that block depend on its partitioning. All rows and columns stay, but
-    an existing ``shard`` or ``slot`` is replaced.
+    Slots follow ``order``, by default a shuffle of the keys. The size of each block of that order is
+    counted from the keys alone. So the records cross one exchange, and no task sees a whole shard.
+
+    Rows with equal keys, null included, share a shard and by default take adjacent slots. Texts of
+    any length, and all other columns, pass through unread, but an existing ``shard`` or ``slot`` is
+    replaced. An empty table stays empty.
     """
     slots = order or SlotOrder.shuffled(key)
     payload = records.drop("shard", "slot").columns
@@ -93,31 +92,46 @@ def assign_shards(
         rendezvous_shard(F.col(key), shards).alias("shard"),
         slots.block.alias("block"),
         slots.rank.alias("rank"),
-        F.lit(1).alias("one"),
     )
     if order is None:
-        placed = _split_crowded_blocks(placed)
-    numbered = with_offsets(placed, "block", ["rank"], "one", within=["shard"])
-    return numbered.select("record.*", "shard", F.col("offset").alias("slot"))
+        placed = _split_crowded_keys(placed)
+    block = ["shard", "block"]
+    first_slot = F.sum("rows").over(Window.partitionBy("shard").orderBy("block")) - F.col("rows")
+    blocks = LookupTable(count_by(placed, block, "rows").withColumn("first_slot", first_slot), block, load="rows")
+    slot = F.col("first_slot") + F.row_number().over(Window.partitionBy(*block).orderBy("rank")) - 1
+    return blocks.join(placed).repartitionByRange(*block).select("record.*", "shard", slot.alias("slot"))
+
+
+def assign_shards_in_order(records: DataFrame, shards: int | Mapping[int, float], key: str = "doc_id") -> DataFrame:
+    """Like :func:`assign_shards`, with every shard's slots in the order of the records.
+
+    For rows that are read from a Parquet table, that is the stored order. Others are stored first.
+    """
+    try:
+        order = SlotOrder.as_stored(records)
+    except AnalysisException:
+        records = materialize(records).rows
+        order = SlotOrder.as_stored(records)
+    return assign_shards(records, shards, key, order)
 
 
 def write_shards(assigned: DataFrame, path: str) -> None:
-    """Write a new Parquet table with one folder per ``shard``, whose files run in ``slot`` order."""
-    ordered = assigned.repartitionByRange("shard", "slot").sortWithinPartitions("shard", "slot")
-    ordered.write.partitionBy("shard").parquet(path)
+    """Write what :func:`assign_shards` returns as a new table with a folder of files in slot order per shard."""
+    assigned.sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(path)
 
 
-def _split_crowded_blocks(placed: DataFrame) -> DataFrame:
-    """Cut the blocks of a shuffle in which very many rows tie. A shuffle has 4,096 blocks at any size."""
+def _split_crowded_keys(placed: DataFrame) -> DataFrame:
+    """Give the rows of each very frequent key bounded blocks of their own, without changing the order of keys."""
     ties = placed.groupBy("block", "rank.draw").count().where(F.col("count") > _STRETCH_ROWS)
-    crowded = [row.block for row in ties.select("block").distinct().collect()]
-    if not crowded:
+    crowded = LookupTable(ties.groupBy("block").agg(F.collect_list("draw").alias("cuts")), ["block"])
+    if not crowded.size:
         return placed
 
     def in_stretches(rows: DataFrame, stretch: str) -> DataFrame:
-        return rows.withColumn("block", F.expr(f"struct(block, {stretch} AS stretch)"))
+        piece = "aggregate(coalesce(cuts, array()), 0, (n, cut) -> n + int(cut <= rank.draw) + int(cut < rank.draw))"
+        return rows.withColumn("block", F.expr(f"struct(block, {piece} AS piece, {stretch} AS stretch)")).drop("cuts")
 
     # A retried task may number its rows differently, so the numbers are stored before they are used.
-    is_crowded = F.col("block").isin(crowded)
+    placed, is_crowded = crowded.join(placed, how="left"), F.expr("array_contains(cuts, rank.draw) IS TRUE")
     cut = materialize(in_stretches(placed.where(is_crowded), f"monotonically_increasing_id() DIV {_STRETCH_ROWS}"))
     return in_stretches(placed.where(~is_crowded), "0L").union(cut.rows)
