@@ -86,6 +86,20 @@ def write_files(root, contents):
     return str(root)
 
 
+@contextmanager
+def unreadable(files):
+    """Fill files with made-up rubbish for a while, so that a job fails if it opens one."""
+    contents = {path: path.read_bytes() for path in files}
+    for path, content in contents.items():
+        path.write_bytes(b"?" * len(content))
+    try:
+        yield
+    finally:
+        for path, content in contents.items():
+            if path.exists():
+                path.write_bytes(content)
+
+
 def clique(vertices):
     return list(combinations(vertices, 2))
 

@@ -10,6 +10,7 @@ from pyspark.errors import PySparkException
 from tests.helpers import graph_of, rows_of, session_settings, write_files
 from trigraph.graph import Graph
 from trigraph.jobs import ingest
+from trigraph.sources import text_files
 from trigraph.sources.edge_files import DatasetFolders, bad_lines, export_edge_list, parse_lines, read_edge_list
 from trigraph.sources.store import TableStore
 
@@ -66,6 +67,27 @@ def test_a_byte_order_mark_makes_the_first_line_bad(spark, tmp_path):
         read_edge_list(spark, f"{root}/a/x y.txt").count()
 
 
+def test_marks_are_found_by_tasks_and_no_file_name_enters_the_plan(spark, tight_limits, tmp_path):
+    contents = {"plain": "1,2\n", "unended": "1,2", "late": "\n\ufeff1,2", "marked": "\ufeff1,2", "bare": "\ufeff\n"}
+    root = write_files(tmp_path, {f"a/{name}.txt": text for name, text in contents.items()})
+    for name, text in contents.items():
+        (tmp_path / f"a/{name}.gz").write_bytes(gzip.compress(text.encode()))
+    lines = DatasetFolders(spark, root).lines()
+    assert rows_of(lines) == sorted(
+        ("a", f"{name}.{ending}", line)
+        for name, text in contents.items()
+        for ending in ("txt", "gz")
+        for line in text.splitlines()
+    )
+    assert "marked." not in lines._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_folders_are_not_searched_while_their_bytes_add_up(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(text_files, "_refuse_hidden_names", pytest.fail)
+    root = write_files(tmp_path, {"a/b/1.txt": "1,2\n", "a/2.txt": "3,4", "a/empty.txt": "", "a/_SUCCESS": ""})
+    assert read_edge_list(spark, root).count() == 2
+
+
 def test_every_reader_sees_only_the_last_complete_export(spark, tangled, tangled_truth, tmp_path):
     target, source = str(tmp_path / "out/friends"), write_files(tmp_path / "input", {"edges.txt": "1,2\noops"})
     export_edge_list(tangled, target)
@@ -106,4 +128,4 @@ def test_reloading_replaces_changed_datasets_and_nothing_else(spark, tmp_path):
     assert rows_of(ingest.quarantined_lines(store)) == [("b", "1.txt", "#", "comment"), ("c", "1.txt", "", "blank")]
 
     store, _ = load("second repair", {"a/1.txt": "4,6\n"})
-    assert rows_of(store.read(ingest.EDGES).drop("load")) == [("a", 4, 6), ("b", 7, 8)]
+    assert rows_of(store.read(ingest.EDGES)) == [("a", 4, 6), ("b", 7, 8)]

@@ -12,6 +12,7 @@ import pytest
 from tests.brute_force import SmallGraph, color_of
 from tests.helpers import clique, graph_of, rows_of, shuffled_bytes
 from trigraph.functions.coloring import ONE_COLOR, LinearColoring, Runs, draw_linear_runs, draw_mixed_runs
+from trigraph.functions.literals import parameter_rows
 from trigraph.graph import Graph
 from trigraph.operators import estimates, sampling, structure
 from trigraph.operators.triangles import triangles as list_triangles
@@ -55,7 +56,8 @@ def test_adaptive_runs_stop_at_the_first_precise_mean(tangled, tangled_truth, to
         expected.append((len(values), values[-1], done))
         if done:
             break
-    series = estimates.adaptive_estimate(tangled, runs, tolerance, first_wave=2)
+    colorings = parameter_rows(tangled.spark, runs.parameters)
+    series = estimates.adaptive_estimate(tangled, colorings, tolerance, first_wave=2)
     assert rows_of(series.select("run", "estimate", "converged")) == expected
 
 

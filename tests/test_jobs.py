@@ -17,7 +17,6 @@ from trigraph.jobs.request_queue import answer_requests
 from trigraph.jobs.run_series import run_series
 from trigraph.queries import reports
 from trigraph.queries.inputs import STANDARD_RUNS
-from trigraph.sources import tables
 from trigraph.sources.store import TableStore
 
 SIX_CLIQUE = "".join(f"{u},{v}\n" for u, v in clique(range(6))) + "1,0\n5,5\n"
@@ -31,7 +30,7 @@ def stop_and_resume(spark, tmp_path, monkeypatch):
         publish = filesystem.publish_text
 
         def publish_or_stop(session, folder, name, text):
-            if int(name.partition("-")[0]) == finished_batches:
+            if name == f"{finished_batches}.json":
                 raise Stop
             publish(session, folder, name, text)
 
@@ -39,7 +38,7 @@ def stop_and_resume(spark, tmp_path, monkeypatch):
             patch.setattr(filesystem, "publish_text", publish_or_stop)
             job(TableStore(spark, str(tmp_path)))
         store = TableStore(spark, str(tmp_path))
-        assert len(store.batches) == finished_batches
+        assert store.finished == finished_batches
         return store, rows_of(job(store))
 
     return run
@@ -164,15 +163,12 @@ def test_a_wave_reads_only_its_units_and_a_stopped_job_goes_on(tangled, tangled_
     assert "DataFilters: []" in final_plan(waves[0]) and "PartitionFilters: []" not in final_plan(waves[0])
 
 
-def test_a_stopped_series_of_any_length_computes_only_the_missing_runs(
-    spark, tangled, tangled_truth, stop_and_resume, monkeypatch
-):
-    monkeypatch.setattr(tables, "MAX_COLORINGS", 2)
+def test_a_stopped_series_of_any_length_computes_only_the_missing_runs(spark, tangled, tangled_truth, stop_and_resume):
     rows = [(5, 2, 3, 1, 8191), (-1, 1, 1, 0, 2), (7, 2, 3, 1, 8191), (8, 8191, 5, 5, 8191)]
     colorings = table(spark, "colorings", [*rows, (9, 0, 1, 0, 5), (3, 6, 1, 0, 5)])
     store, found = stop_and_resume(lambda store: run_series(store, tangled, colorings, per_batch=2), 1)
     assert found == sorted((row[0], row[1], tangled_truth.estimate(LinearColoring(*row[1:]))) for row in rows)
-    assert rows_of(run_series(store, tangled, colorings)) == found and len(store.batches) == 2
+    assert rows_of(run_series(store, tangled, colorings)) == found and store.finished == 2
 
 
 def test_a_stopped_queue_answers_each_request_once(spark, stop_and_resume):

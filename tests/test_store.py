@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 
-from tests.helpers import Stop, final_plan, frame, rows_of, session_settings
-from trigraph.plans import limits
+from tests.helpers import Stop, final_plan, frame, rows_of, unreadable
 from trigraph.sources.store import Table, TableStore
 
 LOG = Table("log", "key int, value int")
@@ -26,13 +27,20 @@ def test_rows_are_appended_replaced_and_deleted(spark, tmp_path):
 
     reopened = TableStore(spark, str(tmp_path))
     reopened.run_once("2025-03-02", write, [(9, 90)])
-    assert reopened.batches == ("2025-03-01", "2025-03-02", "2025-03-03")
+    assert reopened.finished == 3 and all(reopened.has_finished(f"2025-03-0{day}") for day in (1, 2, 3))
     assert reopened.read(LOG).count() == 7
     assert rows_of(reopened.read(STOCK)) == [(1, 10), (2, 22), (4, 40)]
     assert rows_of(reopened.read(STOCK, matching=frame(spark, [(2,), (2,), (3,)], "key int"))) == [(2, 22)]
-    with session_settings(spark, {limits.BROADCAST_ROWS.key: "3"}):
-        assert "Broadcast" not in final_plan(reopened.read(STOCK))
-        assert rows_of(reopened.read(STOCK)) == [(1, 10), (2, 22), (4, 40)]
+    assert not re.search("Join|Window|Exchange|Union", final_plan(reopened.read(STOCK)))
+    assert rows_of(spark.read.parquet(f"{tmp_path}/stock/_batch=2").drop("_bucket")) == [(1, 10), (2, 22), (4, 40)]
+
+
+def test_a_writer_that_has_missed_a_batch_is_refused(spark, tmp_path):
+    stale, current = TableStore(spark, str(tmp_path)), TableStore(spark, str(tmp_path))
+    current.run_once("first", write, [(1, 10)], [LOG])
+    with pytest.raises(FileExistsError):
+        stale.run_once("second", write, [(2, 20)], [LOG])
+    assert rows_of(current.read(LOG)) == [(1, 10)]
 
 
 def test_a_stopped_batch_leaves_no_trace_and_can_run_again(spark, tmp_path):
@@ -48,7 +56,7 @@ def test_a_stopped_batch_leaves_no_trace_and_can_run_again(spark, tmp_path):
     assert rows_of(store.read(LOG)) == [(1, 10)]
 
 
-def test_compaction_keeps_the_rows_and_frees_only_its_own_folders(spark, tmp_path):
+def test_a_job_frees_only_the_superseded_partitions_that_it_wrote_itself(spark, tmp_path):
     TableStore(spark, str(tmp_path)).run_once("earlier", write, [(0, 1)])
     inherited = set((tmp_path / "stock").iterdir())
     store = TableStore(spark, str(tmp_path))
@@ -60,15 +68,22 @@ def test_compaction_keeps_the_rows_and_frees_only_its_own_folders(spark, tmp_pat
     assert inherited < remaining and len(remaining) == 3
 
 
-def test_small_batches_read_only_their_buckets_and_never_rewrite_the_bulk(spark, tight_limits, tmp_path):
+def test_small_batches_read_and_rewrite_only_their_buckets(spark, tight_limits, tmp_path):
+    store, keys = TableStore(spark, str(tmp_path)), frame(spark, [(2,), (3,), (1500,)], "key bigint")
+    store.run_once("start", write, [(0, 5)], [STOCK])
+    store.run_once("bulk", write, [(key, 1) for key in range(1, 2000)], [STOCK])
+    others = set(range(16)) - STOCK.buckets_of(keys, 16)
+    files = [path for bucket in others for path in tmp_path.glob(f"stock/_batch=1/_bucket={bucket}/*.parquet")]
+    with unreadable(files):
+        for key in (2, 3):
+            store.run_once(str(key), write, [(key, key % 2 * 7)], [STOCK])
+        assert rows_of(store.read(STOCK, matching=keys)) == [(3, 7), (1500, 1)]
+    assert len(files) >= 13 and len(list(tmp_path.glob("stock/_batch=3/_bucket=*"))) == 1
+    assert rows_of(store.read(STOCK)) == [(0, 5), (1, 1), (3, 7), *((key, 1) for key in range(4, 2000))]
+
+
+def test_a_table_that_loses_all_its_rows_stays_empty(spark, tmp_path):
     store = TableStore(spark, str(tmp_path))
-    store.run_once("bulk", write, [(key, 1) for key in range(2000)], [STOCK])
-    bulk = set(store.read(STOCK).inputFiles())
-    for key in range(9):
-        store.run_once(str(key), write, [(key, key % 2 * 7)], [STOCK])
-
-    found = store.read(STOCK, matching=frame(spark, [(2,), (3,), (1500,)], "key bigint"))
-    assert rows_of(found) == [(3, 7), (1500, 1)]
-    assert len(bulk) == 16 and len(bulk & set(found.inputFiles())) <= 3
-    assert bulk < set(store.read(STOCK).inputFiles()) and store.read(STOCK).count() == 1995
-    assert len(list((tmp_path / "stock").iterdir())) < 9
+    for value in (1, 0):
+        store.run_once(str(value), write, [(1, value)], [STOCK])
+    assert rows_of(TableStore(spark, str(tmp_path)).read(STOCK)) == []

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gzip
 import math
 from collections import defaultdict
 from datetime import timedelta
@@ -9,10 +10,20 @@ from itertools import combinations
 
 import pytest
 from pyspark.errors import StreamingQueryException
-from pyspark.sql import DataFrameReader
 
 from tests.brute_force import SmallGraph, after_changes, color_of, valid
-from tests.helpers import START, Stop, graph_of, random_changes, rows_of, session_settings, table, write_files
+from tests.helpers import (
+    START,
+    Stop,
+    frame,
+    graph_of,
+    random_changes,
+    rows_of,
+    session_settings,
+    table,
+    unreadable,
+    write_files,
+)
 from trigraph.functions.coloring import draw_linear_runs
 from trigraph.jobs import edge_ledger
 from trigraph.plans import limits
@@ -48,7 +59,7 @@ def crash_and_finish(spark, tmp_path):
         table(spark, "edge_changes", LOG[:130]).write.mode("append").parquet(inbox)
         job = job_class(TableStore(spark, root), *arguments)
         result = rows_of(job.catch_up(read_change_stream(spark, inbox)))
-        assert job.store.batches == ("base", "stream_0", "stream_1")
+        assert job.store.finished == 3 and all(map(job.store.has_finished, ("base", "stream_0", "stream_1")))
         return job, result
 
     return run
@@ -60,20 +71,23 @@ def test_exact_count(crash_and_finish, tangled, tangled_truth):
     assert counts == [(len(tangled_truth.triangles), len(final.edges), len(final.triangles))]
 
 
-def test_a_small_batch_opens_only_the_buckets_of_its_own_vertices(spark, tmp_path, monkeypatch):
+def test_a_small_batch_opens_only_the_buckets_of_its_own_vertices(spark, tmp_path):
     strip = graph_of(spark, [(vertex, vertex + step) for vertex in range(1000) for step in (1, 2)])
-    job, opened, read = TriangleCountStream(TableStore(spark, str(tmp_path)), strip), set(), DataFrameReader.parquet
+    job, lists = TriangleCountStream(TableStore(spark, str(tmp_path)), strip), edge_ledger.NEIGHBORS
+    keys = frame(spark, [(500, 503, 500), (500, 503, 503)], "u bigint, v bigint, vertex bigint")
     with session_settings(spark, {limits.BUCKET_ROWS.key: "150"}):
         job.store.run_once("base", job.initialize)
-        buckets = {str(path) for path in tmp_path.glob("*/*/_bucket=*")}
-        base = tuple({bucket.rpartition("/")[0] for bucket in buckets})
-        monkeypatch.setattr(DataFrameReader, "parquet", lambda self, *paths: opened.update(paths) or read(self, *paths))
-        job.apply(table(spark, "edge_changes", [(1, 500, 503, "add", START, START)]), 0)
-    from_base = {path for path in opened if path.startswith(base)}
-    # The pair in the ledger, and two vertices in each of the neighbor lists and the degrees.
-    assert len(buckets) == 16 + 32 + 8 and from_base < buckets and 3 <= len(from_base) <= 5
-    assert rows_of(job.result()) == [(999, 2001, 1001)]
-    assert rows_of(job.store.read(edge_ledger.NEIGHBORS.degrees).where("degree > 4")) == [(500, 5), (503, 5)]
+        job.apply(table(spark, "edge_changes", [(0, 0, 1, "remove", START, START)]), 0)
+        others = [
+            path
+            for stored, buckets in ((edge_ledger.PAIRS, 16), (lists.arcs, 32), (lists.degrees, 8))
+            for bucket in set(range(buckets)) - stored.buckets_of(keys, buckets)
+            for path in tmp_path.glob(f"{stored.name}/*/_bucket={bucket}/*.parquet")
+        ]
+        with unreadable(others):
+            job.apply(table(spark, "edge_changes", [(1, 500, 503, "add", START, START)]), 1)
+    assert len(others) >= 15 + 30 + 6 and rows_of(job.result()) == [(999, 2000, 1000)]
+    assert rows_of(job.store.read(lists.degrees).where("degree > 4")) == [(500, 5), (503, 5)]
 
 
 def test_color_estimates_store_only_single_color_pairs(crash_and_finish, tight_limits, tangled, tangled_truth):
@@ -142,9 +156,11 @@ def test_triangles_span_files_that_arrive_apart(spark, tmp_path):
 
     # The header line and the byte order mark are defects made up for the test.
     assert deliver({"a/1.txt": "1,2\n2,3\nsrc,dst\n", "b/1.txt": "1,3\n"})[1] == [("a", 2, 1, 0), ("b", 1, 0, 0)]
+    (tmp_path / "files/b/3 [x].gz").write_bytes(gzip.compress("\ufeff5,6".encode()))
     job, counts = deliver({"a/2.txt": "3,1\n2,1\n4,4\n", "b/2.txt": "\ufeff1,2\n2,3\n"})
-    assert counts == [("a", 5, 1, 1), ("b", 2, 1, 0)]
+    assert counts == [("a", 5, 1, 1), ("b", 2, 2, 0)]
     assert rows_of(job.store.read(job.QUARANTINE)) == [
         ("a", "1.txt", "src,dst", "not_integer"),
         ("b", "2.txt", "\ufeff1,2", "not_integer"),
+        ("b", "3 [x].gz", "\ufeff5,6", "not_integer"),
     ]

@@ -10,9 +10,11 @@ import pytest
 
 from tests.helpers import clique, frame, graph_of, rows_of, write_files
 from trigraph.functions.coloring import LinearColoring, Runs
+from trigraph.functions.literals import parameter_rows
 from trigraph.graph import Graph
 from trigraph.jobs.report import CountSettings, report_datasets
 from trigraph.operators import clustering, color_groups, estimates
+from trigraph.operators.coloring_table import ColoringTable
 from trigraph.operators.merging import merged_triangle_count
 from trigraph.sources.edge_files import DatasetFolders
 
@@ -38,7 +40,8 @@ def test_estimates(graph):
     runs = Runs([PARITY, ALL_ALIKE])
     assert rows_of(estimates.approx_triangle_count(graph, PARITY)) == [(8,)]
     assert [value for _, value in rows_of(estimates.approx_vertex_triangles(graph, runs))] == [8, 4, 8, 4, 8, 10, 0]
-    assert rows_of(estimates.estimate_accuracy(graph, runs)) == [pytest.approx((2, 8191, 2, 5, 14, 72**0.5, 1.8, 3))]
+    accuracy = estimates.estimate_accuracy(graph, ColoringTable(parameter_rows(graph.spark, runs.parameters)))
+    assert rows_of(accuracy) == [pytest.approx((2, 8191, 2, 5, 14, 72**0.5, 1.8, 3))]
     assert rows_of(estimates.hash_collision_audit(graph)) == [(5, 0, 0, 2)]
     assert rows_of(estimates.hash_collision_audit(graph, p=2)) == [(5, 2, 3, 0)]
 

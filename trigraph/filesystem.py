@@ -19,13 +19,23 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def total_size(spark: SparkSession, path: str) -> int | None:
+    """The bytes in a file or in all files below a folder, as the file system reports them; none for a glob."""
+    system, location = hadoop_path(spark, path)
+    return system.getContentSummary(location).getLength() if system.exists(location) else None
+
+
+def name_filter(spark: SparkSession, pattern: str):
+    """Return Hadoop's filter for the names that match a glob."""
+    return getattr(spark._jvm, "org.apache.hadoop.fs.GlobFilter")(pattern)
+
+
 def list_names(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     """List the names in ``folder`` that match a glob, in ascending order; none if it is missing."""
     system, location = hadoop_path(spark, folder)
     if not system.exists(location):
         return []
-    matches = getattr(spark._jvm, "org.apache.hadoop.fs.GlobFilter")(pattern)
-    return sorted(status.getPath().getName() for status in system.listStatus(location, matches))
+    return sorted(status.getPath().getName() for status in system.listStatus(location, name_filter(spark, pattern)))
 
 
 def rename(spark: SparkSession, source: str, target: str) -> None:

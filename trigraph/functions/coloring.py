@@ -40,6 +40,12 @@ class Coloring:
         """Whether the ids in two columns share a color."""
         return F.expr(f"{self._formula(first)} = {self._formula(second)}")
 
+    @classmethod
+    def same_color_in_row(cls, *vertices: str) -> Column:
+        """Whether all the given vertices share a color under the coloring whose fields are columns of their row."""
+        colors = [cls.FORMULA.format(x=x, **{field.name: field.name for field in fields(cls)}) for x in vertices]
+        return F.expr(" AND ".join(f"{first} = {second}" for first, second in pairwise(colors)))
+
     def _formula(self, vertex: str, num_colors: str | None = None) -> str:
         terms = {name: f"{value}L" for name, value in asdict(self).items()}
         return self.FORMULA.format(x=vertex, **terms | ({"num_colors": num_colors} if num_colors else {}))
@@ -120,7 +126,7 @@ class Runs:
 
     def same_color(self, *vertices: str) -> Column:
         """Whether all the given vertices share a color under the row's run."""
-        return F.expr(" AND ".join(f"{self._formula(x)} = {self._formula(y)}" for x, y in pairwise(vertices)))
+        return self._family.same_color_in_row(*vertices)
 
     def same_color_in_any(self, listed: str, first: str, second: str) -> Column:
         """Whether two vertices share a color under some run in the array column ``listed``."""

@@ -1,7 +1,7 @@
 """A stored graph that takes changes in any order, any number of times.
 
 The ledger has one row per pair with the change that decides it. A removed pair keeps its row, so an
-older add that arrives late can't revive it. A batch writes only the pairs that it decides.
+older add that arrives late can't revive it. A batch rewrites only the buckets of the pairs that it decides.
 """
 
 from __future__ import annotations

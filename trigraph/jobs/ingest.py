@@ -12,13 +12,12 @@ from trigraph.plans.skew import LookupTable
 from trigraph.sources.edge_files import bad_lines, parse_lines
 from trigraph.sources.store import Batch, Table, TableStore
 
-EDGES = Table("edges", "dataset string, u bigint, v bigint, load int")
-QUARANTINE = Table("quarantine", "dataset string, file_name string, line_text string, reason string, load int")
-# A dataset's account names the load whose edges and bad lines are current.
+EDGES = Table("edges", "dataset string, u bigint, v bigint", key=("dataset",))
+QUARANTINE = Table("quarantine", "dataset string, file_name string, line_text string, reason string", key=("dataset",))
 ACCOUNTS = Table(
     "accounts",
     "dataset string, total_lines bigint, bad_lines bigint, loops bigint, repeats bigint, edges bigint, "
-    "fingerprint decimal(38, 0), load int",
+    "fingerprint decimal(38, 0)",
     key=("dataset",),
 )
 
@@ -29,48 +28,37 @@ def ingest_lines(store: TableStore, lines: DataFrame) -> DataFrame:
     A dataset that was loaded before is replaced, unless its lines are the same, in which case
     nothing is written for it. Datasets that aren't in ``lines`` stay as they are.
     """
-    load = len(store.batches)
-    store.run_once(f"load_{load}", _load, lines, load)
+    store.run_once(f"load_{store.finished}", _load, lines)
     return line_accounts(store)
 
 
 def line_accounts(store: TableStore) -> DataFrame:
     """Per ``dataset``: ``total_lines = bad_lines + loops + repeats + edges``."""
-    return store.read(ACCOUNTS).drop("fingerprint", "load")
+    return store.read(ACCOUNTS).drop("fingerprint")
 
 
 def ingested_edges(store: TableStore) -> DataFrame:
     """Each ``dataset``'s distinct edges ``u < v``."""
-    return _current(store, EDGES).drop("load")
+    return store.read(EDGES)
 
 
 def quarantined_lines(store: TableStore) -> DataFrame:
     """Each bad ``line_text`` with its ``dataset``, ``file_name`` and ``reason``."""
-    return _current(store, QUARANTINE).drop("load")
+    return store.read(QUARANTINE)
 
 
-def _load(batch: Batch, lines: DataFrame, load: int) -> None:
+def _load(batch: Batch, lines: DataFrame) -> None:
     # Only bad lines keep their text, so the files are read once and the copy stays small.
     parsed = materialize(parse_lines(lines).withColumn("line_text", F.expr("if(src IS NULL, line_text, NULL)"))).rows
     changed = _tally(parsed).join(batch.store.read(ACCOUNTS), ["dataset", "total_lines", "fingerprint"], "left_anti")
     changed = LookupTable(changed, ["dataset"], load="total_lines")
     if not changed.size:
         return
-    fresh = changed.join(parsed, how="left_semi").withColumn("load", F.lit(load))
-    batch.write(QUARANTINE, bad_lines(fresh))
-    edges = batch.write(EDGES, Graph.from_edges(fresh, by=["dataset", "load"]).edges)
+    fresh = changed.join(parsed, how="left_semi")
+    batch.write(QUARANTINE, bad_lines(fresh), keys=changed)
+    edges = batch.write(EDGES, Graph.from_edges(fresh, by=["dataset"]).edges, keys=changed)
     totals = add_up(changed.rows, edges.selectExpr("dataset", "1 AS edges"), by=["dataset"])
-    repeats = F.expr("total_lines - bad_lines - loops - edges")
-    batch.write(ACCOUNTS, totals.withColumns({"repeats": repeats, "load": F.lit(load)}))
-    _purge_replaced_loads(batch)
-
-
-def _purge_replaced_loads(batch: Batch) -> None:
-    """Rewrite a table without the rows of replaced loads, once those are most of it."""
-    current = add_up(batch.read(ACCOUNTS).select("edges", "bad_lines")).first()
-    for table, rows in zip((EDGES, QUARANTINE), current):
-        if batch.stored_rows(table) > 2 * rows:
-            batch.replace(table, _current(batch, table))
+    batch.write(ACCOUNTS, totals.withColumn("repeats", F.expr("total_lines - bad_lines - loops - edges")))
 
 
 def _tally(parsed: DataFrame) -> DataFrame:
@@ -83,8 +71,3 @@ def _tally(parsed: DataFrame) -> DataFrame:
         "CAST(xxhash64(file_name, src, dst, line_text) AS decimal(28, 0)) AS fingerprint",
     )
     return add_up(per_line, by=["dataset"])
-
-
-def _current(store: TableStore | Batch, table: Table) -> DataFrame:
-    loads = LookupTable(store.read(ACCOUNTS), ["dataset", "load"])
-    return loads.join(store.read(table), how="left_semi")

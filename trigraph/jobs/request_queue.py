@@ -9,16 +9,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trigraph.functions.coloring import DEFAULT_MODULUS, Runs
+from trigraph.functions.coloring import DEFAULT_MODULUS, LinearColoring
 from trigraph.functions.edge_text import parse_natural
 from trigraph.graph import Graph
+from trigraph.operators.coloring_table import numbered_coefficients
 from trigraph.operators.estimates import median_estimate
 from trigraph.operators.triangles import CORNERS, triangles
 from trigraph.plans.scratch import materialize, scratch_scope
-from trigraph.plans.skew import LookupTable
+from trigraph.plans.skew import HotKeys, LookupTable
 from trigraph.sources.edge_files import line_counts, parse_lines
 from trigraph.sources.store import Batch, Table, TableStore
-from trigraph.sources.tables import stored_runs
 
 REPORTS = Table("reports", "request_id bigint, status string, num_edges bigint, triangles double")
 
@@ -32,13 +32,13 @@ def answer_requests(
     stored ``colorings`` with the standard modulus. Requests are answered in batches, and all
     requests of a batch share one scan and one triangle search.
     """
-    runs = stored_runs(colorings, num_colors=1)
+    runs = LookupTable(numbered_coefficients(colorings), ["run"])
     while True:
         with scratch_scope():
             waiting = requests.join(store.read(REPORTS), "request_id", "left_anti")
-            pending = materialize(_parse_arguments(waiting.orderBy("request_id").limit(per_batch), len(runs)))
+            pending = materialize(_parse_arguments(waiting.orderBy("request_id").limit(per_batch), runs.size))
             if pending.count:
-                store.run_once(f"requests_{len(store.batches)}", _answer, pending.rows, lines, runs)
+                store.run_once(f"requests_{store.finished}", _answer, pending.rows, lines, runs)
         if pending.count < per_batch:
             return store.read(REPORTS)
 
@@ -56,18 +56,18 @@ def _parse_arguments(requests: DataFrame, available_runs: int) -> DataFrame:
     )
 
 
-def _answer(batch: Batch, requests: DataFrame, lines: DataFrame, runs: Runs) -> None:
-    # A batch has a fixed number of requests, so the datasets that they name can be broadcast.
-    wanted = lines.join(F.broadcast(requests.where("valid").select("dataset")), "dataset", "left_semi")
-    parsed = materialize(parse_lines(wanted).select("dataset", "src", "dst")).rows
+def _answer(batch: Batch, requests: DataFrame, lines: DataFrame, runs: LookupTable) -> None:
+    named = LookupTable(requests.where("valid").select("dataset").distinct(), ["dataset"])
+    parsed = materialize(parse_lines(named.join(lines, how="left_semi")).select("dataset", "src", "dst")).rows
     status = """CASE WHEN NOT valid THEN 'bad_arguments' WHEN bad_lines IS NULL THEN 'no_input'
         WHEN bad_lines > 0 THEN 'bad_input' ELSE 'ok' END AS status"""
     checked = materialize(requests.join(line_counts(parsed), "dataset", "left").selectExpr("*", status)).rows
 
-    asked = checked.where("status = 'ok'").select("*", F.inline(F.slice(runs.parameters, 1, "repetitions")))
-    asked = asked.selectExpr("request_id", "dataset", "colors AS num_colors", "a", "b", "p")
+    asked = checked.where("status = 'ok'").withColumn("run", F.expr("explode(sequence(1, repetitions))"))
+    # A run is asked for at most once by each request of the batch, so none is hot.
+    asked = runs.join(asked, hot=HotKeys()).selectExpr("request_id", "dataset", "colors AS num_colors", "a", "b", "p")
     run = asked.columns[1:]
-    counts = _single_color_counts(Graph.from_edges(parsed, by=["dataset"]), asked.select(*run), runs)
+    counts = _single_color_counts(Graph.from_edges(parsed, by=["dataset"]), asked.select(*run))
     estimate = F.expr("coalesce(count, 0) * num_colors * num_colors")
     estimates = asked.join(counts, run, "left").withColumn("estimate", estimate)
     reports = checked.join(median_estimate(estimates, ["request_id"]), "request_id", "left").selectExpr(
@@ -76,11 +76,12 @@ def _answer(batch: Batch, requests: DataFrame, lines: DataFrame, runs: Runs) ->
     batch.write(REPORTS, reports)
 
 
-def _single_color_counts(graph: Graph, asked: DataFrame, runs: Runs) -> DataFrame:
+def _single_color_counts(graph: Graph, asked: DataFrame) -> DataFrame:
     """Count the single-color triangles of each dataset under each coloring that is asked of it."""
     colorings = LookupTable(asked.distinct(), ["dataset"])
     # With more colorings than can be broadcast, thinning the edges first would cost more than it saves.
     if colorings.fits_broadcast:
-        needed = (graph.pairs["dataset"] == colorings.rows["dataset"]) & runs.same_color("u", "v")
+        needed = (graph.pairs["dataset"] == colorings.rows["dataset"]) & LinearColoring.same_color_in_row("u", "v")
         graph = graph.subgraph(graph.pairs.join(F.broadcast(colorings.rows), needed, "left_semi"))
-    return colorings.join(triangles(graph)).where(runs.same_color(*CORNERS)).groupBy(*asked.columns).count()
+    found = colorings.join(triangles(graph)).where(LinearColoring.same_color_in_row(*CORNERS))
+    return found.groupBy(*asked.columns).count()

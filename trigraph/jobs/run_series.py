@@ -3,14 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from trigraph.functions.coloring import LinearColoring, Runs
-from trigraph.functions.literals import struct_array
 from trigraph.graph import Graph
-from trigraph.operators.estimates import run_estimates
+from trigraph.operators.coloring_table import ColoringTable, usable_colorings
+from trigraph.operators.estimates import table_estimates
+from trigraph.plans.scratch import scratch_scope
 from trigraph.sources.store import Batch, Table, TableStore
-from trigraph.sources.tables import usable_colorings
 
 RUNS = Table("runs", "coloring_id bigint, num_colors int, triangles bigint")
 
@@ -18,20 +16,19 @@ RUNS = Table("runs", "coloring_id bigint, num_colors int, triangles bigint")
 def run_series(store: TableStore, graph: Graph, colorings: DataFrame, per_batch: int = 64) -> DataFrame:
     """Store the estimate of every usable coloring that has none yet, and return all of them.
 
-    The table is paged through ``per_batch`` runs at a time, so it may have any length and a stop
-    loses one batch at most.
+    The table is paged through ``per_batch`` runs at a time, so a stop loses one batch at most.
     """
     graph.require_single()
     while True:
-        missing = usable_colorings(colorings.join(store.read(RUNS), "coloring_id", "left_anti"), first=per_batch)
-        if missing:
-            store.run_once(f"runs_{len(store.batches)}", _estimate, graph, missing)
-        if len(missing) < per_batch:
+        with scratch_scope():
+            waiting = usable_colorings(colorings.join(store.read(RUNS), "coloring_id", "left_anti"))
+            missing = ColoringTable(waiting.orderBy("run").limit(per_batch))
+            if missing.size:
+                store.run_once(f"runs_{store.finished}", _estimate, graph, missing)
+        if missing.size < per_batch:
             return store.read(RUNS)
 
 
-def _estimate(batch: Batch, graph: Graph, colorings: dict[int, LinearColoring]) -> None:
-    estimates = run_estimates(graph, Runs(list(colorings.values())))
-    ids = struct_array([{"coloring_id": coloring_id} for coloring_id in colorings], "coloring_id bigint")
-    named = estimates.withColumn("coloring_id", F.element_at(ids, F.col("run"))["coloring_id"])
-    batch.write(RUNS, named.withColumnRenamed("estimate", "triangles"))
+def _estimate(batch: Batch, graph: Graph, colorings: ColoringTable) -> None:
+    estimates = table_estimates(graph, colorings)
+    batch.write(RUNS, estimates.selectExpr("run AS coloring_id", "num_colors", "estimate AS triangles"))

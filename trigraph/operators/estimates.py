@@ -18,12 +18,13 @@ from operator import or_
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from trigraph.functions.coloring import DEFAULT_MODULUS, ONE_COLOR, Coloring, Runs
+from trigraph.functions.coloring import DEFAULT_MODULUS, Coloring, Runs
 from trigraph.functions.literals import single_row
 from trigraph.functions.measures import sorted_triple
 from trigraph.graph import Graph
 from trigraph.operators.clustering import supported_edges
 from trigraph.operators.color_groups import triangles_by_color
+from trigraph.operators.coloring_table import ColoringTable
 from trigraph.operators.links import common_neighbors
 from trigraph.operators.triangles import CORNERS, triangle_corners, triangles
 from trigraph.plans.aggregates import add_up, count_by, stack
@@ -60,7 +61,8 @@ def per_single_color_run(found: DataFrame, runs: Runs) -> DataFrame:
 
 def single_color_triangles(graph: Graph, runs: Runs) -> DataFrame:
     """List, for each ``run``, the triangles that have a single color under it."""
-    if not _cheaper_apart(runs):
+    shares = [1 / coloring.num_colors for coloring in runs.colorings]
+    if len(runs) < 2 or not _cheaper_apart(sum(shares), sum(share**2 for share in shares), _dropped_share(runs)):
         return per_single_color_run(triangles(thinned(graph, runs)), runs)
     copies = thinned(graph, runs).pairs.select("*", F.inline(runs.parameters)).where(runs.same_color("u", "v"))
     found = triangles(Graph(copies.select(*graph.by, "run", "u", "v"), (*graph.by, "run"), graph.repeats))
@@ -89,20 +91,31 @@ def run_estimates(graph: Graph, runs: Runs, groups: DataFrame | None = None) ->
     return described.select(*graph.by, "coloring.*", "estimate")
 
 
+def table_estimates(graph: Graph, colorings: ColoringTable) -> DataFrame:
+    """Add to each of any number of stored colorings its ``estimate``, zeros included, from one search."""
+    graph.require_single()
+    if colorings.dropped_share >= _MIN_DROPPED_SHARE:
+        copies = colorings.single_color_runs(graph.pairs.select("u", "v"), "u", "v")
+        if _cheaper_apart(colorings.kept_share, colorings.kept_share_squared, colorings.dropped_share):
+            return _scaled(triangles(Graph(copies, ("run",), graph.repeats)), colorings)
+        graph = Graph(copies.drop("run"), repeats=True)
+    return _scaled(colorings.single_color_runs(triangles(graph), *CORNERS), colorings)
+
+
 def median_estimate(estimates: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Count the ``runs`` and take the exact median ``estimate``: for an even count, a mean of two."""
     return estimates.groupBy(*by).agg(F.expr("count(1) AS runs"), F.median("estimate").alias("estimate"))
 
 
-def estimate_accuracy(graph: Graph, runs: Runs) -> DataFrame:
-    """Compare linear colorings' estimates with the true count, per ``num_colors`` and ``p``.
+def estimate_accuracy(graph: Graph, colorings: ColoringTable) -> DataFrame:
+    """Compare stored colorings' estimates with the true count, per ``num_colors`` and ``p``.
 
     Errors are relative to ``triangles`` and null for a graph without any.
     """
     graph.require_single()
-    estimates = run_estimates(graph, Runs([ONE_COLOR, *runs.colorings]))
-    # One row per run, so this window is tiny.
-    compared = estimates.withColumn("triangles", F.expr("max(if(run = 1, estimate, NULL)) OVER ()")).where("run > 1")
+    found = materialize(triangles(graph))
+    estimates = _scaled(colorings.single_color_runs(found.rows, *CORNERS), colorings)
+    compared = estimates.withColumn("triangles", F.lit(found.count).cast("bigint"))
     return compared.groupBy("num_colors", "p").agg(
         F.expr("count(1) AS runs"),
         F.expr("max(triangles) AS triangles"),
@@ -147,10 +160,11 @@ def predicted_errors(graph: Graph, pilot: Coloring, color_counts: Sequence[int],
 
 
 def adaptive_estimate(
-    graph: Graph, runs: Runs, tolerance: float = 0.02, min_runs: int = 3, first_wave: int = 8
+    graph: Graph, colorings: DataFrame, tolerance: float = 0.02, min_runs: int = 3, first_wave: int = 8
 ) -> DataFrame:
     """Take runs in order until the mean's standard error is within ``tolerance`` of the mean.
 
+    ``colorings`` are the rows of a :class:`ColoringTable`, with runs numbered from 1.
     Returns the running ``mean_estimate`` and ``std_error`` up to the first ``converged`` run, or
     for all runs if none is. Runs are evaluated in waves that grow fourfold, and the waves after
     the one that converges never start.
@@ -165,14 +179,14 @@ def adaptive_estimate(
     }
     converged = F.coalesce((F.col("run") >= min_runs) & (mean > 0) & (error <= tolerance * mean), F.lit(False))
 
-    waves, done, size = [], 0, first_wave
+    stored, waves, done, size = materialize(colorings), [], 0, first_wave
     while True:
-        wave = run_estimates(graph, Runs(runs.colorings[done : done + size]))
-        waves.append(materialize(wave.select((F.col("run") + done).alias("run"), "estimate")).rows)
+        wave = table_estimates(graph, ColoringTable(stored.rows.where(F.col("run").between(done + 1, done + size))))
+        waves.append(materialize(wave.select("run", "estimate")).rows)
         done, size = done + size, size * 4
         series = stack(*waves).withColumns(statistics).withColumn("converged", converged)
         last_run = series.agg(F.expr("min(if(converged, run, NULL))")).first()[0]
-        if last_run or done >= len(runs):
+        if last_run or done >= stored.count:
             return series.where(F.col("run") <= (last_run or done))
 
 
@@ -202,15 +216,17 @@ def hash_collision_audit(graph: Graph, p: int = DEFAULT_MODULUS) -> DataFrame:
     return add_up(classes, by=graph.by)
 
 
+def _scaled(found: DataFrame, colorings: ColoringTable) -> DataFrame:
+    """Each coloring with the ``estimate`` from the single-color triangles that were ``found`` for its run."""
+    counted = colorings.rows.join(count_by(found, ["run"], "found"), "run", "left")
+    return counted.withColumn("estimate", F.expr("coalesce(found, 0) * num_colors * num_colors")).drop("found")
+
+
 def _dropped_share(runs: Runs) -> float:
     return math.prod(1 - 1 / coloring.num_colors for coloring in runs.colorings)
 
 
-def _cheaper_apart(runs: Runs) -> bool:
+def _cheaper_apart(kept_share: float, kept_share_squared: float, dropped_share: float) -> bool:
     """Whether separate graphs cost less to search than their union, in which all runs' edges pair up."""
-
-    def cost(share: float) -> float:
-        return share + _WEDGES_PER_EDGE * share**2
-
-    apart = sum(cost(1 / coloring.num_colors) for coloring in runs.colorings)
-    return len(runs) > 1 and apart < cost(1 - _dropped_share(runs))
+    union = 1 - dropped_share
+    return kept_share + _WEDGES_PER_EDGE * kept_share_squared < union + _WEDGES_PER_EDGE * union**2

@@ -4,9 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from trigraph.functions.coloring import Runs, draw_linear_runs, draw_mixed_runs
+from trigraph.functions.coloring import draw_linear_runs, draw_mixed_runs
 from trigraph.jobs.run_series import run_series
 from trigraph.operators import estimates, sampling, structure
+from trigraph.operators.coloring_table import ColoringTable, numbered_coefficients, usable_colorings
 from trigraph.plans.aggregates import add_up
 from trigraph.plans.scratch import scratch_path
 from trigraph.queries.inputs import (
@@ -21,7 +22,7 @@ from trigraph.queries.inputs import (
     single_color_sql,
     social_graph,
 )
-from trigraph.sources.tables import read_table, stored_runs, usable_colorings
+from trigraph.sources.tables import read_table
 
 _STORED_RUNS_CTES = f"""{SOCIAL_GRAPH_CTES},
 usable AS MATERIALIZED (SELECT * FROM colorings WHERE num_colors BETWEEN 1 AND p),
@@ -31,8 +32,8 @@ results AS (
     FROM usable LEFT JOIN tri ON true GROUP BY coloring_id, num_colors, p)"""
 
 
-def _all_stored_runs(spark: SparkSession, data_dir: str) -> Runs:
-    return Runs(list(usable_colorings(read_table(spark, data_dir, "colorings")).values()))
+def _all_stored_runs(spark: SparkSession, data_dir: str) -> ColoringTable:
+    return ColoringTable(usable_colorings(read_table(spark, data_dir, "colorings")))
 
 
 def approx_triangle_count(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,7 +56,7 @@ TRIANGLE_RUNS_SQL = f"WITH {_STORED_RUNS_CTES} SELECT coloring_id, num_colors, n
 
 def median_triangle_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
     """The median of the stored colorings' estimates, for each number of colors and modulus."""
-    per_run = estimates.run_estimates(social_graph(spark, data_dir), _all_stored_runs(spark, data_dir))
+    per_run = estimates.table_estimates(social_graph(spark, data_dir), _all_stored_runs(spark, data_dir))
     return estimates.median_estimate(per_run, by=["num_colors", "p"])
 
 
@@ -107,7 +108,7 @@ FROM pilot, (VALUES (2), (4), (8), (16), (32), (64)) settings(c)"""
 
 def adaptive_triangle_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Repeat the eight-color estimate only until its mean has a standard error of 2% or less."""
-    runs = stored_runs(read_table(spark, data_dir, "colorings"), num_colors=8)
+    runs = numbered_coefficients(read_table(spark, data_dir, "colorings")).selectExpr("*", "8 AS num_colors")
     return estimates.adaptive_estimate(social_graph(spark, data_dir), runs, tolerance=0.02, min_runs=3)
 
 

@@ -38,7 +38,7 @@ def _replay_change_log(job: StreamJob, data_dir: str) -> DataFrame:
 def stream_edge_file_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Watch the datasets' folders and keep each one's exact count current, setting bad lines aside."""
     folders = delivered_files(spark, data_dir)
-    files_per_batch = math.ceil(len(folders.lines().inputFiles()) / _FILE_BATCHES)
+    files_per_batch = math.ceil(folders.file_count() / _FILE_BATCHES)
     return EdgeFileStream(fresh_store(spark)).catch_up(folders.line_stream(max(files_per_batch, 1)))
 
 

@@ -16,13 +16,7 @@ from trigraph.graph import Graph
 from trigraph.plans.aggregates import add_up
 from trigraph.plans.scratch import materialize
 from trigraph.plans.skew import LookupTable
-from trigraph.sources.text_files import (
-    EXPORT_ARCHIVE,
-    EXPORT_MARKER,
-    line_origin,
-    refuse_hidden_files,
-    with_byte_order_marks,
-)
+from trigraph.sources.text_files import EXPORT_ARCHIVE, EXPORT_MARKER, InspectedLines, line_origin
 
 _log = logging.getLogger(__name__)
 
@@ -68,11 +62,11 @@ def read_lines(spark: SparkSession, *paths: str) -> DataFrame:
 
     Subfolders are read too. Data under a hidden name, one that starts with ``_`` or ``.``, is refused.
     """
-    for path in paths:
-        refuse_hidden_files(spark, path)
     files = spark.read.text(list(paths), lineSep="\n", recursiveFileLookup=True)
     lines = files.select("_metadata.file_path", "value", line_origin()).toDF("file_name", "line_text", "origin")
-    return with_byte_order_marks(lines, files.inputFiles())
+    inspected = InspectedLines(lines, paths)
+    inspected.refuse_hidden_files()
+    return inspected.with_byte_order_marks()
 
 
 def read_edge_list(spark: SparkSession, *paths: str) -> DataFrame:
@@ -124,10 +118,14 @@ class DatasetFolders:
 
     def lines(self) -> DataFrame:
         """All lines of all datasets. Data under a hidden name is refused."""
+        inspected = InspectedLines(self._load(self.spark.read), [self.root])
         if not self.partitioned:
-            refuse_hidden_files(self.spark, self.root)
-        lines = self._load(self.spark.read)
-        return with_byte_order_marks(lines, lines.inputFiles())
+            inspected.refuse_hidden_files()
+        return inspected.with_byte_order_marks()
+
+    def file_count(self) -> int:
+        """The number of files that aren't empty. None of them is opened."""
+        return self.spark.read.format("binaryFile").load(self.root, recursiveFileLookup=True).count()
 
     def line_stream(self, files_per_batch: int) -> DataFrame:
         """The lines of present and future files with their ``origin``. Hidden files count as unfinished."""

@@ -1,37 +1,32 @@
 """Parquet tables that a job updates batch by batch, exactly once.
 
-A batch writes its rows to new folders and then publishes one small file that lists the current
-folders of every table. Until then readers see none of its writes, and afterwards all of them. A
-stopped batch leaves only unlisted folders behind, so it can simply run again. One job writes to a
-store at a time.
-
-A batch costs what it touches. Large folders are divided into hash buckets, and a lookup opens only
-the buckets of its keys. Folders are merged only with others of comparable size, so a row is
-rewritten a logarithmic number of times, and small updates never rewrite the bulk of a table.
+A table is a plain Parquet folder, partitioned by the ``_batch`` that wrote a row and, if it has a key,
+by the key's hash ``_bucket``. A batch rewrites the buckets that it touches, by a join, into its own
+partition. It ends by publishing one small marker that says which batches hold the current rows, and
+readers turn that marker into a partition filter. So they see all of a batch's writes or none, and a
+stopped batch can simply run again. One job writes to a store at a time.
 """
 
 from __future__ import annotations
 
 import json
-from collections.abc import Callable, Iterable
-from dataclasses import dataclass, replace
+from bisect import bisect_left
+from collections.abc import Callable, Collection
+from dataclasses import asdict, dataclass, field
+from urllib.parse import quote
 from uuid import uuid4
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from trigraph import filesystem
-from trigraph.plans.aggregates import stack
-from trigraph.plans.limits import BROADCAST_ROWS, BUCKET_ROWS
+from trigraph.plans.limits import BUCKET_ROWS
 from trigraph.plans.scratch import scratch_scope
+from trigraph.plans.skew import LookupTable
 
-# The newest folders are merged once there are this many, none with over twice the rows of those after it.
-MERGE_FOLDERS = 4
-_MERGE_RATIO = 2
-
-# A table's folders, oldest first, each with its number of rows. A folder with 2**n buckets ends in ``-n``.
-Folders = dict[str, int]
+# This bounds a marker, and the bucket numbers that are collected for it. Larger tables get larger buckets.
+MAX_BUCKETS = 1 << 16
 
 
 @dataclass(frozen=True)
@@ -41,10 +36,10 @@ class Table:
     Attributes:
         name: Its folder in the store.
         schema: Its columns, as in ``u bigint, v bigint``.
-        key: If given, a newer row replaces the older row with the same key. Otherwise rows add up.
-        live: If given, a row that fails this SQL condition deletes its key.
-        bucket_by: The SQL expressions whose hash picks a row's bucket; by default the key.
-        partition_by: Columns with few values that get a subfolder each, in a table that is written once.
+        key: If given, written rows replace all older rows with their key. Otherwise rows are appended.
+        live: If given, rows that fail this SQL condition aren't stored, so writing one deletes its key.
+        bucket_by: The SQL expressions on key columns whose hash picks a row's bucket; by default the key.
+        partition_by: Columns with few values that get a subfolder each, in a table without a key.
     """
 
     name: str
@@ -54,180 +49,178 @@ class Table:
     bucket_by: tuple[str, ...] = ()
     partition_by: tuple[str, ...] = ()
 
-    def bucket(self, bits: int) -> Column:
-        """Which of ``2**bits`` buckets a row belongs to. Dropping leading bits gives the coarser ones."""
-        return F.expr(f"pmod(xxhash64({', '.join(self.bucket_by or self.key)}), {1 << bits})")
+    def bucket(self, buckets: int) -> Column:
+        """Which of so many ``buckets`` a row belongs to."""
+        hashed = ", ".join(self.bucket_by or self.key)
+        return F.expr(f"int(pmod(xxhash64({hashed}), {buckets}))") if buckets > 1 else F.lit(0)
+
+    def buckets_of(self, rows: DataFrame, buckets: int) -> set[int]:
+        """The buckets that ``rows`` fall into."""
+        if buckets <= 1:
+            return {0}
+        return {bucket for (bucket,) in self.typed(rows).select(self.bucket(buckets)).distinct().collect()}
+
+    def typed(self, rows: DataFrame, every_column: bool = False) -> DataFrame:
+        """The table's columns, or those of them that ``rows`` has, in their declared order and types."""
+        columns = [column for column in StructType.fromDDL(self.schema) if every_column or column.name in rows.columns]
+        return rows.selectExpr(*(f"CAST({c.name} AS {c.dataType.simpleString()}) AS {c.name}" for c in columns))
+
+
+@dataclass(frozen=True)
+class _Version:
+    """Where a table's current rows are: in the batches ``first`` to ``last``, or in each bucket's ``writers``.
+
+    ``rows`` is at least their number.
+    """
+
+    first: int
+    last: int
+    rows: int
+    writers: list[int] = field(default_factory=list)
+
+    def uses(self, batch: int) -> bool:
+        return batch in self.writers if self.writers else self.first <= batch <= self.last
 
 
 class TableStore:
-    """The tables of one job under the folder ``root``."""
+    """The tables of one job under the folder ``root``, as of its ``finished`` batches."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root
-        commits = filesystem.list_names(spark, f"{root}/commits", "*.json")
-        self._batches = [name.removesuffix(".json").partition("-")[2] for name in commits]
-        self._tables: dict[str, Folders] = (
-            json.loads(filesystem.read_text(spark, f"{root}/commits/{commits[-1]}")) if commits else {}
-        )
-        self._written_here: set[str] = set()
-
-    @property
-    def batches(self) -> tuple[str, ...]:
-        """The names of the finished batches, oldest first."""
-        return tuple(self._batches)
+        # Markers are numbered without gaps, so the newest is found without listing them.
+        bound = 1
+        while self._has_marker(bound - 1):
+            bound *= 2
+        self.finished = bisect_left(range(bound), True, key=lambda number: not self._has_marker(number))
+        newest = f"{root}/commits/{self.finished - 1}.json"
+        marker = json.loads(filesystem.read_text(spark, newest)) if self.finished else {"name": None, "tables": {}}
+        self._last_name = marker["name"]
+        self._versions = {name: _Version(**version) for name, version in marker["tables"].items()}
+        self._written_here: set[tuple[str, int]] = set()
+
+    def has_finished(self, name: str) -> bool:
+        """Whether a batch of this name has been published."""
+        return name == self._last_name or filesystem.exists(self.spark, f"{self.root}/finished/{quote(name, '')}")
 
     def read(self, table: Table, matching: DataFrame | None = None) -> DataFrame:
         """The table as of the last finished batch; empty if nothing was written yet.
 
-        ``matching`` keeps only the rows that equal one of its rows in all its columns. These must
-        decide the bucket, and be key columns if the table has a key. Only their buckets are read,
-        and while they are few, those aren't shuffled. The result can be evaluated until two more
-        batches have finished.
+        ``matching`` keeps only the rows that equal one of its rows in all its columns. These must be
+        key columns that decide the bucket, and only their buckets are read. The result can be
+        evaluated until two more batches have finished.
         """
-        return self._combine(table, self._tables.get(table.name, {}), matching, near=matching)
+        rows = self._near(table, self._versions.get(table.name), matching)
+        return rows if matching is None else rows.join(matching.distinct(), matching.columns, "left_semi")
 
     def run_once(self, name: str, write: Callable[..., object], *arguments: object) -> None:
         """Call ``write(batch, *arguments)`` and publish what it wrote, unless ``name`` is finished."""
-        if name in self._batches:
+        if self.has_finished(name):
             return
-        batch = Batch(self, {table: dict(folders) for table, folders in self._tables.items()})
+        if self._has_marker(self.finished):
+            raise FileExistsError(f"another writer has changed {self.root} since it was opened")
+        batch = Batch(self, dict(self._versions))
         with scratch_scope():
             write(batch, *arguments)
-        commit = f"{len(self._batches):010d}-{name}.json"
-        filesystem.publish_text(self.spark, f"{self.root}/commits", commit, json.dumps(batch.tables))
-        previous, self._tables = self._tables, batch.tables
-        self._batches.append(name)
-        self._free_unlisted(previous, self._tables)
-
-    def _combine(
-        self, table: Table, folders: Folders, matching: DataFrame | None = None, near: DataFrame | None = None
-    ) -> DataFrame:
-        paths = self._paths(table, folders, near)
-
-        def scan(*chosen: str) -> DataFrame:
-            if not (listed := [path for folder in chosen for path in paths[folder]]):
-                return self.spark.createDataFrame([], table.schema).limit(0)
-            reader = self.spark.read.schema(table.schema).option("recursiveFileLookup", not table.partition_by)
-            return reader.parquet(*listed)
-
-        def narrow(rows: DataFrame) -> DataFrame:
-            return rows if matching is None else rows.join(matching.distinct(), matching.columns, "left_semi")
-
-        def newest(*chosen: str) -> DataFrame:
-            versions = stack(*(scan(folder).withColumn("_version", F.lit(n)) for n, folder in enumerate(chosen)))
-            age = F.row_number().over(Window.partitionBy(*table.key).orderBy(F.desc("_version")))
-            return narrow(versions).withColumn("_age", age).where("_age = 1").drop("_version", "_age")
-
-        if not folders:
-            return scan()
-        bulk, *updates = folders
-        if not table.key or not updates:
-            rows = narrow(scan(*folders))
-        elif matching is None and _update_rows(folders) <= BROADCAST_ROWS.of(updated := scan(*updates)):
-            untouched = scan(bulk).join(F.broadcast(updated), list(table.key), "left_anti")
-            rows = (newest(*updates) if len(updates) > 1 else updated).unionByName(untouched)
-        else:
-            rows = newest(*folders)
-        return rows.where(table.live) if table.live else rows
-
-    def _paths(self, table: Table, folders: Iterable[str], near: DataFrame | None) -> dict[str, list[str]]:
-        """What to read of each folder: the buckets of the rows ``near``, or all if those are most."""
-        paths = {folder: [f"{self.root}/{folder}"] for folder in folders}
-        finest = max(map(_bucket_bits, paths), default=0)
-        if near is None or not finest:
-            return paths
-        touched = [bucket for (bucket,) in _typed(table, near).select(table.bucket(finest)).distinct().collect()]
-        for folder, (whole,) in paths.items():
-            buckets = 1 << _bucket_bits(folder)
-            wanted = [f"{whole}/_bucket={bucket}" for bucket in {bucket % buckets for bucket in touched}]
-            if 2 * len(wanted) <= buckets:
-                paths[folder] = [path for path in wanted if filesystem.exists(self.spark, path)]
-        return paths
-
-    def _write(self, table: Table, rows: DataFrame, size: int = 0) -> Folders:
-        """Write a new folder, with as many buckets as ``size`` rows need."""
-        bits = _bits_needed(table, size, self.spark)
-        folder, written = f"{table.name}/{uuid4().hex}-{bits}", Observation()
-        rows, subfolders = _typed(table, rows, every_column=True), table.partition_by
-        if bits:
-            # Rebalancing splits the bucket of a hot key over several tasks.
-            rows, subfolders = rows.withColumn("_bucket", table.bucket(bits)).hint("rebalance", "_bucket"), ["_bucket"]
-        rows.observe(written, F.expr("count(1) AS rows")).write.parquet(f"{self.root}/{folder}", partitionBy=subfolders)
-        self._written_here.add(folder)
-        return {folder: written.get["rows"]}
-
-    def _free_unlisted(self, *versions: dict[str, Folders]) -> None:
-        """Remove the folders that this object wrote itself and that none of ``versions`` lists."""
-        listed = {folder for version in versions for folders in version.values() for folder in folders}
-        for folder in self._written_here - listed:
-            system, location = filesystem.hadoop_path(self.spark, f"{self.root}/{folder}")
+        receipts, previous = f"{self.root}/finished", quote(self._last_name or "", "")
+        if previous and not filesystem.exists(self.spark, f"{receipts}/{previous}"):
+            filesystem.publish_text(self.spark, receipts, previous, "")
+        marker = {"name": name, "tables": {table: asdict(version) for table, version in batch.versions.items()}}
+        filesystem.publish_text(self.spark, f"{self.root}/commits", f"{self.finished}.json", json.dumps(marker))
+        outdated = {(table, number) for table, number in self._written_here if not self._versions[table].uses(number)}
+        self._written_here = self._written_here - outdated | {(table, self.finished) for table in batch.written}
+        self.finished, self._last_name, self._versions = self.finished + 1, name, batch.versions
+        for table, number in outdated:
+            system, location = filesystem.hadoop_path(self.spark, f"{self.root}/{table}/_batch={number}")
             system.delete(location, True)
-        self._written_here &= listed
+
+    def _has_marker(self, number: int) -> bool:
+        return filesystem.exists(self.spark, f"{self.root}/commits/{number}.json")
+
+    def _near(self, table: Table, version: _Version | None, rows: DataFrame | None) -> DataFrame:
+        everywhere = version is None or rows is None
+        return self._scan(table, version, None if everywhere else table.buckets_of(rows, len(version.writers)))
+
+    def _scan(self, table: Table, version: _Version | None, buckets: Collection[int] | None = None) -> DataFrame:
+        if version is None:
+            return self.spark.createDataFrame([], table.schema).limit(0)
+        if table.key:
+            writers = [batch if buckets is None or n in buckets else None for n, batch in enumerate(version.writers)]
+            current = F.col("_batch") == F.get(F.from_json(F.lit(json.dumps(writers)), "array<int>"), "_bucket")
+        else:
+            current = F.col("_batch").between(version.first, version.last)
+        stored = self.spark.read.schema(f"{table.schema}, _batch int, _bucket int").parquet(f"{self.root}/{table.name}")
+        return table.typed(stored.where(current))
 
 
 @dataclass
 class Batch:
-    """The writes of one batch. The store keeps showing the previous state until it is published."""
+    """The writes of one batch, at most one per table. Until it is published, the store shows the previous state."""
 
     store: TableStore
-    tables: dict[str, Folders]
+    versions: dict[str, _Version]
+    written: set[str] = field(default_factory=set)
+
+    def write(self, table: Table, rows: DataFrame, keys: LookupTable | None = None) -> DataFrame:
+        """Append ``rows``, or upsert them if the table has a key, and return them as stored.
 
-    def write(self, table: Table, rows: DataFrame) -> DataFrame:
-        """Append ``rows``, or upsert them if the table has a key, and return them as stored."""
-        written = self.store._write(table, rows)
-        folders = self.tables.setdefault(table.name, {})
-        if any(written.values()):
-            folders.update(written)
-            self._compact(table)
-        return self.store._combine(table, written)
+        ``keys`` are those whose older rows go, if they are more than the keys of ``rows``.
+        """
+        before = self.versions.get(table.name)
+        if not table.key:
+            self.versions[table.name] = added = self._save(table, rows)
+            if before:
+                self.versions[table.name] = _Version(before.first, added.last, before.rows + added.rows)
+            return self.store._scan(table, added)
+        fresh = LookupTable(table.typed(rows, every_column=True), table.key)
+        if before and (keys or fresh).size:
+            self.versions[table.name] = self._upsert(table, before, fresh, keys or fresh)
+        elif fresh.size:
+            self.versions[table.name] = self._save(table, fresh.rows, self._buckets_for(fresh.size))
+        return fresh.rows
 
     def replace(self, table: Table, rows: DataFrame, size: int = 0) -> DataFrame:
-        """Make ``rows`` the whole table and return them as stored. A rough ``size`` can spare a rewrite."""
-        self.tables[table.name] = self.store._write(table, rows, size)
-        self._compact(table)
+        """Make ``rows`` the whole table and return them as stored.
+
+        Without their rough ``size``, a table with a key is divided into buckets at its first upsert.
+        """
+        self.versions[table.name] = self._save(table, rows, self._buckets_for(size) if table.key else 0)
         return self.read(table)
 
     def read(self, table: Table, near: DataFrame | None = None) -> DataFrame:
-        """The table including this batch's writes so far; with ``near``, at least those rows' buckets."""
-        return self.store._combine(table, self.tables.get(table.name, {}), near=near)
+        """The table including this batch's writes so far; with ``near``, only those rows' buckets."""
+        return self.store._near(table, self.versions.get(table.name), near)
 
     def stored_rows(self, table: Table) -> int:
-        """The number of rows in the table's folders, superseded ones included."""
-        return sum(self.tables.get(table.name, {}).values())
-
-    def _compact(self, table: Table) -> None:
-        """Merge the newest folders if enough are of comparable size, or divide the newest if it is large."""
-        folders, tier = self.tables[table.name], {}
-        for folder, size in reversed(folders.items()):
-            if tier and size > _MERGE_RATIO * sum(tier.values()):
-                break
-            tier = {folder: size} | tier
-        if len(tier) < MERGE_FOLDERS:
-            newest, size = tier.popitem()
-            if _bucket_bits(newest) or not _bits_needed(table, size, self.store.spark):
-                return
-            tier = {newest: size}
-        # Deletions have to stay for as long as an older folder may hold their keys.
-        merged = self.store._combine(table if len(tier) == len(folders) else replace(table, live=None), tier)
-        older = {folder: size for folder, size in folders.items() if folder not in tier}
-        self.tables[table.name] = older | self.store._write(table, merged, sum(tier.values()))
-
-
-def _typed(table: Table, rows: DataFrame, every_column: bool = False) -> DataFrame:
-    """The table's columns, or those that ``rows`` has, in their declared types."""
-    fields = [field for field in StructType.fromDDL(table.schema) if every_column or field.name in rows.columns]
-    return rows.selectExpr(*(f"CAST({f.name} AS {f.dataType.simpleString()}) AS {f.name}" for f in fields))
-
-
-def _bits_needed(table: Table, size: int, spark: SparkSession) -> int:
-    return (max(size - 1, 0) // BUCKET_ROWS.within(spark)).bit_length() if table.bucket_by or table.key else 0
-
-
-def _bucket_bits(folder: str) -> int:
-    return int(folder.rpartition("/")[2].partition("-")[2] or 0)
-
-
-def _update_rows(folders: Folders) -> int:
-    """The rows beyond those of the oldest folder, which holds the bulk of the table."""
-    return sum(list(folders.values())[1:])
+        """At least the number of rows in a table that has been written; just that number after :meth:`replace`."""
+        return self.versions[table.name].rows
+
+    def _upsert(self, table: Table, before: _Version, fresh: LookupTable, keys: LookupTable) -> _Version:
+        """Rewrite the buckets of ``keys``, or all of a table that has outgrown its buckets."""
+        buckets = max(len(before.writers), self._buckets_for(before.rows + fresh.size))
+        touched = table.buckets_of(keys.rows, buckets) if buckets == len(before.writers) else range(buckets)
+        others = keys.join(self.store._scan(table, before, touched), how="left_anti")
+        saved = self._save(table, others.unionByName(fresh.rows), buckets)
+        if len(touched) == buckets:
+            return saved
+        writers = [saved.last if bucket in touched else batch for bucket, batch in enumerate(before.writers)]
+        return _Version(before.first, saved.last, before.rows + fresh.size, writers)
+
+    def _buckets_for(self, size: int) -> int:
+        return min(1 << (max(size - 1, 0) // BUCKET_ROWS.within(self.store.spark)).bit_length(), MAX_BUCKETS)
+
+    def _save(self, table: Table, rows: DataFrame, buckets: int = 0) -> _Version:
+        """Write this batch's partition, and return the version that consists of it alone."""
+        if table.name in self.written:
+            raise ValueError(f"a batch can write {table.name} only once")
+        spark, number, folder = self.store.spark, self.store.finished, f"{self.store.root}/{table.name}"
+        if filesystem.exists(spark, partition := f"{folder}/_batch={number}"):
+            filesystem.rename(spark, partition, f"{folder}/_stopped-{uuid4().hex}")
+        rows, subfolders = table.typed(rows, every_column=True).where(table.live or "true"), table.partition_by
+        if buckets:
+            rows, subfolders = rows.withColumn("_bucket", table.bucket(buckets)), ["_bucket"]
+        # Rebalancing splits the bucket of a hot key over several tasks.
+        rows, counted = rows.hint("rebalance", "_bucket") if buckets > 1 else rows, Observation()
+        rows.observe(counted, F.expr("count(1) AS rows")).write.parquet(partition, partitionBy=subfolders)
+        self.written.add(table.name)
+        return _Version(number, number, counted.get["rows"], [number] * buckets)

@@ -3,9 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-from trigraph.functions.coloring import DEFAULT_MODULUS, LinearColoring, Runs
 
 SCHEMAS = {
     "raw_edges": "src bigint, dst bigint",
@@ -21,9 +18,6 @@ SCHEMAS = {
     "basket_items": "line_id bigint, order_id bigint, item_id bigint",
 }
 
-# Colorings are job parameters and become constants of a plan, so their number is checked.
-MAX_COLORINGS = 100_000
-
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read ``<data_dir>/<name>.parquet``, which may be a file or a folder."""
@@ -34,18 +28,3 @@ def write_table(rows: DataFrame, path: str) -> DataFrame:
     """Write a new Parquet table and return it as stored. An existing ``path`` is an error."""
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
-
-
-def usable_colorings(colorings: DataFrame, first: int | None = None) -> dict[int, LinearColoring]:
-    """All, or the ``first`` few, rows with ``1 <= num_colors <= p``, by ascending ``coloring_id``."""
-    usable = colorings.where("num_colors BETWEEN 1 AND p").orderBy("coloring_id")
-    rows = usable.limit(first or MAX_COLORINGS + 1).collect()
-    if len(rows) > MAX_COLORINGS:
-        raise ValueError(f"one plan can't hold over {MAX_COLORINGS} colorings; use run_series, which takes any number")
-    return {row.coloring_id: LinearColoring(row.num_colors, row.a, row.b, row.p) for row in rows}
-
-
-def stored_runs(colorings: DataFrame, num_colors: int, p: int = DEFAULT_MODULUS) -> Runs:
-    """The stored coefficients with modulus ``p``, in order, as a series with ``num_colors`` colors."""
-    matching = colorings.where(F.col("p") == p).withColumn("num_colors", F.lit(num_colors))
-    return Runs(list(usable_colorings(matching).values()))

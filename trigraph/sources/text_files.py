@@ -1,16 +1,24 @@
-"""What Spark's text reader passes over in silence: hidden files and byte order marks."""
+"""What Spark's text reader passes over in silence: hidden files and byte order marks.
+
+Both are found by accounting for bytes. Tasks add up the lines of each file: a file that is longer
+than its lines began with a mark, and a folder that is larger than its files hides something. So no
+file is opened on the driver, and file names stay in tables. The price is one more parallel scan.
+"""
 
 from __future__ import annotations
 
 import codecs
 import re
 from collections.abc import Sequence
-from concurrent.futures import ThreadPoolExecutor
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from trigraph import filesystem
+from trigraph.plans.aggregates import add_up
+from trigraph.plans.scratch import materialize
+from trigraph.plans.skew import HotKeys, LookupTable
 
 # An export folder holds the first of these; drafts and superseded exports lie beside it in the second.
 EXPORT_MARKER, EXPORT_ARCHIVE = "_EXPORT", ".trigraph-exports"
@@ -19,32 +27,16 @@ _BOOKKEEPING = re.compile(
     r"_SUCCESS|_temporary|_spark_metadata|_(started|committed)_.*|\..*\.crc|_.*-(draft|superseded)"
     f"|{EXPORT_MARKER}|{re.escape(EXPORT_ARCHIVE)}"
 )
-_HIDDEN = re.compile(r"_[^=]*|\..*", re.DOTALL)
-_SCHEME = "^[^/]*/+"
-_PROBING_THREADS = 16
-
-
-def refuse_hidden_files(spark: SparkSession, path: str) -> None:
-    """Raise ``ValueError`` if a file, folder or glob holds data under a name that Spark would skip."""
-    system, location = filesystem.hadoop_path(spark, path)
-    level = system.globStatus(location) or []
-    suspects = [status for status in level if status.isFile()]
-    while True:
-        for status in suspects:
-            name = status.getPath().getName()
-            if _HIDDEN.fullmatch(name) and not _BOOKKEEPING.fullmatch(name):
-                raise ValueError(f"{status.getPath().toString()} would be skipped as hidden; rename or move it")
-        if not level:
-            return
-        suspects, level = (
-            system.globStatus(filesystem.hadoop_path(spark, f"{path}/{names}")[1]) or [] for names in ("[_.]*", "*")
-        )
-        path = f"{path}/*"
+_HIDDEN, _HIDDEN_GLOB = re.compile(r"_[^=]*|\..*", re.DOTALL), "[_.]*"
+# The endings of the files that Spark decompresses.
+_COMPRESSIONS = ("bz2", "deflate", "gz", "gzip", "lz4", "snappy", "zst", "zstd")
+_MARK = "\N{BYTE ORDER MARK}"
 
 
 def line_origin() -> Column:
-    """The column ``origin`` of a text scan: the ``file`` of a line, and the ``start`` of its split."""
-    return F.expr("struct(_metadata.file_path AS file, _metadata.file_block_start AS start) AS origin")
+    """The column ``origin`` of a text scan: a line's ``file``, that file's ``size``, and the ``start`` of its split."""
+    fields = "_metadata.file_path AS file, _metadata.file_size AS size, _metadata.file_block_start AS start"
+    return F.expr(f"struct({fields}) AS origin")
 
 
 def numbered_lines(lines: DataFrame) -> DataFrame:
@@ -52,36 +44,76 @@ def numbered_lines(lines: DataFrame) -> DataFrame:
     return lines.withColumn("line_order", F.monotonically_increasing_id())
 
 
-def with_byte_order_marks(lines: DataFrame, files: Sequence[str]) -> DataFrame:
-    """Put back into ``line_text`` the mark that the reader drops from the start of one of ``files``.
+class InspectedLines:
+    """Rows with a ``line_text`` and its :func:`line_origin`, and what tasks have measured of their files.
 
-    ``lines`` have their :func:`line_origin` and either come straight from the scan or are numbered.
-    Three bytes of each file are read here, and only the first split of a marked file is shuffled.
+    The lines either come straight from a scan or are numbered. ``paths`` are what that scan reads.
+    A micro-batch, whose trigger bounds its number of files, may leave them out.
     """
-    if marked := _marked_files(lines.sparkSession, files):
-        lines = lines if "line_order" in lines.columns else numbered_lines(lines)
-        names = [re.sub(_SCHEME, "", file) for file in marked]
-        suspect = F.regexp_replace("origin.file", _SCHEME, "").isin(names) & (F.col("origin.start") == 0)
-        is_first = F.row_number().over(Window.partitionBy("origin").orderBy("line_order")) == 1
-        restored = F.concat(F.when(is_first, "\N{BYTE ORDER MARK}").otherwise(""), "line_text")
-        lines = lines.where(~suspect).union(lines.where(suspect).withColumn("line_text", restored))
-    return lines.drop("origin", "line_order")
-
-
-def _marked_files(spark: SparkSession, files: Sequence[str]) -> list[str]:
-    settings = spark._jsc.hadoopConfiguration()
-    new_uri, new_path = getattr(spark._jvm, "java.net.URI"), getattr(spark._jvm, "org.apache.hadoop.fs.Path")
-    compressions = getattr(spark._jvm, "org.apache.hadoop.io.compress.CompressionCodecFactory")(settings)
-
-    def is_marked(file: str) -> bool:
-        location = new_path(new_uri(file))
-        stream = location.getFileSystem(settings).open(location)
-        try:
-            if codec := compressions.getCodec(location):
-                stream = codec.createInputStream(stream)
-            return stream.readNBytes(len(codecs.BOM_UTF8)) == codecs.BOM_UTF8
-        finally:
-            stream.close()
-
-    with ThreadPoolExecutor(_PROBING_THREADS) as pool:
-        return [file for file, marked in zip(files, pool.map(is_marked, files)) if marked]
+
+    def __init__(self, lines: DataFrame, paths: Sequence[str] = ()):
+        self._lines, self._paths, self._spark = lines, list(paths), lines.sparkSession
+        lengths = lines.selectExpr("origin.file", "origin.size", "octet_length(line_text) + 1L AS seen", _marks(_MARK))
+        files = add_up(lengths, by=["file", "size"])
+        files = files.withColumn("compressed", F.substring_index("file", ".", -1).isin(*_COMPRESSIONS))
+        self._files = materialize(
+            files.withColumn("marked", F.expr("size > seen AND NOT compressed")),
+            size=F.expr("coalesce(sum(size), 0)"),
+            compressed=F.count_if("compressed"),
+            marked=F.count_if("marked"),
+        )
+
+    def refuse_hidden_files(self) -> None:
+        """Raise ``ValueError`` if the paths hold data under a name that Spark skips."""
+        sizes = [filesystem.total_size(self._spark, path) for path in self._paths]
+        if None in sizes or sum(sizes) != self._files.metrics["size"]:
+            for path in self._paths:
+                _refuse_hidden_names(self._spark, path)
+
+    def with_byte_order_marks(self) -> DataFrame:
+        """The lines with the marks that the reader dropped. Only a marked file's first split is sorted."""
+        lines, marked = self._lines, self._marked_files()
+        if marked and marked.size:
+            lines = lines if "line_order" in lines.columns else numbered_lines(lines)
+            first_splits = lines.where("origin.start = 0").withColumn("file", F.col("origin.file"))
+            # A key holds one split at most, so none is hot.
+            suspects, sound = (marked.join(first_splits, how=how, hot=HotKeys()) for how in ("left_semi", "left_anti"))
+            is_first = F.row_number().over(Window.partitionBy("file").orderBy("line_order")) == 1
+            restored = suspects.withColumn("line_text", F.concat(F.when(is_first, _MARK).otherwise(""), "line_text"))
+            lines = lines.where("origin.start > 0").unionByName(sound.union(restored).drop("file"))
+        return lines.drop("origin", "line_order")
+
+    def _marked_files(self) -> LookupTable | None:
+        marked = self._files.rows.where("marked").select("file")
+        if not self._files.metrics["compressed"]:
+            return LookupTable(marked, ["file"]) if self._files.metrics["marked"] else None
+        # A compressed file's size tells nothing. It is streamed through a reader that leaves marks alone.
+        compressed = self._files.rows.where("compressed").selectExpr("file", "-marks AS marks")
+        paths = self._paths or [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", unquote(row.file)) for row in compressed.collect()]
+        reader = self._spark.read.options(recursiveFileLookup=True, pathGlobFilter=f"*.{{{','.join(_COMPRESSIONS)}}}")
+        raw = reader.csv(paths, "line_text string", "\x01", "ISO-8859-1", quote="", multiLine=True, lineSep="\n")
+        present = raw.selectExpr("_metadata.file_path AS file", _marks(codecs.BOM_UTF8.decode("ISO-8859-1")))
+        lost = add_up(present, compressed, by=["file"]).where("marks > 0")
+        return LookupTable(marked.union(lost.select("file")), ["file"])
+
+
+def _marks(spelling: str) -> str:
+    return f"int(startswith(line_text, '{spelling}')) AS marks"
+
+
+def _refuse_hidden_names(spark: SparkSession, path: str) -> None:
+    """Ask the file system for hidden names, one depth at a time. Only those names reach this process."""
+    system, location = filesystem.hadoop_path(spark, path)
+    named = system.globStatus(location, filesystem.name_filter(spark, _HIDDEN_GLOB)) or []
+    suspects, deeper = [status for status in named if status.isFile()], True
+    while True:
+        for status in suspects:
+            name = status.getPath().getName()
+            if _HIDDEN.fullmatch(name) and not _BOOKKEEPING.fullmatch(name):
+                raise ValueError(f"{status.getPath().toString()} would be skipped as hidden; rename or move it")
+        if not deeper:
+            return
+        suspects, deeper = (
+            system.globStatus(filesystem.hadoop_path(spark, f"{path}/{name}")[1]) or [] for name in (_HIDDEN_GLOB, "*")
+        )
+        path = f"{path}/*"

@@ -15,7 +15,7 @@ from trigraph.plans.aggregates import add_up, stack
 from trigraph.plans.scratch import materialize
 from trigraph.sources.edge_files import bad_lines, line_counts, parse_lines
 from trigraph.sources.store import Batch, Table, TableStore
-from trigraph.sources.text_files import numbered_lines, with_byte_order_marks
+from trigraph.sources.text_files import InspectedLines, numbered_lines
 from trigraph.streaming.runner import StreamJob
 
 # A batch's change numbers lie close together, so runs of them share a bucket.
@@ -26,7 +26,10 @@ class SimpleEdgeStream(StreamJob):
     """Each edge ever added, once, with its earliest time and its number of distinct additions."""
 
     ADDITIONS = Table(
-        "additions", "change_id bigint, u bigint, v bigint, changed_at timestamp_ntz", bucket_by=_CHANGE_RUN
+        "additions",
+        "change_id bigint, u bigint, v bigint, changed_at timestamp_ntz",
+        key=("change_id",),
+        bucket_by=_CHANGE_RUN,
     )
     EDGES = Table("edges", "u bigint, v bigint, first_added_at timestamp_ntz, adds bigint", key=("u", "v"))
 
@@ -81,6 +84,7 @@ class DailyTriangleStream(StreamJob):
     LATE = Table(
         "late_changes",
         "change_id bigint, window_date date, u bigint, v bigint, changed_at timestamp_ntz, arrived_at timestamp_ntz",
+        key=("change_id",),
         bucket_by=_CHANGE_RUN,
     )
     COUNTS = Table(
@@ -118,8 +122,7 @@ class EdgeFileStream(StreamJob):
         super().apply(numbered_lines(rows), batch_id)
 
     def update(self, batch: Batch, rows: DataFrame) -> None:
-        files = [name for (name,) in rows.select("origin.file").distinct().collect()]
-        parsed = parse_lines(with_byte_order_marks(rows, files))
+        parsed = parse_lines(InspectedLines(rows).with_byte_order_marks())
         batch.write(self.QUARANTINE, bad_lines(parsed))
         growth = _grow(batch, self.GRAPH, Graph.from_edges(parsed, by=["dataset"]))
         before = self.store.read(self.COUNTS, matching=rows.select("dataset"))
