@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import re
 from collections import Counter
 from itertools import combinations, product
 
@@ -205,3 +206,14 @@ def test_each_triple_s_subgraph_holds_all_its_triangles(tangled, tangled_truth):
     triples = Counter(tuple(sorted(color_of(x, coloring) for x in triangle)) for triangle in tangled_truth.triangles)
     some = color_groups.count_in_triple_subgraphs(copies.where("c1 > 2"), coloring).where("triangles > 0")
     assert rows_of(some.drop("edges")) == sorted((*triple, n) for triple, n in triples.items() if triple[0] > 2)
+
+
+def test_the_count_by_triples_joins_pieces_by_color_and_lists_no_triangle(tight_limits, tangled, tangled_truth):
+    runs = Runs([LinearColoring(colors, a=1237, b=4567) for colors in (1, 3, 17)])
+    result, expected = color_groups.exact_triangle_count(tangled, runs), []
+    for run, coloring in enumerate(runs.colorings, 1):
+        shares = Counter(tuple(sorted(color_of(x, coloring) for x in corners)) for corners in tangled_truth.triangles)
+        expected.append((run, coloring.num_colors, len(shares), max(shares.values()), shares.total()))
+    assert rows_of(result) == expected
+    plan = final_plan(result)
+    assert re.search(r"Join \[run#\d+, color#\d+, b#", plan) and "explode(if" not in plan

@@ -17,7 +17,7 @@ from trigraph.functions.coloring import Coloring, Runs
 from trigraph.functions.literals import parameter_rows, struct_array
 from trigraph.functions.measures import sorted_triple
 from trigraph.graph import Graph
-from trigraph.operators.triangles import CORNERS, triangles
+from trigraph.operators.triangles import CORNERS, triangles, triangles_by_third_color
 from trigraph.plans.aggregates import add_up, count_by
 
 TRIPLE = ("c1", "c2", "c3")
@@ -97,17 +97,20 @@ def triangle_count_for_triples(graph: Graph, coloring: Coloring, triples: Iterab
 
 
 def exact_triangle_count(graph: Graph, runs: Runs) -> DataFrame:
-    """Count the triangles as a sum over color triples, once per ``run``.
+    """Count the triangles as a sum over color triples, once per ``run``, with the work divided by its colors.
 
-    ``triples`` counts the triples with a triangle and ``largest_count`` is the biggest share. More
-    colors give smaller shares; their sum, ``triangles``, is the same under every coloring.
+    An edge's two colors and the color of a piece of the neighbor lists name a triple, so no triangle
+    is listed. ``triples`` counts the triples with a triangle and ``largest_count`` is the biggest share.
+    More colors give smaller pieces and shares; the sum, ``triangles``, is the same under every coloring.
     """
     graph.require_single()
     run = ["run", "num_colors"]
-    colored = triangles(graph).select("*", F.inline(runs.parameters))
-    shares = colored.groupBy(*run, *sorted_triple([runs.color(corner) for corner in CORNERS], TRIPLE)).count()
+    closed = triangles_by_third_color(graph, runs).withColumn("coloring", F.element_at(runs.parameters, F.col("run")))
+    closed = closed.selectExpr("a AS u", "b AS v", "color", "triangles", "coloring.*")
+    triple = sorted_triple([runs.color("u"), runs.color("v"), "color"], TRIPLE)
+    shares = closed.groupBy(*run, *triple).agg(F.expr("sum(triangles) AS share")).where("share > 0")
     totals = shares.groupBy(*run).agg(
-        F.expr("count(1) AS triples"), F.expr("max(count) AS largest_count"), F.expr("sum(count) AS triangles")
+        F.expr("count(1) AS triples"), F.expr("max(share) AS largest_count"), F.expr("sum(share) AS triangles")
     )
     return add_up(parameter_rows(graph.spark, runs.parameters).select(*run), totals, by=run)
 

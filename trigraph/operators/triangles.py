@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trigraph.functions.coloring import Coloring
+from trigraph.functions.coloring import Coloring, Runs
 from trigraph.functions.measures import sorted_triple
 from trigraph.graph import Graph
 from trigraph.plans.aggregates import add_up, count_by
@@ -50,21 +50,29 @@ def triangle_count(graph: Graph) -> DataFrame:
 
 
 def triangle_count_in_colors(graph: Graph, coloring: Coloring) -> DataFrame:
-    """Count the ``triangles`` exactly, with the work on each edge divided by the third vertex's color.
+    """Count the ``triangles`` exactly by :func:`triangles_by_third_color`. The count is the same for every coloring."""
+    return add_up(triangles_by_third_color(graph, Runs([coloring])).select(*graph.by, "triangles"), by=graph.by)
+
+
+def triangles_by_third_color(graph: Graph, runs: Runs) -> DataFrame:
+    """For each ``run``, count the ``triangles`` that an edge ``a, b`` closes with higher vertices of one ``color``.
 
     Every forward list is cut into one piece per color, and only pieces of the same color are
     intersected. With ``C`` colors the longest array that is built, shuffled or hashed is about ``C``
-    times shorter, at the price of up to ``C`` rows per edge. The count is the same for every coloring.
+    times shorter, at the price of up to ``C`` rows per edge. Each run counts every triangle once,
+    from its own pieces, and none lists a triangle.
     """
-    # One shuffle by vertex serves both the cutting and the pairing of a vertex's pieces.
-    arcs = _forward_arcs(graph).repartition(*graph.by, "a")
-    pieces = arcs.groupBy(*graph.by, "a", coloring.color("id").alias("color")).agg(F.expr(_SORTED_IDS))
-    edges = pieces.selectExpr(*graph.by, "a", "explode_outer(ids) AS b")
-    probes = edges.join(pieces.withColumnRenamed("ids", "ids_a").hint("merge"), [*graph.by, "a"])
+    # One shuffle by vertex serves all runs, and both the cutting and the pairing of a vertex's pieces.
+    arcs = _forward_arcs(graph).selectExpr(*graph.by, "a AS vertex", "id").repartition(*graph.by, "vertex")
+    colored = arcs.select("*", F.inline(runs.parameters)).withColumn("color", runs.color("id"))
+    pieces = colored.groupBy(*graph.by, "vertex", "run", "color").agg(F.expr(_SORTED_IDS))
+    edges = pieces.where("run = 1").selectExpr(*graph.by, "vertex", "explode_outer(ids) AS b")
+    probes = edges.join(pieces.hint("merge"), [*graph.by, "vertex"]).withColumnsRenamed({"vertex": "a", "ids": "ids_a"})
     probes = probes.where("size(ids_a) > 1 OR ids_a[0] != b")
-    targets = pieces.selectExpr(*graph.by, "a AS b", "color", "ids AS ids_b")
-    paired = graph.hubs.join(probes, targets, ["b"], also=[*graph.by, "color"], size=graph.sketch.pairs)
-    return add_up(paired.selectExpr(*graph.by, f"size({_SHARED_IDS}) AS triangles"), by=graph.by)
+    targets = pieces.withColumnsRenamed({"vertex": "b", "ids": "ids_b"})
+    size = graph.sketch.pairs * len(runs)
+    paired = graph.hubs.join(probes, targets, ["b"], also=[*graph.by, "run", "color"], size=size)
+    return paired.selectExpr(*graph.by, "run", "a", "b", "color", f"size({_SHARED_IDS}) AS triangles")
 
 
 def triangle_fans(graph: Graph) -> DataFrame:
