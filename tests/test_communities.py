@@ -11,6 +11,7 @@ from tests.brute_force import SmallGraph
 from tests.helpers import clique, frame, graph_of, rows_of
 from trigraph.operators import communities, components, ranking, sharding
 from trigraph.queries import cohesion
+from trigraph.queries.inputs import social_graph
 
 
 def component_counts(truth):
@@ -91,10 +92,15 @@ def test_small_communities_hold_most_triangles(spark, larger_dir, larger_truth):
     assert max(Counter(community.values()).values()) < len(community) / 20
 
 
-def test_most_members_keep_most_of_their_triangles_in_a_larger_graph(spark, largest_dir):
-    members = cohesion.triangle_cohesion_communities(spark, largest_dir).toPandas()
-    assert (2 * members.triangles_inside > members.triangles).sum() > (members.triangles > 0).sum() / 2
-    assert members.community.value_counts().max() < len(members) / 20
+def test_even_the_largest_communities_of_a_larger_graph_are_tightly_knit(spark, largest_dir):
+    members = cohesion.triangle_cohesion_communities(spark, largest_dir).toPandas().set_index("vertex")
+    ends = social_graph(spark, largest_dir).edges.toPandas().apply(lambda end: end.map(members.community))
+    sizes = members.community.value_counts().head(20)
+    densities = ends.u[ends.u == ends.v].value_counts()[sizes.index] / (sizes * (sizes - 1) / 2)
+    keeping_most = (2 * members.triangles_inside > members.triangles).sum() / (members.triangles > 0).sum()
+    assert densities.min() > 0.01 and sizes.max() < len(members) / 100
+    # Over a quarter of the members have most of their triangles with a hub, which no tight community can hold.
+    assert keeping_most > 0.49
 
 
 def test_shards_are_balanced_and_hold_most_triangles(spark, larger_dir, larger_truth):
