@@ -15,6 +15,7 @@ from tests.brute_force import SmallGraph, color_of
 from tests.helpers import frame, rows_of
 from trigraph.functions.coloring import ONE_COLOR, Runs, draw_linear_runs
 from trigraph.jobs.report import CountSettings, report_baskets
+from trigraph.operators import baskets
 from trigraph.operators.baskets import BasketGraph, basket_link_count
 from trigraph.queries import reports
 from trigraph.queries.inputs import STANDARD_RUNS
@@ -24,7 +25,8 @@ EXACT = [CountSettings.of(1, 1, 1)]
 
 
 @pytest.mark.parametrize(("large_above", "limits"), [(None, "tight_limits"), (6, None), (1000, None)])
-def test_counts_are_the_same_whichever_baskets_count_as_large(spark, request, large_above, limits):
+def test_counts_are_the_same_whichever_baskets_count_as_large(spark, request, monkeypatch, large_above, limits):
+    monkeypatch.setattr(baskets, "_TILE_CLASSES", 40)
     if limits:
         request.getfixturevalue(limits)
     draw = random.Random(2)
@@ -49,6 +51,19 @@ def test_three_overlapping_baskets_with_billions_of_links_are_never_expanded(spa
     assert rows_of(graph.estimates(Runs([ONE_COLOR]))) == [(1, math.comb(150_000, 3))]
 
 
+@pytest.mark.parametrize(("large", "items"), [(10, 20_000), (14, 3000), (30, 2200)])
+def test_many_large_baskets_that_overlap_in_every_way(spark, large, items):
+    inside = np.random.default_rng(large).random((items, large)) < 0.4
+    graph = BasketGraph.of(frame(spark, [(b, item, item) for item, b in np.argwhere(inside).tolist()], ENTRIES))
+    # Closed walks of three steps between the kinds of items, less those that stay on an item.
+    kinds, sizes = np.unique(inside[inside.any(axis=1)], axis=0, return_counts=True)
+    steps = (kinds.astype(float) @ kinds.T > 0) * sizes.astype(float)
+    links = int(sizes @ steps.sum(axis=1) - sizes.sum())
+    expected = int((steps @ steps * steps.T).sum() - 3 * links - sizes.sum()) // 6
+    assert graph.classes.seats == large and graph.corrections.pairs.isEmpty()
+    assert rows_of(graph.estimates(Runs([ONE_COLOR]))) == [(1, expected)]
+
+
 def test_reports_are_exact_beyond_64_bits_and_have_one_schema(spark):
     def report(size):
         return report_baskets(spark.range(size).selectExpr("1 AS basket", "id AS line", "id AS item"), "shop", EXACT)
@@ -56,7 +71,8 @@ def test_reports_are_exact_beyond_64_bits_and_have_one_schema(spark):
     for size in (0, 100, 4_000_003):
         result = report(size)
         assert rows_of(result) == [("shop", math.comb(size, 2), math.comb(size, 2), 1, 1, "exact", math.comb(size, 3))]
-        assert [kind for _, kind in result.dtypes[1:]] == ["bigint", "bigint", "int", "int", "string", "decimal(38,1)"]
+        kinds = [kind for _, kind in result.dtypes[1:]]
+        assert kinds == ["decimal(38,0)", "decimal(38,0)", "int", "int", "string", "decimal(38,1)"]
 
 
 def test_the_shop_report_equals_a_count_on_the_adjacency_matrix(spark, larger_dir):

@@ -13,6 +13,8 @@ from trigraph.graph import Graph
 from trigraph.jobs.color_units import count_files_in_units
 from trigraph.jobs.ingest import ingest_lines
 from trigraph.jobs.report import MODES, CountSettings, read_edge_paths, report_edge_files, report_table, time_runs
+from trigraph.operators.four_cycles import four_cycle_census
+from trigraph.operators.rewiring import triangle_significance
 from trigraph.queries import changes, clustering, cohesion, counting, estimates, files, models, reports, streams
 from trigraph.session import build_session
 from trigraph.sources.edge_files import DatasetFolders, export_edge_list
@@ -62,6 +64,17 @@ def _count_units(arguments: argparse.Namespace) -> None:
     _print_report(count_files_in_units(build_session(), arguments.path, arguments.coloring, arguments.budget))
 
 
+def _count_cycles(arguments: argparse.Namespace) -> None:
+    """Count the rings of four edges in edge text files."""
+    _print_report(four_cycle_census(Graph.from_edges(read_edge_paths(build_session(), arguments.path))))
+
+
+def _significance(arguments: argparse.Namespace) -> None:
+    """Compare the triangles of a Parquet table with those of random graphs that have its degrees."""
+    graph = Graph.from_edges(build_session().read.parquet(arguments.path), arguments.src, arguments.dst)
+    triangle_significance(graph, arguments.runs, arguments.seed).orderBy("run").show(arguments.runs)
+
+
 def _time(arguments: argparse.Namespace) -> None:
     """Run both modes on edge text files and time every run."""
     runs = time_runs(read_edge_paths(build_session(), arguments.path), arguments.settings)
@@ -109,6 +122,7 @@ def _parser() -> argparse.ArgumentParser:
     count, count_table = command("count", _count), command("count-table", _count_table)
     ingest, export, run = command("ingest", _ingest), command("export", _export), command("run", _run)
     units, timer = command("count-units", _count_units), command("time", _time)
+    cycles, significance = command("count-cycles", _count_cycles), command("significance", _significance)
     command("list", _list)
 
     for counter in (count, count_table, timer):
@@ -121,10 +135,12 @@ def _parser() -> argparse.ArgumentParser:
     size = units.add_mutually_exclusive_group()
     size.add_argument("--budget", type=int, help="the most edges in a unit; picks the number of colors")
     size.add_argument("--colors", type=int, default=1, help="the number of colors")
+    significance.add_argument("--runs", type=int, default=5, help="the number of random graphs")
+    significance.add_argument("--seed", type=int, default=0, help="picks the random graphs")
     run.add_argument("job", choices=ready_made_jobs(), metavar="job", help="a name from the list command")
-    for reader in (count, count_table, units, timer, ingest, export, run):
+    for reader in (count, count_table, units, cycles, significance, timer, ingest, export, run):
         reader.add_argument("path", help="the input, on any file system that Spark can read")
-    for table_reader in (count_table, export):
+    for table_reader in (count_table, significance, export):
         table_reader.add_argument("--src", default="src", help="first endpoint column")
         table_reader.add_argument("--dst", default="dst", help="second endpoint column")
     for writer in (count, count_table, run):

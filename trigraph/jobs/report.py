@@ -21,6 +21,7 @@ from trigraph.functions.literals import parameter_rows, single_row, struct_array
 from trigraph.graph import Graph
 from trigraph.operators.baskets import BasketGraph, basket_link_count
 from trigraph.operators.estimates import approx_triangle_count, median_estimate, run_estimates, thinned
+from trigraph.operators.four_cycles import four_cycle_census
 from trigraph.operators.triangles import triangle_count_in_colors
 from trigraph.plans.aggregates import add_up
 from trigraph.plans.scratch import materialize
@@ -101,10 +102,12 @@ def report_table(
 
 def report_datasets(folders: DatasetFolders, settings: CountSettings, output: str | None = None) -> DataFrame:
     """A timed report on all datasets at once. One with a bad line fails alone and has no row."""
-    parsed = materialize(parse_lines(folders.lines()).select("dataset", "src", "dst")).rows
-    accepted = clean_datasets(parsed)
-    graphs = Graph.from_edges(accepted.join(parsed, how="left_semi"), by=["dataset"])
-    return _finish(_timed_report(graphs, accepted.rows, settings), output)
+    return _finish(_timed_report(*_accepted_graphs(folders), settings), output)
+
+
+def report_four_cycles(folders: DatasetFolders, output: str | None = None) -> DataFrame:
+    """The :func:`four_cycle_census` of all datasets at once. One with a bad line fails alone and has no row."""
+    return _finish(four_cycle_census(*_accepted_graphs(folders)), output)
 
 
 def compare_settings(
@@ -124,7 +127,7 @@ def compare_settings(
 def report_baskets(entries: DataFrame, dataset: str, settings: Sequence[CountSettings]) -> DataFrame:
     """What each of ``settings`` gives on the graph of items bought together, from ``basket, line, item``.
 
-    The report also counts the ``simple_edges``, and its ``triangles`` is an exact decimal at any size.
+    The report also counts the ``simple_edges``, and all its counts are exact decimals at any size.
     """
     graph = BasketGraph.of(entries)
     sizes = add_up(basket_link_count(entries), graph.edge_count())
@@ -154,6 +157,13 @@ def read_edge_paths(spark: SparkSession, path: str) -> DataFrame:
     return read_edge_list(spark, *_COMMA_OUTSIDE_BRACES.split(path))
 
 
+def _accepted_graphs(folders: DatasetFolders) -> tuple[Graph, DataFrame]:
+    """The graphs of the datasets without a bad line, and each such ``dataset`` with its ``num_edges``."""
+    parsed = materialize(parse_lines(folders.lines()).select("dataset", "src", "dst")).rows
+    accepted = clean_datasets(parsed)
+    return Graph.from_edges(accepted.join(parsed, how="left_semi"), by=["dataset"]), accepted.rows
+
+
 def _timed_report(graph: Graph, sizes: DataFrame, settings: CountSettings) -> DataFrame:
     """Make all runs on each graph that has its ``num_edges`` in ``sizes``.
 

@@ -42,6 +42,12 @@ def label_components(links: pa.Table) -> pa.Table:
     return pa.table({"vertex": ids, "label": ids[root]})
 
 
+def label_components_with_degrees(links: pa.Table) -> pa.Table:
+    """:func:`label_components`, with each vertex's ``degree`` among the links."""
+    _, degrees = np.unique(np.concatenate([links["u"].to_numpy(), links["v"].to_numpy()]), return_counts=True)
+    return label_components(links).append_column("degree", pa.array(degrees))
+
+
 def count_cliques(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Per vertex ``a`` and its ``fans``: the ``triangles``, the ``cliques``, and the ``lone`` triangles in none."""
     for batch in batches:

@@ -16,28 +16,29 @@ from __future__ import annotations
 import math
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from trigraph.functions.coloring import Runs
+from trigraph.functions.coloring import ONE_COLOR, Runs
 from trigraph.functions.literals import parameter_rows
 from trigraph.graph import Graph
+from trigraph.operators._class_tiles import CORRECTED, FIRST, MASK_SEATS, SECOND, THIRD, count_unit
 from trigraph.operators.estimates import per_single_color_run, single_color_triangles, thinned
 from trigraph.operators.triangles import triangles
-from trigraph.plans.aggregates import add_up, count_by
+from trigraph.plans.aggregates import add_up, count_by, stack
 from trigraph.plans.limits import HOT_KEY_ROWS
 from trigraph.plans.scratch import materialize
 from trigraph.plans.skew import LookupTable, tiled_self_join
 
 _EXACT = "decimal(38, 0)"
 _LAYER = ["run", "num_colors", "color"]
-_ON_DIFFERENT_LINES = "coalesce(line_1 != line_2, true)"
+_TILE_CLASSES = 2048
 
 
 def basket_link_count(entries: DataFrame) -> DataFrame:
     """Count, as ``num_edges``, the pairs of rows on different lines of a basket, without forming any."""
     lines = count_by(entries.dropna(subset=["basket", "line"]), ["basket", "line"], "n")
-    pairs = "(sum(n) * sum(n) - sum(n * n)) DIV 2 AS num_edges"
+    pairs = f"CAST((sum(n) * sum(n) - sum(n * n)) / 2 AS {_EXACT}) AS num_edges"
     return add_up(lines.withColumn("n", F.col("n").cast(_EXACT)).groupBy("basket").agg(F.expr(pairs)).drop("basket"))
 
 
@@ -47,11 +48,63 @@ class ItemClasses:
 
     Attributes:
         members: The ``class`` of each ``vertex`` that is in a large basket.
-        links: The linked classes ``class_u, class_v``, in both orders. A class may be linked to itself.
+        places: Each ``class`` with its ``places``: its large baskets, each with its line there if that is a long one.
+        seats: The number of different places.
     """
 
     members: LookupTable
-    links: LookupTable
+    places: LookupTable
+    seats: int
+
+    @classmethod
+    def of(cls, inside: DataFrame) -> ItemClasses:
+        """Group the items by their ``basket`` and ``line`` values. A class is named by its smallest item."""
+        listed = F.expr("sort_array(collect_list(struct(basket, line))) AS places")
+        items = materialize(inside.groupBy("item").agg(listed)).rows
+        names = items.groupBy("places").agg(F.expr("min(item) AS class"), F.expr("count(1) AS size"))
+        names = LookupTable(names, ["places"], load="size")
+        members = LookupTable(names.join(items).selectExpr("item AS vertex", "class"), ["vertex"])
+        seats = names.rows.selectExpr("inline(places)").distinct().count()
+        return cls(members, LookupTable(names.rows.select("class", "places"), ["class"]), seats)
+
+    def with_ties(self, pairs: DataFrame) -> DataFrame:
+        """Add the number of large baskets, ``ties``, that link ``class_u`` and ``class_v``; 0 if either is null."""
+
+        def shared(values: str) -> Column:
+            return F.array_size(F.array_intersect(*(F.expr(values.format(f"places_class_{end}")) for end in "uv")))
+
+        ties = shared("{}.basket") - shared("filter({}, place -> place.line IS NOT NULL)")
+        described = self.places.join_each(pairs, ("class_u", "class_v"), "left")
+        return described.select(*pairs.columns, F.coalesce(ties, F.lit(0)).alias("ties"))
+
+    def count(self, runs: Runs, corrected: DataFrame | None = None) -> DataFrame:
+        """Each ``run``'s ordered single-color ``pairs`` of linked items, in several parts.
+
+        Given the sums ``n`` of the ``corrected`` pairs of classes, also the ``orders`` of the triangles
+        with no or one correction. A task gets one tile of classes for each item of a triangle. With
+        few seats the classes are few enough to be a single tile for the second and the third.
+        """
+        tiles = max(1, math.ceil(self.places.size / _TILE_CLASSES))
+        shape = {"first": tiles} | dict.fromkeys(("second", "third"), 1 if self.seats <= MASK_SEATS else tiles)
+        sizes = count_by(_layered(self.members.rows, runs, "vertex"), [*_LAYER, "class"], "n")
+        sizes = self.places.join(sizes)
+
+        def dealt(rows: DataFrame, role: int, **own: str) -> DataFrame:
+            for axis, size in shape.items():
+                tile = f"pmod(hash({own[axis]}), {size})" if axis in own else f"explode(sequence(0, {size - 1}))"
+                rows = rows.withColumn(axis, F.expr(tile))
+            return rows.withColumn("role", F.lit(role))
+
+        if corrected is None:
+            shape["third"], thirds = 1, []
+        else:
+            thirds = [dealt(sizes, THIRD, third="class"), dealt(corrected, CORRECTED, first="class", second="partner")]
+        sides = sizes.withColumn("partner", F.col("class"))
+        units = stack(dealt(sides, FIRST, first="class"), dealt(sides, SECOND, second="class"), *thirds)
+        counts = f"run int, num_colors int, pairs {_EXACT}, orders {_EXACT}"
+        # Units are small but costly, so their partitions must not be merged by size.
+        partitions = int(units.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        return units.repartition(partitions, *_LAYER, *shape).groupBy(*_LAYER, *shape).applyInArrow(count_unit, counts)
 
 
 @dataclass(frozen=True, eq=False)
@@ -70,7 +123,7 @@ class BasketGraph:
         floor = math.isqrt(HOT_KEY_ROWS.of(entries)) if large_above is None else large_above
         sizes = count_by(items.rows, ["basket"], "size").where(F.col("size") > floor)
         sizes = LookupTable(sizes, ["basket"], load="size", largest=F.max("size"))
-        linked = F.expr(f"item_1 < item_2 AND {_ON_DIFFERENT_LINES}")
+        linked = F.expr("item_1 < item_2 AND coalesce(line_1 != line_2, true)")
         if not sizes.size:
             pairs = tiled_self_join(items, "basket", linked).selectExpr("item_1 AS u", "item_2 AS v")
             return cls(Graph(materialize(pairs).rows, repeats=True), None)
@@ -81,7 +134,7 @@ class BasketGraph:
         long_lines = count_by(inside.dropna(), ["basket", "line"], "size").where(F.col("size") > limit)
         inside = materialize(LookupTable(long_lines, ["basket", "line"], load="size").join(inside, how="left")).rows
         # A long line is part of its items' class. The pairs on a short one are corrected one by one.
-        classes = _item_classes(inside.withColumn("line", F.expr("if(size IS NULL, NULL, line)")))
+        classes = ItemClasses.of(inside.withColumn("line", F.expr("if(size IS NULL, NULL, line)")))
         short = inside.where("line IS NOT NULL AND size IS NULL").selectExpr("struct(basket, line) AS place", "item")
         apart = tiled_self_join(materialize(short), "place", F.expr("item_1 < item_2"))
         listed = tiled_self_join(materialize(large.join(items.rows, how="left_anti")), "basket", linked)
@@ -89,12 +142,12 @@ class BasketGraph:
 
     def edge_count(self) -> DataFrame:
         """Count the distinct linked pairs, as ``simple_edges``."""
-        if not self.classes:
-            return count_by(self.corrections.edges, [], "simple_edges")
-        sizes = count_by(self.classes.members.rows, ["class"], "n").withColumn("n", F.col("n").cast(_EXACT))
-        between = LookupTable(sizes, ["class"]).join_each(self.classes.links.rows, ("class_u", "class_v"))
-        pairs = between.selectExpr("sum(n_class_u * (n_class_v - int(class_u = class_v))) DIV 2 AS simple_edges")
-        return add_up(pairs, self.corrections.edges.selectExpr("sign AS simple_edges"))
+        if self.classes:
+            pairs = self.classes.count(Runs([ONE_COLOR])).select("pairs")
+            total = add_up(pairs, self.corrections.edges.selectExpr("2 * sum(sign) AS pairs"))
+        else:
+            total = self.corrections.edges.selectExpr("2 * count(1) AS pairs")
+        return total.selectExpr(f"CAST(CAST(pairs AS {_EXACT}) / 2 AS {_EXACT}) AS simple_edges")
 
     def estimates(self, runs: Runs) -> DataFrame:
         """Each ``run``'s ``estimate`` of the triangles as a 38-digit integer, as if all links were listed."""
@@ -110,17 +163,9 @@ class BasketGraph:
         return add_up(every_run, *totals, by=["run", "num_colors"]).selectExpr("run", estimate)
 
     def _terms_with_classes(self, runs: Runs) -> list[DataFrame]:
-        """The ``orders`` of single-color triangles with two, one and no corrections."""
-
-        def layered(rows: DataFrame, vertex: str) -> DataFrame:
-            return rows.select("*", F.inline(runs.parameters)).withColumn("color", runs.color(vertex))
-
-        links, pair = self.classes.links, [*_LAYER, "class_u", "class_v"]
-        sizes = count_by(layered(self.classes.members.rows, "vertex"), [*_LAYER, "class"], "n")
-        sizes = LookupTable(sizes.withColumn("n", F.col("n").cast(_EXACT)), ["class"])
-        common = _common_items(links, sizes)
-        same_color = Graph(layered(self.corrections.edges, "u").where(runs.same_color("u", "v")))
-
+        """The ``orders`` of single-color triangles with two corrections, and of those with one or none."""
+        pair = [*_LAYER, "class_u", "class_v"]
+        same_color = Graph(_layered(self.corrections.edges, runs, "u").where(runs.same_color("u", "v")))
         arcs = same_color.arcs.selectExpr("*", "if(vertex < neighbor, class_v, class_u) AS class")
         arcs = arcs.dropna(subset="class")
         reach = arcs.groupBy(F.struct(*_LAYER, "vertex").alias("corner"), "class").agg(F.sum("sign"), F.count("*"))
@@ -131,53 +176,35 @@ class BasketGraph:
             "class_2 AS class_v",
             f"3 * (CAST(net_1 AS {_EXACT}) * net_2 - if(class_1 = class_2, arcs_1, 0)) AS orders",
         )
-        corrected = common.join(add_up(same_color.edges.select(*pair, "sign").dropna(), by=pair))
-        by_layer = LookupTable(sizes.rows, [*_LAYER, "class"])
-        between = by_layer.join_each(links.join(common.rows, how="left_semi"), ("class_u", "class_v"))
-        return [
-            links.join(add_up(forks.drop("vertex"), by=pair), how="left_semi"),
-            corrected.selectExpr("*", "6 * sign * common AS orders"),
-            between.selectExpr("*", "n_class_u * (n_class_v - int(class_u = class_v)) * common AS orders"),
-        ]
+        forks = self.classes.with_ties(add_up(forks.drop("vertex"), by=pair)).where("ties > 0")
+        corrected = add_up(same_color.edges.select(*pair, "sign").dropna(), by=pair)
+        return [forks, self.classes.count(runs, corrected.toDF(*_LAYER, "class", "partner", "n"))]
+
+
+def _layered(rows: DataFrame, runs: Runs, vertex: str) -> DataFrame:
+    return rows.select("*", F.inline(runs.parameters)).withColumn("color", runs.color(vertex))
 
 
 def _cheapest_limit(items: DataFrame, sizes: LookupTable, floor: int) -> int:
-    """Weigh the work on classes, cubic in their number, against that on each basket, cubic in its size."""
+    """Weigh the work on the classes of the larger baskets against that on each smaller one, cubic in its size."""
     limits = [floor << step for step in range((sizes.stored.metrics["largest"] // floor).bit_length() + 1)]
     marks = [F.expr(f"bit_xor(if(size > {limit}, xxhash64(basket), NULL)) AS above_{limit}") for limit in limits]
     marked = sizes.join(items).groupBy("item").agg(*marks)
     classes = marked.agg(*(F.approx_count_distinct(f"above_{limit}", 0.2) for limit in limits)).first()
-    listing = sizes.rows.agg(*(F.expr(f"sum(if(size <= {limit}, pow(size, 3), 0))") for limit in limits)).first()
-    # A step through three classes is a row of a join for each color; one through three items is a hash probe.
-    return min(zip(limits, classes, listing), key=lambda option: 1000 * option[1] ** 3 + option[2])[0]
+    baskets = [f"struct(count_if(size > {limit}), sum(if(size <= {limit}, pow(size, 3), 0)))" for limit in limits]
 
+    def cost(option: tuple[int, int, tuple[int, float]]) -> float:
+        # In steps through three listed items. A matrix product takes fifty steps in the time of one.
+        _, count, (large, listing) = option
+        return listing + 1000 * count**2 + (count**3 / 50 if large > MASK_SEATS else 0)
 
-def _item_classes(inside: DataFrame) -> ItemClasses:
-    """Group the items by their ``basket`` and ``line`` values. A class is named by its smallest item."""
-    listed = F.expr("sort_array(collect_list(struct(basket, line))) AS places")
-    places = materialize(inside.groupBy("item").agg(listed)).rows
-    names = places.groupBy("places").agg(F.expr("min(item) AS class"), F.expr("count(1) AS size"))
-    names = LookupTable(names, ["places"], load="size")
-    members = LookupTable(names.join(places).selectExpr("item AS vertex", "class"), ["vertex"])
-    seats = materialize(names.rows.selectExpr("class", "inline(places)"))
-    meeting = tiled_self_join(seats, "basket", F.expr(_ON_DIFFERENT_LINES))
-    links = count_by(meeting.selectExpr("class_1 AS class_u", "class_2 AS class_v"), ["class_u", "class_v"], "baskets")
-    return ItemClasses(members, LookupTable(links, ["class_u", "class_v"]))
+    return min(zip(limits, classes, sizes.rows.selectExpr(*baskets).first()), key=cost)[0]
 
 
 def _corrections(listed: DataFrame, apart: DataFrame, classes: ItemClasses) -> Graph:
     """The pairs, ``listed`` by a small basket or kept ``apart`` by a line, that their classes get wrong."""
     ends = ["item_1 AS u", "item_2 AS v"]
     pairs = add_up(listed.selectExpr(*ends, "1 AS listed"), apart.selectExpr(*ends, "1 AS apart"), by=["u", "v"])
-    placed = classes.links.join(classes.members.join_each(materialize(pairs).rows, ("u", "v"), "left"), how="left")
-    sign = "int(listed > 0 OR coalesce(baskets, 0) > apart) - int(baskets IS NOT NULL) AS sign"
+    placed = classes.with_ties(classes.members.join_each(materialize(pairs).rows, ("u", "v"), "left"))
+    sign = "int(listed > 0 OR ties > apart) - int(ties > 0) AS sign"
     return Graph(placed.selectExpr("u", "v", "class_u", "class_v", sign).where("sign != 0")).stored()
-
-
-def _common_items(links: LookupTable, sizes: LookupTable) -> LookupTable:
-    """For two different items of ``class_u`` and ``class_v``: the other items that classes link to both."""
-    steps = materialize(links.rows.selectExpr("class_u AS class", "class_v AS end"))
-    paths = tiled_self_join(steps, "class", F.lit(True)).selectExpr("class", "end_1 AS class_u", "end_2 AS class_v")
-    others = "n - int(class = class_u) - int(class = class_v) AS common"
-    pair = [*_LAYER, "class_u", "class_v"]
-    return LookupTable(add_up(sizes.join(paths).selectExpr(*pair, others), by=pair), pair)
