@@ -1,20 +1,20 @@
 """Scoring documents with a neural language model that is trained on the whole corpus.
 
-Tokens are words with A to Z lower-cased, followed by one end token per text. The vocabulary has no
-bound, so the model is factored: a log-bilinear network predicts a token's *symbol*, and exact
-corpus counts give the token's share of its symbol. The most frequent tokens are symbols of their
-own. The others share one by their last two letters, with room in each for an unknown word. The
-probabilities of all tokens after any history add up to one.
-
-Training is iterative parameter mixing (McDonald, Hall and Mann, 2010): in each round every task
-improves a copy of the network on a slice of its texts, and the copies are averaged.
+Tokens are words with A to Z lower-cased, followed by one end token per text. Every training token is
+a *symbol* of a log-bilinear network, with embeddings of its own, for as long as the network fits a
+task. In a corpus with still more tokens, the rarest share symbols by their ending and a hash of the
+whole word, and exact corpus counts give each its share of the symbol. Unknown words have room in
+those shared symbols too. The probabilities of all tokens after any history add up to one.
+
+In each round of training, every task improves a copy of the network on a slice of its texts, and the
+changes are averaged.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Iterator
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -26,15 +26,19 @@ from pyspark.sql import functions as F
 from trigraph.functions.measures import degree_range
 from trigraph.llm._arrays import bounds_of, hash_strings, list_array, owners_of, ranges
 from trigraph.llm._texts import VALID_TEXT, Words, text_chunks
-from trigraph.llm.log_bilinear import LogBilinear, Trainer
+from trigraph.llm.log_bilinear import INITIAL_SQUARES, LogBilinear, Trainer
+from trigraph.llm.parameter_mixing import REPORTS, mean_changes, report_changes
 from trigraph.plans.scratch import materialize
 from trigraph.plans.skew import LookupTable
 
 # No word holds white space, so this can stand for the end of a text.
 END = " "
 SMOOTHING = 0.5
-_CHUNK_BYTES = 4 << 20
-_WEIGHTS_PER_ROW = 1024
+_CHUNK_BYTES = 2 << 20
+# There is about one shared symbol for this many tokens with their own, and at least one per ending.
+_OWN_PER_SHARED = 16
+# The changes from about this many tokens are averaged in one group.
+_TOKENS_PER_GROUP = 1 << 34
 
 
 @dataclass(frozen=True)
@@ -42,20 +46,18 @@ class Architecture:
     """The size of the model and the course of its training.
 
     Attributes:
-        own_symbols: How many frequent tokens are symbols of their own; the rest share ``shared_symbols``.
-            Scoring takes time in proportion to their sum.
-        rounds: The slices of the training texts, after each of which the tasks' copies are averaged.
-        carried_counts: How many frequent tokens have their counts sent along with the tasks. The
-            counts of all others are joined in, so this never changes a score.
+        max_words: The most tokens that have embeddings of their own. It bounds what is sent to every
+            task, at about ``8 * dimensions + 50`` bytes each. The counts of all others are joined in.
+        endings: The kinds into which tokens are hashed by their last two letters.
+        rounds: The slices of the training texts, after each of which the tasks' changes are averaged.
     """
 
-    own_symbols: int = 256
-    shared_symbols: int = 256
+    max_words: int = 1 << 18
+    endings: int = 256
     context: int = 3
-    dimensions: int = 24
-    rounds: int = 4
+    dimensions: int = 16
+    rounds: int = 2
     epochs: int = 1
-    carried_counts: int = 1 << 18
     seed: int = 0
 
 
@@ -77,44 +79,59 @@ class Tokens:
 
 @dataclass(frozen=True)
 class Alphabet:
-    """The network's symbols: first the ``frequent`` tokens, then ``shared`` classes of word endings."""
+    """The network's symbols, in an order that keeps those of one ending together.
 
-    frequent: pa.Array
-    shared: int
-
-    def __len__(self) -> int:
-        return len(self.frequent) + self.shared
+    Attributes:
+        words: The tokens that have their own symbols, with their ``counts``.
+        buckets: The number of shared symbols for each of the ``endings``.
+        symbols: The symbol of each *entry*: first of the words, then of each ending's buckets.
+        kinds: The ending of each symbol.
+    """
 
-    def symbols_of(self, tokens: pa.Array) -> np.ndarray:
-        """The symbol of each token."""
-        endings = pc.utf8_slice_codeunits(tokens, -2).dictionary_encode()
-        classes = (hash_strings(endings.dictionary) % np.uint64(self.shared)).astype(np.int32)
-        by_ending = pa.array(len(self.frequent) + classes[endings.indices.to_numpy()])
-        return pc.coalesce(pc.index_in(tokens, self.frequent), by_ending).to_numpy()
+    words: pa.Array
+    counts: np.ndarray
+    endings: int
+    buckets: int
+    symbols: np.ndarray
+    kinds: np.ndarray
 
-    def examples(self, tokens: Tokens, context: int) -> tuple[np.ndarray, np.ndarray]:
-        """Each token's ``context`` preceding symbols, and its own. A text is preceded by end tokens."""
-        symbol_of = self.symbols_of(tokens.vocabulary)
-        symbols, starts = symbol_of[tokens.ids], bounds_of(tokens.lengths + context)
-        places = ranges(starts[:-1], tokens.lengths)
-        padded = np.full(starts[-1], symbol_of[-1])
-        padded[places + context] = symbols
-        return np.column_stack([padded[offset:][places] for offset in range(context)]), symbols
+    @classmethod
+    def of(cls, frequent: pa.Table, endings: int) -> Alphabet:
+        """The alphabet of a table of ``token, count``."""
+        words, buckets = frequent["token"].combine_chunks(), max(1, len(frequent) // (_OWN_PER_SHARED * endings))
+        kinds = np.append(_ending_of(words, endings), np.repeat(np.arange(endings, dtype=np.int32), buckets))
+        order = np.argsort(kinds, kind="stable")
+        symbols = np.argsort(order).astype(np.int32)
+        return cls(words, frequent["count"].to_numpy(), endings, buckets, symbols, kinds[order])
+
+    @property
+    def shared(self) -> int:
+        """The number of shared symbols."""
+        return self.endings * self.buckets
+
+    def entries_of(self, tokens: pa.Array) -> np.ndarray:
+        """The entry of each token."""
+        entries = pc.index_in(tokens, self.words).fill_null(-1).to_numpy().copy()
+        others = tokens.filter(entries < 0)
+        bucket = (hash_strings(others) % np.uint64(self.buckets)).astype(np.int32)
+        entries[entries < 0] = len(self.words) + _ending_of(others, self.endings) * self.buckets + bucket
+        return entries
+
+    def spell(self, tokens: Tokens, entries: np.ndarray, context: int) -> tuple[np.ndarray, np.ndarray]:
+        """The symbols of texts that are each preceded by ``context`` end tokens, and the places of their tokens."""
+        starts = bounds_of(tokens.lengths + context)
+        sequence, places = np.full(starts[-1], self.symbols[entries[-1]]), ranges(starts[:-1] + context, tokens.lengths)
+        sequence[places] = self.symbols[entries][tokens.ids]
+        return sequence, places
 
 
 @dataclass(frozen=True, eq=False)
 class LanguageModel:
-    """A trained model.
-
-    Attributes:
-        counts: The stored ``count`` of every training ``token``.
-        carried: The most frequent rows of ``counts``.
-    """
+    """A trained model, with the stored ``count`` of every training ``token``."""
 
     alphabet: Alphabet
     network: LogBilinear
     counts: LookupTable
-    carried: pa.Table
 
     @classmethod
     def fit(cls, documents: DataFrame, architecture: Architecture = Architecture()) -> LanguageModel:
@@ -123,24 +140,27 @@ class LanguageModel:
         A retried task repeats its steps exactly, but the weights depend a little on how the table is
         split into partitions. Without any rows all symbols are equally likely.
         """
-        texts = documents.selectExpr(VALID_TEXT)
+        texts, plan = documents.selectExpr(VALID_TEXT), architecture
         counts = LookupTable(_token_counts(texts), ["token"], tokens=F.expr("coalesce(sum(count), 0)"))
-        carried = _most_frequent(counts, max(architecture.carried_counts, architecture.own_symbols))
-        frequent = carried["token"].take(np.arange(min(architecture.own_symbols, len(carried))))
-        alphabet = Alphabet(frequent.combine_chunks(), architecture.shared_symbols)
-        prior = _symbol_prior(counts.rows, alphabet)
-        network = LogBilinear.untrained(prior, architecture.context, architecture.dimensions, architecture.seed)
-        squares = np.ones_like(network.weights)
-        for step in range(architecture.epochs * architecture.rounds):
-            network, squares = _train_round(texts, alphabet, network, squares, step, architecture)
-        return cls(alphabet, network, counts, carried)
+        alphabet = Alphabet.of(_most_frequent(counts, plan.max_words), plan.endings)
+        prior, groups = _symbol_prior(counts, alphabet), 1 + counts.stored.metrics["tokens"] // _TOKENS_PER_GROUP
+        network = LogBilinear.untrained(prior, alphabet.kinds, plan.context, plan.dimensions, plan.seed)
+        squares = np.full(len(network.weights), INITIAL_SQUARES, np.float32)
+        for step in range(plan.epochs * plan.rounds):
+            share = texts.where(F.pmod(F.xxhash64("text"), F.lit(plan.rounds)) == step % plan.rounds)
+            reports = _train(share, alphabet, network, squares, seed=[plan.seed, step])
+            rows, masses, steps = mean_changes(reports, plan.dimensions, groups)
+            network.weights[rows] += steps
+            squares[rows] += masses
+        return cls(alphabet, network, counts)
 
     def score(self, documents: DataFrame) -> DataFrame:
         """One row per row of ``doc_id, text``, repeated and null ones too. Further columns are ignored.
 
         Returns ``doc_id``, ``n_tokens``, how many of them occur in training, ``n_known``, the number
         of ``train_tokens``, and two log10 probabilities of the whole text: ``base_score`` under the
-        smoothed unigram counts alone, and ``score`` under the model. A null text is an empty one.
+        smoothed unigram counts alone, and ``score`` under the model. A null text is an empty one. A very
+        long text is scored whole, at some tens of bytes per byte, and an empty table gives no rows.
         """
         partial = self._score_in_tasks(documents).withColumn("row", F.monotonically_increasing_id())
         partial = materialize(partial).rows
@@ -165,22 +185,21 @@ class LanguageModel:
     def _score_in_tasks(self, documents: DataFrame) -> DataFrame:
         """Per text: the network's log10 ``gain``, the log10 ``weight`` of the counts, and its ``rare`` tokens."""
         alphabet, network = self.alphabet, self.network
-        carried = self.carried["token"].combine_chunks()
-        weights = np.log10(np.append(self.carried["count"].to_numpy(), 0) + SMOOTHING)
+        weights = np.log10(np.append(alphabet.counts, np.zeros(alphabet.shared)) + SMOOTHING)
 
         def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for chunk in text_chunks(batches, _CHUNK_BYTES):
                 tokens = Tokens.of(chunk["text"])
                 starts = bounds_of(tokens.lengths)[:-1]
-                places = pc.index_in(tokens.vocabulary, carried).fill_null(len(carried)).to_numpy()[tokens.ids]
-                is_rare = places == len(carried)
+                entries = alphabet.entries_of(tokens.vocabulary)
+                is_rare = (entries >= len(alphabet.words))[tokens.ids]
                 n_rare = np.bincount(owners_of(tokens.lengths)[is_rare], minlength=len(chunk))
-                gains = network.log_gains(*alphabet.examples(tokens, network.context))
+                gains = network.log_gains(*alphabet.spell(tokens, entries, network.context))
                 columns = {
                     "doc_id": chunk["doc_id"],
                     "n_tokens": tokens.lengths,
                     "n_known": tokens.lengths - n_rare,
-                    "weight": np.add.reduceat(weights[places], starts),
+                    "weight": np.add.reduceat(weights[entries][tokens.ids], starts),
                     "gain": np.add.reduceat(gains, starts) / math.log(10),
                     "rare": list_array(tokens.vocabulary.take(tokens.ids[is_rare]), n_rare),
                 }
@@ -193,7 +212,7 @@ class LanguageModel:
 
 def _token_counts(texts: DataFrame) -> DataFrame:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in text_chunks(batches, 2 * _CHUNK_BYTES):
+        for chunk in text_chunks(batches, 4 * _CHUNK_BYTES):
             tokens = Tokens.of(chunk["text"])
             yield pa.record_batch({"token": tokens.vocabulary, "count": np.bincount(tokens.ids)})
 
@@ -209,50 +228,38 @@ def _most_frequent(counts: LookupTable, size: int) -> pa.Table:
     return counts.rows.where(F.col("count") >= least).orderBy(F.desc("count"), "token").limit(size).toArrow()
 
 
-def _symbol_prior(counts: DataFrame, alphabet: Alphabet) -> np.ndarray:
+def _ending_of(tokens: pa.Array, endings: int) -> np.ndarray:
+    letters = pc.utf8_slice_codeunits(tokens, -2).dictionary_encode()
+    return (hash_strings(letters.dictionary) % np.uint64(endings)).astype(np.int32)[letters.indices.to_numpy()]
+
+
+def _symbol_prior(counts: LookupTable, alphabet: Alphabet) -> np.ndarray:
     """Each symbol's share of the smoothed counts."""
 
-    def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def weigh_rare_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        masses = np.zeros(len(alphabet.symbols))
         for batch in batches:
-            masses = np.bincount(alphabet.symbols_of(batch["token"]), batch["count"].to_numpy() + SMOOTHING)
-            yield pa.record_batch({"symbol": np.arange(len(masses)), "mass": masses})
+            np.add.at(masses, alphabet.entries_of(batch["token"]), batch["count"].to_numpy() + SMOOTHING)
+        shared = len(alphabet.words) + np.flatnonzero(masses[len(alphabet.words) :])
+        yield pa.record_batch({"entry": shared, "mass": masses[shared]})
 
-    masses = np.where(np.arange(len(alphabet)) < len(alphabet.frequent), 0.0, SMOOTHING)
-    for symbol, mass in counts.mapInArrow(weigh, "symbol bigint, mass double").groupBy("symbol").sum("mass").collect():
-        masses[symbol] += mass
-    return masses / masses.sum()
+    masses = np.append(alphabet.counts, np.zeros(alphabet.shared)) + SMOOTHING
+    if counts.size > len(alphabet.words):
+        rare = counts.rows.mapInArrow(weigh_rare_tokens, "entry bigint, mass double")
+        for entry, mass in rare.groupBy("entry").sum("mass").collect():
+            masses[entry] += mass
+    return masses[np.argsort(alphabet.symbols)] / masses.sum()
 
 
-def _train_round(
-    texts: DataFrame, alphabet: Alphabet, network: LogBilinear, squares: np.ndarray, step: int, plan: Architecture
-) -> tuple[LogBilinear, np.ndarray]:
-    """Train on one slice in every task, then average weights and Adagrad sums by the tokens seen."""
+def _train(texts: DataFrame, alphabet: Alphabet, start: LogBilinear, squares: np.ndarray, seed: list[int]) -> DataFrame:
+    """Let every task learn from its texts, and report what it has changed."""
 
     def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        trainer = Trainer(network, squares, np.random.default_rng([plan.seed, step, TaskContext.get().partitionId()]))
-        seen = 0
+        trainer = Trainer(start, squares, np.random.default_rng([*seed, TaskContext.get().partitionId()]))
         for chunk in text_chunks(batches, _CHUNK_BYTES):
             tokens = Tokens.of(chunk["text"])
-            trainer.learn(*alphabet.examples(tokens, network.context))
-            seen += len(tokens.ids)
-        if seen:
-            state = np.concatenate([trainer.model.weights, trainer.squares, [1.0]]) * seen
-            parts = np.split(state, range(_WEIGHTS_PER_ROW, len(state), _WEIGHTS_PER_ROW))
-            yield pa.record_batch({"part": np.arange(len(parts)), "sums": parts})
-
-    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        totals = {}
-        for batch in batches:
-            for part, sums in zip(batch["part"].to_pylist(), batch["sums"].to_numpy(zero_copy_only=False)):
-                totals[part] = totals.get(part, 0) + sums
-        if totals:
-            yield pa.record_batch({"part": list(totals), "sums": list(totals.values())})
-
-    schema = "part bigint, sums array<double>"
-    share = texts.where(F.pmod(F.xxhash64("text"), F.lit(plan.rounds)) == step % plan.rounds)
-    totals = share.mapInArrow(train, schema).repartition("part").mapInArrow(add_up, schema).toArrow()
-    if not len(totals):
-        return network, squares
-    state = pc.list_flatten(totals.sort_by("part")["sums"]).to_numpy()
-    weights, squares = np.split((state[:-1] / state[-1]).astype(np.float32), 2)
-    return replace(network, weights=weights), squares
+            trainer.learn(*alphabet.spell(tokens, alphabet.entries_of(tokens.vocabulary), start.context))
+        rows = np.flatnonzero(masses := trainer.squares - squares)
+        yield report_changes(rows, masses[rows], trainer.model.weights[rows] - start.weights[rows])
+
+    return texts.mapInArrow(train, REPORTS)

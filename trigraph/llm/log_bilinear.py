@@ -1,122 +1,174 @@
 """A log-bilinear model of symbol sequences, trained by noise-contrastive estimation (Mnih and Teh, 2012).
 
 The embeddings of the preceding symbols, each through the matrix of its position, add up to a
-predicted embedding. A symbol's *lift* is the product of that prediction with its output embedding,
-and its probability is proportional to ``prior * exp(lift)``. An untrained model is thus the prior.
-Training tells real symbols from ones drawn from the prior, and never needs the normalizing sum;
-scoring computes that sum exactly.
+predicted embedding. A symbol's embedding is its own vector plus that of its *kind*, from which rare
+symbols profit (Botha and Blunsom, 2014).
+
+The softmax is a tree (Morin and Bengio, 2005): adjacent symbols form classes, and adjacent classes
+larger ones. A node's *lift* is the product of the prediction with its output vector, and its
+probability among its siblings is proportional to ``prior * exp(lift)``. An untrained model is thus
+the prior. Training tells each node on a symbol's path from a sibling drawn from the prior, and updates
+only the vectors involved. Scoring normalizes exactly, by one matrix product per group of siblings.
 """
 
 from __future__ import annotations
 
 import math
 from dataclasses import dataclass, replace
+from itertools import pairwise
 
 import numpy as np
 
 from trigraph.llm._arrays import run_starts, sigmoid
 
-_NOISE_SYMBOLS = 32
-_BATCH = 512
-_HISTORIES_AT_ONCE = 128
+_LEVELS = 3
+# A training batch is this many stretches of this many adjacent symbols.
+_STRETCHES, _STRETCH = 32, 32
+_SCORED_AT_ONCE = 1024
 _LEARNING_RATE = 0.1
+# What each row's sum of squared gradients starts from, which damps its first steps.
+INITIAL_SQUARES = 0.1
 # Lifts are cut off here, so that their exponentials fit single precision.
 _MAX_LIFT = 60.0
 
 
+@dataclass(frozen=True)
+class Level:
+    """The nodes that each span ``width`` symbols.
+
+    Attributes:
+        first_row: Where their output vectors start in the weights.
+        bounds: The prior of all nodes before each one, and then that of all.
+        shares: Each node's prior among its siblings.
+    """
+
+    width: int
+    first_row: int
+    bounds: np.ndarray
+    shares: np.ndarray
+
+
 @dataclass(frozen=True)
 class LogBilinear:
-    """The model. ``weights`` is one flat array, so that the copies of many tasks are easily averaged."""
+    """The model.
+
+    Attributes:
+        kind_rows: For each symbol, the row of its kind's vector.
+        weights: One vector per row: those of the symbols, of the kinds, of each level's nodes, and
+            the rows of the ``context`` position matrices.
+    """
 
-    prior: np.ndarray
     context: int
-    dimensions: int
+    fan_out: int
+    levels: tuple[Level, ...]
+    kind_rows: np.ndarray
     weights: np.ndarray
 
     @classmethod
-    def untrained(cls, prior: np.ndarray, context: int, dimensions: int, seed: int) -> LogBilinear:
+    def untrained(cls, prior: np.ndarray, kinds: np.ndarray, context: int, dimensions: int, seed: int) -> LogBilinear:
         """A model that predicts ``prior`` whatever precedes."""
-        if dimensions % 2 or len(prior) ** context >= 2**63:
-            raise ValueError("expected an even number of dimensions, and histories that can be numbered in 63 bits")
-        size = (2 * len(prior) + context * dimensions) * dimensions
-        model = cls(prior, context, dimensions, np.zeros(size, np.float32))
-        inputs, _, positions = model.parts()
-        random = np.random.default_rng(seed)
-        inputs[:] = random.normal(0, 0.1, inputs.shape)
-        positions[:] = random.normal(0, (context * dimensions) ** -0.5, positions.shape)
-        return model
-
-    def parts(self) -> list[np.ndarray]:
-        """Views of the input embeddings, the output embeddings and the stacked position matrices."""
-        rows, count = self.weights.reshape(-1, self.dimensions), len(self.prior)
-        return [rows[:count], rows[count : 2 * count], rows[2 * count :]]
-
-    def log_gains(self, histories: np.ndarray, symbols: np.ndarray) -> np.ndarray:
-        """The natural log of each symbol's normalized probability after its history, over its prior."""
-        inputs, outputs, positions = self.parts()
-        columns, prior, gains = outputs.T.copy(), self.prior.astype(np.float32), np.empty(len(symbols))
-        # The examples are grouped by history, so that each distinct one is normalized once.
-        codes = np.zeros(len(symbols), np.int64)
-        for column in histories.T:
-            codes = codes * len(prior) + column
-        order = np.argsort(codes)
-        is_new = run_starts(codes[order])
-        bounds, distinct = np.append(np.flatnonzero(is_new), len(order)), histories.take(order[is_new], axis=0)
-        rows, wanted = (np.cumsum(is_new) - 1) % _HISTORIES_AT_ONCE, symbols[order]
-        for first in range(0, len(distinct), _HISTORIES_AT_ONCE):
-            seen = inputs.take(distinct[first : first + _HISTORIES_AT_ONCE], axis=0)
-            lifts = seen.reshape(len(seen), -1) @ positions @ columns
-            if lifts.max() > _MAX_LIFT:
-                np.minimum(lifts, _MAX_LIFT, out=lifts)
-            part = slice(bounds[first], bounds[first + len(seen)])
-            own = lifts[rows[part], wanted[part]]
-            gains[order[part]] = own - np.log(np.exp(lifts, out=lifts) @ prior)[rows[part]]
+        if dimensions % 2 or context < 1:
+            raise ValueError("expected an even number of dimensions and a context of at least one symbol")
+        fan_out, inputs = max(2, math.ceil(len(prior) ** (1 / _LEVELS))), len(prior) + kinds.max() + 1
+        levels, rows = [], inputs
+        for width in (fan_out**level for level in range(_LEVELS)):
+            masses = np.add.reduceat(prior, range(0, len(prior), width))
+            totals = np.repeat(np.add.reduceat(masses, range(0, len(masses), fan_out)), fan_out)[: len(masses)]
+            levels.append(Level(width, rows, np.append(0, np.cumsum(masses)), (masses / totals).astype(np.float32)))
+            rows += len(masses)
+        weights, random = np.zeros((rows + context * dimensions, dimensions), np.float32), np.random.default_rng(seed)
+        weights[:inputs] = 0.1 * random.standard_normal((inputs, dimensions), np.float32)
+        weights[rows:] = random.normal(0, (context * dimensions) ** -0.5, weights[rows:].shape)
+        return cls(context, fan_out, tuple(levels), (len(prior) + kinds).astype(np.int32), weights)
+
+    @property
+    def positions(self) -> np.ndarray:
+        """The stacked matrices of the preceding positions, the earliest first."""
+        return self.weights[-self.context * self.weights.shape[1] :]
+
+    def embed(self, symbols: np.ndarray) -> np.ndarray:
+        """The embedding of each symbol as part of a history."""
+        return self.weights.take(symbols, axis=0) + self.weights.take(self.kind_rows[symbols], axis=0)
+
+    def log_gains(self, sequence: np.ndarray, places: np.ndarray) -> np.ndarray:
+        """For the symbols at some places of a sequence: the natural log of their probability over their prior."""
+        order = np.argsort(sequence[places])
+        symbols, seen = sequence[places[order]], self.embed(sequence)
+        predicted = sum(
+            seen[at : at - self.context] @ matrix for at, matrix in enumerate(np.split(self.positions, self.context))
+        )
+        predicted, gains = predicted.take(places[order] - self.context, axis=0), np.empty(len(places))
+        gains[order] = sum(self._sibling_gains(level, symbols // level.width, predicted) for level in self.levels)
         return gains
 
+    def _sibling_gains(self, level: Level, nodes: np.ndarray, predicted: np.ndarray) -> np.ndarray:
+        """``nodes`` are in ascending order, so those with one parent can be normalized together."""
+        (parents, children), rows = np.divmod(nodes, self.fan_out), np.arange(len(nodes))
+        vectors = self.weights[level.first_row :][: len(level.shares)]
+        own, totals = np.empty((2, len(nodes)))
+        cuts = np.flatnonzero(run_starts(parents) | (rows % _SCORED_AT_ONCE == 0))
+        for first, stop in pairwise([*cuts.tolist(), len(nodes)]):
+            eldest = int(parents[first]) * self.fan_out
+            lifts = predicted[first:stop] @ vectors[eldest : eldest + self.fan_out].T
+            lifts.clip(-_MAX_LIFT, _MAX_LIFT, out=lifts)
+            own[first:stop] = lifts[rows[: stop - first], children[first:stop]]
+            totals[first:stop] = np.exp(lifts, out=lifts) @ level.shares[eldest : eldest + self.fan_out]
+        return own - np.log(totals)
+
 
 class Trainer:
-    """Adagrad steps on a private copy of a model."""
+    """Sparse Adagrad steps on a private copy of a model. ``squares`` has one sum of squared gradients per row."""
 
     def __init__(self, model: LogBilinear, squares: np.ndarray, random: np.random.Generator):
         self.model = replace(model, weights=model.weights.copy())
         self.squares = squares.copy()
         self._random = random
-        self._cells = np.arange(len(model.weights) // 2).reshape(-1, model.dimensions // 2)
-        self._cumulative_prior = np.cumsum(model.prior)[:-1]
-
-    def learn(self, histories: np.ndarray, symbols: np.ndarray) -> None:
-        """Take one pass over the examples, in random order."""
-        order, starts = self._random.permutation(len(symbols)), range(0, len(symbols), _BATCH)
-        histories, symbols = histories.take(order, axis=0).astype(np.intp), symbols.take(order).astype(np.intp)
-        # Evenly spaced draws follow the prior like independent ones, with less variance.
-        draws = (np.arange(_NOISE_SYMBOLS) + self._random.random((len(starts), _NOISE_SYMBOLS))) / _NOISE_SYMBOLS
-        weights, scratch = self.model.weights, np.empty_like(self.squares)
-        for first, noise in zip(starts, np.searchsorted(self._cumulative_prior, draws)):
-            step = self.gradient(histories[first : first + _BATCH], symbols[first : first + _BATCH], noise)
-            self.squares += np.square(step, out=scratch)
-            step *= _LEARNING_RATE
-            weights += np.divide(step, np.sqrt(self.squares, out=scratch), out=step)
-
-    def gradient(self, histories: np.ndarray, symbols: np.ndarray, noise: np.ndarray) -> np.ndarray:
-        """The gradient of the log-likelihood of telling ``symbols`` from ``noise``, which the batch shares."""
-        inputs, outputs, positions = self.model.parts()
-        seen = inputs.take(histories, axis=0).reshape(len(symbols), -1)
-        predicted, real, fake = seen @ positions, outputs.take(symbols, axis=0), outputs.take(noise, axis=0)
-        # The noise follows the prior, which therefore cancels from the odds.
-        odds = math.log(len(noise))
-        pull = sigmoid(odds - np.einsum("ij,ij->i", predicted, real))[:, None]
-        push = sigmoid(predicted @ fake.T - odds)
-        d_predicted = pull * real - push @ fake
-
-        gradient = np.zeros_like(self.model.weights)
-        d_inputs, d_outputs, d_positions = replace(self.model, weights=gradient).parts()
-        self._add_rows(d_inputs, histories, d_predicted @ positions.T)
-        self._add_rows(d_outputs, symbols, pull * predicted)
-        self._add_rows(d_outputs, noise, -(push.T @ predicted))
-        np.matmul(seen.T, d_predicted, out=d_positions)
-        return gradient
-
-    def _add_rows(self, table: np.ndarray, rows: np.ndarray, values: np.ndarray) -> None:
-        """``table[rows] += values`` with repeated rows. Flat, and two numbers at a time, it is far quicker."""
-        cells = self._cells.take(rows, axis=0).ravel()
-        np.add.at(table.ravel().view(np.complex64), cells, values.ravel().view(np.complex64))
+
+    def learn(self, sequence: np.ndarray, places: np.ndarray) -> None:
+        """Take one pass, in random order, over the symbols at some places of a sequence."""
+        context, counted = self.model.context, np.zeros(len(sequence) + _STRETCH, np.float32)
+        counted[places] = 1
+        spans = self._random.permutation(np.arange(context, len(sequence), _STRETCH))[:, None]
+        spans = spans + np.arange(-context, _STRETCH)
+        stretches, counted = sequence.take(spans, mode="clip"), counted[spans[:, context:]]
+        nodes = self._paths_and_noise(stretches[:, context:])
+        # Adding two numbers at a time to a flat array is far quicker than adding rows.
+        cells, width = self.model.weights.view(np.complex64).ravel(), self.model.weights.shape[1] // 2
+        for first in range(0, len(spans), _STRETCHES):
+            batch = slice(first, first + _STRETCHES)
+            rows, steps = self.gradient(stretches[batch], counted[batch], nodes[:, batch])
+            np.add.at(self.squares, rows, np.einsum("ij,ij->i", steps, steps) / (2 * width))
+            steps *= (_LEARNING_RATE / np.sqrt(self.squares[rows]))[:, None]
+            np.add.at(cells, (rows[:, None] * width + np.arange(width)).ravel(), steps.view(np.complex64).ravel())
+
+    def gradient(self, stretches: np.ndarray, counted: np.ndarray, nodes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The gradient of the log-likelihood of telling real from drawn nodes, as rows and vectors to add to them.
+
+        Each of the ``stretches`` starts with a history. For its later symbols, ``counted`` is 1 or 0,
+        and ``nodes`` has the rows of the real nodes in its first half and of the drawn ones in its second.
+        """
+        model, length = self.model, counted.shape[1]
+        seen, dimensions = model.embed(stretches), model.weights.shape[1]
+        histories = np.dstack([seen[:, at : at + length] for at in range(model.context)]).reshape(counted.size, -1)
+        predicted, outputs = histories @ model.positions, model.weights.take(nodes.reshape(len(nodes), -1), axis=0)
+        errors = -sigmoid(np.einsum("knd,nd->kn", outputs, predicted))
+        errors[: len(nodes) // 2] += 1
+        errors *= counted.ravel()
+
+        d_predicted, d_seen = np.einsum("kn,knd->nd", errors, outputs), np.zeros_like(seen)
+        for at, matrix in enumerate(np.split(model.positions, model.context)):
+            d_seen[:, at : at + length] += (d_predicted @ matrix.T).reshape(*counted.shape, -1)
+        rows = stretches, model.kind_rows[stretches], nodes, len(model.weights) + np.arange(-len(model.positions), 0)
+        vectors = d_seen, d_seen, np.einsum("kn,nd->knd", errors, predicted), histories.T @ d_predicted
+        return np.concatenate(rows, axis=None), np.vstack([part.reshape(-1, dimensions) for part in vectors])
+
+    def _paths_and_noise(self, symbols: np.ndarray) -> np.ndarray:
+        real, drawn, fan_out = [], [], self.model.fan_out
+        for level in self.model.levels:
+            nodes = symbols // level.width
+            eldest = nodes - nodes % fan_out
+            low, high = level.bounds[eldest], level.bounds.take(eldest + fan_out, mode="clip")
+            siblings = np.searchsorted(level.bounds[1:-1], low + (high - low) * self._random.random(nodes.shape))
+            real.append(level.first_row + nodes)
+            drawn.append(level.first_row + siblings)
+        return np.stack(real + drawn)
