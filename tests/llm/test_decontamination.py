@@ -11,7 +11,7 @@ import pytest
 from tests.helpers import frame, rows_of
 from tests.llm.helpers import documents, prose, sample_rows, with_clashing_columns
 from trigraph.llm import decontamination, queries
-from trigraph.llm.decontamination import MatchRule, drop_contaminated, find_leaks, flag_contamination
+from trigraph.llm.decontamination import MatchRule, drop_contaminated, find_leaks, flag_contamination, terse_items
 
 ITEM = prose(0, 40)
 
@@ -47,23 +47,23 @@ def test_no_match_within_the_budget_is_lost_and_none_is_added(monkeypatch, rule,
     def letters(count):
         return "".join(draw.choices("ab\xe9\N{SNOWMAN}", k=count))
 
-    passages = [letters(draw.randint(rule.min_chars, rule.passage_chars)) for _ in range(7)]
+    passages = [letters(draw.randint(rule.min_bytes, rule.passage_chars)) for _ in range(7)]
     passages.append("a" * rule.passage_chars)
     texts = [
         letters(draw.choice([0, 0, 30])) + edited(draw.choice(passages), draw.randrange(7), draw) + letters(n % 2 * 20)
         for n in range(120)
     ]
-    index = decontamination._PassageIndex.of(pa.array(passages), rule)
+    index = decontamination._PassageIndex.of(pa.array(passages), pa.array(passages), rule)
     batch = pa.record_batch({"doc_id": range(len(texts)), "text": texts})
     found = pa.Table.from_batches(index.scan([batch])).to_pylist()
-    assert {(row["doc_id"], row["passage"]): row["edits"] for row in found} == {
+    assert {(row["doc_id"], row["item_id"]): row["edits"] for row in found} == {
         (doc_id, passage): edits
         for doc_id, text in enumerate(texts)
         for passage, budget in zip(passages, index.budgets)
         if (edits := fewest_edits(passage, text)) <= budget
     }
     for row in found:
-        assert fewest_edits(row["passage"], texts[row["doc_id"]][row["start"] : row["stop"]]) == row["edits"]
+        assert fewest_edits(row["item_id"], texts[row["doc_id"]][row["start"] : row["stop"]]) == row["edits"]
 
 
 @pytest.mark.parametrize("hits_at_once", [1 << 21, 50])
@@ -79,8 +79,9 @@ def test_passages_of_every_offset_and_length_match_as_in_a_full_alignment(monkey
                 key = doc_id, item, start // 4
                 expected[key] = min(edits, expected.get(key, edits))
     batch = pa.record_batch({"doc_id": range(len(texts)), "text": texts})
-    found = pa.Table.from_batches(decontamination._PassageIndex.of(pa.array(items), rule).scan([batch])).to_pylist()
-    assert sorted((row["doc_id"], row["passage"], row["edits"]) for row in found) == sorted(
+    index = decontamination._PassageIndex.of(pa.array(items), pa.array(items), rule)
+    found = pa.Table.from_batches(index.scan([batch])).to_pylist()
+    assert sorted((row["doc_id"], row["item_id"], row["edits"]) for row in found) == sorted(
         (doc_id, item, edits) for (doc_id, item, _), edits in expected.items()
     )
 
@@ -106,7 +107,7 @@ def test_spans_refer_to_the_original_text(spark):
 
 def test_whole_partial_and_edited_quotes_are_caught_and_the_rest_is_left(spark):
     leaky = [ITEM, f"{prose(1, 200_000)} {ITEM}", ITEM[50:175], edited(ITEM, 10, random.Random(1))]
-    clean = [None, "", " \n", prose(2, 500), ITEM[:45], ITEM[45:90], "too short", "a" * 300_000]
+    clean = [None, "", " \n", prose(2, 500), ITEM[:45], ITEM[45:90], "far too short", "a" * 300_000]
     items = benchmark(spark, [(1, ITEM), (1, ITEM), (None, ITEM), (2, None), (3, ""), (4, "too short")])
     docs = with_clashing_columns(documents(spark, [*leaky, *clean, (0, ITEM), (None, ITEM)]))
     flagged = [(doc_id, n_items) for doc_id, hit, n_items, _ in rows_of(flag_contamination(docs, items)) if hit]
@@ -115,6 +116,19 @@ def test_whole_partial_and_edited_quotes_are_caught_and_the_rest_is_left(spark):
     assert kept.columns == docs.columns and [row[1] for row in rows_of(kept)] == clean
 
 
+def test_short_items_are_matched_whole(spark):
+    items = ["Who wrote the novel Beloved?", "谁写了红楼梦？", "长江是中国最长的河流，它的源头在哪一个省？", "Yes."]
+    quoting = [f"{prose(1, 9)} {item}{prose(2, 9)}" for item in items]
+    docs = documents(spark, [*items, *quoting, "\n YES. ", "Who wrote the novel?", "谁写了西游记？", None])
+    table, before = benchmark(spark, list(enumerate(items))), len(prose(1, 9)) + 1
+    assert rows_of(find_leaks(docs, table)) == [
+        *((n, n, 0, 0, len(item)) for n, item in enumerate(items)),
+        *((4 + n, n, 0, before, before + len(item)) for n, item in enumerate(items[:3])),
+        (8, 3, 0, 2, 6),
+    ]
+    assert rows_of(terse_items(table)) == [(3, "yes.")]
+
+
 def test_a_large_benchmark_is_searched_in_several_scans(spark):
     items = [(number, prose(number, 30)) for number in range(20)]
     docs, table = documents(spark, items), benchmark(spark, items)

@@ -12,8 +12,9 @@ The items travel to the documents as an index that holds each q-gram once, so no
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
-from dataclasses import dataclass
+from collections.abc import Callable, Iterable, Iterator
+from dataclasses import dataclass, replace
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -26,14 +27,15 @@ from trigraph.llm._documents import without_ids
 from trigraph.llm._texts import VALID_TEXT, text_chunks
 from trigraph.plans.aggregates import stack
 from trigraph.plans.scratch import materialize
-from trigraph.plans.skew import LookupTable
 
 _SPACE = ord(" ")
+_BLANKS = "".join(map(chr, range(_SPACE + 1)))
 _GRAM_MULTIPLIER = np.uint32(0x9E3779B1)
 _CHUNK_BYTES = 1 << 18
 # Repetitive text can share very many q-grams with the items; they are counted this many at a time.
 _HITS_AT_ONCE = 1 << 20
 _ALIGNMENTS_AT_ONCE = 1 << 12
+_LEAKS = "doc_id bigint, item_id bigint, edits bigint, start bigint, stop bigint"
 
 
 @dataclass(frozen=True)
@@ -43,23 +45,22 @@ class MatchRule:
     Attributes:
         passage_chars: A passage is any part of an item, at any offset, of ``quote_chars`` up to this
             many characters. Longer passages allow more edits, which may all stand close together.
-        min_chars: Items below this length would turn up in any text and are not searched for.
+        min_bytes: Items with fewer UTF-8 bytes, such as ``yes``, turn up in any text by chance. They
+            match only a text that consists of nothing else; :func:`terse_items` lists them.
         edit_rate: The insertions, deletions and substitutions allowed per character of a passage.
         q: The length of a q-gram.
         quote_chars: The least length of a passage, unless ``passage_chars`` or the whole item is shorter.
     """
 
     passage_chars: int = 80
-    min_chars: int = 30
+    min_bytes: int = 16
     edit_rate: float = 0.0875
     q: int = 9
     quote_chars: int = 50
 
     def __post_init__(self) -> None:
-        if not (1 <= self.q <= self.min_chars <= self.passage_chars and 0 <= self.edit_rate * self.q < 1):
-            raise ValueError("expected 1 <= q <= min_chars <= passage_chars and 0 <= edit_rate < 1 / q")
-        if self.quote_chars < self.min_chars:
-            raise ValueError("expected min_chars <= quote_chars")
+        if not (1 <= self.q <= min(self.quote_chars, self.passage_chars) and 0 <= self.edit_rate * self.q < 1):
+            raise ValueError("expected 1 <= q <= quote_chars, q <= passage_chars and 0 <= edit_rate < 1 / q")
 
     def edit_budget(self, chars: np.ndarray) -> np.ndarray:
         """The edits allowed in passages of these lengths; never so many that no q-gram survives."""
@@ -80,27 +81,25 @@ def find_leaks(
     ``passage_chars`` long, share a row. It gives the longest of their occurrences with the fewest
     ``edits``, and its ``start`` and ``stop`` in code points of the original text, from 0. A benchmark
     with more than about ``index_chars`` characters is searched in several scans, each for some whole
-    items. Null and empty texts match nothing, repeated rows count once, null ids are ids like any
-    other, and further columns are ignored.
-    """
-
-    def normalize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in text_chunks(batches):
-            normalized = pa.array(_Tape.of(chunk["text"], gap=1).texts(), pa.string())
-            yield pa.record_batch({"passage": normalized, "item_id": chunk["item_id"]})
+    items. An item shorter than a passage has to occur whole.
 
-    items = benchmark.selectExpr("bigint(item_id) AS item_id", VALID_TEXT)
-    items = items.mapInArrow(normalize, "passage string, item_id bigint").where(F.length("passage") >= rule.min_chars)
-    passages = LookupTable(items.distinct(), ["passage"], chars=F.expr("coalesce(sum(length(passage)), 0)"))
-    scans = max(1, math.ceil(passages.stored.metrics["chars"] / index_chars))
+    Null and blank texts and items match nothing, repeated rows count once, null ids are ids like any
+    other, and further columns are ignored. A very long text is searched whole, at some tens of bytes
+    per byte. If either table is empty, so is the result.
+    """
+    items = materialize(_normalized(benchmark), chars=F.expr("coalesce(sum(length(passage)), 0)"))
+    scans = max(1, math.ceil(items.metrics["chars"] / index_chars))
     texts = documents.selectExpr("bigint(doc_id) AS doc_id", VALID_TEXT)
     found = []
     for scan in range(scans):
-        share = passages.rows.select("passage").where(F.pmod(F.xxhash64("passage"), F.lit(scans)) == scan).distinct()
-        index = _PassageIndex.of(share.toArrow()["passage"].combine_chunks(), rule)
-        matches = texts.mapInArrow(index.scan, "doc_id bigint, passage string, edits bigint, start bigint, stop bigint")
-        found.append(materialize(matches).rows)
-    return passages.join(stack(*found)).select("doc_id", "item_id", "edits", "start", "stop").distinct()
+        share = items.rows.where(F.pmod(F.xxhash64("passage", "item_id"), F.lit(scans)) == scan)
+        found.append(materialize(texts.mapInArrow(_searcher(share.toArrow(), rule), _LEAKS)).rows)
+    return stack(*found).distinct()
+
+
+def terse_items(benchmark: DataFrame, rule: MatchRule = MatchRule()) -> DataFrame:
+    """Each ``item_id`` and normalized ``passage`` that is too short to count as a leak inside a longer text."""
+    return _normalized(benchmark).where(F.octet_length("passage") < rule.min_bytes)
 
 
 def flag_contamination(documents: DataFrame, benchmark: DataFrame, rule: MatchRule = MatchRule()) -> DataFrame:
@@ -122,6 +121,50 @@ def drop_contaminated(documents: DataFrame, benchmark: DataFrame, rule: MatchRul
     return without_ids(documents, find_leaks(documents, benchmark, rule))
 
 
+def _normalized(benchmark: DataFrame) -> DataFrame:
+    def normalize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk in text_chunks(batches):
+            normalized = pa.array(_Tape.of(chunk["text"], gap=1).texts(), pa.string())
+            yield pa.record_batch({"item_id": chunk["item_id"], "passage": normalized})
+
+    items = benchmark.selectExpr("bigint(item_id) AS item_id", VALID_TEXT)
+    return items.mapInArrow(normalize, "item_id bigint, passage string").where("passage != ''").distinct()
+
+
+def _searcher(items: pa.Table, rule: MatchRule) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """A function that finds the leaks of all ``items`` in batches of documents."""
+    terse = pc.binary_length(items["passage"]).to_numpy() < rule.min_bytes
+    chars, scans = pc.utf8_length(items["passage"]).to_numpy(), []
+    # A few ideographs can be telling without filling a q-gram. They get an index of shorter grams.
+    for members in (~terse & (chars >= rule.q), ~terse & (chars < rule.q)):
+        if members.any():
+            ids, passages = (column.combine_chunks() for column in items.filter(members).columns)
+            scans.append(_PassageIndex.of(ids, passages, replace(rule, q=min(rule.q, int(chars[members].min())))).scan)
+    if terse.any():
+        scans.append(partial(_whole_texts, items.filter(terse)))
+    return lambda batches: (leaks for batch in batches for scan in scans for leaks in scan([batch]))
+
+
+def _whole_texts(items: pa.Table, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The texts that are one of the ``items`` and nothing else."""
+    longest = pc.max(pc.utf8_length(items["passage"])).as_py()
+    for chunk in text_chunks(batches, _CHUNK_BYTES):
+        tape = _Tape.of(chunk["text"], gap=1)
+        # On the tape a text is followed by at most one space and the gap.
+        brief = chunk.filter(np.diff(tape.starts, append=len(tape.codes)) <= longest + 2)
+        texts = brief["text"].fill_null("")
+        stop = pc.utf8_length(pc.utf8_rtrim(texts, _BLANKS)).cast(pa.int64())
+        columns = {
+            "doc_id": brief["doc_id"],
+            "passage": pa.array(_Tape.of(texts, gap=1).texts(), pa.string()),
+            "edits": np.zeros(len(brief), np.int64),
+            "start": pc.subtract(stop, pc.utf8_length(pc.utf8_trim(texts, _BLANKS))),
+            "stop": stop,
+        }
+        equal = pa.table(columns).join(items, "passage", join_type="inner", use_threads=False)
+        yield from equal.select(["doc_id", "item_id", "edits", "start", "stop"]).to_batches()
+
+
 @dataclass(frozen=True)
 class _Tape:
     """Normalized texts as one array of code points, with zeros before, between and after them.
@@ -159,7 +202,7 @@ class _PassageIndex:
     """The q-grams of some items, sorted by hash.
 
     Attributes:
-        items: The normalized items. ``codes`` has their code points, one after another within ``bounds``.
+        ids: Of each item. ``codes`` has their normalized code points, one after another within ``bounds``.
         shortest: Per item, the least length of a passage.
         budgets: Per item, the most edits that any passage may have.
         least_shared: Per item, the lemma's lowest bound for any passage.
@@ -168,7 +211,7 @@ class _PassageIndex:
     """
 
     rule: MatchRule
-    items: pa.Array
+    ids: pa.Array
     codes: np.ndarray
     bounds: np.ndarray
     shortest: np.ndarray
@@ -179,7 +222,7 @@ class _PassageIndex:
     band: int
 
     @classmethod
-    def of(cls, items: pa.Array, rule: MatchRule) -> _PassageIndex:
+    def of(cls, ids: pa.Array, items: pa.Array, rule: MatchRule) -> _PassageIndex:
         codes = np.frombuffer("".join(items.to_pylist()).encode("utf-32-le"), np.uint32)
         lengths = pc.utf8_length(items).to_numpy().astype(np.int64)
         longest = np.minimum(lengths, rule.passage_chars)
@@ -190,10 +233,10 @@ class _PassageIndex:
         order = np.argsort(grams)
         band = 1 << int(budgets.max(initial=0)).bit_length()
         limits = shortest, budgets, rule.least_shared(shortest)
-        return cls(rule, items, codes, bounds, *limits, grams[order], places[order], band)
+        return cls(rule, ids, codes, bounds, *limits, grams[order], places[order], band)
 
-    def scan(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """The best occurrence in each text for each stretch of an item; ``passage`` is the whole item."""
+    def scan(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """The best occurrence in each text for each stretch of an item."""
         # Slots address the sorted hashes by their leading bits, and most of them are empty.
         shift = 32 - min(len(self.grams).bit_length() + 3, 24)
         slots = bounds_of(np.bincount(self.grams >> shift, minlength=1 << (32 - shift))).astype(np.int32)
@@ -299,7 +342,7 @@ class _PassageIndex:
         letters, origins = np.flatnonzero(tape.codes), np.flatnonzero(tape.kept)
         first, last = letters[np.searchsorted(letters, starts)], letters[np.searchsorted(letters, stops) - 1]
         start, stop = origins[first] - tape.original_starts[rows], origins[last] + 1 - tape.original_starts[rows]
-        found = {"doc_id": ids.take(rows), "passage": self.items.take(self._owners_of(places))}
+        found = {"doc_id": ids.take(rows), "item_id": self.ids.take(self._owners_of(places))}
         return pa.record_batch(found | {"edits": edits, "start": start, "stop": stop})
 
 
