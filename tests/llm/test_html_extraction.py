@@ -5,6 +5,7 @@ from __future__ import annotations
 import html
 import re
 import time
+from collections import defaultdict
 
 import pytest
 
@@ -72,6 +73,45 @@ def test_articles_are_found_in_other_layouts(spark, layout):
     assert texts_of(pages) == list(map("\n".join, articles))
 
 
+def test_tags_and_names_never_cost_an_article_its_text(spark):
+    story = "<h1>{title}</h1><p>{lead}</p><p>{body}</p>"
+    reply = "<li><b>{other}</b><p>{other} {other}</p></li>"
+    layouts = [
+        f"<div class=post>{story}</div><article><h2>{{other}}</h2></article>",
+        f"<article><h1>{{other}}</h1></article><div>{story}</div>",
+        "<div><h2>{title}</h2><p>{lead}</p><p>{body}</p></div><article><p>{other}</p></article>",
+        "<div class=post><h1>{title}</h1><div class=widget-text-editor><p>{lead}</p><p>{body}</p></div></div>",
+        "<div class=widget><h1>{title}</h1></div><div class='widget text-editor'><p>{lead}</p><p>{body}</p></div>",
+        "<article><h1>{title}</h1><p>{lead}</p><section id=related-work><p>{body}</p></section></article>",
+        "<article><h1>{title}</h1><h2 class=section-header>{lead}</h2><p>{body}</p></article>",
+        "<article><header><h1>{title}</h1><p>{lead}</p></header><p>{body}</p></article>",
+        "<div><header><h1>{title}</h1><p>{lead}</p></header><div><p>{body}</p></div></div>",
+        "<div><div class=a><h1>{title}</h1><p>{lead}</p></div><div class=b><p>{body}</p></div></div>",
+        f"<div>{story}<div class=ad-slot>{{other}}</div><h3>More</h3><p>All rights reserved</p></div>",
+        f"<div class=a>{story}</div><div class=b><h3>Replies</h3><ol>{reply * 30}</ol></div>",
+        "<article><h1>{title}</h1><h2>Ingredients</h2><ul><li>Salt<li>{lead}</ul><p>{body}</p></article>",
+    ]
+    rows, expected = [], []
+    for host, layout in enumerate(layouts):
+        for number in range(20):
+            title, lead, body, other = (prose(f"{number}/{words}", words) for words in (5, 30, 80, 25))
+            content = layout.format(title=title, lead=lead, body=body, other=other)
+            rows.append((f"http://{host}.test/", f"<header><h1>Site</h1></header>{content}<footer>{other}</footer>"))
+            expected.append("\n".join([title, *["Ingredients", "Salt"] * ("Salt" in layout), lead, body]))
+    assert texts_of(page_table(spark, rows)) == expected
+
+
+def test_classes_are_the_tokens_with_equal_occurrence_vectors(spark):
+    sources = [unlabeled_page(number)[0] for number in range(14)]
+    sequences, by_vector = [Page(source).tokens for source in sources], defaultdict(set)
+    for token in set().union(*sequences):
+        by_vector[tuple(sequence.count(token) for sequence in sequences)].add(token)
+    expected = [sorted(tokens) for vector, tokens in by_vector.items() if sum(map(bool, vector)) >= 5]
+    templates = deduce_templates(page_table(spark, [("http://a.test/", source) for source in sources]))
+    classes = templates.groupBy("class").agg({"token": "collect_list"}).collect()
+    assert sorted(sorted(tokens) for _, tokens in classes) == sorted(expected)
+
+
 def test_a_class_that_changes_its_order_is_no_template(spark):
     parts = ["<h2>One</h2>", "<h3>Two</h3>"]
     sources = [f"<p>{prose(n, 9)}</p>" + "".join(parts[:: 1 if n % 2 else -1]) * (n < 10) for n in range(16)]
@@ -116,10 +156,17 @@ def test_broken_markup_is_read_in_linear_time(unit):
     assert time.process_time() - started < 3
 
 
-def test_the_job_returns_each_page_s_article(spark, larger_dir):
-    def article(source):
-        parts = re.split("<[^>]*>", re.search("<article>(.*)</article>", source, re.DOTALL)[1])
-        return "\n".join(filter(None, (" ".join(html.unescape(part).split()) for part in parts)))
+def sample_article(source):
+    parts = re.split("<[^>]*>", re.search("<article>(.*)</article>", source, re.DOTALL)[1])
+    return "\n".join(filter(None, (" ".join(html.unescape(part).split()) for part in parts)))
 
-    expected = [(row["page_id"], row["url"], article(row["html"])) for row in sample_rows(larger_dir, "pages")]
+
+def test_the_job_returns_each_page_s_article(spark, larger_dir):
+    expected = [(row["page_id"], row["url"], sample_article(row["html"])) for row in sample_rows(larger_dir, "pages")]
     assert rows_of(queries.page_texts(spark, larger_dir)) == sorted((*row, len(row[2])) for row in expected)
+
+
+def test_templates_find_the_sample_articles_without_any_hint(spark, largest_dir):
+    pages = spark.read.parquet(f"{largest_dir}/pages.parquet")
+    expected = sorted((row["page_id"], sample_article(row["html"])) for row in sample_rows(largest_dir, "pages"))
+    assert rows_of(extract_main_text(pages, hints=False).select("page_id", "text")) == expected

@@ -26,13 +26,19 @@ _CLOSED_BY = {
 }
 # The elements that can be, or lead to, the container of an article.
 LAYOUT_TAGS = frozenset("article center div form main section table tbody td tr".split())
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 # Elements, and words in class, id and role names, by which authors mark what isn't the article.
-_FURNITURE_TAGS = frozenset("aside button dialog footer header menu nav select".split())
+_FURNITURE_TAGS = frozenset("aside button dialog footer menu nav select".split())
 _FURNITURE_WORDS = frozenset(
     "ad ads advert adverts advertisement banner breadcrumb breadcrumbs comment comments complementary consent "
-    "contentinfo cookie cookies footer header masthead menu modal nav navbar navigation newsletter notice pager "
-    "pagination popup promo related replies reply share sidebar signup social sponsor sponsored subscribe "
-    "widget".split()
+    "contentinfo cookie cookies footer masthead menu modal nav navbar navigation newsletter notice pager "
+    "pagination popup promo related replies reply share sidebar signup social sponsor sponsored subscribe".split()
+)
+# Words for parts and places of a page, which leave the meaning of a name such as user-comments-list as it is.
+_NEUTRAL_WORDS = frozenset(
+    "area article articles bar block body bottom box buttons container content form global inline inner item items "
+    "left links list main outer page panel post posts primary reader right secondary section site slot stories text "
+    "thread top unit user widget wrap wrapper".split()
 )
 
 _ATTRIBUTES = r"""(?:=\s*"[^"]*"|=\s*'[^']*'|[^>=]+|=)*"""
@@ -66,6 +72,7 @@ class Element:
         furniture: Whether its markup says that it is no part of the article.
         chars: The length of all text inside, of which ``link_chars`` stand in ``links``.
         landmark: Whether it is or holds a top headline or the page's ``main``.
+        header: Whether its markup calls it a header, be it the site's or the article's.
     """
 
     tag: str
@@ -77,6 +84,7 @@ class Element:
     link_chars: int = 0
     links: int = 0
     landmark: bool = False
+    header: bool = False
 
 
 @dataclass(eq=False)
@@ -90,9 +98,13 @@ class Block:
 
 
 class Page:
-    """The ``elements`` and ``blocks`` of a page in order, and the page as ``tokens`` with their ``sizes``."""
+    """The ``elements`` and ``blocks`` of a page in order, and the page as ``tokens`` with their ``sizes``.
+
+    Without ``hints``, no tag or name marks an element as furniture or as a header.
+    """
 
-    def __init__(self, source: str | None):
+    def __init__(self, source: str | None, hints: bool = True):
+        self.hints = hints
         self.elements, self.blocks = [Element("", "", ROOT_TOKEN, None)], []
         self.tokens, self.sizes = [ROOT_TOKEN], [OPENS]
         self._open, self._open_tags, self._positions = self.elements[0], Counter(), Counter()
@@ -115,7 +127,8 @@ class Page:
             if tag in ("br", "hr"):
                 self._end_block()
             return
-        names, furniture = _describe(tag, attributes)
+        names, furniture, header = _describe(tag, attributes)
+        furniture = furniture and self.hints or bool(attributes and _HIDDEN.search(attributes))
         if tag not in _CONTAINERS:
             if tag == self._muted or furniture and not self._muted:
                 self._muted, self._muted_depth = tag, self._muted_depth + 1
@@ -131,6 +144,7 @@ class Page:
             position = self._positions[self._open, kind] = self._positions[self._open, kind] + 1
         token = _token(f"{kind} {position}", self._open.token)
         self._open = Element(tag, kind, token, self._open, furniture, landmark=tag in ("h1", "main"))
+        self._open.header = header and self.hints
         self._open_tags[tag] += 1
         self.elements.append(self._open)
         self.tokens.append(token)
@@ -180,14 +194,19 @@ class Page:
         return element
 
 
-def _describe(tag: str, attributes: str) -> tuple[str, bool]:
-    """The words of an element's names, and whether its markup marks it as furniture."""
-    marked = tag in _FURNITURE_TAGS or tag == "form"
+def _describe(tag: str, attributes: str) -> tuple[str, bool, bool]:
+    """The words of an element's names, and whether its markup calls it furniture or a header.
+
+    A name counts only as a whole, so ``related-work`` marks nothing. A heading's name is that of its topic.
+    """
+    furniture, header = tag in _FURNITURE_TAGS or tag == "form", tag == "header"
     if not attributes:
-        return "", marked
-    names = _MODIFIER.sub("", " ".join(_NAMES.findall(attributes)))
-    words = [word.lower() for word in _NAME_WORDS.findall(names)]
-    return " ".join(words), marked or not _FURNITURE_WORDS.isdisjoint(words) or bool(_HIDDEN.search(attributes))
+        return "", furniture, header
+    names = _MODIFIER.sub("", " ".join(_NAMES.findall(attributes))).split()
+    names = [[word.lower() for word in _NAME_WORDS.findall(name)] for name in names]
+    for meaning in () if tag in HEADINGS else filter(None, (set(name) - _NEUTRAL_WORDS for name in names)):
+        furniture, header = furniture or meaning <= _FURNITURE_WORDS, header or meaning == {"header"}
+    return " ".join(word for name in names for word in name), furniture, header
 
 
 def _token(content: str, parent: int) -> int:

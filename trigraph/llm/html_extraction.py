@@ -5,10 +5,11 @@ occur equally often on every page of a host share an *occurrence vector* and for
 class. A frequent class is valid if its tokens keep their order and it nests within one gap of the
 classes around it. The valid classes are the template, and what varies between them are its slots.
 
-The article is the part of the template whose slots hold most of the host's prose. The template's own
-texts, and the slots outside that part, are left out. A page whose host has too few pages to show a
-template is all slots, and is judged by its own lengths. Elements that the markup itself calls a
-menu, a footer, an advert or a comment are left out in either case.
+The article is the part of the template whose slots hold most of the host's prose, together with the
+headline that varies with it. The slots outside that part are left out, and so are the template's own
+texts unless they label a slot. A page whose host has too few pages to show a template is all slots,
+and is judged by its own lengths. The markup only adds *hints*, which can be switched off: an
+``article`` element wins a close call, and what is plainly named a menu, an advert or a comment goes.
 
 An occurrence vector is held as a sum of page hashes, so every step is a sum that combines before
 its shuffle. A host's pages never meet in one task, and a template is at most about ten pages long.
@@ -17,15 +18,16 @@ its shuffle. A host's pages never meet in one task, and a template is at most ab
 from __future__ import annotations
 
 from collections import Counter, defaultdict
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from itertools import pairwise
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from trigraph.llm._article import furniture_of, main_text
 from trigraph.llm._documents import unused_name
-from trigraph.llm._markup import CLOSES, LAYOUT_TAGS, OPENS, ROOT_TOKEN, Block, Element, Page, is_furniture
+from trigraph.llm._markup import CLOSES, OPENS, ROOT_TOKEN, Page
 from trigraph.llm._texts import VALID_TEXT, text_chunks
 from trigraph.llm.urls import url_host
 from trigraph.plans.scratch import materialize, scratch_scope
@@ -33,11 +35,9 @@ from trigraph.plans.skew import LookupTable
 
 # A class is valid if this share of the pages that have it show the same order and the same place.
 _AGREEMENT = 0.9
-# The container of the headline is the article if it has this share of the prose around it.
-_HEADLINE_SHARE = 0.25
 
 
-def deduce_templates(pages: DataFrame, min_pages: int = 5, min_share: float = 0.1) -> DataFrame:
+def deduce_templates(pages: DataFrame, min_pages: int = 5, min_share: float = 0.1, hints: bool = True) -> DataFrame:
     """The templates of the hosts in ``url, html``, one row per token of a valid class.
 
     A class needs ``min_pages`` distinct pages and ``min_share`` of its host's. Returns ``host``, the
@@ -46,7 +46,7 @@ def deduce_templates(pages: DataFrame, min_pages: int = 5, min_share: float = 0.
     prose in the slots within it, ``slot_chars``. Pages without a host count as one host.
     """
     with scratch_scope() as scope:
-        sequences = materialize(_token_sequences(pages).dropDuplicates(["host", "page"])).rows
+        sequences = materialize(_token_sequences(pages, hints).dropDuplicates(["host", "page"])).rows
         classes = materialize(_frequent_classes(sequences, min_pages, min_share)).rows
         known = _per_host(sequences, F.col("host"), "classes", classes, F.struct("token", "class", "support"))
         fields = "host string, class bigint, support bigint, layout bigint, parent bigint, rank bigint, token bigint"
@@ -57,31 +57,32 @@ def deduce_templates(pages: DataFrame, min_pages: int = 5, min_share: float = 0.
     return templates.rows
 
 
-def extract_main_text(pages: DataFrame, templates: DataFrame | None = None) -> DataFrame:
+def extract_main_text(pages: DataFrame, templates: DataFrame | None = None, hints: bool = True) -> DataFrame:
     """Add the ``text`` of each page's article, using ``templates`` or else deducing them from ``pages``.
 
     Character references are decoded, white space within a block becomes one space, and blocks are
     joined by line feeds. Null or empty ``html``, and a page without an article, give an empty text.
-    All rows and columns stay, but an existing ``text`` is replaced.
+    All rows and columns stay, repeated ones too, but an existing ``text`` is replaced. A very long page
+    is read whole, at some tens of bytes per byte, and an empty table stays empty.
     """
 
     def main_texts(sources: pa.Array, entries: pa.Array) -> pa.Array:
         texts = []
         for source, entry in zip(sources, entries):
             tokens, slot_chars = _fields_of(entry, 2)
-            texts.append(_main_text(Page(source.as_py()), dict(zip(tokens, slot_chars))))
+            texts.append(main_text(Page(source.as_py(), hints), dict(zip(tokens, slot_chars))))
         return pa.array(texts, pa.string())
 
-    templates = deduce_templates(pages) if templates is None else templates
+    templates = deduce_templates(pages, hints=hints) if templates is None else templates
     name = unused_name(pages, "template")
     known = _per_host(pages, url_host("url"), name, templates, F.struct("token", "slot_chars"))
     return known.withColumn("text", F.arrow_udf(main_texts, "string")(F.make_valid_utf8("html"), name)).drop(name)
 
 
-def _token_sequences(pages: DataFrame) -> DataFrame:
+def _token_sequences(pages: DataFrame, hints: bool) -> DataFrame:
     def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in text_chunks(batches):
-            tokens, sizes = zip(*(_sequence(Page(source)) for source in chunk["text"].to_pylist()))
+            tokens, sizes = zip(*(_sequence(Page(source, hints)) for source in chunk["text"].to_pylist()))
             lists = {"tokens": pa.array(tokens, pa.list_(pa.int64())), "sizes": pa.array(sizes, pa.list_(pa.int32()))}
             yield pa.record_batch({"host": chunk["host"], "page": chunk["page"]} | lists)
 
@@ -92,7 +93,7 @@ def _token_sequences(pages: DataFrame) -> DataFrame:
 
 def _sequence(page: Page) -> tuple[list[int], list[int]]:
     """A page's tokens and their sizes, with no prose in furniture."""
-    furniture, blocks = _furniture(page), iter(page.blocks)
+    furniture, blocks = furniture_of(page), iter(page.blocks)
     return page.tokens, [0 if size >= 0 and next(blocks).element in furniture else size for size in page.sizes]
 
 
@@ -200,71 +201,3 @@ def _prose_inside(tokens: Sequence[int], sizes: Sequence[int], fixed: set[int])
         elif token not in fixed:
             total += size
     return inside
-
-
-def _furniture(page: Page) -> set[Element]:
-    """The elements that are furniture or lie in some. Of an article's own header, the headline is not."""
-    found = set()
-    for element in page.elements[1:]:
-        parent = element.parent
-        heads_article = "header" in element.kind and element.landmark and parent.tag in ("article", "main")
-        beside_headline = "header" in parent.kind and parent.landmark and not element.landmark
-        if parent in found or beside_headline or not heads_article and is_furniture(element, page):
-            found.add(element)
-    return found
-
-
-def _main_text(page: Page, template: Mapping[int, float]) -> str:
-    furniture = _furniture(page)
-    blocks = [block for block in page.blocks if block.element not in furniture]
-    article = _article([element for element in page.elements if element not in furniture], blocks, template)
-    blocks = [block for block in blocks if block.element in article]
-    slots = [block for block in blocks if block.token not in template]
-    # If most of the article seems fixed, the host's pages are copies of it rather than of a template.
-    varying = max(sum(block.prose for block in slots), *(template.get(element.token, 0) for element in article))
-    if varying >= sum(block.prose for block in blocks if block.token in template):
-        blocks = slots
-    return "\n".join(block.text for block in blocks)
-
-
-def _article(elements: list[Element], blocks: list[Block], template: Mapping[int, float]) -> set[Element]:
-    """Descend from the root while one container holds most of the prose; return all that lies within."""
-    prose, children, repeats = Counter(), defaultdict(list), Counter(element.token for element in elements)
-    for block in blocks:
-        prose[block.element] += block.prose
-    for element in reversed(elements[1:]):
-        prose[element.parent] += prose[element]
-        children[element.parent].append(element)
-
-    def weight(element: Element) -> float:
-        usual = template.get(element.token) if template.get(ROOT_TOKEN) and repeats[element.token] == 1 else None
-        return prose[element] if usual is None else usual
-
-    region, headlines = elements[0], []
-    while region.tag != "article" and (inner := _main_child(region, children[region], weight, template)):
-        headlines = [] if inner.landmark else headlines + [child for child in children[region] if child.tag == "h1"]
-        region = inner
-
-    within = {region, *headlines}
-    within.update(element for element in elements if element.parent in within)
-    return within
-
-
-def _main_child(
-    region: Element, children: list[Element], weight: Callable[[Element], float], template: Mapping[int, float]
-) -> Element | None:
-    """The container that holds the whole article; none if the article is the region itself."""
-    containers = [child for child in children if child.tag in LAYOUT_TAGS]
-    declared = [child for child in containers if child.tag in ("article", "main")]
-    headed = [child for child in containers if child.landmark and weight(child) > _HEADLINE_SHARE * weight(region)]
-    best = max(declared or headed or containers, key=weight, default=None)
-    if declared or headed or best is None:
-        return best
-
-    def belongs_with_best(child: Element) -> bool:
-        # Without a template, nothing tells containers of one kind apart.
-        alike = child.kind == best.kind and child.tag != "td" and child.token not in template
-        return child is not best and weight(child) > 0 and (alike or child.tag == "p" or child.landmark and is_inner)
-
-    is_inner = region.parent is not None
-    return best if 2 * weight(best) > weight(region) and not any(map(belongs_with_best, children)) else None
