@@ -5,7 +5,9 @@ from __future__ import annotations
 import math
 from collections import Counter
 
+import numpy as np
 import pytest
+import xxhash
 
 from tests.helpers import frame, rows_of
 from tests.llm.helpers import sample_rows, with_clashing_columns, words_of
@@ -36,6 +38,31 @@ def test_positions_invert_the_integral_of_the_schedule(spark):
     assert [position for _, position in found] == pytest.approx([*shares, *pausing, *map(math.sqrt, shares)])
 
 
+def test_the_plan_equals_walking_each_queue_along_a_summed_schedule(spark):
+    curves, clock = {"a": [4, 1], "b": [0.5, 1, 3], "c": [9]}, np.linspace(0, 1, 20_001)
+    rows = [(n, "w " * (1 + n * 7 % 13), "aaabbc"[n % 6]) for n in range(90)]
+    rates = {name: np.interp(clock, np.linspace(0, 1, len(curve)), curve) for name, curve in curves.items()}
+    demand = {name: np.append(0, np.cumsum(rate[1:] + rate[:-1])) for name, rate in rates.items()}
+    sizes = {name: sum(len(text.split()) for _, text, source in rows if source == name) for name in curves}
+    # The small, heavy source runs out, and the others share what is left of the budget.
+    rest = (1.5 * sum(sizes.values()) - 2 * sizes["c"]) / (demand["a"][-1] + demand["b"][-1])
+    targets = {"a": rest * demand["a"][-1], "b": rest * demand["b"][-1], "c": 2 * sizes["c"]}
+
+    def draw(row):
+        digest = xxhash.xxh64_digest(bytes(4), xxhash.xxh64_intdigest(row[0].to_bytes(8, "little"), 42))
+        return int.from_bytes(digest, "big", signed=True)
+
+    expected, used = [], Counter()
+    for doc_id, text, source in sorted(rows, key=draw) * 2:
+        share = (used[source] + len(text.split()) / 2) / targets[source]
+        used[source] += len(text.split())
+        if share < 1:
+            moment = np.interp(share * demand[source][-1], demand[source], clock)
+            expected.append((doc_id, pytest.approx(moment, abs=1e-6)))
+    plan = plan_mix(corpus(spark, rows), Curriculum(schedules(spark, list(curves.items())), budget=1.5, max_epochs=2))
+    assert rows_of(plan.selectExpr("doc_id", "explode(positions)")) == sorted(expected, key=lambda use: use[0])
+
+
 def test_the_sorted_mix_shifts_from_one_source_to_the_other(spark, tight_limits):
     docs = with_clashing_columns(equal_documents(spark, early=400, late=400))
     mixed = mix(docs, Curriculum(schedules(spark, [("early", [1, 0]), ("late", [0, 1])]), budget=2, max_epochs=2))

@@ -9,13 +9,17 @@ import pytest
 import corpus_pipeline
 from tests.helpers import frame, rows_of
 from tests.llm.helpers import prose, with_clashing_columns
+from trigraph.llm.mixing import plan_mix
+from trigraph.llm.queries import standard_curriculum
 from trigraph.llm.tables import SCHEMAS
 from trigraph.plans.scratch import materialize
 
 ITEM = prose("item", 40)
+SHORT_ITEMS = {198: "Who wrote the novel Beloved?", 199: "谁写了红楼梦？"}
 CLEAN = {doc_id: prose(doc_id, 120) for doc_id in range(60)}
 JUNK = {doc_id: prose(doc_id, 120).upper().replace(" ", "!! ") for doc_id in range(100, 120)}
 PLANTED = {200: CLEAN[1], 201: f"{CLEAN[2]} more", 202: f"{prose(202, 90)} {ITEM}", 203: None, 204: ""}
+PLANTED |= {doc_id: f"{prose(doc_id, 900)} {item}" for doc_id, item in SHORT_ITEMS.items()}
 
 
 @pytest.fixture(scope="module")
@@ -24,7 +28,7 @@ def folder(spark, tmp_path_factory):
     tables = {
         "documents": [(doc_id, text, None, ["a", "b", "c"][doc_id % 5 % 3], None) for doc_id, text in texts.items()],
         "labels": [(doc_id, int(doc_id in CLEAN), 0) for doc_id in [*CLEAN, *JUNK][::2]],
-        "benchmark": [(1, ITEM)],
+        "benchmark": [(1, ITEM), *SHORT_ITEMS.items()],
     }
     root = tmp_path_factory.mktemp("corpus")
     for name, rows in tables.items():
@@ -32,13 +36,27 @@ def folder(spark, tmp_path_factory):
     return str(root)
 
 
+def assert_slots_follow(sharded, sequence):
+    shard_of = dict(sharded.select("doc_id", "shard").collect())
+    assert [row[2] for row in rows_of(sharded.select("shard", "slot", "doc_id"))] == sorted(sequence, key=shard_of.get)
+    assert sharded.select("shard", "slot").distinct().count() == len(sequence)
+
+
 def test_only_clean_documents_reach_the_shards(spark, folder):
     result = corpus_pipeline.run(spark, folder)
     assert result.columns == ["doc_id", "text", "lang", "source", "n_chars", "shard", "slot"]
     uses = Counter((row.doc_id, row.text) for row in result.collect())
     assert uses.keys() <= CLEAN.items() and set(uses.values()) == {1, 2} and uses.total() == 90
     assert Counter(row.source for row in result.collect()) == {"a": 48, "b": 18, "c": 24}
-    assert result.select("shard", "slot").distinct().count() == 90
+    clean = spark.read.parquet(f"{folder}/documents.parquet").where("doc_id < 60")
+    due = rows_of(plan_mix(clean, standard_curriculum(clean)).selectExpr("explode(positions)", "doc_id"))
+    assert_slots_follow(result, [doc_id for _, doc_id in due])
+
+
+def test_documents_that_quote_short_items_go(spark, folder):
+    docs = spark.read.parquet(f"{folder}/documents.parquet")
+    dropped = docs.exceptAll(corpus_pipeline.decontaminate(spark, docs, folder))
+    assert {row.doc_id for row in dropped.collect()} == {202, *SHORT_ITEMS}
 
 
 def test_the_filters_keep_all_clean_rows_and_their_columns(spark, folder):
@@ -51,7 +69,10 @@ def test_the_filters_keep_all_clean_rows_and_their_columns(spark, folder):
         if name == "decontamination":
             clean = given.where("coalesce(doc_id, 0) NOT BETWEEN 100 AND 204")
             assert rows_of(docs.where("text != ''")) == rows_of(clean)
-    assert corpus_pipeline.shard(spark, docs, folder).count() == docs.count()
+    mixed = docs.collect()
+    assert set(mixed) == set(clean.collect()) and max(Counter(row for row in mixed if row.doc_id != 5).values()) == 2
+    in_order = spark.createDataFrame(mixed, docs.schema)
+    assert_slots_follow(corpus_pipeline.shard(spark, in_order, folder), [row.doc_id for row in mixed])
 
 
 def test_an_empty_table_stays_empty(spark, folder):

@@ -45,6 +45,19 @@ def test_gradients_equal_finite_differences():
         assert loss(name, change) - loss(name, -change) == pytest.approx(2 * (gradient * change).sum(), rel=1e-3)
 
 
+def test_scores_equal_gated_attention_written_out_passage_by_passage(spark, model):
+    texts, w, expected = [text_with_junk(1, 3, 1), None, prose(2, 70), prose(3, 5)], model.weights, []
+    for text in texts:
+        bag, pooled, total = Bags.of(pa.array([text], pa.string())), 0, 0
+        for features, words in zip(bag.features, bag.words):
+            inputs = np.concatenate([w["embedding"][:, words].mean(axis=1), (features - model.center) / model.scale])
+            encoded = np.tanh(inputs.astype(float) @ w["encoder"] + w["encoder_bias"])
+            weight = np.exp(np.tanh(encoded @ w["content"]) / (1 + np.exp(-encoded @ w["gate"])) @ w["relevance"])
+            pooled, total = pooled + weight * encoded, total + weight
+        expected.append(1 / (1 + np.exp(-pooled / total @ w["output"] - w["output_bias"][0])))
+    assert [row[-1] for row in rows_of(score_quality(documents(spark, texts), model))] == pytest.approx(expected, 1e-3)
+
+
 def test_attention_finds_the_one_bad_passage_at_the_end_of_a_text(spark, model):
     docs = documents(spark, [text_with_junk("new", 12, 11), text_with_junk("new", 12, None)])
     (_, bad, attention), (_, good, _) = rows_of(docs.select("doc_id", model.score("text"), model.attention("text")))
@@ -92,3 +105,11 @@ def test_the_job_is_accurate_on_held_out_labels(spark, larger_dir):
     for label in (0, 1):
         ids = [row["doc_id"] for row in sample_rows(larger_dir, "labels") if row["quality"] == label]
         assert np.mean([scores[doc_id].predicted == label for doc_id in ids if scores[doc_id].held_out]) >= 0.9
+
+
+def test_held_out_labels_never_reach_the_scores(spark, sample_dir, tmp_path):
+    spark.read.parquet(f"{sample_dir}/documents.parquet").write.parquet(f"{tmp_path}/documents.parquet")
+    labels = spark.read.parquet(f"{sample_dir}/labels.parquet")
+    flipped = labels["quality"].bitwiseXOR(queries.held_out(3).cast("int"))
+    labels.withColumn("quality", flipped).write.parquet(f"{tmp_path}/labels.parquet")
+    assert rows_of(queries.quality_scores(spark, str(tmp_path))) == rows_of(queries.quality_scores(spark, sample_dir))

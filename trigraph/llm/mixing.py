@@ -56,6 +56,7 @@ def plan_mix(documents: DataFrame, curriculum: Curriculum) -> DataFrame:
     used whole, whenever its middle lies within the target, so a source misses its target by at most
     half a document. Null and empty texts have size 0 and are never used. Repeated rows each take
     their own place in the queue. The result depends on the seed but not on the order of the rows.
+    Texts of any length are only counted, further columns are ignored, and an empty table gives no rows.
     """
     # The struct lets a null source join like any other.
     sizes = documents.select("doc_id", F.struct("source").alias("origin"), word_count("text").alias("size"))

@@ -116,7 +116,8 @@ def near_duplicate_groups(documents: DataFrame, similarity: Similarity = Similar
     Returns ``doc_id``, ``n_shingles``, the group's smallest id as ``component_id``, and whether the
     document is that one, ``kept``. Null and blank texts are groups of their own. Rows that share an
     id count as one document. A row without an id joins only its exact copies, and is kept if none
-    has an id. Further columns are ignored.
+    has an id. A very long text is shingled whole, at some tens of bytes per byte. Further columns are
+    ignored, and an empty table gives no rows.
     """
     texts = documents.selectExpr("bigint(doc_id) AS doc_id", "text")
     with scratch_scope() as scope:

@@ -202,7 +202,11 @@ def fit_quality_model(
 
 
 def score_quality(documents: DataFrame, model: QualityModel) -> DataFrame:
-    """Add each ``text``'s ``score``. All rows and columns stay, but an existing ``score`` is replaced."""
+    """Add each ``text``'s ``score``. All rows and columns stay, but an existing ``score`` is replaced.
+
+    A null text scores as an empty one, and equal texts score alike. A very long text is scored whole,
+    at some tens of bytes per byte. An empty table stays empty.
+    """
     return documents.withColumn("score", model.score("text"))
 
 

@@ -167,6 +167,7 @@ def count_tokens(documents: DataFrame, model: UnigramModel) -> DataFrame:
     """Add ``n_tokens``: the length of the best-scoring split of each whole ``text``.
 
     Of splits with equal scores the shortest counts. Null and empty texts have 0 tokens. All rows and
-    columns stay, but an existing ``n_tokens`` is replaced.
+    columns stay, but an existing ``n_tokens`` is replaced. A very long text is split whole, at some tens
+    of bytes per byte, and an empty table stays empty.
     """
     return documents.withColumn("n_tokens", text_function(model.count, "bigint", _CHUNK_BYTES)("text"))

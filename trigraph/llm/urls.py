@@ -37,6 +37,7 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = "allow", max_b
 
     Where no rule fits, as for null or malformed URLs, ``rule`` is null and the verdict is
     ``default``. All rows and columns stay, but columns with one of the four new names are replaced.
+    Repeated rows are judged alike, URLs may have any length, and an empty table stays empty.
     """
     if default not in VERDICTS:
         raise ValueError(f"default must be one of {VERDICTS}, got {default!r}")
