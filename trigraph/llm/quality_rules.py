@@ -148,7 +148,8 @@ def measure_texts(documents: DataFrame, repeat_window: int = 8) -> DataFrame:
     a word, ``n_dup_lines`` equal an earlier one and ``n_ended_lines`` end a sentence.
     """
 
-    def measures(text: Column, listed: Column, lines: Column) -> Column:
+    def measures(text: Column, parts: Column) -> Column:
+        listed, lines, rest = parts["words"], parts["lines"], parts["rest"]
         spaced = F.concat(F.lit(" "), F.array_join(listed, " "), F.lit(" "))
         counts = {
             "n_words": F.size(listed),
@@ -156,11 +157,11 @@ def measure_texts(documents: DataFrame, repeat_window: int = 8) -> DataFrame:
             "n_short_words": matches(spaced, r" \p{L}{1,3}+(?= )"),
             "n_letterless": matches(spaced, r" [^\p{L} ]++(?= )"),
             "n_repeat_words": words_in_repeats(listed, repeat_window),
-            "n_mark_runs": matches(text, r"\p{Punct}{3,}+|[!?]{2,}+"),
+            "n_mark_runs": matches(text, r"\p{Punct}(?:\p{Punct}{2,}+|(?<=[!?])[!?])"),
             "word_chars": F.length(F.array_join(listed, "")),
-            "n_symbols": matches(text, "[#*$%&|<>]"),
-            "n_non_letters": matches(text, r"[^\p{L}\p{M}\s]"),
-            "n_capitals": matches(text, r"\p{Lu}"),
+            "n_symbols": matches(rest, "[#*$%&|<>]"),
+            "n_non_letters": matches(rest, r"[^\p{L}\p{M}\s]"),
+            "n_capitals": matches(rest, r"\p{Lu}"),
             "n_sentences": matches(text, r"[.!?](?!\S)"),
             "n_lines": F.size(lines),
             "n_dup_lines": F.size(lines) - distinct_count(lines),
@@ -169,7 +170,10 @@ def measure_texts(documents: DataFrame, repeat_window: int = 8) -> DataFrame:
         return F.struct(*(count.cast("bigint").alias(name) for name, count in counts.items()))
 
     def of_text(text: Column) -> Column:
-        return once(words(text), lambda listed: once(lines_with_words(text), partial(measures, text, listed)))
+        # Counts of single characters need only the little that is left without small letters and spaces.
+        rest = F.regexp_replace(text, "[a-z ]++", "").alias("rest")
+        parts = F.struct(words(text).alias("words"), lines_with_words(text).alias("lines"), rest)
+        return once(parts, partial(measures, text))
 
     text = F.make_valid_utf8(F.coalesce("text", F.lit("")))
     return documents.select("doc_id", F.inline(F.transform(F.array(text), of_text)))

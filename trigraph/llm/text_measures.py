@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -18,12 +19,13 @@ def once(value: Column, use: Callable[[Column], Column]) -> Column:
 
 def words(text: Column) -> Column:
     """The runs of anything but ASCII white space in a non-null text."""
-    return F.regexp_extract_all(text, F.lit(WORD), 0)
+    # Splitting at a single character needs no pattern matching, and is several times quicker than extracting.
+    return F.array_remove(F.split(F.regexp_replace(text, r"[\t-\r]", " "), " "), "")
 
 
 def matches(text: Column, pattern: str) -> Column:
-    """How often a regular expression matches in a non-null text."""
-    return F.regexp_count(text, F.lit(pattern)).cast("bigint")
+    """How often a regular expression, which must take at least one character, matches in a non-null text."""
+    return (F.size(F.split(text, pattern)) - 1).cast("bigint")
 
 
 def lines_with_words(text: Column) -> Column:
@@ -40,14 +42,25 @@ def words_in_repeats(listed: Column, window: int) -> Column:
     """How many of the ``listed`` words lie in a run of ``window`` words that occurs twice or more.
 
     Runs may overlap, and the first occurrence counts too. Hashes clear most texts in linear time.
-    In the others, the runs themselves are sorted and compared.
+    In the others, the runs whose hashes agree are themselves sorted and compared.
     """
 
-    def sorted_runs(all_words: Column) -> Column:
+    def suspect_starts(hashes: Column) -> Column:
+        # Half of a run's hash and its start make one number, since numbers sort far quicker than pairs.
+        def with_twins(packed: Column) -> Column:
+            def agrees(run: Column, at: Column) -> Column:
+                return F.shiftright(run.bitwiseXOR(F.get(packed, at)), 32) == 0
+
+            return F.filter(packed, lambda run, at: agrees(run, at - 1) | agrees(run, at + 1))
+
+        packed = F.sort_array(F.transform(hashes, lambda digest, at: F.shiftleft(digest, 32) + at + 1))
+        return F.transform(once(packed, with_twins), lambda run: run.bitwiseAND(2**31 - 1).cast("int"))
+
+    def sorted_runs(all_words: Column, starts: Column) -> Column:
         def run(start: Column) -> Column:
             return F.struct(F.array_join(F.slice(all_words, start, window), " ").alias("words"), start.alias("start"))
 
-        return F.sort_array(F.transform(F.sequence(F.lit(1), F.size(all_words) - window + 1), run))
+        return F.sort_array(F.transform(starts, run))
 
     def repeated_starts(runs: Column) -> Column:
         def has_twin(run: Column, at: Column) -> Column:
@@ -60,20 +73,18 @@ def words_in_repeats(listed: Column, window: int) -> Column:
         added = F.transform(starts, lambda start, at: F.least(start - F.get(starts, at - 1), F.lit(window)))
         return F.aggregate(added, F.lit(0), lambda total, more: total + more)
 
-    def count(all_words: Column) -> Column:
-        suspect = (F.size(all_words) > window) & (distinct_count(_run_hashes(all_words, window)) < F.size(all_words))
-        return F.when(suspect, once(once(sorted_runs(all_words), repeated_starts), covered)).otherwise(0)
+    def count(all_words: Column, hashes: Column) -> Column:
+        repeated = once(sorted_runs(all_words, suspect_starts(hashes)), repeated_starts)
+        return F.when(distinct_count(hashes) < F.size(hashes), once(repeated, covered)).otherwise(0)
 
-    return once(listed, count).cast("bigint")
+    return once(listed, lambda found: once(_run_hashes(found, window), partial(count, found))).cast("bigint")
 
 
 def _run_hashes(listed: Column, window: int) -> Column:
-    """For each word a digest of the ``window`` words from it on, made of those of two runs half as long."""
-    if window == 1:
-        return listed
+    """For each word a digest of the up to ``window`` words from it on, made of those of two runs half as long."""
 
     def combined(halves: Column) -> Column:
         second_halves = F.slice(halves, window // 2 + 1, F.size(halves))
         return F.zip_with(halves, second_halves, lambda first, second: F.xxhash64(first, second))
 
-    return once(_run_hashes(listed, window - window // 2), combined)
+    return combined(listed) if window <= 2 else once(_run_hashes(listed, window - window // 2), combined)
