@@ -14,12 +14,12 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import TaskContext
+from pyspark import Broadcast, TaskContext, cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -47,7 +47,7 @@ class Architecture:
 
     Attributes:
         max_words: The most tokens that have embeddings of their own. It bounds what is sent to every
-            task, at about ``8 * dimensions + 50`` bytes each. The counts of all others are joined in.
+            task, at about ``4 * dimensions + 60`` bytes each. The counts of all others are joined in.
         endings: The kinds into which tokens are hashed by their last two letters.
         rounds: The slices of the training texts, after each of which the tasks' changes are averaged.
     """
@@ -111,7 +111,12 @@ class Alphabet:
 
     def entries_of(self, tokens: pa.Array) -> np.ndarray:
         """The entry of each token."""
-        entries = pc.index_in(tokens, self.words).fill_null(-1).to_numpy().copy()
+        # The tokens at hand are far fewer than the words, so they are the ones to put in a hash table.
+        encoded = tokens.dictionary_encode()
+        places = pc.index_in(self.words, encoded.dictionary).fill_null(-1).to_numpy()
+        entries = np.full(len(encoded.dictionary), -1, np.int32)
+        entries[places[places >= 0]] = np.flatnonzero(places >= 0)
+        entries = entries[encoded.indices.to_numpy()]
         others = tokens.filter(entries < 0)
         bucket = (hash_strings(others) % np.uint64(self.buckets)).astype(np.int32)
         entries[entries < 0] = len(self.words) + _ending_of(others, self.endings) * self.buckets + bucket
@@ -125,12 +130,31 @@ class Alphabet:
         return sequence, places
 
 
+@dataclass(frozen=True, eq=False)
+class Snapshot:
+    """A network as tasks receive it. Every executor keeps on disk whatever it is sent, so this is kept small.
+
+    Attributes:
+        layout: The alphabet and the network without its weights, pickled with their code and sent only once.
+        weights: The weights in half precision.
+    """
+
+    layout: Broadcast[bytes]
+    weights: np.ndarray
+
+    def open(self) -> tuple[Alphabet, LogBilinear]:
+        """The alphabet, and the network with weights of its own in single precision."""
+        alphabet, network = cloudpickle.loads(self.layout.value)
+        return alphabet, replace(network, weights=self.weights.astype(np.float32))
+
+
 @dataclass(frozen=True, eq=False)
 class LanguageModel:
     """A trained model, with the stored ``count`` of every training ``token``."""
 
     alphabet: Alphabet
     network: LogBilinear
+    snapshot: Snapshot
     counts: LookupTable
 
     @classmethod
@@ -146,13 +170,17 @@ class LanguageModel:
         prior, groups = _symbol_prior(counts, alphabet), 1 + counts.stored.metrics["tokens"] // _TOKENS_PER_GROUP
         network = LogBilinear.untrained(prior, alphabet.kinds, plan.context, plan.dimensions, plan.seed)
         squares = np.full(len(network.weights), INITIAL_SQUARES, np.float32)
+        layout = cloudpickle.dumps((alphabet, replace(network, weights=np.empty(0))))
+        layout = documents.sparkSession.sparkContext.broadcast(layout)
+        snapshot = Snapshot(layout, network.weights.astype(np.float16))
         for step in range(plan.epochs * plan.rounds):
             share = texts.where(F.pmod(F.xxhash64("text"), F.lit(plan.rounds)) == step % plan.rounds)
-            reports = _train(share, alphabet, network, squares, seed=[plan.seed, step])
+            reports = _train(share, snapshot, squares, seed=[plan.seed, step])
             rows, masses, steps = mean_changes(reports, plan.dimensions, groups)
             network.weights[rows] += steps
             squares[rows] += masses
-        return cls(alphabet, network, counts)
+            snapshot = Snapshot(layout, network.weights.astype(np.float16))
+        return cls(*snapshot.open(), snapshot, counts)
 
     def score(self, documents: DataFrame) -> DataFrame:
         """One row per row of ``doc_id, text``, repeated and null ones too. Further columns are ignored.
@@ -184,10 +212,11 @@ class LanguageModel:
 
     def _score_in_tasks(self, documents: DataFrame) -> DataFrame:
         """Per text: the network's log10 ``gain``, the log10 ``weight`` of the counts, and its ``rare`` tokens."""
-        alphabet, network = self.alphabet, self.network
-        weights = np.log10(np.append(alphabet.counts, np.zeros(alphabet.shared)) + SMOOTHING)
+        snapshot = self.snapshot
 
         def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            alphabet, network = snapshot.open()
+            weights = np.log10(np.append(alphabet.counts, np.zeros(alphabet.shared)) + SMOOTHING)
             for chunk in text_chunks(batches, _CHUNK_BYTES):
                 tokens = Tokens.of(chunk["text"])
                 starts = bounds_of(tokens.lengths)[:-1]
@@ -251,10 +280,11 @@ def _symbol_prior(counts: LookupTable, alphabet: Alphabet) -> np.ndarray:
     return masses[np.argsort(alphabet.symbols)] / masses.sum()
 
 
-def _train(texts: DataFrame, alphabet: Alphabet, start: LogBilinear, squares: np.ndarray, seed: list[int]) -> DataFrame:
+def _train(texts: DataFrame, snapshot: Snapshot, squares: np.ndarray, seed: list[int]) -> DataFrame:
     """Let every task learn from its texts, and report what it has changed."""
 
     def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        alphabet, start = snapshot.open()
         trainer = Trainer(start, squares, np.random.default_rng([*seed, TaskContext.get().partitionId()]))
         for chunk in text_chunks(batches, _CHUNK_BYTES):
             tokens = Tokens.of(chunk["text"])

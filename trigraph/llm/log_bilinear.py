@@ -16,8 +16,10 @@ from __future__ import annotations
 import math
 from dataclasses import dataclass, replace
 from itertools import pairwise
+from typing import NamedTuple
 
 import numpy as np
+from numpy.lib.stride_tricks import sliding_window_view
 
 from trigraph.llm._arrays import run_starts, sigmoid
 
@@ -107,15 +109,26 @@ class LogBilinear:
         vectors = self.weights[level.first_row :][: len(level.shares)]
         own, totals = np.empty((2, len(nodes)))
         cuts = np.flatnonzero(run_starts(parents) | (rows % _SCORED_AT_ONCE == 0))
+        longest = (np.einsum("nd,nd->n", side, side).max(initial=0) ** 0.5 for side in (predicted, vectors))
+        may_overflow = math.prod(longest) > _MAX_LIFT
         for first, stop in pairwise([*cuts.tolist(), len(nodes)]):
             eldest = int(parents[first]) * self.fan_out
             lifts = predicted[first:stop] @ vectors[eldest : eldest + self.fan_out].T
-            lifts.clip(-_MAX_LIFT, _MAX_LIFT, out=lifts)
+            if may_overflow:
+                lifts.clip(-_MAX_LIFT, _MAX_LIFT, out=lifts)
             own[first:stop] = lifts[rows[: stop - first], children[first:stop]]
             totals[first:stop] = np.exp(lifts, out=lifts) @ level.shares[eldest : eldest + self.fan_out]
         return own - np.log(totals)
 
 
+class GradientTerm(NamedTuple):
+    """Part of a gradient: the row ``rows[k, n]`` of the weights gets ``factors[k, n] * vectors[n]``."""
+
+    rows: np.ndarray
+    factors: np.ndarray
+    vectors: np.ndarray
+
+
 class Trainer:
     """Sparse Adagrad steps on a private copy of a model. ``squares`` has one sum of squared gradients per row."""
 
@@ -132,24 +145,21 @@ class Trainer:
         spans = spans + np.arange(-context, _STRETCH)
         stretches, counted = sequence.take(spans, mode="clip"), counted[spans[:, context:]]
         nodes = self._paths_and_noise(stretches[:, context:])
-        # Adding two numbers at a time to a flat array is far quicker than adding rows.
-        cells, width = self.model.weights.view(np.complex64).ravel(), self.model.weights.shape[1] // 2
         for first in range(0, len(spans), _STRETCHES):
             batch = slice(first, first + _STRETCHES)
-            rows, steps = self.gradient(stretches[batch], counted[batch], nodes[:, batch])
-            np.add.at(self.squares, rows, np.einsum("ij,ij->i", steps, steps) / (2 * width))
-            steps *= (_LEARNING_RATE / np.sqrt(self.squares[rows]))[:, None]
-            np.add.at(cells, (rows[:, None] * width + np.arange(width)).ravel(), steps.view(np.complex64).ravel())
+            for term in self.gradient(stretches[batch], counted[batch], nodes[:, batch]):
+                self.step(*term)
 
-    def gradient(self, stretches: np.ndarray, counted: np.ndarray, nodes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The gradient of the log-likelihood of telling real from drawn nodes, as rows and vectors to add to them.
+    def gradient(self, stretches: np.ndarray, counted: np.ndarray, nodes: np.ndarray) -> list[GradientTerm]:
+        """The gradient of the log-likelihood of telling real from drawn nodes.
 
         Each of the ``stretches`` starts with a history. For its later symbols, ``counted`` is 1 or 0,
         and ``nodes`` has the rows of the real nodes in its first half and of the drawn ones in its second.
         """
         model, length = self.model, counted.shape[1]
         seen, dimensions = model.embed(stretches), model.weights.shape[1]
-        histories = np.dstack([seen[:, at : at + length] for at in range(model.context)]).reshape(counted.size, -1)
+        histories = sliding_window_view(seen.reshape(len(seen), -1), model.context * dimensions, axis=1)
+        histories = histories[:, : length * dimensions : dimensions].reshape(counted.size, -1)
         predicted, outputs = histories @ model.positions, model.weights.take(nodes.reshape(len(nodes), -1), axis=0)
         errors = -sigmoid(np.einsum("knd,nd->kn", outputs, predicted))
         errors[: len(nodes) // 2] += 1
@@ -158,17 +168,33 @@ class Trainer:
         d_predicted, d_seen = np.einsum("kn,knd->nd", errors, outputs), np.zeros_like(seen)
         for at, matrix in enumerate(np.split(model.positions, model.context)):
             d_seen[:, at : at + length] += (d_predicted @ matrix.T).reshape(*counted.shape, -1)
-        rows = stretches, model.kind_rows[stretches], nodes, len(model.weights) + np.arange(-len(model.positions), 0)
-        vectors = d_seen, d_seen, np.einsum("kn,nd->knd", errors, predicted), histories.T @ d_predicted
-        return np.concatenate(rows, axis=None), np.vstack([part.reshape(-1, dimensions) for part in vectors])
+        inputs = np.stack([stretches, model.kind_rows[stretches]]).reshape(2, -1)
+        matrices = len(model.weights) + np.arange(-len(model.positions), 0)[None]
+        return [
+            GradientTerm(nodes.reshape(errors.shape), errors, predicted),
+            GradientTerm(inputs, np.ones(inputs.shape, errors.dtype), d_seen.reshape(-1, dimensions)),
+            GradientTerm(matrices, np.ones(matrices.shape, errors.dtype), histories.T @ d_predicted),
+        ]
+
+    def step(self, rows: np.ndarray, factors: np.ndarray, vectors: np.ndarray) -> None:
+        """Move the weights along one :class:`GradientTerm`."""
+        mean_squares = np.einsum("nd,nd->n", vectors, vectors) / vectors.shape[1]
+        np.add.at(self.squares, rows.ravel(), (np.square(factors) * mean_squares).ravel())
+        steps = np.einsum("kn,nd->knd", factors * _LEARNING_RATE / np.sqrt(self.squares.take(rows)), vectors)
+        # Adding two numbers at a time to a flat array is far quicker than adding rows.
+        cells, width = self.model.weights.view(np.complex64).ravel(), vectors.shape[1] // 2
+        places = np.repeat((rows.ravel() - np.arange(rows.size)) * width, width)
+        places += np.arange(len(places))
+        np.add.at(cells, places, steps.view(np.complex64).ravel())
 
     def _paths_and_noise(self, symbols: np.ndarray) -> np.ndarray:
-        real, drawn, fan_out = [], [], self.model.fan_out
-        for level in self.model.levels:
-            nodes = symbols // level.width
-            eldest = nodes - nodes % fan_out
-            low, high = level.bounds[eldest], level.bounds.take(eldest + fan_out, mode="clip")
+        # In ascending order, successive draws search the same few bounds.
+        order, fan_out = np.argsort(symbols, axis=None), self.model.fan_out
+        ascending, rows = symbols.take(order), np.empty((2, _LEVELS, symbols.size), np.intp)
+        for level, real, drawn in zip(self.model.levels, *rows):
+            nodes = ascending // level.width
+            eldest = nodes // fan_out * fan_out
+            low, high = level.bounds.take(eldest), level.bounds.take(eldest + fan_out, mode="clip")
             siblings = np.searchsorted(level.bounds[1:-1], low + (high - low) * self._random.random(nodes.shape))
-            real.append(level.first_row + nodes)
-            drawn.append(level.first_row + siblings)
-        return np.stack(real + drawn)
+            real[order], drawn[order] = level.first_row + nodes, level.first_row + siblings
+        return rows.reshape(2 * _LEVELS, *symbols.shape)
