@@ -26,6 +26,9 @@ from trigraph.llm.urls import judge_urls
 
 LOAD_WITHOUT_LIBRARY = """
 import pickle, sys
+import pyspark.core.broadcast
+# A worker is handed its broadcasts. What they hold is among the payloads, and is loaded too.
+pyspark.core.broadcast._from_id = lambda number: None
 sys.modules["trigraph"] = None
 for payload in pickle.load(sys.stdin.buffer):
     pickle.loads(payload)
@@ -41,7 +44,9 @@ OPERATORS = {
     "mixing": lambda rows: mix(rows, standard_curriculum(rows)),
     "sharding": lambda rows: assign_shards(rows, 2),
     "language_model": lambda rows: LanguageModel.fit(rows, Architecture(rounds=1)).score(rows),
-    "source_divergence": lambda rows: audit_sources(rows.selectExpr("*", "string(X'FF') AS lang"), min_documents=1),
+    "source_divergence": lambda rows: audit_sources(
+        rows.selectExpr("text", "source || doc_id AS source", "string(X'FF') AS lang"), min_documents=1
+    ),
     "quality_rules": lambda rows: judge_documents(rows)[0],
     "filter_audit": lambda rows: audit_filters(apply_filters(rows, {}, "E", ["source"]), "E", "source"),
 }

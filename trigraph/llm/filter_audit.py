@@ -89,7 +89,8 @@ def audit_filters(verdicts: DataFrame, letters: str, part: str, marks: Sequence[
     bits = {letter: 1 << number for number, letter in enumerate(letters)}
     mask = reduce(add, (F.when(F.col(letter), bit).otherwise(0) for letter, bit in bits.items()))
     documents = verdicts.select(
-        F.coalesce(F.col(part).cast("string"), F.lit("")).alias("part"),
+        # As bytes, a name that isn't valid UTF-8 comes through the recursion unchanged and still finds its cells.
+        F.coalesce(F.col(part).cast("string"), F.lit("")).cast("binary").alias("part"),
         mask.alias("mask"),
         F.lit(1).alias("documents"),
         *(F.col(mark).cast("int").alias(f"marked_{mark}") for mark in marks),
@@ -99,7 +100,7 @@ def audit_filters(verdicts: DataFrame, letters: str, part: str, marks: Sequence[
     cells = materialize(cells.groupBy("part").agg(F.collect_list(F.struct(*cells.columns[1:])).alias("cells"))).rows
 
     steps = _orders(cells, bits, marks).selectExpr("part", "filter_order", "posexplode(steps) AS (before, figures)")
-    steps = steps.selectExpr("part", "filter_order", "before + 1 AS step", "figures.*")
+    steps = steps.selectExpr("string(part) AS part", "filter_order", "before + 1 AS step", "figures.*")
     return steps.withColumn("shapley", F.sum("removed").over(Window.partitionBy("part", "letter"))).drop("letter")
 
 
