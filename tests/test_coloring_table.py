@@ -7,10 +7,13 @@ import statistics
 import pytest
 
 from tests.brute_force import SmallGraph
-from tests.helpers import clique, final_plan, graph_of, rows_of, table
-from trigraph.functions.coloring import LinearColoring
+from tests.helpers import clique, final_plan, frame, graph_of, rows_of, table, write_files
+from trigraph.functions.coloring import LinearColoring, Runs
+from trigraph.graph import Graph
+from trigraph.jobs.report import CountSettings, report_datasets, report_edge_files
 from trigraph.operators.coloring_table import ColoringTable, numbered_coefficients, usable_colorings
-from trigraph.operators.estimates import median_estimate, table_estimates
+from trigraph.operators.estimates import median_estimate, run_estimates, table_estimates
+from trigraph.sources.edge_files import DatasetFolders
 
 # Few edges in each run, so searched apart; a thinned union; the whole graph; no run at all.
 SERIES = [[5, 6], [2, 2, 3], [1, 4, 8191], []]
@@ -37,6 +40,30 @@ def test_a_series_of_hundreds_of_thousands_of_runs_leaves_the_plan_small(spark):
     assert rows_of(median) == [(runs, expected)]
 
 
+@pytest.mark.parametrize("colors", SERIES[:3])
+def test_stored_and_planned_colorings_agree_on_several_graphs(spark, colors):
+    edges = [(name, *edge) for name, ids in (("a", range(25)), ("b", range(10, 50, 3))) for edge in clique(ids)]
+    graph = Graph.from_edges(frame(spark, edges, "dataset string, src bigint, dst bigint"), by=["dataset"])
+    groups = frame(spark, [("a",), ("b",), ("edgeless",)], "dataset string")
+    runs = Runs([LinearColoring(count, 1237 + run, 45 * run) for run, count in enumerate(colors)])
+    stored, planned = table_estimates(graph, ColoringTable.of(spark, runs), groups), run_estimates(graph, runs, groups)
+    assert stored.dtypes == planned.dtypes and rows_of(stored) == rows_of(planned)
+
+
+def test_the_counting_job_keeps_a_long_series_out_of_its_plans(spark, tmp_path, monkeypatch):
+    graphs = {"a": clique([1, 2, 3, 50, -7, 900]), "b": clique(range(0, 700, 77)), "loop": [(4, 4)]}
+    lines = {f"{name}/1.txt": "\n".join(f"{u},{v}" for u, v in edges) for name, edges in graphs.items()}
+    root, settings = write_files(tmp_path, lines), CountSettings.of(2, 20_000, 0, seed=5)
+    medians = {
+        name: statistics.median(map(SmallGraph(edges).estimate, settings.runs.colorings))
+        for name, edges in graphs.items()
+    }
+    monkeypatch.delattr(Runs, "parameters")
+    assert report_edge_files(spark, settings, f"{root}/b").first().triangles == medians["b"] > 0
+    report = report_datasets(DatasetFolders(spark, root), settings)
+    assert dict(rows_of(report.select("dataset", "triangles"))) == medians
+
+
 def test_coefficients_are_numbered_in_the_order_of_their_ids(spark):
     rows = [(1000 - 3 * number, 0, number + 1, 0, 8191 if number % 2 else 7919) for number in range(400)]
     numbered = numbered_coefficients(table(spark, "colorings", rows))

@@ -94,7 +94,7 @@ def test_a_short_series_with_many_colors_is_searched_run_by_run(spark, monkeypat
     graph = Graph.from_edges(spark.range(200_000).selectExpr("hash(id) % 1000 AS src", "hash(id, 1) % 1000 AS dst"))
     runs = draw_linear_runs(num_colors=16, repetitions=5, seed=1)
     apart = estimates.run_estimates(graph, runs)
-    monkeypatch.setattr(estimates, "_cheaper_apart", lambda _: False)
+    monkeypatch.setattr(estimates, "_cheaper_apart", lambda *_: False)
     together = estimates.run_estimates(graph, runs)
     assert rows_of(apart) == rows_of(together) and shuffled_bytes(apart) < 0.9 * shuffled_bytes(together)
 

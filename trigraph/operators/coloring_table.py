@@ -9,10 +9,11 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trigraph.functions.coloring import DEFAULT_MODULUS, LinearColoring
+from trigraph.functions.coloring import DEFAULT_MODULUS, LinearColoring, Runs
 from trigraph.plans.aggregates import with_offsets
 from trigraph.plans.scratch import materialize
 from trigraph.plans.skew import LookupTable
@@ -38,12 +39,24 @@ class ColoringTable:
         self._table = LookupTable(colorings.select("run", "num_colors", "a", "b", "p", block), ["_block"])
         self.rows = self._table.rows.drop("_block")
 
-    def single_color_runs(self, rows: DataFrame, *vertices: str) -> DataFrame:
-        """Copy each row to every ``run`` under which its ``vertices`` share a color."""
+    @classmethod
+    def of(cls, spark: SparkSession, runs: Runs) -> ColoringTable:
+        """Store a series of linear colorings under their numbers."""
+        columns = {"run": pa.array(range(1, len(runs) + 1), pa.int32())}
+        for name, kind in (("num_colors", pa.int32()), ("a", pa.int64()), ("b", pa.int64()), ("p", pa.int64())):
+            columns[name] = pa.array([getattr(coloring, name) for coloring in runs.colorings], kind)
+        return cls(materialize(spark.createDataFrame(pa.table(columns))).rows)
+
+    def every_run(self, rows: DataFrame) -> DataFrame:
+        """Copy each row to every ``run``, with the fields of its coloring."""
         # A shuffle join samples its input before it reads it.
         rows = rows if self._table.fits_broadcast else materialize(rows).rows
-        paired = self._table.join(rows.withColumn("_block", F.expr(f"explode(sequence(0, {self._blocks - 1}))")))
-        return paired.where(LinearColoring.same_color_in_row(*vertices)).select(*rows.columns, "run")
+        blocks = rows.withColumn("_block", F.expr(f"explode(sequence(0, {self._blocks - 1}))"))
+        return self._table.join(blocks).drop("_block")
+
+    def single_color_runs(self, rows: DataFrame, *vertices: str) -> DataFrame:
+        """Copy each row to every ``run`` under which its ``vertices`` share a color."""
+        return self.every_run(rows).where(LinearColoring.same_color_in_row(*vertices)).select(*rows.columns, "run")
 
 
 def usable_colorings(colorings: DataFrame) -> DataFrame:

@@ -18,7 +18,7 @@ from operator import or_
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from trigraph.functions.coloring import DEFAULT_MODULUS, Coloring, Runs
+from trigraph.functions.coloring import DEFAULT_MODULUS, Coloring, LinearColoring, Runs
 from trigraph.functions.literals import single_row
 from trigraph.functions.measures import sorted_triple
 from trigraph.graph import Graph
@@ -34,6 +34,8 @@ from trigraph.plans.skew import LookupTable, sized
 # Up to this many runs are tested by generated code with constant divisors. More would outgrow the
 # size of method that the JVM compiles, and are looped over instead.
 _MAX_UNROLLED_RUNS = 16
+# Up to this many linear colorings are constants in the plan. A longer series is stored and joined in.
+MAX_PLANNED_RUNS = 256
 # Testing every edge against a long series costs more than it saves if so few edges fail.
 _MIN_DROPPED_SHARE = 0.05
 # About how many ids the search sends along with each edge of an unthinned graph.
@@ -50,7 +52,7 @@ def single_color_rows(pairs: DataFrame, runs: Runs) -> DataFrame:
 
 def thinned(graph: Graph, runs: Runs) -> Graph:
     """A subgraph with all single-color triangles of all runs."""
-    worthwhile = _dropped_share(runs) >= _MIN_DROPPED_SHARE
+    worthwhile = _dropped_share(runs) >= _MIN_DROPPED_SHARE and not _needs_table(runs)
     return graph.subgraph(single_color_rows(graph.pairs, runs)) if worthwhile else graph
 
 
@@ -82,24 +84,25 @@ def run_estimates(graph: Graph, runs: Runs, groups: DataFrame | None = None) ->
     For a table of several graphs, ``groups`` lists each value of ``graph.by`` once, so that a
     graph that has lost all its edges in cleaning still gets its rows.
     """
-    if groups is None:
-        groups = graph.pairs.select(*graph.by).distinct() if graph.by else single_row(graph.spark)
+    if _needs_table(runs):
+        return table_estimates(graph, ColoringTable.of(graph.spark, runs), groups)
     key = [*graph.by, "run"]
-    every_run = groups.select(*graph.by, F.inline(runs.parameters)).select(*key)
+    every_run = _groups_of(graph, groups).select(*graph.by, F.inline(runs.parameters)).select(*key)
     totals = add_up(every_run, single_color_triangles(graph, runs).selectExpr(*key, _SCALE), by=key)
     described = totals.withColumn("coloring", F.element_at(runs.parameters, F.col("run")))
     return described.select(*graph.by, "coloring.*", "estimate")
 
 
-def table_estimates(graph: Graph, colorings: ColoringTable) -> DataFrame:
-    """Add to each of any number of stored colorings its ``estimate``, zeros included, from one search."""
-    graph.require_single()
+def table_estimates(graph: Graph, colorings: ColoringTable, groups: DataFrame | None = None) -> DataFrame:
+    """The rows of :func:`run_estimates` for any number of stored colorings, from one search."""
+    by = graph.by
+    wanted = colorings.every_run(_groups_of(graph, groups)) if by else colorings.rows
     if colorings.dropped_share >= _MIN_DROPPED_SHARE:
-        copies = colorings.single_color_runs(graph.pairs.select("u", "v"), "u", "v")
+        copies = colorings.single_color_runs(graph.pairs.select(*by, "u", "v"), "u", "v")
         if _cheaper_apart(colorings.kept_share, colorings.kept_share_squared, colorings.dropped_share):
-            return _scaled(triangles(Graph(copies, ("run",), graph.repeats)), colorings)
-        graph = Graph(copies.drop("run"), repeats=True)
-    return _scaled(colorings.single_color_runs(triangles(graph), *CORNERS), colorings)
+            return _scaled(triangles(Graph(copies, (*by, "run"), graph.repeats)), wanted, by)
+        graph = Graph(copies.drop("run"), by, repeats=True)
+    return _scaled(colorings.single_color_runs(triangles(graph), *CORNERS), wanted, by)
 
 
 def median_estimate(estimates: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -114,7 +117,7 @@ def estimate_accuracy(graph: Graph, colorings: ColoringTable) -> DataFrame:
     """
     graph.require_single()
     found = materialize(triangles(graph))
-    estimates = _scaled(colorings.single_color_runs(found.rows, *CORNERS), colorings)
+    estimates = _scaled(colorings.single_color_runs(found.rows, *CORNERS), colorings.rows)
     compared = estimates.withColumn("triangles", F.lit(found.count).cast("bigint"))
     return compared.groupBy("num_colors", "p").agg(
         F.expr("count(1) AS runs"),
@@ -216,9 +219,20 @@ def hash_collision_audit(graph: Graph, p: int = DEFAULT_MODULUS) -> DataFrame:
     return add_up(classes, by=graph.by)
 
 
-def _scaled(found: DataFrame, colorings: ColoringTable) -> DataFrame:
-    """Each coloring with the ``estimate`` from the single-color triangles that were ``found`` for its run."""
-    counted = colorings.rows.join(count_by(found, ["run"], "found"), "run", "left")
+def _needs_table(runs: Runs) -> bool:
+    return len(runs) > MAX_PLANNED_RUNS and isinstance(runs.colorings[0], LinearColoring)
+
+
+def _groups_of(graph: Graph, groups: DataFrame | None) -> DataFrame:
+    """One row for each value of ``graph.by``."""
+    if not graph.by:
+        return single_row(graph.spark)
+    return graph.pairs.select(*graph.by).distinct() if groups is None else groups.select(*graph.by)
+
+
+def _scaled(found: DataFrame, wanted: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Each ``wanted`` run with the ``estimate`` from the single-color triangles that were ``found`` for it."""
+    counted = wanted.join(count_by(found, [*by, "run"], "found"), [*by, "run"], "left")
     return counted.withColumn("estimate", F.expr("coalesce(found, 0) * num_colors * num_colors")).drop("found")
 
 
