@@ -15,23 +15,24 @@ from __future__ import annotations
 
 import math
 from dataclasses import dataclass, replace
+from functools import cached_property
 from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
-from numpy.lib.stride_tricks import sliding_window_view
 
-from trigraph.llm._arrays import run_starts, sigmoid
+from trigraph.llm._arrays import ranges, run_starts, sigmoid
 
 _LEVELS = 3
 # A training batch is this many stretches of this many adjacent symbols.
 _STRETCHES, _STRETCH = 32, 32
-_SCORED_AT_ONCE = 1024
+# Symbols are taken in blocks, and scored in batches, so that the working arrays stay in the processor's cache.
+_BLOCK, _SCORED_AT_ONCE = 1 << 14, 768
 _LEARNING_RATE = 0.1
 # What each row's sum of squared gradients starts from, which damps its first steps.
 INITIAL_SQUARES = 0.1
-# Lifts are cut off here, so that their exponentials fit single precision.
-_MAX_LIFT = 60.0
+# A normalizer whose log is further from zero than this is too large or too small for single precision.
+_MAX_LOG_TOTAL = 60.0
 
 
 @dataclass(frozen=True)
@@ -40,14 +41,38 @@ class Level:
 
     Attributes:
         first_row: Where their output vectors start in the weights.
-        bounds: The prior of all nodes before each one, and then that of all.
         shares: Each node's prior among its siblings.
+        cutoffs: For drawing siblings in constant time (Walker, 1977): the chance that a uniformly
+            drawn node stands, instead of giving way to its entry in ``aliases``.
     """
 
     width: int
     first_row: int
-    bounds: np.ndarray
     shares: np.ndarray
+    cutoffs: np.ndarray
+    aliases: np.ndarray
+
+    @classmethod
+    def of(cls, prior: np.ndarray, width: int, fan_out: int, first_row: int) -> Level:
+        """The level over symbols with this ``prior``."""
+        masses = np.add.reduceat(prior, range(0, len(prior), width))
+        shares = np.pad(masses, (0, -len(masses) % fan_out)).reshape(-1, fan_out)
+        shares /= shares.sum(axis=1, keepdims=True)
+        left, eldest = shares.ravel() * fan_out, np.arange(0, shares.size, fan_out)
+        cutoffs, aliases = np.ones(shares.size, np.float32), np.arange(shares.size, dtype=np.int32)
+        # In all families at once, the richest node fills up the slot of the poorest, which is then settled.
+        for _ in range(fan_out - 1):
+            poor, rich = (eldest + find(left.reshape(shares.shape), axis=1) for find in (np.nanargmin, np.nanargmax))
+            cutoffs[poor], aliases[poor] = left[poor], rich
+            left[rich] -= 1 - left[poor]
+            left[poor] = np.nan
+        return cls(width, first_row, shares.ravel()[: len(masses)].astype(np.float32), cutoffs, aliases)
+
+    def draw_siblings(self, nodes: np.ndarray, fan_out: int, random: np.random.Generator) -> np.ndarray:
+        """For each node, one of its family, drawn from the prior."""
+        slots = nodes // fan_out * fan_out + random.integers(fan_out, size=nodes.shape)
+        stands = random.random(nodes.shape, np.float32) < self.cutoffs.take(slots)
+        return np.where(stands, slots, self.aliases.take(slots))
 
 
 @dataclass(frozen=True)
@@ -74,10 +99,8 @@ class LogBilinear:
         fan_out, inputs = max(2, math.ceil(len(prior) ** (1 / _LEVELS))), len(prior) + kinds.max() + 1
         levels, rows = [], inputs
         for width in (fan_out**level for level in range(_LEVELS)):
-            masses = np.add.reduceat(prior, range(0, len(prior), width))
-            totals = np.repeat(np.add.reduceat(masses, range(0, len(masses), fan_out)), fan_out)[: len(masses)]
-            levels.append(Level(width, rows, np.append(0, np.cumsum(masses)), (masses / totals).astype(np.float32)))
-            rows += len(masses)
+            levels.append(Level.of(prior, width, fan_out, rows))
+            rows += len(levels[-1].shares)
         weights, random = np.zeros((rows + context * dimensions, dimensions), np.float32), np.random.default_rng(seed)
         weights[:inputs] = 0.1 * random.standard_normal((inputs, dimensions), np.float32)
         weights[rows:] = random.normal(0, (context * dimensions) ** -0.5, weights[rows:].shape)
@@ -90,35 +113,47 @@ class LogBilinear:
 
     def embed(self, symbols: np.ndarray) -> np.ndarray:
         """The embedding of each symbol as part of a history."""
-        return self.weights.take(symbols, axis=0) + self.weights.take(self.kind_rows[symbols], axis=0)
+        return self.weights.take(symbols, axis=0) + self.weights.take(self.kind_rows.take(symbols), axis=0)
+
+    @cached_property
+    def _embeddings(self) -> np.ndarray:
+        return self.embed(np.arange(len(self.kind_rows)))
 
     def log_gains(self, sequence: np.ndarray, places: np.ndarray) -> np.ndarray:
-        """For the symbols at some places of a sequence: the natural log of their probability over their prior."""
-        order = np.argsort(sequence[places])
-        symbols, seen = sequence[places[order]], self.embed(sequence)
-        predicted = sum(
-            seen[at : at - self.context] @ matrix for at, matrix in enumerate(np.split(self.positions, self.context))
-        )
-        predicted, gains = predicted.take(places[order] - self.context, axis=0), np.empty(len(places))
-        gains[order] = sum(self._sibling_gains(level, symbols // level.width, predicted) for level in self.levels)
+        """For the symbols at some places of a sequence: the natural log of their probability over their prior.
+
+        The weights must not change after the first call.
+        """
+        order, gains = np.argsort(sequence.take(places)), np.empty(len(places))
+        for block in np.split(order, range(_BLOCK, len(order), _BLOCK)):
+            at = places.take(block)
+            histories = np.stack([sequence.take(at - back) for back in range(self.context, 0, -1)], axis=1)
+            predicted = self._embeddings.take(histories, axis=0).reshape(-1, len(self.positions)) @ self.positions
+            symbols = sequence.take(at)
+            gains[block] = sum(self._sibling_gains(level, symbols // level.width, predicted) for level in self.levels)
         return gains
 
     def _sibling_gains(self, level: Level, nodes: np.ndarray, predicted: np.ndarray) -> np.ndarray:
         """``nodes`` are in ascending order, so those with one parent can be normalized together."""
-        (parents, children), rows = np.divmod(nodes, self.fan_out), np.arange(len(nodes))
-        vectors = self.weights[level.first_row :][: len(level.shares)]
-        own, totals = np.empty((2, len(nodes)))
-        cuts = np.flatnonzero(run_starts(parents) | (rows % _SCORED_AT_ONCE == 0))
-        longest = (np.einsum("nd,nd->n", side, side).max(initial=0) ** 0.5 for side in (predicted, vectors))
-        may_overflow = math.prod(longest) > _MAX_LIFT
-        for first, stop in pairwise([*cuts.tolist(), len(nodes)]):
-            eldest = int(parents[first]) * self.fan_out
-            lifts = predicted[first:stop] @ vectors[eldest : eldest + self.fan_out].T
-            if may_overflow:
-                lifts.clip(-_MAX_LIFT, _MAX_LIFT, out=lifts)
-            own[first:stop] = lifts[rows[: stop - first], children[first:stop]]
-            totals[first:stop] = np.exp(lifts, out=lifts) @ level.shares[eldest : eldest + self.fan_out]
-        return own - np.log(totals)
+        eldest, vectors = nodes // self.fan_out * self.fan_out, self.weights[level.first_row :][: len(level.shares)]
+        is_cut = run_starts(eldest)
+        is_cut[::_SCORED_AT_ONCE] = True
+        cuts = np.append(np.flatnonzero(is_cut), len(nodes))
+        sizes = np.diff(cuts)
+        # Where each node's own lift is in the matrix of its batch, which has one row per sibling.
+        cells = (nodes - eldest) * np.repeat(sizes, sizes) + ranges(0, sizes)
+        own, totals = np.empty((2, len(nodes)), predicted.dtype)
+        with np.errstate(over="ignore", divide="ignore", invalid="ignore"):
+            for start, (first, stop) in zip(eldest[is_cut].tolist(), pairwise(cuts.tolist())):
+                family, batch = slice(start, start + self.fan_out), slice(first, stop)
+                lifts = vectors[family].dot(predicted[batch].T)
+                own[batch] = lifts.take(cells[batch])
+                totals[batch] = level.shares[family].dot(np.exp(lifts, out=lifts))
+            log_totals = np.log(totals)
+        for at in np.flatnonzero(~(np.abs(log_totals) < _MAX_LOG_TOTAL)):
+            family = slice(eldest[at], eldest[at] + self.fan_out)
+            log_totals[at] = np.logaddexp.reduce(vectors[family] @ predicted[at] + np.log(level.shares[family]))
+        return own - log_totals
 
 
 class GradientTerm(NamedTuple):
@@ -141,14 +176,10 @@ class Trainer:
         """Take one pass, in random order, over the symbols at some places of a sequence."""
         context, counted = self.model.context, np.zeros(len(sequence) + _STRETCH, np.float32)
         counted[places] = 1
-        spans = self._random.permutation(np.arange(context, len(sequence), _STRETCH))[:, None]
-        spans = spans + np.arange(-context, _STRETCH)
-        stretches, counted = sequence.take(spans, mode="clip"), counted[spans[:, context:]]
-        nodes = self._paths_and_noise(stretches[:, context:])
-        for first in range(0, len(spans), _STRETCHES):
-            batch = slice(first, first + _STRETCHES)
-            for term in self.gradient(stretches[batch], counted[batch], nodes[:, batch]):
-                self.step(*term)
+        starts = self._random.permutation(np.arange(context, len(sequence), _STRETCH))
+        for first in range(0, len(starts), _BLOCK // _STRETCH):
+            spans = starts[first : first + _BLOCK // _STRETCH, None] + np.arange(-context, _STRETCH)
+            self._learn_stretches(sequence.take(spans, mode="clip"), counted.take(spans[:, context:]))
 
     def gradient(self, stretches: np.ndarray, counted: np.ndarray, nodes: np.ndarray) -> list[GradientTerm]:
         """The gradient of the log-likelihood of telling real from drawn nodes.
@@ -158,17 +189,17 @@ class Trainer:
         """
         model, length = self.model, counted.shape[1]
         seen, dimensions = model.embed(stretches), model.weights.shape[1]
-        histories = sliding_window_view(seen.reshape(len(seen), -1), model.context * dimensions, axis=1)
-        histories = histories[:, : length * dimensions : dimensions].reshape(counted.size, -1)
+        histories = np.concatenate([seen[:, at : at + length] for at in range(model.context)], axis=2)
+        histories = histories.reshape(counted.size, -1)
         predicted, outputs = histories @ model.positions, model.weights.take(nodes.reshape(len(nodes), -1), axis=0)
         errors = -sigmoid(np.einsum("knd,nd->kn", outputs, predicted))
         errors[: len(nodes) // 2] += 1
         errors *= counted.ravel()
 
         d_predicted, d_seen = np.einsum("kn,knd->nd", errors, outputs), np.zeros_like(seen)
-        for at, matrix in enumerate(np.split(model.positions, model.context)):
-            d_seen[:, at : at + length] += (d_predicted @ matrix.T).reshape(*counted.shape, -1)
-        inputs = np.stack([stretches, model.kind_rows[stretches]]).reshape(2, -1)
+        for at, matrix in enumerate(model.positions.reshape(-1, dimensions, dimensions)):
+            d_seen[:, at : at + length] += (d_predicted @ matrix.T.copy()).reshape(*counted.shape, -1)
+        inputs = np.array([stretches, model.kind_rows.take(stretches)], np.intp).reshape(2, -1)
         matrices = len(model.weights) + np.arange(-len(model.positions), 0)[None]
         return [
             GradientTerm(nodes.reshape(errors.shape), errors, predicted),
@@ -180,21 +211,21 @@ class Trainer:
         """Move the weights along one :class:`GradientTerm`."""
         mean_squares = np.einsum("nd,nd->n", vectors, vectors) / vectors.shape[1]
         np.add.at(self.squares, rows.ravel(), (np.square(factors) * mean_squares).ravel())
-        steps = np.einsum("kn,nd->knd", factors * _LEARNING_RATE / np.sqrt(self.squares.take(rows)), vectors)
-        # Adding two numbers at a time to a flat array is far quicker than adding rows.
-        cells, width = self.model.weights.view(np.complex64).ravel(), vectors.shape[1] // 2
-        places = np.repeat((rows.ravel() - np.arange(rows.size)) * width, width)
-        places += np.arange(len(places))
-        np.add.at(cells, places, steps.view(np.complex64).ravel())
-
-    def _paths_and_noise(self, symbols: np.ndarray) -> np.ndarray:
-        # In ascending order, successive draws search the same few bounds.
-        order, fan_out = np.argsort(symbols, axis=None), self.model.fan_out
-        ascending, rows = symbols.take(order), np.empty((2, _LEVELS, symbols.size), np.intp)
-        for level, real, drawn in zip(self.model.levels, *rows):
-            nodes = ascending // level.width
-            eldest = nodes // fan_out * fan_out
-            low, high = level.bounds.take(eldest), level.bounds.take(eldest + fan_out, mode="clip")
-            siblings = np.searchsorted(level.bounds[1:-1], low + (high - low) * self._random.random(nodes.shape))
-            real[order], drawn[order] = level.first_row + nodes, level.first_row + siblings
-        return rows.reshape(2 * _LEVELS, *symbols.shape)
+        rates = factors * _LEARNING_RATE / np.sqrt(self.squares.take(rows))
+        # Scattering is far quicker into one column than into rows, and a complex column holds two real ones.
+        rates, rows = (rates * np.complex64(1 + 1j)).view(np.float32), rows.ravel()
+        pairs = np.ascontiguousarray(vectors.view(np.complex64).T).view(np.float32)
+        for column, pair in zip(self.model.weights.view(np.complex64).T, pairs):
+            np.add.at(column, rows, (rates * pair).view(np.complex64).ravel())
+
+    def _learn_stretches(self, stretches: np.ndarray, counted: np.ndarray) -> None:
+        model = self.model
+        nodes = np.empty((2 * _LEVELS, *counted.shape), np.intp)
+        for level, real, drawn in zip(model.levels, nodes, nodes[_LEVELS:]):
+            path = stretches[:, model.context :] // level.width
+            real[:] = level.first_row + path
+            drawn[:] = level.first_row + level.draw_siblings(path, model.fan_out, self._random)
+        for first in range(0, len(stretches), _STRETCHES):
+            batch = slice(first, first + _STRETCHES)
+            for term in self.gradient(stretches[batch], counted[batch], nodes[:, batch]):
+                self.step(*term)
