@@ -6,6 +6,8 @@ import numpy as np
 import pyarrow as pa
 import xxhash
 
+_CACHE_LINE = 64
+
 
 def bounds_of(lengths: np.ndarray) -> np.ndarray:
     """Where each run starts, followed by where the last one ends."""
@@ -56,6 +58,14 @@ def string_bytes(strings: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data or b"", np.uint8)[bounds[0] : bounds[-1]], bounds - bounds[0]
 
 
+def aligned_copy(table: np.ndarray) -> np.ndarray:
+    """A copy that starts on a cache line, so that fetching a row at random touches as few lines as it can."""
+    space = np.empty(table.nbytes + _CACHE_LINE, np.uint8)
+    copy = np.ndarray(table.shape, table.dtype, space, offset=-space.ctypes.data % _CACHE_LINE)
+    copy[:] = table
+    return copy
+
+
 def sigmoid(values: np.ndarray) -> np.ndarray:
     """The logistic function, in a form that can't overflow."""
     return 0.5 + 0.5 * np.tanh(0.5 * values)

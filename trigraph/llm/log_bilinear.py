@@ -21,13 +21,13 @@ from typing import NamedTuple
 
 import numpy as np
 
-from trigraph.llm._arrays import ranges, run_starts, sigmoid
+from trigraph.llm._arrays import aligned_copy, ranges, run_starts, sigmoid
 
 _LEVELS = 3
 # A training batch is this many stretches of this many adjacent symbols.
 _STRETCHES, _STRETCH = 32, 32
 # Symbols are taken in blocks, and scored in batches, so that the working arrays stay in the processor's cache.
-_BLOCK, _SCORED_AT_ONCE = 1 << 14, 768
+_BLOCK, _SCORED_AT_ONCE = 7 << 10, 896
 _LEARNING_RATE = 0.1
 # What each row's sum of squared gradients starts from, which damps its first steps.
 INITIAL_SQUARES = 0.1
@@ -117,7 +117,10 @@ class LogBilinear:
 
     @cached_property
     def _embeddings(self) -> np.ndarray:
-        return self.embed(np.arange(len(self.kind_rows)))
+        table = aligned_copy(self.weights[: len(self.kind_rows)])
+        for first in range(0, len(table), _BLOCK):
+            table[first : first + _BLOCK] += self.weights.take(self.kind_rows[first : first + _BLOCK], axis=0)
+        return table
 
     def log_gains(self, sequence: np.ndarray, places: np.ndarray) -> np.ndarray:
         """For the symbols at some places of a sequence: the natural log of their probability over their prior.
@@ -128,13 +131,13 @@ class LogBilinear:
         for block in np.split(order, range(_BLOCK, len(order), _BLOCK)):
             at = places.take(block)
             histories = np.stack([sequence.take(at - back) for back in range(self.context, 0, -1)], axis=1)
-            predicted = self._embeddings.take(histories, axis=0).reshape(-1, len(self.positions)) @ self.positions
+            predicted = self.positions.T @ self._embeddings.take(histories, axis=0).reshape(-1, len(self.positions)).T
             symbols = sequence.take(at)
             gains[block] = sum(self._sibling_gains(level, symbols // level.width, predicted) for level in self.levels)
         return gains
 
     def _sibling_gains(self, level: Level, nodes: np.ndarray, predicted: np.ndarray) -> np.ndarray:
-        """``nodes`` are in ascending order, so those with one parent can be normalized together."""
+        """``nodes`` ascend, so those with one parent are normalized together. ``predicted`` has a column for each."""
         eldest, vectors = nodes // self.fan_out * self.fan_out, self.weights[level.first_row :][: len(level.shares)]
         is_cut = run_starts(eldest)
         is_cut[::_SCORED_AT_ONCE] = True
@@ -146,13 +149,13 @@ class LogBilinear:
         with np.errstate(over="ignore", divide="ignore", invalid="ignore"):
             for start, (first, stop) in zip(eldest[is_cut].tolist(), pairwise(cuts.tolist())):
                 family, batch = slice(start, start + self.fan_out), slice(first, stop)
-                lifts = vectors[family].dot(predicted[batch].T)
+                lifts = vectors[family] @ predicted[:, batch]
                 own[batch] = lifts.take(cells[batch])
                 totals[batch] = level.shares[family].dot(np.exp(lifts, out=lifts))
             log_totals = np.log(totals)
         for at in np.flatnonzero(~(np.abs(log_totals) < _MAX_LOG_TOTAL)):
             family = slice(eldest[at], eldest[at] + self.fan_out)
-            log_totals[at] = np.logaddexp.reduce(vectors[family] @ predicted[at] + np.log(level.shares[family]))
+            log_totals[at] = np.logaddexp.reduce(vectors[family] @ predicted[:, at] + np.log(level.shares[family]))
         return own - log_totals
 
 
@@ -168,9 +171,11 @@ class Trainer:
     """Sparse Adagrad steps on a private copy of a model. ``squares`` has one sum of squared gradients per row."""
 
     def __init__(self, model: LogBilinear, squares: np.ndarray, random: np.random.Generator):
-        self.model = replace(model, weights=model.weights.copy())
+        self.model = replace(model, weights=aligned_copy(model.weights))
         self.squares = squares.copy()
         self._random = random
+        # Scattering is far quicker into one column than into rows, and a complex column holds two real ones.
+        self._columns = list(self.model.weights.view(np.complex64).T)
 
     def learn(self, sequence: np.ndarray, places: np.ndarray) -> None:
         """Take one pass, in random order, over the symbols at some places of a sequence."""
@@ -211,12 +216,12 @@ class Trainer:
         """Move the weights along one :class:`GradientTerm`."""
         mean_squares = np.einsum("nd,nd->n", vectors, vectors) / vectors.shape[1]
         np.add.at(self.squares, rows.ravel(), (np.square(factors) * mean_squares).ravel())
-        rates = factors * _LEARNING_RATE / np.sqrt(self.squares.take(rows))
-        # Scattering is far quicker into one column than into rows, and a complex column holds two real ones.
-        rates, rows = (rates * np.complex64(1 + 1j)).view(np.float32), rows.ravel()
+        rates = np.empty((*rows.shape, 2), np.float32)
+        rates[..., 0] = rates[..., 1] = factors * _LEARNING_RATE / np.sqrt(self.squares.take(rows))
         pairs = np.ascontiguousarray(vectors.view(np.complex64).T).view(np.float32)
-        for column, pair in zip(self.model.weights.view(np.complex64).T, pairs):
-            np.add.at(column, rows, (rates * pair).view(np.complex64).ravel())
+        steps, rows = (pairs[:, None] * rates.reshape(len(rows), -1)).view(np.complex64), rows.ravel()
+        for column, step in zip(self._columns, steps.reshape(len(pairs), -1)):
+            np.add.at(column, rows, step)
 
     def _learn_stretches(self, stretches: np.ndarray, counted: np.ndarray) -> None:
         model = self.model
