@@ -8,9 +8,11 @@ import pytest
 
 from tests.brute_force import SmallGraph
 from tests.helpers import clique, final_plan, frame, graph_of, rows_of, table, write_files
-from trigraph.functions.coloring import LinearColoring, Runs
+from trigraph.functions.coloring import LinearColoring, Runs, draw_linear_runs, draw_mixed_runs
+from trigraph.functions.literals import parameter_rows
 from trigraph.graph import Graph
-from trigraph.jobs.report import CountSettings, report_datasets, report_edge_files
+from trigraph.jobs.report import CountSettings, compare_settings, report_datasets, report_edge_files
+from trigraph.operators import estimates
 from trigraph.operators.coloring_table import ColoringTable, numbered_coefficients, usable_colorings
 from trigraph.operators.estimates import median_estimate, run_estimates, table_estimates
 from trigraph.sources.edge_files import DatasetFolders
@@ -64,6 +66,38 @@ def test_the_counting_job_keeps_a_long_series_out_of_its_plans(spark, tmp_path,
     assert dict(rows_of(report.select("dataset", "triangles"))) == medians
 
 
+@pytest.mark.parametrize("runs", [draw_linear_runs(3, 50, -4, 2**31 - 1), draw_mixed_runs(5, 50), draw_mixed_runs(5, 0)])
+def test_tasks_draw_the_same_colorings_as_python(spark, runs):
+    planned = parameter_rows(spark, runs.parameters)
+    assert runs.rows(spark).dtypes == planned.dtypes
+    assert rows_of(runs.rows(spark)) == rows_of(Runs(list(runs.colorings)).rows(spark)) == rows_of(planned)
+
+
+def test_a_drawn_series_is_never_listed_and_extends_a_shorter_one():
+    endless = draw_linear_runs(4, 2**31 - 1, seed=3).colorings
+    assert endless[:5] == list(draw_linear_runs(4, 5, seed=3).colorings) and endless[-1] != endless[-2]
+    with pytest.raises(ValueError, match="repetitions"):
+        draw_linear_runs(4, 2**31)
+
+
+@pytest.mark.parametrize("colors", [2, 6])
+def test_mixing_hashes_and_vertex_estimates_can_be_joined_in_too(tangled, monkeypatch, colors):
+    runs, jobs = draw_mixed_runs(colors, 3, seed=2), (run_estimates, estimates.approx_vertex_triangles)
+    planned = [rows_of(job(tangled, runs)) for job in jobs]
+    monkeypatch.setattr(estimates, "MAX_PLANNED_RUNS", 0)
+    monkeypatch.delattr(Runs, "parameters")
+    assert [rows_of(job(tangled, runs)) for job in jobs] == planned
+
+
+def test_long_and_short_series_share_a_report(spark):
+    edges = clique([1, 2, 3, 50, -7, 900, 41, 77])
+    settings = [CountSettings.of(2, runs, flag, seed=runs) for runs, flag in ((2, 0), (600, 0), (5, 0), (10**9, 1))]
+    report = compare_settings(frame(spark, edges, "src bigint, dst bigint"), "clique", settings)
+    truth = SmallGraph(edges)
+    medians = {len(each.runs): statistics.median(map(truth.estimate, each.runs.colorings)) for each in settings[:3]}
+    assert dict(rows_of(report.select("repetitions", "triangles"))) == medians | {10**9: len(truth.triangles)}
+
+
 def test_coefficients_are_numbered_in_the_order_of_their_ids(spark):
     rows = [(1000 - 3 * number, 0, number + 1, 0, 8191 if number % 2 else 7919) for number in range(400)]
     numbered = numbered_coefficients(table(spark, "colorings", rows))

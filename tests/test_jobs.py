@@ -129,7 +129,7 @@ def test_an_exact_report_makes_every_run_with_its_own_coloring(spark, monkeypatc
     monkeypatch.setattr(report, "triangle_count_in_colors", count)
     result = report_table(table(spark, "raw_edges", clique(range(20))), "twenty", settings)
     assert result.first()[:6] == ("twenty", 190, 17, 3, "exact", 1140) and dict(result.dtypes)["triangles"] == "bigint"
-    assert [call.args[1] for call in count.call_args_list] == settings.runs.colorings
+    assert [call.args[1] for call in count.call_args_list] == list(settings.runs.colorings)
 
 
 def test_every_run_of_both_modes_has_its_own_time(spark, larger_dir, larger_truth):

@@ -8,11 +8,13 @@ from __future__ import annotations
 
 import random
 from collections.abc import Sequence
-from dataclasses import asdict, dataclass, fields
+from dataclasses import asdict, dataclass, fields, replace
+from hashlib import sha256
 from itertools import pairwise
 from typing import ClassVar
 
-from pyspark.sql import Column
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trigraph.functions.literals import struct_array
@@ -21,6 +23,10 @@ from trigraph.functions.literals import struct_array
 DEFAULT_MODULUS = 8191
 # Below this modulus, a*(x mod p) + b fits a signed 64-bit integer.
 MODULUS_LIMIT = 2**31
+# Runs are numbered by 32-bit integers.
+RUN_LIMIT = 2**31
+# A draw takes this many hexadecimal digits of a digest, the most that fit a signed 64-bit integer.
+_DRAWN_DIGITS = 15
 
 
 @dataclass(frozen=True)
@@ -32,6 +38,11 @@ class Coloring:
 
     num_colors: int
 
+    @property
+    def choices(self) -> dict[str, range]:
+        """The values that a random draw may give to each coefficient."""
+        raise NotImplementedError
+
     def color(self, vertex: str, num_colors: str | None = None) -> Column:
         """The color, from 0, of the id in the column ``vertex``. A column may override ``num_colors``."""
         return F.expr(self._formula(vertex, num_colors))
@@ -78,6 +89,10 @@ class LinearColoring(Coloring):
         if not (1 <= self.a < self.p and 0 <= self.b < self.p):
             raise ValueError(f"need 1 <= a < p and 0 <= b < p, got {self}")
 
+    @property
+    def choices(self) -> dict[str, range]:
+        return {"a": range(1, self.p), "b": range(self.p)}
+
 
 @dataclass(frozen=True)
 class MixedColoring(Coloring):
@@ -92,11 +107,55 @@ class MixedColoring(Coloring):
         if self.num_colors < 1:
             raise ValueError(f"need at least one color, got {self}")
 
+    @property
+    def choices(self) -> dict[str, range]:
+        return {"seed": range(16**_DRAWN_DIGITS)}
+
 
 # Under this coloring every triangle has a single color, so its estimate is the exact count.
 ONE_COLOR = LinearColoring(num_colors=1, a=1, b=0)
 
 
+@dataclass(frozen=True)
+class DrawnColorings(Sequence[Coloring]):
+    """``size`` colorings like ``template``, with coefficients drawn uniformly and independently.
+
+    A coefficient is read off the SHA-256 digest of ``<seed>/<name>/<run>``. So the series takes no
+    memory, any run can be repeated alone, a longer series extends a shorter one, and tasks draw
+    exactly what Python does.
+    """
+
+    template: Coloring
+    size: int
+    seed: int
+
+    def __post_init__(self) -> None:
+        if not 0 <= self.size < RUN_LIMIT:
+            raise ValueError(f"need 0 <= repetitions < 2**31, got {self.size}")
+
+    def __len__(self) -> int:
+        return self.size
+
+    def __getitem__(self, index: int | slice) -> Coloring | list[Coloring]:
+        runs = range(1, self.size + 1)[index]
+        return [*map(self._draw, runs)] if isinstance(runs, range) else self._draw(runs)
+
+    def rows(self, spark: SparkSession) -> DataFrame:
+        """Each ``run`` with its coloring's fields, drawn by tasks."""
+        columns = {name: F.lit(value) for name, value in asdict(self.template).items()}
+        for name, values in self.template.choices.items():
+            digits = f"left(sha2(concat('{self.seed:d}/{name}/', run), 256), {_DRAWN_DIGITS})"
+            columns[name] = F.expr(f"{values.start} + bigint(conv({digits}, 16, 10)) % {len(values)}L")
+        return spark.range(1, self.size + 1).toDF("run").withColumns(columns)
+
+    def _draw(self, run: int) -> Coloring:
+        drawn = {}
+        for name, values in self.template.choices.items():
+            digits = sha256(f"{self.seed:d}/{name}/{run}".encode()).hexdigest()[:_DRAWN_DIGITS]
+            drawn[name] = values[int(digits, 16) % len(values)]
+        return replace(self.template, **drawn)
+
+
 @dataclass(frozen=True)
 class Runs:
     """A series of colorings of one family, numbered from 1, that one plan evaluates together."""
@@ -104,21 +163,35 @@ class Runs:
     colorings: Sequence[Coloring]
 
     def __post_init__(self) -> None:
-        if any(type(coloring) is not self._family for coloring in self.colorings):
+        listed = () if isinstance(self.colorings, DrawnColorings) else self.colorings
+        if any(type(coloring) is not self.family for coloring in listed):
             raise ValueError("the colorings of a series must be of one family")
 
     def __len__(self) -> int:
         return len(self.colorings)
 
     @property
-    def _family(self) -> type[Coloring]:
+    def family(self) -> type[Coloring]:
+        """The class of the colorings."""
+        if isinstance(self.colorings, DrawnColorings):
+            return type(self.colorings.template)
         return type(self.colorings[0]) if self.colorings else LinearColoring
 
     @property
     def parameters(self) -> Column:
         """An array with a struct per run: ``run`` and its coloring's fields. Use it with ``inline``."""
         records = [{"run": run, **asdict(coloring)} for run, coloring in enumerate(self.colorings, 1)]
-        return struct_array(records, f"run int, {self._family.FIELDS}")
+        return struct_array(records, f"run int, {self.family.FIELDS}")
+
+    def rows(self, spark: SparkSession) -> DataFrame:
+        """The :attr:`parameters` as a table. Those of a drawn series never pass through the driver."""
+        types = dict(field.split() for field in f"run int, {self.family.FIELDS}".split(","))
+        if isinstance(self.colorings, DrawnColorings):
+            rows = self.colorings.rows(spark)
+        else:
+            records = [{"run": run, **vars(coloring)} for run, coloring in enumerate(self.colorings, 1)]
+            rows = spark.createDataFrame(pa.Table.from_pylist(records, pa.schema(dict.fromkeys(types, pa.int64()))))
+        return rows.select(*(F.col(name).cast(kind) for name, kind in types.items()))
 
     def color(self, vertex: str) -> Column:
         """The color of ``vertex`` under the run whose :attr:`parameters` stand in the same row."""
@@ -126,24 +199,26 @@ class Runs:
 
     def same_color(self, *vertices: str) -> Column:
         """Whether all the given vertices share a color under the row's run."""
-        return self._family.same_color_in_row(*vertices)
+        return self.family.same_color_in_row(*vertices)
 
     def same_color_in_any(self, listed: str, first: str, second: str) -> Column:
         """Whether two vertices share a color under some run in the array column ``listed``."""
         return F.expr(f"exists({listed}, run -> {self._formula(first, 'run.')} = {self._formula(second, 'run.')})")
 
     def _formula(self, vertex: str, prefix: str = "") -> str:
-        columns = {field.name: prefix + field.name for field in fields(self._family)}
-        return self._family.FORMULA.format(x=vertex, **columns)
+        columns = {field.name: prefix + field.name for field in fields(self.family)}
+        return self.family.FORMULA.format(x=vertex, **columns)
 
 
 def draw_linear_runs(num_colors: int, repetitions: int, seed: int | None = None, p: int = DEFAULT_MODULUS) -> Runs:
     """Draw independent linear colorings uniformly. The same seed gives the same series."""
-    draw = random.Random(seed).randrange
-    return Runs([LinearColoring(num_colors, draw(1, p), draw(p), p) for _ in range(repetitions)])
+    return _draw_runs(LinearColoring(num_colors, a=1, b=0, p=p), repetitions, seed)
 
 
 def draw_mixed_runs(num_colors: int, repetitions: int, seed: int | None = None) -> Runs:
     """Draw independent mixing-hash colorings. The same seed gives the same series."""
-    source = random.Random(seed)
-    return Runs([MixedColoring(num_colors, source.getrandbits(63)) for _ in range(repetitions)])
+    return _draw_runs(MixedColoring(num_colors, seed=0), repetitions, seed)
+
+
+def _draw_runs(template: Coloring, repetitions: int, seed: int | None) -> Runs:
+    return Runs(DrawnColorings(template, repetitions, random.SystemRandom().getrandbits(63) if seed is None else seed))

@@ -13,17 +13,23 @@ from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from trigraph.functions.coloring import ONE_COLOR, LinearColoring, Runs, draw_linear_runs
 from trigraph.functions.literals import parameter_rows, single_row, struct_array
 from trigraph.graph import Graph
 from trigraph.operators.baskets import BasketGraph, basket_link_count
-from trigraph.operators.estimates import approx_triangle_count, median_estimate, run_estimates, thinned
+from trigraph.operators.estimates import (
+    MAX_PLANNED_RUNS,
+    approx_triangle_count,
+    median_estimate,
+    run_estimates,
+    thinned,
+)
 from trigraph.operators.four_cycles import four_cycle_census
 from trigraph.operators.triangles import triangle_count_in_colors
-from trigraph.plans.aggregates import add_up
+from trigraph.plans.aggregates import add_up, stack
 from trigraph.plans.scratch import materialize
 from trigraph.sources.edge_files import DatasetFolders, clean_datasets, parse_lines, read_edge_list
 from trigraph.sources.tables import write_table
@@ -32,8 +38,6 @@ APPROX, EXACT = "approx", "exact"
 # The mode that each value of the job's flag F selects.
 MODES = {0: APPROX, 1: EXACT}
 _COMMA_OUTSIDE_BRACES = re.compile(r",(?![^{]*})")
-# The exact median of whole numbers of any size. There is one value per run.
-_MEDIAN = "CAST((values[(size(values) - 1) DIV 2] + values[size(values) DIV 2]) / 2 AS decimal(38, 1))"
 
 
 @dataclass(frozen=True)
@@ -199,21 +203,36 @@ def _shared_report(
 ) -> DataFrame:
     """One row for each of ``settings``, with the one row of ``sizes``.
 
-    All runs go to ``estimate`` as one series. Exact runs all agree, so one single-color run stands for them.
+    Short series go to ``estimate`` together, and each long one by itself, so that it is never listed.
+    Exact runs all agree, so one single-color run stands for them.
     """
-    series = [setting.runs.colorings if setting.mode == APPROX else [ONE_COLOR] for setting in settings]
-    owners = [{"setting": index} for index, colorings in enumerate(series) for _ in colorings]
-    owner = F.element_at(struct_array(owners, "setting int"), F.col("run"))["setting"].alias("setting")
-    estimates = estimate(Runs([coloring for colorings in series for coloring in colorings]))
-    ordered = F.sort_array(F.collect_list(F.col("estimate").cast("decimal(38, 0)")))
-    values = estimates.groupBy(owner).agg(ordered.alias("values"))
+    series = [setting.runs if setting.mode == APPROX else Runs([ONE_COLOR]) for setting in settings]
+    estimates, shared, owners = [], [], []
+    for index, runs in enumerate(series):
+        if len(runs) > MAX_PLANNED_RUNS:
+            estimates.append(estimate(runs).select(F.lit(index).alias("setting"), "estimate"))
+        else:
+            shared += runs.colorings
+            owners += [{"setting": index}] * len(runs)
+    if shared:
+        owner = F.element_at(struct_array(owners, "setting int"), F.col("run"))["setting"].alias("setting")
+        estimates.append(estimate(Runs(shared)).select(owner, "estimate"))
 
     headings = struct_array([setting.heading for setting in settings], "num_colors int, repetitions int, mode string")
     sized = sizes.withColumn("setting", F.expr(f"explode(sequence(0, {len(settings) - 1}))"))
-    totals = add_up(sized, values.selectExpr("setting", f"{_MEDIAN} AS triangles"), by=["setting"])
+    totals = add_up(sized, _exact_medians(stack(*estimates)), by=["setting"])
     return totals.withColumn("heading", headings[F.col("setting")]).select(*sizes.columns, "heading.*", "triangles")
 
 
+def _exact_medians(estimates: DataFrame) -> DataFrame:
+    """Each ``setting``'s median of whole numbers of any size, as ``triangles``, from a tally of their values."""
+    tally = estimates.groupBy("setting", F.expr("CAST(estimate AS decimal(38, 0)) AS value")).count()
+    runs = Window.partitionBy("setting")
+    ranks = {"last": F.sum("count").over(runs.orderBy("value")), "runs": F.sum("count").over(runs)}
+    middle = "min(if(2 * last >= runs, value, NULL)) + min(if(2 * last > runs, value, NULL))"
+    return tally.withColumns(ranks).groupBy("setting").agg(F.expr(f"CAST(({middle}) / 2 AS decimal(38, 1)) triangles"))
+
+
 def _named(report: DataFrame, dataset: str) -> DataFrame:
     return report.select(F.lit(dataset).alias("dataset"), "*")
 

@@ -1,4 +1,4 @@
-"""Linear colorings that stay in a table, so that a series may have any length.
+"""Colorings that stay in a table, so that a series may have any length.
 
 Few colorings are best written into the plan, as :class:`~trigraph.functions.coloring.Runs`. Stored
 ones are instead dealt into blocks and joined in: by broadcast while they fit, and by salted shuffle
@@ -8,12 +8,12 @@ beyond that. They never pass through the driver, and the plan is the same for te
 from __future__ import annotations
 
 import math
+from dataclasses import fields
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trigraph.functions.coloring import DEFAULT_MODULUS, LinearColoring, Runs
+from trigraph.functions.coloring import DEFAULT_MODULUS, Coloring, LinearColoring, Runs
 from trigraph.plans.aggregates import with_offsets
 from trigraph.plans.scratch import materialize
 from trigraph.plans.skew import LookupTable
@@ -22,7 +22,7 @@ _BLOCK_COLORINGS = 512
 
 
 class ColoringTable:
-    """The stored rows ``run, num_colors, a, b, p``, one per ``run``.
+    """One stored row per ``run``, with the fields of a ``family``: by default ``num_colors, a, b, p``.
 
     Attributes:
         kept_share: The sum over the runs of the share of edges that have a single color under each.
@@ -30,22 +30,20 @@ class ColoringTable:
         dropped_share: The share of edges that have a single color under no run.
     """
 
-    def __init__(self, colorings: DataFrame):
+    def __init__(self, colorings: DataFrame, family: type[Coloring] = LinearColoring):
+        self._family = family
         share = 1 / F.col("num_colors")
         totals = colorings.agg(F.count("*"), F.sum(share), F.sum(share * share), F.product(1 - share)).first()
         self.size, self.kept_share, self.kept_share_squared, self.dropped_share = totals if totals[0] else (0, 0, 0, 1)
         self._blocks = max(1, math.ceil(self.size / _BLOCK_COLORINGS))
         block = F.expr(f"int(pmod(xxhash64(run), {self._blocks})) AS _block")
-        self._table = LookupTable(colorings.select("run", "num_colors", "a", "b", "p", block), ["_block"])
+        self._table = LookupTable(colorings.select("run", *(field.name for field in fields(family)), block), ["_block"])
         self.rows = self._table.rows.drop("_block")
 
     @classmethod
     def of(cls, spark: SparkSession, runs: Runs) -> ColoringTable:
-        """Store a series of linear colorings under their numbers."""
-        columns = {"run": pa.array(range(1, len(runs) + 1), pa.int32())}
-        for name, kind in (("num_colors", pa.int32()), ("a", pa.int64()), ("b", pa.int64()), ("p", pa.int64())):
-            columns[name] = pa.array([getattr(coloring, name) for coloring in runs.colorings], kind)
-        return cls(materialize(spark.createDataFrame(pa.table(columns))).rows)
+        """Store a series under its numbers."""
+        return cls(materialize(runs.rows(spark)).rows, runs.family)
 
     def every_run(self, rows: DataFrame) -> DataFrame:
         """Copy each row to every ``run``, with the fields of its coloring."""
@@ -55,8 +53,9 @@ class ColoringTable:
         return self._table.join(blocks).drop("_block")
 
     def single_color_runs(self, rows: DataFrame, *vertices: str) -> DataFrame:
-        """Copy each row to every ``run`` under which its ``vertices`` share a color."""
-        return self.every_run(rows).where(LinearColoring.same_color_in_row(*vertices)).select(*rows.columns, "run")
+        """Copy each row to every ``run`` under which its ``vertices`` share one of ``num_colors`` colors."""
+        matches = self.every_run(rows).where(self._family.same_color_in_row(*vertices))
+        return matches.select(*rows.columns, "run", "num_colors")
 
 
 def usable_colorings(colorings: DataFrame) -> DataFrame:

@@ -18,7 +18,7 @@ from operator import or_
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from trigraph.functions.coloring import DEFAULT_MODULUS, Coloring, LinearColoring, Runs
+from trigraph.functions.coloring import DEFAULT_MODULUS, Coloring, Runs
 from trigraph.functions.literals import single_row
 from trigraph.functions.measures import sorted_triple
 from trigraph.graph import Graph
@@ -34,7 +34,7 @@ from trigraph.plans.skew import LookupTable, sized
 # Up to this many runs are tested by generated code with constant divisors. More would outgrow the
 # size of method that the JVM compiles, and are looped over instead.
 _MAX_UNROLLED_RUNS = 16
-# Up to this many linear colorings are constants in the plan. A longer series is stored and joined in.
+# Up to this many colorings are constants in the plan. A longer series is stored and joined in.
 MAX_PLANNED_RUNS = 256
 # Testing every edge against a long series costs more than it saves if so few edges fail.
 _MIN_DROPPED_SHARE = 0.05
@@ -52,7 +52,7 @@ def single_color_rows(pairs: DataFrame, runs: Runs) -> DataFrame:
 
 def thinned(graph: Graph, runs: Runs) -> Graph:
     """A subgraph with all single-color triangles of all runs."""
-    worthwhile = _dropped_share(runs) >= _MIN_DROPPED_SHARE and not _needs_table(runs)
+    worthwhile = len(runs) <= MAX_PLANNED_RUNS and _dropped_share(runs) >= _MIN_DROPPED_SHARE
     return graph.subgraph(single_color_rows(graph.pairs, runs)) if worthwhile else graph
 
 
@@ -62,7 +62,9 @@ def per_single_color_run(found: DataFrame, runs: Runs) -> DataFrame:
 
 
 def single_color_triangles(graph: Graph, runs: Runs) -> DataFrame:
-    """List, for each ``run``, the triangles that have a single color under it."""
+    """List, for each ``run`` with its ``num_colors``, the triangles that have a single color under it."""
+    if len(runs) > MAX_PLANNED_RUNS:
+        return _stored_run_triangles(graph, ColoringTable.of(graph.spark, runs))
     shares = [1 / coloring.num_colors for coloring in runs.colorings]
     if len(runs) < 2 or not _cheaper_apart(sum(shares), sum(share**2 for share in shares), _dropped_share(runs)):
         return per_single_color_run(triangles(thinned(graph, runs)), runs)
@@ -84,7 +86,7 @@ def run_estimates(graph: Graph, runs: Runs, groups: DataFrame | None = None) ->
     For a table of several graphs, ``groups`` lists each value of ``graph.by`` once, so that a
     graph that has lost all its edges in cleaning still gets its rows.
     """
-    if _needs_table(runs):
+    if len(runs) > MAX_PLANNED_RUNS:
         return table_estimates(graph, ColoringTable.of(graph.spark, runs), groups)
     key = [*graph.by, "run"]
     every_run = _groups_of(graph, groups).select(*graph.by, F.inline(runs.parameters)).select(*key)
@@ -95,14 +97,8 @@ def run_estimates(graph: Graph, runs: Runs, groups: DataFrame | None = None) ->
 
 def table_estimates(graph: Graph, colorings: ColoringTable, groups: DataFrame | None = None) -> DataFrame:
     """The rows of :func:`run_estimates` for any number of stored colorings, from one search."""
-    by = graph.by
-    wanted = colorings.every_run(_groups_of(graph, groups)) if by else colorings.rows
-    if colorings.dropped_share >= _MIN_DROPPED_SHARE:
-        copies = colorings.single_color_runs(graph.pairs.select(*by, "u", "v"), "u", "v")
-        if _cheaper_apart(colorings.kept_share, colorings.kept_share_squared, colorings.dropped_share):
-            return _scaled(triangles(Graph(copies, (*by, "run"), graph.repeats)), wanted, by)
-        graph = Graph(copies.drop("run"), by, repeats=True)
-    return _scaled(colorings.single_color_runs(triangles(graph), *CORNERS), wanted, by)
+    wanted = colorings.every_run(_groups_of(graph, groups)) if graph.by else colorings.rows
+    return _scaled(_stored_run_triangles(graph, colorings), wanted, graph.by)
 
 
 def median_estimate(estimates: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -219,8 +215,14 @@ def hash_collision_audit(graph: Graph, p: int = DEFAULT_MODULUS) -> DataFrame:
     return add_up(classes, by=graph.by)
 
 
-def _needs_table(runs: Runs) -> bool:
-    return len(runs) > MAX_PLANNED_RUNS and isinstance(runs.colorings[0], LinearColoring)
+def _stored_run_triangles(graph: Graph, colorings: ColoringTable) -> DataFrame:
+    if colorings.dropped_share >= _MIN_DROPPED_SHARE:
+        pairs = graph.pairs.select(*graph.by, "u", "v")
+        copies = colorings.single_color_runs(pairs, "u", "v")
+        if _cheaper_apart(colorings.kept_share, colorings.kept_share_squared, colorings.dropped_share):
+            return triangles(Graph(copies, (*graph.by, "run", "num_colors"), graph.repeats))
+        graph = Graph(copies.select(*pairs.columns), graph.by, repeats=True)
+    return colorings.single_color_runs(triangles(graph), *CORNERS)
 
 
 def _groups_of(graph: Graph, groups: DataFrame | None) -> DataFrame:
