@@ -34,9 +34,12 @@ from trigraph.plans.skew import LookupTable
 # No word holds white space, so this can stand for the end of a text.
 END = " "
 SMOOTHING = 0.5
-_CHUNK_BYTES = 2 << 20
+_CHUNK_BYTES = 3 << 20
 # There is about one shared symbol for this many tokens with their own, and at least one per ending.
 _OWN_PER_SHARED = 16
+# Loading the network and reporting its changes cost a task as much as a small split does. So training
+# joins splits, up to about this many tokens a task.
+_TOKENS_PER_TASK = 1 << 24
 # The changes from about this many tokens are averaged in one group.
 _TOKENS_PER_GROUP = 1 << 34
 
@@ -167,7 +170,9 @@ class LanguageModel:
         texts, plan = documents.selectExpr(VALID_TEXT), architecture
         counts = LookupTable(_token_counts(texts), ["token"], tokens=F.expr("coalesce(sum(count), 0)"))
         alphabet = Alphabet.of(_most_frequent(counts, plan.max_words), plan.endings)
-        prior, groups = _symbol_prior(counts, alphabet), 1 + counts.stored.metrics["tokens"] // _TOKENS_PER_GROUP
+        tokens, cores = counts.stored.metrics["tokens"], documents.sparkSession.sparkContext.defaultParallelism
+        tasks = cores * (1 + tokens // (plan.rounds * cores * _TOKENS_PER_TASK))
+        prior, groups = _symbol_prior(counts, alphabet), 1 + tokens // _TOKENS_PER_GROUP
         network = LogBilinear.untrained(prior, alphabet.kinds, plan.context, plan.dimensions, plan.seed)
         squares = np.full(len(network.weights), INITIAL_SQUARES, np.float32)
         layout = cloudpickle.dumps((alphabet, replace(network, weights=np.empty(0))))
@@ -175,7 +180,7 @@ class LanguageModel:
         snapshot = Snapshot(layout, network.weights.astype(np.float16))
         for step in range(plan.epochs * plan.rounds):
             share = texts.where(F.pmod(F.xxhash64("text"), F.lit(plan.rounds)) == step % plan.rounds)
-            reports = _train(share, snapshot, squares, seed=[plan.seed, step])
+            reports = _train(share.coalesce(tasks), snapshot, squares, seed=[plan.seed, step])
             rows, masses, steps = mean_changes(reports, plan.dimensions, groups)
             network.weights[rows] += steps
             squares[rows] += masses
