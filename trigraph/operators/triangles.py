@@ -63,13 +63,14 @@ def triangles_by_third_color(graph: Graph, runs: Runs) -> DataFrame:
     from its own pieces, and none lists a triangle.
     """
     # One shuffle by vertex serves all runs, and both the cutting and the pairing of a vertex's pieces.
-    arcs = _forward_arcs(graph).selectExpr(*graph.by, "a AS vertex", "id").repartition(*graph.by, "vertex")
+    arcs = _forward_arcs(graph).withColumnRenamed("a", "vertex").repartition(*graph.by, "vertex").distinct()
     colored = arcs.select("*", F.inline(runs.parameters)).withColumn("color", runs.color("id"))
-    pieces = colored.groupBy(*graph.by, "vertex", "run", "color").agg(F.expr(_SORTED_IDS))
-    edges = pieces.where("run = 1").selectExpr(*graph.by, "vertex", "explode_outer(ids) AS b")
-    probes = edges.join(pieces.hint("merge"), [*graph.by, "vertex"]).withColumnsRenamed({"vertex": "a", "ids": "ids_a"})
-    probes = probes.where("size(ids_a) > 1 OR ids_a[0] != b")
-    targets = pieces.withColumnsRenamed({"vertex": "b", "ids": "ids_b"})
+    pieces = colored.groupBy(*graph.by, "vertex", "run", "color")
+    ranked = pieces.agg(F.expr("collect_list(id) AS ids_a"), F.expr("max(struct(weight, id)) AS highest"))
+    # An edge is closed only by a vertex that outranks both its ends, so a piece without one stays behind.
+    probes = arcs.join(ranked.hint("merge"), [*graph.by, "vertex"]).where("highest > struct(weight, id)")
+    probes = probes.selectExpr(*graph.by, "vertex AS a", "id AS b", "run", "color", "ids_a")
+    targets = pieces.agg(F.expr("collect_list(id) AS ids_b")).withColumnRenamed("vertex", "b")
     size = graph.sketch.pairs * len(runs)
     paired = graph.hubs.join(probes, targets, ["b"], also=[*graph.by, "run", "color"], size=size)
     return paired.selectExpr(*graph.by, "run", "a", "b", "color", f"size({_SHARED_IDS}) AS triangles")
