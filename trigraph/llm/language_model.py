@@ -25,9 +25,9 @@ from pyspark.sql import functions as F
 
 from trigraph.functions.measures import degree_range
 from trigraph.llm._arrays import bounds_of, hash_strings, list_array, owners_of, ranges
-from trigraph.llm._texts import VALID_TEXT, Words, text_chunks
+from trigraph.llm._texts import VALID_TEXT, Words, batches_of, text_chunks
 from trigraph.llm.log_bilinear import INITIAL_SQUARES, LogBilinear, Trainer
-from trigraph.llm.parameter_mixing import REPORTS, mean_changes, report_changes
+from trigraph.llm.parameter_mixing import BLOCK_ROWS, REPORTS, mean_changes, report_changes
 from trigraph.plans.scratch import materialize
 from trigraph.plans.skew import LookupTable
 
@@ -35,6 +35,8 @@ from trigraph.plans.skew import LookupTable
 END = " "
 SMOOTHING = 0.5
 _CHUNK_BYTES = 3 << 20
+# The JVM and the worker each hold several copies of a batch, and a long task fills its batches to the brim.
+_BATCH_BYTES = 8 << 20
 # There is about one shared symbol for this many tokens with their own, and at least one per ending.
 _OWN_PER_SHARED = 16
 # Loading the network and reporting its changes cost a task as much as a small split does. So training
@@ -167,16 +169,20 @@ class LanguageModel:
         A retried task repeats its steps exactly, but the weights depend a little on how the table is
         split into partitions. Without any rows all symbols are equally likely.
         """
-        texts, plan = documents.selectExpr(VALID_TEXT), architecture
+        with batches_of(documents.sparkSession, _BATCH_BYTES):
+            return cls._fit(documents.selectExpr(VALID_TEXT), architecture)
+
+    @classmethod
+    def _fit(cls, texts: DataFrame, plan: Architecture) -> LanguageModel:
         counts = LookupTable(_token_counts(texts), ["token"], tokens=F.expr("coalesce(sum(count), 0)"))
         alphabet = Alphabet.of(_most_frequent(counts, plan.max_words), plan.endings)
-        tokens, cores = counts.stored.metrics["tokens"], documents.sparkSession.sparkContext.defaultParallelism
+        tokens, cores = counts.stored.metrics["tokens"], texts.sparkSession.sparkContext.defaultParallelism
         tasks = cores * (1 + tokens // (plan.rounds * cores * _TOKENS_PER_TASK))
         prior, groups = _symbol_prior(counts, alphabet), 1 + tokens // _TOKENS_PER_GROUP
         network = LogBilinear.untrained(prior, alphabet.kinds, plan.context, plan.dimensions, plan.seed)
         squares = np.full(len(network.weights), INITIAL_SQUARES, np.float32)
         layout = cloudpickle.dumps((alphabet, replace(network, weights=np.empty(0))))
-        layout = documents.sparkSession.sparkContext.broadcast(layout)
+        layout = texts.sparkSession.sparkContext.broadcast(layout)
         snapshot = Snapshot(layout, network.weights.astype(np.float16))
         for step in range(plan.epochs * plan.rounds):
             share = texts.where(F.pmod(F.xxhash64("text"), F.lit(plan.rounds)) == step % plan.rounds)
@@ -289,12 +295,15 @@ def _train(texts: DataFrame, snapshot: Snapshot, squares: np.ndarray, seed: list
     """Let every task learn from its texts, and report what it has changed."""
 
     def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        alphabet, start = snapshot.open()
-        trainer = Trainer(start, squares, np.random.default_rng([*seed, TaskContext.get().partitionId()]))
+        alphabet, network = snapshot.open()
+        trainer = Trainer(network, squares, np.random.default_rng([*seed, TaskContext.get().partitionId()]))
+        network = trainer.model
         for chunk in text_chunks(batches, _CHUNK_BYTES):
             tokens = Tokens.of(chunk["text"])
-            trainer.learn(*alphabet.spell(tokens, alphabet.entries_of(tokens.vocabulary), start.context))
-        rows = np.flatnonzero(masses := trainer.squares - squares)
-        yield report_changes(rows, masses[rows], trainer.model.weights[rows] - start.weights[rows])
+            trainer.learn(*alphabet.spell(tokens, alphabet.entries_of(tokens.vocabulary), network.context))
+        masses = trainer.squares - squares
+        for first in range(0, len(masses), BLOCK_ROWS):
+            rows = first + np.flatnonzero(masses[first : first + BLOCK_ROWS])
+            yield report_changes(rows, masses[rows], network.weights[rows] - snapshot.weights[rows])
 
     return texts.mapInArrow(train, REPORTS)

@@ -21,6 +21,8 @@ from trigraph.llm._arrays import run_starts
 
 REPORTS = "part bigint, tasks bigint, changes binary"
 _PART_ROWS = 2048
+# A task may report the table in blocks of this many rows, because no part straddles two of them.
+BLOCK_ROWS = 16 * _PART_ROWS
 
 
 def report_changes(rows: np.ndarray, masses: np.ndarray, steps: np.ndarray, tasks: int = 1) -> pa.RecordBatch:
