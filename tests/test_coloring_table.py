@@ -6,16 +6,20 @@ import statistics
 
 import pytest
 
-from tests.brute_force import SmallGraph
-from tests.helpers import clique, final_plan, frame, graph_of, rows_of, table, write_files
+from tests.brute_force import SmallGraph, after_changes, color_of
+from tests.helpers import clique, final_plan, frame, graph_of, random_changes, rows_of, table, write_files
 from trigraph.functions.coloring import LinearColoring, Runs, draw_linear_runs, draw_mixed_runs
 from trigraph.functions.literals import parameter_rows
 from trigraph.graph import Graph
+from trigraph.jobs import edge_ledger
 from trigraph.jobs.report import CountSettings, compare_settings, report_datasets, report_edge_files
 from trigraph.operators import estimates
+from trigraph.operators.baskets import BasketGraph
 from trigraph.operators.coloring_table import ColoringTable, numbered_coefficients, usable_colorings
 from trigraph.operators.estimates import median_estimate, run_estimates, table_estimates
 from trigraph.sources.edge_files import DatasetFolders
+from trigraph.sources.store import TableStore
+from trigraph.streaming.changing_graph import ColorEstimateStream
 
 # Few edges in each run, so searched apart; a thinned union; the whole graph; no run at all.
 SERIES = [[5, 6], [2, 2, 3], [1, 4, 8191], []]
@@ -98,6 +102,48 @@ def test_long_and_short_series_share_a_report(spark):
     assert dict(rows_of(report.select("repetitions", "triangles"))) == medians | {10**9: len(truth.triangles)}
 
 
+@pytest.mark.parametrize(("repetitions", "limits"), [(300, None), (3, "tight_limits")])
+def test_baskets_take_their_colorings_from_a_table(spark, request, monkeypatch, repetitions, limits):
+    if limits:
+        request.getfixturevalue(limits)
+        monkeypatch.setattr(estimates, "MAX_PLANNED_RUNS", 0)
+    monkeypatch.delattr(Runs, "parameters")
+    orders = [range(12), range(8, 20), (0, 19, 30), (1, 30, 31), (0, 1, 18, 31), (30, 31, 32)]
+    rows = [(order, item, item) for order, items in enumerate(orders) for item in items]
+    graph = BasketGraph.of(frame(spark, rows, "basket int, line int, item int"), large_above=6)
+    truth, runs = SmallGraph(edge for items in orders for edge in clique(items)), draw_linear_runs(2, repetitions, 8)
+    assert rows_of(graph.estimates(runs)) == list(enumerate(map(truth.estimate, runs.colorings), 1))
+
+
+@pytest.mark.parametrize(("colors", "repetitions"), [(3, 1000), (3, 2)])
+def test_a_stream_takes_its_colorings_from_a_table(spark, tmp_path, monkeypatch, colors, repetitions):
+    monkeypatch.setattr(estimates, "MAX_PLANNED_RUNS", 0)
+    monkeypatch.delattr(Runs, "parameters")
+    base, log, runs = clique(range(25, 34)), random_changes(120, days=2), draw_linear_runs(colors, repetitions, 6)
+    for number, changes in enumerate((log[::2], log[1::2])):
+        job = ColorEstimateStream(TableStore(spark, str(tmp_path)), graph_of(spark, base), runs)
+        job.store.run_once("base", job.initialize)
+        job.apply(table(spark, "edge_changes", changes), number)
+
+    expected = list(map(after_changes(SmallGraph(base), log).estimate, runs.colorings))
+    assert rows_of(job.result()) == [(*row, statistics.median(expected)) for row in enumerate(expected, 1)]
+    for u, v, *_ in rows_of(job.store.read(edge_ledger.PAIRS)):
+        assert any(color_of(u, coloring) == color_of(v, coloring) for coloring in runs.colorings)
+
+
+def test_a_stream_is_not_resumed_with_other_colorings(spark, tmp_path):
+    def opened(runs):
+        return ColorEstimateStream(TableStore(spark, str(tmp_path)), graph_of(spark, clique(range(6))), runs)
+
+    runs = draw_linear_runs(2, 3, seed=1)
+    job = opened(runs)
+    job.store.run_once("base", job.initialize)
+    assert rows_of(opened(Runs(list(runs.colorings))).stored_colorings()) == rows_of(runs.rows(spark))
+    for other in (draw_linear_runs(2, 3, seed=2), draw_linear_runs(2, 4, seed=1), draw_mixed_runs(2, 3, seed=1)):
+        with pytest.raises(ValueError, match="other colorings"):
+            opened(other)
+
+
 def test_coefficients_are_numbered_in_the_order_of_their_ids(spark):
     rows = [(1000 - 3 * number, 0, number + 1, 0, 8191 if number % 2 else 7919) for number in range(400)]
     numbered = numbered_coefficients(table(spark, "colorings", rows))

@@ -9,8 +9,10 @@ from __future__ import annotations
 import random
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass, fields, replace
+from functools import reduce
 from hashlib import sha256
 from itertools import pairwise
+from operator import and_
 from typing import ClassVar
 
 import pyarrow as pa
@@ -51,11 +53,15 @@ class Coloring:
         """Whether the ids in two columns share a color."""
         return F.expr(f"{self._formula(first)} = {self._formula(second)}")
 
+    @classmethod
+    def color_in_row(cls, vertex: str) -> Column:
+        """The color of ``vertex`` under the coloring whose fields are columns of its row."""
+        return F.expr(cls.FORMULA.format(x=vertex, **{field.name: field.name for field in fields(cls)}))
+
     @classmethod
     def same_color_in_row(cls, *vertices: str) -> Column:
-        """Whether all the given vertices share a color under the coloring whose fields are columns of their row."""
-        colors = [cls.FORMULA.format(x=x, **{field.name: field.name for field in fields(cls)}) for x in vertices]
-        return F.expr(" AND ".join(f"{first} = {second}" for first, second in pairwise(colors)))
+        """Whether all the given vertices have the same :meth:`color_in_row`."""
+        return reduce(and_, (first == second for first, second in pairwise(map(cls.color_in_row, vertices))))
 
     def _formula(self, vertex: str, num_colors: str | None = None) -> str:
         terms = {name: f"{value}L" for name, value in asdict(self).items()}
@@ -195,7 +201,7 @@ class Runs:
 
     def color(self, vertex: str) -> Column:
         """The color of ``vertex`` under the run whose :attr:`parameters` stand in the same row."""
-        return F.expr(self._formula(vertex))
+        return self.family.color_in_row(vertex)
 
     def same_color(self, *vertices: str) -> Column:
         """Whether all the given vertices share a color under the row's run."""
@@ -205,7 +211,7 @@ class Runs:
         """Whether two vertices share a color under some run in the array column ``listed``."""
         return F.expr(f"exists({listed}, run -> {self._formula(first, 'run.')} = {self._formula(second, 'run.')})")
 
-    def _formula(self, vertex: str, prefix: str = "") -> str:
+    def _formula(self, vertex: str, prefix: str) -> str:
         columns = {field.name: prefix + field.name for field in fields(self.family)}
         return self.family.FORMULA.format(x=vertex, **columns)
 

@@ -20,11 +20,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trigraph.functions.coloring import ONE_COLOR, Runs
-from trigraph.functions.literals import parameter_rows
 from trigraph.graph import Graph
 from trigraph.operators._class_tiles import CORRECTED, FIRST, MASK_SEATS, SECOND, THIRD, count_unit
-from trigraph.operators.estimates import per_single_color_run, single_color_triangles, thinned
-from trigraph.operators.triangles import triangles
+from trigraph.operators.coloring_table import Colorings
+from trigraph.operators.estimates import colorings_of, single_color_triangles, thinned
+from trigraph.operators.triangles import CORNERS, triangles
 from trigraph.plans.aggregates import add_up, count_by, stack
 from trigraph.plans.limits import HOT_KEY_ROWS
 from trigraph.plans.scratch import materialize
@@ -77,7 +77,7 @@ class ItemClasses:
         described = self.places.join_each(pairs, ("class_u", "class_v"), "left")
         return described.select(*pairs.columns, F.coalesce(ties, F.lit(0)).alias("ties"))
 
-    def count(self, runs: Runs, corrected: DataFrame | None = None) -> DataFrame:
+    def count(self, colorings: Colorings, corrected: DataFrame | None = None) -> DataFrame:
         """Each ``run``'s ordered single-color ``pairs`` of linked items, in several parts.
 
         Given the sums ``n`` of the ``corrected`` pairs of classes, also the ``orders`` of the triangles
@@ -86,7 +86,7 @@ class ItemClasses:
         """
         tiles = max(1, math.ceil(self.places.size / _TILE_CLASSES))
         shape = {"first": tiles} | dict.fromkeys(("second", "third"), 1 if self.seats <= MASK_SEATS else tiles)
-        sizes = count_by(_layered(self.members.rows, runs, "vertex"), [*_LAYER, "class"], "n")
+        sizes = count_by(colorings.colored(self.members.rows, "vertex"), [*_LAYER, "class"], "n")
         sizes = self.places.join(sizes)
 
         def dealt(rows: DataFrame, role: int, **own: str) -> DataFrame:
@@ -143,7 +143,7 @@ class BasketGraph:
     def edge_count(self) -> DataFrame:
         """Count the distinct linked pairs, as ``simple_edges``."""
         if self.classes:
-            pairs = self.classes.count(Runs([ONE_COLOR])).select("pairs")
+            pairs = self.classes.count(colorings_of(self.corrections.spark, Runs([ONE_COLOR]))).select("pairs")
             total = add_up(pairs, self.corrections.edges.selectExpr("2 * sum(sign) AS pairs"))
         else:
             total = self.corrections.edges.selectExpr("2 * count(1) AS pairs")
@@ -151,21 +151,24 @@ class BasketGraph:
 
     def estimates(self, runs: Runs) -> DataFrame:
         """Each ``run``'s ``estimate`` of the triangles as a 38-digit integer, as if all links were listed."""
+        colorings = colorings_of(self.corrections.spark, runs)
         if self.classes:
-            found = per_single_color_run(triangles(thinned(self.corrections, runs), carry="sign"), runs)
-            terms = [found.selectExpr("*", "6 * sign_1 * sign_2 * sign_3 AS orders"), *self._terms_with_classes(runs)]
+            found = triangles(thinned(self.corrections, runs), carry="sign")
+            signed = found.selectExpr(*CORNERS, "6 * sign_1 * sign_2 * sign_3 AS orders")
+            terms = [colorings.single_color_runs(signed, *CORNERS), *self._terms_with_classes(colorings)]
         else:
             terms = [single_color_triangles(self.corrections, runs).selectExpr("*", "6 AS orders")]
         # Every term counts a triangle once for each of the six orders of its items.
         totals = [add_up(term.select("run", "num_colors", "orders"), by=["run", "num_colors"]) for term in terms]
-        every_run = parameter_rows(self.corrections.spark, runs.parameters).select("run", "num_colors")
+        every_run = colorings.rows.select("run", "num_colors")
         estimate = f"CAST(CAST(orders AS {_EXACT}) / 6 AS {_EXACT}) * num_colors * num_colors AS estimate"
         return add_up(every_run, *totals, by=["run", "num_colors"]).selectExpr("run", estimate)
 
-    def _terms_with_classes(self, runs: Runs) -> list[DataFrame]:
+    def _terms_with_classes(self, colorings: Colorings) -> list[DataFrame]:
         """The ``orders`` of single-color triangles with two corrections, and of those with one or none."""
         pair = [*_LAYER, "class_u", "class_v"]
-        same_color = Graph(_layered(self.corrections.edges, runs, "u").where(runs.same_color("u", "v")))
+        colored = colorings.colored(self.corrections.edges, "u")
+        same_color = Graph(colored.where(colorings.family.same_color_in_row("u", "v")))
         arcs = same_color.arcs.selectExpr("*", "if(vertex < neighbor, class_v, class_u) AS class")
         arcs = arcs.dropna(subset="class")
         reach = arcs.groupBy(F.struct(*_LAYER, "vertex").alias("corner"), "class").agg(F.sum("sign"), F.count("*"))
@@ -178,11 +181,7 @@ class BasketGraph:
         )
         forks = self.classes.with_ties(add_up(forks.drop("vertex"), by=pair)).where("ties > 0")
         corrected = add_up(same_color.edges.select(*pair, "sign").dropna(), by=pair)
-        return [forks, self.classes.count(runs, corrected.toDF(*_LAYER, "class", "partner", "n"))]
-
-
-def _layered(rows: DataFrame, runs: Runs, vertex: str) -> DataFrame:
-    return rows.select("*", F.inline(runs.parameters)).withColumn("color", runs.color(vertex))
+        return [forks, self.classes.count(colorings, corrected.toDF(*_LAYER, "class", "partner", "n"))]
 
 
 def _cheapest_limit(items: DataFrame, sizes: LookupTable, floor: int) -> int:

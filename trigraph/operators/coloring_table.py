@@ -1,27 +1,81 @@
 """Colorings that stay in a table, so that a series may have any length.
 
-Few colorings are best written into the plan, as :class:`~trigraph.functions.coloring.Runs`. Stored
-ones are instead dealt into blocks and joined in: by broadcast while they fit, and by salted shuffle
-beyond that. They never pass through the driver, and the plan is the same for ten as for ten million.
+Few colorings are best written into the plan, as :class:`PlannedColorings`. Stored ones are instead
+dealt into blocks and joined in: by broadcast while they fit, and by salted shuffle beyond that. They
+never pass through the driver, and the plan is the same for ten as for ten million.
 """
 
 from __future__ import annotations
 
 import math
+from abc import ABC, abstractmethod
 from dataclasses import fields
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trigraph.functions.coloring import DEFAULT_MODULUS, Coloring, LinearColoring, Runs
+from trigraph.functions.literals import parameter_rows
 from trigraph.plans.aggregates import with_offsets
 from trigraph.plans.scratch import materialize
 from trigraph.plans.skew import LookupTable
 
+# Testing every edge against a long series costs more than it saves if so few edges fail.
+MIN_DROPPED_SHARE = 0.05
+# Up to this many runs are tested by generated code with constant divisors. More would outgrow the
+# size of method that the JVM compiles, and are looped over instead.
+_MAX_UNROLLED_RUNS = 16
 _BLOCK_COLORINGS = 512
 
 
-class ColoringTable:
+class Colorings(ABC):
+    """A series of colorings of one ``family`` in the form that plans use; ``rows`` has each ``run`` with its fields."""
+
+    family: type[Coloring]
+    rows: DataFrame
+
+    @abstractmethod
+    def every_run(self, rows: DataFrame) -> DataFrame:
+        """Copy each row to every ``run``, with the fields of its coloring."""
+
+    @abstractmethod
+    def needed_rows(self, pairs: DataFrame) -> DataFrame:
+        """Thin out rows, keeping at least once each whose ``u`` and ``v`` share a color under some run."""
+
+    def colored(self, rows: DataFrame, vertex: str) -> DataFrame:
+        """The rows of :meth:`every_run` with the ``color`` that the run gives to ``vertex``."""
+        return self.every_run(rows).withColumn("color", self.family.color_in_row(vertex))
+
+    def single_color_runs(self, rows: DataFrame, *vertices: str) -> DataFrame:
+        """Copy each row to every ``run`` under which its ``vertices`` share one of ``num_colors`` colors."""
+        matches = self.every_run(rows).where(self.family.same_color_in_row(*vertices))
+        return matches.select(*rows.columns, "run", "num_colors")
+
+
+class PlannedColorings(Colorings):
+    """A short series whose colorings are constants in the plan, so that using them takes no join."""
+
+    def __init__(self, spark: SparkSession, runs: Runs):
+        self.family, self._spark, self._runs = runs.family, spark, runs
+
+    @property
+    def rows(self) -> DataFrame:
+        return parameter_rows(self._spark, self._runs.parameters)
+
+    def every_run(self, rows: DataFrame) -> DataFrame:
+        return rows.select("*", F.inline(self._runs.parameters))
+
+    def needed_rows(self, pairs: DataFrame) -> DataFrame:
+        """Keep just the rows that have a single color under some run."""
+        runs = self._runs
+        if len(runs) <= _MAX_UNROLLED_RUNS:
+            return pairs.where(reduce(or_, (each.same_color("u", "v") for each in runs.colorings), F.lit(False)))
+        return pairs.withColumn("runs", runs.parameters).where(runs.same_color_in_any("runs", "u", "v")).drop("runs")
+
+
+class ColoringTable(Colorings):
     """One stored row per ``run``, with the fields of a ``family``: by default ``num_colors, a, b, p``.
 
     Attributes:
@@ -31,7 +85,7 @@ class ColoringTable:
     """
 
     def __init__(self, colorings: DataFrame, family: type[Coloring] = LinearColoring):
-        self._family = family
+        self.family = family
         share = 1 / F.col("num_colors")
         totals = colorings.agg(F.count("*"), F.sum(share), F.sum(share * share), F.product(1 - share)).first()
         self.size, self.kept_share, self.kept_share_squared, self.dropped_share = totals if totals[0] else (0, 0, 0, 1)
@@ -46,16 +100,16 @@ class ColoringTable:
         return cls(materialize(runs.rows(spark)).rows, runs.family)
 
     def every_run(self, rows: DataFrame) -> DataFrame:
-        """Copy each row to every ``run``, with the fields of its coloring."""
         # A shuffle join samples its input before it reads it.
         rows = rows if self._table.fits_broadcast else materialize(rows).rows
         blocks = rows.withColumn("_block", F.expr(f"explode(sequence(0, {self._blocks - 1}))"))
         return self._table.join(blocks).drop("_block")
 
-    def single_color_runs(self, rows: DataFrame, *vertices: str) -> DataFrame:
-        """Copy each row to every ``run`` under which its ``vertices`` share one of ``num_colors`` colors."""
-        matches = self.every_run(rows).where(self._family.same_color_in_row(*vertices))
-        return matches.select(*rows.columns, "run", "num_colors")
+    def needed_rows(self, pairs: DataFrame) -> DataFrame:
+        """Keep the distinct rows that have a single color under some run, or all rows if nearly all do."""
+        if self.dropped_share < MIN_DROPPED_SHARE:
+            return pairs
+        return self.single_color_runs(pairs, "u", "v").select(*pairs.columns).distinct()
 
 
 def usable_colorings(colorings: DataFrame) -> DataFrame:

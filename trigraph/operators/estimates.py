@@ -12,10 +12,8 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
-from functools import reduce
-from operator import or_
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from trigraph.functions.coloring import DEFAULT_MODULUS, Coloring, Runs
@@ -24,41 +22,29 @@ from trigraph.functions.measures import sorted_triple
 from trigraph.graph import Graph
 from trigraph.operators.clustering import supported_edges
 from trigraph.operators.color_groups import triangles_by_color
-from trigraph.operators.coloring_table import ColoringTable
+from trigraph.operators.coloring_table import MIN_DROPPED_SHARE, Colorings, ColoringTable, PlannedColorings
 from trigraph.operators.links import common_neighbors
 from trigraph.operators.triangles import CORNERS, triangle_corners, triangles
 from trigraph.plans.aggregates import add_up, count_by, stack
 from trigraph.plans.scratch import materialize
 from trigraph.plans.skew import LookupTable, sized
 
-# Up to this many runs are tested by generated code with constant divisors. More would outgrow the
-# size of method that the JVM compiles, and are looped over instead.
-_MAX_UNROLLED_RUNS = 16
 # Up to this many colorings are constants in the plan. A longer series is stored and joined in.
 MAX_PLANNED_RUNS = 256
-# Testing every edge against a long series costs more than it saves if so few edges fail.
-_MIN_DROPPED_SHARE = 0.05
 # About how many ids the search sends along with each edge of an unthinned graph.
 _WEDGES_PER_EDGE = 4
 _SCALE = "bigint(num_colors) * num_colors AS estimate"
 
 
-def single_color_rows(pairs: DataFrame, runs: Runs) -> DataFrame:
-    """Keep the rows whose ``u`` and ``v`` share a color under at least one run."""
-    if len(runs) <= _MAX_UNROLLED_RUNS:
-        return pairs.where(reduce(or_, (coloring.same_color("u", "v") for coloring in runs.colorings), F.lit(False)))
-    return pairs.withColumn("runs", runs.parameters).where(runs.same_color_in_any("runs", "u", "v")).drop("runs")
+def colorings_of(spark: SparkSession, runs: Runs) -> Colorings:
+    """A short series as constants, and a long one as a stored table."""
+    return ColoringTable.of(spark, runs) if len(runs) > MAX_PLANNED_RUNS else PlannedColorings(spark, runs)
 
 
 def thinned(graph: Graph, runs: Runs) -> Graph:
     """A subgraph with all single-color triangles of all runs."""
-    worthwhile = len(runs) <= MAX_PLANNED_RUNS and _dropped_share(runs) >= _MIN_DROPPED_SHARE
-    return graph.subgraph(single_color_rows(graph.pairs, runs)) if worthwhile else graph
-
-
-def per_single_color_run(found: DataFrame, runs: Runs) -> DataFrame:
-    """Copy each triangle to every ``run`` under which it has a single color."""
-    return found.select("*", F.inline(runs.parameters)).where(runs.same_color(*CORNERS))
+    worthwhile = len(runs) <= MAX_PLANNED_RUNS and _dropped_share(runs) >= MIN_DROPPED_SHARE
+    return graph.subgraph(PlannedColorings(graph.spark, runs).needed_rows(graph.pairs)) if worthwhile else graph
 
 
 def single_color_triangles(graph: Graph, runs: Runs) -> DataFrame:
@@ -67,7 +53,7 @@ def single_color_triangles(graph: Graph, runs: Runs) -> DataFrame:
         return _stored_run_triangles(graph, ColoringTable.of(graph.spark, runs))
     shares = [1 / coloring.num_colors for coloring in runs.colorings]
     if len(runs) < 2 or not _cheaper_apart(sum(shares), sum(share**2 for share in shares), _dropped_share(runs)):
-        return per_single_color_run(triangles(thinned(graph, runs)), runs)
+        return triangles(thinned(graph, runs)).select("*", F.inline(runs.parameters)).where(runs.same_color(*CORNERS))
     copies = thinned(graph, runs).pairs.select("*", F.inline(runs.parameters)).where(runs.same_color("u", "v"))
     found = triangles(Graph(copies.select(*graph.by, "run", "u", "v"), (*graph.by, "run"), graph.repeats))
     described = found.withColumn("coloring", F.element_at(runs.parameters, F.col("run")))
@@ -216,7 +202,7 @@ def hash_collision_audit(graph: Graph, p: int = DEFAULT_MODULUS) -> DataFrame:
 
 
 def _stored_run_triangles(graph: Graph, colorings: ColoringTable) -> DataFrame:
-    if colorings.dropped_share >= _MIN_DROPPED_SHARE:
+    if colorings.dropped_share >= MIN_DROPPED_SHARE:
         pairs = graph.pairs.select(*graph.by, "u", "v")
         copies = colorings.single_color_runs(pairs, "u", "v")
         if _cheaper_apart(colorings.kept_share, colorings.kept_share_squared, colorings.dropped_share):

@@ -6,13 +6,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trigraph.functions.coloring import Runs
-from trigraph.functions.literals import parameter_rows
 from trigraph.graph import Graph
 from trigraph.jobs import edge_ledger
 from trigraph.operators.changes import valid_changes
-from trigraph.operators.estimates import per_single_color_run, single_color_rows
-from trigraph.operators.triangles import triangle_count, triangles
+from trigraph.operators.estimates import colorings_of
+from trigraph.operators.triangles import CORNERS, triangle_count, triangles
 from trigraph.plans.aggregates import add_up
+from trigraph.plans.scratch import materialize
 from trigraph.sources.store import Batch, Table, TableStore
 from trigraph.streaming.runner import StreamJob
 
@@ -42,9 +42,11 @@ class TriangleCountStream(StreamJob):
 
 
 class ColorEstimateStream(StreamJob):
-    """Each run's color estimate and their median.
+    """Each run's color estimate and their median, for a series of any length.
 
-    A pair is stored only if it has a single color under some run, and then once for all runs.
+    A pair is stored only if it has a single color under some run, and then once for all runs. A
+    series so long that this would drop next to nothing stores all pairs untested. The state fits only
+    the colorings that it was built with, so they are stored too, and resuming with others is refused.
     """
 
     ESTIMATES = Table("estimates", "run int, estimate bigint, median_estimate double")
@@ -52,25 +54,37 @@ class ColorEstimateStream(StreamJob):
     def __init__(self, store: TableStore, base: Graph, runs: Runs):
         super().__init__(store)
         self.base = base
-        self.runs = runs
+        self._colorings = colorings_of(store.spark, runs)
+        self._series = Table("colorings", f"run int, {runs.family.FIELDS}")
+        if store.finished:
+            self._require_same_colorings()
 
     def initialize(self, batch: Batch) -> None:
-        sample = self.base.subgraph(single_color_rows(self.base.pairs, self.runs))
+        sample = self.base.subgraph(self._colorings.needed_rows(self.base.pairs))
         sample = edge_ledger.load_base_with_neighbors(batch, sample)
-        every_run = parameter_rows(self.store.spark, self.runs.parameters).select("run")
+        every_run = batch.replace(self._series, self._colorings.rows).select("run")
         self._write_estimates(batch, every_run, triangles(sample).withColumn("step", F.lit(1)))
 
     def update(self, batch: Batch, rows: DataFrame) -> None:
-        flips = edge_ledger.merge(batch, single_color_rows(valid_changes(rows), self.runs))
+        flips = edge_ledger.merge(batch, self._colorings.needed_rows(valid_changes(rows)))
         flipped = edge_ledger.follow_flips(batch, flips)
         self._write_estimates(batch, self.result().select("run", "estimate"), flipped)
 
     def result(self) -> DataFrame:
         return self.store.read(self.ESTIMATES)
 
+    def stored_colorings(self) -> DataFrame:
+        """Each ``run`` with the fields of its coloring, by which its estimate can be reproduced."""
+        return self.store.read(self._series)
+
+    def _require_same_colorings(self) -> None:
+        stored = self.stored_colorings()
+        unmatched = stored.unionByName(self._colorings.rows).groupBy(*stored.columns).count().where("count != 2")
+        if not (stored.isEmpty() or unmatched.isEmpty()):
+            raise ValueError(f"{self.store.root} was started with other colorings; resume it with the same series")
+
     def _write_estimates(self, batch: Batch, before: DataFrame, flipped: DataFrame) -> None:
-        counted = per_single_color_run(flipped, self.runs)
+        counted = self._colorings.single_color_runs(flipped, *CORNERS)
         steps = counted.selectExpr("run", "bigint(step) * num_colors * num_colors AS estimate")
-        estimates = add_up(before, steps, by=["run"])
-        # One row per run, so this window is tiny.
-        batch.replace(self.ESTIMATES, estimates.withColumn("median_estimate", F.expr("median(estimate) OVER ()")))
+        estimates = materialize(add_up(before, steps, by=["run"]), median=F.percentile("estimate", 0.5))
+        batch.replace(self.ESTIMATES, estimates.rows.withColumn("median_estimate", F.lit(estimates.metrics["median"])))
