@@ -31,7 +31,7 @@ from trigraph.operators import color_groups, structure
 from trigraph.operators.cliques import four_clique_count
 from trigraph.operators.clustering import edge_support, global_clustering, triangles_by_label, vertex_triangles
 from trigraph.operators.estimates import run_estimates
-from trigraph.operators.triangles import triangle_count, triangle_count_in_colors, triangles
+from trigraph.operators.triangles import triangle_count, triangle_count_in_colors, triangles, triangles_by_third_color
 from trigraph.plans import limits
 from trigraph.queries import counting
 
@@ -182,6 +182,13 @@ def test_lists_cut_by_color_give_the_same_count(tight_limits, tangled, tangled_t
     assert rows_of(counted) == [(len(tangled_truth.triangles),)]
 
 
+def test_pieces_that_close_nothing_are_mostly_left_behind(spark):
+    # Odd steps make no triangle, but both ends of an edge have a piece of nearly every color.
+    edges = [(vertex, vertex + step) for vertex in range(1000) for step in (1, 3, 5)]
+    paired = triangles_by_third_color(graph_of(spark, edges), Runs([LinearColoring(3, a=1, b=0)])).collect()
+    assert len(paired) < len(edges) / 10 and not any(row.triangles for row in paired)
+
+
 def test_four_cliques_inside_a_larger_clique(spark):
     assert rows_of(four_clique_count(graph_of(spark, clique(range(6)) + clique([5, 6, 7])))) == [(21, 15, 20)]
 

@@ -19,12 +19,20 @@ from trigraph.functions.measures import sorted_triple
 from trigraph.graph import Graph
 from trigraph.plans.aggregates import add_up, count_by
 from trigraph.plans.scratch import materialize
+from trigraph.plans.skew import shuffled
 
 CORNERS = ("u", "v", "w")
 
 _SORTED_IDS = "sort_array(collect_set(id)) AS ids"
 # Spark builds a hash set from the second array, so the shorter one goes there.
 _SHARED_IDS = "if(size(ids_a) < size(ids_b), array_intersect(ids_b, ids_a), array_intersect(ids_a, ids_b))"
+# With many colors most pieces hold a single id, which is found without building any set.
+_SHARED_COUNT = (
+    "CASE WHEN size(ids_a) = 1 THEN int(array_contains(ids_b, ids_a[0])) "
+    f"WHEN size(ids_b) = 1 THEN int(array_contains(ids_a, ids_b[0])) ELSE size({_SHARED_IDS}) END"
+)
+# Each id sets one of 64 bits, so lists whose signatures share no bit share no id.
+_SIGNATURE = "bit_or(shiftleft(1L, int(xxhash64(id) & 63)))"
 
 
 def triangles(graph: Graph, carry: str | None = None) -> DataFrame:
@@ -61,18 +69,28 @@ def triangles_by_third_color(graph: Graph, runs: Runs) -> DataFrame:
     intersected. With ``C`` colors the longest array that is built, shuffled or hashed is about ``C``
     times shorter, at the price of up to ``C`` rows per edge. Each run counts every triangle once,
     from its own pieces, and none lists a triangle.
+
+    Most of those rows would close nothing. So each edge first fetches an outline of ``b``'s whole list,
+    its lowest rank and a signature, and only the pieces of ``a`` that could overlap that list are sent.
     """
-    # One shuffle by vertex serves all runs, and both the cutting and the pairing of a vertex's pieces.
-    arcs = _forward_arcs(graph).selectExpr(*graph.by, "a AS vertex", "id").repartition(*graph.by, "vertex")
-    colored = arcs.select("*", F.inline(runs.parameters)).withColumn("color", runs.color("id"))
-    pieces = colored.groupBy(*graph.by, "vertex", "run", "color").agg(F.expr(_SORTED_IDS))
-    edges = pieces.where("run = 1").selectExpr(*graph.by, "vertex", "explode_outer(ids) AS b")
-    probes = edges.join(pieces.hint("merge"), [*graph.by, "vertex"]).withColumnsRenamed({"vertex": "a", "ids": "ids_a"})
-    probes = probes.where("size(ids_a) > 1 OR ids_a[0] != b")
-    targets = pieces.withColumnsRenamed({"vertex": "b", "ids": "ids_b"})
-    size = graph.sketch.pairs * len(runs)
-    paired = graph.hubs.join(probes, targets, ["b"], also=[*graph.by, "run", "color"], size=size)
-    return paired.selectExpr(*graph.by, "run", "a", "b", "color", f"size({_SHARED_IDS}) AS triangles")
+    # One shuffle by vertex serves all runs, the cutting and the outlines.
+    vertex, size = [*graph.by, "vertex"], graph.sketch.pairs
+    arcs = _forward_arcs(graph).selectExpr(*graph.by, "a AS vertex", "coalesce(id, 0) AS id", "weight")
+    arcs = arcs.repartition(*vertex).distinct()
+    colored = arcs.select("*", F.inline(runs.parameters)).withColumn("color", F.coalesce(runs.color("id"), F.lit(0)))
+    pieces = colored.groupBy(*vertex, "run", "color").agg(
+        F.expr("collect_list(id) AS ids"), F.expr("max(weight) AS top"), F.expr(f"{_SIGNATURE} AS offered")
+    )
+
+    outlines = arcs.groupBy(*vertex).agg(F.expr("min(weight) AS bottom"), F.expr(f"{_SIGNATURE} AS wanted"))
+    outlines = outlines.withColumnRenamed("vertex", "b")
+    edges = graph.hubs.join(arcs.withColumnRenamed("id", "b"), outlines, ["b"], also=graph.by, size=size)
+    probes = pieces.join(shuffled(edges, size), vertex)
+    probes = probes.where("offered & wanted != 0 AND top >= bottom AND (top > weight OR array_max(ids) > b)")
+    probes = probes.selectExpr(*graph.by, "vertex AS a", "b", "run", "color", "ids AS ids_a")
+    targets = pieces.selectExpr(*graph.by, "vertex AS b", "run", "color", "ids AS ids_b")
+    paired = graph.hubs.join(probes, targets, ["b"], also=[*graph.by, "run", "color"], size=size * len(runs))
+    return paired.selectExpr(*graph.by, "run", "a", "b", "color", f"{_SHARED_COUNT} AS triangles")
 
 
 def triangle_fans(graph: Graph) -> DataFrame:

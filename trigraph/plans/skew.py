@@ -88,7 +88,8 @@ class HotKeys:
 
     def scatter(self, rows: DataFrame, key: Sequence[str], salt: str, by: Sequence[str] = ()) -> DataFrame:
         """Add the column ``salt``, which deals each hot key's rows over its pieces ``by`` some or all columns."""
-        return rows.withColumn(salt, F.pmod(F.hash(*(by or ["*"])), self._pieces_of(key)))
+        # A salt that might be null would be computed a second time, for a null filter below the join.
+        return rows.withColumn(salt, F.coalesce(F.pmod(F.hash(*(by or ["*"])), self._pieces_of(key)), F.lit(0)))
 
     def replicate(self, table: DataFrame, key: Sequence[str], salt: str) -> DataFrame:
         """Add the column ``salt``, copying the rows of each hot key to all its pieces."""
