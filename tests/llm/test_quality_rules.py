@@ -10,10 +10,11 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tests.helpers import final_plan, frame, rows_of
+from tests.helpers import final_plan, frame, rows_of, session_settings
 from tests.llm.helpers import documents, prose, sample_rows, with_clashing_columns
-from trigraph.llm import queries
+from trigraph.llm import quality_rules, queries
 from trigraph.llm.quality_rules import LabelModel, Rule, drop_rejected, judge_documents, measure_texts
+from trigraph.llm.tables import read_for_all_cores, read_table
 
 COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
 
@@ -50,6 +51,24 @@ def test_measuring_needs_neither_python_nor_a_shuffle(spark, sample_dir):
     assert not re.search("Python|Arrow|Pandas|Exchange", plan)
 
 
+def test_only_a_table_in_one_small_file_is_dealt_out(spark, sample_dir, tmp_path):
+    plain, dealt = (read(spark, sample_dir, "documents") for read in (read_table, read_for_all_cores))
+    assert rows_of(dealt) == rows_of(plain) and "Exchange" in final_plan(dealt)
+    plain.repartition(2).write.parquet(str(tmp_path / "documents.parquet"))
+    assert "Exchange" not in final_plan(read_for_all_cores(spark, str(tmp_path), "documents"))
+
+
+def test_the_fit_is_the_same_when_several_tasks_share_the_patterns(spark, monkeypatch):
+    votes = np.random.default_rng(1).choice([-1, 0, 1, 1], (2000, 6))
+    voted = frame(spark, [(row,) for row in votes.tolist()], "votes array<int>")
+    whole = LabelModel.fit(voted, "abcdef", max_steps=2)
+    monkeypatch.setattr(quality_rules, "_TASK_PATTERNS", 100)
+    with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        shared = LabelModel.fit(voted, "abcdef", max_steps=2)
+    assert shared.good_share == pytest.approx(whole.good_share)
+    assert all(shared.accuracies[name] == pytest.approx(whole.accuracies[name]) for name in "abcdef")
+
+
 def test_accuracies_are_recovered_from_votes_alone_as_by_a_plain_loop(spark):
     draw = np.random.default_rng(0)
     accuracies = np.array([[0.95, 0.9], [0.9, 0.6], [0.7, 0.95], [0.5, 0.5], [0.85, 0.85]])

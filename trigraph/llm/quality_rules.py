@@ -27,6 +27,8 @@ FOR, ABSTAIN, AGAINST = 1, 0, -1
 # Before any evidence a rule counts as right this often, with the weight of this many documents. That
 # tells the good class from the bad one, and keeps estimates away from 0 and 1.
 _PRIOR_ACCURACY, _PRIOR_DOCUMENTS = 0.8, 5.0
+# A task recounts about this many patterns. Usually one is enough, and a step then needs no shuffle.
+_TASK_PATTERNS = 200_000
 
 
 @dataclass(frozen=True)
@@ -101,8 +103,10 @@ class LabelModel:
     def fit(cls, voted: DataFrame, names: Sequence[str], tolerance: float = 1e-3, max_steps: int = 100) -> LabelModel:
         """Estimate from the ``votes`` of all rows, until no estimate moves by more than ``tolerance``."""
         patterns = voted.where(F.exists("votes", lambda vote: vote != ABSTAIN)).groupBy("votes").count()
-        patterns = materialize(patterns).rows
-        model = cls(0.5, dict.fromkeys(names, (_PRIOR_ACCURACY, _PRIOR_ACCURACY)))
+        stored, model = materialize(patterns), cls(0.5, dict.fromkeys(names, (_PRIOR_ACCURACY, _PRIOR_ACCURACY)))
+        if not stored.count:
+            return model
+        patterns = stored.rows.coalesce(math.ceil(stored.count / _TASK_PATTERNS))
         for _ in range(max_steps):
             previous, model = model, model._improved(patterns)
             if max(abs(old - new) for old, new in zip(previous._estimates, model._estimates)) <= tolerance:
@@ -125,16 +129,16 @@ class LabelModel:
 
     def _improved(self, patterns: DataFrame) -> LabelModel:
         """One step: split each pattern's documents into good and bad by this model, and recount the votes."""
+
+        def accuracy(kind: str, fitting: int) -> Column:
+            right, cast = F.expr(f"sum(if(vote = {fitting}, {kind}, 0))"), F.expr(f"sum(abs(vote) * {kind})")
+            return (right + _PRIOR_ACCURACY * _PRIOR_DOCUMENTS) / (cast + _PRIOR_DOCUMENTS)
+
         split = patterns.withColumn("good", F.col("count") * self.posterior(F.col("votes")))
-        split = split.withColumn("bad", F.col("count") - F.col("good"))
-        figures = ["(coalesce(sum(good), 0) + 1) / (coalesce(sum(count), 0) + 2)"]
-        for rule in range(len(self.accuracies)):
-            for kind, fitting in (("good", FOR), ("bad", AGAINST)):
-                right = f"coalesce(sum({kind}) FILTER (WHERE votes[{rule}] = {fitting}), 0)"
-                cast = f"coalesce(sum({kind}) FILTER (WHERE votes[{rule}] != {ABSTAIN}), 0)"
-                figures.append(f"({right} + {_PRIOR_ACCURACY * _PRIOR_DOCUMENTS}D) / ({cast} + {_PRIOR_DOCUMENTS}D)")
-        good_share, *accuracies = split.selectExpr(*figures).first()
-        return LabelModel(good_share, dict(zip(self.accuracies, zip(accuracies[::2], accuracies[1::2]))))
+        by_rule = split.selectExpr("good", "count - good AS bad", "posexplode(votes) AS (rule, vote)").groupBy("rule")
+        good_share = F.expr("(sum(good) + 1) / (sum(good + bad) + 2) AS good_share")
+        rules = sorted(by_rule.agg(good_share, accuracy("good", FOR), accuracy("bad", AGAINST)).collect())
+        return LabelModel(rules[0].good_share, {name: rule[-2:] for name, rule in zip(self.accuracies, rules)})
 
 
 def measure_texts(documents: DataFrame, repeat_window: int = 8) -> DataFrame:

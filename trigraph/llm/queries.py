@@ -24,7 +24,7 @@ from trigraph.llm.quality import fit_quality_model, score_quality
 from trigraph.llm.quality_rules import judge_documents
 from trigraph.llm.sharding import assign_shards, rendezvous_shard, write_shards
 from trigraph.llm.source_divergence import audit_sources
-from trigraph.llm.tables import read_table
+from trigraph.llm.tables import read_for_all_cores, read_table
 from trigraph.llm.token_counts import UnigramModel, count_tokens
 from trigraph.llm.urls import judge_urls
 from trigraph.plans.scratch import materialize, scratch_path
@@ -191,7 +191,7 @@ FROM report QUALIFY part = 'pair' OR rank <= 10"""
 
 def rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Let the standard rules vote on every document, and keep the likely good ones within the hard limits."""
-    judged, _ = judge_documents(read_table(spark, data_dir, "documents"))
+    judged, _ = judge_documents(read_for_all_cores(spark, data_dir, "documents"))
     counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
     return judged.select("doc_id", *counts, "base_failed", "kept", "quality")
 

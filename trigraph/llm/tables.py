@@ -11,8 +11,23 @@ SCHEMAS = {
     "pages": "page_id bigint, url string, html string",
     "embeddings": "vec_id bigint, embedding array<float>",
 }
+# Parquet's usual size of a row group, which is the least that a task can read.
+_ROW_GROUP_BYTES = 128 << 20
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read ``<data_dir>/<name>.parquet``, which may be a file or a folder."""
     return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
+
+
+def read_for_all_cores(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Like :func:`read_table`, for costly work on rows in any order.
+
+    A table that is one small file would go through a single task, so its rows are dealt out first.
+    Any other table is read in place and not shuffled.
+    """
+    rows = read_table(spark, data_dir, name)
+    files = spark.read.format("binaryFile").load(f"{data_dir}/{name}.parquet").select("length").take(2)
+    if len(files) == 1 and files[0].length <= _ROW_GROUP_BYTES:
+        return rows.repartition(spark.sparkContext.defaultParallelism)
+    return rows
