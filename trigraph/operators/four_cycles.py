@@ -3,7 +3,8 @@
 Vertices are ranked by degree, then id. A ring is two different two-edge paths from its top vertex to
 the opposite one, so those paths are counted per pair of ends, and no ring is listed. Only paths that
 stay below their first vertex are followed. A hub is thus the middle of paths to the few higher hubs
-only, and the work is the sum, over the edges, of the smaller degree.
+only, and the work is the sum, over the edges, of the smaller degree. The same paths give the triangles,
+each of which is two paths whose ends are linked.
 """
 
 from __future__ import annotations
@@ -13,8 +14,7 @@ from pyspark.sql import functions as F
 
 from trigraph.functions.measures import ratio, wedges
 from trigraph.graph import Graph
-from trigraph.operators.triangles import triangle_count
-from trigraph.plans.aggregates import add_up, count_by
+from trigraph.plans.aggregates import add_up
 from trigraph.plans.scratch import materialize
 
 
@@ -34,12 +34,14 @@ def four_cycle_census(graph: Graph, groups: DataFrame | None = None) -> DataFram
     tops = arcs.where("up").groupBy(*by, "x").agg(F.expr("collect_list(struct(degree AS weight, y AS id)) AS ids"))
     paths = graph.degrees.hot.join(arcs.drop("up"), tops, [*by, "x"], size=graph.degrees.size)
     paths = paths.selectExpr(*by, "y", "degree", "inline(ids)").where("weight > degree OR weight = degree AND id > y")
+    links = arcs.where("up").selectExpr(*by, "y AS id", "x AS y", "1 AS linked")
+    ends = add_up(paths.selectExpr(*by, "id", "y", "1 AS support"), links, by=[*by, "id", "y"])
     totals = add_up(
         weighed.selectExpr(*by, "1 AS edges", "(degree_u - 1) * (degree_v - 1) AS paths"),
-        # Each side of a triangle is the middle of one walk that ends where it starts.
-        triangle_count(graph).selectExpr(*by, "-3 * triangles AS paths"),
-        count_by(paths, [*by, "id", "y"], "support").select(*by, wedges("support").alias("four_cycles")),
+        ends.select(*by, wedges("support").alias("four_cycles"), F.expr("linked * support AS closed")),
         *([] if groups is None else [groups.select(*by)]),
         by=by,
     )
+    # Each side of a triangle is the middle of one walk that ends where it starts.
+    totals = totals.withColumn("paths", F.expr("paths - 3 * (closed DIV 2)")).drop("closed")
     return totals.withColumn("closure", ratio(4.0 * F.col("four_cycles"), "paths"))
