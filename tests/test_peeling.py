@@ -63,6 +63,13 @@ def test_truss_with_a_hot_edge_and_split_bands(tight_limits, tangled, tangled_tr
     assert rows_of(peeling.k_truss(tangled, k=5)) == flattened(tangled_truth.k_truss(5).support)
 
 
+def test_the_trusses_of_several_blocks_settle_without_reshuffling_the_triangles(
+    tight_limits, tangled, tangled_truth, monkeypatch
+):
+    monkeypatch.setattr(_levels, "_settle", Mock(side_effect=AssertionError("a pass over all triangles")))
+    assert rows_of(peeling.truss_numbers(tangled)) == flattened(tangled_truth.truss_numbers)
+
+
 def test_a_chain_of_several_blocks_unravels_in_few_and_shrinking_passes(spark, monkeypatch):
     edges = [*pairwise(range(600)), *clique(range(-8, 0))]
     settle = Mock(wraps=_levels._settle)

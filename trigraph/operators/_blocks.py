@@ -97,7 +97,7 @@ def settle_levels(rows: pa.Table) -> pa.Table:
         owner = np.repeat(np.arange(stale.size), counts)
         picked = (first_row[stale] - starts)[owner] + np.arange(owner.size)
         worth = np.minimum(cap[picked], level[partners[:, picked]].min(axis=0))
-        settled = _h_index(owner, starts, worth, weight[picked])
+        settled = h_index(owner, starts, worth, weight[picked])
         lowered = settled < level[stale]
         level[stale] = settled
         stale = np.unique(partners[:, picked[lowered[owner] & (worth > settled[owner])]])
@@ -105,7 +105,7 @@ def settle_levels(rows: pa.Table) -> pa.Table:
     return pa.table({"item": items, "settled": level[:outside]})
 
 
-def _h_index(owner: np.ndarray, starts: np.ndarray, worth: np.ndarray, weight: np.ndarray) -> np.ndarray:
+def h_index(owner: np.ndarray, starts: np.ndarray, worth: np.ndarray, weight: np.ndarray) -> np.ndarray:
     """Per run of equal ``owner``: the largest ``h`` such that rows worth ``h`` or more weigh ``h``."""
     best_first = np.argsort(owner * (worth.max() + 1) - worth)
     running = np.cumsum(weight[best_first])

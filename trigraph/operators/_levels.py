@@ -16,6 +16,9 @@ groups only as a ``cap`` on the group's worth.
 A level that outgrows a block is divided by *clusters* of neighboring items, which grow by random
 contraction from pass to pass until they fill a good part of a block. A chain reaction then crosses
 a whole cluster in each pass, and clusters that no fall has touched are skipped.
+
+A pass shuffles all open groups. If they are more than one block, the far cheaper rounds of
+:mod:`trigraph.operators._level_rounds` come first, and leave only long chains and the largest hubs to the passes.
 """
 
 from __future__ import annotations
@@ -28,6 +31,7 @@ from pyspark.sql import functions as F
 
 from trigraph.functions.literals import struct_array
 from trigraph.operators._blocks import map_blocks, settle_levels
+from trigraph.operators._level_rounds import lowered_levels
 from trigraph.plans.aggregates import count_by
 from trigraph.plans.limits import HOT_KEY_ROWS, TASK_ROWS
 from trigraph.plans.scratch import materialize, scratch_path, scratch_scope
@@ -45,11 +49,24 @@ def peeling_levels(groups: DataFrame, floor: int = 0) -> DataFrame:
 
     With a ``floor`` the only question is which groups survive at that level, and the passes end
     as soon as that is decided: they are the groups that have no member at level 0.
+    No two groups may share more than one member.
     """
-    members, finished = groups.columns, scratch_path(groups.sparkSession, "levels")
-    sizes = count_by(groups.select(F.explode(F.array(*members)).alias("item")), ["item"], "size")
+    return _final_levels(groups, _first_levels(groups, floor), floor)
+
+
+def _first_levels(groups: DataFrame, floor: int) -> LookupTable:
+    """Upper bounds of all levels, with the falls that may not have played out yet."""
+    if (count := groups.count()) * len(groups.columns) > TASK_ROWS.of(groups):
+        with lowered_levels(groups, count, floor) as items:
+            return _store(items.withColumn("cluster", F.col("item")), floor, "intact")
+    sizes = count_by(groups.select(F.explode(F.array(*groups.columns)).alias("item")), ["item"], "size")
     # Every item starts as if it had just fallen, so that the first pass looks at all of them.
-    state = _store(sizes.selectExpr("*", "size + 1 AS level", "size AS settled", "item AS cluster"), floor)
+    return _store(sizes.selectExpr("*", "size + 1 AS level", "size AS settled", "item AS cluster"), floor)
+
+
+def _final_levels(groups: DataFrame, state: LookupTable, floor: int) -> DataFrame:
+    """Make passes until the falls in ``state`` have played out."""
+    members, finished = groups.columns, scratch_path(groups.sparkSession, "levels")
     groups, stored_groups = groups.withColumn("cap", F.lit(None).cast("bigint")), None
     for step in itertools.count():
         falls = state.stored.metrics
@@ -73,12 +90,12 @@ def peeling_levels(groups: DataFrame, floor: int = 0) -> DataFrame:
         groups = labeled.rows.where("cap > 0").select(*members, "cap")
 
 
-def _store(items: DataFrame, floor: int) -> LookupTable:
+def _store(items: DataFrame, floor: int, *kept: str) -> LookupTable:
     """Move each item to its ``settled`` level, if it has one, and note the level that it ``fell_from``."""
     lowered = f"if(settled < {floor}, 0, coalesce(settled, level))"
     fell_from = f"if({lowered} < level, level, 0) AS fell_from"
     return LookupTable(
-        items.selectExpr("item", "size", "cluster", f"{lowered} AS level", fell_from),
+        items.selectExpr("item", "size", "cluster", f"{lowered} AS level", fell_from, *kept),
         ["item"],
         load="size",
         highest_fall=F.max("fell_from"),
