@@ -70,6 +70,26 @@ def test_the_trusses_of_several_blocks_settle_without_reshuffling_the_triangles(
     assert rows_of(peeling.truss_numbers(tangled)) == flattened(tangled_truth.truss_numbers)
 
 
+def test_a_hub_larger_than_a_block_leaves_only_the_cores_above_it_to_the_passes(spark, monkeypatch):
+    dense = clique(range(-9, -1))
+    edges = [*dense, (-1, -2), *((-1, x) for x in range(400)), *((x, x + 1) for x in range(0, 300, 2))]
+    open_groups, joined = _levels._open_groups, []
+
+    def counting(items, groups, members):
+        joined.append(groups.count())
+        return open_groups(items, groups, members)
+
+    monkeypatch.setattr(_levels, "_open_groups", counting)
+    with session_settings(spark, {limits.TASK_ROWS.key: "200", limits.BROADCAST_ROWS.key: "50"}):
+        assert rows_of(peeling.core_numbers(graph_of(spark, edges))) == cores_of(SmallGraph(edges))
+    assert joined == [len(dense) + 1]
+
+
+def test_a_long_chain_on_a_hot_vertex_is_finished_by_the_passes(spark, tight_limits):
+    edges = [*pairwise(range(200)), *((-1, vertex) for vertex in range(200))]
+    assert rows_of(peeling.core_numbers(graph_of(spark, edges))) == cores_of(SmallGraph(edges))
+
+
 def test_a_chain_of_several_blocks_unravels_in_few_and_shrinking_passes(spark, monkeypatch):
     edges = [*pairwise(range(600)), *clique(range(-8, 0))]
     settle = Mock(wraps=_levels._settle)

@@ -80,6 +80,8 @@ def _final_levels(groups: DataFrame, state: LookupTable, floor: int) -> DataFram
         with scratch_scope() as scope:
             band = F.when(is_open, F.floor(_BANDS_PER_OCTAVE * F.log2("level")))
             items = state.view(lambda rows: rows.withColumn("band", band))
+            if not (step or state.fits_broadcast):
+                groups = _touching(groups, members, state.rows.where(is_open))
             labeled = materialize(_open_groups(items, groups, members))
             following = _store(_settle(items, labeled.rows, members, step), floor)
             scope.keep(labeled)
@@ -105,6 +107,15 @@ def _store(items: DataFrame, floor: int, *kept: str) -> LookupTable:
     )
 
 
+def _touching(groups: DataFrame, members: list[str], items: DataFrame) -> DataFrame:
+    """Drop the groups that hold none of ``items``, if those are few enough to do it without a shuffle."""
+    marks = LookupTable(items.selectExpr("item", "true AS mark"), ["item"])
+    if not marks.fits_broadcast:
+        return groups
+    marked = marks.join_each(groups, members, "left")
+    return marked.where(F.coalesce(*(f"mark_{member}" for member in members))).select(groups.columns)
+
+
 def _open_groups(items: LookupTable, groups: DataFrame, members: list[str]) -> DataFrame:
     """The groups with an open member, one that has a ``band``.
 
