@@ -90,6 +90,18 @@ def test_a_long_chain_on_a_hot_vertex_is_finished_by_the_passes(spark, tight_lim
     assert rows_of(peeling.core_numbers(graph_of(spark, edges))) == cores_of(SmallGraph(edges))
 
 
+def test_a_truss_of_several_blocks_gets_its_supports_from_the_rounds(tight_limits, tangled, tangled_truth, monkeypatch):
+    monkeypatch.setattr(_levels, "_final_levels", Mock(side_effect=AssertionError("a second look at the triangles")))
+    assert rows_of(peeling.k_truss(tangled, k=4)) == flattened(tangled_truth.k_truss(4).support)
+
+
+def test_an_edge_with_more_triangles_than_a_block_can_fall_out_of_a_truss(spark):
+    book = [(spine, page) for spine in (-1, -2) for page in range(100)]
+    edges = [*book, *clique([-1, -2, -3]), *clique(range(-8, -2))]
+    with session_settings(spark, {limits.TASK_ROWS.key: "50"}):
+        assert rows_of(peeling.k_truss(graph_of(spark, edges), k=4)) == flattened(SmallGraph(edges).k_truss(4).support)
+
+
 def test_a_chain_of_several_blocks_unravels_in_few_and_shrinking_passes(spark, monkeypatch):
     edges = [*pairwise(range(600)), *clique(range(-8, 0))]
     settle = Mock(wraps=_levels._settle)

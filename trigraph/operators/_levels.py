@@ -44,14 +44,23 @@ _OCTAVE_SHIFT = 5
 _CLUSTERS_PER_BLOCK = 4
 
 
-def peeling_levels(groups: DataFrame, floor: int = 0) -> DataFrame:
+def peeling_levels(groups: DataFrame) -> DataFrame:
     """The ``size`` and ``level`` of every ``item`` in ``groups``, a stored table of member columns.
 
-    With a ``floor`` the only question is which groups survive at that level, and the passes end
-    as soon as that is decided: they are the groups that have no member at level 0.
     No two groups may share more than one member.
     """
-    return _final_levels(groups, _first_levels(groups, floor), floor)
+    return _final_levels(groups, _first_levels(groups, floor=0), floor=0)
+
+
+def surviving_items(groups: DataFrame, floor: int) -> DataFrame:
+    """Every ``item`` whose level reaches ``floor``, with the number of its groups that stay ``intact`` there."""
+    state = _first_levels(groups, floor)
+    if "intact" in state.rows.columns and not state.stored.metrics["fallen"]:
+        return state.rows.where("level > 0").select("item", "intact")
+    members = LookupTable(_final_levels(groups, state, floor), ["item"], load="size")
+    members = members.view(lambda rows: rows.where("level > 0").select("item"))
+    inside = members.join_each(groups, groups.columns, "left_semi")
+    return count_by(inside.select(F.explode(F.array(*groups.columns)).alias("item")), ["item"], "intact")
 
 
 def _first_levels(groups: DataFrame, floor: int) -> LookupTable:
@@ -65,7 +74,11 @@ def _first_levels(groups: DataFrame, floor: int) -> LookupTable:
 
 
 def _final_levels(groups: DataFrame, state: LookupTable, floor: int) -> DataFrame:
-    """Make passes until the falls in ``state`` have played out."""
+    """Make passes until the falls in ``state`` have played out.
+
+    With a ``floor`` the only question is which groups survive at that level, and the passes end
+    as soon as that is decided: they are the groups that have no member at level 0.
+    """
     members, finished = groups.columns, scratch_path(groups.sparkSession, "levels")
     groups, stored_groups = groups.withColumn("cap", F.lit(None).cast("bigint")), None
     for step in itertools.count():

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trigraph.graph import Graph
-from trigraph.operators._levels import peeling_levels
+from trigraph.operators._levels import peeling_levels, surviving_items
 from trigraph.operators.triangles import CORNERS, numbered_triangles, triangle_corners, triangles
 from trigraph.plans.aggregates import count_by
 from trigraph.plans.scratch import materialize
@@ -32,11 +32,8 @@ def k_truss(graph: Graph, k: int) -> DataFrame:
     if k < 3:
         raise ValueError(f"k must be at least 3, got {k}")
     edges, found = numbered_triangles(graph)
-    members = LookupTable(peeling_levels(found, floor=k - 2), ["item"], load="size")
-    members = members.view(lambda rows: rows.where("level > 0").select("item"))
-    inside = members.join_each(found, found.columns, "left_semi")
-    support = inside.select(F.explode(F.array(*found.columns)).alias("edge")).groupBy("edge").count()
-    return edges.join(support, "edge").selectExpr("u", "v", "count AS support")
+    support = surviving_items(found, floor=k - 2).toDF("edge", "support")
+    return edges.join(support, "edge").select("u", "v", "support")
 
 
 def densest_subgraph(graph: Graph, slack: float = 0.1) -> DataFrame:

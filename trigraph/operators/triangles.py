@@ -23,7 +23,10 @@ from trigraph.plans.skew import shuffled
 
 CORNERS = ("u", "v", "w")
 
-_SORTED_IDS = "sort_array(collect_set(id)) AS ids"
+_LIGHT_IDS, _HEAVY_IDS = (f"sort_array(collect_set(if(weight {test} 0, id, NULL)))" for test in "=>")
+# How many ids of a list are known not to rank above the one at ``position``, and whether any other may.
+_PASSED = "least(position + 1, _ranked)"
+_CAN_CLOSE = "size(ids) - least(position, _ranked) > 1"
 # Spark builds a hash set from the second array, so the shorter one goes there.
 _SHARED_IDS = "if(size(ids_a) < size(ids_b), array_intersect(ids_b, ids_a), array_intersect(ids_a, ids_b))"
 # With many colors most pieces hold a single id, which is found without building any set.
@@ -113,34 +116,59 @@ def numbered_triangles(graph: Graph) -> tuple[DataFrame, DataFrame]:
 
     The numbers are written before anything reads them, so a retried task can't reassign them.
     """
+    edges, found = ranked_triangles(graph)
+    edges = edges.selectExpr("least(a, b) AS u", "greatest(a, b) AS v", "edge")
+    return edges, materialize(found.selectExpr("ab AS edge_1", "ac AS edge_2", "bc AS edge_3")).rows
+
+
+def ranked_triangles(graph: Graph) -> tuple[DataFrame, DataFrame]:
+    """The stored edges ``a, b, edge`` and the triangles ``a, b, c`` with their sides' numbers ``ab, ac, bc``.
+
+    Corners are in rank order. The edges of a forward list are numbered in a row, so the search
+    carries one number per list instead of one per id.
+    """
     graph.require_single()
-    edges = materialize(graph.edges.select("u", "v", F.monotonically_increasing_id().alias("edge"))).rows
-    return edges, materialize(triangles(Graph(edges), carry="edge").drop(*CORNERS)).rows
+    spread = F.expr("posexplode(ids) AS (position, b)")
+    counted = _forward_lists(graph).select("*", spread).withColumn("start", F.monotonically_increasing_id())
+    lists = materialize(counted.where("position = 0").drop("position", "b")).rows
+    edges = lists.select("*", spread).withColumn("edge", F.expr("start + position"))
+    probes = edges.where(_CAN_CLOSE).selectExpr(
+        "a", "b", "edge AS ab", f"{_PASSED} - position - 1 AS shift", f"slice(ids, {_PASSED} + 1, size(ids)) AS ids_a"
+    )
+    targets = lists.selectExpr("a AS b", "ids AS ids_b", "start")
+    found = graph.hubs.join(probes, targets, ["b"], size=graph.sketch.pairs)
+    found = found.withColumn("c", F.expr(f"explode({_SHARED_IDS})"))
+    sides = ["ab", "ab + shift + array_position(ids_a, c) AS ac", "start + array_position(ids_b, c) - 1 AS bc"]
+    return edges.select("a", "b", "edge"), found.selectExpr("a", "b", "c", *sides)
 
 
-def _paired_lists(graph: Graph, carry: str | None = None, every_edge: bool = False) -> DataFrame:
-    """Edges from ``a`` to ``b`` with the lists of both; by default only if a triangle could follow.
+def _forward_lists(graph: Graph, carry: str | None = None) -> DataFrame:
+    """The ``ids`` that each vertex ``a`` points at; the first ``_ranked`` of them are the lowest, in rank order.
 
-    Short lists of plain ids are cheapest to send whole. Long or loaded ones are worth putting in
-    rank order, because ``b`` then needs only the part that comes after it.
+    Light vertices rank by id alone. Heavy ones are worth ranking too where lists are long or loaded.
     """
-    arrays = ["ids", "values"] if carry else ["ids"]
     by_lower_end = _forward_arcs(graph, carry).groupBy(*graph.by, "a")
-    if carry or graph.sketch.dense:
-        head = "struct(weight, id, value)" if carry else "struct(weight, id)"
-        lists = by_lower_end.agg(F.expr(f"sort_array(collect_set({head})) AS heads"))
-        lists = lists.selectExpr(*graph.by, "a", "heads.id AS ids", *(["heads.value AS values"] if carry else []))
-        sent, can_close = "slice({}, position + 2, size(ids))", "position < size(ids) - 1"
-    else:
-        lists = by_lower_end.agg(F.expr(_SORTED_IDS))
-        sent, can_close = "{}", "size(ids) > 1"
+    if not (carry or graph.sketch.dense):
+        ids = F.expr(f"concat({_LIGHT_IDS}, {_HEAVY_IDS}) AS ids")
+        return by_lower_end.agg(ids, F.expr(f"size({_LIGHT_IDS}) AS _ranked"))
+    head = "struct(weight, id, value)" if carry else "struct(weight, id)"
+    lists = by_lower_end.agg(F.expr(f"sort_array(collect_set({head})) AS heads"))
+    values = ["heads.value AS values"] if carry else []
+    return lists.selectExpr(*graph.by, "a", "heads.id AS ids", "size(heads) AS _ranked", *values)
+
+
+def _paired_lists(graph: Graph, carry: str | None = None, every_edge: bool = False) -> DataFrame:
+    """Edges from ``a`` to ``b`` with the lists of both; by default only if a triangle could follow.
 
+    ``b`` is sent only the part of ``a``'s list that may rank above it.
+    """
+    arrays, lists = ["ids", "values"] if carry else ["ids"], _forward_lists(graph, carry)
     edges = lists.selectExpr("*", "posexplode(ids) AS (position, b)")
-    probes = (edges if every_edge else edges.where(can_close)).selectExpr(
+    probes = (edges if every_edge else edges.where(_CAN_CLOSE)).selectExpr(
         *graph.by,
         "a",
         "b",
-        *(f"{sent.format(name)} AS {name}_a" for name in arrays),
+        *(f"slice({name}, {_PASSED} + 1, size(ids)) AS {name}_a" for name in arrays),
         *(["values[position] AS value_ab"] if carry else []),
     )
     targets = lists.selectExpr(*graph.by, "a AS b", *(f"{name} AS {name}_b" for name in arrays))
