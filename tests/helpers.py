@@ -6,6 +6,7 @@ import random
 from contextlib import contextmanager
 from datetime import datetime, timedelta
 from itertools import combinations, pairwise
+from uuid import uuid4
 
 import pyarrow as pa
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -66,6 +67,21 @@ def shuffled_bytes(result):
     return below(result._jdf.queryExecution().executedPlan())
 
 
+def shuffled_rows(spark, action):
+    """Call ``action`` and return its result with the number of rows that all its jobs shuffled."""
+    context, group = spark.sparkContext, uuid4().hex
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        result = action()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    tracker, inner = context.statusTracker(), context._jsc.sc()
+    inner.listenerBus().waitUntilEmpty()
+    stages = {stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds}
+    attempts = [inner.statusStore().lastStageAttempt(stage) for stage in stages if tracker.getStageInfo(stage)]
+    return result, sum(attempt.shuffleWriteRecords() for attempt in attempts)
+
+
 @contextmanager
 def session_settings(spark, settings):
     before = {key: spark.conf.get(key, None) for key in settings}

@@ -13,6 +13,7 @@ from trigraph import filesystem
 from trigraph.plans import limits
 from trigraph.plans.aggregates import add_up, with_offsets
 from trigraph.plans.scratch import materialize, scratch_scope, shared_root
+from trigraph.plans.sieve import sift
 from trigraph.plans.skew import HotKeys, LookupTable, sized
 
 
@@ -64,6 +65,15 @@ def test_few_rows_are_not_broadcast_if_they_are_long(spark, payload, length, met
         assert method in final_plan(rows.join(sized(values, 20), "key"))
 
 
+@pytest.mark.parametrize(("broadcast_rows", "most_passing"), [(100, 2_500), (1, 20_000), (0, 20_000)])
+def test_a_sieve_loses_no_match_and_passes_few_strangers(spark, broadcast_rows, most_passing):
+    rows = spark.range(20_000).selectExpr("id", "nullif(id, 0) AS key")
+    with session_settings(spark, {limits.BROADCAST_ROWS.key: str(broadcast_rows)}):
+        passing, others = map(rows_of, sift(rows, rows.where("id % 10 = 0").select("key"), 2_000))
+    assert sorted(passing + others) == rows_of(rows)
+    assert len(passing) <= most_passing and all(number % 10 for number, _ in others)
+
+
 def test_add_up_fills_gaps_with_zero(spark):
     keys = frame(spark, [("a",), ("b",), ("c",)], "key string")
     left = frame(spark, [("a", 1), ("a", 2)], "key string, x int")

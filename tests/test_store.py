@@ -6,7 +6,8 @@ import re
 
 import pytest
 
-from tests.helpers import Stop, final_plan, frame, rows_of, unreadable
+from tests.helpers import Stop, final_plan, frame, rows_of, session_settings, shuffled_rows, unreadable
+from trigraph.plans import limits
 from trigraph.sources.store import Table, TableStore
 
 LOG = Table("log", "key int, value int")
@@ -87,3 +88,21 @@ def test_a_table_that_loses_all_its_rows_stays_empty(spark, tmp_path):
     for value in (1, 0):
         store.run_once(str(value), write, [(1, value)], [STOCK])
     assert rows_of(TableStore(spark, str(tmp_path)).read(STOCK)) == []
+
+
+@pytest.fixture
+def large_store(spark, tmp_path):
+    """A table of 20,000 rows in four buckets, under limits at which 1,000 keys are too many to broadcast."""
+    low = {limits.BROADCAST_ROWS.key: "100", limits.BUCKET_ROWS.key: "8000"}
+    with session_settings(spark, low | {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        store, rows = TableStore(spark, str(tmp_path)), frame(spark, [(key, 1) for key in range(20_000)], STOCK.schema)
+        store.run_once("base", lambda batch: batch.replace(STOCK, rows, size=20_000))
+        yield store
+
+
+def test_a_large_upsert_does_not_shuffle_the_rows_that_it_keeps(spark, large_store):
+    changed = {key: key % 3 for key in range(0, 21_000, 20)}
+    _, moved = shuffled_rows(spark, lambda: large_store.run_once("changes", write, list(changed.items()), [STOCK]))
+    expected = dict.fromkeys(range(20_000), 1) | changed
+    assert rows_of(large_store.read(STOCK)) == sorted(row for row in expected.items() if row[1])
+    assert moved < 5_000

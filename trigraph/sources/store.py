@@ -23,10 +23,13 @@ from pyspark.sql.types import StructType
 from trigraph import filesystem
 from trigraph.plans.limits import BUCKET_ROWS
 from trigraph.plans.scratch import scratch_scope
-from trigraph.plans.skew import LookupTable
+from trigraph.plans.sieve import sift
+from trigraph.plans.skew import HotKeys, LookupTable
 
 # This bounds a marker, and the bucket numbers that are collected for it. Larger tables get larger buckets.
 MAX_BUCKETS = 1 << 16
+# A large upsert adds a file to each bucket, so one batch in this many gathers the buckets again.
+_GATHER_EVERY = 8
 
 
 @dataclass(frozen=True)
@@ -199,8 +202,17 @@ class Batch:
         """Rewrite the buckets of ``keys``, or all of a table that has outgrown its buckets."""
         buckets = max(len(before.writers), self._buckets_for(before.rows + fresh.size))
         touched = table.buckets_of(keys.rows, buckets) if buckets == len(before.writers) else range(buckets)
-        others = keys.join(self.store._scan(table, before, touched), how="left_anti")
-        saved = self._save(table, others.unionByName(fresh.rows), buckets)
+        old, in_place = self.store._scan(table, before, touched), None
+        if keys.fits_broadcast:
+            others = keys.join(old, how="left_anti")
+        else:
+            suspects, in_place = sift(old, table.typed(keys.rows.select(*keys.key)), keys.size)
+            marks = keys.view(lambda rows: rows.selectExpr(*keys.key, "true AS _replaced"))
+            others = marks.join(suspects, how="left", hot=HotKeys() if keys.key == table.key else None)
+            others = others.where("_replaced IS NULL").drop("_replaced")
+            if buckets != len(before.writers) or self.store.finished % _GATHER_EVERY == 0:
+                others, in_place = others.unionByName(in_place), None
+        saved = self._save(table, others.unionByName(fresh.rows), buckets, in_place)
         if len(touched) == buckets:
             return saved
         writers = [saved.last if bucket in touched else batch for bucket, batch in enumerate(before.writers)]
@@ -209,8 +221,11 @@ class Batch:
     def _buckets_for(self, size: int) -> int:
         return min(1 << (max(size - 1, 0) // BUCKET_ROWS.within(self.store.spark)).bit_length(), MAX_BUCKETS)
 
-    def _save(self, table: Table, rows: DataFrame, buckets: int = 0) -> _Version:
-        """Write this batch's partition, and return the version that consists of it alone."""
+    def _save(self, table: Table, rows: DataFrame, buckets: int = 0, in_place: DataFrame | None = None) -> _Version:
+        """Write this batch's partition, and return the version that consists of it alone.
+
+        ``in_place`` are further rows that come from the table's own buckets, and so need no shuffle.
+        """
         if table.name in self.written:
             raise ValueError(f"a batch can write {table.name} only once")
         spark, number, folder = self.store.spark, self.store.finished, f"{self.store.root}/{table.name}"
@@ -221,6 +236,9 @@ class Batch:
             rows, subfolders = rows.withColumn("_bucket", table.bucket(buckets)), ["_bucket"]
         # Rebalancing splits the bucket of a hot key over several tasks.
         rows, counted = rows.hint("rebalance", "_bucket") if buckets > 1 else rows, Observation()
-        rows.observe(counted, F.expr("count(1) AS rows")).write.parquet(partition, partitionBy=subfolders)
+        if in_place is not None:
+            rows = rows.unionByName(in_place.withColumn("_bucket", table.bucket(buckets)))
+        writer = rows.observe(counted, F.expr("count(1) AS rows")).write
+        writer.parquet(partition, partitionBy=subfolders, compression="zstd")
         self.written.add(table.name)
         return _Version(number, number, counted.get["rows"], [number] * buckets)
