@@ -8,8 +8,10 @@ from itertools import combinations
 import pytest
 
 from tests.brute_force import SmallGraph, after_changes, valid
-from tests.helpers import HUB, SECOND_HUB, random_changes, rows_of, table
+from tests.helpers import HUB, SECOND_HUB, random_changes, rows_of, session_settings, shuffled_rows, table
 from trigraph.operators import changes, links
+from trigraph.operators import links
+from trigraph.plans import limits
 
 
 def test_pair_scores_with_hot_vertices_on_both_sides(spark, tight_limits, tangled, tangled_truth):
@@ -61,3 +63,11 @@ def test_daily_history_by_shuffle(spark, tight_limits, tangled, tangled_truth):
         graph = after_changes(tangled_truth, [row for row in log if row[4] and row[4].date() <= day])
         expected.append((day, len(graph.edges), len(graph.triangles)))
     assert rows_of(changes.triangle_count_by_day(tangled, table(spark, "edge_changes", log))) == expected
+
+
+def test_many_pairs_shuffle_only_the_neighbors_that_they_walk(spark):
+    arcs = spark.range(20_000).selectExpr("id DIV 2 AS vertex", "id AS w")
+    seeds = spark.range(300).selectExpr("id AS vertex", "2 AS degree_u", "2 AS degree_v")
+    with session_settings(spark, {limits.BROADCAST_ROWS.key: "100", "spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        steps, moved = shuffled_rows(spark, lambda: rows_of(links._walk_by_shuffle(arcs, seeds, ["vertex"])))
+    assert steps == [(w // 2, w, 2, 2) for w in range(600)] and moved < 5_000

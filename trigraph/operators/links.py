@@ -10,6 +10,7 @@ from trigraph.graph import Graph, Neighborhoods
 from trigraph.plans.aggregates import add_up, count_by
 from trigraph.plans.limits import HOT_KEY_ROWS
 from trigraph.plans.scratch import ScratchTable, materialize
+from trigraph.plans.sieve import sift
 from trigraph.plans.sizes import may_broadcast, row_bytes
 from trigraph.plans.skew import HotKeys, LookupTable, tiled_self_join
 
@@ -69,7 +70,11 @@ def _walk_by_shuffle(arcs: DataFrame, seeds: DataFrame, key: list[str]) -> DataF
     loads = LookupTable(loads, key, load="arcs")
     popular = HotKeys.from_counts(loads.rows, key, F.col("seeds"))
     # Hubs are mostly the far end of their pairs. Their unused arcs are dropped by a salted join.
-    arcs = loads.join(arcs, how="left_semi", hot=HotKeys() if loads.fits_broadcast else HotKeys.from_sample(arcs, key))
+    if loads.fits_broadcast:
+        arcs = loads.join(arcs, how="left_semi")
+    else:
+        starts = loads.view(lambda rows: rows.select(*key))
+        arcs = starts.join(sift(arcs, starts.rows, starts.size)[0], hot=HotKeys.from_sample(arcs, key))
     arcs, seeds = popular.replicate(arcs, key, "share"), popular.scatter(seeds, key, "share")
     return loads.hot.join(arcs, seeds, key, also=["share"]).drop("share")
 
