@@ -164,3 +164,10 @@ def test_triangles_span_files_that_arrive_apart(spark, tmp_path):
         ("b", "2.txt", "\ufeff1,2", "not_integer"),
         ("b", "3 [x].gz", "\ufeff5,6", "not_integer"),
     ]
+
+
+def test_the_ledger_has_its_buckets_before_the_first_batch(spark, tmp_path):
+    store, base = TableStore(spark, str(tmp_path)), graph_of(spark, [(vertex, vertex + 1) for vertex in range(500)])
+    with session_settings(spark, {limits.BUCKET_ROWS.key: "150"}):
+        store.run_once("base", edge_ledger.load_base, base)
+    assert len(list(tmp_path.glob("pairs/_batch=0/_bucket=*"))) == 4

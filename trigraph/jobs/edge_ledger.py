@@ -27,7 +27,8 @@ def load_base(batch: Batch, base: Graph) -> Graph:
     """Store the graph that the changes start from, and return it as stored."""
     base.require_single()
     rows = base.edges.selectExpr("u", "v", "true AS present", "NULL AS changed_at", "NULL AS change_id", "1 AS step")
-    return Graph(batch.replace(PAIRS, rows).select("u", "v"))
+    # With its buckets in place from the start, no batch has to shuffle the whole ledger.
+    return Graph(batch.replace(PAIRS, rows, size=base.pairs.count()).select("u", "v"))
 
 
 def load_base_with_neighbors(batch: Batch, base: Graph) -> Graph:
