@@ -23,6 +23,7 @@ from tests.helpers import (
     graph_of,
     rows_of,
     session_settings,
+    shuffled_bytes,
     table,
 )
 from trigraph.functions.coloring import LinearColoring, Runs
@@ -224,3 +225,12 @@ def test_the_count_by_triples_joins_pieces_by_color_and_lists_no_triangle(tight_
     assert rows_of(result) == expected
     plan = final_plan(result)
     assert re.search(r"Join \[run#\d+, color#\d+, b#", plan) and "explode(if" not in plan
+
+
+def test_the_count_by_triples_sends_only_ids_that_could_close_an_edge(spark):
+    hubs, leaves = range(-60, 0), range(400)
+    graph = graph_of(spark, [*((hub, leaf) for hub in hubs for leaf in leaves), *zip(hubs[::2], hubs[1::2])])
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        result = color_groups.exact_triangle_count(graph, Runs([LinearColoring(1, a=1, b=0)]))
+        assert shuffled_bytes(result) < 250 * len(hubs) * len(leaves)
+    assert result.first().triangles == 30 * len(leaves)
