@@ -5,8 +5,10 @@ from __future__ import annotations
 from collections import Counter
 
 from tests.brute_force import SmallGraph
-from tests.helpers import graph_of, rows_of, tangled_edges
+from tests.helpers import clique, graph_of, rows_of, session_settings, tangled_edges
 from trigraph.operators.circles import neighbor_circles
+from trigraph.plans import limits
+from trigraph.plans.scratch import materialize
 from trigraph.queries import cohesion
 
 
@@ -33,3 +35,18 @@ def test_a_hub_s_long_circles_are_joined_up_across_blocks(spark, tight_limits):
 def test_graphs_without_triangles(spark):
     assert rows_of(neighbor_circles(graph_of(spark, [(1, 2), (3, 3)]))) == [(1, 2, 1, 0), (2, 1, 1, 0)]
     assert rows_of(neighbor_circles(graph_of(spark, []))) == []
+
+
+def test_only_the_arcs_of_hubs_are_stored_to_be_joined_up(spark, monkeypatch):
+    tables = []
+
+    def recording(rows):
+        tables.append(materialize(rows))
+        return tables[-1]
+
+    monkeypatch.setattr("trigraph.operators.circles.materialize", recording)
+    graph = graph_of(spark, [edge for x in range(0, 400, 2) for edge in clique([-1, x, x + 1])])
+    with session_settings(spark, {limits.HOT_KEY_ROWS.key: "40"}):
+        found = rows_of(neighbor_circles(graph))
+    assert found == [(-1, x, 2, 1) for x in range(0, 400, 2)] + [(x, -1, 2, 1) for x in range(400)]
+    assert {table.count for table in tables if "arc" in table.rows.columns} == {400}

@@ -13,11 +13,10 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trigraph.functions.measures import sorted_triple
 from trigraph.graph import Graph
 from trigraph.operators._blocks import label_components_with_degrees, map_blocks
 from trigraph.operators.components import component_labels
-from trigraph.operators.triangles import CORNERS, triangles
+from trigraph.operators.triangles import ranked_triangles
 from trigraph.plans.limits import TASK_ROWS
 from trigraph.plans.scratch import ScratchTable, materialize
 from trigraph.plans.skew import HotKeys, LookupTable
@@ -37,21 +36,16 @@ def neighbor_circles(graph: Graph) -> DataFrame:
 
 def circle_members(graph: Graph) -> DataFrame:
     """Each ``vertex, neighbor`` with an arbitrary ``label`` of its circle and its ``support``, the triangles on it."""
-    graph.require_single()
-    # Edges are numbered in order, so a triangle's numbers ascend as its sides do. They are stored before any use.
-    ordered = graph.edges.select("u", "v").orderBy("u", "v")
-    edges = materialize(ordered.withColumn("edge", F.monotonically_increasing_id())).rows
-    sides = sorted_triple(("edge_1", "edge_2", "edge_3"), ("uv", "uw", "vw"))
-    found = materialize(triangles(Graph(edges), carry="edge").select(*CORNERS, *sides))
-    arcs = edges.selectExpr("stack(2, u, v, 2 * edge, v, u, 2 * edge + 1) AS (vertex, neighbor, arc)")
-    return arcs.join(_labeled_arcs(found), "arc", "left").selectExpr(
+    edges, found = ranked_triangles(graph)
+    arcs = edges.selectExpr("stack(2, a, b, 2 * edge, b, a, 2 * edge + 1) AS (vertex, neighbor, arc)")
+    return arcs.join(_labeled_arcs(materialize(found)), "arc", "left").selectExpr(
         "vertex", "neighbor", "coalesce(label, arc) AS label", "coalesce(support, 0) AS support"
     )
 
 
 def _links(found: DataFrame) -> DataFrame:
     """The two arcs ``u, v`` at each corner, ``center``, of the triangles."""
-    corners = "u, 2 * uv, 2 * uw, v, 2 * uv + 1, 2 * vw, w, 2 * uw + 1, 2 * vw + 1"
+    corners = "a, 2 * ab, 2 * ac, b, 2 * ab + 1, 2 * bc, c, 2 * ac + 1, 2 * bc + 1"
     return found.selectExpr(f"stack(3, {corners}) AS (center, x, y)").toDF("center", "u", "v")
 
 
@@ -60,15 +54,20 @@ def _labeled_arcs(found: ScratchTable) -> DataFrame:
     hubs = HotKeys.from_sample(found.rows, ["center"], _links)
     partitions = int(found.rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     blocks = max(partitions, math.ceil(3 * found.count / TASK_ROWS.of(found.rows)))
-    links = hubs.scatter(_links(found.rows), ["center"], "piece").repartition(blocks, "center", "piece")
-    pieces = map_blocks(links, label_components_with_degrees, "vertex bigint, label bigint, degree bigint")
-    pieces = pieces.toDF("arc", "label", "support")
+    links, at_hub = _links(found.rows), hubs.holds(["center"])
+
+    def labeled(some: DataFrame, *key: str) -> DataFrame:
+        schema = "vertex bigint, label bigint, degree bigint"
+        labels = map_blocks(some.repartition(blocks, *key), label_components_with_degrees, schema)
+        return labels.toDF("arc", "label", "support")
+
+    finished = labeled(links.where(~at_hub), "center")
     if not hubs:
-        return pieces
+        return finished
 
     # An arc that is in several blocks ties their labels together.
-    pieces = materialize(pieces).rows
+    pieces = materialize(labeled(hubs.scatter(links.where(at_hub), ["center"], "piece"), "center", "piece")).rows
     arcs = materialize(pieces.groupBy("arc").agg(F.expr("min(label) AS lead"), F.expr("sum(support) AS support"))).rows
     ties = Graph.from_edges(pieces.join(arcs, "arc"), "label", "lead").stored()
     joined = LookupTable(component_labels(ties), ["vertex"]).join(arcs, "lead", "left")
-    return joined.selectExpr("arc", "coalesce(label_lead, lead) AS label", "support")
+    return finished.union(joined.selectExpr("arc", "coalesce(label_lead, lead) AS label", "support"))

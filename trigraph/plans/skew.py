@@ -86,6 +86,10 @@ class HotKeys:
     def __bool__(self) -> bool:
         return bool(self.pieces)
 
+    def holds(self, key: Sequence[str]) -> Column:
+        """Whether a row's ``key`` is split into pieces."""
+        return self._pieces_of(key) > 1
+
     def scatter(self, rows: DataFrame, key: Sequence[str], salt: str, by: Sequence[str] = ()) -> DataFrame:
         """Add the column ``salt``, which deals each hot key's rows over its pieces ``by`` some or all columns."""
         # A salt that might be null would be computed a second time, for a null filter below the join.
