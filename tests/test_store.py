@@ -106,3 +106,9 @@ def test_a_large_upsert_does_not_shuffle_the_rows_that_it_keeps(spark, large_sto
     expected = dict.fromkeys(range(20_000), 1) | changed
     assert rows_of(large_store.read(STOCK)) == sorted(row for row in expected.items() if row[1])
     assert moved < 5_000
+
+
+def test_a_large_lookup_does_not_shuffle_the_rows_that_it_passes_over(spark, large_store):
+    keys = spark.range(2_000).selectExpr("int(id DIV 2 * 20) AS key")
+    found, moved = shuffled_rows(spark, lambda: rows_of(large_store.read(STOCK, matching=keys)))
+    assert found == [(key, 1) for key in range(0, 20_000, 20)] and moved < 5_000

@@ -113,8 +113,14 @@ class TableStore:
         key columns that decide the bucket, and only their buckets are read. The result can be
         evaluated until two more batches have finished.
         """
-        rows = self._near(table, self._versions.get(table.name), matching)
-        return rows if matching is None else rows.join(matching.distinct(), matching.columns, "left_semi")
+        version = self._versions.get(table.name)
+        rows = self._near(table, version, matching)
+        if matching is None:
+            return rows
+        if version is None or version.rows <= BUCKET_ROWS.within(self.spark):
+            return rows.join(matching.distinct(), matching.columns, "left_semi")
+        keys = table.typed(matching).distinct()
+        return sift(rows, keys, matching.count())[0].join(keys, matching.columns)
 
     def run_once(self, name: str, write: Callable[..., object], *arguments: object) -> None:
         """Call ``write(batch, *arguments)`` and publish what it wrote, unless ``name`` is finished."""
