@@ -234,3 +234,11 @@ def test_the_count_by_triples_sends_only_ids_that_could_close_an_edge(spark):
         result = color_groups.exact_triangle_count(graph, Runs([LinearColoring(1, a=1, b=0)]))
         assert shuffled_bytes(result) < 250 * len(hubs) * len(leaves)
     assert result.first().triangles == 30 * len(leaves)
+
+
+def test_edges_are_counted_in_tasks_of_bounded_size(spark):
+    rows = [(x, x + 1) for x in range(1000)] + [(1, 0)] * 1000 + [(5, 5), (None, 3)]
+    with session_settings(spark, {limits.TASK_ROWS.key: "300"}):
+        result = structure.edge_count(frame(spark, rows, "src bigint, dst bigint"))
+    assert re.search(r"hashpartitioning\(u#\d+L, v#\d+L, 20\)", final_plan(result))
+    assert rows_of(result) == [(2002, 1, 1, 1000, 1000, 1001)]

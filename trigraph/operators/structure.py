@@ -2,39 +2,51 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trigraph.graph import Graph, both_directions
-from trigraph.plans.aggregates import add_up, with_offsets
+from trigraph.plans.aggregates import count_by, with_offsets
+from trigraph.plans.limits import TASK_ROWS
+from trigraph.plans.scratch import materialize
+from trigraph.plans.skew import rough_sizes
 
 # A sketch of 2**14 hashes is exact up to that many values and has a standard error of 0.8% beyond.
 _SKETCH_LOG_SIZE = 14
 
 
 def edge_count(edges: DataFrame) -> DataFrame:
-    """Account for every row ``src, dst`` of a raw edge table, in one scan and one row.
+    """Account for every row ``src, dst`` of a raw edge table, in one row.
 
     ``num_edges = null_rows + loops + repeats + simple_edges``, and ``vertices`` counts the
     endpoints of the simple edges.
     """
-    complete = "src IS NOT NULL AND dst IS NOT NULL"
-    pairs = edges.selectExpr(f"if({complete}, least(src, dst), NULL) AS u", "greatest(src, dst) AS v")
-    # Each distinct pair reports to both its ends and is tallied at the first. Grouping by vertex
-    # then yields the tallies and the distinct vertices together.
-    ends = pairs.groupBy("u", "v").count().selectExpr("*", "posexplode(array(u, v)) AS (end, vertex)")
-    per_vertex = add_up(
-        ends.selectExpr(
-            "if(u < v, vertex, NULL) AS vertex",
-            "if(end = 0, count, 0) AS num_edges",
-            "if(end = 0 AND u IS NULL, count, 0) AS null_rows",
-            "if(end = 0 AND u = v, count, 0) AS loops",
-            "if(end = 0 AND u < v, count - 1, 0) AS repeats",
-            "if(end = 0 AND u < v, 1, 0) AS simple_edges",
-        ),
-        by=["vertex"],
+    tallies = edges.selectExpr("count(1)", "count_if(src IS NULL OR dst IS NULL)", "count_if(src = dst)").first()
+    num_edges, null_rows, loops = tallies
+    links = num_edges - null_rows - loops
+    pairs = edges.where("src != dst").selectExpr("least(src, dst) AS u", "greatest(src, dst) AS v")
+    degrees = count_by(Graph(_distinct_pairs(pairs, links)).endpoints, ["vertex"], "degree")
+    return degrees.selectExpr("coalesce(sum(degree), 0) DIV 2 AS simple_edges", "count(1) AS vertices").selectExpr(
+        f"{num_edges}L AS num_edges",
+        f"{null_rows}L AS null_rows",
+        f"{loops}L AS loops",
+        f"{links}L - simple_edges AS repeats",
+        "*",
     )
-    return add_up(per_vertex.withColumn("vertices", F.expr("int(vertex IS NOT NULL)")).drop("vertex"))
+
+
+def _distinct_pairs(pairs: DataFrame, count: int) -> DataFrame:
+    """Drop the repeats among ``count`` rows ``u, v``, in tasks whose size doesn't depend on that of the files."""
+    # A task hashes its pairs, and then up to twice as many ends.
+    share = max(TASK_ROWS.of(pairs) // 3, 1)
+    if count <= share:
+        return pairs.distinct()
+    # A pair whose copies would fill a task stays out of the shuffle. There are fewer of those than tasks.
+    frequent = materialize(rough_sizes(pairs, ["u", "v"], share).where(F.col("size") > share).drop("size")).rows
+    others = pairs.join(F.broadcast(frequent), ["u", "v"], "left_anti")
+    return others.repartition(math.ceil(count / share), "u", "v").distinct().union(frequent)
 
 
 def approx_graph_size(edges: DataFrame) -> DataFrame:
