@@ -2,18 +2,29 @@
 
 from __future__ import annotations
 
+import sys
+
+import numpy as np
+import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from trigraph.graph import Graph
+from trigraph.operators._triangle_blocks import Found, send_home, spread, triangle_blocks
 from trigraph.operators.clustering import edge_support
 from trigraph.operators.cohesion import community_labels
 from trigraph.operators.components import component_labels
-from trigraph.operators.triangles import CORNERS, numbered_triangles, triangle_corners, triangles
-from trigraph.plans.aggregates import add_up, stack
+from trigraph.operators.triangles import numbered_triangles
+from trigraph.plans.aggregates import count_by, stack
+from trigraph.plans.arrays import find, totals
+from trigraph.plans.blocks import Batches, Block
 from trigraph.plans.scratch import materialize
 from trigraph.plans.skew import LookupTable
 
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 
 def triangle_communities(graph: Graph) -> DataFrame:
     """Group the edges that are joined by chains of triangles, each sharing an edge with the next.
@@ -58,21 +69,57 @@ def cohesive_communities(graph: Graph) -> DataFrame:
     Returns each ``vertex`` with its ``community``, named by its smallest member, its ``triangles``
     and the ``triangles_inside`` the community. A vertex without triangles is on its own.
     """
-    graph.require_single()
-    found = materialize(triangles(graph)).rows
-    members = _named_by_smallest(community_labels(graph, found), "vertex", "community")
-    everyone = graph.degrees.rows.join(members, "vertex", "left")
-    everyone = everyone.withColumn("community", F.coalesce("community", "vertex"))
-    return with_triangles_kept(graph, found, everyone, "community")
-
-
-def with_triangles_kept(graph: Graph, found: DataFrame, assignment: DataFrame, part: str) -> DataFrame:
-    """Add to each row ``vertex, <part>`` its ``triangles`` in ``found`` and the ``triangles_inside`` its part."""
-    parts = LookupTable(assignment.select("vertex", part), ["vertex"])
-    placed = parts.join_each(found, CORNERS, hot=graph.hubs)
-    whole = f"int({part}_u = {part}_v AND {part}_v = {part}_w) AS triangles_inside"
-    counts = add_up(triangle_corners(placed.selectExpr(*CORNERS, "1 AS triangles", whole)), by=["vertex"])
-    return parts.rows.join(counts, "vertex", "left").fillna(0, ["triangles", "triangles_inside"])
+    with triangle_blocks(graph) as found:
+        members = _named_by_smallest(community_labels(graph, found), "vertex", "community")
+        everyone = members.unionByName(found.loose_vertices().withColumn("community", F.col("vertex")))
+        return with_triangles_kept(graph, found, everyone, "community")
+
+
+def with_triangles_kept(graph: Graph, found: Found | None, assignment: DataFrame, part: str) -> DataFrame:
+    """Add to each row ``vertex, <part>`` its ``triangles`` in ``found`` and the ``triangles_inside`` its part.
+
+    A triangle counts only if all its corners have a row.
+    """
+    rows = assignment.select("vertex", part)
+    vertex_type, part_type = (column.dataType for column in rows.schema)
+    if not isinstance(part_type, IntegralType):
+        rows = materialize(rows).rows
+        numbered = count_by(rows, [part], "_size").withColumn("_number", F.monotonically_increasing_id())
+        numbered = LookupTable(numbered, [part], load="_size").join(rows, how="left")
+        counts = with_triangles_kept(graph, found, numbered, "_number").drop("_number")
+        return rows.join(counts, "vertex", "left").fillna(0, ["triangles", "triangles_inside"])
+    columns = [form.format(name) for name in rows.columns for form in ("coalesce({}, 0)", "int({} IS NOT NULL)")]
+    with triangle_blocks(graph, found, degrees=False) as held:
+        placed = held.run(_spread_parts, held.blocks.deal(rows.selectExpr(*columns), "rows"))
+        schema = "vertex bigint, part bigint, triangles bigint, triangles_inside bigint"
+        counts = materialize(held.run(_add_up_kept, held.run(_count_kept, placed), schema=schema)).rows
+    typed = {"vertex": F.col("vertex").cast(vertex_type), "part": F.col("part").cast(part_type)}
+    return counts.withColumns(typed).withColumnRenamed("part", part)
+
+
+def _spread_parts(block: Block) -> Batches:
+    rows = block.read("rows", 4)
+    named = rows[:, rows[1] == 1]
+    place = find(block.read("own", 2)[:1], named[:1])
+    yield spread(block, "parts", *(np.append(column, 0)[place] for column in named[1:]))
+    yield block.keep("rows", *rows, ascending=True)
+
+
+def _count_kept(block: Block) -> Batches:
+    corners, (has_row, part, has_part) = block.read("corners", 3), block.read("parts", 3)
+    whole = has_part[corners].all(axis=0) & (part[corners] == part[corners[0]]).all(axis=0)
+    kinds = has_row[corners].all(axis=0), whole
+    yield send_home(block, "counts", *(np.bincount(corners[:, kind].ravel(), minlength=len(part)) for kind in kinds))
+    yield block.keep("rows", *block.read("rows", 4), ascending=True)
+
+
+def _add_up_kept(block: Block) -> Batches:
+    vertex, has_vertex, part, has_part = block.read("rows", 4)
+    own, asked = block.read("own", 2)[0], block.read("askers", 2)[0]
+    place = np.where(has_vertex, find([vertex], [own]), len(own))
+    counts = [totals(asked, column, len(own) + 1)[place] for column in block.read("counts", 2)]
+    columns = [pa.array(vertex, mask=has_vertex == 0), pa.array(part, mask=has_part == 0), *counts]
+    yield pa.record_batch(columns, ["vertex", "part", "triangles", "triangles_inside"])
 
 
 def _named_by_smallest(labeled: DataFrame, member: str, name: str) -> DataFrame:
