@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from tests.helpers import clique, graph_of, rows_of, session_settings, shuffled_rows
-from trigraph.operators import communities
+from trigraph.operators import communities, sharding
 from trigraph.plans import limits
 
 CIRCLES = [range(start, start + 30) for start in range(0, 1600, 100)]
@@ -23,3 +23,9 @@ def test_no_step_toward_communities_shuffles_the_triangles(spark, circles):
     found, moved = shuffled_rows(spark, lambda: rows_of(communities.cohesive_communities(circles)))
     assert found == [(x, circle[0], TRIANGLES_AT_A_VERTEX, TRIANGLES_AT_A_VERTEX) for circle in CIRCLES for x in circle]
     assert moved < TRIANGLES / 10
+
+
+def test_no_pass_over_the_shards_shuffles_the_triangles(spark, circles):
+    found, moved = shuffled_rows(spark, lambda: rows_of(sharding.triangle_preserving_shards(circles, 4)))
+    assert len({(vertex // 100, shard) for vertex, shard in found}) == len(CIRCLES)
+    assert sorted(shard for _, shard in found) == sorted([0, 1, 2, 3] * 120) and moved < TRIANGLES / 10
