@@ -4,9 +4,10 @@ from __future__ import annotations
 
 import pytest
 
-from tests.helpers import clique, graph_of, rows_of, session_settings, shuffled_rows
+from tests.helpers import clique, graph_of, rows_of, session_settings, shuffled_rows, table
 from trigraph.operators import communities, sharding
 from trigraph.plans import limits
+from trigraph.queries import cohesion
 
 CIRCLES = [range(start, start + 30) for start in range(0, 1600, 100)]
 EDGES = [edge for circle in CIRCLES for edge in clique(circle)]
@@ -29,3 +30,9 @@ def test_no_pass_over_the_shards_shuffles_the_triangles(spark, circles):
     found, moved = shuffled_rows(spark, lambda: rows_of(sharding.triangle_preserving_shards(circles, 4)))
     assert len({(vertex // 100, shard) for vertex, shard in found}) == len(CIRCLES)
     assert sorted(shard for _, shard in found) == sorted([0, 1, 2, 3] * 120) and moved < TRIANGLES / 10
+
+
+def test_rating_shards_does_not_shuffle_the_triangles(spark, circles, tmp_path):
+    table(spark, "raw_edges", EDGES).write.parquet(str(tmp_path / "raw_edges.parquet"))
+    found, moved = shuffled_rows(spark, lambda: rows_of(cohesion.shard_quality(spark, str(tmp_path))))
+    assert found[0] == ("communities", 8, 1.0, TRIANGLES, 1.0) and moved < TRIANGLES / 10
