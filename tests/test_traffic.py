@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from tests.helpers import clique, graph_of, rows_of, session_settings, shuffled_rows, table
-from trigraph.operators import communities, sharding
+from trigraph.operators import communities, ranking, sharding
 from trigraph.plans import limits
 from trigraph.queries import cohesion
 
@@ -36,3 +36,9 @@ def test_rating_shards_does_not_shuffle_the_triangles(spark, circles, tmp_path):
     table(spark, "raw_edges", EDGES).write.parquet(str(tmp_path / "raw_edges.parquet"))
     found, moved = shuffled_rows(spark, lambda: rows_of(cohesion.shard_quality(spark, str(tmp_path))))
     assert found[0] == ("communities", 8, 1.0, TRIANGLES, 1.0) and moved < TRIANGLES / 10
+
+
+def test_pagerank_shuffles_no_row_per_edge_or_vertex(spark, circles):
+    scores, moved = shuffled_rows(spark, lambda: dict(ranking.triangle_pagerank(circles, iterations=5).collect()))
+    assert scores == pytest.approx({vertex: 1 / 480 for circle in CIRCLES for vertex in circle})
+    assert moved < 2 * len(scores)

@@ -2,16 +2,25 @@
 
 from __future__ import annotations
 
+import sys
+from functools import partial
+
+import numpy as np
+import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from trigraph.graph import Graph
-from trigraph.operators.clustering import supported_edges
+from trigraph.operators._triangle_blocks import send_home, spread, triangle_blocks
 from trigraph.operators.triangles import CORNERS, triangle_corners, triangles
 from trigraph.plans.aggregates import add_up, count_by
+from trigraph.plans.blocks import Batches, Block
 from trigraph.plans.scratch import materialize
 from trigraph.plans.skew import LookupTable
 
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 # Iterations between two written tables. This bounds both the plan's depth and the work that the
 # loss of an executor can undo.
 _ITERATIONS_PER_WRITE = 4
@@ -44,29 +53,49 @@ def top_triangle_vertices(graph: Graph, size: int) -> DataFrame:
 def triangle_pagerank(graph: Graph, iterations: int = 20, damping: float = 0.85) -> DataFrame:
     """Give each ``vertex`` in a triangle its PageRank ``score``, weighting edges by their triangles.
 
-    The weighted neighbor lists are packed once, a hub's into several rows, so an iteration joins
-    one score per vertex and shuffles only pre-summed contributions.
+    That is the same as every triangle passing an equal part of each corner's score to the other two.
+    The triangles stay in their blocks, so an iteration shuffles only bare parts and their sums.
     """
-    graph.require_single()
-    arcs = supported_edges(graph).stored().arcs
-    totals = add_up(arcs.selectExpr("vertex", "1 AS degree", "support AS strength"), by=["vertex"])
-    vertices = LookupTable(totals, ["vertex"], load="degree")
-    lists = (
-        vertices.hot.scatter(vertices.join(arcs), ["vertex"], "slice")
-        .groupBy("vertex", "slice")
-        .agg(F.expr("collect_list(struct(neighbor, support / strength AS share)) AS ties"))
-    )
-    lists = materialize(lists).rows.drop("slice")
-
-    even_share = 1 / max(vertices.size, 1)
-    scores, written = vertices.rows.select("vertex", F.lit(even_share).alias("score")), None
-    for iteration in range(1, iterations + 1):
-        sent = vertices.hot.join(lists, scores, ["vertex"], size=vertices.size).selectExpr("score", "inline(ties)")
-        received = (1 - damping) * even_share + damping * F.expr("sum(score * share)")
-        scores = sent.groupBy(F.col("neighbor").alias("vertex")).agg(received.alias("score"))
-        if iteration % _ITERATIONS_PER_WRITE == 0 and iteration < iterations:
-            previous, written = written, materialize(scores)
-            scores = written.rows
-            if previous:
-                previous.discard()
-    return scores
+    with triangle_blocks(graph, degrees=False) as held:
+        even_share = 1 / max(held.members, 1)
+        scores, received, written = partial(_scores, even_share, 0), [], None
+        for iteration in range(1, iterations + 1):
+            received = [held.run(_pass_on, held.run(partial(_spread_parts, scores), *received))]
+            scores = partial(_scores, even_share, damping)
+            if iteration % _ITERATIONS_PER_WRITE == 0 and iteration < iterations:
+                previous, written = written, materialize(held.run(_keep_totals, *received))
+                received = [written.rows]
+                if previous:
+                    previous.discard()
+        listed = held.run(partial(_list_scores, scores), *received, schema="vertex bigint, score double")
+        return materialize(listed).rows
+
+
+def _received(block: Block) -> np.ndarray:
+    """What each own vertex got in the last iteration. Floating-point numbers travel as their bits."""
+    if (kept := block.read("totals", 1)[0]).size:
+        return kept.view(float)
+    return np.bincount(block.read("askers", 2)[0], block.read("sums", 1)[0].view(float))
+
+
+def _keep_totals(block: Block) -> Batches:
+    yield block.keep("totals", _received(block).view(np.int64))
+
+
+def _scores(even_share: float, damping: float, block: Block) -> np.ndarray:
+    received = _received(block) if damping else np.zeros(block.read("own", 2).shape[1])
+    return (1 - damping) * even_share + damping * received
+
+
+def _spread_parts(scores: partial, block: Block) -> Batches:
+    yield spread(block, "parts", (scores(block) / (2 * block.read("own", 2)[1])).view(np.int64))
+
+
+def _pass_on(block: Block) -> Batches:
+    corners = block.read("corners", 3)
+    u, v, w = block.read("parts", 1)[0].view(float)[corners]
+    yield send_home(block, "sums", np.bincount(corners.ravel(), np.concatenate([v + w, u + w, u + v])).view(np.int64))
+
+
+def _list_scores(scores: partial, block: Block) -> Batches:
+    yield pa.record_batch({"vertex": block.read("own", 2)[0], "score": scores(block)})
