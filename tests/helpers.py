@@ -69,6 +69,17 @@ def shuffled_bytes(result):
 
 def shuffled_rows(spark, action):
     """Call ``action`` and return its result with the number of rows that all its jobs shuffled."""
+    result, attempts = _stages_of(spark, action)
+    return result, sum(attempt.shuffleWriteRecords() for attempt in attempts)
+
+
+def moved_bytes(spark, action):
+    """Call ``action`` and return its result with the bytes that all its jobs shuffled and wrote."""
+    result, attempts = _stages_of(spark, action)
+    return result, sum(attempt.shuffleWriteBytes() + attempt.outputBytes() for attempt in attempts)
+
+
+def _stages_of(spark, action):
     context, group = spark.sparkContext, uuid4().hex
     context.setLocalProperty("spark.jobGroup.id", group)
     try:
@@ -79,7 +90,7 @@ def shuffled_rows(spark, action):
     inner.listenerBus().waitUntilEmpty()
     stages = {stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds}
     attempts = [inner.statusStore().lastStageAttempt(stage) for stage in stages if tracker.getStageInfo(stage)]
-    return result, sum(attempt.shuffleWriteRecords() for attempt in attempts)
+    return result, attempts
 
 
 @contextmanager

@@ -4,8 +4,9 @@ from __future__ import annotations
 
 import pytest
 
-from tests.helpers import clique, graph_of, rows_of, session_settings, shuffled_rows, table
-from trigraph.operators import communities, ranking, sharding
+from tests.helpers import clique, graph_of, moved_bytes, rows_of, session_settings, shuffled_rows, table
+from trigraph.functions.coloring import LinearColoring
+from trigraph.operators import color_groups, communities, ranking, sharding
 from trigraph.plans import limits
 from trigraph.queries import cohesion
 
@@ -42,3 +43,11 @@ def test_pagerank_shuffles_no_row_per_edge_or_vertex(spark, circles):
     scores, moved = shuffled_rows(spark, lambda: dict(ranking.triangle_pagerank(circles, iterations=5).collect()))
     assert scores == pytest.approx({vertex: 1 / 480 for circle in CIRCLES for vertex in circle})
     assert moved < 2 * len(scores)
+
+
+def test_a_unit_searches_only_for_its_own_triangles(spark, circles):
+    coloring = LinearColoring(4, a=1, b=0)
+    copies = color_groups.replicate_edges(circles.stored(), coloring)
+    with session_settings(spark, {limits.BROADCAST_ROWS.key: "1000"}):
+        units, moved = moved_bytes(spark, lambda: rows_of(color_groups.count_in_triple_subgraphs(copies, coloring)))
+    assert sum(unit[-1] for unit in units) == TRIANGLES and moved < 50 * len(EDGES)

@@ -17,7 +17,7 @@ from trigraph.functions.coloring import Coloring, Runs
 from trigraph.functions.literals import parameter_rows, struct_array
 from trigraph.functions.measures import sorted_triple
 from trigraph.graph import Graph
-from trigraph.operators.triangles import CORNERS, triangles, triangles_by_third_color
+from trigraph.operators.triangles import CORNERS, triangle_count_by_colors, triangles, triangles_by_third_color
 from trigraph.plans.aggregates import add_up, count_by
 
 TRIPLE = ("c1", "c2", "c3")
@@ -59,9 +59,9 @@ def count_in_triple_subgraphs(copies: DataFrame, coloring: Coloring, by: Sequenc
     few triples at a time, and the results added up.
     """
     unit, count = (*by, *TRIPLE), "num_colors" if "num_colors" in by else None
-    colors = F.array(*sorted_triple([coloring.color(corner, count) for corner in CORNERS], TRIPLE))
-    own = triangles(Graph(copies, unit)).where(colors == F.array(*TRIPLE))
-    return add_up(copies.selectExpr(*unit, "1 AS edges"), own.selectExpr(*unit, "1 AS triangles"), by=unit)
+    third = F.expr("bigint(c1) + c2 + c3") - coloring.color("a", count) - coloring.color("id", count)
+    own = triangle_count_by_colors(Graph(copies, unit), coloring.color("id", count), third)
+    return add_up(copies.selectExpr(*unit, "1 AS edges"), own, by=unit)
 
 
 def triangles_by_color(graph: Graph, coloring: Coloring) -> DataFrame:

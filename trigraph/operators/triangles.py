@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trigraph.functions.coloring import Coloring, Runs
@@ -108,6 +108,15 @@ def triangles_by_third_color(graph: Graph, runs: Runs) -> DataFrame:
     return paired.selectExpr(*graph.by, "run", "a", "b", "color", f"{_SHARED_COUNT} AS triangles")
 
 
+def triangle_count_by_colors(graph: Graph, color: Column, third: Column) -> DataFrame:
+    """Partial counts of the ``triangles`` with wanted colors, per graph. No other triangle is searched for.
+
+    ``color`` is that of the vertex ``id``, and ``third`` the one wanted of a triangle on the edge ``a, id``.
+    """
+    arcs = _forward_arcs(graph).withColumns({"color": color, "third": third})
+    return _packed_search(arcs, graph.by, graph.sketch.pairs, counted=True).select(*graph.by, "triangles")
+
+
 def triangle_fans(graph: Graph) -> DataFrame:
     """Each edge once, from ``a`` to the higher-ranked ``b``, with the ``thirds`` that rank above both.
 
