@@ -51,3 +51,14 @@ def test_a_unit_searches_only_for_its_own_triangles(spark, circles):
     with session_settings(spark, {limits.BROADCAST_ROWS.key: "1000"}):
         units, moved = moved_bytes(spark, lambda: rows_of(color_groups.count_in_triple_subgraphs(copies, coloring)))
     assert sum(unit[-1] for unit in units) == TRIANGLES and moved < 50 * len(EDGES)
+
+
+def test_chains_of_triangles_are_joined_before_they_are_shuffled(spark, circles):
+    found, moved = shuffled_rows(spark, lambda: rows_of(communities.triangle_communities(circles)))
+    assert found == [(*edge, *circle[:2]) for circle in CIRCLES for edge in clique(circle)]
+    assert moved < len(EDGES)
+
+
+def test_chains_of_triangles_reach_across_blocks(tight_limits, tangled, tangled_truth):
+    expected = sorted((*edge, *root) for edge, root in tangled_truth.triangle_communities().items())
+    assert rows_of(communities.triangle_communities(tangled)) == expected

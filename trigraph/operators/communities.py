@@ -12,13 +12,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
 from trigraph.graph import Graph
-from trigraph.operators._triangle_blocks import Found, send_home, spread, triangle_blocks
+from trigraph.operators._blocks import label_components
+from trigraph.operators._triangle_blocks import Found, gathered_triangles, send_home, spread, triangle_blocks
 from trigraph.operators.clustering import edge_support
 from trigraph.operators.cohesion import community_labels
 from trigraph.operators.components import component_labels
-from trigraph.operators.triangles import numbered_triangles
 from trigraph.plans.aggregates import count_by, stack
-from trigraph.plans.arrays import find, totals
+from trigraph.plans.arrays import find, groups, totals
 from trigraph.plans.blocks import Batches, Block
 from trigraph.plans.scratch import materialize
 from trigraph.plans.skew import LookupTable
@@ -31,12 +31,43 @@ def triangle_communities(graph: Graph) -> DataFrame:
 
     Every edge in a triangle gets its community's smallest edge as ``root_u, root_v``. A vertex
     may belong to several communities.
+
+    Each block joins its own triangles into pieces first, so only the links between pieces are contracted.
     """
-    edges, found = numbered_triangles(graph)
-    chained = found.selectExpr("edge_1 AS src", "explode(array(edge_2, edge_3)) AS dst")
-    labels = component_labels(Graph.from_edges(chained)).withColumnRenamed("vertex", "edge")
-    members = _named_by_smallest(edges.join(labels, "edge").drop("edge"), "struct(u, v)", "root")
-    return members.selectExpr("u", "v", "root.u AS root_u", "root.v AS root_v")
+    blocks, gathered = gathered_triangles(graph)
+    joined = blocks.run(_link_pieces, blocks.deliver(blocks.run(_find_pieces, gathered)))
+    joined = materialize(joined, links=F.expr("coalesce(sum(if(topic = 'links', size, 0)), 0)"))
+    links = Graph.from_edges(blocks.unpack(joined.rows, "links", ["src", "dst"]))
+    labels = component_labels(links, joined.metrics["links"]).withColumnRenamed("vertex", "piece")
+    pieces = blocks.unpack(joined.rows, "pieces", ["piece", "u", "v", "edges"]).join(labels, "piece", "left")
+    pieces = _named_by_smallest(pieces.withColumn("label", F.coalesce("label", "piece")), "struct(u, v)", "root")
+    roots = pieces.selectExpr("piece", "edges", "root.u AS root_u", "root.v AS root_v")
+    edges = blocks.unpack(joined.rows, "edges", ["u", "v", "piece"])
+    return LookupTable(roots, ["piece"], load="edges").join(edges).select("u", "v", "root_u", "root_v")
+
+
+def _find_pieces(block: Block) -> Batches:
+    """Number the block's chains of triangles, and tell each edge's home which of them it is in."""
+    corners = np.sort(block.read("triangles", 3), axis=0)
+    u, v = corners[[0, 0, 1]].ravel(), corners[[1, 2, 2]].ravel()
+    first, number = groups(u, v)
+    u, v, sides = u[first], v[first], number.reshape(3, -1)
+    chained = label_components(pa.table({"u": np.tile(sides[0], 2), "v": sides[1:].ravel()}))
+    smallest, piece = groups(chained["label"].to_numpy())
+    names = np.arange(len(smallest)) * block.blocks.count + block.number
+    yield block.keep("pieces", names, u[smallest], v[smallest], np.bincount(piece), ascending=True)
+    yield block.send("sides", block.home(u, v), u, v, piece)
+
+
+def _link_pieces(block: Block) -> Batches:
+    u, v, piece = block.read("sides", 3)
+    piece = piece * block.blocks.count + block.senders("sides")
+    first, number = groups(u, v)
+    links = np.stack([piece[first][number], piece])
+    links = links[:, links[0] != links[1]]
+    yield block.keep("links", *links[:, groups(*links)[0]], ascending=True)
+    yield block.keep("edges", u[first], v[first], piece[first], ascending=True)
+    yield block.keep("pieces", *block.read("pieces", 4), ascending=True)
 
 
 def structural_clusters(graph: Graph, min_similarity: float = 0.5, min_strong_edges: int = 3) -> DataFrame:
