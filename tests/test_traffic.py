@@ -3,9 +3,12 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.helpers import clique, graph_of, moved_bytes, rows_of, session_settings, shuffled_rows, table
 from trigraph.functions.coloring import LinearColoring
+from trigraph.graph import Graph
+from trigraph.jobs.color_units import count_within_budget
 from trigraph.operators import color_groups, communities, ranking, sharding
 from trigraph.plans import limits
 from trigraph.queries import cohesion
@@ -62,3 +65,10 @@ def test_chains_of_triangles_are_joined_before_they_are_shuffled(spark, circles)
 def test_chains_of_triangles_reach_across_blocks(tight_limits, tangled, tangled_truth):
     expected = sorted((*edge, *root) for edge, root in tangled_truth.triangle_communities().items())
     assert rows_of(communities.triangle_communities(tangled)) == expected
+
+
+def test_copies_of_the_edges_do_not_make_every_vertex_a_hub(spark, circles):
+    graphs = Graph(circles.pairs.withColumn("dataset", F.lit("circles")), ("dataset",))
+    arguments = graphs, graphs.pairs, LinearColoring(1, a=1, b=0), F.lit(1), range(9, 10)
+    counted, moved = shuffled_rows(spark, lambda: count_within_budget(*arguments).first())
+    assert (counted.num_colors, counted.triangles) == (9, TRIANGLES) and moved < 3 * len(EDGES)

@@ -18,7 +18,6 @@ from trigraph.functions.literals import single_row
 from trigraph.graph import Graph
 from trigraph.operators.color_groups import TRIPLE, color_group_sizes, count_in_triple_subgraphs, replicate_edges
 from trigraph.plans.aggregates import add_up
-from trigraph.plans.scratch import materialize
 from trigraph.plans.skew import LookupTable
 from trigraph.sources.edge_files import read_edge_list
 from trigraph.sources.store import Batch, Table, TableStore
@@ -60,7 +59,7 @@ def count_within_budget(
     plans = LookupTable(tried.groupBy(*budgets.columns).agg(fewest), by, load="edges")
 
     planned = Graph(plans.join(graphs.edges), (*by, "num_colors"))
-    units = count_in_triple_subgraphs(materialize(replicate_edges(planned, coloring)).rows, coloring, planned.by)
+    units = count_in_triple_subgraphs(replicate_edges(planned, coloring), coloring, planned.by, graphs.sketch)
     totals = units.groupBy(*by).agg(F.count("*"), F.max("edges"), F.sum("triangles"))
     return plans.rows.join(totals.toDF(*by, "units", "largest_unit", "triangles"), by, "left").fillna(0)
 

@@ -18,9 +18,9 @@ from pyspark.sql import functions as F
 
 from trigraph.functions.coloring import Coloring, Runs
 from trigraph.functions.measures import sorted_triple
-from trigraph.graph import Graph
+from trigraph.graph import DegreeSketch, Graph
 from trigraph.operators._packed_search import ANY_COLOR, closed_wedges
-from trigraph.plans.aggregates import add_up, count_by
+from trigraph.plans.aggregates import add_up, count_by, stack
 from trigraph.plans.scratch import materialize
 from trigraph.plans.skew import LookupTable, shuffled
 
@@ -108,13 +108,16 @@ def triangles_by_third_color(graph: Graph, runs: Runs) -> DataFrame:
     return paired.selectExpr(*graph.by, "run", "a", "b", "color", f"{_SHARED_COUNT} AS triangles")
 
 
-def triangle_count_by_colors(graph: Graph, color: Column, third: Column) -> DataFrame:
-    """Partial counts of the ``triangles`` with wanted colors, per graph. No other triangle is searched for.
+def triangle_count_by_colors(graph: Graph, color: Column, third: Column, sketch: DegreeSketch) -> DataFrame:
+    """Partial counts of each simple graph's ``edges`` and its ``triangles`` with wanted colors, the only ones sought.
 
     ``color`` is that of the vertex ``id``, and ``third`` the one wanted of a triangle on the edge ``a, id``.
+    ``sketch`` ranks the vertices.
     """
-    arcs = _forward_arcs(graph).withColumns({"color": color, "third": third})
-    return _packed_search(arcs, graph.by, graph.sketch.pairs, counted=True).select(*graph.by, "triangles")
+    arcs = _forward_arcs(graph, sketch=sketch).withColumns({"color": color, "third": third})
+    numbers = _numbered_graphs(arcs, graph.by)
+    found = _search_numbered(arcs, numbers, counted=True).select(*graph.by, "triangles")
+    return stack(numbers.rows.selectExpr(*graph.by, "_arcs AS edges"), found)
 
 
 def triangle_fans(graph: Graph) -> DataFrame:
@@ -167,8 +170,15 @@ def _packed_search(arcs: DataFrame, by: Sequence[str], size: int, counted: bool
     """:func:`closed_wedges` for a single graph of about ``size`` arcs, or for those that ``by`` tells apart."""
     if not by:
         return closed_wedges(arcs.withColumn("_graph", F.lit(0)), size, counted)
+    return _search_numbered(arcs, _numbered_graphs(arcs, by), counted)
+
+
+def _numbered_graphs(arcs: DataFrame, by: Sequence[str]) -> LookupTable:
     numbered = count_by(arcs, by, "_arcs").withColumn("_graph", F.monotonically_increasing_id())
-    numbers = LookupTable(numbered, by, load="_arcs", arcs=F.expr("coalesce(sum(_arcs), 0)"))
+    return LookupTable(numbered, by, load="_arcs", arcs=F.expr("coalesce(sum(_arcs), 0)"))
+
+
+def _search_numbered(arcs: DataFrame, numbers: LookupTable, counted: bool) -> DataFrame:
     found = closed_wedges(numbers.join(arcs), numbers.stored.metrics["arcs"], counted)
     return LookupTable(numbers.rows, ["_graph"], load="_arcs").join(found)
 
@@ -206,9 +216,9 @@ def _paired_lists(graph: Graph, carry: str | None = None, every_edge: bool = Fal
     return graph.hubs.join(probes, targets, ["b"], "left" if every_edge else "inner", graph.by, graph.sketch.pairs)
 
 
-def _forward_arcs(graph: Graph, carry: str | None = None) -> DataFrame:
+def _forward_arcs(graph: Graph, carry: str | None = None, sketch: DegreeSketch | None = None) -> DataFrame:
     """The pairs from their lower-ranked end ``a``; ``id`` and ``weight`` describe the other end."""
-    heavy = graph.sketch.heavy
+    heavy = (sketch or graph.sketch).heavy
     # Copies of one row get the same salt, so they have to go before a join that shuffles.
     weighed = heavy.join_each(graph.pairs if heavy.fits_broadcast else graph.edges, ("u", "v"), "left")
     ascending = "coalesce(weight_u, 0) <= coalesce(weight_v, 0)"
