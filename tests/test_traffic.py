@@ -9,7 +9,7 @@ from tests.helpers import clique, graph_of, moved_bytes, rows_of, session_settin
 from trigraph.functions.coloring import LinearColoring
 from trigraph.graph import Graph
 from trigraph.jobs.color_units import count_within_budget
-from trigraph.operators import color_groups, communities, ranking, sharding
+from trigraph.operators import color_groups, communities, links, ranking, sharding
 from trigraph.plans import limits
 from trigraph.queries import cohesion
 
@@ -72,3 +72,10 @@ def test_copies_of_the_edges_do_not_make_every_vertex_a_hub(spark, circles):
     arguments = graphs, graphs.pairs, LinearColoring(1, a=1, b=0), F.lit(1), range(9, 10)
     counted, moved = shuffled_rows(spark, lambda: count_within_budget(*arguments).first())
     assert (counted.num_colors, counted.triangles) == (9, TRIANGLES) and moved < 3 * len(EDGES)
+
+
+def test_closure_candidates_are_verified_without_a_row_per_neighbor(spark, circles):
+    graph = circles.subgraph(circles.pairs.where("(u + v) % 4 != 0"))
+    found, moved = shuffled_rows(spark, lambda: rows_of(links.triadic_closure_candidates(graph)))
+    assert [row[:2] for row in found] == [edge for edge in EDGES if sum(edge) % 4 == 0]
+    assert moved < 6 * len(EDGES)

@@ -2,17 +2,17 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trigraph.functions.measures import ratio
-from trigraph.graph import Graph, Neighborhoods
+from trigraph.graph import Graph, Neighborhoods, both_directions
 from trigraph.plans.aggregates import add_up, count_by
 from trigraph.plans.limits import HOT_KEY_ROWS
 from trigraph.plans.scratch import ScratchTable, materialize
 from trigraph.plans.sieve import sift
 from trigraph.plans.sizes import may_broadcast, row_bytes
-from trigraph.plans.skew import HotKeys, LookupTable, tiled_self_join
+from trigraph.plans.skew import HotKeys, LookupTable, expanded_self_join, sized
 
 # A neighbor set's signature has this many 64-bit words; each neighbor flips one of the bits.
 _SIGNATURE_WORDS = 4
@@ -90,15 +90,15 @@ def pair_scores(graph: Graph, pairs: Graph) -> DataFrame:
     degrees = graph.degrees
     # Keys are hot by how often they are asked for here, which need not follow their degree.
     popular_ends = HotKeys() if degrees.fits_broadcast else pairs.hubs
-    sized = materialize(degrees.join_each(pairs.edges, ("u", "v"), "left", hot=popular_ends).fillna(0)).rows
-    shared, popular_thirds = common_neighbors(graph, sized).select("u", "v", "w"), HotKeys()
+    rated = materialize(degrees.join_each(pairs.edges, ("u", "v"), "left", hot=popular_ends).fillna(0)).rows
+    shared, popular_thirds = common_neighbors(graph, rated).select("u", "v", "w"), HotKeys()
     if not degrees.fits_broadcast:
         shared = materialize(shared).rows
         popular_thirds = HotKeys.from_sample(shared, ["w"])
     weighed = degrees.join(shared, "w", hot=popular_thirds)
     totals = add_up(
-        sized,
-        graph.edges.join(sized, ["u", "v"], "left_semi").selectExpr("u", "v", "1 AS linked"),
+        rated,
+        graph.edges.join(rated, ["u", "v"], "left_semi").selectExpr("u", "v", "1 AS linked"),
         weighed.selectExpr("u", "v", "1 AS common_neighbors", "1 / ln(degree_w) AS adamic_adar"),
         by=["u", "v"],
     )
@@ -120,7 +120,7 @@ def triadic_closure_candidates(graph: Graph, min_common: int = 5, min_jaccard: f
     This is an exact set-similarity join that never lists all two-edge paths. Two lossless filters
     pick the pairs to verify:
 
-    * Order each vertex's neighbors from lowest to highest degree. A pair's first common neighbor
+    * Order each vertex's neighbors from lowest to highest rough degree. A pair's first common neighbor
       must leave room for all the others behind it (Xiao, Wang, Lin and Yu, 2008), so the last
       neighbors of every vertex, which are its hubs, propose no pairs.
     * Every bit in which two signatures differ proves a neighbor that the pair doesn't share
@@ -129,7 +129,6 @@ def triadic_closure_candidates(graph: Graph, min_common: int = 5, min_jaccard: f
     if min_common < 1 or not 0 <= min_jaccard <= 1:
         raise ValueError(f"need min_common >= 1 and 0 <= min_jaccard <= 1, got {min_common} and {min_jaccard}")
     graph.require_single()
-    graph = graph.stored()
 
     def suffices(common: str, union: str) -> str:
         return f"{common} >= {min_common} AND {common} / ({union}) >= {float(min_jaccard)}D"
@@ -138,35 +137,60 @@ def triadic_closure_candidates(graph: Graph, min_common: int = 5, min_jaccard: f
     best_case = f"least(room_1, room_2, (degree_1 + degree_2 - ({differing})) DIV 2)"
     promising = f"vertex_1 < vertex_2 AND {suffices(best_case, f'degree_1 + degree_2 - {best_case}')}"
 
-    proposers = materialize(_neighbors_with_room(graph, min_common).where(suffices("room", "degree")))
-    proposed = tiled_self_join(proposers, "neighbor", F.expr(promising)).selectExpr(
-        "vertex_1 AS u", "vertex_2 AS v", "degree_1 AS degree_u", "degree_2 AS degree_v"
-    )
-    candidates = proposed.distinct().join(graph.edges, ["u", "v"], "left_anti")
+    def proposers(lists: DataFrame) -> DataFrame:
+        # A hub's slices are ordered independently. That can only overstate the room, which loses no pair.
+        placed = lists.selectExpr("*", "posexplode(ids) AS (place, neighbor)")
+        placed = placed.withColumn("room", F.expr("degree - place")).drop("ids", "place", "is_hub")
+        return placed.where(suffices("room", "degree"))
 
-    shared = count_by(common_neighbors(graph, candidates), candidates.columns, "common_neighbors")
+    lists, everyone = _signed_lists(graph, min_common)
+    proposed = expanded_self_join(everyone, proposers, lists.stored.metrics["arcs"], "neighbor", F.expr(promising))
+    proposed = proposed.selectExpr("vertex_1 AS u", "vertex_2 AS v", "degree_1 AS degree_u", "degree_2 AS degree_v")
+    shared = _unlinked_with_common_neighbors(proposed.distinct(), lists, graph.hubs)
     union = "degree_u + degree_v - common_neighbors"
     verified = shared.where(suffices("common_neighbors", union))
     return verified.selectExpr("u", "v", "common_neighbors", f"common_neighbors / ({union}) AS jaccard")
 
 
-def _neighbors_with_room(graph: Graph, min_degree: int) -> DataFrame:
-    """Each arc with its vertex's degree and signature, and ``room``: the neighbors from this one on.
+def _signed_lists(graph: Graph, min_degree: int) -> tuple[LookupTable, DataFrame]:
+    """Store each ``vertex``'s neighbors, ``ids``, rarest first, with their signature and number, ``degree``.
 
-    A hub's neighbors are ordered in independent slices. That can only overstate ``room``, which
-    costs a few more candidates and loses none.
+    A hub's list is cut into slices. In the second table, these have the figures of the whole list.
     """
-    bit = "xxhash64(neighbor)"
-    words = [
-        F.expr(f"bit_xor(if(pmod({bit} >> 6, {_SIGNATURE_WORDS}) = {index}, 1L << int({bit} & 63), 0)) AS word{index}")
+    heavy, bit = graph.sketch.heavy, "xxhash64(neighbor)"
+    words = {
+        f"word{index}": f"if(pmod({bit} >> 6, {_SIGNATURE_WORDS}) = {index}, 1L << int({bit} & 63), 0)"
         for index in range(_SIGNATURE_WORDS)
-    ]
-    profiles = graph.arcs.groupBy("vertex").agg(F.expr("count(1) AS degree"), *words)
-    profiles = LookupTable(profiles, ["vertex"], load="degree")
-    arcs = profiles.view(lambda rows: rows.select("vertex", "degree")).join(graph.arcs, "neighbor")
-    arcs = profiles.view(lambda rows: rows.where(F.col("degree") >= min_degree)).join(arcs)
-
-    part = F.expr(f"pmod(hash(neighbor), ceil(degree / {HOT_KEY_ROWS.of(arcs)}))")
-    rarest_first = Window.partitionBy("vertex", part).orderBy("degree_neighbor", "neighbor")
-    placed = arcs.withColumn("room", F.col("degree") + 1 - F.row_number().over(rarest_first))
-    return placed.where("degree_neighbor > 1").drop("degree_neighbor")
+    }
+    arcs = heavy.join(graph.arcs, "neighbor", "left").fillna(0, ["weight_neighbor"])
+    slices = graph.hubs.scatter(arcs, ["vertex"], "slice", by=["neighbor"]).repartition("vertex", "slice")
+    slices = slices.groupBy("vertex", "slice").agg(
+        F.expr("sort_array(collect_list(struct(weight_neighbor, neighbor))).neighbor AS ids"),
+        F.expr("count(1) AS degree"),
+        *(F.expr(f"bit_xor({flipped}) AS {word}") for word, flipped in words.items()),
+    )
+    slices = slices.drop("slice").withColumn("is_hub", graph.hubs.holds(["vertex"]))
+    slices = slices.where(f"is_hub OR degree >= {min_degree}")
+    lists = LookupTable(slices, ["vertex"], arcs=F.expr("coalesce(sum(degree), 0)"))
+    of_hubs = lists.rows.where("is_hub")
+    whole = of_hubs.groupBy("vertex").agg(F.sum("degree"), *map(F.bit_xor, words)).toDF("vertex", "degree", *words)
+    of_hubs = LookupTable(whole, ["vertex"], load="degree").join(of_hubs.drop("degree", *words))
+    return lists, lists.rows.where("NOT is_hub").unionByName(of_hubs)
+
+
+def _unlinked_with_common_neighbors(pairs: DataFrame, lists: LookupTable, hubs: HotKeys) -> DataFrame:
+    """Count the ``common_neighbors`` of the unlinked ``pairs``: in whole lists, or arc by arc where one is a hub's."""
+    has_hub = hubs.holds(["u"]) | hubs.holds(["v"])
+    stored = materialize(pairs, with_hubs=F.count_if(has_hub))
+    whole = lists.view(lambda rows: rows.where("NOT is_hub").select("vertex", "ids"))
+    met = whole.join(stored.rows.where(~has_hub), "u").where("NOT array_contains(ids_u, v)")
+    met = whole.join(met, "v", hot=None if whole.fits_broadcast else HotKeys.from_sample(stored.rows, ["v"]))
+    counted = met.selectExpr(*pairs.columns, "bigint(size(array_intersect(ids_u, ids_v))) AS common_neighbors")
+    if not stored.metrics["with_hubs"]:
+        return counted
+    others, count = stored.rows.where(has_hub), stored.metrics["with_hubs"]
+    ends = LookupTable(both_directions(others).select("vertex").distinct(), ["vertex"])
+    arcs = ends.join(lists.rows, hot=hubs).selectExpr("vertex", "explode(ids) AS neighbor")
+    linked = arcs.toDF("u", "v").join(sized(others.select("u", "v"), count), ["u", "v"])
+    unlinked = others.join(linked, ["u", "v"], "left_anti")
+    return counted.union(count_by(common_neighbors(Neighborhoods(arcs), unlinked), pairs.columns, "common_neighbors"))

@@ -212,11 +212,29 @@ def tiled_self_join(table: ScratchTable, key: str, condition: Column) -> DataFra
 
     The two sides' columns have the suffixes ``_1`` and ``_2``.
     """
-    rows = table.rows
-    sizes = rough_sizes(rows, [key], above=math.sqrt(HOT_KEY_ROWS.of(rows) * _COMPARISONS_PER_ROW))
-    large = HotKeys.from_counts(sizes, [key], F.pow("size", 2) / _COMPARISONS_PER_ROW)
+    return _self_join(table.rows, key, _large_groups(table.rows, key), table.count).where(condition)
+
+
+def expanded_self_join(
+    stored: DataFrame, expand: Callable[[DataFrame], DataFrame], size: int, key: str, condition: Column
+) -> DataFrame:
+    """:func:`tiled_self_join` on the at most ``size`` rows that ``expand`` makes of ``stored`` ones.
+
+    Small groups are joined apart from the tiles, so that both their sides read one shuffle.
+    """
+    rows, large = expand(stored), _large_groups(stored, key, expand)
+    small, tiled = rows.where(~large.holds([key])), rows.where(large.holds([key]))
+    return _self_join(small, key, HotKeys(), size).union(_self_join(tiled, key, large, size)).where(condition)
+
+
+def _large_groups(rows: DataFrame, key: str, expand: Callable[[DataFrame], DataFrame] | None = None) -> HotKeys:
+    sizes = rough_sizes(rows, [key], math.sqrt(HOT_KEY_ROWS.of(rows) * _COMPARISONS_PER_ROW), expand)
+    return HotKeys.from_counts(sizes, [key], F.pow("size", 2) / _COMPARISONS_PER_ROW)
+
+
+def _self_join(rows: DataFrame, key: str, large: HotKeys, size: int) -> DataFrame:
     first, second = (
         rows.withColumnsRenamed({name: f"{name}_{side}" for name in rows.columns if name != key})
         for side in (1, 2)
     )
-    return large.join(first, second, [key], size=table.count).where(condition)
+    return large.join(first, second, [key], size=size)
