@@ -10,6 +10,7 @@ from trigraph.functions.coloring import LinearColoring
 from trigraph.graph import Graph
 from trigraph.jobs.color_units import count_within_budget
 from trigraph.operators import color_groups, communities, links, ranking, sharding
+from trigraph.operators.triangles import triangle_count_in_colors
 from trigraph.plans import limits
 from trigraph.queries import cohesion
 
@@ -79,3 +80,8 @@ def test_closure_candidates_are_verified_without_a_row_per_neighbor(spark, circl
     found, moved = shuffled_rows(spark, lambda: rows_of(links.triadic_closure_candidates(graph)))
     assert [row[:2] for row in found] == [edge for edge in EDGES if sum(edge) % 4 == 0]
     assert moved < 6 * len(EDGES)
+
+
+def test_an_exact_run_shuffles_no_row_per_piece(spark, circles):
+    counted, moved = shuffled_rows(spark, lambda: rows_of(triangle_count_in_colors(circles, LinearColoring(4, 1, 0))))
+    assert counted == [(TRIANGLES,)] and moved < len(EDGES) / 4

@@ -73,10 +73,11 @@ def triangle_count(graph: Graph) -> DataFrame:
 
 def triangle_count_in_colors(graph: Graph, coloring: Coloring) -> DataFrame:
     """Count the ``triangles`` exactly by :func:`triangles_by_third_color`. The count is the same for every coloring."""
-    return add_up(triangles_by_third_color(graph, Runs([coloring])).select(*graph.by, "triangles"), by=graph.by)
+    counts = triangles_by_third_color(graph, Runs([coloring]), packed=True)
+    return add_up(counts.select(*graph.by, "triangles"), by=graph.by)
 
 
-def triangles_by_third_color(graph: Graph, runs: Runs) -> DataFrame:
+def triangles_by_third_color(graph: Graph, runs: Runs, packed: bool = False) -> DataFrame:
     """For each ``run``, count the ``triangles`` that an edge ``a, b`` closes with higher vertices of one ``color``.
 
     Every forward list is cut into one piece per color, and only pieces of the same color are
@@ -86,7 +87,12 @@ def triangles_by_third_color(graph: Graph, runs: Runs) -> DataFrame:
 
     Most of those rows would close nothing. So each edge first fetches an outline of ``b``'s whole list,
     its lowest rank and a signature, and only the ids of ``a`` that could be in that list are sent.
+
+    With ``packed``, pieces travel in compressed parcels, so that many short ones cost little more than
+    few long ones. Only positive counts are then returned, and one may be divided over several rows.
     """
+    if packed:
+        return _packed_by_third_color(graph, runs)
     # One shuffle by vertex serves all runs, the cutting and the outlines.
     vertex, size = [*graph.by, "vertex"], graph.sketch.pairs
     arcs = _forward_arcs(graph).selectExpr(*graph.by, "a AS vertex", "coalesce(id, 0) AS id", "weight")
@@ -108,6 +114,14 @@ def triangles_by_third_color(graph: Graph, runs: Runs) -> DataFrame:
     return paired.selectExpr(*graph.by, "run", "a", "b", "color", f"{_SHARED_COUNT} AS triangles")
 
 
+def _packed_by_third_color(graph: Graph, runs: Runs) -> DataFrame:
+    arcs = _forward_arcs(graph).withColumnRenamed("a", "vertex").select("*", F.inline(runs.parameters))
+    colors = runs.color("id").alias("color"), F.lit(ANY_COLOR).alias("third")
+    arcs = arcs.select(*graph.by, "run", F.col("vertex").alias("a"), "id", "weight", *colors)
+    counts = _packed_search(arcs, [*graph.by, "run"], graph.sketch.pairs * len(runs), counted=True)
+    return counts.selectExpr(*graph.by, "run", "a", "b", "int(color) AS color", "int(triangles) AS triangles")
+
+
 def triangle_count_by_colors(graph: Graph, color: Column, third: Column, sketch: DegreeSketch) -> DataFrame:
     """Partial counts of each simple graph's ``edges`` and its ``triangles`` with wanted colors, the only ones sought.
 
