@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+from unittest.mock import Mock
+
 import pytest
 from pyspark.sql import functions as F
 
-from tests.helpers import clique, graph_of, moved_bytes, rows_of, session_settings, shuffled_rows, table
+from tests.helpers import clique, graph_of, moved_bytes, rows_of, session_settings, shuffled_rows, table, write_files
 from trigraph.functions.coloring import LinearColoring
 from trigraph.graph import Graph
 from trigraph.jobs.color_units import count_within_budget
@@ -13,6 +15,9 @@ from trigraph.operators import color_groups, communities, links, ranking, shardi
 from trigraph.operators.triangles import triangle_count_in_colors
 from trigraph.plans import limits
 from trigraph.queries import cohesion
+from trigraph.sources.edge_files import DatasetFolders
+from trigraph.sources.store import TableStore
+from trigraph.streaming import growing_graph
 
 CIRCLES = [range(start, start + 30) for start in range(0, 1600, 100)]
 EDGES = [edge for circle in CIRCLES for edge in clique(circle)]
@@ -85,3 +90,18 @@ def test_closure_candidates_are_verified_without_a_row_per_neighbor(spark, circl
 def test_an_exact_run_shuffles_no_row_per_piece(spark, circles):
     counted, moved = shuffled_rows(spark, lambda: rows_of(triangle_count_in_colors(circles, LinearColoring(4, 1, 0))))
     assert counted == [(TRIANGLES,)] and moved < len(EDGES) / 4
+
+
+def test_only_a_small_batch_of_files_walks_its_edges_neighbors(spark, circles, tmp_path, monkeypatch):
+    monkeypatch.setattr(growing_graph, "_grow", walk := Mock(wraps=growing_graph._grow))
+
+    def deliver(files):
+        texts = {name: "".join(f"{v},{u}\n" for u, v in edges) for name, edges in files.items()}
+        folders = DatasetFolders(spark, write_files(tmp_path / "files", texts))
+        job = growing_graph.EdgeFileStream(TableStore(spark, str(tmp_path / "store")))
+        return rows_of(job.catch_up(folders.line_stream(files_per_batch=10))), walk.call_count
+
+    other = ("b", 3, 0, 1)
+    assert deliver({"a/1": EDGES[1:435], "b/1": clique([1, 2, 3])}) == ([("a", 434, 0, 4060 - 28), other], 0)
+    assert deliver({"a/2": EDGES[:2]}) == ([("a", 436, 0, 4060), other], 1)
+    assert deliver({"a/3": EDGES[400:]}) == ([("a", len(EDGES) + 36, 0, TRIANGLES), other], 1)

@@ -52,3 +52,11 @@ class StoredGraph:
 
         around = Neighborhoods(stack(batch.read(self.arcs, near=reach.rows), arcs.where("step < 0")), self.by)
         return triangles_through(around, changed, reach.view(lambda rows: rows.drop("lost")), self.carry)
+
+    def size(self, batch: Batch) -> int:
+        """At least the number of edges."""
+        return batch.stored_rows(self.arcs) // 2 if self.arcs.name in batch.versions else 0
+
+    def edges(self, store: TableStore) -> DataFrame:
+        """All stored edges, as ``u < v``."""
+        return store.read(self.arcs).where("vertex < neighbor").selectExpr(*self.by, "vertex AS u", "neighbor AS v")

@@ -10,9 +10,11 @@ from pyspark.sql import functions as F
 from trigraph.graph import Graph
 from trigraph.jobs.stored_graph import StoredGraph
 from trigraph.operators.changes import net_flips, valid_additions
-from trigraph.operators.triangles import CORNERS
-from trigraph.plans.aggregates import add_up, stack
+from trigraph.operators.triangles import CORNERS, triangles
+from trigraph.plans.aggregates import add_up, count_by, stack
+from trigraph.plans.limits import BROADCAST_ROWS
 from trigraph.plans.scratch import materialize
+from trigraph.plans.skew import LookupTable
 from trigraph.sources.edge_files import bad_lines, line_counts, parse_lines
 from trigraph.sources.store import Batch, Table, TableStore
 from trigraph.sources.text_files import InspectedLines, numbered_lines
@@ -20,6 +22,8 @@ from trigraph.streaming.runner import StreamJob
 
 # A batch's change numbers lie close together, so runs of them share a bucket.
 _CHANGE_RUN = ("change_id DIV 65536",)
+# Adding an edge and walking its neighbors costs about as much as rewriting and searching this many edges.
+_EDGES_PER_WALK = 8
 
 
 class SimpleEdgeStream(StreamJob):
@@ -123,11 +127,24 @@ class EdgeFileStream(StreamJob):
 
     def update(self, batch: Batch, rows: DataFrame) -> None:
         parsed = parse_lines(InspectedLines(rows).with_byte_order_marks())
+        # Lines are parsed once, and only the bad ones keep their text.
+        stored = materialize(parsed.withColumn("line_text", F.expr("if(src IS NULL, line_text, NULL)")))
+        parsed, arrived = stored.rows, Graph.from_edges(stored.rows, by=["dataset"])
         batch.write(self.QUARANTINE, bad_lines(parsed))
-        growth = _grow(batch, self.GRAPH, Graph.from_edges(parsed, by=["dataset"]))
-        before = self.store.read(self.COUNTS, matching=rows.select("dataset"))
+        before = self.store.read(self.COUNTS, matching=parsed.select("dataset"))
+        if stored.count * _EDGES_PER_WALK > max(self.GRAPH.size(batch), BROADCAST_ROWS.of(parsed)):
+            before, growth = before.drop("triangles"), self._recount(batch, arrived, parsed.select("dataset"))
+        else:
+            growth = _grow(batch, self.GRAPH, arrived)
         batch.write(self.COUNTS, add_up(before, line_counts(parsed), growth, by=["dataset"]))
 
+    def _recount(self, batch: Batch, arrived: Graph, datasets: DataFrame) -> DataFrame:
+        """Rewrite the graph with a batch that is large beside it, and count all ``triangles`` of the ``datasets``."""
+        edges = materialize(self.GRAPH.edges(self.store).union(arrived.pairs).distinct())
+        self.GRAPH.load(batch, Graph(edges.rows, arrived.by), edges.count)
+        touched = LookupTable(datasets.distinct(), ["dataset"]).join(edges.rows, how="left_semi")
+        return count_by(triangles(Graph(touched, arrived.by), packed=True), arrived.by, "triangles")
+
     def result(self) -> DataFrame:
         return self.store.read(self.COUNTS)
 
