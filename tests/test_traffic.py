@@ -11,7 +11,7 @@ from tests.helpers import clique, graph_of, moved_bytes, rows_of, session_settin
 from trigraph.functions.coloring import LinearColoring
 from trigraph.graph import Graph
 from trigraph.jobs.color_units import count_within_budget
-from trigraph.operators import color_groups, communities, links, ranking, sharding
+from trigraph.operators import color_groups, communities, components, links, ranking, sharding
 from trigraph.operators.triangles import triangle_count_in_colors
 from trigraph.plans import limits
 from trigraph.queries import cohesion
@@ -105,3 +105,8 @@ def test_only_a_small_batch_of_files_walks_its_edges_neighbors(spark, circles, t
     assert deliver({"a/1": EDGES[1:435], "b/1": clique([1, 2, 3])}) == ([("a", 434, 0, 4060 - 28), other], 0)
     assert deliver({"a/2": EDGES[:2]}) == ([("a", 436, 0, 4060), other], 1)
     assert deliver({"a/3": EDGES[400:]}) == ([("a", len(EDGES) + 36, 0, TRIANGLES), other], 1)
+
+
+def test_components_are_counted_without_shuffling_a_row_per_edge(spark, circles):
+    found, moved = shuffled_rows(spark, lambda: rows_of(components.component_triangle_counts(circles)))
+    assert found == [(circle[0], 30, 435, 4060) for circle in CIRCLES] and moved < len(EDGES)

@@ -7,13 +7,20 @@ from pyspark.sql import functions as F
 
 from trigraph.functions.measures import clustering_coefficient, degree_range, ratio, sorted_triple, wedges
 from trigraph.graph import Graph
-from trigraph.operators.triangles import CORNERS, triangle_fans, triangles
+from trigraph.operators._triangle_blocks import packed_degrees
+from trigraph.operators.triangles import CORNERS, triangle_corners, triangle_fans, triangles
 from trigraph.plans.aggregates import add_up, count_by
 from trigraph.plans.skew import LookupTable
 
 
-def vertex_triangles(graph: Graph) -> DataFrame:
-    """Give every ``vertex`` its ``degree`` and the number of ``triangles`` that contain it."""
+def vertex_triangles(graph: Graph, packed: bool = False) -> DataFrame:
+    """Give every ``vertex`` its ``degree`` and the number of ``triangles`` that contain it.
+
+    ``packed`` is as for :func:`triangles`, and needs a single graph.
+    """
+    if packed:
+        corners = triangle_corners(triangles(graph, packed=True)).withColumn("triangles", F.lit(1))
+        return add_up(packed_degrees(graph), corners, by=["vertex"])
     # A fan gives both ends of its edge a neighbor and all its triangles, and each third vertex one.
     members = triangle_fans(graph).selectExpr(
         *graph.by, "size(thirds) AS closed", "posexplode(concat(array(a, b), thirds)) AS (place, vertex)"
